@@ -1,4 +1,7 @@
-"""Strict JSON parsing."""
+"""Strict JSON parsing, and the canonical form in which free-form values are stored."""
+
+import json
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +10,8 @@ from fleetgauge.functions.arrays import let
 from fleetgauge.functions.numbers import column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
+# A number beyond the range of a double keeps its exponent instead of being written out.
+_MAX_PLAIN_EXPONENT = 400
 
 
 def parse_object(text: Column | str, fields: str) -> Column:
@@ -29,3 +34,18 @@ def parse_object(text: Column | str, fields: str) -> Column:
 def is_text_or_null(value: Column) -> Column:
     """Whether a variant is a JSON string, a JSON null or absent. A field declared as string takes anything."""
     return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+
+
+def canonical_json(value: object) -> str:
+    """The one text that all equal JSON values share: no spacing, sorted keys, and ``1.0`` written as ``1``."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{canonical_json(key)}:{canonical_json(value[key])}" for key in sorted(value)) + "}"
+    if isinstance(value, list | tuple):
+        return "[" + ",".join(map(canonical_json, value)) + "]"
+    if isinstance(value, float | Decimal):
+        number = Decimal(str(value)) or Decimal(0)
+        if abs(number.adjusted()) > _MAX_PLAIN_EXPONENT:
+            return str(number)
+        plain = format(number, "f")
+        return plain.rstrip("0").rstrip(".") if "." in plain else plain
+    return json.encoder.encode_basestring(value) if isinstance(value, str) else json.dumps(value)

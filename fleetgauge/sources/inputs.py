@@ -1,6 +1,7 @@
 """The input tables, each read with its declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetgauge.schemas import INPUT_TABLES
 from fleetgauge.sources.table import Table
@@ -14,7 +15,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """
     stored = Table(spark, f"{data_dir}/{name}")
     if stored.exists():
-        return stored.read()
+        return stored.read().select(*StructType.fromDDL(INPUT_TABLES[name]).names)
     table = spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
     if spread and 2 * table.rdd.getNumPartitions() <= cores:

@@ -123,19 +123,24 @@ class Table:
         """Whether this micro-batch of the table's stream was appended already."""
         return batch_id is not None and batch_id <= self.notes().get("batch_id", -1)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
+    def append(self, rows: DataFrame, batch_id: int | None = None, notes: Mapping | None = None) -> "Table":
         """Add ``rows``. A micro-batch that is replayed under the same ``batch_id`` is added only once."""
         if self.has_batch(batch_id):
             return self
         version = self._current()
-        notes = None if batch_id is None else {"batch_id": batch_id}
+        if batch_id is not None:
+            notes = {**(notes or {}), "batch_id": batch_id}
         return self._publish(version, _merged(version["partitions"], self._write(rows)), rows.schema, notes)
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored yet."""
+        if not self.partitions():
+            return rows
+        return join_on(rows, self.read_near(rows).select(*self.keys), self.keys, "left_anti")
+
     def append_unseen(self, rows: DataFrame) -> "Table":
-        """Add the rows whose key is not stored yet, so that the first arrival stays."""
-        if self.partitions():
-            rows = join_on(rows, self.read_near(rows).select(*self.keys), self.keys, "left_anti")
-        return self.append(rows)
+        """Add only rows with new keys, so that the first arrival stays."""
+        return self.append(self.unseen(rows))
 
     def upsert(self, rows: DataFrame, stale: DataFrame | None = None, notes: Mapping | None = None) -> "Table":
         """Add ``rows`` in place of the stored rows with the same keys, rewriting only their partitions.

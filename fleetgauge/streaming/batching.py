@@ -1,5 +1,6 @@
 """The daemons' sink: buffer each series for about a minute, then emit it as a batch for the collector."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -43,15 +44,17 @@ def _buffer_series(
             batch_no, buffer = batch_no + 1, {}
     state.update((batch_no, list(buffer), list(buffer.values())))
     if closed:
-        yield pd.DataFrame(closed)
+        yield pd.DataFrame(closed, columns=[*_SENDER, "batch_no", "times", "amounts"])
 
 
 def _as_envelopes(buffers: DataFrame) -> DataFrame:
+    # pandas hands NaN back as null.
+    points = F.zip_with("times", "amounts", lambda time, amount: F.struct(time, F.coalesce(amount, F.lit(math.nan))))
     batches = buffers.withColumns(
         {
             "instance_id": F.lit(None).cast("string"),
             "start_ms": F.array_min("times"),
-            "points": F.sort_array(F.arrays_zip("times", "amounts")).cast(_POINTS),
+            "points": F.sort_array(points).cast(_POINTS),
         }
     )
     return batches.select(*_SENDER, "batch_no", "start_ms", "points", envelope_body().alias("body"))

@@ -41,7 +41,8 @@ def _watch_member(
         expired += [life] if life else []
         state.remove()
     if expired:
-        yield pd.DataFrame([(*key, contact_ms, contact_ms + timeout_ms, pings) for contact_ms, _, pings in expired])
+        reports = [(*key, contact_ms, contact_ms + timeout_ms, pings) for contact_ms, _, pings in expired]
+        yield pd.DataFrame(reports, columns=["member_id", "last_contact_ms", "deadline_ms", "n_pings"])
 
 
 def stream_expiries(
