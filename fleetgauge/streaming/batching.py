@@ -1,6 +1,5 @@
 """The daemons' sink: buffer each series for about a minute, then emit it as a batch for the collector."""
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -19,7 +18,8 @@ SPAN_MS = 59_000
 
 _SENDER = ["metric_name", "hostname", "app_id"]
 _SENDER_SCHEMA = "metric_name string, hostname string, app_id string"
-_BUFFER = "batch_no bigint, times array<bigint>, amounts array<double>"
+# Values pass through Python as text, because pandas would hand a NaN back as null.
+_BUFFER = "batch_no bigint, times array<bigint>, amounts array<string>"
 _POINTS = "array<struct<ts_ms: bigint, value: double>>"
 _BATCHES = f"{_SENDER_SCHEMA}, batch_no bigint, start_ms bigint, points {_POINTS}, body string"
 
@@ -48,13 +48,11 @@ def _buffer_series(
 
 
 def _as_envelopes(buffers: DataFrame) -> DataFrame:
-    # pandas hands NaN back as null.
-    points = F.zip_with("times", "amounts", lambda time, amount: F.struct(time, F.coalesce(amount, F.lit(math.nan))))
     batches = buffers.withColumns(
         {
             "instance_id": F.lit(None).cast("string"),
             "start_ms": F.array_min("times"),
-            "points": F.sort_array(points).cast(_POINTS),
+            "points": F.sort_array(F.arrays_zip("times", "amounts")).cast(_POINTS),
         }
     )
     return batches.select(*_SENDER, "batch_no", "start_ms", "points", envelope_body().alias("body"))
@@ -75,6 +73,7 @@ def stream_batches(
     outbox = Outbox(*[Table(spark, f"{output_dir}/{name}_batches", _BATCHES) for name in Outbox._fields])
     closed = (
         flatten_records(follow_inbox(spark, inbox, "source_records"), ALL_TAGS)
+        .withColumn("value", F.col("value").cast("string"))
         .groupBy(*_SENDER)
         .applyInPandasWithState(
             partial(_buffer_series, span_ms),
