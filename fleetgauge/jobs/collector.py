@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.times import HOUR_MS, period_start
 from fleetgauge.jobs.metric_store import MetricStore
 from fleetgauge.jobs.rollups import save_host_hours, update_cluster_hours
-from fleetgauge.operators.rollups import SLICE_MS, cluster_slices, slice_average
+from fleetgauge.operators.rollups import SLICE_MS, cluster_rollup, slice_average, slice_series
 from fleetgauge.operators.samples import drop_resent, explode_points
+from fleetgauge.plans.hot_keys import by_group_size
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.picking import last_per_key
 from fleetgauge.plans.staging import materialize
@@ -18,9 +19,11 @@ from fleetgauge.sources.metric_json import accepted_batches, parse_metric_posts,
 
 
 def import_batches(spark: SparkSession, input_dir: str, output_dir: str) -> MetricStore:
-    """Copy already parsed batches (``metric_records``) into the store's raw table."""
+    """Copy already parsed batches (``metric_records``) into the raw table. A repeated key keeps its last batch."""
     store = MetricStore(spark, output_dir)
-    store.raw.upsert(last_per_key(load_table(spark, input_dir, "metric_records"), store.raw.keys, ["seq"]))
+    batches, keys = load_table(spark, input_dir, "metric_records"), store.raw.keys
+    # Repeats are rare, so only they are shuffled to be merged.
+    store.raw.upsert(by_group_size(batches, keys, 1, lambda sole: sole, lambda rest: last_per_key(rest, keys, ["seq"])))
     return store
 
 
@@ -67,7 +70,7 @@ def _refresh_cluster(store: MetricStore, changed: DataFrame) -> None:
         stale = join_on(stale, store.slices.read_span(None, horizon_ms).select(*keys), keys, "left_anti")
     stale = materialize(stale)
     points = join_on(sliced_points(store.raw.read()), stale, keys, "left_semi")
-    store.slices.upsert(cluster_slices(drop_resent(points)), stale)
+    store.slices.upsert(cluster_rollup(slice_series(drop_resent(points))), stale)
     update_cluster_hours(store, stale)
 
 

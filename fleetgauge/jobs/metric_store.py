@@ -59,4 +59,4 @@ class MetricStore:
     def query(self, request: MetricRequest, grouped: bool = True) -> DataFrame:
         """Answer a request from the stored tables, reading only the hours that it covers."""
         span = request.span_ms
-        return query_metrics(self.raw.read_span(*span), self.slices.read_span(*span), request, grouped)
+        return query_metrics(self.raw.read_span(*span), request, self.slices.read_span(*span), grouped)

@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.times import HOUR_MS, MINUTE_MS, period_start
 from fleetgauge.jobs.metric_store import LIFETIMES_MS, MetricStore
 from fleetgauge.operators.rollups import cluster_hourly, cluster_slices, host_hourly
-from fleetgauge.operators.samples import (
-    CYCLE_MS,
-    drop_resent,
-    explode_points,
-    split_late,
-    summarize_batches,
-    unique_samples,
-)
+from fleetgauge.operators.samples import CYCLE_MS, explode_points, is_on_time, summarize_batches
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.staging import materialize
 from fleetgauge.session import side_by_side
@@ -60,11 +53,11 @@ def _run_due_periods(
     save(rows, {CHECKPOINT: next_ms})
 
 
-def _received_from(spark: SparkSession, input_dir: str, start_ms: int | None) -> DataFrame:
+def _received_from(spark: SparkSession, input_dir: str, start_ms: int | None, spread: bool = False) -> DataFrame:
     raw = MetricStore(spark, input_dir).raw
     if raw.exists():
         return raw.read_span(start_ms, None)
-    batches = load_table(spark, input_dir, "metric_records", spread=True)
+    batches = load_table(spark, input_dir, "metric_records", spread)
     return batches if start_ms is None else batches.where(F.col("received_ms") >= start_ms)
 
 
@@ -74,9 +67,11 @@ def roll_up_cycles(
     """Turn two-minute cycles of received batches into cross-host slices, using on-time samples only."""
     store = MetricStore(spark, output_dir)
 
+    def on_time_points(batches: DataFrame) -> DataFrame:
+        return explode_points(batches).where(is_on_time(F.col("ts_ms")))
+
     def save(batches: DataFrame, checkpoint: dict) -> None:
-        on_time, _ = split_late(explode_points(batches))
-        store.slices.upsert(cluster_slices(drop_resent(on_time)), notes=checkpoint)
+        store.slices.upsert(cluster_slices(batches, on_time_points), notes=checkpoint)
 
     source, backlog_ms = partial(_received_from, spark, input_dir), CYCLE_BACKLOG_MS if skip_backlog else None
     _run_due_periods(store.slices, source, "received_ms", CYCLE_MS, until_ms, backlog_ms, save)
@@ -86,7 +81,7 @@ def roll_up_cycles(
 def backfill_slices(spark: SparkSession, input_dir: str, output_dir: str) -> MetricStore:
     """Rebuild the cross-host slices from all stored samples, late and early ones included."""
     store = MetricStore(spark, output_dir)
-    store.slices.upsert(cluster_slices(unique_samples(_received_from(spark, input_dir, None))))
+    store.slices.upsert(cluster_slices(load_table(spark, input_dir, "metric_records")))
     return store
 
 
@@ -108,7 +103,8 @@ def roll_up_host_hours(
     def save(batches: DataFrame, checkpoint: dict) -> None:
         save_host_hours(store, batches, notes=checkpoint)
 
-    source, backlog_ms = partial(_received_from, spark, input_dir), HOURLY_BACKLOG_MS if skip_backlog else None
+    source = partial(_received_from, spark, input_dir, spread=True)
+    backlog_ms = HOURLY_BACKLOG_MS if skip_backlog else None
     _run_due_periods(store.host_hourly, source, "received_ms", HOUR_MS, until_ms, backlog_ms, save)
     return store
 

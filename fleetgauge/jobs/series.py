@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.nodes import screen_senders
-from fleetgauge.operators.samples import explode_points, series_heads, split_late, unique_samples
+from fleetgauge.operators.samples import series_heads, split_late, unique_samples
 from fleetgauge.plans.joins import join_on
 from fleetgauge.schemas import SERIES
 from fleetgauge.session import side_by_side
@@ -26,7 +26,7 @@ def write_merged_series(spark: SparkSession, input_dir: str, output_dir: str) ->
 
 def write_points_by_timing(spark: SparkSession, input_dir: str, output_dir: str) -> list[Table]:
     """Write the points that arrived within their cycle to one table, and the late or early ones to another."""
-    on_time, off_cycle = split_late(explode_points(load_table(spark, input_dir, "metric_records", spread=True)))
+    on_time, off_cycle = split_late(load_table(spark, input_dir, "metric_records", spread=True))
     by_date = ByDate("received_ms")
     return side_by_side(
         spark,

@@ -1,6 +1,6 @@
 """Workload history: applications, their attempts and their containers, each from a start and a finish record."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fleetgauge.plans.joins import join_on
@@ -29,8 +29,9 @@ def rejection_reason() -> Column:
 def merge_lifecycle(history: DataFrame, level: str) -> DataFrame:
     """One row per application, attempt or container, keyed by ``<level>_id``, from its last start and finish.
 
-    Either record may be missing, which leaves its columns null. Each column is an aggregate of its own, so the
-    scan reads only the columns that the caller goes on to use.
+    Either record may be missing, which leaves its columns null. ``filed_under`` lists the application that the
+    records name, or both, start first, if they disagree. Each column is an aggregate of its own, so the scan reads
+    only the columns that the caller goes on to use.
     """
     if level not in LEVELS:
         raise ValueError(f"level must be one of {LEVELS}, not {level!r}")
@@ -46,6 +47,7 @@ def merge_lifecycle(history: DataFrame, level: str) -> DataFrame:
         **{name: last("start", name) for name in ("start_ms", *START_COLUMNS[level])},
         **{name: last("finish", name) for name in FINISH_COLUMNS},
         "n_records": F.count("*"),
+        "filed_under": F.array_distinct(F.array_compact(F.array(*[last(phase, "application_id") for phase in PHASES]))),
     }
     if level != "container":
         columns["final_status"] = F.coalesce(last("finish", "final_status"), F.lit("UNDEFINED"))
@@ -61,12 +63,15 @@ def children_of(rows: DataFrame, level: str, parent_id: str) -> DataFrame:
     return rows.where(F.col(ANCESTORS[level][-1]) == parent_id)
 
 
+def _per_application(rows: DataFrame) -> GroupedData:
+    """Group attempts or containers under every application that either of their records names."""
+    return rows.withColumn("application_id", F.explode("filed_under")).groupBy("application_id")
+
+
 def with_latest_attempt(applications: DataFrame, attempts: DataFrame) -> DataFrame:
     """Add the id, host, port and tracking address of each application's highest-numbered attempt."""
     fallbacks = {"host": UNAVAILABLE, "rpc_port": -1, "tracking_url": UNAVAILABLE}
-    latest = attempts.groupBy("application_id").agg(
-        F.max(F.struct("attempt_no", "attempt_id", *fallbacks)).alias("latest")
-    )
+    latest = _per_application(attempts).agg(F.max(F.struct("attempt_no", "attempt_id", *fallbacks)).alias("latest"))
     attempt = F.col("latest")
     columns = {name: F.when(attempt.isNull(), absent).otherwise(attempt[name]) for name, absent in fallbacks.items()}
     joined = applications.join(latest, "application_id", "left")
@@ -104,23 +109,19 @@ def triage_failures(
     per_container = errors.groupBy("container_id").agg(
         F.count("*").alias("n_errors"), F.min(F.struct("ts_ms", "path", "line_no", "message")).alias("first_error")
     )
-    failed = F.col("exit_status") != 0
+    failed = (F.col("exit_status") != 0) & (F.element_at("filed_under", -1) == F.col("application_id"))
     finish_order = F.struct(F.col("finish_ms").isNull(), "finish_ms", "container_id")
-    findings = (
-        containers.join(per_container, "container_id", "left")
-        .groupBy("application_id")
-        .agg(
-            F.count_if(failed).alias("n_failed_containers"),
-            F.min(F.when(failed, finish_order))["container_id"].alias("first_failed_container"),
-            F.sum("n_errors").alias("n_errors"),
-            F.min("first_error")["ts_ms"].alias("first_error_ms"),
-            F.min("first_error")["message"].alias("first_error"),
-        )
+    findings = _per_application(containers.join(per_container, "container_id", "left")).agg(
+        F.count_if(failed).alias("n_failed_containers"),
+        F.min(F.when(failed, finish_order))["container_id"].alias("first_failed_container"),
+        F.sum("n_errors").alias("n_errors"),
+        F.min("first_error")["ts_ms"].alias("first_error_ms"),
+        F.min("first_error")["message"].alias("first_error"),
     )
     return (
         applications.where(F.col("final_status") == "FAILED")
         .select("application_id")
-        .join(attempts.groupBy("application_id").agg(F.count("*").alias("n_attempts")), "application_id", "left")
+        .join(_per_application(attempts).agg(F.count("*").alias("n_attempts")), "application_id", "left")
         .join(findings, "application_id", "left")
         .fillna(0, ["n_attempts", "n_failed_containers", "n_errors"])
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.arrays import labels_where
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.running import Nearest, running
+from fleetgauge.plans.staging import materialize
 from fleetgauge.sources.sorted_files import Numbered, write_sorted
 
 
@@ -66,6 +67,7 @@ def lookup_join(probes: DataFrame, entries: DataFrame, key: str) -> DataFrame:
     return join_on(probes, flagged, [key], "left").fillna({"found": False})
 
 
-def split_lookup(looked_up: DataFrame) -> Lookup:
-    """The probes that were found, and the others."""
+def split_lookup(probes: DataFrame, entries: DataFrame, key: str) -> Lookup:
+    """Look the probes up once, and return those that were found apart from the others."""
+    looked_up = materialize(lookup_join(probes, entries, key))
     return Lookup(looked_up.where("found"), looked_up.where(~F.col("found")))

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.rollups import cluster_average
+from fleetgauge.operators.keyed import scan_key_range
+from fleetgauge.operators.rollups import cluster_average, cluster_slices
 from fleetgauge.operators.samples import merge_series, series_heads
 from fleetgauge.plans.picking import check_limit
 from fleetgauge.schemas import SERIES
@@ -50,22 +49,21 @@ class MetricRequest:
         return _as_millis(self.start), _as_millis(self.end)
 
 
-def select_metrics(rows: DataFrame, request: MetricRequest, time_col: str = "received_ms") -> DataFrame:
-    """The rows that meet every filter of the request. All of the filters reach the Parquet scan."""
+def _select_series(rows: DataFrame, request: MetricRequest) -> DataFrame:
     labels = {
         "hostname": request.hostname,
         "app_id": request.app_id and request.app_id.lower(),
         "instance_id": request.instance_id,
     }
-    tests = [F.col(name) == wanted for name, wanted in labels.items() if wanted]
-    start_ms, end_ms = request.span_ms
-    if request.names:
-        tests.append(F.col("metric_name").isin(*request.names))
-    if start_ms is not None:
-        tests.append(F.col(time_col) >= start_ms)
-    if end_ms is not None:
-        tests.append(F.col(time_col) < end_ms)
-    return rows.where(reduce(and_, tests))
+    for name, wanted in labels.items():
+        if wanted:
+            rows = rows.where(F.col(name) == wanted)
+    return rows.where(F.col("metric_name").isin(*request.names)) if request.names else rows
+
+
+def select_metrics(rows: DataFrame, request: MetricRequest, time_col: str = "received_ms") -> DataFrame:
+    """The rows that meet every filter of the request. All of the filters reach the Parquet scan."""
+    return scan_key_range(_select_series(rows, request), time_col, *request.span_ms)
 
 
 def limit_metrics(rows: DataFrame, limit: int = DEFAULT_LIMIT, time_col: str = "received_ms") -> DataFrame:
@@ -85,11 +83,18 @@ def read_cluster_metrics(slices: DataFrame, request: MetricRequest) -> DataFrame
     return cluster_average(limit_metrics(select_metrics(slices, request, "slice_ms"), request.limit, "slice_ms"))
 
 
-def query_metrics(batches: DataFrame, slices: DataFrame, request: MetricRequest, grouped: bool = True) -> DataFrame:
-    """The main read: a request without a host is answered from the rollup, any other from raw rows."""
-    if request.hostname is None:
-        return read_cluster_metrics(slices, request)
-    return read_host_metrics(batches, request, grouped)
+def query_metrics(
+    batches: DataFrame, request: MetricRequest, slices: DataFrame | None = None, grouped: bool = True
+) -> DataFrame:
+    """The main read: a request without a host is answered from the rollup, any other from raw rows.
+
+    Without stored ``slices``, the requested series are rolled up on the spot.
+    """
+    if request.hostname is not None:
+        return read_host_metrics(batches, request, grouped)
+    if slices is None:
+        slices = cluster_slices(_select_series(batches, request))
+    return read_cluster_metrics(slices, request)
 
 
 def single_metric(batches: DataFrame, request: MetricRequest) -> DataFrame:

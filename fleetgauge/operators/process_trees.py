@@ -4,6 +4,7 @@ A container's tree is the processes that carry its id and all their descendants,
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.plans.forest import descendants
-from fleetgauge.plans.joins import join_on
+from fleetgauge.plans.hot_keys import by_group_size
 
 SNAPSHOT = ["hostname", "snapshot"]
 
@@ -81,8 +82,5 @@ def container_trees(samples: DataFrame, details: Sequence[str], max_rows_in_task
 
     A process below the roots of two containers is in both trees, and one that reaches no root is in none.
     """
-    crowded = samples.groupBy(*SNAPSHOT).count().where(F.col("count") > max_rows_in_task).select(*SNAPSHOT)
-    if crowded.isEmpty():
-        return _trees_in_tasks(samples, details)
-    ordinary = _trees_in_tasks(join_on(samples, crowded, SNAPSHOT, "left_anti"), details)
-    return ordinary.unionByName(_trees_by_joins(join_on(samples, crowded, SNAPSHOT, "left_semi"), details))
+    in_tasks, by_joins = partial(_trees_in_tasks, details=details), partial(_trees_by_joins, details=details)
+    return by_group_size(samples, SNAPSHOT, max_rows_in_task, in_tasks, by_joins)

@@ -5,7 +5,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.arrays import sum_of
 from fleetgauge.functions.times import HOUR_MS, SECOND_MS, period_start
+from fleetgauge.operators.samples import ARRIVAL, drop_resent, explode_points
+from fleetgauge.plans.hot_keys import Plan, by_group_size
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.ranking import exact_median
 from fleetgauge.plans.running import Total, running
@@ -13,29 +16,38 @@ from fleetgauge.plans.staging import materialize
 from fleetgauge.schemas import CLUSTER_SERIES, SERIES
 
 SLICE_MS = 15 * SECOND_MS
+# Two weeks of a series that sends once a minute.
+MAX_BATCHES_IN_TASK = 20_000
 
 # An aggregate that needs several passes: from samples and group columns to those columns and one result.
 MultiPassAggregate = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def slice_series(samples: DataFrame, slice_ms: int = SLICE_MS, origin_ms: int = 0) -> DataFrame:
-    """One row per series and slice, from samples whose times are unique within their series.
+def slice_series(
+    samples: DataFrame, slice_ms: int = SLICE_MS, origin_ms: int = 0, arrival: Sequence[str] = ()
+) -> DataFrame:
+    """One row per series and slice. If a series repeats a time, name the ``arrival`` columns; the last one wins.
 
     ``value`` starts as the earliest sample and moves halfway to each later one, so 10, 20, 30 give 22.5.
-    ``mean_value`` is the arithmetic mean. A slice holds at most one sample per millisecond, which bounds the
-    window however hot the series is.
+    ``mean_value`` is the arithmetic mean. A slice has at most one value per millisecond, which bounds its list.
     """
-    group = ["_hash", "slice_ms", *SERIES]
     placed = samples.withColumn("slice_ms", period_start("ts_ms", slice_ms, origin_ms))
-    newest_first = Window.partitionBy(*group).orderBy(F.desc("ts_ms"))
-    # Every later sample halves a sample's weight, and so does its own arrival unless it opens the slice.
-    halvings = F.row_number().over(newest_first) - F.lead("ts_ms").over(newest_first).isNull().cast("int")
+    placed = placed.withColumn("_hash", F.xxhash64("slice_ms", *SERIES))
+    in_order = Window.partitionBy("_hash", "slice_ms", *SERIES).orderBy("ts_ms", *map(F.desc, arrival))
+    whole_slice = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    time_before, values = F.col("time_before"), F.col("values")
+    placed = placed.withColumn("time_before", F.lag("ts_ms").over(in_order))
+    if arrival:
+        placed = placed.where(~time_before.eqNullSafe(F.col("ts_ms")))
     return (
-        placed.withColumn("_hash", F.xxhash64("slice_ms", *SERIES))
-        .withColumn("weighted", F.col("value") * F.pow(F.lit(0.5), halvings))
-        .groupBy(*group)
-        .agg(F.sum("weighted").alias("value"), F.avg("value").alias("mean_value"))
-        .drop("_hash")
+        placed.withColumn("values", F.collect_list("value").over(whole_slice))
+        .where(time_before.isNull())
+        .select(
+            *SERIES,
+            "slice_ms",
+            F.aggregate(values, values[0], lambda so_far, value: (so_far + value) / 2).alias("value"),
+            (sum_of(values, "double") / F.array_size(values)).alias("mean_value"),
+        )
     )
 
 
@@ -50,9 +62,22 @@ def cluster_rollup(sliced: DataFrame) -> DataFrame:
     )
 
 
-def cluster_slices(samples: DataFrame) -> DataFrame:
-    """The cross-host rollup of unique samples, in slices of the standard length."""
-    return cluster_rollup(slice_series(samples))
+def cluster_slices(
+    batches: DataFrame, to_points: Plan = explode_points, max_batches_in_task: int = MAX_BATCHES_IN_TASK
+) -> DataFrame:
+    """The cross-host rollup of stored batches. ``to_points`` may leave out the samples that should not count.
+
+    An ordinary series is shuffled once, still packed in its batches, and one sort then settles repeats and slices.
+    A hot series is spread out sample by sample instead, with its repeats merged before the shuffle.
+    """
+
+    def packed(ordinary: DataFrame) -> DataFrame:
+        return slice_series(to_points(ordinary.repartition(*SERIES)), arrival=ARRIVAL)
+
+    def spread_out(hot: DataFrame) -> DataFrame:
+        return slice_series(drop_resent(to_points(hot)))
+
+    return cluster_rollup(by_group_size(batches, SERIES, max_batches_in_task, packed, spread_out))
 
 
 def slice_average() -> Column:

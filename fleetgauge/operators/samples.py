@@ -16,6 +16,8 @@ from fleetgauge.schemas import SERIES
 
 # The scheduled rollup handles the batches received in one such span at a time.
 CYCLE_MS = 2 * MINUTE_MS
+# The order in which the repeats of a sample arrive.
+ARRIVAL = ("received_ms", "point_no")
 
 
 def is_sample(point: Column) -> Column:
@@ -28,11 +30,11 @@ def explode_points(batches: DataFrame) -> DataFrame:
     return points.where(is_sample(F.col("point"))).select("*", "point.*").drop("points", "point")
 
 
-def drop_resent(points: DataFrame) -> DataFrame:
-    """One value per series and time: the last received, then the last in its batch."""
+def drop_resent(points: DataFrame, *also_by: Column) -> DataFrame:
+    """One value per series and time: the last to arrive. A stream passes its time window as ``also_by``."""
     # One number instead of a struct keeps this a hash aggregate.
     arrival = F.col("received_ms").cast("decimal(19,0)") * 2**31 + F.col("point_no")
-    return points.groupBy("ts_ms", *SERIES).agg(F.max_by("value", arrival).alias("value"))
+    return points.groupBy("ts_ms", *SERIES, *also_by).agg(F.max_by("value", arrival).alias("value"))
 
 
 def unique_samples(batches: DataFrame) -> DataFrame:
@@ -91,24 +93,28 @@ def describe_series(heads: DataFrame, samples: DataFrame) -> DataFrame:
     return join_on(heads, content, SERIES, "left").fillna({"n_samples": 0})
 
 
-def with_timing(points: DataFrame, cycle_ms: int = CYCLE_MS, origin_ms: int = 0) -> DataFrame:
-    """Add the ``cycle_ms`` in which each point arrived and its ``timing``: on_time, late or early."""
-    arrived, taken = period_start("received_ms", cycle_ms, origin_ms), period_start("ts_ms", cycle_ms, origin_ms)
-    timing = F.when(taken < arrived, "late").when(taken > arrived, "early").otherwise("on_time")
-    return points.withColumns({"cycle_ms": arrived, "timing": timing})
+def is_on_time(time_ms: Column, cycle_ms: int = CYCLE_MS, origin_ms: int = 0) -> Column:
+    """Whether a sample was taken in the cycle in which its batch arrived."""
+    return period_start(time_ms, cycle_ms, origin_ms) == period_start("received_ms", cycle_ms, origin_ms)
 
 
-def split_late(points: DataFrame, cycle_ms: int = CYCLE_MS, origin_ms: int = 0) -> tuple[DataFrame, DataFrame]:
-    """The points taken in the cycle in which they arrived, and the others, which the scheduled rollup misses."""
-    timed = with_timing(points, cycle_ms, origin_ms)
-    on_time = F.col("timing") == "on_time"
-    return timed.where(on_time), timed.where(~on_time)
+def split_late(batches: DataFrame, cycle_ms: int = CYCLE_MS, origin_ms: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The batches cut down to their on-time samples, and to the others, which the scheduled rollup misses."""
 
+    def cut_down(on_time: bool) -> DataFrame:
+        kept = F.filter("points", lambda p: is_sample(p) & (is_on_time(p["ts_ms"], cycle_ms, origin_ms) == on_time))
+        return with_costly_column(batches, "points", kept).where(F.array_size("points") > 0)
 
-def timing_counts(timed: DataFrame) -> DataFrame:
-    """Per series and cycle, how many points had each timing, and the longest delay among the late ones."""
-    timing = F.col("timing")
-    return timed.groupBy(*SERIES, "cycle_ms").agg(
-        *[F.count_if(timing == name).alias(f"n_{name}") for name in ("on_time", "late", "early")],
-        F.max(F.when(timing == "late", F.col("received_ms") - F.col("ts_ms"))).alias("max_delay_ms"),
+    return cut_down(True), cut_down(False)
+
+
+def timing_counts(batches: DataFrame, cycle_ms: int = CYCLE_MS, origin_ms: int = 0) -> DataFrame:
+    """Per series and cycle of arrival, the samples that were on time, late and early, and the longest delay."""
+    time, cycle = F.col("ts_ms"), F.col("cycle_ms")
+    points = explode_points(batches.withColumn("cycle_ms", period_start("received_ms", cycle_ms, origin_ms)))
+    return points.groupBy(*SERIES, "cycle_ms").agg(
+        F.count_if(is_on_time(time, cycle_ms, origin_ms)).alias("n_on_time"),
+        F.count_if(time < cycle).alias("n_late"),
+        F.count_if(time >= cycle + cycle_ms).alias("n_early"),
+        F.max(F.when(time < cycle, F.col("received_ms") - time)).alias("max_delay_ms"),
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import whole_div
@@ -11,6 +11,9 @@ from fleetgauge.plans.running import Total, running
 from fleetgauge.session import scratch_dir
 from fleetgauge.sources.sorted_files import Numbered, number_stored_rows, write_sorted
 
+# Each band of the histogram is about three percent wide.
+_BANDS_PER_LOG_UNIT = 32
+
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> Numbered:
     """Number all rows along ``order`` by way of a range-partitioned sort."""
@@ -42,7 +45,24 @@ def values_at_ranks(
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key, the exact ``median``: the mean of the middle two values if their number is even."""
-    middle = {"lower": lambda n: whole_div(n + 1, 2), "upper": lambda n: whole_div(n, 2) + 1}
-    picked = values_at_ranks(rows, keys, value, middle)
+    """Per key, the exact ``median`` of finite values: the mean of the middle two if their number is even.
+
+    A histogram on a logarithmic scale, which has a bounded number of bands, shows where the middle lies. Only the
+    values in those bands are ranked.
+    """
+    number, size, up_to = F.col(value), F.col("_size"), F.col("_up_to")
+    middle = {"lower": whole_div(size + 1, 2), "upper": whole_div(size, 2) + 1}
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
+    banded = rows.where(number.isNotNull()).select(*keys, value, band.alias("_band"))
+    upward = Window.partitionBy(*keys).orderBy("_band")
+    whole = upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    centres = (
+        banded.groupBy(*keys, "_band")
+        .count()
+        .withColumns({"_up_to": F.sum("count").over(upward), "_size": F.sum("count").over(whole)})
+        .where((up_to >= middle["lower"]) & (up_to - F.col("count") < middle["upper"]))
+        .select(*keys, "_band", "_size", F.min(up_to - F.col("count")).over(whole).alias("_below"))
+    )
+    ranks = {name: lambda _, rank=rank: rank - F.col("_below") for name, rank in middle.items()}
+    picked = values_at_ranks(join_on(banded, centres, [*keys, "_band"]), [*keys, "_size", "_below"], value, ranks)
     return picked.select(*keys, (F.col("lower") / 2 + F.col("upper") / 2).alias("median"))

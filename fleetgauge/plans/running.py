@@ -74,7 +74,8 @@ class Balance(Nearest):
 
     def gather(self, rows: DataFrame, name: str, frame: WindowSpec) -> DataFrame:
         entry, total = F.col(name), F.col("_total")
-        written_off = F.last(F.when(entry["resets"], total - entry["amount"]), ignorenulls=True).over(frame)
+        sum_before = total - entry["amount"] if self.inclusive else F.coalesce(total, F.lit(0))
+        written_off = F.last(F.when(entry["resets"], sum_before), ignorenulls=True).over(frame)
         balance = self.entry(total - F.coalesce(written_off, F.lit(0)), written_off.isNotNull()).value
         summed = rows.withColumn("_total", F.sum(entry["amount"]).over(frame))
         return summed.withColumn(name, F.when(total.isNotNull(), balance)).drop("_total")
@@ -119,6 +120,9 @@ def running(
     edges = sorted({1 if carry.backward else -1 for carry in carries.values()})
     seeds = incoming.withColumn("_edge", F.explode(F.lit(edges)))
     seeded = rows.withColumn("_edge", F.lit(0)).unionByName(seeds, allowMissingColumns=True)
+    if piece is None:
+        # One task per staged range. Hashing so few of them would pile some up.
+        seeded = seeded.repartitionById(len(rows.inputFiles()), "_piece")
     gathered = _gather(seeded, carries, in_piece, ["_edge", *order])
     return gathered.where(F.col("_edge") == 0).drop("_hash", "_piece", "_edge")
 

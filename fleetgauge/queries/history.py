@@ -34,7 +34,7 @@ def history_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
         table.read().withColumns({"level": F.lit(level), "record_id": F.col(f"{level}_id")})
         for level, table in store.levels.items()
     ]
-    identity = ["level", "record_id", "application_id", "has_start", "has_finish"]
+    identity = ["level", "record_id", F.col("filed_under")[0].alias("application_id"), "has_start", "has_finish"]
     outcome = ["start_ms", "finish_ms", "state", "final_status", "exit_status", "diagnostics"]
     together = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), levels)
     return together.select(*identity, *outcome, "n_records")

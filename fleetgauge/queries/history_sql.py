@@ -39,9 +39,10 @@ HISTORY_STORE_LOAD = " UNION ALL ".join(
 
 APPLICATION_REPORT = f"""
     WITH latest AS (
-        SELECT application AS id, id AS attempt_id, s.host, s.rpc_port, f.tracking_url FROM {_ATTEMPTS} t
+        SELECT parent AS id, t.id AS attempt_id, s.host, s.rpc_port, f.tracking_url
+        FROM (SELECT *, unnest([s.application_id, f.application_id]) AS parent FROM {_ATTEMPTS}) t
         QUALIFY row_number() OVER (
-            PARTITION BY application ORDER BY greatest(s.attempt_no, f.attempt_no) DESC NULLS LAST, t.id DESC) = 1)
+            PARTITION BY parent ORDER BY greatest(s.attempt_no, f.attempt_no) DESC NULLS LAST, t.id DESC) = 1)
     SELECT id AS application_id, s.app_name, s.app_type, s.user_name, s.queue, s.start_ms, f.finish_ms, f.state,
            coalesce(f.final_status, 'UNDEFINED') AS final_status, attempt_id,
            if(attempt_id IS NULL, 'N/A', host) AS host, if(attempt_id IS NULL, -1, rpc_port) AS rpc_port,

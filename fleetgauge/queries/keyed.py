@@ -11,10 +11,10 @@ from fleetgauge.operators.history import merge_lifecycle
 from fleetgauge.operators.keyed import (
     closest_join,
     key_profile,
-    lookup_join,
     rows_by_position,
     scan_key_range,
     sort_merge,
+    split_lookup,
 )
 from fleetgauge.operators.samples import explode_points
 from fleetgauge.plans.joins import join_on
@@ -26,7 +26,7 @@ from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.sequence_files import read_sequence, write_sequence
 from fleetgauge.sources.sorted_files import number_stored_rows, write_sorted
 from fleetgauge.sources.stored_filters import save_bloom_filters, save_counting_filter
-from fleetgauge.sources.table import ByValue, Table
+from fleetgauge.sources.table import Table
 
 
 def sequence_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +104,14 @@ def closest_sample_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every queue event with its application's start record, stored in one folder if found and another if not."""
+    """Every queue event with its application's start record, stored in one table if found and another if not."""
     starts = load_table(spark, data_dir, "history_events").where(F.col("phase") == "start")
     entries = merge_lifecycle(starts, "application").select("application_id", "app_type", "submit_ms")
     probes = load_table(spark, data_dir, "queue_events").select("seq", "application_id").distinct()
-    outputs = Table(spark, scratch_dir(spark, "lookup"), layout=ByValue({"probes": "if(found, 'present', 'absent')"}))
-    return outputs.replace(lookup_join(probes, entries, "application_id")).read()
+    folder, lookup = scratch_dir(spark, "lookup"), split_lookup(probes, entries, "application_id")
+    writes = [partial(Table(spark, f"{folder}/{name}").replace, rows) for name, rows in lookup._asdict().items()]
+    present, absent = side_by_side(spark, *writes)
+    return present.read().union(absent.read())
 
 
 def _logged_containers(spark: SparkSession, data_dir: str) -> DataFrame:

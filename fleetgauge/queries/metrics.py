@@ -105,7 +105,7 @@ def metric_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     side_by_side(
         spark,
         build_cluster_tiers,
-        lambda: import_batches(spark, data_dir, folder),
+        lambda: MetricStore(spark, folder).raw.replace(load_table(spark, data_dir, "metric_records")),
         lambda: roll_up_host_hours(spark, data_dir, folder),
     )
     before = stored_days(MetricStore(spark, folder), swept=False)
@@ -118,21 +118,17 @@ def metric_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _answer(batches: DataFrame, request: MetricRequest) -> DataFrame:
-    return query_metrics(batches, cluster_slices(unique_samples(batches)), request)
-
-
 def metric_query_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """The head node's queue statistics over two and a half hours, merged into series."""
     names = [f"sched.QueueStats.{name}" for name in ("AllocatedMB", "AppsRunning", "AppsSubmitted", "PendingMB")]
     request = MetricRequest(names, "head-01.grid.example", "Manager", "", start=1727997000, end=1728006000000)
-    return _answer(load_table(spark, data_dir, "metric_records"), request)
+    return query_metrics(load_table(spark, data_dir, "metric_records"), request)
 
 
 def metric_query_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster-wide averages of the host metrics over the last three hours."""
     request = MetricRequest(app_id="HOST", start=1727996400, end=NOW_MS)
-    return _answer(load_table(spark, data_dir, "metric_records", spread=True), request)
+    return query_metrics(load_table(spark, data_dir, "metric_records"), request)
 
 
 def metric_query_single(spark: SparkSession, data_dir: str) -> DataFrame:

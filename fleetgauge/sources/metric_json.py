@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.arrays import last_per_field, length_of, let, sum_of
+from fleetgauge.functions.arrays import last_per_field, length_of, sum_of
 from fleetgauge.functions.json_text import is_text_or_null, parse_object
 from fleetgauge.functions.numbers import parse_decimal, parse_integer
 from fleetgauge.operators.samples import is_sample, with_batch_samples
@@ -135,14 +135,14 @@ def series_documents(batches: DataFrame) -> DataFrame:
     def left_open(json: Column) -> Column:
         return F.regexp_replace(json, r"[\]}]\z", ",")
 
-    def point_rows(opening: Column) -> Column:
-        return F.transform("samples", lambda s: F.concat(opening, s["ts_ms"], F.lit(","), s["value"], F.lit("]")))
-
     head = F.to_json(F.struct(F.col("metric_name").alias("name"), F.lit(DOCUMENT_COLUMNS).alias("columns")))
-    points = let(left_open(F.to_json(F.array("hostname", "app_id", "instance_id"))), point_rows)
+    # The samples print as [{"ts_ms":1,"value":2.0}]. The labels go in last, so their text is never touched.
+    labels, points = left_open(F.to_json(F.array("hostname", "app_id", "instance_id"))), F.to_json("samples")
+    for old, new in (('"value":', F.lit("")), ("}", F.lit("]")), ('{"ts_ms":', labels)):
+        points = F.replace(points, F.lit(old), new)
     return with_batch_samples(batches).select(
         "seq",
-        F.concat(left_open(head), F.lit('"points":['), F.concat_ws(",", points), F.lit("]}")).alias("document"),
+        F.concat(left_open(head), F.lit('"points":'), F.coalesce(points, F.lit("[]")), F.lit("}")).alias("document"),
         F.col("metric_name").alias("name"),
         length_of("samples").alias("n_points"),
         F.array_min("samples.ts_ms").alias("first_ms"),

@@ -37,7 +37,7 @@ class ByDate:
 
     def columns(self) -> dict[str, Column]:
         time = F.least(F.greatest(F.col(self.time_col), F.lit(FIRST_DATED_MS)), F.lit(LAST_DATED_MS))
-        columns = {"day": utc_date(time).cast("string")}
+        columns = {"day": utc_date(time)}
         if self.hourly:
             columns["hour"] = F.lpad(F.floor(F.pmod(time, F.lit(DAY_MS)) / HOUR_MS).cast("string"), 2, "0")
         return columns
@@ -157,7 +157,7 @@ class Table:
             if stale is not None:
                 leaving = leaving.unionByName(stale.select(*self.keys))
             staying = join_on(self.read(touched), leaving.distinct(), self.keys, "left_anti")
-            written = _merged(self._write(staying), written)
+            written = _merged(self._write(staying, reshuffle=False), written)
         untouched = {name: writes for name, writes in stored.items() if name not in touched}
         return self._publish(version, {**untouched, **written}, rows.schema, notes)
 
@@ -169,7 +169,7 @@ class Table:
         rows, expired = self.read([border]), F.col(self.layout.time_col) < cutoff_ms
         if border in kept and not rows.where(expired).isEmpty():
             del kept[border]
-            kept.update(self._write(rows.where(~expired)))
+            kept.update(self._write(rows.where(~expired), reshuffle=False))
         if kept == version["partitions"]:
             return self
         return self._publish(version, kept, rows.schema, {"expired_before_ms": cutoff_ms})
@@ -213,13 +213,16 @@ class Table:
         places = rows.select(*[value.alias(name) for name, value in self._layout_columns().items()]).distinct()
         return {"/".join(f"{name}={value}" for name, value in row.asDict().items()) for row in places.collect()}
 
-    def _write(self, rows: DataFrame) -> Partitions:
+    def _write(self, rows: DataFrame, reshuffle: bool = True) -> Partitions:
+        """Write to a new folder. Rows read from this table lie in ranges already and need no ``reshuffle``."""
         write = uuid.uuid4().hex
         folder, levels = f"{self.path}/data/{write}", self._layout_columns()
         if levels:
             rows = rows.withColumns(levels)
+        if self.order and reshuffle:
+            rows = rows.repartitionByRange(*levels, *self.order)
         if self.order:
-            rows = rows.repartitionByRange(*levels, *self.order).sortWithinPartitions(*levels, *self.order)
+            rows = rows.sortWithinPartitions(*levels, *self.order)
         rows.write.partitionBy(*levels).parquet(folder)
         if not levels:
             return {"": [write]}

@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from fleetgauge.operators.records import ALL_TAGS, flatten_records
 from fleetgauge.sources.metric_json import envelope_body
 from fleetgauge.sources.table import Table
-from fleetgauge.streaming.runner import follow_inbox, read_open_state, rows_in_order, run_stream
+from fleetgauge.streaming.runner import BYTES_PER_KEYED_BATCH, follow_inbox, read_open_state, rows_in_order, run_stream
 
 SPAN_MS = 59_000
 
@@ -36,7 +36,7 @@ def _buffer_series(
 ) -> Iterator[pd.DataFrame]:
     batch_no, times, amounts = state.getOption or (1, [], [])
     buffer, oldest_ms, closed = dict(zip(times, amounts)), min(times, default=None), []
-    for _, _, ts_ms, value in rows_in_order(chunks, ["seq", "position", "ts_ms", "value"]):
+    for _, _, ts_ms, value in rows_in_order(chunks, ["seq", "position"], ["ts_ms", "value"]):
         oldest_ms = min(oldest_ms, ts_ms) if buffer else ts_ms
         buffer[ts_ms] = value
         if ts_ms - oldest_ms >= span_ms:
@@ -64,6 +64,7 @@ def stream_batches(
     output_dir: str,
     span_ms: int = SPAN_MS,
     flush: bool = False,
+    max_bytes: int = BYTES_PER_KEYED_BATCH,
     every_seconds: int | None = None,
 ) -> Outbox:
     """Name each metric of the arriving records and buffer it. A sample ``span_ms`` past the oldest closes a batch.
@@ -72,7 +73,7 @@ def stream_batches(
     """
     outbox = Outbox(*[Table(spark, f"{output_dir}/{name}_batches", _BATCHES) for name in Outbox._fields])
     closed = (
-        flatten_records(follow_inbox(spark, inbox, "source_records"), ALL_TAGS)
+        flatten_records(follow_inbox(spark, inbox, "source_records", max_bytes), ALL_TAGS)
         .withColumn("value", F.col("value").cast("string"))
         .groupBy(*_SENDER)
         .applyInPandasWithState(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.times import MINUTE_MS
 from fleetgauge.jobs.metric_store import MetricStore
 from fleetgauge.jobs.rollups import update_cluster_hours
-from fleetgauge.operators.rollups import SLICE_MS, cluster_slices, host_hour_aggregates
-from fleetgauge.operators.samples import explode_points, summarize_batches
+from fleetgauge.operators.rollups import SLICE_MS, cluster_rollup, host_hour_aggregates, slice_series
+from fleetgauge.operators.samples import drop_resent, explode_points, summarize_batches
 from fleetgauge.plans.picking import first_per_key
 from fleetgauge.plans.staging import materialize
 from fleetgauge.schemas import SERIES
@@ -56,21 +56,17 @@ def _stream_slices(
     All series of a slice leave the state in the same micro-batch, so rolling them up needs no further state.
     """
     points = explode_points(follow_inbox(spark, inbox, "metric_records"))
-    held = (
-        points.where((F.col("received_ms") - F.col("ts_ms")).between(0, CATCH_UP_MS))
-        .withColumn("taken", F.timestamp_millis("ts_ms"))
-        .withWatermark("taken", f"{CATCH_UP_MS} milliseconds")
-        .groupBy("ts_ms", *SERIES, F.window("taken", f"{SLICE_MS} milliseconds"))
-        .agg(F.max(F.struct("received_ms", "point_no", "value")).alias("last"))
-    )
+    timely = points.where((F.col("received_ms") - F.col("ts_ms")).between(0, CATCH_UP_MS))
+    timed = timely.withColumn("taken", F.timestamp_millis("ts_ms")).withWatermark("taken", f"{CATCH_UP_MS} milliseconds")
+    held = drop_resent(timed, F.window("taken", f"{SLICE_MS} milliseconds"))
 
-    def roll_up(samples: DataFrame, _: int | None = None) -> None:
-        save(cluster_slices(samples.select("ts_ms", *SERIES, "last.value")))
+    def roll_up(samples: DataFrame) -> DataFrame:
+        return cluster_rollup(slice_series(samples))
 
-    run_stream(held, checkpoint, roll_up, every_seconds=every_seconds)
+    run_stream(held, checkpoint, lambda slices, _: save(slices), prepare=roll_up, every_seconds=every_seconds)
     state = read_open_state(spark, checkpoint) if flush else None
     if state is not None:
-        roll_up(state.select("key.*", "value.*").toDF(*held.columns))
+        save(materialize(roll_up(state.select("key.*", "value.*").toDF(*held.columns, "arrival"))))
 
 
 def stream_cluster_rollup(
@@ -92,7 +88,6 @@ def stream_cluster_hours(
     store = MetricStore(spark, output_dir)
 
     def save(slices: DataFrame) -> None:
-        slices = materialize(slices)
         store.slices.upsert(slices)
         update_cluster_hours(store, slices)
 

@@ -1,7 +1,8 @@
 """What all streams share: the file source, the trigger and the checkpoint."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,9 @@ from fleetgauge.session import scratch_scope, session_settings
 from fleetgauge.sources.filesystem import Storage
 
 # Input per micro-batch and core. It bounds the work of one step, also while a backlog is being caught up.
-BYTES_PER_CORE = 16 * 1024 * 1024
+BYTES_PER_CORE = 16 * 1024**2
+# Where one task steps through all rows of a key, the bound must not grow with the cluster.
+BYTES_PER_KEYED_BATCH = 64 * 1024**2
 
 
 def follow_inbox(spark: SparkSession, inbox: str, table: str, max_bytes: int | None = None) -> DataFrame:
@@ -26,18 +29,19 @@ def run_stream(
     save: Callable[[DataFrame, int], object],
     output_mode: str = "append",
     every_seconds: int | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Pass each non-empty micro-batch and its id to ``save``, which must be safe to repeat.
 
     The stream resumes from ``checkpoint`` and returns once the inbox is drained, or keeps polling it if
-    ``every_seconds`` is given.
+    ``every_seconds`` is given. ``prepare`` is batch work that shrinks a micro-batch before it is staged.
     """
     spark = stream.sparkSession
 
     def save_once(batch: DataFrame, batch_id: int) -> None:
         # Staging computes the batch once. Read back outside the stream, it gets adaptive plans like any table.
         with scratch_scope(spark):
-            staged = materialize(batch, reader=spark)
+            staged = materialize(prepare(batch) if prepare else batch, reader=spark)
             if not staged.isEmpty():
                 save(staged, batch_id)
 
@@ -61,6 +65,10 @@ def read_open_state(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     return spark.read.format("statestore").load(checkpoint)
 
 
-def rows_in_order(chunks: Iterable[pd.DataFrame], columns: Sequence[str]) -> list[tuple]:
-    """One key's rows of a micro-batch as sorted tuples. The size of a micro-batch bounds how many there are."""
-    return sorted(row for chunk in chunks if len(chunk) for row in zip(*[chunk[name].tolist() for name in columns]))
+def rows_in_order(chunks: Iterable[pd.DataFrame], order: Sequence[str], others: Sequence[str]) -> Iterator[tuple]:
+    """One key's rows of a micro-batch as tuples of the ``order`` columns and the ``others``, in that order."""
+    filled = [chunk for chunk in chunks if len(chunk)]
+    if filled:
+        columns = [np.concatenate([chunk[name].to_numpy() for chunk in filled]) for name in (*order, *others)]
+        places = np.lexsort(columns[len(order) - 1 :: -1])
+        yield from zip(*[values[places].tolist() for values in columns])

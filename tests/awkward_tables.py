@@ -222,9 +222,8 @@ def history_events(rng):
     def record(level, phase, record_id, application, **choices):
         for _ in range(rng.choice([0, 1, 1, 1, 2])):
             values = {name: _maybe(rng, rng.choice(options), 0.08) for name, options in choices.items()}
-            records.append(
-                {"level": level, "phase": phase, "record_id": record_id, "application_id": application, **values}
-            )
+            parent = APPLICATIONS[0] if rng.random() < 0.1 else application
+            records.append({"level": level, "phase": phase, "record_id": record_id, "application_id": parent, **values})
 
     for application in APPLICATIONS:
         outcome = {

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from fleetgauge.session import build_session
+from fleetgauge.session import build_session, session_settings
 from tests import awkward_tables
 from tests.support import write_tables
 
@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The default page, sized for large tasks, takes longer to allocate than these tasks take to run.
+        "spark.buffer.pageSize": "2m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -23,11 +25,41 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "awkward", "empty"])
-def data_dir(request, tmp_path_factory):
-    """The shared tables, small tables full of odd rows, and tables without rows."""
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles in several partitions, as large ones would be, so that borders between them matter."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables.BUILDERS, ()))
+
+
+@pytest.fixture
+def data_dir(request):
+    """Shared tables, small tables full of odd rows, or tables without rows."""
     if request.param == "awkward":
-        return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build(seed=1))
-    if request.param == "empty":
-        return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables.BUILDERS, ()))
+        request.getfixturevalue("many_partitions")
+    if request.param in ("awkward", "empty"):
+        return request.getfixturevalue(f"{request.param}_dir")
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--tables",
+        default="sf0.01,awkward",
+        help="the tables to check the reports on: awkward, empty or folders under TEST_DATA_DIR, comma-separated",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "data_dir" in metafunc.fixturenames:
+        metafunc.parametrize("data_dir", metafunc.config.getoption("tables").split(","), indirect=True)

@@ -1,16 +1,23 @@
 """Helpers to build small tables and to compare results."""
 
 import functools
+import itertools
 import math
 import os
+from bisect import bisect_left, bisect_right
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from fleetgauge.schemas import INPUT_TABLES
+from fleetgauge.sources.table import Table
 
+RANK_ERRORS = {50: 0.05, 75: 0.025, 90: 0.01, 95: 0.005, 99: 0.001}
 _SQL_TYPES = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "BOOLEAN": "boolean"}
 
 
@@ -72,6 +79,13 @@ def assert_rows(result, expected):
     assert len(actual) == len(expected)
 
 
+def assert_within_rank_errors(row, values):
+    for percent, error in RANK_ERRORS.items():
+        lowest, highest = bisect_left(values, row[f"p{percent}"]) + 1, bisect_right(values, row[f"p{percent}"])
+        slack = error * len(values) + 1
+        assert lowest <= highest and lowest - slack <= percent / 100 * len(values) <= highest + slack
+
+
 def run_sql(data_dir, sql):
     """The typed columns and the rows of a DuckDB query over the input tables."""
     with duckdb.connect() as connection:
@@ -86,3 +100,33 @@ def assert_matches_sql(result, data_dir, sql):
     columns, rows = run_sql(data_dir, sql)
     assert result.dtypes == columns
     assert_rows(result, rows)
+
+
+def executed_plan(result):
+    """The physical plan that Spark settled on after running the DataFrame."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stop(Exception):
+    """Stands for a job that dies."""
+
+
+@contextmanager
+def dying_before_commit(table_name, after=0):
+    """Expect the block to die just before it would commit to the named table, having done so ``after`` times."""
+    publish, commits = Table._publish, itertools.count()
+
+    def publish_or_die(table, *arguments):
+        if table.path.endswith(f"/{table_name}") and next(commits) >= after:
+            raise Stop(f"stopped at {table_name}")
+        return publish(table, *arguments)
+
+    with mock.patch.object(Table, "_publish", publish_or_die), pytest.raises(Exception, match="stopped at"):
+        yield
+
+
+def batch(received_ms, points, **labels):
+    """A stored batch of a default series."""
+    series = {"metric_name": "m", "hostname": "h1", "app_id": "app", **labels}
+    return {"seq": received_ms, **series, "received_ms": received_ms, "start_ms": 0, "points": points}

@@ -2,7 +2,6 @@
 
 import json
 import math
-from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from functools import partial
 from statistics import fmean, stdev
@@ -11,7 +10,7 @@ import pytest
 
 from fleetgauge.queries import entities, hosts, keyed, logs, metrics, records, statistics
 from tests import brute_force
-from tests.support import assert_rows, read_rows, run_sql
+from tests.support import assert_rows, assert_within_rank_errors, read_rows, run_sql
 
 REPORTS = [
     metrics.metric_ingest,
@@ -37,7 +36,6 @@ REPORTS = [
     logs.application_summary_load,
     logs.failed_application_triage,
 ]
-RANK_ERRORS = {50: 0.05, 75: 0.025, 90: 0.01, 95: 0.005, 99: 0.001}
 
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
@@ -69,13 +67,6 @@ def _calls_by_period(data_dir, period_ms):
     return {key: sorted(values) for key, values in periods.items()}
 
 
-def assert_within_rank_errors(row, values):
-    for percent, error in RANK_ERRORS.items():
-        lowest, highest = bisect_left(values, row[f"p{percent}"]) + 1, bisect_right(values, row[f"p{percent}"])
-        slack = error * len(values) + 1
-        assert lowest <= highest and lowest - slack <= percent / 100 * len(values) <= highest + slack
-
-
 def test_approximate_quantiles_keep_their_rank_errors(spark, data_dir):
     periods, spans = _calls_by_period(data_dir, 300_000), defaultdict(list)
     for *method, start in periods:
