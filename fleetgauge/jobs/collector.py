@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import HOUR_MS, period_start
+from fleetgauge.functions.times import HOUR_MS, MINUTE_MS, period_start
 from fleetgauge.jobs.metric_store import MetricStore
 from fleetgauge.jobs.rollups import save_host_hours, update_cluster_hours
 from fleetgauge.operators.rollups import SLICE_MS, cluster_rollup, slice_average, slice_series
@@ -58,6 +58,18 @@ def run_collector(spark: SparkSession, input_dir: str, output_dir: str) -> Metri
     return store
 
 
+def _raw_rows_for(store: MetricStore, slices: DataFrame) -> DataFrame:
+    """The hours of the raw table that may hold samples of these slices, however late or early they arrived."""
+    hours, indexed = store.raw.partitions(), store.coverage.notes().get("indexed", {})
+    outdated = store.raw.read(name for name, writes in hours.items() if indexed.get(name) != writes)
+    minutes = explode_points(outdated).select(
+        period_start("received_ms", HOUR_MS).alias("received_ms"), period_start("ts_ms", MINUTE_MS).alias("minute_ms")
+    )
+    coverage = store.coverage.upsert(minutes.distinct(), notes={"indexed": hours}).read()
+    wanted = slices.select(period_start("slice_ms", MINUTE_MS).alias("minute_ms")).distinct()
+    return store.raw.read_near(coverage.join(wanted, "minute_ms", "left_semi"))
+
+
 def _refresh_cluster(store: MetricStore, changed: DataFrame) -> None:
     def sliced_points(batches: DataFrame) -> DataFrame:
         return explode_points(batches).withColumn("slice_ms", period_start("ts_ms", SLICE_MS))
@@ -69,7 +81,7 @@ def _refresh_cluster(store: MetricStore, changed: DataFrame) -> None:
         # A slice that has outlived its raw rows is final: a rebuild would see only the straggler.
         stale = join_on(stale, store.slices.read_span(None, horizon_ms).select(*keys), keys, "left_anti")
     stale = materialize(stale)
-    points = join_on(sliced_points(store.raw.read()), stale, keys, "left_semi")
+    points = join_on(sliced_points(_raw_rows_for(store, stale)), stale, keys, "left_semi")
     store.slices.upsert(cluster_rollup(slice_series(drop_resent(points))), stale)
     update_cluster_hours(store, stale)
 

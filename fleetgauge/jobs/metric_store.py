@@ -42,6 +42,8 @@ class MetricStore:
         self.rejects = Table(spark, f"{folder}/metric_rejects", _REJECTS, ["post_id"], layout=ByDate("received_ms"))
         # Batches that were added or replaced since the rollups were last brought up to date.
         self.changed = Table(spark, f"{folder}/changed_batches", METRIC_RECORDS)
+        # Which minutes of sample time occur in each hour of the raw table.
+        self.coverage = Table(spark, f"{folder}/raw_coverage", keys=["received_ms"])
 
     def tiers(self) -> dict[str, Table]:
         return {

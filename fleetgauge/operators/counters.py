@@ -4,15 +4,21 @@ A *cell* is one metric of a host, record and tag set. ``incr``, ``decr`` and ``s
 deletes every cell of its host and record whose tags include all of its own.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.arrays import pair_text
 from fleetgauge.functions.times import period_start
+from fleetgauge.plans.hot_keys import by_group_size
 from fleetgauge.plans.joins import join_on
-from fleetgauge.plans.running import Balance, Nearest, repeat_over, running
+from fleetgauge.plans.running import Balance, Nearest, repeat_over, running, running_unsplit
 from fleetgauge.plans.staging import materialize
 
+# The updates of a host and record are replayed in one task up to this number, and in ranges beyond it.
+MAX_ROWS_IN_TASK = 50_000
+
 _RECORD = ["hostname", "record_name"]
 _CELL = [*_RECORD, "tags", "metric"]
 _ORDER = ["ts_ms", "seq"]
@@ -36,42 +42,43 @@ def _matching_patterns(changes: DataFrame, removes: DataFrame) -> DataFrame:
     return join_on(tag_sets, filed, by_tag).where(F.array_size(F.array_except("pattern", "tags")) == 0).drop("tag")
 
 
-def _with_nearest_removes(changes: DataFrame, removes: DataFrame) -> DataFrame:
-    """Add the time and ``seq`` of the remove that last deleted each change's cell and of the next that does.
-
-    A change looks along the removes of each pattern that fits it, so a remove is never copied to its cells.
-    """
+def _changes_among_removes(updates: DataFrame) -> DataFrame:
+    """The removes, and each change once for every ``pattern`` that fits it. No remove is copied to its cells."""
+    changes = updates.where(F.col("op") != "remove")
+    removes = updates.where(F.col("op") == "remove").withColumnRenamed("tags", "pattern")
     probes = join_on(changes, _matching_patterns(changes, removes), [*_RECORD, "tags"], "left")
-    removal = F.when(F.col("op") == "remove", F.struct(*_ORDER))
-    looked_up = running(
-        probes.unionByName(removes, allowMissingColumns=True),
-        [*_RECORD, "pattern"],
-        _ORDER,
-        removed_before=Nearest(removal),
-        removed_after=Nearest(removal, backward=True),
-    )
-    return (
-        looked_up.where(F.col("op") != "remove")
-        .groupBy(*changes.columns)
-        .agg(F.max("removed_before").alias("removed_before"), F.min("removed_after").alias("removed_after"))
+    return probes.unionByName(removes, allowMissingColumns=True)
+
+
+def _replay(rows: DataFrame, run: Callable[..., DataFrame]) -> DataFrame:
+    """Find the removes on either side of each change, then keep one account for each life of a cell."""
+    op, value = F.col("op"), F.col("value")
+    removal = F.when(op == "remove", F.struct(*_ORDER))
+    changes = (
+        run(rows, [*_RECORD, "pattern"], _ORDER, before=Nearest(removal), after=Nearest(removal, backward=True))
+        .where(op != "remove")
+        .groupBy("seq", "ts_ms", *_CELL, "op", "value")
+        .agg(F.max("before")["seq"].alias("life"), F.min("after.ts_ms").alias("removed_ms"))
     )
+    entry = Balance.entry(amount=F.when(op == "decr", -value).otherwise(value), resets=op == "set")
+    return run(changes, [*_CELL, "life"], _ORDER, balance=entry)
 
 
-def replay_changes(updates: DataFrame) -> DataFrame:
+def replay_changes(updates: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
     """Every change, once, with its cell's ``value_after`` it and the time the cell is next removed, if ever."""
-    op, value = F.col("op"), F.col("value")
-    is_change = op.isin("incr", "decr", "set") & F.col("metric").isNotNull() & value.isNotNull()
+
+    def in_one_task(ordinary: DataFrame) -> DataFrame:
+        return _replay(_changes_among_removes(ordinary).repartition(*_RECORD), running_unsplit)
+
+    def in_ranges(hot: DataFrame) -> DataFrame:
+        return _replay(_changes_among_removes(hot), running)
+
+    op = F.col("op")
+    is_change = op.isin("incr", "decr", "set") & F.col("metric").isNotNull() & F.col("value").isNotNull()
     relevant = updates.where(is_change | (op == "remove")).withColumn("tags", F.sort_array(F.array_distinct("tags")))
     relevant = materialize(relevant.select("seq", "ts_ms", *_CELL, "op", "value").distinct())
-    removes = relevant.where(op == "remove").select(*_RECORD, F.col("tags").alias("pattern"), *_ORDER, "op")
-    changes = _with_nearest_removes(relevant.where(op != "remove"), removes)
-
-    # Each life of a cell, from one removal to the next, is an account of its own.
-    lives = changes.withColumns({"life": F.col("removed_before.seq"), "removed_ms": F.col("removed_after.ts_ms")})
-    entry = Balance.entry(amount=F.when(op == "decr", -value).otherwise(value), resets=op == "set")
-    replayed = running(lives.drop("removed_before", "removed_after"), [*_CELL, "life"], _ORDER, balance=entry)
     texts = F.transform("tags", lambda tag: pair_text(tag["name"], tag["value"]))
-    return replayed.select(
+    return by_group_size(relevant, _RECORD, max_rows_in_task, in_one_task, in_ranges).select(
         *_ORDER,
         *_CELL,
         F.concat_ws(",", F.sort_array(F.array_distinct(texts))).alias("tags_text"),

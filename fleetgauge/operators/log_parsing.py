@@ -139,7 +139,8 @@ def level_counts(events: DataFrame, *group: Column | str) -> DataFrame:
     """Fatal, error, warning and info events per group; other levels are ignored."""
     level = F.col("level")
     counted = events.where(F.col("reason").isNull() & level.isin(*COUNTED_LEVELS))
-    return counted.groupBy(*group).agg(*[F.count_if(level == name).alias(f"n_{name.lower()}") for name in COUNTED_LEVELS])
+    counts = [F.count_if(level == name).alias(f"n_{name.lower()}") for name in COUNTED_LEVELS]
+    return counted.groupBy(*group).agg(*counts)
 
 
 def audit_entries(files: DataFrame) -> DataFrame:

@@ -100,7 +100,8 @@ def resource_timeline(events: DataFrame, period_ms: int = MINUTE_MS) -> DataFram
     """Pending, allocated and reserved resources at the end of each period in which they changed."""
     changes = _resource_changes()
     counted = _distinct_events(events, RESOURCE_OPS, "ts_ms", "queue", "user_name", "was_pending", *_SIZE)
-    periods = _sum_up_the_tree(counted.withColumn("period_ms", period_start("ts_ms", period_ms)), changes, ["period_ms"])
+    counted = counted.withColumn("period_ms", period_start("ts_ms", period_ms))
+    periods = _sum_up_the_tree(counted, changes, ["period_ms"])
     # A queue and user has one row per period by now, so the time span bounds this window.
     so_far = Window.partitionBy("queue", "user_name").orderBy("period_ms")
     return periods.withColumns({name: F.sum(name).over(so_far) for name in changes})

@@ -20,6 +20,7 @@ ALL_TAGS = "*"
 # What identifies a value in the table of latest values.
 LATEST_VALUE_KEY = ("hostname", "app_id", "record_name", "tags_text", "metric")
 
+_RECENCY = ("ts_ms", "seq", "position")
 _RECORDS_PER_PIECE = 8192
 
 
@@ -147,18 +148,23 @@ def typed_feed(records: DataFrame, slopes: Mapping[str, str], dense: bool = True
     )
 
 
-def latest_values(records: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The newest entry of every metric per sender, record and tags, merged with an ``earlier`` result."""
+def latest_values(records: DataFrame) -> DataFrame:
+    """The newest entry of every metric per sender, record and tags."""
     tags_text = F.concat_ws(",", F.transform("tags", lambda tag: F.concat_ws("=", tag["name"], tag["value"])))
     entries = (
         records.withColumn("tags_text", tags_text)
         .select("*", F.posexplode("metrics").alias("position", "entry"))
         .withColumn("metric", F.col("entry.name"))
-        .select(*LATEST_VALUE_KEY, "entry.value", "entry.kind", "ts_ms", "seq", "position")
+        .select(*LATEST_VALUE_KEY, "entry.value", "entry.kind", *_RECENCY)
     )
-    if earlier is not None:
-        entries = entries.unionByName(earlier)
-    return last_per_key(entries, LATEST_VALUE_KEY, ["ts_ms", "seq", "position"])
+    return last_per_key(entries, LATEST_VALUE_KEY, _RECENCY)
+
+
+def newer_values(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """Of two results of :func:`latest_values`, the arrived values that are new or more recent than the known."""
+    recency = F.struct(*_RECENCY)
+    compared = join_on(arrived, known.select(*LATEST_VALUE_KEY, recency.alias("known")), LATEST_VALUE_KEY, "left")
+    return compared.where(F.col("known").isNull() | (recency > F.col("known"))).drop("known")
 
 
 def derive_records(

@@ -88,6 +88,17 @@ def _gather(rows: DataFrame, carries: Mapping[str, Carry], partition: Sequence[s
     return rows
 
 
+def _with_inputs(rows: DataFrame, keys: Sequence[str], carries: Mapping[str, Carry]) -> DataFrame:
+    # With the hash of the keys in front, the windows' sorts rarely have to compare text.
+    values = {name: column(carry.value) for name, carry in carries.items()}
+    return rows.withColumns({"_hash": F.xxhash64(F.lit(0), *keys), **values})
+
+
+def running_unsplit(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **carries: Carry) -> DataFrame:
+    """:func:`running` by plain windows, for keys that are known to be small."""
+    return _gather(_with_inputs(rows, keys, carries), carries, ["_hash", *keys], order).drop("_hash")
+
+
 def running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece: Column | None = None, **carries: Carry
 ) -> DataFrame:
@@ -97,9 +108,7 @@ def running(
     bucket when times are unique. Without one, the rows are cut into even ranges and staged, which costs one
     more shuffle but is balanced whatever the data.
     """
-    # With the hash of the keys in front, the sorts below rarely have to compare text.
-    rows = rows.withColumns({"_hash": F.xxhash64(F.lit(0), *keys), **{n: column(c.value) for n, c in carries.items()}})
-    keys = ["_hash", *keys]
+    rows, keys = _with_inputs(rows, keys, carries), ["_hash", *keys]
     if piece is None:
         rows = materialize(rows.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id()))
     else:

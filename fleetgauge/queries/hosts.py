@@ -14,6 +14,7 @@ from fleetgauge.operators.processes import (
     jvm_totals,
     memory_breaches,
     memory_fit,
+    process_activity,
     tree_cpu_time,
     tree_memory,
 )
@@ -79,6 +80,11 @@ def container_memory_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return memory_fit(samples, merge_lifecycle(history, "container"), merge_lifecycle(history, "application"))
 
 
+def process_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU percentage and bytes of I/O of every process since its host's previous snapshot."""
+    return process_activity(load_table(spark, data_dir, "process_samples"))
+
+
 def top_processes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five heaviest processes by CPU and by I/O in every snapshot."""
     return heaviest_processes(load_table(spark, data_dir, "process_samples"), 5)

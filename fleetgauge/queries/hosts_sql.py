@@ -134,7 +134,7 @@ CONTAINER_MEMORY_FIT = f"""{_TREES},
     LEFT JOIN {records("application", "start")} a ON a.record_id = c.application_id
     GROUP BY a.queue, a.user_name"""
 
-TOP_PROCESSES = f"""
+_ACTIVITY = f"""
     WITH {_PROCESSES},
     activity AS (
         SELECT p.hostname, p.snapshot, p.pid, p.status,
@@ -143,7 +143,12 @@ TOP_PROCESSES = f"""
                greatest(coalesce(p.read_bytes + p.write_bytes - b.read_bytes - b.write_bytes, 0), 0) AS io_bytes,
                count(*) OVER (PARTITION BY p.hostname, p.snapshot) AS n_processes,
                count(*) OVER (PARTITION BY p.hostname, p.snapshot, p.status) AS n_same_status
-        FROM processes p LEFT JOIN processes b ON b.hostname = p.hostname AND b.pid = p.pid AND b.turn = p.turn - 1),
+        FROM processes p LEFT JOIN processes b
+          ON b.hostname = p.hostname AND b.pid = p.pid AND b.turn = p.turn - 1)"""
+
+PROCESS_ACTIVITY_REPORT = f"{_ACTIVITY} SELECT * EXCLUDE (n_processes, n_same_status) FROM activity"
+
+TOP_PROCESSES = f"""{_ACTIVITY},
     ranked AS (
         SELECT *, 'cpu' AS ranking, row_number() OVER (PARTITION BY hostname, snapshot ORDER BY cpu_pct DESC, pid) AS r
         FROM activity

@@ -75,7 +75,10 @@ def key_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "middle": ("/archive/svc_etl", "/archive/svc_report"),
         "tail": ("/nodes/w", None),
     }
-    scans = [scan_key_range(stored, "path", *ends).withColumn("range_name", F.lit(name)) for name, ends in ranges.items()]
+    scans = [
+        scan_key_range(stored, "path", begin, end).withColumn("range_name", F.lit(name))
+        for name, (begin, end) in ranges.items()
+    ]
     return reduce(DataFrame.union, scans).select("range_name", "path", "is_dir", "length", "modified_ms")
 
 

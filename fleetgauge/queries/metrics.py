@@ -20,8 +20,8 @@ from fleetgauge.jobs.rollups import (
 from fleetgauge.jobs.series import admit_senders, export_series_documents, write_merged_series, write_points_by_timing
 from fleetgauge.operators.metric_reads import MetricRequest, query_metrics, single_metric
 from fleetgauge.operators.nodes import rack_hourly
-from fleetgauge.operators.rollups import cluster_slices, custom_rollup, median_deviation
-from fleetgauge.operators.samples import describe_series, is_sample, timing_counts, unique_samples
+from fleetgauge.operators.rollups import custom_rollup, host_hourly, median_deviation
+from fleetgauge.operators.samples import describe_series, is_sample, summarize_batches, timing_counts, unique_samples
 from fleetgauge.queries import NOW_MS
 from fleetgauge.schemas import CLUSTER_SERIES, SERIES
 from fleetgauge.session import scratch_dir, side_by_side
@@ -76,6 +76,11 @@ def host_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up_host_hours(spark, data_dir, folder).host_hourly.read()
 
 
+def host_hourly_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host hours with a mean that moves halfway to each batch in turn, so it follows the end of the hour."""
+    return host_hourly(summarize_batches(load_table(spark, data_dir, "metric_records", spread=True)), mean="pairwise")
+
+
 def cluster_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster-wide mean and extremes per hour, taken from the slice table in two runs."""
     folder = scratch_dir(spark, "metrics")

@@ -52,15 +52,21 @@ CLUSTER_ROLLUP_STREAM = f"SELECT * EXCLUDE (plain_sum) FROM {_slices(_CAUGHT_UP)
 CLUSTER_HOURLY_ROLLUP = _cluster_hours("true")
 CLUSTER_HOURLY_STREAM = _cluster_hours(_CAUGHT_UP)
 
-HOST_HOURLY_ROLLUP = f"""
-    WITH kept AS (SELECT * FROM {points()} QUALIFY row_number() OVER (PARTITION BY seq, ts_ms ORDER BY pos DESC) = 1),
-    batches AS (
-        SELECT seq, {_SERIES}, received_ms, avg(value) AS mean, max(value) AS high, min(value) AS low
-        FROM kept GROUP BY ALL)
-    SELECT {_SERIES}, {period("received_ms", 3600000)} AS hour_ms, count(*) AS n_batches,
-           avg(mean) AS metric_avg, max(high) AS metric_max, min(low) AS metric_min
-    FROM batches GROUP BY ALL"""
+
+def _host_hours(average: str) -> str:
+    return f"""
+        WITH kept AS (FROM {points()} QUALIFY row_number() OVER (PARTITION BY seq, ts_ms ORDER BY pos DESC) = 1),
+        batches AS (
+            SELECT seq, {_SERIES}, received_ms, avg(value) AS mean, max(value) AS high, min(value) AS low
+            FROM kept GROUP BY ALL)
+        SELECT {_SERIES}, {period("received_ms", 3600000)} AS hour_ms, count(*) AS n_batches,
+               {average} AS metric_avg, max(high) AS metric_max, min(low) AS metric_min
+        FROM batches GROUP BY {_SERIES}, hour_ms"""
+
+
+HOST_HOURLY_ROLLUP = _host_hours("avg(mean)")
 HOST_HOURLY_STREAM = HOST_HOURLY_ROLLUP
+HOST_HOURLY_PAIRWISE = _host_hours("list_reduce(list(mean ORDER BY received_ms), lambda a, x: (a + x) / 2, 0::DOUBLE)")
 
 METRIC_RETENTION = f"""
     WITH samples AS {points()},

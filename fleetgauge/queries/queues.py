@@ -43,6 +43,11 @@ def user_dominant_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return dominant_shares(*_events_and_nodes(spark, data_dir))
 
 
+def queue_dominant_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queues ranked by the dominant share of their own allocations and by memory."""
+    return dominant_shares(*_events_and_nodes(spark, data_dir), consumer="queue")
+
+
 def request_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests against grants when containers get 1 to 8 whole gigabytes and 1 to 4 cores."""
     return request_sizes(

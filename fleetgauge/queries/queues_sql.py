@@ -88,18 +88,24 @@ CLUSTER_SUMMARY = f"""{_EVENTS},
            nodes.*, active_nodes + lost_nodes + unhealthy_nodes + decommissioned_nodes + rebooted_nodes AS total_nodes
     FROM sums, capacity, nodes"""
 
-USER_DOMINANT_SHARE = f"""{_EVENTS},
-    used AS (
-        SELECT user_name, {_total("to_allocated * mb")} AS used_mb, {_total("to_allocated * cores")} AS used_vcores
-        FROM events WHERE to_allocated <> 0 AND user_name IS NOT NULL GROUP BY user_name),
-    shares AS (
-        SELECT used.*, coalesce(used_mb / nullif(cluster_mb, 0), 0) AS memory_share,
-               coalesce(used_vcores / nullif(cluster_cores, 0), 0) AS vcore_share,
-               greatest(memory_share, vcore_share) AS dominant_share
-        FROM used, capacity)
-    SELECT *, rank() OVER (ORDER BY dominant_share DESC, least(memory_share, vcore_share) DESC) AS share_rank,
-           rank() OVER (ORDER BY used_mb DESC) AS memory_rank
-    FROM shares"""
+
+def _dominant_shares(consumer: str) -> str:
+    return f"""{_EVENTS},
+        used AS (
+            SELECT {consumer}, {_total("to_allocated * mb")} AS used_mb, {_total("to_allocated * cores")} AS used_vcores
+            FROM events WHERE to_allocated <> 0 AND {consumer} IS NOT NULL GROUP BY {consumer}),
+        shares AS (
+            SELECT used.*, coalesce(used_mb / nullif(cluster_mb, 0), 0) AS memory_share,
+                   coalesce(used_vcores / nullif(cluster_cores, 0), 0) AS vcore_share,
+                   greatest(memory_share, vcore_share) AS dominant_share
+            FROM used, capacity)
+        SELECT *, rank() OVER (ORDER BY dominant_share DESC, least(memory_share, vcore_share) DESC) AS share_rank,
+               rank() OVER (ORDER BY used_mb DESC) AS memory_rank
+        FROM shares"""
+
+
+USER_DOMINANT_SHARE = _dominant_shares("user_name")
+QUEUE_DOMINANT_SHARE = _dominant_shares("queue")
 
 REQUEST_SIZING = f"""{_EVENTS},
     requests AS (

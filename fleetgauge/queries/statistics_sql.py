@@ -40,7 +40,8 @@ STAT_SNAPSHOTS = f"""
                min(period_min) OVER w AS life_min, max(period_max) OVER w AS life_max
         FROM periods WINDOW w AS (PARTITION BY hostname, record_name, metric ORDER BY period_ms)),
     grid AS (
-        SELECT hostname, record_name, metric, unnest(generate_series(min(period_ms), max(period_ms), 10000)) AS period_ms
+        SELECT hostname, record_name, metric,
+               unnest(generate_series(min(period_ms), max(period_ms), 10000)) AS period_ms
         FROM periods GROUP BY hostname, record_name, metric)
     SELECT * FROM grid ASOF JOIN lifetime USING (hostname, record_name, metric, period_ms)"""
 

@@ -57,8 +57,9 @@ def _stream_slices(
     """
     points = explode_points(follow_inbox(spark, inbox, "metric_records"))
     timely = points.where((F.col("received_ms") - F.col("ts_ms")).between(0, CATCH_UP_MS))
-    timed = timely.withColumn("taken", F.timestamp_millis("ts_ms")).withWatermark("taken", f"{CATCH_UP_MS} milliseconds")
-    held = drop_resent(timed, F.window("taken", f"{SLICE_MS} milliseconds"))
+    timed = timely.withColumn("taken", F.timestamp_millis("ts_ms"))
+    watermarked = timed.withWatermark("taken", f"{CATCH_UP_MS} milliseconds")
+    held = drop_resent(watermarked, F.window("taken", f"{SLICE_MS} milliseconds"))
 
     def roll_up(samples: DataFrame) -> DataFrame:
         return cluster_rollup(slice_series(samples))

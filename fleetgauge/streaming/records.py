@@ -5,15 +5,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators.records import Route, latest_values
+from fleetgauge.operators.records import LATEST_VALUE_KEY, Route, latest_values, newer_values
 from fleetgauge.schemas import SOURCE_RECORDS
 from fleetgauge.session import side_by_side
-from fleetgauge.sources.table import Table
+from fleetgauge.sources.table import ByValue, Table
 from fleetgauge.streaming.runner import follow_inbox, run_stream
 
 # Takes records and the id of their micro-batch. After a stop it may get the last id again, and should skip it.
 Writer = Callable[[DataFrame, int | None], object]
 
+_SHARDS = 8
 _LATEST_VALUES = """
     hostname string, app_id string, record_name string, tags_text string, metric string,
     value double, kind string, ts_ms bigint, seq bigint, position int"""
@@ -50,11 +51,12 @@ def stream_routes(
 
 def stream_latest_values(spark: SparkSession, inbox: str, output_dir: str, every_seconds: int | None = None) -> Table:
     """Keep a table of the newest value of every metric. Late and replayed records never replace a newer value."""
-    live = Table(spark, f"{output_dir}/latest_values", _LATEST_VALUES)
+    by_host = ByValue({"shard": f"pmod(xxhash64(hostname), {_SHARDS})"})
+    live = Table(spark, f"{output_dir}/latest_values", _LATEST_VALUES, LATEST_VALUE_KEY, layout=by_host)
 
-    def merge(records: DataFrame, _: int) -> None:
-        live.replace(latest_values(records, earlier=live.read()))
+    def save(arrived: DataFrame, _: int) -> None:
+        live.upsert(newer_values(arrived, live.read_near(arrived)))
 
-    records = follow_inbox(spark, inbox, "source_records")
-    run_stream(records, f"{output_dir}/checkpoints/latest_values", merge, every_seconds=every_seconds)
+    records, checkpoint = follow_inbox(spark, inbox, "source_records"), f"{output_dir}/checkpoints/latest_values"
+    run_stream(records, checkpoint, save, prepare=latest_values, every_seconds=every_seconds)
     return live

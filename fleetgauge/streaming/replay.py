@@ -10,6 +10,9 @@ from fleetgauge.session import scratch_dir
 from fleetgauge.sources.filesystem import Storage
 from fleetgauge.sources.sorted_files import file_order
 
+# A micro-batch takes whole files, so they have to stay small.
+_ROWS_PER_FILE = 250_000
+
 
 class Delivery(NamedTuple):
     inbox: str
@@ -26,8 +29,9 @@ def replay(rows: DataFrame, order: Sequence[str], deliveries: int = 2) -> Iterat
     folder = scratch_dir(spark, "replay")
     storage, waiting, inbox = Storage(spark, folder), f"{folder}/waiting", f"{folder}/inbox"
     chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    n_files = max(chosen, spark.sparkContext.defaultParallelism * deliveries)
-    rows.repartitionByRange(n_files, *order).write.parquet(waiting)
+    n_ranges = max(chosen, spark.sparkContext.defaultParallelism * deliveries)
+    in_order = rows.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
+    in_order.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(waiting)
 
     files = sorted(storage.glob(f"{waiting}/part-*"), key=file_order)
     first_ms = int(time.time() * 1000) - len(files)

@@ -59,7 +59,8 @@ def test_a_trim_keeps_the_unfinished_and_the_latest(spark, tmp_path):
 
 
 def test_a_report_reads_only_the_columns_that_it_uses(spark, awkward_dir):
-    plan = executed_plan(merge_lifecycle(load_table(spark, awkward_dir, "history_events"), "container").select("node_id"))
+    containers = merge_lifecycle(load_table(spark, awkward_dir, "history_events"), "container")
+    plan = executed_plan(containers.select("node_id"))
     assert "ReadSchema: struct<seq:bigint,level:string,phase:string,record_id:string,node_id:string>" in plan
 
 

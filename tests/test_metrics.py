@@ -66,7 +66,8 @@ def test_a_rollup_takes_the_callers_own_code(spark):
         return (values**2).sum()
 
     samples = unique_samples(frame(spark, "metric_records", [batch(1, [(0, 1), (9, 2), (10, 3)])]))
-    assert tuples(custom_rollup(samples, ["hostname"], 10, {"energy": squares("value")})) == [("h1", 0, 5), ("h1", 10, 9)]
+    rollup = custom_rollup(samples, ["hostname"], 10, {"energy": squares("value")})
+    assert tuples(rollup) == [("h1", 0, 5), ("h1", 10, 9)]
 
 
 @pytest.mark.parametrize("arguments", [{}, {"hostname": "", "names": []}, {"names": ["m"], "limit": 0}])

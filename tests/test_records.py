@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.patterns import NameFilter, TagFilter, matches
-from fleetgauge.operators.counters import snapshot_values
+from fleetgauge.operators.counters import replay_changes, snapshot_values
 from fleetgauge.operators.records import Route, derive_records, flatten_records, record_lines, typed_feed
 from fleetgauge.operators.statistics import approximate_quantiles, snapshot_stats
 from fleetgauge.queries import statistics_sql
@@ -46,7 +46,7 @@ def test_globs(spark, glob, hits, misses):
 
 @pytest.mark.parametrize(
     ("pattern", "syntax"),
-    [("[a", "glob"), ("{a,b", "glob"), ("a}", "glob"), ("a\\", "glob"), ("[z-a]", "glob"), ("a(", "regex"), ("a", "sql")],
+    [*[(glob, "glob") for glob in ("[a", "{a,b", "a}", "a\\", "[z-a]")], ("a(", "regex"), ("a", "sql")],
 )
 def test_malformed_patterns_are_refused(spark, pattern, syntax):
     with pytest.raises(ValueError):
@@ -82,6 +82,13 @@ def test_an_idle_period_repeats_the_one_before(spark):
     assert tuples(snapshots, "period_ms", "total_samples", "period_mean") == [(0, 1, 0), (10, 1, 0), (20, 2, 1)]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_hot_records_give_the_same_running_values(spark, awkward_dir):
+    changes = replay_changes(load_table(spark, awkward_dir, "metric_updates"), max_rows_in_task=100)
+    columns = ["seq", "ts_ms", "hostname", "record_name", "tags_text", "metric", "value_after"]
+    assert_matches_sql(changes.select(*columns), awkward_dir, statistics_sql.RUNNING_VALUES)
+
+
 def test_touched_snapshots_alone(spark, awkward_dir):
     touched = snapshot_values(load_table(spark, awkward_dir, "metric_updates"), 10_000, touched_only=True)
     assert_matches_sql(touched, awkward_dir, f"FROM ({statistics_sql.VALUE_SNAPSHOTS}) WHERE touched")

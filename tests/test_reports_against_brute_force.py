@@ -55,7 +55,8 @@ def test_series_documents_hold_their_batches(spark, data_dir):
         assert "\n" not in row.document
         assert sorted(document.pop("points")) == [[*labels, *sample] for sample in sorted(samples.items())]
         assert document == {"name": row.name, "columns": ["HOSTNAME", "APP_ID", "INSTANCE_ID", "TIME", "METRIC_VALUE"]}
-        assert (row.name, row.n_points, row.first_ms) == (batch["metric_name"], len(samples), min(samples, default=None))
+        assert row.name == batch["metric_name"]
+        assert (row.n_points, row.first_ms) == (len(samples), min(samples, default=None))
         assert row.value_sum == (pytest.approx(sum(samples.values())) if samples else None)
 
 
