@@ -49,11 +49,12 @@ def run_collector(spark: SparkSession, input_dir: str, output_dir: str) -> Metri
     """
     store = MetricStore(spark, output_dir)
     store.create_missing()
+    is_first_load = not (store.raw.partitions() or store.slices.partitions())
     batches = materialize(_posted_batches(store, input_dir))
     replaced = join_on(store.raw.read_near(batches), batches.select(*store.raw.keys), store.raw.keys, "left_semi")
     changed = store.changed.append(batches.unionByName(replaced)).read()
     store.raw.upsert(batches)
-    side_by_side(spark, lambda: _refresh_cluster(store, changed), lambda: _refresh_hosts(store, changed))
+    side_by_side(spark, lambda: _refresh_cluster(store, changed, is_first_load), lambda: _refresh_hosts(store, changed))
     store.changed.clear()
     return store
 
@@ -70,7 +71,7 @@ def _raw_rows_for(store: MetricStore, slices: DataFrame) -> DataFrame:
     return store.raw.read_near(coverage.join(wanted, "minute_ms", "left_semi"))
 
 
-def _refresh_cluster(store: MetricStore, changed: DataFrame) -> None:
+def _refresh_cluster(store: MetricStore, changed: DataFrame, is_first_load: bool) -> None:
     def sliced_points(batches: DataFrame) -> DataFrame:
         return explode_points(batches).withColumn("slice_ms", period_start("ts_ms", SLICE_MS))
 
@@ -81,7 +82,10 @@ def _refresh_cluster(store: MetricStore, changed: DataFrame) -> None:
         # A slice that has outlived its raw rows is final: a rebuild would see only the straggler.
         stale = join_on(stale, store.slices.read_span(None, horizon_ms).select(*keys), keys, "left_anti")
     stale = materialize(stale)
-    points = join_on(sliced_points(_raw_rows_for(store, stale)), stale, keys, "left_semi")
+    if is_first_load:
+        points = explode_points(store.raw.read())
+    else:
+        points = join_on(sliced_points(_raw_rows_for(store, stale)), stale, keys, "left_semi")
     store.slices.upsert(cluster_rollup(slice_series(drop_resent(points))), stale)
     update_cluster_hours(store, stale)
 

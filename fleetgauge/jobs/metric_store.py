@@ -1,5 +1,8 @@
 """The tables of the metric store."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.functions.times import DAY_MS
@@ -10,13 +13,17 @@ from fleetgauge.sources.table import ByDate, Table
 # How long each tier keeps its rows.
 LIFETIMES_MS = {"raw": DAY_MS, "slices": 30 * DAY_MS, "host_hourly": 30 * DAY_MS, "cluster_hourly": 365 * DAY_MS}
 
+# Requests name metrics and hosts, so the tables that serve them are sorted that way.
+_RAW_ORDER = (*SERIES, "received_ms")
+_SLICE_ORDER = (*CLUSTER_SERIES, "slice_ms")
+
 _SERIES = "metric_name string, hostname string, app_id string, instance_id string"
 _CLUSTER_SERIES = "metric_name string, app_id string, instance_id string"
 _EXTREMES = "metric_max double, metric_min double"
 _SLICES = f"{_CLUSTER_SERIES}, slice_ms bigint, metric_sum double, hosts_count bigint, {_EXTREMES}, plain_sum double"
-_HOST_HOURLY = f"{_SERIES}, hour_ms bigint, n_batches bigint, metric_avg double, {_EXTREMES}"
+_HOST_HOURS = f"{_SERIES}, hour_ms bigint, n_batches bigint, metric_avg double, {_EXTREMES}"
 _HOST_DETAIL = f"{_SERIES}, received_ms bigint, batch_avg double, batch_max double, batch_min double, hour_ms bigint"
-_CLUSTER_HOURLY = f"""
+_CLUSTER_HOURS = f"""
     hour_ms bigint, {_CLUSTER_SERIES}, n_slices bigint, metric_avg double, {_EXTREMES},
     slices array<struct<slice_ms: bigint, value: double>>"""
 _POINTS = f"{_SERIES}, ts_ms bigint, value double, received_ms bigint"
@@ -27,18 +34,18 @@ class MetricStore:
     """All metric tables under one folder. A table that was never written reads as empty."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        def dated(name: str, schema: str, series: tuple[str, ...], time_col: str, hourly: bool = True) -> Table:
-            keys = (*series, time_col)
-            return Table(spark, f"{folder}/{name}", schema, keys, order=keys, layout=ByDate(time_col, hourly))
+        def dated(name: str, schema: str, series: Sequence[str], layout: ByDate, **options) -> Table:
+            return Table(spark, f"{folder}/{name}", schema, (*series, layout.time_col), layout=layout, **options)
 
+        hourly = partial(ByDate, hourly=True)
         self.spark = spark
-        self.raw = dated("metric_records", METRIC_RECORDS, SERIES, "received_ms")
-        self.points = dated("metric_points", _POINTS, SERIES, "ts_ms")
-        self.slices = dated("cluster_slices", _SLICES, CLUSTER_SERIES, "slice_ms")
-        self.host_hourly = dated("host_hourly", _HOST_HOURLY, SERIES, "hour_ms")
+        self.raw = dated("metric_records", METRIC_RECORDS, SERIES, hourly("received_ms"), order=_RAW_ORDER)
+        self.slices = dated("cluster_slices", _SLICES, CLUSTER_SERIES, hourly("slice_ms"), order=_SLICE_ORDER)
+        self.points = dated("metric_points", _POINTS, SERIES, hourly("ts_ms"))
+        self.host_hourly = dated("host_hourly", _HOST_HOURS, SERIES, hourly("hour_ms"), rebalance=True)
         # The batches behind each host hour are rows of their own: nothing bounds how many an hour has.
-        self.host_detail = dated("host_hourly_detail", _HOST_DETAIL, SERIES, "hour_ms")
-        self.cluster_hourly = dated("cluster_hourly", _CLUSTER_HOURLY, CLUSTER_SERIES, "hour_ms", hourly=False)
+        self.host_detail = dated("host_hourly_detail", _HOST_DETAIL, SERIES, hourly("hour_ms"))
+        self.cluster_hourly = dated("cluster_hourly", _CLUSTER_HOURS, CLUSTER_SERIES, ByDate("hour_ms"), rebalance=True)
         self.rejects = Table(spark, f"{folder}/metric_rejects", _REJECTS, ["post_id"], layout=ByDate("received_ms"))
         # Batches that were added or replaced since the rollups were last brought up to date.
         self.changed = Table(spark, f"{folder}/changed_batches", METRIC_RECORDS)

@@ -5,6 +5,7 @@ rows, so it cannot get ahead of them. With ``until_ms`` a run stops at the last
 Without it the run takes everything, and the newest period, which may still be filling, is redone next time.
 """
 
+import time
 from collections.abc import Callable
 from functools import partial
 
@@ -38,18 +39,21 @@ def _run_due_periods(
     save: Callable[[DataFrame, dict], object],
 ) -> None:
     """Give ``save`` the rows of the periods that are due, and the checkpoint to store with its result."""
-    start_ms, time = target.notes().get(CHECKPOINT), F.col(time_col)
+    start_ms, row_time = target.notes().get(CHECKPOINT), F.col(time_col)
     rows = rows_from(start_ms)
-    now_ms = rows.agg(F.max(time)).first()[0] if until_ms is None else until_ms
-    if now_ms is None:
-        return
-    next_ms = now_ms - now_ms % period_ms
-    if until_ms is not None:
+    if until_ms is None:
+        newest_ms = rows.agg(F.max(row_time)).first()[0]
+        if newest_ms is None:
+            return
+        # A sender whose clock runs ahead must not move the checkpoint into the future.
+        next_ms = min(newest_ms, int(time.time() * 1000)) // period_ms * period_ms
+    else:
+        next_ms = until_ms // period_ms * period_ms
         if start_ms is not None and next_ms <= start_ms:
             return
-        rows = rows.where(time < next_ms)
+        rows = rows.where(row_time < next_ms)
     if backlog_ms is not None:
-        rows = rows.where(time >= next_ms - backlog_ms)
+        rows = rows.where(row_time >= next_ms - backlog_ms)
     save(rows, {CHECKPOINT: next_ms})
 
 

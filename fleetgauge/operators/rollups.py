@@ -101,7 +101,7 @@ def host_hourly(summaries: DataFrame, period_ms: int = HOUR_MS, mean: str = "ari
     if mean == "arithmetic":
         average = F.avg("batch_avg")
     elif mean == "pairwise":
-        rows = running(rows, group, ["received_ms"], halvings=Total(F.lit(1), backward=True))
+        rows = running(rows, group, ["received_ms", "batch_avg"], halvings=Total(F.lit(1), backward=True))
         average = F.sum(F.col("batch_avg") * F.pow(F.lit(0.5), "halvings"))
     else:
         raise ValueError(f"mean must be 'arithmetic' or 'pairwise', not {mean!r}")

@@ -16,8 +16,8 @@ from fleetgauge.schemas import SERIES
 
 # The scheduled rollup handles the batches received in one such span at a time.
 CYCLE_MS = 2 * MINUTE_MS
-# The order in which the repeats of a sample arrive.
-ARRIVAL = ("received_ms", "point_no")
+# The order in which the repeats of a sample arrive. ``seq`` matters only if a series repeats a receive time.
+ARRIVAL = ("received_ms", "point_no", "seq")
 
 
 def is_sample(point: Column) -> Column:
@@ -32,8 +32,9 @@ def explode_points(batches: DataFrame) -> DataFrame:
 
 def drop_resent(points: DataFrame, *also_by: Column) -> DataFrame:
     """One value per series and time: the last to arrive. A stream passes its time window as ``also_by``."""
-    # One number instead of a struct keeps this a hash aggregate.
-    arrival = F.col("received_ms").cast("decimal(19,0)") * 2**31 + F.col("point_no")
+    # One number instead of a struct keeps this a hash aggregate. It has room for the low bits of ``seq``.
+    within_instant = F.col("point_no") * F.lit(2**31) + F.pmod("seq", F.lit(2**31))
+    arrival = F.col("received_ms").cast("decimal(19,0)") * 2**62 + within_instant
     return points.groupBy("ts_ms", *SERIES, *also_by).agg(F.max_by("value", arrival).alias("value"))
 
 

@@ -22,7 +22,7 @@ def points(batches: str = "metric_records") -> str:
 def _samples(batches: str = "metric_records", condition: str = "true") -> str:
     return f"""(
         SELECT * FROM {points(batches)} WHERE {condition}
-        QUALIFY row_number() OVER (PARTITION BY {_SERIES}, ts_ms ORDER BY received_ms DESC, pos DESC) = 1)"""
+        QUALIFY row_number() OVER (PARTITION BY {_SERIES}, ts_ms ORDER BY received_ms DESC, pos DESC, seq DESC) = 1)"""
 
 
 def _slices(condition: str = "true") -> str:
@@ -66,7 +66,7 @@ def _host_hours(average: str) -> str:
 
 HOST_HOURLY_ROLLUP = _host_hours("avg(mean)")
 HOST_HOURLY_STREAM = HOST_HOURLY_ROLLUP
-HOST_HOURLY_PAIRWISE = _host_hours("list_reduce(list(mean ORDER BY received_ms), lambda a, x: (a + x) / 2, 0::DOUBLE)")
+HOST_HOURLY_PAIRWISE = _host_hours("list_reduce(list(mean ORDER BY received_ms, mean), lambda a, x: (a + x) / 2, 0e0)")
 
 METRIC_RETENTION = f"""
     WITH samples AS {points()},

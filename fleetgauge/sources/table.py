@@ -65,8 +65,9 @@ class Table:
     """A stored table.
 
     ``keys`` identify the rows that an upsert replaces, and must determine the partition. ``order`` sorts each
-    write into evenly sized files, so that filters on those columns skip most of them. ``schema`` lets a table
-    that was never written be read as empty.
+    write into evenly sized files, so that filters on those columns skip most of them. ``rebalance`` only gathers
+    each partition into few files, for rows that arrive scattered over many. ``schema`` lets a table that was never
+    written be read as empty.
     """
 
     spark: SparkSession
@@ -75,6 +76,7 @@ class Table:
     keys: Sequence[str] = ()
     order: Sequence[str] = ()
     layout: ByDate | ByValue | None = None
+    rebalance: bool = False
 
     def exists(self) -> bool:
         return self._current()["number"] > 0
@@ -214,13 +216,15 @@ class Table:
         return {"/".join(f"{name}={value}" for name, value in row.asDict().items()) for row in places.collect()}
 
     def _write(self, rows: DataFrame, reshuffle: bool = True) -> Partitions:
-        """Write to a new folder. Rows read from this table lie in ranges already and need no ``reshuffle``."""
+        """Write to a new folder. Rows read from this table are gathered already and need no ``reshuffle``."""
         write = uuid.uuid4().hex
         folder, levels = f"{self.path}/data/{write}", self._layout_columns()
         if levels:
             rows = rows.withColumns(levels)
         if self.order and reshuffle:
             rows = rows.repartitionByRange(*levels, *self.order)
+        elif self.rebalance and reshuffle:
+            rows = rows.hint("rebalance", *levels)
         if self.order:
             rows = rows.sortWithinPartitions(*levels, *self.order)
         rows.write.partitionBy(*levels).parquet(folder)
