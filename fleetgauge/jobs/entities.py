@@ -42,7 +42,8 @@ class EntityStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         def table(name: str, columns: str, keys: Sequence[str], time_col: str) -> Table:
-            return Table(spark, f"{folder}/{name}", f"{_NAME}, {columns}", keys, layout=ByDate(time_col), rebalance=True)
+            schema = f"{_NAME}, {columns}"
+            return Table(spark, f"{folder}/{name}", schema, keys, layout=ByDate(time_col), rebalance=True)
 
         self.spark = spark
         self.entities = table(

@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.arrays import pair_text
 from fleetgauge.functions.times import period_start
-from fleetgauge.plans.hot_keys import by_group_size
+from fleetgauge.plans.hot_keys import MAX_ROWS_IN_TASK, by_group_size
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.running import Balance, Nearest, repeat_over, running, running_unsplit
 from fleetgauge.plans.staging import materialize
 
-# The updates of a host and record are replayed in one task up to this number, and in ranges beyond it.
-MAX_ROWS_IN_TASK = 50_000
-
 _RECORD = ["hostname", "record_name"]
 _CELL = [*_RECORD, "tags", "metric"]
 _ORDER = ["ts_ms", "seq"]

@@ -1,40 +1,80 @@
-"""Members that went silent, found in stored heartbeats. ``streaming.liveness`` does the same as they arrive."""
+"""Which members are alive, going by their heartbeats.
+
+A life begins with ``register``, and every ``ping`` during it renews it. It expires at its first silence that is longer
+than the timeout, unless ``unregister`` or another ``register`` ends it before. Time stops at the newest heartbeat of
+any member.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import MINUTE_MS
-from fleetgauge.plans.running import Nearest, Total, running
+from fleetgauge.plans.hot_keys import MAX_ROWS_IN_TASK, by_group_size
+from fleetgauge.plans.running import Nearest, Total, running, running_unsplit
 
 TIMEOUT_MS = 5 * MINUTE_MS
+EXPIRY_COLUMNS = ("member_id", "last_contact_ms", "deadline_ms", "n_pings")
 
 
-def expired_members(heartbeats: DataFrame, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
-    """One row each time a registered member stays silent for longer than the timeout.
-
-    A life begins with ``register``. It ends at its first long silence, unless ``unregister`` or another
-    ``register`` comes first. Time stops at the newest heartbeat of any member.
-    """
+def _in_context(messages: DataFrame, run: Callable[..., DataFrame]) -> DataFrame:
+    """Each message once, with the life it falls in, its member's pings so far and the time of the next message."""
     op = F.col("op")
-    messages = running(
-        heartbeats.where(op.isin("register", "ping", "unregister")).distinct(),
+    once = messages.groupBy("member_id", "ts_ms", "seq").agg(
+        F.bool_or(op == "register").alias("begins"),
+        F.bool_and(op == "ping").alias("renews"),
+        F.max("pings").alias("pings"),
+    )
+    return run(
+        once,
         ["member_id"],
         ["ts_ms", "seq"],
-        life=Nearest(F.when(op != "ping", F.struct("seq", "op"))),
-        pings=Total((op == "ping").cast("bigint")),
+        life=Nearest(F.when(~F.col("renews"), F.struct("seq", "begins"))),
+        pings_so_far=Total("pings"),
         next_ms=Nearest("ts_ms", inclusive=False, backward=True),
     )
-    end_of_time = heartbeats.agg(F.max("ts_ms")).scalar()
-    falls_silent = F.coalesce("next_ms", end_of_time) > F.col("ts_ms") + timeout_ms
+
+
+def track_members(
+    heartbeats: DataFrame,
+    live: DataFrame | None = None,
+    timeout_ms: int = TIMEOUT_MS,
+    max_rows_in_task: int = MAX_ROWS_IN_TASK,
+) -> DataFrame:
+    """One row for each life that ``expired``, and for each that still goes on.
+
+    ``live`` are the rows of the latter kind from an earlier call, which these heartbeats follow.
+    """
+    op = F.col("op")
+    messages = heartbeats.where(op.isin("register", "ping", "unregister"))
+    messages = messages.select("member_id", "ts_ms", "seq", "op", (op == "ping").cast("bigint").alias("pings"))
+    if live is not None:
+        messages = messages.union(live.select("member_id", "last_contact_ms", "last_seq", F.lit("register"), "n_pings"))
+
+    def in_one_task(ordinary: DataFrame) -> DataFrame:
+        return _in_context(ordinary.repartition("member_id"), running_unsplit)
+
+    silent = F.coalesce("next_ms", heartbeats.agg(F.max("ts_ms")).scalar()) > F.col("ts_ms") + timeout_ms
+    ending = F.when(F.col("expired") | F.col("next_ms").isNull(), F.struct("ts_ms", "seq", "pings_so_far", "expired"))
     lives = (
-        messages.where(F.col("life.op") == "register")
-        .withColumn("last_word", F.when(falls_silent, F.struct("ts_ms", "pings")))
+        by_group_size(messages, ["member_id"], max_rows_in_task, in_one_task, partial(_in_context, run=running))
+        .where(F.col("life.begins"))
+        .withColumn("expired", silent)
         .groupBy("member_id", "life")
-        .agg(F.min("last_word").alias("last_word"), F.min("pings").alias("earlier_pings"))
+        .agg(F.min(ending).alias("last"), F.min(F.col("pings_so_far") - F.col("pings")).alias("earlier_pings"))
     )
-    return lives.where(F.col("last_word").isNotNull()).select(
+    return lives.where(F.col("last").isNotNull()).select(
         "member_id",
-        F.col("last_word.ts_ms").alias("last_contact_ms"),
-        (F.col("last_word.ts_ms") + timeout_ms).alias("deadline_ms"),
-        (F.col("last_word.pings") - F.col("earlier_pings")).alias("n_pings"),
+        F.col("last.ts_ms").alias("last_contact_ms"),
+        F.col("last.seq").alias("last_seq"),
+        (F.col("last.ts_ms") + timeout_ms).alias("deadline_ms"),
+        (F.col("last.pings_so_far") - F.col("earlier_pings")).alias("n_pings"),
+        "last.expired",
     )
+
+
+def expiries(lives: DataFrame) -> DataFrame:
+    """The reports for the lives that expired."""
+    return lives.where("expired").select(*EXPIRY_COLUMNS)

@@ -18,7 +18,7 @@ from fleetgauge.plans.hot_keys import by_group_size
 SNAPSHOT = ["hostname", "snapshot"]
 
 # A snapshot up to this size is resolved inside one task. Larger ones are resolved by joins.
-MAX_ROWS_IN_TASK = 4096
+MAX_PROCESSES_IN_TASK = 4096
 
 
 def _memberships(snapshots: pa.Array) -> pa.Array:
@@ -77,7 +77,9 @@ def _trees_by_joins(processes: DataFrame, details: Sequence[str]) -> DataFrame:
     return members.join(processes.select(*SNAPSHOT, "pid", *details).distinct(), [*SNAPSHOT, "pid"])
 
 
-def container_trees(samples: DataFrame, details: Sequence[str], max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
+def container_trees(
+    samples: DataFrame, details: Sequence[str], max_rows_in_task: int = MAX_PROCESSES_IN_TASK
+) -> DataFrame:
     """One row per host, snapshot, container and member ``pid``, with its ``details`` columns and ``depth``.
 
     A process below the roots of two containers is in both trees, and one that reaches no root is in none.

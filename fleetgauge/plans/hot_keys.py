@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.staging import materialize
 
+# A group of this many rows is a small job for one task.
+MAX_ROWS_IN_TASK = 50_000
+
 Plan = Callable[[DataFrame], DataFrame]
 
 

@@ -7,7 +7,7 @@ from fleetgauge.functions.arrays import sum_of
 from fleetgauge.jobs.exports import emit_host_envelopes
 from fleetgauge.operators.history import merge_lifecycle
 from fleetgauge.operators.hosts import cpu_utilization, network_rates, utilization
-from fleetgauge.operators.liveness import expired_members
+from fleetgauge.operators.liveness import expiries, track_members
 from fleetgauge.operators.process_trees import container_trees
 from fleetgauge.operators.processes import (
     heaviest_processes,
@@ -97,7 +97,7 @@ def jvm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heartbeat_expiry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of over five minutes in the stored heartbeats, found in one batch job."""
-    return expired_members(load_table(spark, data_dir, "heartbeats"))
+    return expiries(track_members(load_table(spark, data_dir, "heartbeats")))
 
 
 def heartbeat_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.arrays import labels_where, pair_text, sum_of
 from fleetgauge.functions.patterns import NameFilter, TagFilter
 from fleetgauge.jobs.exports import export_record_lines, export_typed_feed
+from fleetgauge.operators.batching import SENDER, batch_points
 from fleetgauge.operators.records import ALL_TAGS, Route, derive_records, flatten_records
 from fleetgauge.session import scratch_dir
 from fleetgauge.sources.inputs import load_table
@@ -61,17 +62,9 @@ def derived_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select("seq", F.col("name").alias("metric"), "ts_ms", "record_name", "tags_text", "kind", "value")
 
 
-def record_batching_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batch that the sink emits, with a restart halfway and a final flush."""
-    folder = scratch_dir(spark, "outbox")
-    for delivery in replay(load_table(spark, data_dir, "source_records"), ["seq"]):
-        outbox = stream_batches(spark, delivery.inbox, folder, flush=delivery.is_last)
-    closed = outbox.closed.read().withColumn("closed", F.lit(True))
-    flushed = outbox.flushed.read().withColumn("closed", F.lit(False))
-    return closed.unionByName(flushed).select(
-        "metric_name",
-        "hostname",
-        "app_id",
+def _describe_batches(batches: DataFrame) -> DataFrame:
+    return batches.select(
+        *SENDER,
         "batch_no",
         "start_ms",
         F.array_max("points.ts_ms").alias("end_ms"),
@@ -81,6 +74,19 @@ def record_batching_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def record_batching_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch that the sink would make of the stored records, found in one batch job."""
+    return _describe_batches(batch_points(flatten_records(load_table(spark, data_dir, "source_records"), ALL_TAGS)))
+
+
+def record_batching_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch that the sink emits from a stream, with a restart halfway and a final flush."""
+    folder = scratch_dir(spark, "outbox")
+    for delivery in replay(load_table(spark, data_dir, "source_records"), ["seq"]):
+        outbox = stream_batches(spark, delivery.inbox, folder, flush=delivery.is_last)
+    return _describe_batches(outbox.closed.read().unionByName(outbox.flushed.read()))
+
+
 def record_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What three destinations hold after all records were streamed to them, with a restart halfway."""
     routes = {

@@ -113,16 +113,16 @@ class Table:
         """The stored rows of the partitions that ``rows`` fall in."""
         return self.read(self._partitions_of(rows) if self.partitions() else [])
 
-    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> "Table":
-        """Make ``rows`` the whole table."""
-        return self._publish(self._current(), self._write(rows), rows.schema, notes)
+    def replace(self, rows: DataFrame, notes: Mapping | None = None, batch_id: int | None = None) -> "Table":
+        """Make ``rows`` the whole table, as of the micro-batch ``batch_id`` if a stream keeps it."""
+        return self._publish(self._current(), self._write(rows), rows.schema, _with_batch(notes, batch_id))
 
     def clear(self) -> "Table":
         """Make the table empty."""
         return self._publish(self._current(), {}, self.read([]).schema, None)
 
     def has_batch(self, batch_id: int | None) -> bool:
-        """Whether this micro-batch of the table's stream was appended already."""
+        """Whether this micro-batch of the table's stream was written already."""
         return batch_id is not None and batch_id <= self.notes().get("batch_id", -1)
 
     def append(self, rows: DataFrame, batch_id: int | None = None, notes: Mapping | None = None) -> "Table":
@@ -130,9 +130,8 @@ class Table:
         if self.has_batch(batch_id):
             return self
         version = self._current()
-        if batch_id is not None:
-            notes = {**(notes or {}), "batch_id": batch_id}
-        return self._publish(version, _merged(version["partitions"], self._write(rows)), rows.schema, notes)
+        partitions = _merged(version["partitions"], self._write(rows))
+        return self._publish(version, partitions, rows.schema, _with_batch(notes, batch_id))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored yet."""
@@ -178,10 +177,14 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not use. They may be deleted while no job has the table open."""
-        used = {f"{write}/{name}".rstrip("/") for name, writes in self.partitions().items() for write in writes}
-        depth = 1 + len(self._layout_columns())
-        folders = self._storage().glob(f"{self.path}/data/*" + "/*=*" * (depth - 1))
-        return [folder for folder in folders if _tail(folder, depth) not in used]
+        storage, partitions, unused = self._storage(), self.partitions(), []
+        for folder in storage.glob(f"{self.path}/data/*"):
+            used = {name for name, writes in partitions.items() if _tail(folder, 1) in writes}
+            if not used:
+                unused.append(folder)
+            elif depth := min(used).count("="):
+                unused += [leaf for leaf in storage.glob(folder + "/*=*" * depth) if _tail(leaf, depth) not in used]
+        return unused
 
     def _storage(self) -> Storage:
         return Storage(self.spark, self.path)
@@ -233,6 +236,10 @@ class Table:
         return {_tail(leaf, len(levels)): [write] for leaf in self._storage().glob(folder + "/*=*" * len(levels))}
 
 
+def _with_batch(notes: Mapping | None, batch_id: int | None) -> Mapping | None:
+    return notes if batch_id is None else {**(notes or {}), "batch_id": batch_id}
+
+
 def _tail(path: str, depth: int) -> str:
     return "/".join(path.split("/")[-depth:])
 

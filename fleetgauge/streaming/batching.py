@@ -1,61 +1,31 @@
-"""The daemons' sink: buffer each series for about a minute, then emit it as a batch for the collector."""
+"""The daemons' sink: buffer each series for about a minute, then emit it as an envelope for the collector."""
 
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from fleetgauge.operators.batching import SENDER, SENDER_SCHEMA, SPAN_MS, continue_batches
 from fleetgauge.operators.records import ALL_TAGS, flatten_records
+from fleetgauge.plans.picking import last_per_key
+from fleetgauge.plans.staging import materialize
 from fleetgauge.sources.metric_json import envelope_body
 from fleetgauge.sources.table import Table
-from fleetgauge.streaming.runner import BYTES_PER_KEYED_BATCH, follow_inbox, read_open_state, rows_in_order, run_stream
-
-SPAN_MS = 59_000
-
-_SENDER = ["metric_name", "hostname", "app_id"]
-_SENDER_SCHEMA = "metric_name string, hostname string, app_id string"
-# Values pass through Python as text, because pandas would hand a NaN back as null.
-_BUFFER = "batch_no bigint, times array<bigint>, amounts array<string>"
-_POINTS = "array<struct<ts_ms: bigint, value: double>>"
-_BATCHES = f"{_SENDER_SCHEMA}, batch_no bigint, start_ms bigint, points {_POINTS}, body string"
+from fleetgauge.streaming.runner import follow_inbox, run_stream
 
+_BATCHES = f"""
+    {SENDER_SCHEMA}, batch_no bigint, start_ms bigint, points array<struct<ts_ms: bigint, value: double>>,
+    closed boolean"""
 
-class Outbox(NamedTuple):
-    """Batches, each with its envelope as ``body``: those that were closed, and those open at the last flush."""
 
-    closed: Table
-    flushed: Table
+class Outbox:
+    """Batches with their envelope as ``body``: those that were ``closed``, and those open at the last flush."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.closed = Table(spark, f"{folder}/closed_batches", f"{_BATCHES}, body string")
+        self.flushed = Table(spark, f"{folder}/flushed_batches", f"{_BATCHES}, body string")
 
-def _buffer_series(
-    span_ms: int, key: tuple[str, ...], chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    batch_no, times, amounts = state.getOption or (1, [], [])
-    buffer, oldest_ms, closed = dict(zip(times, amounts)), min(times, default=None), []
-    for _, _, ts_ms, value in rows_in_order(chunks, ["seq", "position"], ["ts_ms", "value"]):
-        oldest_ms = min(oldest_ms, ts_ms) if buffer else ts_ms
-        buffer[ts_ms] = value
-        if ts_ms - oldest_ms >= span_ms:
-            closed.append((*key, batch_no, list(buffer), list(buffer.values())))
-            batch_no, buffer = batch_no + 1, {}
-    state.update((batch_no, list(buffer), list(buffer.values())))
-    if closed:
-        yield pd.DataFrame(closed, columns=[*_SENDER, "batch_no", "times", "amounts"])
 
-
-def _as_envelopes(buffers: DataFrame) -> DataFrame:
-    batches = buffers.withColumns(
-        {
-            "instance_id": F.lit(None).cast("string"),
-            "start_ms": F.array_min("times"),
-            "points": F.sort_array(F.arrays_zip("times", "amounts")).cast(_POINTS),
-        }
-    )
-    return batches.select(*_SENDER, "batch_no", "start_ms", "points", envelope_body().alias("body"))
+def _with_envelope(batches: DataFrame) -> DataFrame:
+    return batches.withColumn("instance_id", F.lit(None)).withColumn("body", envelope_body()).drop("instance_id")
 
 
 def stream_batches(
@@ -64,32 +34,28 @@ def stream_batches(
     output_dir: str,
     span_ms: int = SPAN_MS,
     flush: bool = False,
-    max_bytes: int = BYTES_PER_KEYED_BATCH,
     every_seconds: int | None = None,
 ) -> Outbox:
     """Name each metric of the arriving records and buffer it. A sample ``span_ms`` past the oldest closes a batch.
 
-    ``flush`` also emits the buffers that are still open. They stay in the state, so a later run completes them.
+    The last batch of each series is kept in a table, not in stream state, which would send all samples of a hot
+    series through one task. ``flush`` also emits the buffers that are still open; a later run completes them.
     """
-    outbox = Outbox(*[Table(spark, f"{output_dir}/{name}_batches", _BATCHES) for name in Outbox._fields])
-    closed = (
-        flatten_records(follow_inbox(spark, inbox, "source_records", max_bytes), ALL_TAGS)
-        .withColumn("value", F.col("value").cast("string"))
-        .groupBy(*_SENDER)
-        .applyInPandasWithState(
-            partial(_buffer_series, span_ms),
-            f"{_SENDER_SCHEMA}, {_BUFFER}",
-            _BUFFER,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    checkpoint = f"{output_dir}/checkpoints/batches"
+    outbox, last_batches = Outbox(spark, output_dir), Table(spark, f"{output_dir}/last_batches", _BATCHES)
+
+    def save(records: DataFrame, batch_id: int) -> None:
+        if last_batches.has_batch(batch_id):
+            return
+        earlier = last_batches.read()
+        batches = materialize(continue_batches(flatten_records(records, ALL_TAGS), earlier, span_ms))
+        outbox.closed.append(_with_envelope(batches.where("closed")), batch_id)
+        last = last_per_key(batches.unionByName(earlier.where("closed")), SENDER, ["batch_no"])
+        last_batches.replace(last, batch_id=batch_id)
+
     if outbox.flushed.partitions():
         outbox.flushed.clear()
-    run_stream(_as_envelopes(closed), checkpoint, outbox.closed.append, every_seconds=every_seconds)
-    state = read_open_state(spark, checkpoint) if flush else None
-    if state is not None:
-        buffers = state.select("key.*", "value.groupState.*").where(F.array_size("times") > 0)
-        outbox.flushed.replace(_as_envelopes(buffers))
+    records = follow_inbox(spark, inbox, "source_records")
+    run_stream(records, f"{output_dir}/checkpoints/batches", save, every_seconds=every_seconds)
+    if flush:
+        outbox.flushed.replace(_with_envelope(last_batches.read().where(~F.col("closed"))))
     return outbox

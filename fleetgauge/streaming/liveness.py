@@ -1,82 +1,33 @@
 """The liveness monitor. Heartbeats must reach the inbox in time order."""
 
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
-
-import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetgauge.operators.liveness import TIMEOUT_MS
+from fleetgauge.operators.liveness import TIMEOUT_MS, expiries, track_members
+from fleetgauge.plans.staging import materialize
 from fleetgauge.sources.table import ByDate, Table
-from fleetgauge.streaming.runner import BYTES_PER_KEYED_BATCH, follow_inbox, rows_in_order, run_stream
+from fleetgauge.streaming.runner import follow_inbox, run_stream
 
 _EXPIRIES = "member_id string, last_contact_ms bigint, deadline_ms bigint, n_pings bigint"
-# Only live members have state.
-_LIFE = "contact_ms bigint, contact_seq bigint, n_pings bigint"
-
-
-class _Life(NamedTuple):
-    contact_ms: int
-    contact_seq: int
-    n_pings: int
-
-
-def _watch_member(
-    timeout_ms: int, key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    life, expired = _Life(*state.get) if state.exists else None, []
-    for ts_ms, seq, op in rows_in_order(chunks, ["ts_ms", "seq"], ["op"]):
-        if life and ts_ms > life.contact_ms + timeout_ms:
-            expired.append(life)
-            life = None
-        is_repeat = life and (ts_ms, seq) <= (life.contact_ms, life.contact_seq)
-        if is_repeat:
-            continue
-        if op == "register":
-            life = _Life(ts_ms, seq, 0)
-        elif op == "ping" and life:
-            life = _Life(ts_ms, seq, life.n_pings + 1)
-        elif op == "unregister":
-            life = None
-
-    if life and state.getCurrentWatermarkMs() > life.contact_ms + timeout_ms:
-        expired.append(life)
-        life = None
-    if life:
-        state.update(tuple(life))
-        state.setTimeoutTimestamp(life.contact_ms + timeout_ms)
-    else:
-        state.remove()
-    if expired:
-        reports = [(*key, ended.contact_ms, ended.contact_ms + timeout_ms, ended.n_pings) for ended in expired]
-        yield pd.DataFrame(reports, columns=["member_id", "last_contact_ms", "deadline_ms", "n_pings"])
 
 
 def stream_expiries(
-    spark: SparkSession,
-    inbox: str,
-    output_dir: str,
-    timeout_ms: int = TIMEOUT_MS,
-    max_bytes: int = BYTES_PER_KEYED_BATCH,
-    every_seconds: int | None = None,
+    spark: SparkSession, inbox: str, output_dir: str, timeout_ms: int = TIMEOUT_MS, every_seconds: int | None = None
 ) -> Table:
     """Append a row for every registered member that stays silent for longer than the timeout.
 
-    The clock is the newest heartbeat of any member, so a silent member is reported without sending again.
+    The clock is the newest heartbeat of any member, so a silent member is reported without sending again. Live
+    members are kept in a table, not in stream state, which would send a flooding member through one task.
     """
-    expiries = Table(spark, f"{output_dir}/expiries", _EXPIRIES, layout=ByDate("deadline_ms"))
-    # Spark drops rows that lie exactly on the watermark. Dating them 1 ms later keeps ties with the clock.
-    reports = (
-        follow_inbox(spark, inbox, "heartbeats", max_bytes)
-        .withColumn("clock", F.timestamp_millis(F.col("ts_ms") + 1))
-        .withWatermark("clock", "1 millisecond")
-        .groupBy("member_id")
-        .applyInPandasWithState(
-            partial(_watch_member, timeout_ms), _EXPIRIES, _LIFE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-    run_stream(reports, f"{output_dir}/checkpoints/expiries", expiries.append, every_seconds=every_seconds)
-    return expiries
+    reports = Table(spark, f"{output_dir}/expiries", _EXPIRIES, layout=ByDate("deadline_ms"))
+    live = Table(spark, f"{output_dir}/live_members", f"{_EXPIRIES}, last_seq bigint")
+
+    def save(heartbeats: DataFrame, batch_id: int) -> None:
+        if not live.has_batch(batch_id):
+            lives = materialize(track_members(heartbeats, live.read(), timeout_ms))
+            reports.append(expiries(lives), batch_id)
+            live.replace(lives.where(~F.col("expired")).drop("expired"), batch_id=batch_id)
+
+    heartbeats = follow_inbox(spark, inbox, "heartbeats")
+    run_stream(heartbeats, f"{output_dir}/checkpoints/expiries", save, every_seconds=every_seconds)
+    return reports

@@ -1,9 +1,7 @@
 """What all streams share: the file source, the trigger and the checkpoint."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.plans.staging import materialize
@@ -13,13 +11,11 @@ from fleetgauge.sources.filesystem import Storage
 
 # Input per micro-batch and core. It bounds the work of one step, also while a backlog is being caught up.
 BYTES_PER_CORE = 16 * 1024**2
-# Where one task steps through all rows of a key, the bound must not grow with the cluster.
-BYTES_PER_KEYED_BATCH = 64 * 1024**2
 
 
-def follow_inbox(spark: SparkSession, inbox: str, table: str, max_bytes: int | None = None) -> DataFrame:
+def follow_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Stream the Parquet files that appear in ``inbox``, oldest first, with the schema of an input table."""
-    max_bytes = max_bytes or BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    max_bytes = BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return spark.readStream.schema(INPUT_TABLES[table]).option("maxBytesPerTrigger", max_bytes).parquet(inbox)
 
 
@@ -63,12 +59,3 @@ def read_open_state(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     if not Storage(spark, checkpoint).matches_any(f"{checkpoint}/commits/[0-9]*"):
         return None
     return spark.read.format("statestore").load(checkpoint)
-
-
-def rows_in_order(chunks: Iterable[pd.DataFrame], order: Sequence[str], others: Sequence[str]) -> Iterator[tuple]:
-    """One key's rows of a micro-batch as tuples of the ``order`` columns and the ``others``, in that order."""
-    filled = [chunk for chunk in chunks if len(chunk)]
-    if filled:
-        columns = [np.concatenate([chunk[name].to_numpy() for chunk in filled]) for name in (*order, *others)]
-        places = np.lexsort(columns[len(order) - 1 :: -1])
-        yield from zip(*[values[places].tolist() for values in columns])

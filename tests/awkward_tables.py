@@ -40,7 +40,7 @@ def metric_records(rng):
     names = ["load_one", "cpu_user", "load", "bytes_in", "jvm.JvmMetrics.MemHeapUsedM", "jvm.a.GcCount", "z.\nü"]
     names.append("sched.QueueStats.AppsRunning")
     edges = [NOW_MS - days * DAY + step for days in (1, 30, 365) for step in (-HOUR, -1, 0)]
-    batches = {}
+    batches = []
     for _ in range(900):
         received = rng.choice(edges) if rng.random() < 0.1 else NOW_MS - 2 * HOUR + rng.randint(-40, 40) * 5000
 
@@ -56,8 +56,8 @@ def metric_records(rng):
             "received_ms": received,
         }
         points = _maybe(rng, _some(rng, point, 12), 0.05)
-        batches[tuple(key.values())] = {**key, "start_ms": received - rng.randint(0, 99), "points": points}
-    return _numbered(rng, batches.values())
+        batches.append({**key, "start_ms": received - rng.randint(0, 99), "points": points})
+    return _numbered(rng, batches)
 
 
 def _object_text(rng, fields):

@@ -154,6 +154,9 @@ def record_batching_stream(read):
                 yield *series, number, min(batch), max(batch), len(batch), total, number < len(own)
 
 
+record_batching_history = record_batching_stream
+
+
 def heartbeat_expiry_stream(read):
     live = {}
     for beat in _in_order({beat["seq"]: beat for beat in read("heartbeats")}.values(), "ts_ms", "seq"):

@@ -7,13 +7,11 @@ from fleetgauge.jobs.history import load_history, trim_history
 from fleetgauge.operators.applications import ApplicationSearch, count_by_state_and_type, visible_applications
 from fleetgauge.operators.history import merge_lifecycle
 from fleetgauge.operators.nodes import screen_senders
-from fleetgauge.operators.process_trees import container_trees
 from fleetgauge.operators.processes import MIB, memory_breaches, tree_memory
 from fleetgauge.operators.queues import resource_timeline
-from fleetgauge.queries import hosts_sql
 from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.table import Table
-from tests.support import assert_matches_sql, dying_before_commit, executed_plan, frame, tuples, write_tables
+from tests.support import dying_before_commit, executed_plan, frame, tuples, write_tables
 
 
 def record(seq, level, phase, record_id, **fields):
@@ -118,9 +116,3 @@ def test_a_fresh_fork_may_exceed_the_limit_but_not_twice_over(spark):
     memory = tree_memory(frame(spark, "process_samples", rows))
     limits = memory.select("container_id", F.lit(1).alias("memory_mb")).distinct()
     assert tuples(memory_breaches(memory, limits), "container_id", "snapshot") == [("huge", 1), ("lasting", 2)]
-
-
-def test_crowded_snapshots_give_the_same_trees(spark, awkward_dir):
-    samples = load_table(spark, awkward_dir, "process_samples")
-    trees = container_trees(samples, ["ppid", "command"], max_rows_in_task=10)
-    assert_matches_sql(trees, awkward_dir, hosts_sql.PROCESS_TREES)

@@ -14,21 +14,10 @@ from fleetgauge.jobs.series import write_merged_series
 from fleetgauge.operators.metric_reads import MetricRequest, query_metrics, select_metrics
 from fleetgauge.operators.rollups import cluster_slices, custom_rollup, host_hourly
 from fleetgauge.operators.samples import split_late, summarize_batches, unique_samples
-from fleetgauge.queries import metrics_sql
 from fleetgauge.session import session_settings
 from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.sorted_files import number_stored_rows
-from tests.support import (
-    assert_matches_sql,
-    assert_rows,
-    batch,
-    dying_before_commit,
-    executed_plan,
-    frame,
-    read_rows,
-    tuples,
-    write_tables,
-)
+from tests.support import assert_rows, batch, dying_before_commit, executed_plan, frame, read_rows, tuples, write_tables
 
 
 def post(post_id, received_ms, samples, **labels):
@@ -44,11 +33,6 @@ def test_a_slice_moves_halfway_to_each_sample(spark):
     assert figures == [(0, 62.5, 2, 40, 22.5, 60), (15_000, 7, 1, 7, 7, 7)]
 
 
-def test_hot_series_give_the_same_slices(spark, awkward_dir):
-    slices = cluster_slices(load_table(spark, awkward_dir, "metric_records"), max_batches_in_task=3)
-    assert_matches_sql(slices, awkward_dir, metrics_sql.CLUSTER_ROLLUP_BACKFILL)
-
-
 def test_the_pairwise_hour_starts_from_zero(spark):
     summaries = summarize_batches(frame(spark, "metric_records", [batch(n, [(0, 10 * n)]) for n in (3, 1, 2)]))
     assert tuples(host_hourly(summaries, mean="pairwise"), "metric_avg") == [(21.25,)]

@@ -18,6 +18,7 @@ REPORTS = [
     metrics.collector_end_to_end,
     records.record_line_export,
     records.record_batching_stream,
+    records.record_batching_history,
     hosts.heartbeat_expiry_stream,
     hosts.heartbeat_expiry_history,
     entities.entity_ingest,

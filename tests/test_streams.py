@@ -67,7 +67,7 @@ def test_a_silent_member_is_reported_by_the_clock_of_the_others(spark, tmp_path)
 
     assert hear((1, 0, "a", "register"), (2, 7, "a", "ping")) == []
     assert hear((2, 7, "a", "ping"), (3, 7, "a", "ping"), (4, 300_007, "b", "ping")) == []
-    with dying_before_commit("expiries"):
+    with dying_before_commit("live_members"):
         hear((5, 300_008, "b", "ping"))
     assert hear((6, 300_009, "a", "ping")) == [("a", 7, 300_007, 2)]
 
@@ -79,7 +79,7 @@ def test_open_buffers_survive_a_restart_and_envelopes_parse(spark, tmp_path):
     assert (outbox.closed.read().count(), tuples(outbox.flushed.read(), "points.value")) == (0, [([1, 2],)])
 
     deliver(tmp_path / "inbox", "source_records", [record(3, 1000, 5), record(4, 60_000, 3)])
-    with dying_before_commit("closed_batches"):
+    with dying_before_commit("last_batches"):
         stream_batches(spark, inbox, out)
     stream_batches(spark, inbox, out, flush=True)
     parsed = parse_envelopes(outbox.closed.read().select("body"))

@@ -61,6 +61,7 @@ def test_expiry_rewrites_only_the_day_of_the_cutoff(table, rows):
     assert tuples(table.read(), "ts_ms") == [(DAY_MS + 5,), (2 * DAY_MS,)]
     assert "day=1969-12-31" not in after and after["day=1970-01-03"] == before["day=1970-01-03"]
     assert table.expire(DAY_MS + 5).partitions() == after
+    assert [Path(folder).name for folder in table.unused_folders()] == ["day=1969-12-31", "day=1970-01-02"]
 
 
 def test_a_span_lists_only_its_hours_and_any_time_has_a_folder(spark, tmp_path, rows):
