@@ -26,6 +26,7 @@ MENTIONS_PER_TASK = 100_000
 ALREADY_STORED = -(2**63)
 
 _ORIGIN = ("created_seq", "is_stub", "start_ms", "inserted_ms")
+# In a mention, the columns that begin with ``by_`` describe the entity whose put makes it.
 _NAMER = ("by_type", "by_id")
 _STUBS = "entity_type string, entity_id string, seq bigint, by_start_ms bigint, inserted_ms bigint"
 
@@ -50,7 +51,7 @@ def _first_signs(puts: DataFrame, stored: DataFrame | None) -> DataFrame:
         own = own.unionByName(stored.withColumn("created_seq", F.lit(ALREADY_STORED)))
     signs = own.unionByName(_mentions(puts).select(*ENTITY, "seq"), allowMissingColumns=True)
     first_mention, first_own = F.min("seq"), F.min("created_seq")
-    return signs.groupBy(F.xxhash64(*ENTITY).alias("_hash"), *ENTITY).agg(
+    return signs.groupBy(*ENTITY).agg(
         *[F.min_by(name, "created_seq").alias(name) for name in _ORIGIN],
         (first_own.isNull() | (first_mention < first_own).eqNullSafe(True)).alias("named_first"),
     )
@@ -113,15 +114,13 @@ def resolve_entities(
 
     ``stored`` are entities that exist already; they come back with ``created_seq`` set to ``ALREADY_STORED``.
     """
-    signs = materialize(_first_signs(puts, stored).drop("_hash"))
-    early = materialize(_early_mentions(puts, signs))
+    signs = materialize(_first_signs(puts, stored))
     own = signs.where(F.col("created_seq").isNotNull())
-    direct = _as_stubs(early.where(~F.col("by_named_first") & (F.col("by_created_seq") <= F.col("seq"))))
-    chained = _follow_chains(
-        early.where("by_named_first").select("seq", "inserted_ms", *_NAMER, *ENTITY),
-        direct.unionByName(own.where("named_first").drop("named_first")),
-        mentions_per_task,
-    )
-    contested = own.where("named_first").drop("named_first").unionByName(direct).unionByName(chained)
-    uncontested = own.where(~F.col("named_first")).drop("named_first")
-    return materialize(uncontested.unionByName(first_per_key(contested, ENTITY, ["created_seq"])))
+    contested, uncontested = (own.where(F.col("named_first") == flag).drop("named_first") for flag in (True, False))
+
+    early = materialize(_early_mentions(puts, signs))
+    direct = early.where(~F.col("by_named_first") & (F.col("by_created_seq") <= F.col("seq")))
+    chained = early.where("by_named_first").select("seq", "inserted_ms", *_NAMER, *ENTITY)
+    settled = contested.unionByName(_as_stubs(direct))
+    candidates = settled.unionByName(_follow_chains(chained, settled, mentions_per_task))
+    return materialize(uncontested.unionByName(first_per_key(candidates, ENTITY, ["created_seq"])))

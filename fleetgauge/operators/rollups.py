@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.arrays import sum_of
 from fleetgauge.functions.times import HOUR_MS, SECOND_MS, period_start
 from fleetgauge.operators.samples import ARRIVAL, drop_resent, explode_points
-from fleetgauge.plans.hot_keys import Plan, by_group_size
+from fleetgauge.plans.hot_keys import MAX_ROWS_IN_TASK, Plan, by_group_size
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.ranking import exact_median
 from fleetgauge.plans.running import Total, running
@@ -150,8 +150,16 @@ def custom_rollup(
     return result.select(*group, *aggregates)
 
 
-def median_deviation(samples: DataFrame, group: Sequence[str]) -> DataFrame:
+def median_deviation(samples: DataFrame, group: Sequence[str], max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
     """The exact median of the distances between each value and its group's exact median."""
-    centred = join_on(samples, exact_median(samples, group, "value"), group)
-    distances = centred.select(*group, F.abs(F.col("value") - F.col("median")).alias("distance"))
-    return exact_median(distances, group, "distance")
+    distance = F.abs(F.col("value") - F.col("median")).alias("distance")
+
+    def in_memory(ordinary: DataFrame) -> DataFrame:
+        centred = ordinary.withColumn("median", F.median("value").over(Window.partitionBy(*group)))
+        return centred.select(*group, distance).groupBy(*group).agg(F.median("distance").alias("median"))
+
+    def by_ranking(hot: DataFrame) -> DataFrame:
+        centred = join_on(hot, exact_median(hot, group, "value"), group)
+        return exact_median(centred.select(*group, distance), group, "distance")
+
+    return by_group_size(samples, group, max_rows_in_task, in_memory, by_ranking)

@@ -10,7 +10,7 @@ from fleetgauge.sources.table import Table
 def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<name>.parquet`` from the folder, or the stored table ``<name>`` if a job has written one there.
 
-    ``spread`` is for jobs that do much work per row: a table with far fewer splits than the cluster has cores
+    ``spread`` is for jobs that do much work per row: a table with fewer splits than the cluster has cores
     is dealt out over all of them. A larger table is never shuffled for this.
     """
     stored = Table(spark, f"{data_dir}/{name}")
@@ -18,6 +18,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
         return stored.read().select(*StructType.fromDDL(INPUT_TABLES[name]).names)
     table = spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    if spread and 2 * table.rdd.getNumPartitions() <= cores:
+    if spread and table.rdd.getNumPartitions() < cores:
         return table.repartition(cores, table.columns[0])
     return table

@@ -31,12 +31,8 @@ def _labels_are_text(element: Column) -> Column:
 
 
 def _parsed_entry(entry: Column) -> Column:
-    return F.struct(
-        F.struct(parse_integer(entry["key"]).alias("ts_ms"), parse_decimal(entry["value"]).alias("value")).alias(
-            "point"
-        ),
-        entry.alias("posted"),
-    )
+    point = F.struct(parse_integer(entry["key"]).alias("ts_ms"), parse_decimal(entry["value"]).alias("value"))
+    return F.struct(point.alias("point"), entry.alias("posted"))
 
 
 def parse_envelopes(posts: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from fleetgauge.operators.counters import replay_changes
 from fleetgauge.operators.liveness import expiries, track_members
 from fleetgauge.operators.process_trees import container_trees
 from fleetgauge.operators.records import ALL_TAGS, flatten_records
-from fleetgauge.operators.rollups import cluster_slices
+from fleetgauge.operators.rollups import cluster_slices, custom_rollup, median_deviation
+from fleetgauge.operators.samples import unique_samples
 from fleetgauge.queries import hosts_sql, metrics_sql, statistics_sql
 from fleetgauge.sources.inputs import load_table
 from tests import brute_force
@@ -25,6 +26,14 @@ def test_slices_of_hot_series(spark, awkward_dir):
     assert_matches_sql(slices, awkward_dir, metrics_sql.CLUSTER_ROLLUP_BACKFILL)
 
 
+def test_median_deviation_of_large_groups(spark, awkward_dir):
+    samples = unique_samples(load_table(spark, awkward_dir, "metric_records"))
+    aggregates = {"median_deviation": partial(median_deviation, max_rows_in_task=8)}
+    rollup = custom_rollup(samples, ["metric_name", "app_id"], 300_000, aggregates)
+    sql = f"SELECT * EXCLUDE (n_samples, value_range) FROM ({metrics_sql.CUSTOM_PERIOD_ROLLUP})"
+    assert_matches_sql(rollup, awkward_dir, sql)
+
+
 def test_running_values_of_hot_records(spark, awkward_dir):
     changes = replay_changes(load_table(spark, awkward_dir, "metric_updates"), max_rows_in_task=100)
     columns = ["seq", "ts_ms", "hostname", "record_name", "tags_text", "metric", "value_after"]
