@@ -129,9 +129,9 @@ def running(
     edges = sorted({1 if carry.backward else -1 for carry in carries.values()})
     seeds = incoming.withColumn("_edge", F.explode(F.lit(edges)))
     seeded = rows.withColumn("_edge", F.lit(0)).unionByName(seeds, allowMissingColumns=True)
-    if piece is None:
+    if piece is None and (n_ranges := len(rows.inputFiles())) > 1:
         # One task per staged range. Hashing so few of them would pile some up.
-        seeded = seeded.repartitionById(len(rows.inputFiles()), "_piece")
+        seeded = seeded.repartitionById(n_ranges, "_piece")
     gathered = _gather(seeded, carries, in_piece, ["_edge", *order])
     return gathered.where(F.col("_edge") == 0).drop("_hash", "_piece", "_edge")
 

@@ -93,9 +93,9 @@ class Table:
         version = self._current()
         stored = version["partitions"]
         names = stored if partitions is None else sorted(stored.keys() & set(partitions))
-        schema = StructType.fromJson(version["schema"]) if version["number"] else self.schema
-        if schema is None:
+        if not version["number"] and self.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
+        schema = StructType.fromJson(version["schema"]) if version["number"] else StructType.fromDDL(self.schema)
         return self._scan({name: stored[name] for name in names}, schema)
 
     def read_span(self, start_ms: int | None, end_ms: int | None) -> DataFrame:
@@ -208,8 +208,11 @@ class Table:
         self._storage().publish_text(f"{self.path}/versions/{number:010d}.json", json.dumps(version))
         return self
 
-    def _scan(self, partitions: Partitions, schema: StructType | str) -> DataFrame:
+    def _scan(self, partitions: Partitions, schema: StructType) -> DataFrame:
         folders = [f"{self.path}/data/{write}/{name}" for name, writes in partitions.items() for write in writes]
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls).limit(0)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
