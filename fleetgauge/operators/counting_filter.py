@@ -1,7 +1,7 @@
 """A counting filter kept as a table: it takes adds and deletes, and estimates counts without storing keys."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +30,16 @@ class CountingFilter:
     def build(
         cls, changes: DataFrame, key: str, capacity: int, error_rate: float = ERROR_RATE, n_hashes: int = N_HASHES
     ) -> "CountingFilter":
-        """Sum each key's signed ``change`` into its counters. Sums are not capped, so order does not matter."""
+        """A filter sized for ``capacity`` distinct keys that holds the ``changes``."""
         n_slots = math.ceil(max(capacity, 1) * slots_per_key(error_rate, n_hashes))
-        touches = changes.where(F.col("change") != 0).select(_slots(key, n_slots, n_hashes), "change")
-        counters = touches.groupBy("slot").agg(F.sum("change").alias("count"))
-        return cls(counters.where(F.col("count") != 0), n_slots, n_hashes)
+        no_counters = changes.sparkSession.range(0).select(F.col("id").alias("slot"), F.col("id").alias("count"))
+        return cls(no_counters, n_slots, n_hashes).updated(changes, key)
+
+    def updated(self, changes: DataFrame, key: str) -> "CountingFilter":
+        """Add each row's signed ``change`` to its key's counters. Sums are not capped, so order does not matter."""
+        touches = changes.where(F.col("change") != 0).select(_slots(key, self.n_slots, self.n_hashes), "change")
+        counters = self.counters.union(touches).groupBy("slot").agg(F.sum("count").alias("count"))
+        return replace(self, counters=counters.where(F.col("count") != 0))
 
     def estimate(self, keys: DataFrame, key: str) -> DataFrame:
         """Each distinct row with the ``estimate`` for its key: its least counter, which is never too low."""

@@ -10,7 +10,7 @@ from fleetgauge.functions.numbers import nearest_tenth, sum_or_zero, whole_div
 from fleetgauge.operators.process_trees import SNAPSHOT, container_trees
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.picking import first_per_key, top_per_key
-from fleetgauge.plans.running import Nearest, Total, running
+from fleetgauge.plans.running import Balance, Nearest, Total, running
 from fleetgauge.plans.staging import materialize
 
 MIB = 1024**2
@@ -57,20 +57,28 @@ def _mapped_bytes() -> Column:
     return sum_of(F.transform("mappings", charged_kb)) * 1024
 
 
-def tree_memory(samples: DataFrame, with_mappings: bool = True) -> DataFrame:
-    """Memory of each container's tree per snapshot. *Aged* members were in the tree one snapshot earlier."""
+def _with_age(members: DataFrame) -> DataFrame:
+    """Add ``age``: the number of consecutive snapshots, up to this one, in which the member was in its tree."""
+    streak = Balance.entry(amount=F.lit(1).cast("bigint"), resets=F.col("previous").isNull())
+    counted = running(members, ["hostname", "container_id", "pid"], ["snapshot"], _snapshot_block(), age=streak)
+    return counted.withColumn("age", F.col("age.amount"))
+
+
+def tree_memory(samples: DataFrame, older_than: int = 1, with_mappings: bool = True) -> DataFrame:
+    """Memory of each container's tree per snapshot.
+
+    *Aged* members have been in the tree for more than ``older_than`` consecutive snapshots of their host.
+    """
     mapped = ["mapped_rss"] if with_mappings else []
     measured = samples.withColumn("mapped_rss", _mapped_bytes()) if with_mappings else samples
-    aged = F.col("previous").isNotNull()
-    return (
-        _members_with_previous(measured, ["vmem", "rss", *mapped], "pid")
-        .groupBy(*_TREE)
-        .agg(
-            F.count("*").alias("n_processes"),
-            *[F.sum(kind).alias(kind) for kind in ("vmem", "rss")],
-            *[sum_or_zero(F.when(aged, F.col(kind))).alias(f"aged_{kind}") for kind in ("vmem", "rss")],
-            *[sum_or_zero(name).alias(name) for name in mapped],
-        )
+    members, aged = _members_with_previous(measured, ["vmem", "rss", *mapped], "pid"), F.col("previous").isNotNull()
+    if older_than != 1:
+        members, aged = _with_age(members), F.col("age") > older_than
+    return members.groupBy(*_TREE).agg(
+        F.count("*").alias("n_processes"),
+        *[F.sum(kind).alias(kind) for kind in ("vmem", "rss")],
+        *[sum_or_zero(F.when(aged, F.col(kind))).alias(f"aged_{kind}") for kind in ("vmem", "rss")],
+        *[sum_or_zero(name).alias(name) for name in mapped],
     )
 
 

@@ -77,6 +77,7 @@ class Table:
     order: Sequence[str] = ()
     layout: ByDate | ByValue | None = None
     rebalance: bool = False
+    max_appends: int = 100
 
     def exists(self) -> bool:
         return self._current()["number"] > 0
@@ -126,11 +127,17 @@ class Table:
         return batch_id is not None and batch_id <= self.notes().get("batch_id", -1)
 
     def append(self, rows: DataFrame, batch_id: int | None = None, notes: Mapping | None = None) -> "Table":
-        """Add ``rows``. A micro-batch that is replayed under the same ``batch_id`` is added only once."""
+        """Add ``rows``. A micro-batch that is replayed under the same ``batch_id`` is added only once.
+
+        A partition that has piled up many small appends is rewritten as one.
+        """
         if self.has_batch(batch_id):
             return self
         version = self._current()
         partitions = _merged(version["partitions"], self._write(rows))
+        if cluttered := {name: writes for name, writes in partitions.items() if len(writes) > self.max_appends}:
+            rewritten = self._write(self._scan(cluttered, rows.schema))
+            partitions = {name: writes for name, writes in partitions.items() if name not in cluttered} | rewritten
         return self._publish(version, partitions, rows.schema, _with_batch(notes, batch_id))
 
     def unseen(self, rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from fleetgauge.operators.records import ALL_TAGS, flatten_records
 from fleetgauge.plans.picking import last_per_key
 from fleetgauge.plans.staging import materialize
 from fleetgauge.sources.metric_json import envelope_body
-from fleetgauge.sources.table import Table
+from fleetgauge.sources.table import ByDate, Table
 from fleetgauge.streaming.runner import follow_inbox, run_stream
 
 _BATCHES = f"""
@@ -20,7 +20,7 @@ class Outbox:
     """Batches with their envelope as ``body``: those that were ``closed``, and those open at the last flush."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.closed = Table(spark, f"{folder}/closed_batches", f"{_BATCHES}, body string")
+        self.closed = Table(spark, f"{folder}/closed_batches", f"{_BATCHES}, body string", layout=ByDate("start_ms"))
         self.flushed = Table(spark, f"{folder}/flushed_batches", f"{_BATCHES}, body string")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.operators.records import LATEST_VALUE_KEY, Route, latest_values, newer_values
 from fleetgauge.schemas import SOURCE_RECORDS
 from fleetgauge.session import side_by_side
-from fleetgauge.sources.table import ByValue, Table
+from fleetgauge.sources.table import ByDate, ByValue, Table
 from fleetgauge.streaming.runner import follow_inbox, run_stream
 
 # Takes records and the id of their micro-batch. After a stop it may get the last id again, and should skip it.
@@ -30,7 +30,7 @@ def publish(
 
 def route_table(spark: SparkSession, output_dir: str, route: str) -> Table:
     """A folder for one route. Its ``append`` is a writer that doubles nothing."""
-    return Table(spark, f"{output_dir}/routes/{route}", SOURCE_RECORDS)
+    return Table(spark, f"{output_dir}/routes/{route}", SOURCE_RECORDS, layout=ByDate("ts_ms"))
 
 
 def stream_routes(

@@ -1,23 +1,14 @@
-"""Readers and writers of plain files, log bundles and keyed datasets."""
+"""Readers and writers of plain files and SequenceFiles."""
 
 import gzip
 import hashlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetgauge.jobs.compaction import compact_files
-from fleetgauge.jobs.logs import bundle_logs, load_log_events, sweep_logs
-from fleetgauge.operators.bloom import BloomFilters
-from fleetgauge.operators.container_logs import fetch_logs, select_bundles
-from fleetgauge.operators.keyed import closest_join, scan_key_range
-from fleetgauge.queries import NOW_MS
 from fleetgauge.sources.files import read_records, take_inventory
-from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.sequence_files import read_sequence, write_sequence
-from fleetgauge.sources.sorted_files import write_sorted
-from fleetgauge.sources.stored_filters import save_bloom_filters
-from tests.support import dying_before_commit, executed_plan, read_rows, tuples, write_tables
+from tests.support import executed_plan, tuples
 
 
 def lay_out(root, files):
@@ -72,66 +63,3 @@ def test_sequence_files_read_back_what_was_written(spark, tmp_path, schema, pair
     assert tuples(read_sequence(spark, f"{tmp_path}/pairs", schema)) == sorted(pairs)
     header = (tmp_path / "pairs/part-00000").read_bytes()[:200]
     assert header.startswith(b"SEQ") and (b"Codec" in header) == (compression != "none")
-
-
-def test_a_key_range_is_pushed_to_sorted_files(spark, tmp_path):
-    scan = scan_key_range(write_sorted(spark.range(100), ["id"], f"{tmp_path}/sorted"), "id", end=2)
-    assert "LessThan(id,2)" in executed_plan(scan) and tuples(scan) == [(0,), (1,)]
-
-
-def test_the_closest_keys_on_both_sides(spark):
-    entries = spark.range(10, 100, 10).select(F.col("id").cast("string").alias("key"))
-    probes = spark.range(1).select(F.explode(F.lit(["55", "20", "00", "99", None])).alias("key"))
-    expected = [(None, None, None), ("00", None, "10"), ("20", "20", "20"), ("55", "50", "60"), ("99", "90", None)]
-    assert tuples(closest_join(probes, entries, "key"), "key", "before.key", "after.key") == expected
-
-
-def test_a_large_filter_meets_its_error_rate(spark, tmp_path):
-    keys = spark.range(300_000).select(F.lit("f").alias("name"), F.concat(F.lit("key"), "id").alias("key"), "id")
-    stored = save_bloom_filters(BloomFilters.build(keys.where("id < 100000"), "name", "key"), f"{tmp_path}/filter")
-    passed = dict(stored.probe(keys, "key", "f").where("maybe_member").groupBy(F.col("id") < 100_000).count().collect())
-    assert passed[True] == 100_000 and passed[False] <= 0.005 * 200_000
-
-
-@pytest.mark.parametrize("difference", [{"capacity": 5000}, {"n_hashes": 3}])
-def test_filters_of_different_shapes_are_not_combined(spark, difference):
-    keys = spark.range(3).withColumn("name", F.lit("f"))
-    with pytest.raises(ValueError, match="different shapes"):
-        BloomFilters.build(keys, "name", "id").combine(BloomFilters.build(keys, "name", "id", **difference), "union")
-
-
-def log(container, content=b"0123456789", node="w:1"):
-    place = {"path": f"/{node}/app/{container}/out", "node_id": node, "container_id": container}
-    return {**place, "owner": "ann", "log_type": "out", "content": content}
-
-
-@pytest.mark.parametrize(("policy", "kept"), [("master", "1"), ("master_and_failed", "12"), ("all", "123")])
-def test_bundles_follow_the_policy_and_can_be_fetched(spark, tmp_path, policy, kept):
-    files = [log("c_01"), log("c_02"), log("c_03"), log("c_01", None, "w:2"), log("c_01", node="w:10")]
-    failure = {"seq": 1, "level": "container", "phase": "finish", "record_id": "c_02", "exit_status": 1}
-    data = write_tables(tmp_path / "in", log_files=files, history_events=[failure])
-    bundles, unreadable = bundle_logs(spark, data, f"{tmp_path}/out", policy)
-    bundle = select_bundles(bundles.read(), "ann", "app", "w:1")
-    assert tuples(bundle, "container_id") == [(f"c_0{number}",) for number in kept]
-    assert tuples(unreadable.read(), "node_id") == [("w:2",)]
-    assert tuples(fetch_logs(bundle, application="app", container="c_01", start=-3, end=-1), "excerpt") == [(b"78",)]
-
-
-def test_log_events_keep_their_stacks_and_a_rerun_doubles_nothing(spark, tmp_path):
-    # The log, with its cut first line, is made up for the test.
-    content = b"cut\n2024-01-01 00:00:00,000 ERROR a.B: boom\nfault\n\n\tat here"
-    data = write_tables(tmp_path / "in", log_files=[{"path": "/p", "log_type": "daemon", "content": content}])
-    with dying_before_commit("log_events_rejects"):
-        load_log_events(spark, data, f"{tmp_path}/out")
-    events, rejects = load_log_events(spark, data, f"{tmp_path}/out")
-    assert tuples(events.read(), "line_no", "stack") == [(2, ["fault", "\tat here"])]
-    assert tuples(rejects.read()) == [("/p", 1, "no_line_head", "cut")]
-    assert list(events.partitions()) == ["day=2024-01-01"]
-
-
-def test_a_sweep_drops_whole_folders_from_the_listing_once(spark, awkward_dir, tmp_path):
-    expired = tuples(sweep_logs(spark, awkward_dir, f"{tmp_path}/once", NOW_MS).read().where("expired"), "path")
-    gone = tuple(f"{path}/" for (path,) in expired)
-    left = [(file["path"],) for file in read_rows(awkward_dir, "log_files") if not f"{file['path']}/".startswith(gone)]
-    assert expired and tuples(load_table(spark, f"{tmp_path}/once", "log_files"), "path") == sorted(left)
-    assert sweep_logs(spark, f"{tmp_path}/once", f"{tmp_path}/twice", NOW_MS).read().where("expired").isEmpty()

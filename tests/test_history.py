@@ -116,3 +116,14 @@ def test_a_fresh_fork_may_exceed_the_limit_but_not_twice_over(spark):
     memory = tree_memory(frame(spark, "process_samples", rows))
     limits = memory.select("container_id", F.lit(1).alias("memory_mb")).distinct()
     assert tuples(memory_breaches(memory, limits), "container_id", "snapshot") == [("huge", 1), ("lasting", 2)]
+
+
+def test_age_counts_consecutive_snapshots_of_the_host(spark):
+    seen = {1: [1, 2, 4095, 9000, 9001], 2: [1, 4095, 9000, 9001]}
+    rows = [
+        {"hostname": "h", "snapshot": snapshot, "pid": pid, "ppid": 1, "vmem": 10**pid, "container_id": "c"}
+        for pid, snapshots in seen.items()
+        for snapshot in snapshots
+    ]
+    memory = tree_memory(frame(spark, "process_samples", rows), older_than=2)
+    assert tuples(memory, "snapshot", "aged_vmem") == [(1, 0), (2, 0), (4095, 10), (9000, 10), (9001, 110)]

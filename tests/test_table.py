@@ -54,6 +54,14 @@ def test_appends_skip_replayed_batches_and_seen_keys(table, rows):
     assert tuples(table.read()) == [("a", 1, 1), ("b", 1, 2)]
 
 
+def test_piled_up_appends_are_merged(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), layout=ByDate("ts_ms"), max_appends=2)
+    for value in range(3):
+        table.append(rows(("a", 0, value), ("a", value * DAY_MS, -1)))
+    assert [len(writes) for writes in table.partitions().values()] == [1, 1, 1]
+    assert table.read().count() == 6
+
+
 def test_expiry_rewrites_only_the_day_of_the_cutoff(table, rows):
     times = [-1, DAY_MS + 4, DAY_MS + 5, 2 * DAY_MS]
     before = table.replace(rows(*[("a", time, 0) for time in times])).partitions()
