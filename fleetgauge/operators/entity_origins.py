@@ -89,7 +89,7 @@ def _replay_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _follow_chains(mentions: DataFrame, settled: DataFrame, mentions_per_task: int) -> DataFrame:
     """The stubs that the mentions create, given the origins that are ``settled`` without them."""
-    n_ranges = max(1, math.ceil(mentions.count() / mentions_per_task))
+    n_ranges = math.ceil(mentions.count() / mentions_per_task)
 
     def replay(origins: DataFrame) -> DataFrame:
         namers = first_per_key(origins.select(*ENTITY, "created_seq", "start_ms"), ENTITY, ["created_seq"])
@@ -97,9 +97,9 @@ def _follow_chains(mentions: DataFrame, settled: DataFrame, mentions_per_task: i
         in_order = informed.repartitionByRange(n_ranges, "seq").sortWithinPartitions("seq")
         return _as_stubs(in_order.mapInArrow(_replay_range, _STUBS))
 
-    if n_ranges == 1:
-        return replay(settled)
     stubs = settled.limit(0)
+    if n_ranges <= 1:
+        return replay(settled) if n_ranges else stubs
     while True:
         improved = materialize(first_per_key(replay(settled.unionByName(stubs)), ENTITY, ["created_seq"]))
         if improved.exceptAll(stubs).isEmpty():

@@ -77,7 +77,7 @@ class Table:
     order: Sequence[str] = ()
     layout: ByDate | ByValue | None = None
     rebalance: bool = False
-    max_appends: int = 100
+    max_writes: int = 100
 
     def exists(self) -> bool:
         return self._current()["number"] > 0
@@ -127,17 +127,11 @@ class Table:
         return batch_id is not None and batch_id <= self.notes().get("batch_id", -1)
 
     def append(self, rows: DataFrame, batch_id: int | None = None, notes: Mapping | None = None) -> "Table":
-        """Add ``rows``. A micro-batch that is replayed under the same ``batch_id`` is added only once.
-
-        A partition that has piled up many small appends is rewritten as one.
-        """
+        """Add ``rows``. A micro-batch that is replayed under the same ``batch_id`` is added only once."""
         if self.has_batch(batch_id):
             return self
         version = self._current()
-        partitions = _merged(version["partitions"], self._write(rows))
-        if cluttered := {name: writes for name, writes in partitions.items() if len(writes) > self.max_appends}:
-            rewritten = self._write(self._scan(cluttered, rows.schema))
-            partitions = {name: writes for name, writes in partitions.items() if name not in cluttered} | rewritten
+        partitions = self._tidied(_merged(version["partitions"], self._write(rows)), rows.schema)
         return self._publish(version, partitions, rows.schema, _with_batch(notes, batch_id))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
@@ -151,23 +145,22 @@ class Table:
         return self.append(self.unseen(rows))
 
     def upsert(self, rows: DataFrame, stale: DataFrame | None = None, notes: Mapping | None = None) -> "Table":
-        """Add ``rows`` in place of the stored rows with the same keys, rewriting only their partitions.
+        """Add ``rows`` in place of the stored rows with the same keys, rewriting only the folders that hold those.
 
         Stored rows whose keys are in ``stale`` go as well, even if nothing takes their place.
         """
-        version = self._current()
+        version, schema = self._current(), rows.schema
         stored, written = version["partitions"], self._write(rows)
         touched = stored.keys() & written.keys()
         if stale is not None and stored:
             touched |= stored.keys() & self._partitions_of(stale)
         if touched:
-            leaving = self._scan(written, rows.schema).select(*self.keys)
-            if stale is not None:
-                leaving = leaving.unionByName(stale.select(*self.keys))
-            staying = join_on(self.read(touched), leaving.distinct(), self.keys, "left_anti")
-            written = _merged(self._write(staying, reshuffle=False), written)
-        untouched = {name: writes for name, writes in stored.items() if name not in touched}
-        return self._publish(version, {**untouched, **written}, rows.schema, notes)
+            leaving = self._scan(written, schema).select(*self.keys)
+            leaving = (leaving if stale is None else leaving.union(stale.select(*self.keys))).distinct()
+            if outdated := self._holding(leaving, {name: stored[name] for name in touched}):
+                staying = join_on(self._scan(outdated, schema), leaving, self.keys, "left_anti")
+                stored = _merged(_without(stored, outdated), self._write(staying, reshuffle=False))
+        return self._publish(version, self._tidied(_merged(stored, written), schema), schema, notes)
 
     def expire(self, cutoff_ms: int) -> "Table":
         """Drop the rows of a dated table older than the cutoff. At most one partition is rewritten."""
@@ -222,6 +215,23 @@ class Table:
             return self.spark.range(0).select(nulls).limit(0)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
+    def _holding(self, keys: DataFrame, partitions: Partitions) -> Partitions:
+        """Those writes of the partitions that hold any of the keys. Only the key columns are read."""
+        depth = 1 + len(self._layout_columns())
+        folder = F.slice(F.split("_metadata.file_path", "/"), -depth - 1, depth)
+        hits = join_on(self._scan(partitions, keys.schema).withColumn("_folder", folder), keys, self.keys, "left_semi")
+        holders: Partitions = {}
+        for ((write, *levels),) in hits.select("_folder").distinct().collect():
+            holders.setdefault("/".join(levels), []).append(write)
+        return holders
+
+    def _tidied(self, partitions: Partitions, schema: StructType) -> Partitions:
+        """Rewrite, each as one, the partitions that have piled up more than ``max_writes`` writes."""
+        cluttered = {name: writes for name, writes in partitions.items() if len(writes) > self.max_writes}
+        if not cluttered:
+            return partitions
+        return _merged(_without(partitions, cluttered), self._write(self._scan(cluttered, schema)))
+
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         if not self.layout:
             return {""}
@@ -256,3 +266,8 @@ def _tail(path: str, depth: int) -> str:
 
 def _merged(first: Partitions, second: Partitions) -> Partitions:
     return {name: first.get(name, []) + second.get(name, []) for name in {**first, **second}}
+
+
+def _without(partitions: Partitions, dropped: Partitions) -> Partitions:
+    left = {name: [w for w in writes if w not in dropped.get(name, ())] for name, writes in partitions.items()}
+    return {name: writes for name, writes in left.items() if writes}

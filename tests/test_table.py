@@ -29,6 +29,11 @@ def test_upsert_replaces_equal_keys_and_leaves_other_dates_alone(table, rows):
     assert [Path(folder).name for folder in table.unused_folders()] == ["day=1970-01-01"]
 
 
+def test_an_upsert_of_new_keys_rewrites_nothing(table, rows):
+    table.upsert(rows(("a", 1, 1))).upsert(rows(("b", 1, 2)))
+    assert (table.read().count(), table.unused_folders()) == (2, [])
+
+
 def test_stale_keys_go_even_if_nothing_replaces_them(table, rows):
     table.upsert(rows(("a", 1, 1), ("a", DAY_MS, 2))).upsert(rows(), stale=rows(("a", DAY_MS, 0)))
     assert tuples(table.read()) == [("a", 1, 1)]
@@ -55,7 +60,7 @@ def test_appends_skip_replayed_batches_and_seen_keys(table, rows):
 
 
 def test_piled_up_appends_are_merged(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path), layout=ByDate("ts_ms"), max_appends=2)
+    table = Table(spark, str(tmp_path), layout=ByDate("ts_ms"), max_writes=2)
     for value in range(3):
         table.append(rows(("a", 0, value), ("a", value * DAY_MS, -1)))
     assert [len(writes) for writes in table.partitions().values()] == [1, 1, 1]
