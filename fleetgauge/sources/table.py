@@ -67,7 +67,7 @@ class Table:
     ``keys`` identify the rows that an upsert replaces, and must determine the partition. ``order`` sorts each
     write into evenly sized files, so that filters on those columns skip most of them. ``rebalance`` only gathers
     each partition into few files, for rows that arrive scattered over many. ``schema`` lets a table that was never
-    written be read as empty.
+    written be read as empty. A partition made of more than ``max_writes`` writes is merged into one.
     """
 
     spark: SparkSession
