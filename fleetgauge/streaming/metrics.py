@@ -2,10 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import MINUTE_MS
+from fleetgauge.functions.times import DAY_MS, MINUTE_MS
 from fleetgauge.jobs.metric_store import MetricStore
 from fleetgauge.jobs.rollups import update_cluster_hours
 from fleetgauge.operators.rollups import SLICE_MS, cluster_rollup, host_hour_aggregates, slice_series
@@ -19,6 +19,12 @@ from fleetgauge.streaming.runner import follow_inbox, read_open_state, run_strea
 
 # How long a slice waits for slow senders.
 CATCH_UP_MS = 2 * MINUTE_MS
+# Spark's watermark starts at 1970 and drops whatever is older, so event times are dated exactly 2,000 years ahead.
+_EVENT_TIME_SHIFT_MS = 730_485 * DAY_MS
+
+
+def _event_time(time_col: str) -> Column:
+    return F.timestamp_millis(F.col(time_col) + _EVENT_TIME_SHIFT_MS)
 
 
 def stream_points(spark: SparkSession, inbox: str, output_dir: str, every_seconds: int | None = None) -> MetricStore:
@@ -57,7 +63,7 @@ def _stream_slices(
     """
     points = explode_points(follow_inbox(spark, inbox, "metric_records"))
     timely = points.where((F.col("received_ms") - F.col("ts_ms")).between(0, CATCH_UP_MS))
-    timed = timely.withColumn("taken", F.timestamp_millis("ts_ms"))
+    timed = timely.withColumn("taken", _event_time("ts_ms"))
     watermarked = timed.withWatermark("taken", f"{CATCH_UP_MS} milliseconds")
     held = drop_resent(watermarked, F.window("taken", f"{SLICE_MS} milliseconds"))
 
@@ -104,11 +110,11 @@ def stream_host_hours(
     aggregates = host_hour_aggregates(F.avg("batch_avg"))
     hours = (
         summarize_batches(follow_inbox(spark, inbox, "metric_records"))
-        .withColumn("received", F.timestamp_millis("received_ms"))
+        .withColumn("received", _event_time("received_ms"))
         .withWatermark("received", "0 seconds")
         .groupBy(*SERIES, F.window("received", "1 hour").alias("hour_ms"))
         .agg(*aggregates)
-        .withColumn("hour_ms", F.unix_millis("hour_ms.start"))
+        .withColumn("hour_ms", F.unix_millis("hour_ms.start") - _EVENT_TIME_SHIFT_MS)
     )
     checkpoint = f"{output_dir}/checkpoints/host_hours"
     run_stream(hours, checkpoint, lambda changed, _: store.host_hourly.upsert(changed), "update", every_seconds)

@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 from statistics import median
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
@@ -14,7 +15,7 @@ from fleetgauge.plans.picking import top_per_key
 from fleetgauge.plans.ranking import exact_median, with_descending_rank, with_position
 from fleetgauge.plans.running import Balance, Nearest, Total, repeat_over, running
 from fleetgauge.plans.staging import materialize
-from fleetgauge.session import scratch_scope, session_settings
+from fleetgauge.session import scratch_dir, scratch_scope, session_settings
 from fleetgauge.sources.sorted_files import write_sorted
 from tests.support import executed_plan, tuples
 
@@ -122,3 +123,10 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
         inside = folder_of(materialize(spark.range(1)))
     assert outside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert outside.exists() and not inside.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "spark://head:7077"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_dir(cluster, "stage")

@@ -49,6 +49,14 @@ def test_finished_host_hours_leave_the_state(spark, tmp_path):
     assert read_open_state(spark, f"{out}/checkpoints/host_hours").count() == 1
 
 
+def test_times_before_the_epoch_are_not_late(spark, tmp_path):
+    inbox = deliver(tmp_path / "inbox", "metric_records", [batch(-1, [(-2, 7)])])
+    stream_host_hours(spark, inbox, f"{tmp_path}/out")
+    store = stream_cluster_hours(spark, inbox, f"{tmp_path}/out", flush=True)
+    for table in (store.host_hourly, store.cluster_hourly):
+        assert tuples(table.read(), "hour_ms", "metric_avg") == [(-HOUR_MS, 7)]
+
+
 def test_a_replayed_post_doubles_no_point_and_no_reject(spark, tmp_path):
     body = json.dumps({"metrics": [{"metricname": "m", "metrics": {"1": 1, "2": ""}}]})
     post = {"post_id": 1, "received_ms": 5, "endpoint": "metrics", "body": body}
