@@ -1,6 +1,8 @@
 """Streams hold back, forget and recover as they should."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from queue import Queue
 
 from fleetgauge.functions.times import HOUR_MS
 from fleetgauge.operators.records import Route
@@ -106,6 +108,23 @@ def test_a_route_that_was_written_before_a_stop_is_not_written_again(spark, tmp_
     assert [tuples(table.read(), "seq") for table in tables.values()] == [[(1,), (2,)], [(2,)]]
 
 
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):
+    seen = Queue()
+    writers = {"all": lambda records, _: seen.put(tuples(records, "seq"))}
+    inbox = deliver(tmp_path / "inbox", "source_records", [record(1, 0, 1)])
+    deliver(tmp_path / "waiting", "source_records", [record(2, 0, 1)])
+    with ThreadPoolExecutor() as pool:
+        pool.submit(stream_routes, spark, inbox, f"{tmp_path}/out", {"all": Route()}, writers, every_seconds=1)
+        try:
+            assert seen.get(timeout=120) == [(1,)]
+            (tmp_path / "waiting/0000.parquet").rename(tmp_path / "inbox/0001.parquet")
+            assert seen.get(timeout=120) == [(2,)]
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+
+
 def test_a_late_record_does_not_replace_a_newer_value(spark, tmp_path):
     for row in (record(1, 50, 1), record(2, 40, 2)):
         live = stream_latest_values(spark, deliver(tmp_path / "inbox", "source_records", [row]), f"{tmp_path}/out")
