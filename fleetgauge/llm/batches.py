@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from fleetgauge.llm.corpus import columns_except
+from fleetgauge.llm.corpus import Carried
 
 SLICE_BYTES = 4 << 20
 
@@ -43,7 +43,7 @@ def with_fields(rows: DataFrame, source: Column, prepare: Callable[[], Callable]
     They come out of a generator, so a later filter on one of them does not make Spark call the function twice.
     """
     value = per_value(prepare, fields)(source)
-    return rows.select(*columns_except(rows, StructType.fromDDL(fields).names), F.inline_outer(F.array(value)))
+    return rows.select(*Carried(rows, StructType.fromDDL(fields).names).plain, F.inline_outer(F.array(value)))
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

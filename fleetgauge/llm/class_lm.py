@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.batches import bounded_slices
-from fleetgauge.llm.corpus import packed_row, stage, whole_text
+from fleetgauge.llm.corpus import Carried, stage, whole_text
 from fleetgauge.llm.lexicon import END, Lexicon, TokenStream, predecessors
 from fleetgauge.llm.word_classes import cluster_units
 from fleetgauge.plans.joins import join_on
@@ -89,10 +89,10 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     probability of the text and ``perplexity`` the same per token. ``base_score`` is the log10 probability under
     smoothed word frequencies alone, which shows how much the classes explain.
     """
-    row = packed_row(docs, ["text", *_SCORES])
+    own = Carried(docs, ["text", *_SCORES])
     in_task = _scores_in_task(model.lexicon, model.classes, model.transitions, model.masses, model.smoothing)
     # Staging fixes the row numbers, whatever tasks are run again.
-    scored = stage(docs.select(row, in_task.alias("sums")).withColumn("row_no", F.monotonically_increasing_id()))
+    scored = stage(docs.select(*own.hidden, in_task.alias("sums"), F.monotonically_increasing_id().alias("row_no")))
 
     rare = join_on(scored.select("row_no", F.explode("sums.rare").alias("word")), model.vocabulary, ["word"])
     gain = F.log10(F.col("n") / model.smoothing + 1)
@@ -102,7 +102,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     score = log_counts + F.col("sums.log_classes")
     all_mass = model.n_tokens + model.smoothing * (model.n_types + 1)
     return scored.join(found, "row_no", "left").select(
-        "row.*",
+        *own.restored,
         n_tokens.alias("n_tokens"),
         (F.col("sums.n_known") + F.zeroifnull("n_found")).alias("n_known"),
         (log_counts - n_tokens * math.log10(all_mass)).alias("base_score"),

@@ -50,19 +50,21 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
-def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
-    """The columns that new columns of these names would not clash with."""
-    taken = {name.lower() for name in names}
-    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns if name.lower() not in taken]
-
-
-def packed_row(rows: DataFrame, without: Iterable[str] = ()) -> Column:
-    """The columns as one struct ``row``, which keeps them clear of working columns. ``row.*`` unpacks it."""
-    return F.struct(*columns_except(rows, without)).alias("row")
-
-
-def first_rows(packed: DataFrame, key: str, *order: str) -> DataFrame:
-    """Of the packed documents with one key, the first in ``order``. Their other columns settle a tie."""
-    others = F.col("row").dropFields("text").cast("string")
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order, others))
-    return packed.withColumn("place", place).where("place = 1").drop("place")
+class Carried:
+    """The caller's columns, apart from those that new columns named ``without`` will replace.
+
+    ``hidden`` selects them under names that no working column has, and ``restored`` gives their own names back.
+    """
+
+    def __init__(self, rows: DataFrame, without: Iterable[str] = ()):
+        taken = {name.lower() for name in without}
+        self.aliases = {name: f"carried_{n}" for n, name in enumerate(rows.columns) if name.lower() not in taken}
+        self.plain = [F.col("`" + name.replace("`", "``") + "`") for name in self.aliases]
+        self.hidden = [column.alias(alias) for column, alias in zip(self.plain, self.aliases.values())]
+        self.restored = [F.col(alias).alias(name) for name, alias in self.aliases.items()]
+
+    def first_rows(self, rows: DataFrame, key: str, *order: str) -> DataFrame:
+        """Of the documents with one key, the first in ``order``. Their hidden columns settle a tie."""
+        others = [F.col(alias).cast("string") for alias in self.aliases.values()]
+        place = F.row_number().over(Window.partitionBy(key).orderBy(*order, *others))
+        return rows.withColumn("place", place).where("place = 1").drop("place")

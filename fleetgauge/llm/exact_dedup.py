@@ -12,7 +12,7 @@ then the one with the smallest id; of rows that still tie, exactly one.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.corpus import WHITE_SPACE, first_rows, packed_row, stage, whole_text
+from fleetgauge.llm.corpus import WHITE_SPACE, Carried, stage, whole_text
 
 COUNTERS = 10_000
 # The summaries of the input partitions are merged in this many tasks before the last merge.
@@ -66,8 +66,9 @@ def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The documents that ``label_copies`` keeps, with all their columns. No beaten frequent text is shuffled."""
     winners = _heavy_winners(_digests(docs), counters).withColumnRenamed("text_sha256", "heavy_digest")
     beaten = (F.col("text_sha256") == F.col("heavy_digest")) & (F.col("merit") > F.col("winner.merit"))
-    contenders = docs.select(packed_row(docs), text_digest(), _merit()).join(F.broadcast(winners), beaten, "left_anti")
-    return first_rows(contenders, "text_sha256", "merit").select("row.*")
+    own = Carried(docs)
+    contenders = docs.select(*own.hidden, text_digest(), _merit()).join(F.broadcast(winners), beaten, "left_anti")
+    return own.first_rows(contenders, "text_sha256", "merit").select(own.restored)
 
 
 def _merit() -> Column:

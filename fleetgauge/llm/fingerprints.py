@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from fleetgauge.llm.batches import per_value
 from fleetgauge.llm.bit_votes import BITS, block_masks, hamming_distance, majority_bits, mask_array
-from fleetgauge.llm.corpus import packed_row, stage
+from fleetgauge.llm.corpus import Carried, stage
 from fleetgauge.llm.tiles import Tiles
 from fleetgauge.plans.joins import join_on
 
@@ -97,9 +97,9 @@ class BlockTables:
         n_docs = F.aggregate("matches.n_docs", F.lit(0).cast("long"), lambda total, n: total + n)
         totals = [F.sum(n_docs).alias("n_matches"), F.min(F.array_min("matches.doc_id")).alias("first_match_id")]
         counts = self._matches(queries).groupBy("fingerprint").agg(*totals)
-        rows = queries.select(packed_row(queries, ["n_matches", "first_match_id"]), "fingerprint")
-        counted = join_on(rows, counts, ["fingerprint"], "left").fillna({"n_matches": 0})
-        return counted.select("row.*", "n_matches", "first_match_id")
+        own = Carried(queries, ["n_matches", "first_match_id"])
+        counted = join_on(queries.select(*own.hidden, "fingerprint"), counts, ["fingerprint"], "left")
+        return counted.fillna({"n_matches": 0}).select(*own.restored, "n_matches", "first_match_id")
 
     def _matches(self, queries: DataFrame) -> DataFrame:
         """Per fingerprint and tile, the near entries. Each comes up only in the first table that has it."""

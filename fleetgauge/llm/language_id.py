@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.batches import per_value, with_fields
-from fleetgauge.llm.corpus import packed_row, stage
+from fleetgauge.llm.corpus import Carried, stage
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.1
@@ -114,9 +114,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The documents that are neither undetermined nor ambiguous, unchanged but that a null ``lang`` is filled in."""
-    identified = identify_languages(docs.select(packed_row(docs), "text"), model, min_score).where("NOT ambiguous")
-    filled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
-    return identified.select(filled.alias("row")).select("row.*")
+    own = Carried(docs)
+    identified = identify_languages(docs.select(*own.hidden, "text"), model, min_score).where("NOT ambiguous")
+    return identified.withColumn(own.aliases["lang"], F.coalesce(own.aliases["lang"], "lang_pred")).select(own.restored)
 
 
 def _lettered_text() -> Column:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.corpus import packed_row, stage, whole_text
+from fleetgauge.llm.corpus import Carried, stage, whole_text
 from fleetgauge.plans.joins import join_on
 
 # A weight for each source, or a function from a source's size to its weight.
@@ -68,9 +68,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     draw depends on seed, id and text alone, so repeated rows draw alike, and raising a rate only adds copies.
     """
     tables = stage(rates.select("source", "rate", _poisson_table(F.zeroifnull("rate")).alias("poisson")))
-    rows = docs.select(
-        packed_row(docs, ["copy", "shuffle_key"]), "source", F.xxhash64(F.lit(seed), "doc_id", "text").alias("hash")
-    )
+    own = Carried(docs, ["copy", "shuffle_key"])
+    rows = docs.select(*own.hidden, "source", F.xxhash64(F.lit(seed), "doc_id", "text").alias("hash"))
     uniform = F.shiftrightunsigned("hash", 64 - _UNIFORM_BITS) / float(1 << _UNIFORM_BITS)
     count = F.col("poisson.least") + F.size(F.filter("poisson.cumulative", lambda level: level <= uniform))
     drawn = join_on(rows, tables, ["source"]).select("row", "hash", count.alias("count"))
@@ -81,7 +80,7 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         lots = lots.repartition(docs.sparkSession.sparkContext.defaultParallelism, "hash", "first")
     last = F.least(F.col("first") + _COPIES_IN_TASK, F.col("count")) - 1
     copies = lots.withColumn("copy", F.explode(F.sequence("first", last)))
-    return copies.select("row.*", "copy", F.xxhash64("hash", "copy").alias("shuffle_key")).orderBy("shuffle_key")
+    return copies.select(*own.restored, "copy", F.xxhash64("hash", "copy").alias("shuffle_key")).orderBy("shuffle_key")
 
 
 def poisson_levels(rate: float) -> tuple[int, np.ndarray]:

@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 from fleetgauge.llm.batches import per_value
 from fleetgauge.llm.bit_votes import block_masks, majority_bits, mask_array
 from fleetgauge.llm.components import connected_components, spanning_stars
-from fleetgauge.llm.corpus import document_key, first_rows, packed_row, stage, text_bytes
+from fleetgauge.llm.corpus import Carried, document_key, stage, text_bytes
 from fleetgauge.llm.tiles import Tiles
 from fleetgauge.plans.joins import join_on
 
@@ -89,8 +89,9 @@ def drop_near_copies(
 ) -> DataFrame:
     """Exactly one document of each group of ``label_near_copies``, one with the least id, with all its columns."""
     leaders = _leaders(_fingerprints(docs, shingle_words), radius, tile_size).where("key = leader").select("key")
-    unrepeated = first_rows(docs.select(packed_row(docs), document_key().alias("key")), "key")
-    return unrepeated.join(leaders, "key", "left_semi").select("row.*")
+    own = Carried(docs)
+    unrepeated = own.first_rows(docs.select(*own.hidden, document_key().alias("key")), "key")
+    return unrepeated.join(leaders, "key", "left_semi").select(own.restored)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

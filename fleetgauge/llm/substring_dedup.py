@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.anchors import RUN_FIELDS, anchor_runs, each_run
 from fleetgauge.llm.batches import ranges, with_fields
 from fleetgauge.llm.burrows_wheeler import repeated_positions
-from fleetgauge.llm.corpus import document_key, packed_row, stage, text_bytes
+from fleetgauge.llm.corpus import Carried, document_key, stage, text_bytes
 from fleetgauge.plans.joins import join_on
 
 MIN_LENGTH = 200
@@ -54,9 +54,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_fragments:
     unique = _unique_runs(_thinned(fragments, min_length, span, max_fragments), min_length)
     spans = stage(_covered_spans(suspects.join(unique, "key", "left"), min_length))
 
-    added = ["removed_spans", "kept_bytes", "kept_text"]
-    rows = docs.select(packed_row(docs, added), document_key().alias("key")).join(spans, "key", "left")
-    rows = rows.select("row.*", F.coalesce("removed_spans", F.array()).alias("removed_spans"))
+    own = Carried(docs, ["removed_spans", "kept_bytes", "kept_text"])
+    rows = docs.select(*own.hidden, document_key().alias("key")).join(spans, "key", "left")
+    rows = rows.select(*own.restored, F.coalesce("removed_spans", F.array()).alias("removed_spans"))
     rows = rows.withColumn("kept_bytes", _between_spans(text_bytes(), F.col("removed_spans")))
     return rows.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
