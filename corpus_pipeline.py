@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.bpe import encode_texts
 from fleetgauge.llm.bpe_vocabulary import load_vocabulary
-from fleetgauge.llm.corpus import on_all_cores, packed_row, read_documents, stage, whole_text
+from fleetgauge.llm.corpus import Carried, on_all_cores, read_documents, stage, whole_text
 from fleetgauge.llm.exact_dedup import drop_copies
 from fleetgauge.llm.language_id import fit_language_model, keep_identified
 from fleetgauge.llm.mixing import mix_sources, tempered
@@ -38,8 +38,9 @@ def drop_simhash_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin the large sources, repeat the small ones and shuffle. The copies of a document keep its id."""
-    packed = docs.select(packed_row(docs).alias("document"), "doc_id", "text", "source")
-    return mix_sources(packed, tempered(MIXING_TEMPERATURE)).select("document.*")
+    own = Carried(docs)
+    mixed = mix_sources(docs.select(*own.hidden, "doc_id", "text", "source"), tempered(MIXING_TEMPERATURE))
+    return mixed.select(own.restored)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
