@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.functions.times import DAY_MS
 from fleetgauge.operators.metric_reads import MetricRequest, query_metrics
 from fleetgauge.schemas import CLUSTER_SERIES, METRIC_RECORDS, SERIES
-from fleetgauge.sources.table import ByDate, Table
+from fleetgauge.sources.layouts import ByDate
+from fleetgauge.sources.stream_tables import MinuteTable
+from fleetgauge.sources.table import Table
 
 # How long each tier keeps its rows.
 LIFETIMES_MS = {"raw": DAY_MS, "slices": 30 * DAY_MS, "host_hourly": 30 * DAY_MS, "cluster_hourly": 365 * DAY_MS}
@@ -34,19 +36,21 @@ class MetricStore:
     """All metric tables under one folder. A table that was never written reads as empty."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        def dated(name: str, schema: str, series: Sequence[str], layout: ByDate, **options) -> Table:
-            return Table(spark, f"{folder}/{name}", schema, (*series, layout.time_col), layout=layout, **options)
+        def dated(name: str, schema: str, series: Sequence[str], layout: ByDate, kind=Table, **options) -> Table:
+            return kind(spark, f"{folder}/{name}", schema, (*series, layout.time_col), layout=layout, **options)
 
         hourly = partial(ByDate, hourly=True)
         self.spark = spark
         self.raw = dated("metric_records", METRIC_RECORDS, SERIES, hourly("received_ms"), order=_RAW_ORDER)
         self.slices = dated("cluster_slices", _SLICES, CLUSTER_SERIES, hourly("slice_ms"), order=_SLICE_ORDER)
-        self.points = dated("metric_points", _POINTS, SERIES, hourly("ts_ms"))
+        self.points = dated("metric_points", _POINTS, SERIES, hourly("ts_ms"), MinuteTable, order=["ts_ms"])
         self.host_hourly = dated("host_hourly", _HOST_HOURS, SERIES, hourly("hour_ms"), rebalance=True)
         # The batches behind each host hour are rows of their own: nothing bounds how many an hour has.
         self.host_detail = dated("host_hourly_detail", _HOST_DETAIL, SERIES, hourly("hour_ms"))
         self.cluster_hourly = dated("cluster_hourly", _CLUSTER_HOURS, CLUSTER_SERIES, ByDate("hour_ms"), rebalance=True)
         self.rejects = Table(spark, f"{folder}/metric_rejects", _REJECTS, ["post_id"], layout=ByDate("received_ms"))
+        # Samples that a rollup had to leave out, with the reason.
+        self.stragglers = dated("stragglers", f"{_POINTS}, reason string", (*SERIES, "ts_ms"), ByDate("received_ms"))
         # Batches that were added or replaced since the rollups were last brought up to date.
         self.changed = Table(spark, f"{folder}/changed_batches", METRIC_RECORDS)
         # Which minutes of sample time occur in each hour of the raw table.

@@ -10,7 +10,8 @@ from fleetgauge.schemas import SERIES
 from fleetgauge.session import side_by_side
 from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.metric_json import series_documents
-from fleetgauge.sources.table import ByDate, Table
+from fleetgauge.sources.layouts import ByDate
+from fleetgauge.sources.table import Table
 
 
 def write_merged_series(spark: SparkSession, input_dir: str, output_dir: str) -> list[Table]:

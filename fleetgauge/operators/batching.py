@@ -9,7 +9,9 @@ do for any such time, and those reports are chained to give every piece its true
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,20 +33,29 @@ _STARTS = f"{SENDER_SCHEMA}, piece bigint, oldest_ms bigint, batch_no bigint"
 _NUMBERED = f"{SENDER_SCHEMA}, seq bigint, place int, ts_ms bigint, value double, batch_no bigint, closed boolean"
 
 
+def _pieces_in(chunk: pa.RecordBatch) -> Iterator[tuple[tuple, list[int]]]:
+    """For each run of one piece: its names with its ``oldest_ms`` and ``batch_no``, and the times of its samples."""
+    codes = [chunk[name].dictionary_encode(null_encoding="encode").indices for name in _PIECE]
+    starts = np.flatnonzero(np.diff(np.stack(codes), prepend=-1).any(axis=0))
+    heads = zip(*chunk.select([*_PIECE, "oldest_ms", "batch_no"]).take(starts).to_pydict().values())
+    times = chunk["ts_ms"].to_numpy().tolist()
+    return zip(heads, (times[start:end] for start, end in pairwise([*starts, len(times)])))
+
+
 def _number_samples(span_ms: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Step through sorted pieces, each from its ``oldest_ms`` and ``batch_no``, and label every sample."""
     current = oldest_ms = batch_no = None
     for chunk in chunks:
         numbers, closings = [], []
-        columns = chunk.select([*_PIECE, "oldest_ms", "batch_no", "ts_ms"]).to_pydict().values()
-        for *piece, first_oldest_ms, first_batch_no, ts_ms in zip(*columns):
+        for (*piece, first_oldest_ms, first_batch_no), times in _pieces_in(chunk):
             if piece != current:
                 current, oldest_ms, batch_no = piece, first_oldest_ms, first_batch_no
-            oldest_ms = min(oldest_ms, ts_ms)
-            numbers.append(batch_no)
-            closings.append(ts_ms - oldest_ms >= span_ms)
-            if closings[-1]:
-                oldest_ms, batch_no = _EMPTY, batch_no + 1
+            for ts_ms in times:
+                oldest_ms = min(oldest_ms, ts_ms)
+                numbers.append(batch_no)
+                closings.append(ts_ms - oldest_ms >= span_ms)
+                if closings[-1]:
+                    oldest_ms, batch_no = _EMPTY, batch_no + 1
         labelled = chunk.drop_columns(["piece", "oldest_ms", "batch_no"])
         yield labelled.append_column("batch_no", pa.array(numbers)).append_column("closed", pa.array(closings))
 

@@ -160,13 +160,6 @@ def latest_values(records: DataFrame) -> DataFrame:
     return last_per_key(entries, LATEST_VALUE_KEY, _RECENCY)
 
 
-def newer_values(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """Of two results of :func:`latest_values`, the arrived values that are new or more recent than the known."""
-    recency = F.struct(*_RECENCY)
-    compared = join_on(arrived, known.select(*LATEST_VALUE_KEY, recency.alias("known")), LATEST_VALUE_KEY, "left")
-    return compared.where(F.col("known").isNull() | (recency > F.col("known"))).drop("known")
-
-
 def derive_records(
     rows: DataFrame,
     name: str,

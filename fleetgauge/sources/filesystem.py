@@ -19,6 +19,14 @@ class Storage:
         """The path from the top of its file system, without scheme or host."""
         return self._client.makeQualified(self._path(path)).toUri().getPath()
 
+    def address(self) -> str:
+        """The scheme and host of the file system, as a URL without a path."""
+        uri = self._client.getUri()
+        return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}"
+
+    def size(self, folder: str) -> int:
+        return self._client.getContentSummary(self._path(folder)).getLength()
+
     def matches_any(self, pattern: str) -> bool:
         return bool(self._client.globStatus(self._path(pattern)))
 
@@ -33,20 +41,26 @@ class Storage:
         return found[len(found) - 1].getPath().toString() if found else None
 
     def read_text(self, path: str) -> str:
+        return self.read_head(path, 2**31 - 1).decode()
+
+    def read_head(self, path: str, n_bytes: int) -> bytes:
         stream = self._client.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(n_bytes))
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create ``path`` whole or not at all. Fails if it exists."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._client.create(self._path(draft), False)
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._client.create(self._path(path))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create ``path`` whole or not at all. Fails if it exists."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:

@@ -10,54 +10,29 @@ A stopped job leaves the previous version in force, and nothing is ever deleted.
 time.
 """
 
-import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetgauge.functions.times import DAY_MS, FIRST_DATED_MS, HOUR_MS, LAST_DATED_MS, utc_date
 from fleetgauge.plans.joins import join_on
 from fleetgauge.sources.filesystem import Storage
+from fleetgauge.sources.layouts import Layout
+from fleetgauge.sources.versions import Versions
 
-# Partition name to the ids of the writes that hold its rows. A table without a layout has one partition, "".
-Partitions = dict[str, list[str]]
+# For each partition, the ids of the writes that hold its rows, each with those of its files that were superseded.
+Partitions = dict[str, dict[str, list[str]]]
 
 
-@dataclass(frozen=True)
-class ByDate:
-    """One folder per UTC day of a time column. ``hourly`` splits days, which keeps frequent upserts small."""
-
-    time_col: str
-    hourly: bool = False
-
-    def columns(self) -> dict[str, Column]:
-        time = F.least(F.greatest(F.col(self.time_col), F.lit(FIRST_DATED_MS)), F.lit(LAST_DATED_MS))
-        columns = {"day": utc_date(time)}
-        if self.hourly:
-            columns["hour"] = F.lpad(F.floor(F.pmod(time, F.lit(DAY_MS)) / HOUR_MS).cast("string"), 2, "0")
-        return columns
-
-    def partition_at(self, time_ms: int) -> str:
-        """The name of the partition for this time. Names sort in time order."""
-        clamped = min(max(time_ms, FIRST_DATED_MS), LAST_DATED_MS)
-        moment = datetime(1970, 1, 1) + timedelta(milliseconds=clamped)
-        day = f"day={moment.date().isoformat()}"
-        return f"{day}/hour={moment.hour:02d}" if self.hourly else day
-
+class Batch(NamedTuple):
+    """Names a micro-batch. Numbers rise within a stream, and a stream with a new checkpoint is another stream."""
 
-@dataclass(frozen=True)
-class ByValue:
-    """One level of folders per named SQL expression. The values must be few, and plain words or numbers."""
-
-    levels: Mapping[str, str]
-
-    def columns(self) -> dict[str, Column]:
-        return {name: F.expr(expression).cast("string") for name, expression in self.levels.items()}
+    stream: str
+    number: int
 
 
 @dataclass(frozen=True)
@@ -65,9 +40,9 @@ class Table:
     """A stored table.
 
     ``keys`` identify the rows that an upsert replaces, and must determine the partition. ``order`` sorts each
-    write into evenly sized files, so that filters on those columns skip most of them. ``rebalance`` only gathers
-    each partition into few files, for rows that arrive scattered over many. ``schema`` lets a table that was never
-    written be read as empty. A partition made of more than ``max_writes`` writes is merged into one.
+    write, so that filters on those columns skip most of it. ``rebalance`` gathers each partition into few files,
+    for rows that arrive scattered over many. ``schema`` lets a table that was never written be read as empty. When
+    a partition has more than ``max_writes`` writes, the small ones are merged.
     """
 
     spark: SparkSession
@@ -75,7 +50,7 @@ class Table:
     schema: str | None = None
     keys: Sequence[str] = ()
     order: Sequence[str] = ()
-    layout: ByDate | ByValue | None = None
+    layout: Layout = Layout()
     rebalance: bool = False
     max_writes: int = 100
 
@@ -89,6 +64,10 @@ class Table:
     def partitions(self) -> Partitions:
         return self._current()["partitions"]
 
+    def expired_before_ms(self) -> int | None:
+        """The time before which an expiry has dropped rows, if any has."""
+        return self.notes().get("expired_before_ms")
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or the named ones. Later writes do not change the result."""
         version = self._current()
@@ -97,7 +76,7 @@ class Table:
         if not version["number"] and self.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         schema = StructType.fromJson(version["schema"]) if version["number"] else StructType.fromDDL(self.schema)
-        return self._scan({name: stored[name] for name in names}, schema)
+        return self._rows({name: stored[name] for name in names}, schema).select(*schema.names)
 
     def read_span(self, start_ms: int | None, end_ms: int | None) -> DataFrame:
         """Rows of a dated table with ``start_ms <= time < end_ms``. Other dates are not even listed."""
@@ -112,27 +91,35 @@ class Table:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall in."""
-        return self.read(self._partitions_of(rows) if self.partitions() else [])
+        return self.read(self.partitions_of(rows) if self.partitions() else [])
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        if not self.layout.columns():
+            return {""}
+        return {name for (name,) in rows.select(self.layout.partition()).distinct().collect()}
 
-    def replace(self, rows: DataFrame, notes: Mapping | None = None, batch_id: int | None = None) -> "Table":
-        """Make ``rows`` the whole table, as of the micro-batch ``batch_id`` if a stream keeps it."""
-        return self._publish(self._current(), self._write(rows), rows.schema, _with_batch(notes, batch_id))
+    def replace(self, rows: DataFrame, notes: Mapping | None = None, batch: Batch | None = None) -> "Table":
+        """Make ``rows`` the whole table, as of the micro-batch ``batch`` if a stream keeps it."""
+        return self._publish(self._current(), self._write(self._dealt(rows)), rows.schema, _with_batch(notes, batch))
 
     def clear(self) -> "Table":
         """Make the table empty."""
         return self._publish(self._current(), {}, self.read([]).schema, None)
 
-    def has_batch(self, batch_id: int | None) -> bool:
-        """Whether this micro-batch of the table's stream was written already."""
-        return batch_id is not None and batch_id <= self.notes().get("batch_id", -1)
+    def last_batch(self, stream: str) -> int:
+        """The number of the stream's last micro-batch that was written, or -1."""
+        return self.notes().get(f"batch:{stream}", -1)
+
+    def has_batch(self, batch: Batch | None) -> bool:
+        return batch is not None and batch.number <= self.last_batch(batch.stream)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None, notes: Mapping | None = None) -> "Table":
-        """Add ``rows``. A micro-batch that is replayed under the same ``batch_id`` is added only once."""
-        if self.has_batch(batch_id):
+    def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> "Table":
+        """Add ``rows``, sorting each file by itself. A micro-batch that is replayed is added only once."""
+        if self.has_batch(batch):
             return self
-        version = self._current()
-        partitions = self._tidied(_merged(version["partitions"], self._write(rows)), rows.schema)
-        return self._publish(version, partitions, rows.schema, _with_batch(notes, batch_id))
+        version, written = self._current(), self._write(self._gathered(rows))
+        partitions = self._tidied(_merged(version["partitions"], written), rows.schema)
+        return self._publish(version, partitions, rows.schema, _with_batch(notes, batch))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored yet."""
@@ -145,21 +132,22 @@ class Table:
         return self.append(self.unseen(rows))
 
     def upsert(self, rows: DataFrame, stale: DataFrame | None = None, notes: Mapping | None = None) -> "Table":
-        """Add ``rows`` in place of the stored rows with the same keys, rewriting only the folders that hold those.
+        """Add ``rows`` in place of the stored rows with the same keys, rewriting only the files that hold those.
 
-        Stored rows whose keys are in ``stale`` go as well, even if nothing takes their place.
+        Stored rows whose keys are in ``stale`` go as well, from the partitions that ``stale`` falls in.
         """
         version, schema = self._current(), rows.schema
-        stored, written = version["partitions"], self._write(rows)
+        stored, written = version["partitions"], self._write(self._dealt(rows))
         touched = stored.keys() & written.keys()
         if stale is not None and stored:
-            touched |= stored.keys() & self._partitions_of(stale)
+            touched |= stored.keys() & self.partitions_of(stale)
         if touched:
-            leaving = self._scan(written, schema).select(*self.keys)
+            leaving = self._scan(self._paths(written), schema).select(*self.keys)
             leaving = (leaving if stale is None else leaving.union(stale.select(*self.keys))).distinct()
-            if outdated := self._holding(leaving, {name: stored[name] for name in touched}):
-                staying = join_on(self._scan(outdated, schema), leaving, self.keys, "left_anti")
-                stored = _merged(_without(stored, outdated), self._write(staying, reshuffle=False))
+            if hit := self._files_holding(leaving, {name: stored[name] for name in touched}):
+                outdated = self._scan([f"{self._folder(name, write)}/{file}" for name, write, file in hit], schema)
+                staying = self._write(join_on(outdated, leaving, self.keys, "left_anti"))
+                stored = _merged(self._superseding(hit, stored), staying)
         return self._publish(version, self._tidied(_merged(stored, written), schema), schema, notes)
 
     def expire(self, cutoff_ms: int) -> "Table":
@@ -170,94 +158,126 @@ class Table:
         rows, expired = self.read([border]), F.col(self.layout.time_col) < cutoff_ms
         if border in kept and not rows.where(expired).isEmpty():
             del kept[border]
-            kept.update(self._write(rows.where(~expired), reshuffle=False))
+            kept.update(self._write(rows.where(~expired)))
         if kept == version["partitions"]:
             return self
-        return self._publish(version, kept, rows.schema, {"expired_before_ms": cutoff_ms})
+        horizon_ms = max(cutoff_ms, version["notes"].get("expired_before_ms", cutoff_ms))
+        return self._publish(version, kept, rows.schema, {"expired_before_ms": horizon_ms})
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the current version does not use. They may be deleted while no job has the table open."""
+    def unused_data(self) -> list[str]:
+        """Folders and files that the current version does not use. They may be deleted while no job has it open."""
         storage, partitions, unused = self._storage(), self.partitions(), []
         for folder in storage.glob(f"{self.path}/data/*"):
-            used = {name for name, writes in partitions.items() if _tail(folder, 1) in writes}
+            used = {name: writes[write] for name, writes in partitions.items() if (write := _tail(folder, 1)) in writes}
             if not used:
                 unused.append(folder)
             elif depth := min(used).count("="):
                 unused += [leaf for leaf in storage.glob(folder + "/*=*" * depth) if _tail(leaf, depth) not in used]
+            unused += ["/".join(filter(None, [folder, name, file])) for name, files in used.items() for file in files]
         return unused
 
     def _storage(self) -> Storage:
         return Storage(self.spark, self.path)
 
-    def _layout_columns(self) -> dict[str, Column]:
-        return self.layout.columns() if self.layout else {}
-
     def _current(self) -> dict:
-        storage = self._storage()
-        newest = storage.last_match(f"{self.path}/versions/*.json")
-        return json.loads(storage.read_text(newest)) if newest else {"number": 0, "partitions": {}, "notes": {}}
+        return Versions(self.spark, self.path).newest()
 
     def _publish(self, base: dict, partitions: Partitions, schema: StructType, notes: Mapping | None) -> "Table":
-        number = base["number"] + 1
         version = {
-            "number": number,
-            "partitions": partitions,
+            "number": base["number"] + 1,
+            "partitions": {name: writes for name, writes in partitions.items() if writes},
             "notes": {**base["notes"], **(notes or {})},
             "schema": schema.jsonValue(),
         }
-        self._storage().publish_text(f"{self.path}/versions/{number:010d}.json", json.dumps(version))
+        Versions(self.spark, self.path).publish(version)
         return self
 
-    def _scan(self, partitions: Partitions, schema: StructType) -> DataFrame:
-        folders = [f"{self.path}/data/{write}/{name}" for name, writes in partitions.items() for write in writes]
-        if not folders:
+    def _folder(self, partition: str, write: str) -> str:
+        return f"{self.path}/data/{write}/{partition}".rstrip("/")
+
+    def _paths(self, partitions: Partitions) -> list[str]:
+        """Whole folders, but single files for a folder of which some were superseded."""
+        paths = []
+        for name, writes in partitions.items():
+            for write, superseded in writes.items():
+                folder = self._folder(name, write)
+                found = self._storage().glob(f"{folder}/part-*") if superseded else [folder]
+                paths += [path for path in found if _tail(path, 1) not in superseded]
+        return paths
+
+    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls).limit(0)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
-
-    def _holding(self, keys: DataFrame, partitions: Partitions) -> Partitions:
-        """Those writes of the partitions that hold any of the keys. Only the key columns are read."""
-        depth = 1 + len(self._layout_columns())
-        folder = F.slice(F.split("_metadata.file_path", "/"), -depth - 1, depth)
-        hits = join_on(self._scan(partitions, keys.schema).withColumn("_folder", folder), keys, self.keys, "left_semi")
-        holders: Partitions = {}
-        for ((write, *levels),) in hits.select("_folder").distinct().collect():
-            holders.setdefault("/".join(levels), []).append(write)
-        return holders
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def _rows(self, partitions: Partitions, schema: StructType) -> DataFrame:
+        return self._scan(self._paths(partitions), schema)
+
+    def _files_holding(self, keys: DataFrame, partitions: Partitions) -> list[tuple[str, str, str]]:
+        """The partition, write and name of each file that holds any of the keys. Only the key columns are read."""
+        depth = 2 + len(self.layout.columns())
+        stored = self._scan(self._paths(partitions), keys.schema).withColumn("_file", F.col("_metadata.file_path"))
+        hits = join_on(stored, keys, self.keys, "left_semi").select("_file").distinct().collect()
+        steps = [path.split("/")[-depth:] for (path,) in hits]
+        return [("/".join(levels), write, file) for write, *levels, file in steps]
+
+    def _superseding(self, files: list[tuple[str, str, str]], partitions: Partitions) -> Partitions:
+        left = _merged(partitions, {})
+        for name, write, file in files:
+            left[name][write] = [*left[name][write], file]
+        for name, write in {(name, write) for name, write, _ in files}:
+            if not self._paths({name: {write: left[name][write]}}):
+                del left[name][write]
+        return left
 
     def _tidied(self, partitions: Partitions, schema: StructType) -> Partitions:
-        """Rewrite, each as one, the partitions that have piled up more than ``max_writes`` writes."""
-        cluttered = {name: writes for name, writes in partitions.items() if len(writes) > self.max_writes}
+        """Merge the small writes of the partitions that have too many."""
+        cluttered = [name for name, writes in partitions.items() if len(writes) > self.max_writes]
         if not cluttered:
             return partitions
-        return _merged(_without(partitions, cluttered), self._write(self._scan(cluttered, schema)))
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        if not self.layout:
-            return {""}
-        places = rows.select(*[value.alias(name) for name, value in self._layout_columns().items()]).distinct()
-        return {"/".join(f"{name}={value}" for name, value in row.asDict().items()) for row in places.collect()}
-
-    def _write(self, rows: DataFrame, reshuffle: bool = True) -> Partitions:
-        """Write to a new folder. Rows read from this table are gathered already and need no ``reshuffle``."""
+        small = {name: self._small_writes(name, partitions[name]) for name in cluttered}
+        large = {
+            name: {write: superseded for write, superseded in writes.items() if write not in small.get(name, ())}
+            for name, writes in partitions.items()
+        }
+        return _merged(large, self._write(self._dealt(self._rows(small, schema))))
+
+    def _small_writes(self, partition: str, writes: dict[str, list[str]]) -> dict[str, list[str]]:
+        """A write that is larger than all smaller ones together is left alone, so a row is seldom rewritten."""
+        sizes = {write: self._storage().size(self._folder(partition, write)) for write in writes}
+        small = sorted(sizes, key=sizes.get)
+        while len(small) > 2 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        return {write: writes[write] for write in small}
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return self._placed(rows).hint("rebalance", *self.layout.columns()) if self.rebalance else rows
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Arrange a write in evenly sized ranges of the table's order, if it has one."""
+        if not self.order:
+            return self._gathered(rows)
+        return self._placed(rows).repartitionByRange(*self.layout.columns(), *self.order)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        levels = [value.alias(name) for name, value in self.layout.columns().items() if name not in rows.columns]
+        return rows.select("*", *levels)
+
+    def _write(self, rows: DataFrame) -> Partitions:
+        """Write to a new folder, without a shuffle."""
         write = uuid.uuid4().hex
-        folder, levels = f"{self.path}/data/{write}", self._layout_columns()
-        if levels:
-            rows = rows.withColumns(levels)
-        if self.order and reshuffle:
-            rows = rows.repartitionByRange(*levels, *self.order)
-        elif self.rebalance and reshuffle:
-            rows = rows.hint("rebalance", *levels)
+        folder, levels, rows = self._folder("", write), list(self.layout.columns()), self._placed(rows)
         if self.order:
             rows = rows.sortWithinPartitions(*levels, *self.order)
         rows.write.partitionBy(*levels).parquet(folder)
         if not levels:
-            return {"": [write]}
-        return {_tail(leaf, len(levels)): [write] for leaf in self._storage().glob(folder + "/*=*" * len(levels))}
+            return {"": {write: []}}
+        return {_tail(leaf, len(levels)): {write: []} for leaf in self._storage().glob(folder + "/*=*" * len(levels))}
 
 
-def _with_batch(notes: Mapping | None, batch_id: int | None) -> Mapping | None:
-    return notes if batch_id is None else {**(notes or {}), "batch_id": batch_id}
+def _with_batch(notes: Mapping | None, batch: Batch | None) -> Mapping | None:
+    return notes if batch is None else {**(notes or {}), f"batch:{batch.stream}": batch.number}
 
 
 def _tail(path: str, depth: int) -> str:
@@ -265,9 +285,4 @@ def _tail(path: str, depth: int) -> str:
 
 
 def _merged(first: Partitions, second: Partitions) -> Partitions:
-    return {name: first.get(name, []) + second.get(name, []) for name in {**first, **second}}
-
-
-def _without(partitions: Partitions, dropped: Partitions) -> Partitions:
-    left = {name: [w for w in writes if w not in dropped.get(name, ())] for name, writes in partitions.items()}
-    return {name: writes for name, writes in left.items() if writes}
+    return {name: first.get(name, {}) | second.get(name, {}) for name in first | second}

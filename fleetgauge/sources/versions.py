@@ -1,0 +1,46 @@
+"""The numbered JSON files that say what a stored table consists of."""
+
+import json
+from contextlib import suppress
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+from fleetgauge.sources.filesystem import Storage
+
+
+class Versions:
+    """A pointer names a recent version, so finding the newest takes a few calls however long the history is."""
+
+    def __init__(self, spark: SparkSession, table_path: str):
+        self._storage, self._folder = Storage(spark, table_path), f"{table_path}/versions"
+
+    def newest(self) -> dict:
+        number = self._pointed_at()
+        while self._storage.exists(self._file(number + 1)):
+            number += 1
+        if not number:
+            return {"number": 0, "partitions": {}, "notes": {}}
+        return json.loads(self._storage.read_text(self._file(number)))
+
+    def publish(self, version: dict) -> None:
+        """Fails if another writer has taken the number."""
+        self._storage.publish_text(self._file(version["number"]), json.dumps(version))
+        self._storage.write_text(f"{self._folder}/pointer", f"[{version['number']}]")
+
+    def outdated(self) -> list[str]:
+        return self._storage.glob(f"{self._folder}/*.json")[:-1]
+
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
+
+    def _pointed_at(self) -> int:
+        """The pointer is only a hint. If a stop has left it missing or half written, the folder is listed."""
+        if not self._storage.exists(self._folder):
+            return 0
+        with suppress(Py4JJavaError, ValueError):
+            (number,) = json.loads(self._storage.read_text(f"{self._folder}/pointer"))
+            if self._storage.exists(self._file(number)):
+                return number
+        last = self._storage.last_match(f"{self._folder}/*.json")
+        return int(last.rpartition("/")[2].removesuffix(".json")) if last else 0

@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.batching import SENDER, SENDER_SCHEMA, SPAN_MS, continue_batches
 from fleetgauge.operators.records import ALL_TAGS, flatten_records
+from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.picking import last_per_key
+from fleetgauge.plans.pushdown import among
 from fleetgauge.plans.staging import materialize
+from fleetgauge.sources.layouts import ByDate
 from fleetgauge.sources.metric_json import envelope_body
-from fleetgauge.sources.table import ByDate, Table
+from fleetgauge.sources.stream_tables import ChangeLog
+from fleetgauge.sources.table import Batch, Table
 from fleetgauge.streaming.runner import follow_inbox, run_stream
 
 _BATCHES = f"""
@@ -39,18 +43,22 @@ def stream_batches(
     """Name each metric of the arriving records and buffer it. A sample ``span_ms`` past the oldest closes a batch.
 
     The last batch of each series is kept in a table, not in stream state, which would send all samples of a hot
-    series through one task. ``flush`` also emits the buffers that are still open; a later run completes them.
+    series through one task. A micro-batch reads and writes only the series that it brings. ``flush`` also emits
+    the buffers that are still open; a later run completes them.
     """
-    outbox, last_batches = Outbox(spark, output_dir), Table(spark, f"{output_dir}/last_batches", _BATCHES)
+    outbox = Outbox(spark, output_dir)
+    last_batches = ChangeLog(spark, f"{output_dir}/last_batches", _BATCHES, SENDER, order=["hostname"])
 
-    def save(records: DataFrame, batch_id: int) -> None:
-        if last_batches.has_batch(batch_id):
+    def save(records: DataFrame, batch: Batch) -> None:
+        if last_batches.has_batch(batch):
             return
-        earlier = last_batches.read()
-        batches = materialize(continue_batches(flatten_records(records, ALL_TAGS), earlier, span_ms))
-        outbox.closed.append(_with_envelope(batches.where("closed")), batch_id)
-        last = last_per_key(batches.unionByName(earlier.where("closed")), SENDER, ["batch_no"])
-        last_batches.replace(last, batch_id=batch_id)
+        points, earlier = flatten_records(records, ALL_TAGS), last_batches.read()
+        if last_batches.partitions():
+            arrived = points.select(*SENDER).distinct()
+            earlier = materialize(join_on(earlier.where(among(records, "hostname")), arrived, SENDER, "left_semi"))
+        batches = materialize(continue_batches(points, earlier, span_ms))
+        outbox.closed.append(_with_envelope(batches.where("closed")), batch)
+        last_batches.append(last_per_key(batches, SENDER, ["batch_no"]), batch)
 
     if outbox.flushed.partitions():
         outbox.flushed.clear()

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import MINUTE_MS, period_start
+from fleetgauge.functions.times import DAY_MS, MINUTE_MS, period_start
 from fleetgauge.operators.statistics import call_samples, period_stats
 from fleetgauge.plans.joins import join_on
-from fleetgauge.sources.table import ByDate, Table
+from fleetgauge.sources.layouts import ByDate
+from fleetgauge.sources.stream_tables import ChangeLog, MinuteTable
+from fleetgauge.sources.table import Batch, Table
 from fleetgauge.streaming.runner import follow_inbox, run_stream
 
 _METHOD = ["record_name", "metric"]
@@ -15,17 +17,32 @@ _STATISTICS = """
     min_value bigint, max_value bigint, p50 bigint, p75 bigint, p90 bigint, p95 bigint, p99 bigint"""
 
 
+def _calls(spark: SparkSession, folder: str) -> Table:
+    return MinuteTable(spark, f"{folder}/calls", keys=["seq"], order=["ts_ms"], layout=ByDate("ts_ms", hourly=True))
+
+
+def expire_calls(spark: SparkSession, store_dir: str, now_ms: int, lifetime_ms: int = DAY_MS) -> None:
+    """Forget the single calls of whole minutes older than the lifetime. Their statistics stay, and become final."""
+    calls = _calls(spark, store_dir)
+    if calls.exists():
+        calls.expire((now_ms - lifetime_ms) // MINUTE_MS * MINUTE_MS)
+
+
 def stream_call_statistics(spark: SparkSession, inbox: str, output_dir: str, every_seconds: int | None = None) -> Table:
     """Keep moments and percentiles per method and minute current, however late or often a call is reported.
 
-    Stream state would have to remember every call forever to do that. The calls go to a table laid out by hour
-    instead, and each micro-batch recomputes the minutes that it touches.
+    Stream state would have to remember every call forever to do that. The calls go to a table sorted by time
+    instead, and each micro-batch reads and recomputes only the minutes that it touches. Calls of minutes that
+    :func:`expire_calls` has made final go to the table ``late_calls``.
     """
     keys, minute = [*_METHOD, "period_ms"], period_start("ts_ms", MINUTE_MS)
-    calls = Table(spark, f"{output_dir}/calls", keys=["seq"], layout=ByDate("ts_ms", hourly=True))
-    statistics = Table(spark, f"{output_dir}/call_statistics", _STATISTICS, keys, layout=ByDate("period_ms"))
+    calls, late_calls = _calls(spark, output_dir), Table(spark, f"{output_dir}/late_calls", layout=ByDate("ts_ms"))
+    statistics = ChangeLog(spark, f"{output_dir}/call_statistics", _STATISTICS, keys, layout=ByDate("period_ms"))
 
-    def save(updates: DataFrame, _: int) -> None:
+    def save(updates: DataFrame, batch: Batch) -> None:
+        if (horizon_ms := calls.expired_before_ms()) is not None:
+            late_calls.append(updates.where(F.col("ts_ms") < horizon_ms), batch)
+            updates = updates.where(F.col("ts_ms") >= horizon_ms)
         arrived = call_samples(updates).withColumn("period_ms", minute)
         stored = calls.append_unseen(arrived).read_near(updates)
         touched = updates.withColumn("period_ms", minute).select(*keys).distinct()

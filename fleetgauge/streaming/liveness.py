@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.liveness import TIMEOUT_MS, expiries, track_members
 from fleetgauge.plans.staging import materialize
-from fleetgauge.sources.table import ByDate, Table
+from fleetgauge.sources.layouts import ByDate
+from fleetgauge.sources.table import Batch, Table
 from fleetgauge.streaming.runner import follow_inbox, run_stream
 
 _EXPIRIES = "member_id string, last_contact_ms bigint, deadline_ms bigint, n_pings bigint"
@@ -22,11 +23,11 @@ def stream_expiries(
     reports = Table(spark, f"{output_dir}/expiries", _EXPIRIES, layout=ByDate("deadline_ms"))
     live = Table(spark, f"{output_dir}/live_members", f"{_EXPIRIES}, last_seq bigint")
 
-    def save(heartbeats: DataFrame, batch_id: int) -> None:
-        if not live.has_batch(batch_id):
+    def save(heartbeats: DataFrame, batch: Batch) -> None:
+        if not live.has_batch(batch):
             lives = materialize(track_members(heartbeats, live.read(), timeout_ms))
-            reports.append(expiries(lives), batch_id)
-            live.replace(lives.where(~F.col("expired")).drop("expired"), batch_id=batch_id)
+            reports.append(expiries(lives), batch)
+            live.replace(lives.where(~F.col("expired")).drop("expired"), batch=batch)
 
     heartbeats = follow_inbox(spark, inbox, "heartbeats")
     run_stream(heartbeats, f"{output_dir}/checkpoints/expiries", save, every_seconds=every_seconds)

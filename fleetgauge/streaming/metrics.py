@@ -15,6 +15,7 @@ from fleetgauge.plans.staging import materialize
 from fleetgauge.schemas import SERIES
 from fleetgauge.session import side_by_side
 from fleetgauge.sources.metric_json import accepted_batches, parse_metric_posts, rejected_parts
+from fleetgauge.sources.table import Batch
 from fleetgauge.streaming.runner import follow_inbox, read_open_state, run_stream
 
 # How long a slice waits for slow senders.
@@ -30,12 +31,12 @@ def _event_time(time_col: str) -> Column:
 def stream_points(spark: SparkSession, inbox: str, output_dir: str, every_seconds: int | None = None) -> MetricStore:
     """Append the samples of posted envelopes to the point table. The first arrival of a sample stays.
 
-    Resent samples are recognised against the stored hours they fall in, not against stream state, so the state
+    Resent samples are recognised against the stored minutes they fall in, not against stream state, so the state
     does not grow and no sample is too late.
     """
     store = MetricStore(spark, output_dir)
 
-    def save(parsed: DataFrame, _: int) -> None:
+    def save(parsed: DataFrame, _: Batch) -> None:
         points = explode_points(accepted_batches(parsed))
         first = first_per_key(points, store.points.keys, ["seq", "position", "point_no"])
         side_by_side(
@@ -73,7 +74,15 @@ def _stream_slices(
     run_stream(held, checkpoint, lambda slices, _: save(slices), prepare=roll_up, every_seconds=every_seconds)
     state = read_open_state(spark, checkpoint) if flush else None
     if state is not None:
-        save(materialize(roll_up(state.select("key.*", "value.*").toDF(*held.columns, "arrival"))))
+        save(materialize(roll_up(_held_samples(state))))
+
+
+def _held_samples(state: DataFrame) -> DataFrame:
+    """Spark names the fields of an aggregate's buffer as it likes, but only one of these can hold the value."""
+    doubles = [name for name, kind in state.select("value.*").dtypes if kind == "double"]
+    if len(doubles) != 1:
+        raise RuntimeError(f"cannot flush: this Spark keeps the open samples as {state.schema.simpleString()}")
+    return state.select(*[f"key.{name}" for name in ("ts_ms", *SERIES)], F.col("value")[doubles[0]].alias("value"))
 
 
 def stream_cluster_rollup(

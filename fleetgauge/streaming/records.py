@@ -5,26 +5,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators.records import LATEST_VALUE_KEY, Route, latest_values, newer_values
+from fleetgauge.operators.records import LATEST_VALUE_KEY, Route, latest_values
 from fleetgauge.schemas import SOURCE_RECORDS
 from fleetgauge.session import side_by_side
-from fleetgauge.sources.table import ByDate, ByValue, Table
+from fleetgauge.sources.layouts import ByDate
+from fleetgauge.sources.stream_tables import ChangeLog
+from fleetgauge.sources.table import Batch, Table
 from fleetgauge.streaming.runner import follow_inbox, run_stream
 
-# Takes records and the id of their micro-batch. After a stop it may get the last id again, and should skip it.
-Writer = Callable[[DataFrame, int | None], object]
+# Takes records and the name of their micro-batch. After a stop it may get the last one again, and should skip it.
+Writer = Callable[[DataFrame, Batch | None], object]
 
-_SHARDS = 8
 _LATEST_VALUES = """
     hostname string, app_id string, record_name string, tags_text string, metric string,
     value double, kind string, ts_ms bigint, seq bigint, position int"""
 
 
 def publish(
-    records: DataFrame, batch_id: int | None = None, *, routes: Mapping[str, Route], writers: Mapping[str, Writer]
+    records: DataFrame, batch: Batch | None = None, *, routes: Mapping[str, Route], writers: Mapping[str, Writer]
 ) -> None:
     """Hand each route's share of a table or micro-batch to the writer of the same name."""
-    deliveries = [partial(writers[name], route.select(records), batch_id) for name, route in routes.items()]
+    deliveries = [partial(writers[name], route.select(records), batch) for name, route in routes.items()]
     side_by_side(records.sparkSession, *deliveries)
 
 
@@ -50,13 +51,12 @@ def stream_routes(
 
 
 def stream_latest_values(spark: SparkSession, inbox: str, output_dir: str, every_seconds: int | None = None) -> Table:
-    """Keep a table of the newest value of every metric. Late and replayed records never replace a newer value."""
-    by_host = ByValue({"shard": f"pmod(xxhash64(hostname), {_SHARDS})"})
-    live = Table(spark, f"{output_dir}/latest_values", _LATEST_VALUES, LATEST_VALUE_KEY, layout=by_host)
-
-    def save(arrived: DataFrame, _: int) -> None:
-        live.upsert(newer_values(arrived, live.read_near(arrived)))
+    """Keep a table of the newest value of every metric. Late and replayed records never replace a newer value.
 
+    A micro-batch appends its own newest values and reads nothing.
+    """
+    newest_by = ["ts_ms", "seq", "position"]
+    live = ChangeLog(spark, f"{output_dir}/latest_values", _LATEST_VALUES, LATEST_VALUE_KEY, newest_by=newest_by)
     records, checkpoint = follow_inbox(spark, inbox, "source_records"), f"{output_dir}/checkpoints/latest_values"
-    run_stream(records, checkpoint, save, prepare=latest_values, every_seconds=every_seconds)
+    run_stream(records, checkpoint, live.append, prepare=latest_values, every_seconds=every_seconds)
     return live

@@ -1,5 +1,6 @@
 """What all streams share: the file source, the trigger and the checkpoint."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from fleetgauge.plans.staging import materialize
 from fleetgauge.schemas import INPUT_TABLES
 from fleetgauge.session import scratch_scope, session_settings
 from fleetgauge.sources.filesystem import Storage
+from fleetgauge.sources.table import Batch
 
 # Input per micro-batch and core. It bounds the work of one step, also while a backlog is being caught up.
 BYTES_PER_CORE = 16 * 1024**2
@@ -22,24 +24,25 @@ def follow_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
 def run_stream(
     stream: DataFrame,
     checkpoint: str,
-    save: Callable[[DataFrame, int], object],
+    save: Callable[[DataFrame, Batch], object],
     output_mode: str = "append",
     every_seconds: int | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Pass each non-empty micro-batch and its id to ``save``, which must be safe to repeat.
+    """Pass each non-empty micro-batch and its name to ``save``, which must be safe to repeat.
 
     The stream resumes from ``checkpoint`` and returns once the inbox is drained, or keeps polling it if
     ``every_seconds`` is given. ``prepare`` is batch work that shrinks a micro-batch before it is staged.
     """
     spark = stream.sparkSession
 
-    def save_once(batch: DataFrame, batch_id: int) -> None:
+    def save_once(rows: DataFrame, number: int) -> None:
+        stream_id = json.loads(Storage(spark, checkpoint).read_text(f"{checkpoint}/metadata"))["id"]
         # Staging computes the batch once. Read back outside the stream, it gets adaptive plans like any table.
         with scratch_scope(spark):
-            staged = materialize(prepare(batch) if prepare else batch, reader=spark)
+            staged = materialize(prepare(rows) if prepare else rows, reader=spark)
             if not staged.isEmpty():
-                save(staged, batch_id)
+                save(staged, Batch(stream_id, number))
 
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)

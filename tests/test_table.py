@@ -1,11 +1,16 @@
 """Stored tables: upserts, expiry and what a stopped write leaves behind."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from fleetgauge.functions.times import DAY_MS, HOUR_MS
-from fleetgauge.sources.table import ByDate, Table
+from fleetgauge.jobs.housekeeping import unused_paths
+from fleetgauge.sources.filesystem import Storage
+from fleetgauge.sources.layouts import ByDate
+from fleetgauge.sources.stream_tables import ChangeLog
+from fleetgauge.sources.table import Batch, Table
 from tests.support import dying_before_commit, tuples
 
 SCHEMA = "name string, ts_ms bigint, value int"
@@ -26,12 +31,12 @@ def test_upsert_replaces_equal_keys_and_leaves_other_dates_alone(table, rows):
     after = table.upsert(rows((None, 1, 20), ("b", 2, 4))).partitions()
     assert tuples(table.read()) == [(None, 1, 20), ("a", 1, 1), ("a", DAY_MS, 3), ("b", 2, 4)]
     assert after["day=1970-01-02"] == before["day=1970-01-02"]
-    assert [Path(folder).name for folder in table.unused_folders()] == ["day=1970-01-01"]
+    assert [Path(folder).name for folder in table.unused_data()] == ["day=1970-01-01"]
 
 
 def test_an_upsert_of_new_keys_rewrites_nothing(table, rows):
     table.upsert(rows(("a", 1, 1))).upsert(rows(("b", 1, 2)))
-    assert (table.read().count(), table.unused_folders()) == (2, [])
+    assert (table.read().count(), table.unused_data()) == (2, [])
 
 
 def test_stale_keys_go_even_if_nothing_replaces_them(table, rows):
@@ -54,7 +59,7 @@ def test_a_reader_keeps_its_version(table, rows):
 
 
 def test_appends_skip_replayed_batches_and_seen_keys(table, rows):
-    table.append(rows(("a", 1, 1)), batch_id=0).append(rows(("a", 1, 1)), batch_id=0)
+    table.append(rows(("a", 1, 1)), Batch("stream", 0)).append(rows(("a", 1, 1)), Batch("stream", 0))
     table.append_unseen(rows(("a", 1, 9), ("b", 1, 2)))
     assert tuples(table.read()) == [("a", 1, 1), ("b", 1, 2)]
 
@@ -74,7 +79,7 @@ def test_expiry_rewrites_only_the_day_of_the_cutoff(table, rows):
     assert tuples(table.read(), "ts_ms") == [(DAY_MS + 5,), (2 * DAY_MS,)]
     assert "day=1969-12-31" not in after and after["day=1970-01-03"] == before["day=1970-01-03"]
     assert table.expire(DAY_MS + 5).partitions() == after
-    assert [Path(folder).name for folder in table.unused_folders()] == ["day=1969-12-31", "day=1970-01-02"]
+    assert [Path(folder).name for folder in table.unused_data()] == ["day=1969-12-31", "day=1970-01-02"]
 
 
 def test_a_span_lists_only_its_hours_and_any_time_has_a_folder(spark, tmp_path, rows):
@@ -90,3 +95,51 @@ def test_a_missing_table_is_empty_only_if_it_has_a_schema(spark, table):
     assert table.read().isEmpty()
     with pytest.raises(FileNotFoundError):
         Table(spark, table.path).read()
+
+
+def test_an_upsert_of_one_key_rewrites_one_file(table, rows, many_partitions):
+    table.replace(rows(*[(f"{number:03d}", 1, 0) for number in range(400)]))
+    for name in ("007", "300"):
+        before = set(table.read().inputFiles())
+        after = set(table.upsert(rows((name, 1, 1))).read().inputFiles())
+        assert len(before) >= 8 and len(before - after) == 1
+    assert table.read().count() == 400 and tuples(table.read().where("value = 1"), "name") == [("007",), ("300",)]
+    assert [Path(path).suffix for path in table.unused_data()] == [".parquet"] * 2
+
+
+def test_opening_a_table_lists_its_history_only_if_the_pointer_is_broken(table, rows):
+    table.replace(rows(("a", 1, 1))).clear().append(rows(("b", 1, 1)))
+    pointer = f"{table.path}/versions/pointer"
+    with mock.patch.object(Storage, "last_match", side_effect=AssertionError):
+        assert tuples(table.read(), "name") == [("b",)]
+        Storage(table.spark, pointer).write_text(pointer, "[1]")
+        assert tuples(table.read(), "name") == [("b",)]
+    Path(pointer).write_text("[")
+    assert tuples(table.read(), "name") == [("b",)]
+
+
+def test_merging_small_writes_leaves_a_large_one_alone(spark, tmp_path):
+    table = Table(spark, str(tmp_path), max_writes=3).append(spark.range(100_000))
+    (large,) = table.partitions()[""]
+    for _ in range(3):
+        table.append(spark.range(1))
+    assert large in table.partitions()[""] and len(table.partitions()[""]) == 2 and table.read().count() == 100_003
+
+
+def test_a_change_log_keeps_the_last_row_through_merges_and_expiry(spark, tmp_path, rows):
+    log = ChangeLog(spark, str(tmp_path), SCHEMA, ["name"], layout=ByDate("ts_ms"), max_writes=2)
+    for value in (5, 9, 7, 3):
+        log.upsert(rows(("a", 1, value), ("b", 9, value), (None, DAY_MS, value)))
+        assert tuples(log.read(), "value") == [(value,)] * 3
+    log.expire(5).upsert(rows(("b", 9, 0)))
+    assert tuples(log.read()) == [(None, DAY_MS, 3), ("b", 9, 0)]
+
+
+def test_all_that_a_store_lists_as_unused_can_be_deleted(spark, tmp_path, rows):
+    table = Table(spark, f"{tmp_path}/routes/all", layout=ByDate("ts_ms"))
+    table.append(rows(("a", 1, 1), ("b", DAY_MS, 2))).expire(DAY_MS)
+    unused = list(unused_paths(spark, str(tmp_path)))
+    assert [Path(path).name for path in unused] == ["day=1970-01-01", "0000000001.json"]
+    for path in unused:
+        Storage(spark, path).remove_tree(path)
+    assert tuples(table.append(rows(("c", DAY_MS, 3))).read(), "name") == [("b",), ("c",)]
