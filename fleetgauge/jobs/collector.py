@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import HOUR_MS, MINUTE_MS, period_start
 from fleetgauge.jobs.metric_store import MetricStore
-from fleetgauge.jobs.rollups import save_host_hours, update_cluster_hours
+from fleetgauge.jobs.rollups import not_final, save_host_hours, set_stragglers_aside, update_cluster_hours
 from fleetgauge.operators.rollups import SLICE_MS, cluster_rollup, slice_average, slice_series
 from fleetgauge.operators.samples import drop_resent, explode_points
 from fleetgauge.plans.hot_keys import by_group_size
@@ -76,12 +76,8 @@ def _refresh_cluster(store: MetricStore, changed: DataFrame, is_first_load: bool
         return explode_points(batches).withColumn("slice_ms", period_start("ts_ms", SLICE_MS))
 
     keys = store.slices.keys
-    stale = sliced_points(changed).select(*keys).distinct()
-    horizon_ms = store.raw.notes().get("expired_before_ms")
-    if horizon_ms is not None:
-        # A slice that has outlived its raw rows is final: a rebuild would see only the straggler.
-        stale = join_on(stale, store.slices.read_span(None, horizon_ms).select(*keys), keys, "left_anti")
-    stale = materialize(stale)
+    set_stragglers_aside(store, store.raw, changed)
+    stale = materialize(not_final(sliced_points(changed).select(*keys).distinct(), store.slices, store.raw))
     if is_first_load:
         points = explode_points(store.raw.read())
     else:
@@ -92,7 +88,7 @@ def _refresh_cluster(store: MetricStore, changed: DataFrame, is_first_load: bool
 
 def _refresh_hosts(store: MetricStore, changed: DataFrame) -> None:
     keys, hour = store.host_hourly.keys, period_start("received_ms", HOUR_MS)
-    stale = changed.withColumn("hour_ms", hour).select(*keys).distinct()
+    stale = not_final(changed.withColumn("hour_ms", hour).select(*keys).distinct(), store.host_hourly, store.raw)
     batches = join_on(store.raw.read_near(changed).withColumn("hour_ms", hour), stale, keys, "left_semi")
     save_host_hours(store, batches, stale)
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import DAY_MS
+from fleetgauge.functions.times import DAY_MS, FIRST_DATED_MS, period_start
 from fleetgauge.operators.container_logs import link_to_history, select_container_logs, with_bundle, with_lineage
 from fleetgauge.operators.history import merge_lifecycle
 from fleetgauge.operators.listings import judge_log_folders, without_folders
@@ -17,10 +17,12 @@ from fleetgauge.operators.log_parsing import (
     audit_entries,
     log_events,
 )
+from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.staging import materialize
 from fleetgauge.session import side_by_side
 from fleetgauge.sources.inputs import load_table
-from fleetgauge.sources.table import ByDate, Table
+from fleetgauge.sources.layouts import ByDate
+from fleetgauge.sources.table import Table
 
 RETENTION_MS = 7 * DAY_MS
 
@@ -35,18 +37,26 @@ class Loaded(NamedTuple):
 def _load_lines(
     spark: SparkSession, input_dir: str, path: str, log_types: list[str], parse: Callable[[DataFrame], DataFrame]
 ) -> Loaded:
-    """Parse the logs once and upsert their lines by file and line number, so that a rerun doubles nothing."""
-    keys = ["path", "line_no"]
-    files = load_table(spark, input_dir, "log_files", spread=True).where(F.col("log_type").isin(log_types))
+    """Parse the logs once. A file that was loaded before loses all its old lines and rejects, whatever their date.
+
+    A small table notes the days on which each file has had lines, so only those days are searched for them.
+    """
+    files = load_table(spark, input_dir, "log_files", spread=True)
+    files = files.where(F.col("log_type").isin(log_types) & F.col("content").isNotNull())
     parsed = materialize(parse(files.select("path", "node_id", "log_type", "content")))
-    good = F.col("reason").isNull()
-    loaded = Loaded(Table(spark, path, keys=keys, layout=ByDate("ts_ms")), Table(spark, f"{path}_rejects", keys=keys))
-    side_by_side(
-        spark,
-        lambda: loaded.table.upsert(parsed.where(good).drop("reason", "line")),
-        lambda: loaded.rejects.upsert(parsed.where(~good).select(*keys, "reason", "line")),
-    )
-    return loaded
+    good, paths = F.col("reason").isNull(), files.select("path")
+    lines = Table(spark, path, keys=["path"], layout=ByDate("ts_ms"))
+    rejects = Table(spark, f"{path}_rejects", keys=["path"])
+
+    def replace_lines() -> None:
+        day = period_start(F.greatest("ts_ms", F.lit(FIRST_DATED_MS)), DAY_MS).alias("ts_ms")
+        days = Table(spark, f"{path}_days", keys=["path", "ts_ms"])
+        days.append_unseen(parsed.where(good).select("path", day).distinct())
+        lines.upsert(parsed.where(good).drop("reason", "line"), join_on(days.read(), paths, ["path"], "left_semi"))
+
+    refused = parsed.where(~good).select("path", "line_no", "reason", "line")
+    side_by_side(spark, replace_lines, lambda: rejects.upsert(refused, stale=paths))
+    return Loaded(lines, rejects)
 
 
 def load_log_events(spark: SparkSession, input_dir: str, output_dir: str) -> Loaded:

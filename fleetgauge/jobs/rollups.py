@@ -3,8 +3,13 @@
 Each rollup handles the periods after its checkpoint. The checkpoint is saved in the same table version as the
 rows, so it cannot get ahead of them. With ``until_ms`` a run stops at the last period that is over by then.
 Without it the run takes everything, and the newest period, which may still be filling, is redone next time.
+
+Each tier outlives the one it is made from. A stored row whose source rows have expired is *final*, since a rebuild
+would see only the stragglers.
 """
 
+import hashlib
+import json
 import time
 from collections.abc import Callable
 from functools import partial
@@ -14,12 +19,12 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import HOUR_MS, MINUTE_MS, period_start
 from fleetgauge.jobs.metric_store import LIFETIMES_MS, MetricStore
-from fleetgauge.operators.rollups import cluster_hourly, cluster_slices, host_hourly
+from fleetgauge.operators.rollups import SLICE_MS, cluster_hourly, cluster_slices, host_hourly
 from fleetgauge.operators.samples import CYCLE_MS, explode_points, is_on_time, summarize_batches
 from fleetgauge.plans.joins import join_on
-from fleetgauge.plans.staging import materialize
 from fleetgauge.session import side_by_side
 from fleetgauge.sources.inputs import load_table
+from fleetgauge.sources.layouts import ByDate
 from fleetgauge.sources.table import Table
 
 # With ``skip_backlog``, periods further behind than this are given up.
@@ -82,19 +87,45 @@ def roll_up_cycles(
     return store
 
 
+def _final_keys(target: Table, source: Table) -> DataFrame | None:
+    horizon_ms = source.expired_before_ms()
+    return None if horizon_ms is None else target.read_span(None, horizon_ms).select(*target.keys)
+
+
+def not_final(rows: DataFrame, target: Table, source: Table) -> DataFrame:
+    """The rows that may still be written to ``target``, given what has expired from its ``source``."""
+    final = _final_keys(target, source)
+    return rows if final is None else join_on(rows, final, target.keys, "left_anti")
+
+
+def set_stragglers_aside(store: MetricStore, raw: Table, batches: DataFrame) -> None:
+    """Report the samples of these batches that fall in a final slice, which they can no longer change."""
+    if (final := _final_keys(store.slices, raw)) is not None:
+        points = explode_points(batches).withColumn("slice_ms", period_start("ts_ms", SLICE_MS))
+        late = join_on(points.where(F.col("slice_ms") < raw.expired_before_ms()), final, store.slices.keys, "left_semi")
+        reported = late.withColumn("reason", F.lit("slice_is_final"))
+        store.stragglers.upsert(reported.select(store.stragglers.read([]).columns))
+
+
 def backfill_slices(spark: SparkSession, input_dir: str, output_dir: str) -> MetricStore:
-    """Rebuild the cross-host slices from all stored samples, late and early ones included."""
-    store = MetricStore(spark, output_dir)
-    store.slices.upsert(cluster_slices(load_table(spark, input_dir, "metric_records")))
+    """Rebuild the cross-host slices from all stored samples, late and early ones included. Final slices stay."""
+    store, raw = MetricStore(spark, output_dir), MetricStore(spark, input_dir).raw
+    batches = load_table(spark, input_dir, "metric_records")
+    set_stragglers_aside(store, raw, batches)
+    store.slices.upsert(not_final(cluster_slices(batches), store.slices, raw))
     return store
 
 
 def save_host_hours(
     store: MetricStore, batches: DataFrame, stale: DataFrame | None = None, notes: dict | None = None
 ) -> None:
-    """Upsert the host hours, and their per-batch detail, for batches that cover whole hours of their series."""
-    detail = materialize(summarize_batches(batches).withColumn("hour_ms", period_start("received_ms", HOUR_MS)))
-    store.host_detail.upsert(detail, stale)
+    """Upsert the per-batch detail, then the host hours from it. The batches cover whole hours, or all of ``stale``."""
+    hour = period_start("received_ms", HOUR_MS)
+    store.host_detail.upsert(summarize_batches(batches).withColumn("hour_ms", hour), stale)
+    if stale is None:
+        detail = store.host_detail.read_near(batches.select(hour.alias("hour_ms")))
+    else:
+        detail = join_on(store.host_detail.read_near(stale), stale, store.host_hourly.keys, "left_semi")
     store.host_hourly.upsert(host_hourly(detail), stale, notes)
 
 
@@ -116,30 +147,47 @@ def roll_up_host_hours(
 def roll_up_cluster_hours(
     spark: SparkSession, input_dir: str, output_dir: str, until_ms: int | None = None, skip_backlog: bool = False
 ) -> MetricStore:
-    """Condense the slice table of the store in ``input_dir`` to one row per metric and hour."""
-    store = MetricStore(spark, output_dir)
+    """Condense the slice table of the store in ``input_dir`` to one row per metric and hour.
+
+    Late samples can change the slices of any hour. So the checkpoint is not a time: it says which writes of each
+    hour were taken in, and an hour is due whenever those have changed.
+    """
+    store, slices = MetricStore(spark, output_dir), MetricStore(spark, input_dir).slices
+    hours, hour_at = store.cluster_hourly, slices.layout.partition_at
+    taken = hours.notes().get("slice_writes", {})
+    current = {name: _digest(writes) for name, writes in slices.partitions().items()}
+    over = {name: digest for name, digest in current.items() if until_ms is None or name < hour_at(until_ms)}
+    due = [name for name, digest in over.items() if taken.get(name) != digest]
+    if not due:
+        return store
+    if skip_backlog:
+        newest_ms = slices.read([max(due)]).agg(F.max("slice_ms")).first()[0] or 0
+        end_ms = min(newest_ms, int(time.time() * 1000)) if until_ms is None else until_ms
+        due = [name for name in due if name >= hour_at(end_ms - HOURLY_BACKLOG_MS)]
+    days = {name.partition("/")[0] for name in due}
+    stale = hours.read(days).where(ByDate("hour_ms", hourly=True).partition().isin(due)) if hours.partitions() else None
+    checkpoint = {name: digest for name, digest in (taken | over).items() if name in current}
+    rebuilt = not_final(cluster_hourly(slices.read(due)), hours, slices)
+    hours.upsert(rebuilt, None if stale is None else not_final(stale, hours, slices), {"slice_writes": checkpoint})
+    return store
 
-    def save(slices: DataFrame, checkpoint: dict) -> None:
-        store.cluster_hourly.upsert(cluster_hourly(slices), notes=checkpoint)
 
-    source = partial(MetricStore(spark, input_dir).slices.read_span, end_ms=None)
-    backlog_ms = HOURLY_BACKLOG_MS if skip_backlog else None
-    _run_due_periods(store.cluster_hourly, source, "slice_ms", HOUR_MS, until_ms, backlog_ms, save)
-    return store
+def _digest(writes: dict) -> str:
+    return hashlib.sha256(json.dumps(writes, sort_keys=True).encode()).hexdigest()[:16]
 
 
 def update_cluster_hours(store: MetricStore, changed_slices: DataFrame) -> None:
-    """Recompute, from the slice table, the cluster hours that hold any of the changed slices."""
-    keys, hour = store.cluster_hourly.keys, period_start("slice_ms", HOUR_MS)
-    stale = changed_slices.withColumn("hour_ms", hour).select(*keys).distinct()
-    slices = join_on(store.slices.read_near(changed_slices).withColumn("hour_ms", hour), stale, keys, "left_semi")
-    store.cluster_hourly.upsert(cluster_hourly(slices), stale)
+    """Recompute, from the slice table, the cluster hours that hold any of the changed slices and are not final."""
+    hours, hour = store.cluster_hourly, period_start("slice_ms", HOUR_MS)
+    stale = not_final(changed_slices.withColumn("hour_ms", hour).select(*hours.keys).distinct(), hours, store.slices)
+    slices = join_on(store.slices.read_near(changed_slices).withColumn("hour_ms", hour), stale, hours.keys, "left_semi")
+    hours.upsert(cluster_hourly(slices), stale)
 
 
 def expire_metrics(spark: SparkSession, store_dir: str, now_ms: int) -> MetricStore:
     """Drop the rows of every tier that are strictly older than its lifetime."""
     store = MetricStore(spark, store_dir)
-    lifetimes = [(table, LIFETIMES_MS[tier]) for tier, table in store.tiers().items()]
-    lifetimes.append((store.host_detail, LIFETIMES_MS["host_hourly"]))
-    side_by_side(spark, *[partial(table.expire, now_ms - lifetime_ms) for table, lifetime_ms in lifetimes])
+    companions = [("raw", store.points), ("slices", store.stragglers), ("host_hourly", store.host_detail)]
+    tables = [*store.tiers().items(), *companions]
+    side_by_side(spark, *[partial(table.expire, now_ms - LIFETIMES_MS[tier]) for tier, table in tables])
     return store
