@@ -1,51 +1,69 @@
-"""Strict JSON parsing, and the canonical form in which free-form values are stored."""
+"""Strict JSON parsing: Spark's parser for ordinary texts, and an exact one for those that it refuses."""
 
-import json
-from decimal import Decimal
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from fleetgauge.functions.arrays import let
+from fleetgauge.functions.exact_json import read_json
 from fleetgauge.functions.numbers import column
+from fleetgauge.plans.staging import with_costly_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
-# A number beyond the range of a double keeps its exponent instead of being written out.
-_MAX_PLAIN_EXPONENT = 400
 
 
 def parse_object(text: Column | str, fields: str) -> Column:
     """A struct of the declared ``fields``, or null unless the text is exactly one JSON object that fits them.
 
-    Spark's parser ignores whatever follows the first value. Parsing the text as the first element of a list,
-    followed by an end mark, shows whether anything did.
+    Spark's parser ignores whatever follows the first value. So the text is parsed as the first element of a list,
+    followed by an end mark. The names of list and mark are random, so that no text can forge them.
     """
-    wrapped = F.concat(F.lit('{"parts":['), column(text), F.lit(',{"_end":true}]}'))
-    schema = f"parts array<struct<{fields}, _end: string>>, _broken string"
+    mark = f"_{uuid.uuid4().hex}"
+    wrapped = F.concat(F.lit(f'{{"{mark}":['), column(text), F.lit(f',{{"{mark}":true}}]}}'))
+    schema = f"{mark} array<struct<{fields}, {mark}: boolean>>, _broken string"
 
     def sole_object(parsed: Column) -> Column:
-        parts = parsed["parts"]
-        whole = parsed["_broken"].isNull() & (F.array_size(parts) == 2) & F.get(parts, 1)["_end"].isNotNull()
-        return F.when(whole, F.get(parts, 0))
+        parts = parsed[mark]
+        return F.when(parsed["_broken"].isNull() & (F.array_size(parts) == 2) & F.get(parts, 1)[mark], F.get(parts, 0))
 
     return let(F.from_json(wrapped, schema, _STRICT), sole_object)
 
 
-def is_text_or_null(value: Column) -> Column:
-    """Whether a variant is a JSON string, a JSON null or absent. A field declared as string takes anything."""
-    return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
-
-
-def canonical_json(value: object) -> str:
-    """The one text that all equal JSON values share: no spacing, sorted keys, and ``1.0`` written as ``1``."""
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{canonical_json(key)}:{canonical_json(value[key])}" for key in sorted(value)) + "}"
-    if isinstance(value, list | tuple):
-        return "[" + ",".join(map(canonical_json, value)) + "]"
-    if isinstance(value, float | Decimal):
-        number = Decimal(str(value)) or Decimal(0)
-        if abs(number.adjusted()) > _MAX_PLAIN_EXPONENT:
-            return str(number)
-        plain = format(number, "f")
-        return plain.rstrip("0").rstrip(".") if "." in plain else plain
-    return json.encoder.encode_basestring(value) if isinstance(value, str) else json.dumps(value)
+def with_parsed(
+    rows: DataFrame, name: str, text: str, data_type: str, fast: Column, exact: Callable[[dict], object]
+) -> DataFrame:
+    """Add the column ``name``: what the JSON object in ``text`` holds, or null if it is not of the right shape.
+
+    ``fast`` reads it in the JVM, and may be null for valid JSON too: Spark's parser limits depth and lengths, and
+    fails on a repeated key whose first value has the wrong type. Only those texts go to Python, where ``exact``
+    gets the parsed object and raises ``ValueError`` for a wrong shape.
+    """
+    arrow_type = to_arrow_type(DataType.fromDDL(data_type))
+
+    def read(refused: str) -> object:
+        try:
+            return exact(value) if isinstance(value := read_json(refused), dict) else None
+        except ValueError:
+            return None
+
+    @F.arrow_udf(data_type)
+    def second_parse(texts: pa.Array) -> pa.Array:
+        return pa.array([read(refused) if refused else None for refused in texts.to_pylist()], arrow_type)
+
+    retried = second_parse(F.when(F.col(name).isNull(), F.make_valid_utf8(text)))
+    return with_costly_column(with_costly_column(rows, name, fast.cast(data_type)), name, F.coalesce(name, retried))
+
+
+def is_text_or_null(*values: Column) -> Column:
+    """Whether each variant is a JSON string, a JSON null or absent. A field declared as string takes anything."""
+    return F.forall(F.array(*values), lambda value: value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID"))
+
+
+def for_all(items: Column, holds: Callable[[Column], Column]) -> Column:
+    """True unless the condition is false for an element. So a null list passes."""
+    return F.coalesce(F.forall(items, lambda item: holds(item)), F.lit(True))

@@ -1,7 +1,5 @@
 """Parsing, dividing and printing numbers that senders cannot be trusted to keep tidy."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,8 +64,6 @@ def double_text(value: Column) -> Column:
 
 def integer_text(value: Column) -> Column:
     """A double cut toward zero and printed as an integer; NaN and infinities keep their names."""
-    size = F.abs(value)
-    high, low = ((value / 2.0**63).cast("bigint"), (value % 2.0**63).cast("bigint"))
-    wide = high.cast("decimal(19,0)") * F.lit(Decimal(2**63)) + low
-    exact = F.when(size < 2.0**63, value.cast("bigint").cast("string")).when(size < 2.0**126, wide.cast("string"))
-    return exact.otherwise(F.format_string("%.0f", value))
+    all_digits = F.reflect(F.lit("scala.math.BigDecimal"), F.lit("exact"), value)
+    small = F.when(F.abs(value) < 2.0**63, value.cast("bigint").cast("string"))
+    return small.when(is_finite(value), all_digits).otherwise(value.cast("string"))

@@ -10,7 +10,7 @@ from fleetgauge.operators.hosts import named_readings, usable_points
 from fleetgauge.operators.records import record_lines, typed_feed
 from fleetgauge.session import side_by_side
 from fleetgauge.sources.inputs import load_table
-from fleetgauge.sources.metric_json import pack_points, to_envelopes
+from fleetgauge.sources.metric_json import pack_points, read_envelopes, write_envelopes
 from fleetgauge.sources.table import Table
 
 
@@ -32,20 +32,19 @@ def export_typed_feed(
 def emit_host_envelopes(
     spark: SparkSession, input_dir: str, output_dir: str, interval_ms: int | None = None
 ) -> DataFrame:
-    """Write host readings as one JSON envelope per host and line, set unusable ones aside, and read the lines back.
+    """Write host readings as one JSON envelope per host and line, set unusable ones aside, and read them back.
 
-    An envelope is one string. For more than a few hours of readings, give ``interval_ms`` to get one per host and
-    interval.
+    A series' samples are one element. For more than some days of readings, give ``interval_ms`` to get one envelope
+    per host and interval.
     """
     readings = named_readings(load_table(spark, input_dir, "host_samples"))
     points, by = usable_points(readings), []
     if interval_ms is not None:
         points, by = points.withColumn("interval", period_start("ts_ms", interval_ms)), ["interval"]
-    envelopes = to_envelopes(pack_points(points, by), ["hostname", *by])
     unusable = readings.where(F.col("reason").isNotNull()).drop("value")
     side_by_side(
         spark,
-        lambda: envelopes.write.text(f"{output_dir}/envelopes"),
+        lambda: write_envelopes(pack_points(points, by), ["hostname", *by], f"{output_dir}/envelopes"),
         lambda: Table(spark, f"{output_dir}/unusable_readings").replace(unusable),
     )
-    return spark.read.text(f"{output_dir}/envelopes").toDF("body")
+    return read_envelopes(spark, f"{output_dir}/envelopes")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.arrays import let
-from fleetgauge.functions.json_text import parse_object
+from fleetgauge.functions.exact_json import as_text, checked
+from fleetgauge.functions.json_text import parse_object, with_parsed
 from fleetgauge.functions.numbers import parse_integer
 from fleetgauge.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 from fleetgauge.plans.staging import with_costly_column
@@ -19,9 +20,10 @@ COUNTED_LEVELS = ("FATAL", "ERROR", "WARN", "INFO")
 
 # yyyy-MM-dd HH:mm:ss,SSS LEVEL logger: message
 _LINE_HEAD = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d,\d{3} [A-Z]+ [^ ]+: "
+_JSON_TEXTS = ("name", "message", "thread", "exceptionclass")
 _JSON_EVENT = """
-    time: bigint, level: variant, name: string, message: string, thread: string, exceptionclass: string,
-    stack: variant"""
+    time: bigint, level: {level}, stack: {stack}, name: string, message: string, thread: string,
+    exceptionclass: string"""
 
 # The keys of an audit line and of an application summary line, by the column that they fill.
 AUDIT_KEYS = {
@@ -110,18 +112,32 @@ def text_events(files: DataFrame, with_stacks: bool = True) -> DataFrame:
     return _with_reason(_with_head(lines), F.when(F.col("ts_ms").isNull(), "no_line_head"))
 
 
+def _event_in_spark(event: Column) -> Column:
+    level = F.when(F.schema_of_variant(event["level"]) == "STRING", event["level"].cast("string"))
+    stack = F.try_variant_get(event["stack"], "$", "array<string>")
+    return F.when(event.isNotNull(), F.struct(event["time"], level, stack, *[event[name] for name in _JSON_TEXTS]))
+
+
+def _event_in_python(event: dict) -> tuple:
+    level = as_text(event["level"]) if isinstance(event.get("level"), str) else None
+    stack = list(map(as_text, event["stack"])) if isinstance(event.get("stack"), list) else None
+    return checked(event.get("time"), int), level, stack, *[as_text(event.get(name)) for name in _JSON_TEXTS]
+
+
 def json_events(files: DataFrame) -> DataFrame:
     """The events of logs with one JSON object per line. An event needs an integer time and a text level."""
-    event = F.col("event")
-    events = with_costly_column(_numbered_lines(files), "event", parse_object("line", _JSON_EVENT)).withColumns(
+    event, plain = F.col("event"), _JSON_EVENT.format(level="string", stack="array<string>")
+    fast = let(parse_object("line", _JSON_EVENT.format(level="variant", stack="variant")), _event_in_spark)
+    parsed = with_parsed(_numbered_lines(files), "event", "line", f"struct<{plain}>", fast, _event_in_python)
+    events = parsed.withColumns(
         {
             "ts_ms": event["time"],
-            "level": F.when(F.schema_of_variant(event["level"]) == "STRING", event["level"].cast("string")),
+            "level": event["level"],
             "logger": event["name"],
             "message": event["message"],
             "thread": event["thread"],
             "exception_class": event["exceptionclass"],
-            "stack": F.try_variant_get(event["stack"], "$", "array<string>"),
+            "stack": event["stack"],
         }
     )
     reason = F.when(event.isNull(), "bad_json").when(F.col("ts_ms").isNull(), "no_time")

@@ -5,21 +5,27 @@
                    "relatedentities": {"FLOW": ["f1"]}, "primaryfilters": {"user": ["etl"]},
                    "otherinfo": {"limits": {"mb": 2048}}}]}
 
-Bodies are parsed in Python, a batch at a time. The values are free-form and must be stored in one exact form, and
-Spark's variant type refuses repeated keys and prints ``1e2`` and ``100`` differently.
+The values are free-form and must be stored in one exact form. Spark's variants print ordinary values in just that
+form, so ordinary bodies stay in the JVM. The others go to an exact parser in Python.
 """
 
-import json
-from decimal import Decimal
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
-
-from fleetgauge.functions.json_text import canonical_json
 
+from fleetgauge.functions.arrays import let
+from fleetgauge.functions.exact_json import canonical_json, checked
+from fleetgauge.functions.json_text import for_all, is_text_or_null, parse_object, with_parsed
+
+_ENVELOPE = """entities: array<struct<
+    entitytype: variant, entity: variant, starttime: bigint,
+    events: array<struct<timestamp: bigint, eventtype: variant, eventinfo: variant>>,
+    relatedentities: map<string, array<variant>>, primaryfilters: map<string, array<variant>>,
+    otherinfo: map<string, variant>>>"""
+# What variants print or sort in their own way: exponents, very long numbers, escapes of control characters and
+# surrogates, and characters that UTF-16 orders unlike UTF-8.
+_UNUSUAL = r"[0-9](?:[eE][-+]?[0-9]++\s*+[,\]}]|[0-9.]{30})|\\u(?:00[01]|[d-fD-F])|[\x{E000}-\x{FFFF}]"
 _PAIRS = "array<struct<name: string, value_json: string>>"
 _PUTS = f"""array<struct<
     entity_type: string, entity_id: string, start_ms: bigint,
@@ -28,41 +34,91 @@ _PUTS = f"""array<struct<
     primary_filters: {_PAIRS}, other_info: {_PAIRS}, n_primary_names: int>>"""
 
 
-def _checked(value: object, kind: type, absent: object = None) -> object:
-    """The value if it has exactly this JSON type, or ``absent`` for null."""
-    if value is None:
-        return absent
-    if type(value) is not kind or (kind is int and not -(2**63) <= value < 2**63):
-        raise ValueError(f"expected {kind.__name__}")
-    # Half of a surrogate pair is legal in JSON but not in UTF-8, so it stays an escape.
-    return value.encode(errors="backslashreplace").decode() if kind is str and not value.isascii() else value
+def _each(items: Column, convert: Callable[[Column], Column]) -> Column:
+    return F.coalesce(F.transform(items, convert), F.array())
+
+
+def _entries(mapping: Column) -> Column:
+    return F.coalesce(F.map_entries(mapping), F.array())
+
+
+def _listed_pairs(mapping: Column, convert: Callable[[Column], Column]) -> Column:
+    def pairs(entry: Column) -> Column:
+        return _each(entry["value"], lambda value: F.struct(entry["key"], convert(value).alias("value")))
+
+    return F.flatten(F.transform(_entries(mapping), pairs))
+
+
+def _value_json(value: Column) -> Column:
+    return F.coalesce(F.to_json(value), F.lit("null"))
+
+
+def _is_ordinary(entity: Column) -> Column:
+    """Whether every field has its type, and no map repeats a key."""
+
+    def is_event(event: Column) -> Column:
+        return is_text_or_null(event["eventtype"]) & _value_json(event["eventinfo"]).substr(1, 1).isin("{", "n")
+
+    key_lists = F.array(*[F.map_keys(entity[name]) for name in ("relatedentities", "primaryfilters", "otherinfo")])
+    return (
+        is_text_or_null(entity["entitytype"], entity["entity"])
+        & for_all(entity["events"], is_event)
+        & for_all(F.map_values(entity["relatedentities"]), lambda names: for_all(names, is_text_or_null))
+        & for_all(key_lists, lambda keys: F.array_distinct(keys) == keys)
+    )
+
+
+def _put_in_spark(entity: Column) -> Column:
+    def plain_event(event: Column) -> Column:
+        info = let(_value_json(event["eventinfo"]), lambda text: F.when(text != "null", text))
+        return F.struct(event["timestamp"], event["eventtype"].cast("string"), info)
+
+    related = _listed_pairs(entity["relatedentities"], lambda name: name.cast("string"))
+    return F.struct(
+        entity["entitytype"].cast("string"),
+        entity["entity"].cast("string"),
+        entity["starttime"],
+        _each(entity["events"], plain_event),
+        F.array_distinct(F.filter(related, lambda pair: pair["value"].isNotNull())),
+        _listed_pairs(entity["primaryfilters"], _value_json),
+        F.transform(_entries(entity["otherinfo"]), lambda entry: F.struct(entry["key"], _value_json(entry["value"]))),
+        F.array_size(_entries(entity["primaryfilters"])),
+    )
+
+
+def _listed_in_spark(body: Column) -> Column:
+    def listed(envelope: Column) -> Column:
+        ordinary = envelope.isNotNull() & for_all(envelope["entities"], _is_ordinary)
+        return F.when(ordinary, _each(envelope["entities"], _put_in_spark))
+
+    return F.when(~body.rlike(_UNUSUAL), let(parse_object(body, _ENVELOPE), listed))
 
 
 def _stored(value: object) -> str:
-    return _checked(canonical_json(value), str)
+    return checked(canonical_json(value), str)
 
 
 def _named(mapping: object) -> list[tuple[str, object]]:
-    return [(_checked(name, str), value) for name, value in _checked(mapping, dict, {}).items()]
+    return [(checked(name, str), value) for name, value in checked(mapping, dict, {}).items()]
 
 
 def _named_lists(mapping: object) -> list[tuple[str, object]]:
-    return [(name, value) for name, values in _named(mapping) for value in _checked(values, list, [])]
+    return [(name, value) for name, values in _named(mapping) for value in checked(values, list, [])]
 
 
 def _event(event: dict) -> tuple:
-    info = _checked(event.get("eventinfo"), dict)
+    info = checked(event.get("eventinfo"), dict)
     info_json = None if info is None else _stored(info)
-    return _checked(event.get("timestamp"), int), _checked(event.get("eventtype"), str), info_json
+    return checked(event.get("timestamp"), int), checked(event.get("eventtype"), str), info_json
 
 
 def _put(entity: dict) -> tuple:
-    related = [(kind, _checked(name, str)) for kind, name in _named_lists(entity.get("relatedentities"))]
+    related = [(kind, checked(name, str)) for kind, name in _named_lists(entity.get("relatedentities"))]
     return (
-        _checked(entity.get("entitytype"), str),
-        _checked(entity.get("entity"), str),
-        _checked(entity.get("starttime"), int),
-        [_event(_checked(event, dict, {})) for event in _checked(entity.get("events"), list, [])],
+        checked(entity.get("entitytype"), str),
+        checked(entity.get("entity"), str),
+        checked(entity.get("starttime"), int),
+        [_event(checked(event, dict, {})) for event in checked(entity.get("events"), list, [])],
         [pair for pair in dict.fromkeys(related) if pair[1] is not None],
         [(name, _stored(value)) for name, value in _named_lists(entity.get("primaryfilters"))],
         [(name, _stored(value)) for name, value in _named(entity.get("otherinfo"))],
@@ -70,15 +126,8 @@ def _put(entity: dict) -> tuple:
     )
 
 
-def _listed_puts(body: str | None) -> list[tuple] | None:
-    try:
-        # ``int`` refuses NaN and Infinity, which are not JSON.
-        envelope = _checked(json.loads(body or "", parse_float=Decimal, parse_constant=int), dict)
-        if envelope is None:
-            return None
-        return [_put(_checked(entity, dict, {})) for entity in _checked(envelope.get("entities"), list, [])]
-    except (ValueError, ArithmeticError, RecursionError):
-        return None
+def _listed_in_python(envelope: dict) -> list[tuple]:
+    return [_put(checked(entity, dict, {})) for entity in checked(envelope.get("entities"), list, [])]
 
 
 def parse_entity_posts(posts: DataFrame) -> DataFrame:
@@ -87,13 +136,8 @@ def parse_entity_posts(posts: DataFrame) -> DataFrame:
     ``status`` is ``ok``, ``no_id`` or ``bad_body``. Good rows have the columns of a put, with canonical JSON
     values. For the others those are null, and ``payload`` holds what was refused.
     """
-    arrow_type = to_arrow_type(DataType.fromDDL(_PUTS))
-
-    @F.arrow_udf(_PUTS)
-    def parse(bodies: pa.Array) -> pa.Array:
-        return pa.array([_listed_puts(body) for body in bodies.to_pylist()], arrow_type)
-
-    parsed = posts.where(F.col("endpoint") == "entities").withColumn("puts", parse(F.make_valid_utf8("body")))
+    sent = posts.where(F.col("endpoint") == "entities")
+    parsed = with_parsed(sent, "puts", "body", _PUTS, _listed_in_spark(F.col("body")), _listed_in_python)
     broken, put = F.col("broken"), F.col("put")
     elements = parsed.select(
         "post_id",

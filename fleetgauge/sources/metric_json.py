@@ -6,11 +6,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.arrays import last_per_field, length_of, sum_of
-from fleetgauge.functions.json_text import is_text_or_null, parse_object
+from fleetgauge.functions.arrays import last_per_field, length_of, let, sum_of
+from fleetgauge.functions.exact_json import as_text, checked
+from fleetgauge.functions.json_text import for_all, is_text_or_null, parse_object, with_parsed
 from fleetgauge.functions.numbers import parse_decimal, parse_integer
 from fleetgauge.operators.samples import is_sample, with_batch_samples
 from fleetgauge.plans.staging import with_costly_column
@@ -21,13 +22,35 @@ _LABEL_FIELDS = {"metric_name": "metricname", "hostname": "hostname", "app_id":
 _ENVELOPE = """metrics: array<struct<
     metricname: variant, hostname: variant, appid: variant, instanceid: variant,
     timestamp: bigint, starttime: bigint, metrics: map<string, string>>>"""
+_ELEMENTS = """array<struct<
+    metricname: string, hostname: string, appid: string, instanceid: string,
+    timestamp: bigint, starttime: bigint, metrics: array<struct<key: string, value: string>>>>"""
+_OPENING, _CLOSING = '{"metrics":[', "]}"
 
 # The column headings of an exported series document.
 DOCUMENT_COLUMNS = ["HOSTNAME", "APP_ID", "INSTANCE_ID", "TIME", "METRIC_VALUE"]
 
 
-def _labels_are_text(element: Column) -> Column:
-    return F.forall(F.array(*[element[field] for field in _LABEL_FIELDS.values()]), is_text_or_null)
+def _listed_in_spark(envelope: Column) -> Column:
+    def labels(element: Column) -> list[Column]:
+        return [element[field] for field in _LABEL_FIELDS.values()]
+
+    def plain(element: Column) -> Column:
+        texts = [label.cast("string") for label in labels(element)]
+        return F.struct(*texts, element["timestamp"], element["starttime"], F.map_entries(element["metrics"]))
+
+    well_formed = envelope.isNotNull() & for_all(envelope["metrics"], lambda element: is_text_or_null(*labels(element)))
+    return F.when(well_formed, F.coalesce(F.transform(envelope["metrics"], plain), F.array()))
+
+
+def _listed_in_python(envelope: dict) -> list[tuple]:
+    def plain(element: dict) -> tuple:
+        labels = [checked(element.get(field), str) for field in _LABEL_FIELDS.values()]
+        times = [checked(element.get(field), int) for field in ("timestamp", "starttime")]
+        entries = checked(element.get("metrics"), dict, {}).items()
+        return *labels, *times, [(as_text(time), as_text(value)) for time, value in entries]
+
+    return [plain(checked(element, dict, {})) for element in checked(envelope.get("metrics"), list, [])]
 
 
 def _parsed_entry(entry: Column) -> Column:
@@ -41,20 +64,19 @@ def parse_envelopes(posts: DataFrame) -> DataFrame:
     ``reason`` is null for a good batch, whose usable samples are in ``points`` and the others in ``dropped``.
     Otherwise it is ``bad_body`` or ``no_metric_name``, and ``payload`` holds what was refused.
     """
-    envelope, element = F.col("envelope"), F.col("element")
-    well_formed = envelope.isNotNull() & F.coalesce(F.forall(envelope["metrics"], _labels_are_text), F.lit(True))
-    bodies = with_costly_column(posts, "envelope", parse_object("body", _ENVELOPE)).withColumn("ok", well_formed)
+    fast, element = let(parse_object("body", _ENVELOPE), _listed_in_spark), F.col("element")
+    bodies = with_parsed(posts, "listed", "body", _ELEMENTS, fast, _listed_in_python)
     passed_on = [name for name in posts.columns if name != "body"]
     elements = bodies.select(
         *passed_on,
-        "ok",
-        F.when(~F.col("ok"), F.col("body")).alias("payload"),
-        F.when(F.col("ok"), envelope["metrics"]).alias("listed"),
+        F.col("listed").isNotNull().alias("ok"),
+        F.when(F.col("listed").isNull(), F.col("body")).alias("payload"),
+        "listed",
     ).select("*", F.posexplode_outer("listed").alias("index", "element"))
     elements = with_costly_column(
         elements.where(~F.col("ok") | F.col("index").isNotNull()),
         "entries",
-        F.transform(last_per_field(F.map_entries(element["metrics"]), "key"), _parsed_entry),
+        F.transform(last_per_field(element["metrics"], "key"), _parsed_entry),
     )
 
     label = {name: element[field].cast("string") for name, field in _LABEL_FIELDS.items()}
@@ -111,7 +133,7 @@ def _element_json() -> Column:
 
 
 def _enclosed(elements: Column) -> Column:
-    return F.concat(F.lit('{"metrics":['), elements, F.lit("]}"))
+    return F.concat(F.lit(_OPENING), elements, F.lit(_CLOSING))
 
 
 def envelope_body() -> Column:
@@ -119,10 +141,23 @@ def envelope_body() -> Column:
     return _enclosed(_element_json())
 
 
-def to_envelopes(batches: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One envelope ``body`` for all the batches that share the ``by`` columns."""
-    elements = F.array_join(F.sort_array(F.collect_list(_element_json())), ",")
-    return batches.groupBy(*by).agg(_enclosed(elements).alias("body")).select("body")
+def write_envelopes(batches: DataFrame, by: Sequence[str], folder: str) -> None:
+    """Write one envelope, on a line of its own, for all the batches that share the ``by`` columns.
+
+    An envelope is never one value in memory. Its elements are written one after another, with a tab between them,
+    which JSON takes for white space and which no element contains.
+    """
+    in_order = Window.partitionBy(*by).orderBy(*SERIES)
+    before = F.when(F.row_number().over(in_order) == 1, f"\n{_OPENING}").otherwise(",")
+    after = F.lead(F.lit(""), default=_CLOSING).over(in_order)
+    fragments = batches.select(F.concat(before, _element_json(), after))
+    fragments.write.option("maxRecordsPerFile", 0).text(folder, lineSep="\t")
+
+
+def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """What :func:`write_envelopes` wrote, with each element as the ``body`` of an envelope of its own."""
+    element = F.regexp_replace("value", r'\A(?:,|\n\{"metrics":\[)|\]\}\z', "")
+    return spark.read.text(folder, lineSep="\t").select(_enclosed(element).alias("body"))
 
 
 def series_documents(batches: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.numbers import integer_text
 from fleetgauge.operators.log_parsing import SUMMARY_KEYS, application_summaries, text_events
 from fleetgauge.operators.samples import summarize_batches
 from fleetgauge.sources.metric_json import parse_metric_posts, series_documents
@@ -36,3 +37,9 @@ def test_a_long_envelope(spark):
     elements += [{"metricname": "short", "metrics": {0: 1}}] * (MANY // 10)
     posts = frame(spark, "collector_posts", [{"endpoint": "metrics", "body": json.dumps({"metrics": elements})}])
     assert tuples(parse_metric_posts(posts).agg(F.sum(F.size("points")))) == [(MANY + MANY // 10,)]
+
+
+def test_the_largest_numbers_print_with_all_their_digits(spark):
+    values = [-7.9, 2.0**63, 2.0**127, -1.7e308]
+    printed = spark.createDataFrame(zip(values), "value double").select(integer_text(F.col("value")))
+    assert printed.collect() == [(str(int(value)),) for value in values]
