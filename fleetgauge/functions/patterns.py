@@ -14,16 +14,18 @@ from fleetgauge.functions.numbers import column
 
 # A glob is a run of character classes, escaped characters and single characters.
 _GLOB_TOKEN = re.compile(r"\[(?P<negated>!?+)(?P<members>(?:\\.|[^\]\\])+)\]|\\(?P<escaped>.)|.", re.DOTALL)
-_WILDCARDS = {"*": ".*", "?": ".", "{": "(?:", "}": ")"}
 
 
 def _literal(character: str) -> str:
     return character if character.isalnum() else f"\\x{{{ord(character):x}}}"
 
 
-def glob_to_regex(glob: str) -> str:
-    """Translate ``*``, ``?``, ``[a-c]``, ``[!a-c]``, ``{a,b}`` and backslash escapes; the rest is literal."""
-    pieces, open_braces = [], 0
+def glob_to_regex(glob: str, within: str = ".") -> str:
+    """Translate ``*``, ``?``, ``[a-c]``, ``[!a-c]``, ``{a,b}`` and backslash escapes; the rest is literal.
+
+    ``within`` is the class of the characters that ``*`` and ``?`` stand for.
+    """
+    pieces, open_braces, wildcards = [], 0, {"*": f"{within}*", "?": within, "{": "(?:", "}": ")"}
     for token in _GLOB_TOKEN.finditer(glob):
         text = token[0]
         open_braces += (text == "{") - (text == "}")
@@ -36,7 +38,7 @@ def glob_to_regex(glob: str) -> str:
         elif text == "," and open_braces:
             pieces.append("|")
         else:
-            pieces.append(_WILDCARDS.get(text) or _literal(text[-1]))
+            pieces.append(wildcards.get(text) or _literal(text[-1]))
     if open_braces:
         raise ValueError(f"unclosed brace in glob {glob!r}")
     return "(?s)" + "".join(pieces)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.plans.running import Total, running
 from fleetgauge.plans.staging import materialize
-from fleetgauge.sources.files import read_files
+from fleetgauge.sources.files import list_files, read_files
 from fleetgauge.sources.table import Table
 
 
@@ -21,7 +21,7 @@ def _output_of(path: Column, first_paths: list[str]) -> Column:
 def compact_files(
     spark: SparkSession, input_dir: str, output_dir: str, n_outputs: int, compression: str = "none"
 ) -> Table:
-    """Merge the data files under ``input_dir`` into at most ``n_outputs`` files of similar size.
+    """Merge the non-empty files under ``input_dir`` into at most ``n_outputs`` files of similar size.
 
     The files go to the new folder ``merged``. In name order they hold every source, in path order, unaltered and
     followed by a line feed. The returned index says where each source begins. The sources are opened only once,
@@ -29,7 +29,7 @@ def compact_files(
     """
     if n_outputs < 1:
         raise ValueError(f"there must be at least one output, not {n_outputs}")
-    sources = materialize(read_files(spark, input_dir))
+    sources = materialize(read_files(list_files(spark, input_dir).where("n_bytes > 0"), input_dir))
     merged_size = F.col("n_bytes") + 1
     described = sources.select("path", "n_bytes", F.md5("content").alias("content_md5"))
     index = running(described, [], ["path"], end=Total(merged_size))

@@ -1,10 +1,11 @@
 """Turning files of JSON envelopes into posts, the input of the metric and entity loaders."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.plans.ranking import with_position
-from fleetgauge.sources.files import read_files
+from fleetgauge.plans.staging import materialize
+from fleetgauge.sources.files import data_files, list_files, read_files
 from fleetgauge.sources.table import Table
 
 ENDPOINTS = ("metrics", "entities")
@@ -20,7 +21,7 @@ def collect_posts(
     caller: str | None = None,
     first_post_id: int = 1,
 ) -> Table:
-    """Write ``collector_posts`` with one post per file under ``input_dir``, or per non-empty line of each.
+    """Write ``collector_posts`` with one post per data file under ``input_dir``, or per non-empty line of each.
 
     A post counts as received when its file was last changed, unless ``received_ms`` is given. Ids follow that time,
     then the path and the line.
@@ -29,12 +30,33 @@ def collect_posts(
         raise ValueError(f"endpoint must be one of {ENDPOINTS}, not {endpoint!r}")
     text = F.make_valid_utf8(F.col("content").cast("string"))
     bodies = F.array_remove(F.split(text, r"\r?\n"), "") if one_per_line else F.array(text)
-    found = read_files(spark, input_dir).select("modified_ms", "path", F.posexplode(bodies).alias("line", "body"))
-    posts = with_position(found, ["modified_ms", "path", "line"]).rows.select(
-        (F.col("position") + first_post_id).alias("post_id"),
+    files = read_files(data_files(list_files(spark, input_dir)), input_dir)
+    found = materialize(files.select("modified_ms", "path", F.posexplode(bodies).alias("line", "body")))
+    numbered = with_position(found, ["modified_ms", "path", "line"]).rows.withColumn("endpoint", F.lit(endpoint))
+    return Table(spark, f"{output_dir}/collector_posts").replace(_posts(numbered, first_post_id, received_ms, caller))
+
+
+def load_envelope_files(spark: SparkSession, input_dir: str, output_dir: str) -> Table:
+    """Add to ``collector_posts`` one post for each new file in the folders ``metrics`` and ``entities``.
+
+    Every file counts, whatever its name, size or content, and its bytes are the body. It is received when it was
+    last changed. Ids go on from the last load, by that time and then the path. A path is loaded only once.
+    """
+    posts = Table(spark, f"{output_dir}/collector_posts", keys=["path"])
+    endpoint = F.regexp_extract("path", r"\A/([^/]*)/", 1)
+    fresh = posts.unseen(list_files(spark, input_dir).where(endpoint.isin(*ENDPOINTS)))
+    found = read_files(fresh, input_dir).select("modified_ms", "path", F.col("content").cast("string").alias("body"))
+    numbered, first_id = with_position(materialize(found), ["modified_ms", "path"]), posts.notes().get("next_id", 1)
+    arrived = _posts(numbered.rows.withColumn("endpoint", endpoint), first_id)
+    return posts.append(arrived, notes={"next_id": first_id + numbered.n_rows})
+
+
+def _posts(numbered: DataFrame, first_id: int, received_ms: int | None = None, caller: str | None = None) -> DataFrame:
+    return numbered.select(
+        (F.col("position") + first_id).alias("post_id"),
         F.coalesce(F.lit(received_ms), "modified_ms").alias("received_ms"),
         F.lit(caller).cast("string").alias("caller"),
-        F.lit(endpoint).alias("endpoint"),
+        "endpoint",
         "body",
+        "path",
     )
-    return Table(spark, f"{output_dir}/collector_posts").replace(posts)

@@ -2,9 +2,11 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.arrays import last_per_field
+from fleetgauge.functions.numbers import is_finite
 from fleetgauge.operators.bloom import BloomFilters, guarded_join
 from fleetgauge.operators.counting_filter import CountingFilter
 from fleetgauge.operators.history import merge_lifecycle
@@ -54,6 +56,30 @@ def sequence_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("n_pairs"))
 
 
+def sequence_file_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry read back after lists of tags and maps of points were written as compressed SequenceFiles."""
+    folder = scratch_dir(spark, "sequence")
+
+    def write_and_read(table: str, name: str, value: Column) -> DataFrame:
+        rows = load_table(spark, data_dir, table, spread=True).dropna(subset=name)
+        pairs = rows.select("seq", value.alias("entries"))
+        write_sequence(pairs, f"{folder}/{name}", compression="lz4")
+        found = read_sequence(spark, f"{folder}/{name}", pairs.schema.simpleString())
+        return found.withColumns({"dataset": F.lit(name), "n_entries": F.size("entries").cast("bigint")})
+
+    tags, points = side_by_side(
+        spark,
+        partial(write_and_read, "history_events", "tags", F.col("tags")),
+        partial(write_and_read, "metric_records", "points", F.map_from_entries(last_per_field("points", "ts_ms"))),
+    )
+    tags = tags.select("*", F.posexplode_outer("entries").alias("place", "text_value")).drop("entries")
+    points = points.select("*", F.explode_outer("entries").alias("entry_key", "value")).drop("entries")
+    value, finite = F.col("value"), is_finite("value")
+    shown = {"text_value": F.when(~finite, value.cast("string")), "number_value": F.when(finite, value)}
+    entries = tags.withColumn("entry_key", F.col("place") + 1).unionByName(points.withColumns(shown), True)
+    return entries.select("dataset", "seq", "entry_key", "n_entries", "text_value", "number_value")
+
+
 def sorted_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """History and queue events merged by application, each with its place in the written files."""
     order = ["application_id", "source", "seq"]

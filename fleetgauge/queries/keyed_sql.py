@@ -46,3 +46,19 @@ BULK_KEY_LOOKUP = f"""
 BLOOM_GUARDED_JOIN = """
     SELECT seq, path, container_id, phase, exit_status, length
     FROM history_events JOIN log_files ON record_id = container_id WHERE level = 'container' AND log_type = 'stderr'"""
+
+SEQUENCE_FILE_COLLECTIONS = """
+    WITH last_points AS (
+        SELECT seq, p.ts_ms, p.value
+        FROM (SELECT seq, unnest(points) AS p, generate_subscripts(points, 1) AS pos FROM metric_records)
+        QUALIFY row_number() OVER (PARTITION BY seq, p.ts_ms ORDER BY pos DESC) = 1)
+    SELECT 'tags' AS dataset, seq, generate_subscripts(tags, 1) AS entry_key, len(tags) AS n_entries,
+           unnest(tags) AS text_value, NULL::DOUBLE AS number_value
+    FROM history_events
+    UNION ALL SELECT 'tags', seq, NULL, 0, NULL, NULL FROM history_events WHERE len(tags) = 0
+    UNION ALL SELECT 'points', seq, NULL, 0, NULL, NULL FROM metric_records WHERE len(points) = 0
+    UNION ALL
+    SELECT 'points', seq, ts_ms, count(*) OVER (PARTITION BY seq),
+           CASE WHEN isnan(value) THEN 'NaN' WHEN isinf(value) THEN if(value > 0, 'Infinity', '-Infinity') END,
+           if(isfinite(value), value, NULL)
+    FROM last_points"""

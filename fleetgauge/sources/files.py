@@ -1,66 +1,140 @@
 """Folder trees of ordinary files. Paths in the results are relative to the root and begin with a slash.
 
-As with all of Spark's file sources, empty files and names that begin with ``.`` or ``_`` are not data.
+The executors list and open the files through Arrow's file system clients. Spark's own file sources would keep the
+listing on one machine, skip empty files and some names, fail on colons and drop byte order marks.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import hashlib
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from fleetgauge.session import session_settings
+from fleetgauge.plans.staging import materialize
 from fleetgauge.sources.filesystem import Storage
 
+CHUNK_BYTES = 4 << 20
+BYTES_PER_TASK = 128 << 20
+# Opening a file costs about as much as reading this many bytes.
+_OPENING_BYTES = 1 << 16
+_ROWS_PER_BATCH = 10_000
+# A task lists this many folders and hands the others on. The first, which works alone, stops early.
+_FOLDERS_AT_FIRST = 64
+_FOLDERS_PER_TASK = 10_000
+_LISTING = "path string, n_bytes bigint, modified_ms bigint, is_folder boolean"
 
-def _load(spark: SparkSession, reader: DataFrameReader, pattern: str) -> DataFrame:
-    """Scan what the pattern matches, which may be nothing. Listing takes a task per core, not one per folder."""
-    paths = [pattern] if Storage(spark, pattern).matches_any(pattern) else []
-    tasks = str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-        return reader.option("recursiveFileLookup", True).load(paths)
 
+class Tree:
+    """A task's view of the files under a root."""
 
-def _relative(spark: SparkSession, url: Column, root: str) -> Column:
-    absolute = F.regexp_replace(url, r"\A[^/]*:(//[^/]*)?", "")
-    return F.substr(absolute, F.lit(len(Storage(spark, root).absolute(root).rstrip("/")) + 1))
+    def __init__(self, address: str, root: str):
+        self._client, base = FileSystem.from_uri(f"{address}/".replace("s3a://", "s3://"))
+        self._root = base.rstrip("/") + root.rstrip("/")
 
+    def entries(self, folder: str) -> list[FileInfo]:
+        return self._client.get_file_info(FileSelector(self._root + folder or "/", allow_not_found=True))
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every data file under the root: ``path``, ``n_bytes``, ``modified_ms`` and, only if used, ``content``."""
-    files = _load(spark, spark.read.format("binaryFile"), root).select(
-        _relative(spark, F.col("path"), root).alias("path"),
-        F.col("length").alias("n_bytes"),
-        F.unix_millis("modificationTime").alias("modified_ms"),
-        "content",
-    )
-    return files.where((F.col("n_bytes") > 0) & ~F.col("path").rlike("/[._]"))
+    def open(self, path: str) -> pa.NativeFile:
+        return self._client.open_input_file(self._root + path)
 
+    def chunks(self, path: str) -> Iterator[bytes]:
+        with self.open(path) as file:
+            yield from iter(partial(file.read, min(CHUNK_BYTES, file.size())), b"")
 
-def take_inventory(spark: SparkSession, root: str, digests: bool = True) -> DataFrame:
-    """List the data files under the root with size, MD5 and time. Without ``digests`` no file is opened."""
-    digest = [F.md5("content").alias("content_md5")] if digests else []
-    return read_files(spark, root).select("path", "n_bytes", *digest, "modified_ms")
 
+def visit(
+    rows: DataFrame, root: str, function: Callable[[Tree, Iterator[dict]], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Let each task turn its rows into others, with the files under the root at hand."""
+    storage, arrow_schema = Storage(rows.sparkSession, root), to_arrow_schema(StructType.fromDDL(schema))
+    place = storage.address(), storage.absolute(root)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for result in function(Tree(*place), (row for batch in batches for row in batch.to_pylist())):
+            held.append(result)
+            size += len(result.get("content", b""))
+            if size >= CHUNK_BYTES or len(held) >= _ROWS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
-def read_records(spark: SparkSession, root: str, glob: str, delimiter: str | None = None) -> DataFrame:
-    """The ``record`` rows of the text files that the glob matches below the root, with their ``path``.
+    return rows.mapInArrow(apply, schema)
 
-    Files are decompressed by suffix and split at the delimiter, or at any line end without one. Bytes that are
-    not UTF-8 become U+FFFD.
+
+def list_files(spark: SparkSession, root: str, below: str = "", max_depth: int | None = None) -> DataFrame:
+    """Every file under the root, whatever its name or size: ``path``, ``n_bytes`` and ``modified_ms``.
+
+    ``below`` narrows the walk to one folder and ``max_depth`` to paths of so many steps. A missing folder is empty.
     """
-    reader = spark.read.format("text").schema("value string")
-    if delimiter is not None:
-        reader = reader.option("lineSep", delimiter)
-    url = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return _load(spark, reader, root + glob).select(
-        _relative(spark, url, root).alias("path"), F.make_valid_utf8("value").alias("record")
-    )
-
-
-def profile_records(records: DataFrame) -> DataFrame:
-    """Per file, the number of records and of empty ones, and their total and greatest length in characters."""
-    length = F.length("record").cast("bigint")
-    return records.groupBy("path").agg(
-        F.count("*").alias("n_records"),
-        F.count_if(length == 0).alias("n_empty"),
-        F.sum(length).alias("n_chars"),
-        F.max(length).alias("max_chars"),
-    )
+    cores, passes = spark.sparkContext.defaultParallelism, []
+    folders = spark.range(1, numPartitions=1).select(F.lit(below).alias("path"))
+    while True:
+        walk = partial(_walk, _FOLDERS_PER_TASK if passes else _FOLDERS_AT_FIRST, max_depth)
+        passes.append(materialize(visit(folders, root, walk, _LISTING)))
+        waiting = passes[-1].where("is_folder").select("path")
+        if waiting.isEmpty():
+            return reduce(DataFrame.union, passes).where("NOT is_folder").drop("is_folder")
+        folders = waiting.repartition(cores, "path")
+
+
+def data_files(files: DataFrame) -> DataFrame:
+    """The files that are not empty and have no step in their path that begins with ``.`` or ``_``."""
+    return files.where((F.col("n_bytes") > 0) & ~F.col("path").rlike("/[._]"))
+
+
+def dealt_for_reading(files: DataFrame) -> DataFrame:
+    """Spread rows with ``n_bytes`` over enough tasks to keep all cores busy and each task short."""
+    total = files.agg(F.sum(F.col("n_bytes") + _OPENING_BYTES)).first()[0] or 0
+    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // BYTES_PER_TASK)
+    return files.repartition(n_tasks, *files.columns)
+
+
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """Add the ``content`` of each listed file, which must fit one value. ``n_bytes`` becomes what was read."""
+
+    def read(tree: Tree, rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            content = b"".join(tree.chunks(row["path"]))
+            yield row | {"content": content, "n_bytes": len(content)}
+
+    schema = "path string, n_bytes bigint, modified_ms bigint, content binary"
+    return visit(dealt_for_reading(files), root, read, schema)
+
+
+def take_inventory(spark: SparkSession, root: str, digests: bool = True) -> DataFrame:
+    """List the data files under the root with size, MD5 and time. Without ``digests`` no file is opened."""
+
+    def digest(tree: Tree, rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            md5 = hashlib.md5(usedforsecurity=False)
+            for chunk in tree.chunks(row["path"]):
+                md5.update(chunk)
+            yield row | {"content_md5": md5.hexdigest()}
+
+    files = data_files(list_files(spark, root))
+    schema = "path string, n_bytes bigint, content_md5 string, modified_ms bigint"
+    return visit(dealt_for_reading(files), root, digest, schema) if digests else files
+
+
+def _walk(budget: int, max_depth: int | None, tree: Tree, folders: Iterator[dict]) -> Iterator[dict]:
+    """The files that a walk of ``budget`` folders finds, and then the folders that it did not get to."""
+    waiting = deque(folder["path"] for folder in folders)
+    for _ in range(max(budget, len(waiting))):
+        if not waiting:
+            return
+        folder = waiting.popleft()
+        for entry in tree.entries(folder):
+            path = f"{folder}/{entry.base_name}"
+            if entry.is_file:
+                modified_ms = entry.mtime_ns // 1_000_000
+                yield {"path": path, "n_bytes": entry.size, "modified_ms": modified_ms, "is_folder": False}
+            elif entry.type == FileType.Directory and (max_depth is None or path.count("/") < max_depth):
+                waiting.append(path)
+    yield from ({"path": path, "is_folder": True} for path in waiting)

@@ -1,21 +1,23 @@
-"""SequenceFile datasets of typed keys and values. Spark reaches this format only through RDDs."""
+"""SequenceFile datasets of typed keys and values. Spark reaches this format only through RDDs.
 
+Pairs of primitive types stay in the JVM. Python's own calls would pickle every pair, and fail to write a column that
+holds both small and large integers. Lists and maps of primitives pass through Arrow as raw bytes.
+"""
+
+from collections.abc import Callable
+from io import BytesIO
+
+import pyarrow as pa
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructType
+
+from fleetgauge.plans.staging import with_costly_column
+from fleetgauge.sources.filesystem import Storage
+from fleetgauge.sources.writables import CLASSES, PACKAGE, decode, encode
 
-_IO = "org.apache.hadoop.io"
-# The format's standard class for each Spark type, and the name of Spark's encoder for it.
-_TYPES = {
-    "boolean": ("BooleanWritable", "BOOLEAN"),
-    "tinyint": ("ByteWritable", "BYTE"),
-    "smallint": ("ShortWritable", "SHORT"),
-    "int": ("IntWritable", "INT"),
-    "bigint": ("LongWritable", "LONG"),
-    "float": ("FloatWritable", "FLOAT"),
-    "double": ("DoubleWritable", "DOUBLE"),
-    "string": ("Text", "STRING"),
-    "binary": ("BytesWritable", "BINARY"),
-}
 CODECS = {
     "deflate": "DefaultCodec",
     "gzip": "GzipCodec",
@@ -23,45 +25,110 @@ CODECS = {
     "lz4": "Lz4Codec",
     "snappy": "SnappyCodec",
 }
+_FORMATS = "org.apache.hadoop.mapred"
+_PRIMITIVES = CLASSES.keys() - {"array", "map"}
+_RAW = [BinaryType(), BinaryType()]
 
 
 def write_sequence(pairs: DataFrame, folder: str, compression: str = "deflate") -> None:
-    """Write a key column and a value column, neither null, to a new folder, compressed in blocks.
-
-    The rows stay in the JVM. Python's own ``saveAsSequenceFile`` picks 32 or 64 bits for each integer by its
-    size, and fails on a column that holds both small and large ones.
-    """
-    kinds = [kind for _, kind in pairs.dtypes]
-    if len(kinds) != 2 or not set(kinds) <= _TYPES.keys():
-        raise ValueError(f"expected a key and a value of the types {list(_TYPES)}, got {kinds}")
+    """Write a key column and a value column, neither null, to a new folder, compressed in blocks."""
+    spark, kinds = pairs.sparkSession, _checked_kinds(pairs.schema)
     if compression != "none" and compression not in CODECS:
         raise ValueError(f"compression must be 'none' or one of {list(CODECS)}, not {compression!r}")
-    spark = pairs.sparkSession
-
-    def java(name: str):
-        return getattr(spark._jvm, name)
-
-    settings = java("org.apache.hadoop.mapred.JobConf")(spark._jsc.hadoopConfiguration())
+    settings = _java(spark, f"{_FORMATS}.JobConf")(spark._jsc.hadoopConfiguration())
     if compression != "none":
         option = "mapreduce.output.fileoutputformat.compress"
         settings.set(option, "true")
         settings.set(f"{option}.type", "BLOCK")
-        settings.set(f"{option}.codec", f"{_IO}.compress.{CODECS[compression]}")
+        settings.set(f"{option}.codec", f"{PACKAGE}.compress.{CODECS[compression]}")
 
-    encoders = java("org.apache.spark.sql.Encoders")
-    as_pair = encoders.tuple(*[getattr(encoders, _TYPES[kind][1])() for kind in kinds])
     refusal = F.raise_error("a SequenceFile cannot hold nulls")
-    complete = pairs.select(*[F.coalesce(name, refusal).alias(name) for name in pairs.columns])
-    converter = java("org.apache.spark.api.python.JavaToWritableConverter")()
-    converted = java("org.apache.spark.api.python.PythonHadoopUtil").convertRDD(
-        getattr(complete._jdf, "as")(as_pair).rdd(), converter, converter
-    )
-    names = [f"{_IO}.{_TYPES[kind][0]}" for kind in kinds] + ["org.apache.hadoop.mapred.SequenceFileOutputFormat"]
-    classes = [java("java.lang.Class").forName(name) for name in names]
-    writable_pairs = java("org.apache.spark.api.java.JavaPairRDD").fromJavaRDD(converted.toJavaRDD())
-    writable_pairs.saveAsHadoopFile(folder, *classes, settings)
+    for name in pairs.columns:
+        pairs = with_costly_column(pairs, name, F.coalesce(name, refusal))
+    output_format = f"{_FORMATS}.SequenceFileOutputFormat"
+    if _has_collection(kinds):
+        output_format = f"{_FORMATS}.SequenceFileAsBinaryOutputFormat"
+        key_class, value_class = _classes(spark, kinds)
+        _java(spark, output_format).setSequenceFileOutputKeyClass(settings, key_class)
+        _java(spark, output_format).setSequenceFileOutputValueClass(settings, value_class)
+        pairs, kinds = _recoded(pairs, encode, kinds, _RAW), _RAW
+    converted = _converted(spark, getattr(pairs._jdf, "as")(_pair_encoder(spark, kinds)).rdd(), "JavaToWritable")
+    writable_pairs = _java(spark, "org.apache.spark.api.java.JavaPairRDD").fromJavaRDD(converted.toJavaRDD())
+    writable_pairs.saveAsHadoopFile(folder, *_classes(spark, kinds), _class(spark, output_format), settings)
 
 
 def read_sequence(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read a dataset as the two declared columns. A pair of another type is an error."""
-    return spark.createDataFrame(spark.sparkContext.sequenceFile(folder), schema)
+    """Read a dataset as the two declared columns. A dataset of other types is an error."""
+    declared = StructType.fromDDL(schema)
+    kinds = _checked_kinds(declared)
+    _check_header(spark, folder, kinds)
+    is_raw = _has_collection(kinds)
+    input_format = _class(spark, f"{_FORMATS}.SequenceFile{'AsBinary' * is_raw}InputFormat")
+    stored = _RAW if is_raw else kinds
+    writables = spark._jsc.hadoopFile(folder, input_format, *_classes(spark, stored)).rdd()
+    dataset = spark._jsparkSession.createDataset(
+        _converted(spark, writables, "WritableToJava", None), _pair_encoder(spark, stored)
+    )
+    pairs = DataFrame(dataset.toDF(), spark).toDF(*declared.names)
+    return _recoded(pairs, lambda raw, kind: decode(BytesIO(raw), kind), kinds, kinds) if is_raw else pairs
+
+
+def _checked_kinds(schema: StructType) -> list[DataType]:
+    def parts(kind: DataType) -> list[DataType]:
+        if isinstance(kind, MapType):
+            return [kind.keyType, kind.valueType]
+        return [kind.elementType] if isinstance(kind, ArrayType) else [kind]
+
+    kinds = [field.dataType for field in schema]
+    if len(kinds) != 2 or not {part.typeName() for kind in kinds for part in parts(kind)} <= _PRIMITIVES:
+        raise ValueError(f"expected two primitives, or lists or maps of them, not {schema.simpleString()}")
+    return kinds
+
+
+def _check_header(spark: SparkSession, folder: str, kinds: list[DataType]) -> None:
+    """A file begins with four bytes and the names of its two classes, each after its length."""
+    storage, names = Storage(spark, folder), [f"{PACKAGE}.{CLASSES[kind.typeName()]}" for kind in kinds]
+    expected = b"".join(bytes([len(name)]) + name.encode() for name in names)
+    if (file := storage.last_match(f"{folder}/part-*")) and storage.read_head(file, 4 + len(expected))[4:] != expected:
+        raise ValueError(f"{folder} does not hold pairs of {' and '.join(names)}")
+
+
+def _has_collection(kinds: list[DataType]) -> bool:
+    return any(kind.typeName() not in _PRIMITIVES for kind in kinds)
+
+
+def _recoded(pairs: DataFrame, recode: Callable, kinds: list[DataType], results: list[DataType]) -> DataFrame:
+    def recoded(name: str, kind: DataType, result: DataType):
+        @F.arrow_udf(result)
+        def apply(values: pa.Array) -> pa.Array:
+            return pa.array([recode(value, kind) for value in values.to_pylist()], to_arrow_type(result))
+
+        return apply(name).alias(name)
+
+    return pairs.select(*map(recoded, pairs.columns, kinds, results))
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    found = getattr(spark._jvm, name)
+    if not isinstance(found, JavaClass):
+        raise RuntimeError(f"SequenceFiles need the class {name}, which Spark {spark.version} does not have")
+    return found
+
+
+def _class(spark: SparkSession, name: str):
+    return _java(spark, "java.lang.Class").forName(name)
+
+
+def _classes(spark: SparkSession, kinds: list[DataType]) -> list:
+    return [_class(spark, f"{PACKAGE}.{CLASSES[kind.typeName()]}") for kind in kinds]
+
+
+def _pair_encoder(spark: SparkSession, kinds: list[DataType]):
+    encoders = _java(spark, "org.apache.spark.sql.Encoders")
+    return encoders.tuple(*[getattr(encoders, kind.typeName().upper().replace("INTEGER", "INT"))() for kind in kinds])
+
+
+def _converted(spark: SparkSession, pairs, direction: str, *arguments):
+    """Apply the converter that Spark's Python calls use, but leave the result in the JVM."""
+    converter = _java(spark, f"org.apache.spark.api.python.{direction}Converter")(*arguments)
+    return _java(spark, "org.apache.spark.api.python.PythonHadoopUtil").convertRDD(pairs, converter, converter)

@@ -1,14 +1,26 @@
 """Readers and writers of plain files and SequenceFiles."""
 
+import bz2
 import gzip
 import hashlib
+import os
+import random
+import re
+import zlib
+from unittest import mock
 
 import pytest
 
 from fleetgauge.jobs.compaction import compact_files
-from fleetgauge.sources.files import read_records, take_inventory
+from fleetgauge.jobs.posts import load_envelope_files
+from fleetgauge.sources import text_records
+from fleetgauge.sources.files import take_inventory
+from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.sequence_files import read_sequence, write_sequence
-from tests.support import executed_plan, tuples
+from fleetgauge.sources.text_records import read_records
+from tests.support import dying_before_commit, executed_plan, tuples
+
+ODD_NAMES = ["_h/agent.log.1", ".agent.log", "agent.log.2._COPYING_", "agent.log.2024-10-04T01:00", "x:y/[a]*"]
 
 
 def lay_out(root, files):
@@ -35,6 +47,49 @@ def test_records_are_split_at_line_ends_or_a_delimiter(spark, tmp_path):
     assert read_records(spark, root, "/nothing/*").isEmpty()
 
 
+def test_no_name_hides_a_file_and_a_byte_order_mark_counts(spark, tmp_path):
+    root = lay_out(tmp_path / "in", dict.fromkeys(ODD_NAMES, "\ufeffabc".encode()))
+    paths = sorted((f"/{name}",) for name in ODD_NAMES)
+    assert tuples(compact_files(spark, root, f"{tmp_path}/out", 2).read(), "path") == paths
+    assert tuples(take_inventory(spark, root), "path") == paths[2:]
+    assert tuples(read_records(spark, root, "/{*,*/*}")) == [(path, "\ufeffabc") for (path,) in paths]
+
+
+def test_a_wide_tree_is_listed_in_several_passes(spark, tmp_path):
+    root = lay_out(tmp_path, {f"{number}/deep/er/file": b"x" for number in range(150)})
+    assert take_inventory(spark, root, digests=False).count() == 150
+
+
+@pytest.mark.parametrize("delimiter", [None, "\t", "aa"])
+def test_no_border_of_a_split_or_chunk_changes_the_records(spark, tmp_path, delimiter):
+    text = "".join(random.Random(1).choices(["a", "é", "\r", "\n", "\r\n", "\t", "b" * 20], k=400)) + "\r"
+    packers = {"plain": bytes, "gz": gzip.compress, "bz2": bz2.compress, "deflate": zlib.compress}
+    root = lay_out(tmp_path, {f"f.{suffix}": pack(text.encode()) for suffix, pack in packers.items()})
+    records = text.split(delimiter) if delimiter else re.split("\r\n|\r|\n", text)[:-1]
+    with mock.patch.object(text_records, "CHUNK_BYTES", 5):
+        found = tuples(read_records(spark, root, "/*", delimiter, split_bytes=13))
+    assert found == sorted((f"/f.{suffix}", record) for suffix in packers for record in records)
+
+
+def test_text_that_spark_compressed_in_blocks_is_read_too(spark, tmp_path):
+    spark.range(2).selectExpr("string(id)").write.text(f"{tmp_path}/text", compression="lz4")
+    assert tuples(read_records(spark, str(tmp_path), "/text/part-*"), "record") == [("0",), ("1",)]
+
+
+def test_every_envelope_file_becomes_one_post_once(spark, tmp_path):
+    bodies = {"metrics/b": "", "metrics/_a": "\ufeff{\n", "entities/c": "{}", "other/d": "{}"}
+    root, out = lay_out(tmp_path / "in", {path: body.encode() for path, body in bodies.items()}), f"{tmp_path}/out"
+    for path in bodies:
+        os.utime(f"{root}/{path}", (0, 9 if path == "entities/c" else 5))
+    load_envelope_files(spark, root, out)
+    lay_out(tmp_path / "in", {"metrics/a": b"new"})
+    with dying_before_commit("collector_posts"):
+        load_envelope_files(spark, root, out)
+    load_envelope_files(spark, root, out)
+    expected = [(1, "metrics", "\ufeff{\n"), (2, "metrics", ""), (3, "entities", "{}"), (4, "metrics", "new")]
+    assert tuples(load_table(spark, out, "collector_posts"), "post_id", "endpoint", "body") == expected
+
+
 @pytest.mark.parametrize(("compression", "unpack"), [("none", bytes), ("gzip", gzip.decompress)])
 def test_compaction_keeps_bytes_and_order(spark, tmp_path, compression, unpack):
     files = {f"d{n % 3}/f{n}": bytes([n, 255, 13, 10]) * (400 if n == 7 else n + 1) for n in range(30)}
@@ -56,6 +111,8 @@ def test_compaction_keeps_bytes_and_order(spark, tmp_path, compression, unpack):
         ("k int, v boolean", [(-1, True)], "none"),
         ("k smallint, v float", [(7, 0.5)], "snappy"),
         ("k tinyint, v string", [(7, "x")], "gzip"),
+        ("k bigint, v array<string>", [(1, []), (2, ["", "é" * 200, "x" * 70_000])], "lz4"),
+        ("k string, v map<smallint, double>", [("a", {}), ("b", {1: 0.5, -2: None})], "deflate"),
     ],
 )
 def test_sequence_files_read_back_what_was_written(spark, tmp_path, schema, pairs, compression):
@@ -63,3 +120,19 @@ def test_sequence_files_read_back_what_was_written(spark, tmp_path, schema, pair
     assert tuples(read_sequence(spark, f"{tmp_path}/pairs", schema)) == sorted(pairs)
     header = (tmp_path / "pairs/part-00000").read_bytes()[:200]
     assert header.startswith(b"SEQ") and (b"Codec" in header) == (compression != "none")
+
+
+def test_maps_have_the_standard_form_and_other_types_are_refused(spark, tmp_path):
+    pairs, schema = [(1, {"a" * 300: 0.5, "b": None})], "k int, v map<string, double>"
+    write_sequence(spark.createDataFrame(pairs, schema), f"{tmp_path}/ours")
+    assert spark.sparkContext.sequenceFile(f"{tmp_path}/ours").collect() == pairs
+    spark.sparkContext.parallelize(pairs, 1).saveAsSequenceFile(f"{tmp_path}/theirs")
+    assert tuples(read_sequence(spark, f"{tmp_path}/theirs", schema)) == pairs
+    with pytest.raises(ValueError, match="does not hold"):
+        read_sequence(spark, f"{tmp_path}/ours", "k int, v string")
+
+
+def test_pairs_of_primitives_are_read_without_python(spark, tmp_path):
+    write_sequence(spark.range(3).selectExpr("id", "id AS v"), f"{tmp_path}/pairs")
+    plan = executed_plan(read_sequence(spark, f"{tmp_path}/pairs", "k bigint, v bigint"))
+    assert "SerializeFromObject" in plan and "Python" not in plan and "ExistingRDD" not in plan
