@@ -1,6 +1,6 @@
 """The entity store and the jobs that feed it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +18,18 @@ from fleetgauge.operators.entities import (
 )
 from fleetgauge.operators.entity_access import authorize_puts, entity_owners
 from fleetgauge.operators.entity_origins import ALREADY_STORED
-from fleetgauge.operators.entity_reads import assemble_entities
+from fleetgauge.operators.entity_reads import ALL_FIELDS, document_chunks, entity_parts, get_entity, whole_documents
 from fleetgauge.plans.joins import join_on
+from fleetgauge.plans.pushdown import among
 from fleetgauge.plans.ranking import with_position
 from fleetgauge.plans.staging import materialize
 from fleetgauge.schemas import ENTITY, ENTITY_PUTS
 from fleetgauge.session import side_by_side
 from fleetgauge.sources.entity_json import parse_entity_posts
 from fleetgauge.sources.inputs import load_table
-from fleetgauge.sources.table import ByDate, Table
+from fleetgauge.sources.layouts import ByDate
+from fleetgauge.sources.stream_tables import ChangeLog
+from fleetgauge.sources.table import Batch, Table
 
 LIFETIME_MS = 7 * DAY_MS
 
@@ -36,19 +39,19 @@ _NAME = "entity_type string, entity_id string"
 class EntityStore:
     """All entity tables under one folder.
 
-    They are laid out by the start date of the entity, which never changes. So an update rewrites only the days of
-    the entities it concerns, and a sweep drops whole days. A relation is dated by the older of its two ends.
+    They are laid out by the start date of the entity, which never changes, so a sweep drops whole days. A relation
+    is dated by the older of its two ends. Within a day the rows are sorted by id, so a lookup skips most of them.
+    Updates are only appended.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        def table(name: str, columns: str, keys: Sequence[str], time_col: str) -> Table:
+        def table(name: str, columns: str, keys: Sequence[str], time_col: str, kind=ChangeLog) -> Table:
             schema = f"{_NAME}, {columns}"
-            return Table(spark, f"{folder}/{name}", schema, keys, layout=ByDate(time_col), rebalance=True)
+            return kind(spark, f"{folder}/{name}", schema, keys, ["entity_id", *keys], ByDate(time_col), rebalance=True)
 
         self.spark = spark
-        self.entities = table(
-            "entities", "created_seq bigint, is_stub boolean, start_ms bigint, inserted_ms bigint", ENTITY, "start_ms"
-        )
+        origin = "created_seq bigint, is_stub boolean, start_ms bigint, inserted_ms bigint"
+        self.entities = table("entities", origin, ENTITY, "start_ms", Table)
         self.events = table(
             "entity_events",
             "entity_start_ms bigint, ts_ms bigint, event_type string, info_json string",
@@ -72,33 +75,54 @@ class EntityStore:
     def read(self) -> EntityTables:
         return EntityTables(self.entities.read(), self.events.read(), self.attributes.read(), self.relations.read())
 
+    def get(self, entity_type: str, entity_id: str, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
+        """One entity with the chosen fields nested in it, or no row if it does not exist."""
+        own = self.entities.read().where((F.col("entity_type") == entity_type) & (F.col("entity_id") == entity_id))
+        return get_entity(self._around(own), entity_type, entity_id, fields)
+
+    def look_up(self, wanted: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
+        """The chosen fields of the wanted entities, one row per entry. See :func:`entity_parts`."""
+        is_wanted = among(wanted, "entity_id")
+        found = join_on(self.entities.read().where(is_wanted), wanted, ENTITY, "left_semi")
+        return entity_parts(self._around(found).where(is_wanted), wanted, fields)
+
+    def _around(self, entities: DataFrame) -> EntityTables:
+        """The entities, and only those days of the other tables that can hold their parts."""
+        entities = materialize(entities)
+        days = self.entities.partitions_of(entities)
+        until_then = [day for day in self.relations.partitions() if day <= max(days, default="")]
+        parts = self.events.read(days), self.attributes.read(days), self.relations.read(until_then)
+        return EntityTables(entities, *parts)
+
     def rebuild(self, puts: DataFrame) -> None:
-        """Make the tables what the whole put log gives."""
+        """Make the tables what the whole put log gives. The entities come last, so they mark a complete store."""
         tables = apply_puts(puts)
         side_by_side(
             self.spark,
             *self._part_writes(Table.replace, tables),
             lambda: self.rejects.replace(rejected_puts(puts, tables.entities)),
-            lambda: self.entities.replace(tables.entities),
         )
+        self.entities.replace(tables.entities)
 
-    def merge(self, puts: DataFrame, batch_id: int | None = None) -> None:
+    def merge(self, puts: DataFrame, batch: Batch | None = None) -> None:
         """Apply further puts to the tables.
 
         New entities are stored last. A replay after a stop therefore judges the puts against the same entities
         as the first try, and writes the same parts again.
         """
-        if self.entities.has_batch(batch_id):
+        if self.entities.has_batch(batch):
             return
         concerned = puts.select(*ENTITY).union(puts.select(F.inline("related"))).distinct()
-        stored = join_on(self.entities.read(), concerned, ENTITY, "left_semi") if self.entities.partitions() else None
+        stored = None
+        if self.entities.partitions():
+            stored = join_on(self.entities.read().where(among(concerned, "entity_id")), concerned, ENTITY, "left_semi")
         tables = apply_puts(puts, stored)
         side_by_side(
             self.spark,
-            *self._part_writes(Table.upsert, tables),
-            lambda: self.rejects.append(rejected_puts(puts, tables.entities), batch_id),
+            *self._part_writes(Table.append, tables),
+            lambda: self.rejects.append(rejected_puts(puts, tables.entities), batch),
         )
-        self.entities.append(tables.entities.where(F.col("created_seq") != ALREADY_STORED), batch_id)
+        self.entities.append(tables.entities.where(F.col("created_seq") != ALREADY_STORED), batch)
 
     def _part_writes(self, write: Callable[[Table, DataFrame], Table], tables: EntityTables) -> list[Callable]:
         relations = join_on(tables.relations, tables.entities.select(*ENTITY, "start_ms"), ENTITY).select(
@@ -108,12 +132,16 @@ class EntityStore:
         return [partial(write, table, rows) for table, rows in parts]
 
 
+def put_log(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/entity_puts", keys=["post_id"], layout=ByDate("inserted_ms"))
+
+
 def ingest_entities(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Append the entities of posted envelopes to the put log, and return the outcome for each.
 
     Puts are numbered in arrival order after those in the log. Posts that are in the log already are skipped.
     """
-    log = Table(spark, f"{output_dir}/entity_puts", keys=["post_id"], layout=ByDate("inserted_ms"))
+    log = put_log(spark, output_dir)
     rejects = Table(spark, f"{output_dir}/entity_rejects", keys=["post_id"], layout=ByDate("inserted_ms"))
     parsed = materialize(parse_entity_posts(load_table(spark, input_dir, "collector_posts", spread=True)))
     good = F.col("status") == "ok"
@@ -157,11 +185,10 @@ def expire_entities(spark: SparkSession, store_dir: str, now_ms: int, lifetime_m
     return store
 
 
-def write_entity_documents(spark: SparkSession, input_dir: str, output_dir: str) -> Table:
-    """Write every entity of the put log as one nested row."""
-    tables = apply_puts(load_table(spark, input_dir, "entity_puts"))
-    documents = assemble_entities(tables.entities.select(*ENTITY, "start_ms"), tables)
-    return Table(spark, f"{output_dir}/entity_documents").replace(documents)
+def write_entity_documents(spark: SparkSession, input_dir: str, output_dir: str, chunked: bool = False) -> Table:
+    """Write every entity of the put log as one nested row or, if ``chunked``, as ordered rows of bounded size."""
+    chunks = document_chunks(apply_puts(load_table(spark, input_dir, "entity_puts")))
+    return Table(spark, f"{output_dir}/entity_documents").replace(chunks if chunked else whole_documents(chunks))
 
 
 def screen_puts(spark: SparkSession, input_dir: str, output_dir: str, admins: Sequence[str] = ()) -> list[Table]:

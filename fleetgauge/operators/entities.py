@@ -48,9 +48,10 @@ def rejected_puts(puts: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def merge_events(puts: DataFrame) -> DataFrame:
-    """The last event per entity, time and type."""
+    """The last event per entity, time and type. A posted event that lacks either is not kept."""
     events = puts.select(*ENTITY, "entity_start_ms", "seq", F.posexplode("events").alias("place", "event"))
-    return last_per_key(events.select("*", "event.*").drop("event"), EVENT_KEY, ["seq", "place"]).drop("seq", "place")
+    complete = events.select("*", "event.*").drop("event").dropna(subset=["ts_ms", "event_type"])
+    return last_per_key(complete, EVENT_KEY, ["seq", "place"]).drop("seq", "place")
 
 
 def merge_attributes(puts: DataFrame, order: Sequence[str] = ("seq",), keep: Sequence[str] = ()) -> DataFrame:

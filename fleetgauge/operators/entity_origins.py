@@ -6,12 +6,13 @@ accepted only if its entity exists by then, so both acceptance and start times c
 
 Aggregates and joins settle everything except the mentions made by entities that may themselves be stubs. Those
 are cut into ranges of ``seq``, and each task replays one range. Influence only runs forward in ``seq``, so every
-pass carries a chain through at least one whole range, however many links it has there.
+pass carries a chain through at least one whole range, however many links it has there. A range is replayed again
+only if one of its namers has got an earlier origin.
 """
 
 import math
-from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ ALREADY_STORED = -(2**63)
 _ORIGIN = ("created_seq", "is_stub", "start_ms", "inserted_ms")
 # In a mention, the columns that begin with ``by_`` describe the entity whose put makes it.
 _NAMER = ("by_type", "by_id")
-_STUBS = "entity_type string, entity_id string, seq bigint, by_start_ms bigint, inserted_ms bigint"
+_STUBS = "entity_type string, entity_id string, seq bigint, inserted_ms bigint, range int, by_start_ms bigint"
+_NEVER = 2**63 - 1
 
 
 def _put_time() -> Column:
@@ -71,40 +73,56 @@ def _as_stubs(mentions: DataFrame) -> DataFrame:
     return mentions.select(*ENTITY, "seq", F.lit(True), "by_start_ms", "inserted_ms").toDF(*ENTITY, *_ORIGIN)
 
 
-def _replay_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Go through one range of mentions in order, and emit the first effective mention of each entity."""
-    created: dict[tuple[str, str], tuple[int, int]] = {}
-    for batch in batches:
-        stubs = []
-        for mention in batch.to_pylist():
-            named = (mention["entity_type"], mention["entity_id"])
-            origin = created.get((mention["by_type"], mention["by_id"]), (math.inf, None))
-            if mention["by_created_seq"] is not None and mention["by_created_seq"] < origin[0]:
-                origin = (mention["by_created_seq"], mention["by_start_ms"])
-            if origin[0] <= mention["seq"] and named not in created:
-                created[named] = (mention["seq"], origin[1])
-                stubs.append({**mention, "by_start_ms": origin[1]})
-        yield pa.RecordBatch.from_pylist(stubs, batch.schema).select([*ENTITY, "seq", "by_start_ms", "inserted_ms"])
+def _entity_numbers(mentions: pa.Table) -> np.ndarray:
+    """A small number for each entity: one row for the namers and one for those they name."""
+    types, ids = (
+        pa.chunked_array(mentions[namer].chunks + mentions[named].chunks).combine_chunks().dictionary_encode().indices
+        for namer, named in zip(_NAMER, ENTITY)
+    )
+    pairs = types.to_numpy().astype(np.int64) * len(ids) + ids.to_numpy()
+    return np.unique(pairs, return_inverse=True)[1].reshape(2, -1)
+
+
+def _replay_range(mentions: pa.Table) -> pa.Table:
+    """Go through one range of mentions in order, and keep the first effective mention of each entity."""
+    mentions = mentions.sort_by("seq")
+    namers, named = _entity_numbers(mentions)
+    # Per entity, the put that created it and the row that holds its start.
+    created, start_row = np.full(2 * len(mentions), _NEVER), np.zeros(2 * len(mentions), np.int64)
+    created[namers], start_row[namers] = mentions["by_created_seq"].fill_null(_NEVER), np.arange(len(mentions))
+    created, start_row, firsts = created.tolist(), start_row.tolist(), {}
+    for row, (seq, namer, stub) in enumerate(zip(mentions["seq"].to_pylist(), namers.tolist(), named.tolist())):
+        if created[namer] <= seq and stub not in firsts:
+            firsts[stub] = row, start_row[namer]
+            # On a tie, what is known stems from an earlier replay of this range, so the new start wins.
+            if seq <= created[stub]:
+                created[stub], start_row[stub] = seq, start_row[namer]
+    rows, start_rows = np.array(list(firsts.values()), np.int64).reshape(-1, 2).T
+    stubs = mentions.select([*ENTITY, "seq", "inserted_ms", "range"]).take(rows)
+    return stubs.append_column("by_start_ms", mentions["by_start_ms"].take(start_rows))
 
 
 def _follow_chains(mentions: DataFrame, settled: DataFrame, mentions_per_task: int) -> DataFrame:
-    """The stubs that the mentions create, given the origins that are ``settled`` without them."""
-    n_ranges = math.ceil(mentions.count() / mentions_per_task)
+    """Origins for the stubs that the mentions create, given those that are ``settled``. The earliest is true."""
 
-    def replay(origins: DataFrame) -> DataFrame:
-        namers = first_per_key(origins.select(*ENTITY, "created_seq", "start_ms"), ENTITY, ["created_seq"])
-        informed = join_on(mentions, namers.toDF(*_NAMER, "by_created_seq", "by_start_ms"), _NAMER, "left")
-        in_order = informed.repartitionByRange(n_ranges, "seq").sortWithinPartitions("seq")
-        return _as_stubs(in_order.mapInArrow(_replay_range, _STUBS))
+    def replay(ranges: DataFrame, origins: DataFrame) -> DataFrame:
+        namers = origins.select(*ENTITY, "created_seq", "start_ms").toDF(*_NAMER, "by_created_seq", "by_start_ms")
+        informed = join_on(ranges, first_per_key(namers, _NAMER, ["by_created_seq"]), _NAMER, "left")
+        return informed.groupBy("range").applyInArrow(_replay_range, _STUBS)
 
-    stubs = settled.limit(0)
+    n_ranges = math.ceil(mentions.count() / mentions_per_task)
     if n_ranges <= 1:
-        return replay(settled) if n_ranges else stubs
+        return _as_stubs(replay(mentions.withColumn("range", F.lit(0)), settled)) if n_ranges else settled.limit(0)
+    mentions = materialize(mentions.repartitionByRange(n_ranges, "seq").withColumn("range", F.spark_partition_id()))
+    stubs = news = materialize(replay(mentions, settled))
     while True:
-        improved = materialize(first_per_key(replay(settled.unionByName(stubs)), ENTITY, ["created_seq"]))
-        if improved.exceptAll(stubs).isEmpty():
-            return improved
-        stubs = improved
+        heard = join_on(mentions, news.select(*ENTITY, "range").toDF(*_NAMER, "by_range"), _NAMER)
+        due = [number for (number,) in heard.where("by_range < range").select("range").distinct().collect()]
+        if not due:
+            return _as_stubs(stubs)
+        is_due = F.col("range").isin(due)
+        redone = materialize(replay(mentions.where(is_due), settled.unionByName(_as_stubs(stubs))))
+        news, stubs = redone.exceptAll(stubs.where(is_due)), stubs.where(~is_due).unionByName(redone)
 
 
 def resolve_entities(

@@ -2,14 +2,16 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.json_text import canonical_json
+from fleetgauge.functions.exact_json import canonical_json
 from fleetgauge.operators.entities import EntityTables
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.picking import top, top_per_key
+from fleetgauge.plans.staging import materialize
 from fleetgauge.schemas import ENTITY
 
 DEFAULT_LIMIT = 100
@@ -23,14 +25,18 @@ def _in_window(time_col: str, start_ms: int | None, end_ms: int | None) -> Colum
     return after if end_ms is None else after & (F.col(time_col) <= end_ms)
 
 
+def _check_fields(fields: Collection[str]) -> None:
+    if unknown := set(fields) - {*ALL_FIELDS, LAST_EVENT}:
+        raise ValueError(f"unknown fields: {sorted(unknown)}")
+
+
 def assemble_entities(entities: DataFrame, tables: EntityTables, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
     """Nest the chosen fields into each entity. A chosen field without entries is empty; the others are null.
 
     The parts are already free of repeats, so a list is no longer than the document that it becomes. For an
-    entity with too many events for one row, use :func:`entity_timelines`.
+    entity with too many entries for one row, use :func:`entity_parts` or :func:`document_chunks`.
     """
-    if unknown := set(fields) - {*ALL_FIELDS, LAST_EVENT}:
-        raise ValueError(f"unknown fields: {sorted(unknown)}")
+    _check_fields(fields)
 
     def in_order(entry: Column) -> Column:
         return F.sort_array(F.collect_list(entry))
@@ -63,6 +69,73 @@ def get_entity(
     return assemble_entities(own.entities, own, fields)
 
 
+def _as_part(rows: DataFrame, part: Column, **sources: str) -> DataFrame:
+    types = {"ts_ms": "bigint", "name": "string", "value": "string"}
+    values = [(F.col(sources[to]) if to in sources else F.lit(None)).cast(kind).alias(to) for to, kind in types.items()]
+    return rows.select(*ENTITY, part.alias("part"), *values)
+
+
+def _all_parts(tables: EntityTables, fields: Collection[str]) -> DataFrame:
+    events = tables.events
+    if "events" not in fields:
+        events = top_per_key(events, ENTITY, [F.desc("ts_ms"), "event_type"], 1)
+    kinds = [kind for kind, name in (("primary", "primary_filters"), ("other", "other_info")) if name in fields]
+    attributes = tables.attributes.where(F.col("kind").isin(kinds))
+    parts = [_as_part(tables.entities, F.lit("entity"), ts_ms="start_ms")]
+    if "events" in fields or LAST_EVENT in fields:
+        parts.append(_as_part(events, F.lit("event"), ts_ms="ts_ms", name="event_type", value="info_json"))
+    if kinds:
+        parts.append(_as_part(attributes, F.col("kind"), name="name", value="value_json"))
+    if "related" in fields:
+        parts.append(_as_part(tables.relations, F.lit("related"), name="related_type", value="related_id"))
+    return reduce(DataFrame.union, parts)
+
+
+def entity_parts(tables: EntityTables, wanted: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
+    """The wanted entities as rows of ``part``, ``ts_ms``, ``name`` and ``value``, so that none is too large.
+
+    An unknown entity has the one part ``missing``. Any other has ``entity``, with its start, and one row for each
+    ``event``, ``primary`` filter, ``other`` info and ``related`` entity among the chosen fields.
+    """
+    _check_fields(fields)
+    wanted = wanted.select(*ENTITY).distinct()
+    found = EntityTables(*[join_on(table, wanted, ENTITY, "left_semi") for table in tables])
+    missing = join_on(wanted, tables.entities.select(*ENTITY), ENTITY, "left_anti")
+    return _all_parts(found, fields).union(_as_part(missing, F.lit("missing")))
+
+
+def document_chunks(tables: EntityTables) -> DataFrame:
+    """Each entity as nested rows whose lists, joined in the order of ``chunk``, are those of the whole document.
+
+    All entries are sorted into even ranges, and a chunk is an entity's share of one range. So a large entity is
+    sorted by many tasks, and no row outgrows a range. Only an entity's first chunk has its ``start_ms``.
+    """
+    part, newest_first = F.col("part"), F.bitwise_not("ts_ms")
+    entries = materialize(_all_parts(tables, ALL_FIELDS))
+    ranged = entries.repartitionByRange(*ENTITY, part, newest_first, "name", "value")
+
+    def in_order(name: str, *fields: Column) -> Column:
+        entry = F.struct(newest_first, F.struct(*fields).alias("entry"))
+        return F.sort_array(F.collect_list(F.when(part == name, entry)))["entry"]
+
+    name, value = F.col("name"), F.col("value")
+    chunks = ranged.withColumn("chunk", F.spark_partition_id()).groupBy(*ENTITY, "chunk")
+    return chunks.agg(
+        F.max(F.when(part == "entity", F.col("ts_ms"))).alias("start_ms"),
+        in_order("event", F.col("ts_ms"), name.alias("event_type"), value.alias("info_json")).alias("events"),
+        in_order("related", name.alias("entity_type"), value.alias("entity_id")).alias("related"),
+        in_order("primary", name, value.alias("value_json")).alias("primary_filters"),
+        in_order("other", name, value.alias("value_json")).alias("other_info"),
+    )
+
+
+def whole_documents(chunks: DataFrame) -> DataFrame:
+    """Join each entity's chunks into one row, which must stay under Spark's limit of 2 GB."""
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", *ALL_FIELDS))).alias("chunks")
+    joined = chunks.groupBy(*ENTITY).agg(F.max("start_ms").alias("start_ms"), in_order)
+    return joined.select(*ENTITY, "start_ms", *[F.flatten(f"chunks.{name}").alias(name) for name in ALL_FIELDS])
+
+
 def entity_types(entities: DataFrame) -> DataFrame:
     """The entity types in use, sorted, with their number of entities and range of start times."""
     return (

@@ -16,6 +16,7 @@ from fleetgauge.jobs.entities import (
     screen_puts,
     write_entity_documents,
 )
+from fleetgauge.jobs.timeline import run_timeline
 from fleetgauge.operators.entities import apply_puts, put_outcomes
 from fleetgauge.operators.entity_access import visible_entities
 from fleetgauge.operators.entity_origins import resolve_entities
@@ -78,6 +79,33 @@ def entity_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select(*ENTITY, "start_ms", "n_events", "n_primary", "n_other", "status_json", "n_related")
 
 
+def entity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the stored tables: the nightly flow in full, and every application's job with only its newest event."""
+    store = build_entity_store(spark, data_dir, scratch_dir(spark, "entities"))
+    flows = spark.range(1).select(F.lit("FLOW"), F.explode(F.lit(["flow_nightly", "Flow_Nightly"])))
+    history = load_table(spark, data_dir, "history_events").where(F.col("application_id").startswith("application_"))
+    jobs = history.select(F.lit("JOB"), F.regexp_replace("application_id", r"\Aapplication_", "job_"))
+    answers = {
+        "flow": store.look_up(flows.toDF(*ENTITY)),
+        "jobs": store.look_up(jobs.toDF(*ENTITY), ["primary_filters", "other_info", LAST_EVENT]),
+    }
+    labelled = [rows.select(F.lit(request).alias("request"), "*") for request, rows in answers.items()]
+    return reduce(DataFrame.union, labelled).drop("entity_type")
+
+
+def timeline_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each entity holds after the posted envelopes were merged into the store and old entities expired."""
+    store = run_timeline(spark, data_dir, scratch_dir(spark, "timeline"), NOW_MS)
+    entities, events, attributes, relations = store.read()
+    primary, other = (attributes.where(F.col("kind") == kind) for kind in ("primary", "other"))
+    keys, parts = list(ENTITY), {"n_events": events, "n_primary": primary, "n_related": relations}
+    pairs = F.sort_array(F.collect_list(F.struct("name", pair_text(F.col("name"), F.col("value_json")).alias("text"))))
+    texts = other.groupBy(*keys).agg(F.array_join(pairs["text"], "|").alias("other_text"))
+    described = entities.join(_count_parts(parts, keys), keys, "left").join(texts, keys, "left")
+    filled = described.fillna({"other_text": "", **dict.fromkeys(parts, 0)})
+    return filled.select(*keys, "start_ms", "n_events", "n_primary", "other_text", "n_related")
+
+
 def entity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored entity document, with each of its lists written out as text."""
 

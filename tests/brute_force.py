@@ -269,6 +269,49 @@ def entity_store_stream(read):
         yield *key, e.start, len(e.events), len(e.primary), len(e.other), e.other.get("status"), len(e.namers)
 
 
+def entity_lookup(read):
+    store = _entities(read)
+    applications = {row["application_id"] for row in read("history_events")}
+    jobs = [("jobs", "JOB", "job_" + name[12:]) for name in applications if name and name.startswith("application_")]
+    for request, kind, name in [("flow", "FLOW", "flow_nightly"), ("flow", "FLOW", "Flow_Nightly"), *jobs]:
+        parts = [("missing", None, None, None)]
+        if entity := store.get((kind, name)):
+            parts = [("entity", entity.start, None, None)]
+            parts += [("event", *event) for event in _newest_first(entity)[: 1 if request == "jobs" else None]]
+            parts += [("primary", None, *pair) for pair in entity.primary]
+            parts += [("other", None, *pair) for pair in entity.other.items()]
+            parts += [("related", None, *namer) for namer in entity.namers if request == "flow"]
+        yield from ((request, name, *part) for part in parts)
+
+
+def _posted_puts(read):
+    def pairs(entity, field):
+        return [(name, value) for name, values in (entity.get(field) or {}).items() for value in values or []]
+
+    for _, entities in _posted(read, "entities", ENTITY_SHAPE):
+        for entity in filter(_is_named, entities or []):
+            timed = [event for event in entity.get("events") or [] if event.get("timestamp") is not None]
+            yield {
+                "inserted_ms": None,
+                "entity_type": entity["entitytype"],
+                "entity_id": entity["entity"],
+                "start_ms": entity.get("starttime"),
+                "events": [dict(ts_ms=e["timestamp"], event_type=e.get("eventtype"), info_json=None) for e in timed],
+                "related": [dict(enumerate(pair)) for pair in pairs(entity, "relatedentities") if None not in pair],
+                "primary_filters": [{0: name, 1: _canonical(value)} for name, value in pairs(entity, "primaryfilters")],
+                "other_info": [{0: name, 1: _canonical(v)} for name, v in (entity.get("otherinfo") or {}).items()],
+            }
+
+
+def timeline_end_to_end(read):
+    puts = [*_in_order(read("entity_puts"), "seq"), *_posted_puts(read)]
+    store, _ = entity_store([put | {"seq": seq} for seq, put in enumerate(puts)])
+    kept = {key: entity for key, entity in store.items() if entity.start > NOW_MS - 7 * 24 * HOUR}
+    for key, e in kept.items():
+        n_events, other = sum(None not in event for event in e.events), "|".join(map("=".join, sorted(e.other.items())))
+        yield *key, e.start, n_events, len(e.primary), other, len(e.namers & kept.keys())
+
+
 def entity_documents(read):
     for key, entity in _entities(read).items():
         events = "|".join(f"{time}:{kind}:{info or ''}" for time, kind, info in _newest_first(entity))

@@ -7,16 +7,20 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fleetgauge.functions.json_text import canonical_json
+from fleetgauge.functions.exact_json import canonical_json
 from fleetgauge.jobs.entities import build_entity_store, expire_entities, ingest_entities
+from fleetgauge.jobs.timeline import run_timeline
+from fleetgauge.operators.entities import apply_puts
 from fleetgauge.operators.entity_origins import resolve_entities
 from fleetgauge.operators.entity_reads import (
     LAST_EVENT,
     EntitySearch,
+    document_chunks,
     entity_timelines,
     entity_types,
     get_entity,
     search_entities,
+    whole_documents,
 )
 from fleetgauge.sources.inputs import load_table
 from tests import brute_force
@@ -65,6 +69,41 @@ def test_a_lookup_returns_the_chosen_fields(store):
     assert get_entity(store.read(), "note", "timeless").isEmpty()
 
 
+def test_a_lookup_in_the_store_opens_only_the_days_of_its_entity(store):
+    flow = store.get("flow", "f", ["events", LAST_EVENT, "related"])
+    assert tuples(flow, "events.ts_ms", "related.entity_id") == [([789, -123], ["a", "b"])]
+    assert {path.split("/")[-2] for path in flow.inputFiles() if "day=" in path} == {"day=1969-12-31"}
+    assert store.get("job", "A").isEmpty()
+    with pytest.raises(ValueError, match="unknown fields"):
+        store.get("job", "a", ["colour"])
+
+
+def test_a_hot_entity_is_assembled_in_chunks(spark, many_partitions):
+    puts = [put(n, f"job/{n:04d}", start_ms=1, related=[("flow", "f")]) for n in range(1000)]
+    chunks = document_chunks(apply_puts(frame(spark, "entity_puts", puts))).where("entity_id = 'f'")
+    assert max(len(chunk.related) for chunk in chunks.collect()) < 400
+    assert tuples(whole_documents(chunks), "start_ms", "related.entity_id") == [(1, [f"{n:04d}" for n in range(1000)])]
+
+
+def test_the_timeline_service_survives_a_stop_in_every_stage(spark, tmp_path):
+    def post(post_id, name, **fields):
+        body = json.dumps({"entities": [{"entitytype": "job", "entity": name, **fields}]})
+        return {"post_id": post_id, "received_ms": 0, "endpoint": "entities", "body": body}
+
+    posts = [post(1, "new"), post(2, "a", otherinfo={"status": 1.0}), post(3, "new", events=[{"timestamp": 500}])]
+    out, first = f"{tmp_path}/out", write_tables(tmp_path / "first", entity_puts=PUTS, collector_posts=posts[:2])
+    for table in ("entity_events", "entity_puts", "entities"):
+        with dying_before_commit(table):
+            run_timeline(spark, first, out)
+    both = write_tables(tmp_path / "both", entity_puts=PUTS, collector_posts=posts)
+    for _ in range(2):
+        store = run_timeline(spark, both, out, now_ms=42, lifetime_ms=0)
+        assert tuples(store.entities.read(), "entity_id", "start_ms") == [("a", 123), ("b", 123), ("new", 500)]
+    statuses = store.attributes.read().where("name = 'status'")
+    assert tuples(statuses, "entity_id", "value_json") == [("a", "1"), ("b", '"RUNNING"')]
+    assert tuples(store.rejects.read(), "post_id", "entity_id", "error_code") == [(None, "timeless", 1), (1, "new", 1)]
+
+
 @pytest.mark.parametrize(
     ("filters", "expected"),
     [

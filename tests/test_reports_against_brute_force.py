@@ -25,6 +25,8 @@ REPORTS = [
     entities.entity_attribute_index,
     entities.entity_store_build,
     entities.entity_store_stream,
+    entities.entity_lookup,
+    entities.timeline_end_to_end,
     entities.entity_documents,
     entities.entity_search,
     entities.entity_page_from_cursor,
