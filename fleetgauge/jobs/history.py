@@ -1,19 +1,25 @@
 """The history store: a log of start and finish records, and a table each of applications, attempts and containers."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.accounting import container_runs, daily_usage, unusable_run
 from fleetgauge.operators.applications import MAX_FINISHED, retention_verdicts
-from fleetgauge.operators.history import LEVELS, children_of, merge_lifecycle, rejection_reason
+from fleetgauge.operators.history import CHILDREN, LEVELS, look_up_items, merge_lifecycle, rejection_reason
 from fleetgauge.plans.joins import join_on
+from fleetgauge.plans.staging import materialize
 from fleetgauge.schemas import HISTORY_EVENTS
 from fleetgauge.session import side_by_side
 from fleetgauge.sources.inputs import load_table
-from fleetgauge.sources.table import ByValue, Table
+from fleetgauge.sources.layouts import ByValue
+from fleetgauge.sources.table import Table
 
 _APPLICATIONS_PER_COHORT = 100_000
+# A note of the cohorts that hold a child whose id belongs to another cohort than its parent's.
+_STRAYS = "stray_cohorts"
 
 
 def _cohort(id_col: str) -> str:
@@ -29,17 +35,42 @@ class HistoryStore:
         self.log = Table(spark, f"{folder}/history_events", HISTORY_EVENTS, ["seq"], layout=by_level)
         self.rejects = Table(spark, f"{folder}/history_rejects", f"{HISTORY_EVENTS}, reason string", ["seq"])
         self.levels = {
-            level: Table(
-                spark, f"{folder}/{level}s", keys=[f"{level}_id"], layout=ByValue({"cohort": _cohort(f"{level}_id")})
-            )
-            for level in LEVELS
+            level: Table(spark, f"{folder}/{level}s", None, [key], [key], ByValue({"cohort": _cohort(key)}))
+            for level, key in ((level, f"{level}_id") for level in LEVELS)
         }
 
     def attempts_of(self, application_id: str) -> DataFrame:
-        return children_of(self.levels["attempt"].read(), "attempt", application_id)
+        return self._children("attempt", application_id)
 
     def containers_of(self, attempt_id: str) -> DataFrame:
-        return children_of(self.levels["container"].read(), "container", attempt_id)
+        return self._children("container", attempt_id)
+
+    def get(self, level: str, item_id: str, with_children: bool = True) -> DataFrame:
+        """:func:`look_up_items` for one id. Only the cohorts that can hold it or its children are opened."""
+        own = self._near(level, item_id).where(F.col(f"{level}_id") == item_id)
+        children = self._children(CHILDREN[level], item_id) if with_children and level in CHILDREN else None
+        return look_up_items(self._as_row(level, item_id), level, own, children)
+
+    def look_up(self, level: str, ids: DataFrame) -> DataFrame:
+        """:func:`look_up_items` for a column of ids, with their children."""
+        children = self.levels[CHILDREN[level]].read() if level in CHILDREN else None
+        return look_up_items(ids, level, self.levels[level].read(), children)
+
+    def _as_row(self, level: str, item_id: str) -> DataFrame:
+        return self.log.spark.range(1, numPartitions=1).select(F.lit(item_id).alias(f"{level}_id"))
+
+    def _near(self, level: str, item_id: str, also: Sequence[str] = ()) -> DataFrame:
+        table = self.levels[level]
+        return table.read([*table.partitions_of(self._as_row(level, item_id)), *also])
+
+    def _children(self, level: str, parent_id: str) -> DataFrame:
+        return self._near(level, parent_id, self.log.notes().get(_STRAYS, ())).where(F.col("parent_id") == parent_id)
+
+
+def _stray_cohorts(records: DataFrame) -> set[str]:
+    parent = "CASE level WHEN 'attempt' THEN application_id WHEN 'container' THEN attempt_id END"
+    strays = records.where(f"{parent} IS NOT NULL AND {_cohort(parent)} != {_cohort('record_id')}")
+    return {f"cohort={cohort}" for (cohort,) in strays.selectExpr(_cohort("record_id")).distinct().collect()}
 
 
 def load_history(spark: SparkSession, input_dir: str, output_dir: str) -> HistoryStore:
@@ -48,10 +79,11 @@ def load_history(spark: SparkSession, input_dir: str, output_dir: str) -> Histor
     records = load_table(spark, input_dir, "history_events").withColumn("reason", rejection_reason())
     usable = records.where(F.col("reason").isNull()).drop("reason")
     is_first_load = not store.log.exists()
+    strays = sorted(_stray_cohorts(usable).union(store.log.notes().get(_STRAYS, ())))
     side_by_side(
         spark,
         lambda: store.rejects.upsert(records.where(F.col("reason").isNotNull())),
-        lambda: store.log.append_unseen(usable),
+        lambda: store.log.append(store.log.unseen(usable), notes={_STRAYS: strays}),
     )
     identity = ["level", "record_id"]
     if is_first_load:
@@ -72,3 +104,13 @@ def trim_history(spark: SparkSession, input_dir: str, output_dir: str, max_finis
     trimmed = join_on(history, dropped.read().select("application_id"), ["application_id"], "left_anti")
     Table(spark, f"{output_dir}/history_events").replace(trimmed)
     return verdicts
+
+
+def account_usage(spark: SparkSession, input_dir: str, output_dir: str, now_ms: int) -> Table:
+    """Write what each queue and user held per day until ``now_ms``, and list the containers that cannot be charged."""
+    history = load_table(spark, input_dir, "history_events")
+    containers, applications = merge_lifecycle(history, "container"), merge_lifecycle(history, "application")
+    runs = materialize(container_runs(containers, applications, now_ms))
+    set_aside = runs.withColumn("reason", unusable_run(now_ms)).dropna(subset="reason")
+    Table(spark, f"{output_dir}/uncharged_containers").replace(set_aside)
+    return Table(spark, f"{output_dir}/daily_usage").replace(daily_usage(runs, now_ms))

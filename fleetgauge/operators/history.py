@@ -16,6 +16,9 @@ FINISH_COLUMNS = ("finish_ms", "state", "exit_status", "diagnostics", "tracking_
 LEVELS = tuple(START_COLUMNS)
 # The ids above each level, nearest last.
 ANCESTORS = {"application": (), "attempt": ("application_id",), "container": ("application_id", "attempt_id")}
+# The level of each level's children, and the column that says where an item ran.
+CHILDREN = {"application": "attempt", "attempt": "container"}
+LOCATIONS = {"application": "queue", "attempt": "host", "container": "node_id"}
 
 UNAVAILABLE = "N/A"
 
@@ -51,6 +54,8 @@ def merge_lifecycle(history: DataFrame, level: str) -> DataFrame:
     }
     if level != "container":
         columns["final_status"] = F.coalesce(last("finish", "final_status"), F.lit("UNDEFINED"))
+    if ANCESTORS[level]:
+        columns["parent_id"] = F.coalesce(*[last(phase, ANCESTORS[level][-1]) for phase in PHASES])
     if level == "attempt":
         columns["attempt_no"] = F.greatest(last("start", "attempt_no"), last("finish", "attempt_no"))
     records = history.where((F.col("level") == level) & F.col("phase").isin(*PHASES))
@@ -58,9 +63,32 @@ def merge_lifecycle(history: DataFrame, level: str) -> DataFrame:
     return merged.withColumnRenamed("record_id", f"{level}_id")
 
 
-def children_of(rows: DataFrame, level: str, parent_id: str) -> DataFrame:
-    """The attempts of one application, or the containers of one attempt."""
-    return rows.where(F.col(ANCESTORS[level][-1]) == parent_id)
+def attempt_details(attempts: DataFrame) -> DataFrame:
+    """Where each attempt ran and how it ended. Without a start record its port is -1."""
+    port = F.when(F.col("has_start"), F.col("rpc_port")).otherwise(-1).alias("rpc_port")
+    outcome = ["tracking_url", "diagnostics", "state"]
+    return attempts.select("attempt_id", "application_id", "host", port, "master_container_id", *outcome)
+
+
+def look_up_items(ids: DataFrame, level: str, items: DataFrame, children: DataFrame | None = None) -> DataFrame:
+    """Per distinct ``asked_id``, a row whose ``relation`` is ``self`` or ``missing``, and one for each ``child``."""
+
+    def described(rows: DataFrame, own_level: str, asked: str, relation: str) -> DataFrame:
+        return rows.select(
+            F.col(asked).alias("asked_id"),
+            F.lit(relation).alias("relation"),
+            F.col(f"{own_level}_id").alias("record_id"),
+            F.col(LOCATIONS[own_level]).alias("location"),
+            *["start_ms", "finish_ms", "state", "diagnostics"],
+        )
+
+    asked = ids.toDF("asked_id").dropna().distinct()
+    found = asked.join(described(items, level, f"{level}_id", "self"), "asked_id", "left")
+    found = found.withColumn("record_id", F.col("asked_id")).fillna({"relation": "missing"})
+    if children is not None:
+        below = described(children, CHILDREN[level], "parent_id", "child").dropna(subset="asked_id")
+        found = found.unionByName(join_on(below, asked, ["asked_id"], "left_semi"))
+    return found.select(F.lit(level).alias("asked_level"), "*")
 
 
 def _per_application(rows: DataFrame) -> GroupedData:

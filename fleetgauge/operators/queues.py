@@ -177,14 +177,34 @@ def cluster_overview(events: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+def user_overview(events: DataFrame) -> DataFrame:
+    """Per user, over all queues: applications by stage and outcome, and containers and memory by level."""
+    applications, resources = _application_changes(), _resource_changes()
+    changes = {
+        **{f"apps_{name}": change for name, change in applications.items()},
+        "running_containers": resources["allocated_containers"],
+        **{f"{level}_containers": resources[f"{level}_containers"] for level in ("reserved", "pending")},
+        **{f"{level}_mb": resources[f"{level}_mb"] for level in ("allocated", "reserved", "pending")},
+    }
+    columns = ["user_name", "was_pending", "final_state", *_SIZE]
+    counted = _distinct_events(events.dropna(subset="user_name"), APPLICATION_OPS + RESOURCE_OPS, *columns)
+    return counted.groupBy("user_name").agg(*_sums(changes))
+
+
 def dominant_shares(events: DataFrame, nodes: DataFrame, consumer: str = "user_name") -> DataFrame:
-    """Each user's or queue's shares of memory and cores, ranked by the larger share and by memory alone."""
+    """Each user's or queue's shares of memory and cores, ranked by the larger share and by memory alone.
+
+    A queue's use includes that of all queues below it.
+    """
     resources = _resource_changes()
+    changes = {"used_mb": resources["allocated_mb"], "used_vcores": resources["allocated_vcores"]}
     counted = _distinct_events(events.where(F.col(consumer).isNotNull()), ["allocate", "release"], consumer, *_SIZE)
+    if consumer == "queue":
+        used = _sum_up_the_tree(counted, changes, per_user=False)
+    else:
+        used = counted.groupBy(consumer).agg(*_sums(changes))
     shares = materialize(
-        counted.groupBy(consumer)
-        .agg(*_sums({"used_mb": resources["allocated_mb"], "used_vcores": resources["allocated_vcores"]}))
-        .withColumn("memory_share", ratio_or_zero("used_mb", running_capacity(nodes, "memory_mb")))
+        used.withColumn("memory_share", ratio_or_zero("used_mb", running_capacity(nodes, "memory_mb")))
         .withColumn("vcore_share", ratio_or_zero("used_vcores", running_capacity(nodes, "vcores")))
         .withColumn("dominant_share", F.greatest("memory_share", "vcore_share"))
         .withColumn("lesser_share", F.least("memory_share", "vcore_share"))

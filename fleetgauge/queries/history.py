@@ -1,12 +1,13 @@
 """Reports on applications, attempts, containers and the nodes they ran on."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import HOUR_MS
-from fleetgauge.jobs.history import load_history, trim_history
+from fleetgauge.jobs.history import account_usage, load_history, trim_history
+from fleetgauge.operators.accounting import container_runs, host_load
 from fleetgauge.operators.applications import (
     ApplicationSearch,
     age_histogram,
@@ -16,8 +17,15 @@ from fleetgauge.operators.applications import (
     select_applications,
     visible_applications,
 )
-from fleetgauge.operators.history import master_containers, merge_lifecycle, with_latest_attempt, with_log_url
+from fleetgauge.operators.history import (
+    attempt_details,
+    master_containers,
+    merge_lifecycle,
+    with_latest_attempt,
+    with_log_url,
+)
 from fleetgauge.operators.nodes import GONE_STATES, applications_by_node, node_usage, select_nodes
+from fleetgauge.operators.samples import unique_samples
 from fleetgauge.queries import ADMINS, NOW_MS, SEARCH_FROM_MS
 from fleetgauge.session import scratch_dir
 from fleetgauge.sources.inputs import load_table
@@ -40,6 +48,17 @@ def history_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return together.select(*identity, *outcome, "n_records")
 
 
+def history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the stored tables: every id that queues, heartbeats and logs mention, each with its direct children."""
+    store, table = load_history(spark, data_dir, scratch_dir(spark, "history")), partial(load_table, spark, data_dir)
+    requests = {
+        "application": table("queue_events").select("application_id"),
+        "attempt": table("heartbeats").select("member_id").where(F.col("member_id").startswith("appattempt_")),
+        "container": table("log_files").select("container_id"),
+    }
+    return reduce(DataFrame.union, [store.look_up(level, ids) for level, ids in requests.items()])
+
+
 def application_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application with the host, port and tracking address of its latest attempt."""
     report = with_latest_attempt(_merged(spark, data_dir, "application"), _merged(spark, data_dir, "attempt"))
@@ -48,6 +67,11 @@ def application_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(*described, *outcome, "attempt_id", "host", "rpc_port", "tracking_url")
 
 
+def attempt_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attempt with its host, port, master container, tracking address and outcome."""
+    return attempt_details(_merged(spark, data_dir, "attempt"))
+
+
 def attempt_master_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attempt with the container that ran its master."""
     return master_containers(_merged(spark, data_dir, "attempt"), _merged(spark, data_dir, "container"))
@@ -131,3 +155,15 @@ def node_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     applications = select_applications(_merged(spark, data_dir, "application"), search)
     placed = applications_by_node(_merged(spark, data_dir, "container"), applications)
     return placed.withColumn("container_ids", F.array_join("container_ids", ","))
+
+
+def daily_resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The memory and core seconds that each queue and user held per day, and their peak memory."""
+    return account_usage(spark, data_dir, scratch_dir(spark, "usage"), NOW_MS).read()
+
+
+def application_host_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host metrics of each application's hosts while its containers ran there."""
+    runs = container_runs(_merged(spark, data_dir, "container"), _merged(spark, data_dir, "application"), NOW_MS)
+    batches = load_table(spark, data_dir, "metric_records").where(F.col("app_id") == "host")
+    return host_load(runs, unique_samples(batches))

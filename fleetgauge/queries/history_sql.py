@@ -1,6 +1,7 @@
 """The history reports in DuckDB SQL."""
 
 from fleetgauge.queries import NOW_MS
+from fleetgauge.queries.metrics_sql import samples
 
 
 def records(level: str, phase: str) -> str:
@@ -146,3 +147,58 @@ NODE_APPLICATIONS = f"""
     FROM {records("container", "start")} c JOIN {_APPLICATIONS} a ON a.id = c.application_id
     WHERE c.node_id IS NOT NULL AND a.s.user_name = 'svc_etl' AND upper(a.state) IN ('RUNNING', 'FINISHED')
     GROUP BY ALL"""
+
+ATTEMPT_REPORT = f"""
+    SELECT id AS attempt_id, application AS application_id, s.host, if(started, s.rpc_port, -1) AS rpc_port,
+           s.master_container_id, f.tracking_url, f.diagnostics, f.state
+    FROM {_ATTEMPTS}"""
+
+HISTORY_LOOKUP = f"""
+    WITH asked(asked_level, asked_id) AS (
+        SELECT 'application', application_id FROM queue_events WHERE application_id IS NOT NULL
+        UNION SELECT 'attempt', member_id FROM heartbeats WHERE starts_with(member_id, 'appattempt_')
+        UNION SELECT 'container', container_id FROM log_files WHERE container_id IS NOT NULL),
+    items(own_level, parent_level, parent, place, id, s, f) AS (
+        SELECT 'application', NULL, NULL, s.queue, id, s, f FROM {_APPLICATIONS}
+        UNION ALL SELECT 'attempt', 'application', application, s.host, id, s, f FROM {_ATTEMPTS}
+        UNION ALL
+        SELECT 'container', 'attempt', coalesce(s.attempt_id, f.attempt_id), s.node_id, id, s, f FROM {_CONTAINERS}),
+    answers AS (
+        SELECT asked.*, if(id IS NULL, 'missing', 'self') AS relation, asked_id AS record_id, place, s, f
+        FROM asked LEFT JOIN items ON own_level = asked_level AND id = asked_id
+        UNION ALL
+        SELECT asked.*, 'child', id, place, s, f
+        FROM asked JOIN items ON parent_level = asked_level AND parent = asked_id)
+    SELECT * EXCLUDE (place, s, f), place AS location, s.start_ms, f.finish_ms, f.state, f.diagnostics FROM answers"""
+
+_RUNS = f"""(
+    SELECT c.s.application_id, a.s.queue, a.s.user_name, string_split(c.s.node_id, ':')[1] AS hostname,
+           coalesce(c.s.memory_mb, 0) AS mb, coalesce(c.s.vcores, 0) AS cores, c.s.start_ms AS since,
+           coalesce(c.f.finish_ms, a.f.finish_ms, {NOW_MS}) AS until
+    FROM {_CONTAINERS} c LEFT JOIN {_APPLICATIONS} a ON a.id = c.s.application_id WHERE c.s.start_ms > 0)"""
+
+DAILY_RESOURCE_USAGE = f"""
+    WITH runs AS (FROM (SELECT * REPLACE (least(until, {NOW_MS}) AS until) FROM {_RUNS}) WHERE until > since),
+    stays AS (
+        SELECT day_ms, queue, user_name, mb, cores, greatest(since, day_ms) AS since,
+               least(until, day_ms + 86400000) AS until
+        FROM (SELECT *, unnest(range(since - since % 86400000, until, 86400000)) AS day_ms FROM runs)),
+    levels AS (
+        SELECT *, (SELECT sum(o.mb) FROM stays o
+                   WHERE o.day_ms = t.day_ms AND o.queue IS NOT DISTINCT FROM t.queue
+                     AND o.user_name IS NOT DISTINCT FROM t.user_name
+                     AND o.since <= t.since AND t.since < o.until) AS held
+        FROM stays t)
+    SELECT day_ms, queue, user_name, count(*) AS n_containers, sum(mb * ((until - since) / 1000)) AS mb_seconds,
+           sum(cores * ((until - since) / 1000)) AS vcore_seconds, max(held)::BIGINT AS peak_mb
+    FROM levels GROUP BY ALL"""
+
+APPLICATION_HOST_LOAD = f"""
+    WITH seen AS (
+        SELECT DISTINCT application_id, metric_name, hostname, instance_id, ts_ms, value
+        FROM {_RUNS} JOIN {samples(condition="app_id = 'host'")} USING (hostname)
+        WHERE since <= ts_ms AND ts_ms < until)
+    SELECT application_id, metric_name, count(*) AS n_samples, count(DISTINCT hostname) AS n_hosts,
+           avg(value) AS value_avg, max(value) AS value_max, first(ts_ms ORDER BY value DESC, ts_ms) AS peak_ms,
+           first(hostname ORDER BY value DESC, ts_ms, hostname) AS peak_host
+    FROM seen GROUP BY ALL"""

@@ -10,6 +10,7 @@ from fleetgauge.operators.queues import (
     dominant_shares,
     request_sizes,
     resource_timeline,
+    user_overview,
 )
 from fleetgauge.sources.inputs import load_table
 
@@ -38,13 +39,18 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_overview(*_events_and_nodes(spark, data_dir))
 
 
+def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's applications, containers and memory over all queues."""
+    return user_overview(load_table(spark, data_dir, "queue_events"))
+
+
 def user_dominant_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users ranked by their dominant share of the cluster and by memory."""
     return dominant_shares(*_events_and_nodes(spark, data_dir))
 
 
 def queue_dominant_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queues ranked by the dominant share of their own allocations and by memory."""
+    """Queues and their parents, which count their children's use, ranked by dominant share and by memory."""
     return dominant_shares(*_events_and_nodes(spark, data_dir), consumer="queue")
 
 

@@ -89,11 +89,11 @@ CLUSTER_SUMMARY = f"""{_EVENTS},
     FROM sums, capacity, nodes"""
 
 
-def _dominant_shares(consumer: str) -> str:
+def _dominant_shares(consumer: str, events: str) -> str:
     return f"""{_EVENTS},
         used AS (
             SELECT {consumer}, {_total("to_allocated * mb")} AS used_mb, {_total("to_allocated * cores")} AS used_vcores
-            FROM events WHERE to_allocated <> 0 AND {consumer} IS NOT NULL GROUP BY {consumer}),
+            FROM {events} WHERE to_allocated <> 0 AND {consumer} IS NOT NULL GROUP BY {consumer}),
         shares AS (
             SELECT used.*, coalesce(used_mb / nullif(cluster_mb, 0), 0) AS memory_share,
                    coalesce(used_vcores / nullif(cluster_cores, 0), 0) AS vcore_share,
@@ -104,8 +104,8 @@ def _dominant_shares(consumer: str) -> str:
         FROM shares"""
 
 
-USER_DOMINANT_SHARE = _dominant_shares("user_name")
-QUEUE_DOMINANT_SHARE = _dominant_shares("queue")
+USER_DOMINANT_SHARE = _dominant_shares("user_name", "events")
+QUEUE_DOMINANT_SHARE = _dominant_shares("queue", "reached")
 
 REQUEST_SIZING = f"""{_EVENTS},
     requests AS (
@@ -116,3 +116,13 @@ REQUEST_SIZING = f"""{_EVENTS},
            {_total("cores")} AS asked_vcores, {_total("n * size_mb")} AS granted_mb,
            {_total("n * size_cores")} AS granted_vcores, {_total("least(n, 8192 // size_mb, 8 // size_cores)")} AS n_fit
     FROM requests GROUP BY queue"""
+
+USER_SUMMARY = f"""{_EVENTS}
+    SELECT user_name, {_application_counts("apps_")}, {_total("to_allocated * n")} AS running_containers,
+           {_total("to_reserved * n")} AS reserved_containers, {_total("to_pending * n")} AS pending_containers,
+           {_total("to_allocated * mb")} AS allocated_mb, {_total("to_reserved * mb")} AS reserved_mb,
+           {_total("to_pending * mb")} AS pending_mb
+    FROM events
+    WHERE user_name IS NOT NULL AND (moved <> 0 OR to_pending <> 0 OR to_allocated <> 0 OR to_reserved <> 0
+                                     OR op IN ('submit_app', 'submit_attempt', 'run_attempt', 'finish_app'))
+    GROUP BY user_name"""

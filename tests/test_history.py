@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge.jobs.history import load_history, trim_history
 from fleetgauge.operators.applications import ApplicationSearch, count_by_state_and_type, visible_applications
-from fleetgauge.operators.history import merge_lifecycle
+from fleetgauge.operators.history import attempt_details, merge_lifecycle
 from fleetgauge.operators.nodes import screen_senders
 from fleetgauge.operators.processes import MIB, memory_breaches, tree_memory
-from fleetgauge.operators.queues import resource_timeline
+from fleetgauge.operators.queues import dominant_shares, resource_timeline, user_overview
 from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.table import Table
 from tests.support import dying_before_commit, executed_plan, frame, tuples, write_tables
@@ -127,3 +127,39 @@ def test_age_counts_consecutive_snapshots_of_the_host(spark):
     ]
     memory = tree_memory(frame(spark, "process_samples", rows), older_than=2)
     assert tuples(memory, "snapshot", "aged_vmem") == [(1, 0), (2, 0), (4095, 10), (9000, 10), (9001, 110)]
+
+
+def test_a_lookup_opens_only_the_cohorts_that_can_hold_its_rows(spark, tmp_path):
+    old, new, stray = "application_1_0001", "application_1_200000", "appattempt_1_900000_000001"
+    history = [
+        application(1, "start", old, queue="q"),
+        application(2, "start", new),
+        record(3, "attempt", "start", "appattempt_1_200000_000001", application_id=new),
+        record(4, "attempt", "finish", stray, application_id=old),
+        record(5, "container", "start", "c1", node_id="n"),
+        record(6, "container", "finish", "c1", attempt_id="lost"),
+    ]
+    store = load_history(spark, write_tables(tmp_path / "in", history_events=history), f"{tmp_path}/out")
+    found = store.get("application", old)
+    assert tuples(found, "relation", "record_id", "location") == [("child", stray, None), ("self", old, "q")]
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"cohort=0", "cohort=9"}
+    assert tuples(store.get("application", new, with_children=False), "relation") == [("self",)]
+    assert tuples(store.get("attempt", "lost"), "relation", "location") == [("child", "n"), ("missing", None)]
+
+
+def test_only_an_attempt_without_a_start_has_port_minus_one(spark):
+    history = [record(1, "attempt", "start", "a", host="h"), record(2, "attempt", "finish", "b", diagnostics="")]
+    attempts = attempt_details(merge_lifecycle(frame(spark, "history_events", history), "attempt"))
+    assert tuples(attempts, "host", "rpc_port", "diagnostics") == [(None, -1, ""), ("h", None, None)]
+
+
+def test_parent_queues_and_users_add_up_their_parts(spark):
+    def allocation(seq, queue, memory_mb):
+        sizes = {"containers": 2, "memory_mb": memory_mb, "was_pending": True}
+        return {"seq": seq, "queue": queue, "user_name": "ann", "op": "allocate", **sizes}
+
+    events = frame(spark, "queue_events", [allocation(1, "root.a.x", 10), *[allocation(2, "root.b", 15)] * 2])
+    nodes = frame(spark, "cluster_nodes", [{"state": "RUNNING", "memory_mb": 100, "vcores": 1}])
+    shares = tuples(dominant_shares(events, nodes, "queue"), "queue", "dominant_share", "share_rank")
+    assert shares == [("root", 0.5, 1), ("root.a", 0.2, 3), ("root.a.x", 0.2, 3), ("root.b", 0.3, 2)]
+    assert tuples(user_overview(events)) == [("ann", 0, 0, 0, 0, 0, 0, 4, 0, -4, 50, 0, -50)]
