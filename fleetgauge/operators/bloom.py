@@ -5,7 +5,7 @@ a block is one row. Building is a grouped bitwise or, probing is one equi-join,
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
@@ -25,6 +25,8 @@ _BLOCK_BITS = 64 * len(_WORDS)
 _BLOCKING_ALLOWANCE = 1.1
 _SHAPE = ["filter_name", "n_blocks", "n_hashes"]
 _FILTERS_PER_PASS = 4096
+# 64 MB of bits, enough for forty million keys.
+MAX_BROADCAST_BLOCKS = 1 << 20
 
 
 def slots_per_key(error_rate: float, n_hashes: int) -> float:
@@ -133,11 +135,21 @@ class BloomFilters:
         return F.coalesce(F.when(F.col(key).isNotNull(), total), F.lit(0))
 
 
-def guarded_join(probes: DataFrame, dataset: DataFrame, key: str, filters: BloomFilters, name: str) -> DataFrame:
+def guarded_join(
+    probes: DataFrame,
+    dataset: DataFrame,
+    key: str,
+    filters: BloomFilters,
+    name: str,
+    max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS,
+) -> DataFrame:
     """An exact inner join that first drops the probes which the named filter of the dataset's keys rules out.
 
-    This pays when the filter is small enough for Spark to broadcast and the dataset is not, because most probes
-    are then never shuffled.
+    The filter is broadcast if its stored size allows, so most probes are never shuffled. Asking a larger one would
+    cost the very shuffle that it is meant to save; then the probes go straight to the join, and are shuffled once.
     """
-    plausible = filters.probe(probes, key, name).where("maybe_member").drop("maybe_member")
-    return join_on(plausible, dataset, [key])
+    own = filters.only(name)
+    if own.shapes.where(F.col("n_blocks") > max_broadcast_blocks).isEmpty():
+        at_hand = replace(own, blocks=F.broadcast(own.blocks))
+        probes = at_hand.probe(probes, key, name).where("maybe_member").drop("maybe_member")
+    return join_on(probes.dropna(subset=key), dataset, [key])

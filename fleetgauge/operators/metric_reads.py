@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.keyed import scan_key_range
-from fleetgauge.operators.rollups import cluster_average, cluster_slices
-from fleetgauge.operators.samples import merge_series, series_heads
+from fleetgauge.operators.rollups import SLICE_MS, cluster_average, cluster_rollup, slice_series
+from fleetgauge.operators.samples import drop_resent, explode_points, merge_series, series_heads
 from fleetgauge.plans.picking import check_limit
 from fleetgauge.schemas import SERIES
 
@@ -27,7 +27,7 @@ class MetricRequest:
     """What to read. Empty text and missing bounds filter nothing, but at least one filter is required.
 
     ``hostname=None`` asks for cluster-wide values, while ``""`` asks for the raw rows of every host. The time
-    range includes ``start`` and excludes ``end``. ``limit`` counts stored rows, not samples.
+    range includes ``start`` and excludes ``end``. ``limit`` counts stored rows, not samples; None lifts it.
     """
 
     names: Sequence[str] = ()
@@ -36,10 +36,11 @@ class MetricRequest:
     instance_id: str | None = None
     start: int | None = None
     end: int | None = None
-    limit: int = DEFAULT_LIMIT
+    limit: int | None = DEFAULT_LIMIT
 
     def __post_init__(self) -> None:
-        check_limit(self.limit)
+        if self.limit is not None:
+            check_limit(self.limit)
         has_label = self.names or self.hostname or self.app_id or self.instance_id
         if not has_label and self.start is None and self.end is None:
             raise ValueError("a metric request needs at least one filter")
@@ -66,8 +67,10 @@ def select_metrics(rows: DataFrame, request: MetricRequest, time_col: str = "rec
     return scan_key_range(_select_series(rows, request), time_col, *request.span_ms)
 
 
-def limit_metrics(rows: DataFrame, limit: int = DEFAULT_LIMIT, time_col: str = "received_ms") -> DataFrame:
+def limit_metrics(rows: DataFrame, limit: int | None = DEFAULT_LIMIT, time_col: str = "received_ms") -> DataFrame:
     """The first rows by name and time. The rest of the series breaks ties, so the choice is repeatable."""
+    if limit is None:
+        return rows
     ties = [name for name in ("hostname", "app_id", "instance_id", "seq") if name in rows.columns]
     return rows.orderBy("metric_name", time_col, *ties).limit(check_limit(limit))
 
@@ -88,12 +91,14 @@ def query_metrics(
 ) -> DataFrame:
     """The main read: a request without a host is answered from the rollup, any other from raw rows.
 
-    Without stored ``slices``, the requested series are rolled up on the spot.
+    Without stored ``slices``, the requested ones are rolled up on the spot. Only their samples are shuffled.
     """
     if request.hostname is not None:
         return read_host_metrics(batches, request, grouped)
     if slices is None:
-        slices = cluster_slices(_select_series(batches, request))
+        whole_slices = [None if bound is None else bound + -bound % SLICE_MS for bound in request.span_ms]
+        points = scan_key_range(explode_points(_select_series(batches, request)), "ts_ms", *whole_slices)
+        slices = cluster_rollup(slice_series(drop_resent(points)))
     return read_cluster_metrics(slices, request)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.arrays import length_of, sum_of
@@ -23,13 +23,16 @@ THREAD_STATES = ("NEW", "RUNNABLE", "BLOCKED", "WAITING", "TIMED_WAITING", "TERM
 _TREE = [*SNAPSHOT, "container_id"]
 
 
-def _snapshot_block() -> Column:
+def _snapshot_block(snapshot: str = "snapshot") -> Column:
     """Cuts a host's history into pieces of at most 4,096 snapshots."""
-    return F.shiftright("snapshot", 12)
+    return F.shiftright(snapshot, 12)
 
 
 def _with_previous(rows: DataFrame, samples: DataFrame, identity: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add ``previous``: the columns of the same ``identity`` in the host's previous snapshot, null if absent."""
+    """Add ``previous``: the columns of the same ``identity`` in the host's previous snapshot, null if absent.
+
+    This is a lag within blocks of snapshots. The last snapshot of a block also visits the next block.
+    """
     following = running(
         samples.select(*SNAPSHOT).distinct(),
         ["hostname"],
@@ -37,10 +40,12 @@ def _with_previous(rows: DataFrame, samples: DataFrame, identity: Sequence[str],
         piece=_snapshot_block(),
         following=Nearest("snapshot", inclusive=False, backward=True),
     )
-    moved_on = join_on(rows, following.where(F.col("following").isNotNull()), SNAPSHOT).select(
-        "hostname", F.col("following").alias("snapshot"), *identity, F.struct(*columns).alias("previous")
-    )
-    return join_on(rows, moved_on, [*SNAPSHOT, *identity], "left")
+    blocks = F.array_distinct(F.array_compact(F.array(_snapshot_block(), _snapshot_block("following"))))
+    visits = join_on(rows, following, SNAPSHOT).withColumn("block", F.explode(blocks))
+    in_order = Window.partitionBy(*identity, "hostname", "block").orderBy("snapshot")
+    is_next = F.lag("following").over(in_order) == F.col("snapshot")
+    lagged = visits.withColumn("previous", F.when(is_next, F.lag(F.struct(*columns)).over(in_order)))
+    return lagged.where(F.col("block") == _snapshot_block()).drop("block", "following")
 
 
 def _members_with_previous(samples: DataFrame, details: Sequence[str], remembered: str) -> DataFrame:

@@ -18,6 +18,8 @@ from fleetgauge.schemas import CLUSTER_SERIES, SERIES
 SLICE_MS = 15 * SECOND_MS
 # Two weeks of a series that sends once a minute.
 MAX_BATCHES_IN_TASK = 20_000
+# A batch with more points than this counts as several.
+_POINTS_PER_BATCH = 60
 
 # An aggregate that needs several passes: from samples and group columns to those columns and one result.
 MultiPassAggregate = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -77,7 +79,8 @@ def cluster_slices(
     def spread_out(hot: DataFrame) -> DataFrame:
         return slice_series(drop_resent(to_points(hot)))
 
-    return cluster_rollup(by_group_size(batches, SERIES, max_batches_in_task, packed, spread_out))
+    weight = F.greatest(F.array_size("points.ts_ms") / _POINTS_PER_BATCH, F.lit(1))
+    return cluster_rollup(by_group_size(batches, SERIES, max_batches_in_task, packed, spread_out, weight))
 
 
 def slice_average() -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.plans.joins import join_on
@@ -14,13 +14,16 @@ MAX_ROWS_IN_TASK = 50_000
 Plan = Callable[[DataFrame], DataFrame]
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], max_rows: int, small: Plan, large: Plan) -> DataFrame:
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], max_rows: int, small: Plan, large: Plan, weight: Column | None = None
+) -> DataFrame:
     """Apply ``small`` to the groups of up to ``max_rows`` rows and ``large`` to the others, and unite the results.
 
     Both must compute the same thing; only ``small`` may put a whole group in one task. The groups are counted at
-    once, by a scan of the key columns alone.
+    once, by a scan of the key columns alone. A row that unfolds into many can be given a ``weight``.
     """
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
+    size = F.count("*") if weight is None else F.sum(weight)
+    oversized = rows.groupBy(*keys).agg(size.alias("_size")).where(F.col("_size") > max_rows).select(*keys)
     if oversized.isEmpty():
         return small(rows)
     oversized = materialize(oversized)

@@ -139,10 +139,12 @@ def running(
 def repeat_over(rows: DataFrame, name: str, first: Column, last: Column, step: int = 1) -> DataFrame:
     """Repeat each row with ``name`` going from ``first`` to ``last``; not at all if ``last`` is smaller.
 
-    The range is unfolded in chunks, so a very long gap never becomes one huge array.
+    A very long range is cut into chunks, which are dealt out over all cores before they are unfolded.
     """
     chunk = step * _STEPS_PER_CHUNK
     spans = rows.withColumns({"_first": first, "_last": last}).where(F.col("_first") <= F.col("_last"))
-    chunks = spans.withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(chunk).cast("bigint"))))
+    is_long = F.col("_last") - F.col("_first") >= chunk
+    cut = spans.where(is_long).withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(chunk))))
+    dealt = cut.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", "_last")
     steps = F.sequence("_first", F.least(F.col("_first") + (chunk - step), "_last"), F.lit(step).cast("bigint"))
-    return chunks.withColumn(name, F.explode(steps)).drop("_first", "_last")
+    return spans.where(~is_long).unionByName(dealt).withColumn(name, F.explode(steps)).drop("_first", "_last")

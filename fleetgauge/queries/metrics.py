@@ -1,6 +1,6 @@
 """Reports on metric time series: ingest, rollups, reads and retention."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +89,17 @@ def cluster_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cluster_hours(roll_up_cluster_hours(spark, folder, folder))
 
 
+def metric_store_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hour of the whole fleet, by host from the stored raw table and as averages from the stored slices."""
+    folder = scratch_dir(spark, "metrics")
+    store, batches = MetricStore(spark, folder), load_table(spark, data_dir, "metric_records")
+    side_by_side(spark, lambda: store.raw.replace(batches), lambda: backfill_slices(spark, data_dir, folder))
+    request = partial(MetricRequest, start=NOW_MS - 150 * MINUTE_MS, end=NOW_MS - 90 * MINUTE_MS, limit=None)
+    hosts = store.query(request(hostname="")).withColumn("request", F.lit("hosts"))
+    cluster = store.query(request()).withColumn("request", F.lit("cluster"))
+    return hosts.unionByName(cluster, allowMissingColumns=True).select("request", *SERIES, "ts_ms", "value")
+
+
 def metric_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tier and day, the rows that a retention sweep over a full store kept and removed."""
     folder = scratch_dir(spark, "metrics")

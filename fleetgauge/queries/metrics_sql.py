@@ -19,7 +19,7 @@ def points(batches: str = "metric_records") -> str:
         WHERE p.ts_ms IS NOT NULL AND isfinite(p.value))"""
 
 
-def _samples(batches: str = "metric_records", condition: str = "true") -> str:
+def samples(batches: str = "metric_records", condition: str = "true") -> str:
     return f"""(
         SELECT * FROM {points(batches)} WHERE {condition}
         QUALIFY row_number() OVER (PARTITION BY {_SERIES}, ts_ms ORDER BY received_ms DESC, pos DESC, seq DESC) = 1)"""
@@ -31,7 +31,7 @@ def _slices(condition: str = "true") -> str:
                max(v) AS metric_max, min(v) AS metric_min, sum(plain) AS plain_sum
         FROM (SELECT {_SERIES}, {period("ts_ms", 15000)} AS slice_ms, avg(value) AS plain,
                      list_reduce(list(value ORDER BY ts_ms), lambda a, x: (a + x) / 2) AS v
-              FROM {_samples(condition=condition)} GROUP BY {_SERIES}, slice_ms)
+              FROM {samples(condition=condition)} GROUP BY {_SERIES}, slice_ms)
         GROUP BY ALL)"""
 
 
@@ -97,7 +97,7 @@ METRIC_QUERY_HOST = f"""
         ORDER BY metric_name, received_ms, instance_id NULLS FIRST LIMIT 5760),
     {_WITH_HEADS}
     SELECT {_SERIES}, ts_ms, value, first_received AS received_ms, first_start AS start_ms
-    FROM {_samples("labelled")}"""
+    FROM {samples("labelled")}"""
 
 METRIC_QUERY_CLUSTER = f"""
     SELECT {_CLUSTER}, slice_ms AS ts_ms, metric_sum / hosts_count AS value
@@ -116,7 +116,7 @@ METRIC_QUERY_SINGLE = f"""
         SELECT ts_ms, value, (
             SELECT l FROM labelled l ORDER BY received_ms, hostname NULLS FIRST, instance_id NULLS FIRST LIMIT 1
         ) AS head
-        FROM {_samples("labelled")}
+        FROM {samples("labelled")}
         QUALIFY row_number() OVER (
             PARTITION BY ts_ms ORDER BY first_received DESC, hostname DESC NULLS LAST, instance_id DESC NULLS LAST) = 1)
     SELECT head.metric_name, head.hostname, head.app_id, head.instance_id, head.first_start AS start_ms, ts_ms, value
@@ -129,7 +129,7 @@ SERIES_MERGE = f"""
     merged AS (
         SELECT [{_SERIES}] AS series, count(*) AS n, min(ts_ms) AS first_ms, max(ts_ms) AS last_ms,
                arg_max(value, ts_ms) AS last_value, sum(value) AS value_sum
-        FROM {_samples()} GROUP BY ALL)
+        FROM {samples()} GROUP BY ALL)
     SELECT heads.*, coalesce(n, 0) AS n_samples, first_ms, last_ms, last_value, value_sum
     FROM heads LEFT JOIN merged ON series IS NOT DISTINCT FROM [{_SERIES}]"""
 
@@ -152,7 +152,7 @@ METRIC_NAME_FILTER = r"""
     UNION ALL SELECT 'regex', * FROM names WHERE regexp_full_match(metric_name, '(bytes|pkts)_(in|out)|load')"""
 
 CUSTOM_PERIOD_ROLLUP = f"""
-    WITH placed AS (SELECT metric_name, app_id, {period("ts_ms", 300000)} AS period_ms, value FROM {_samples()}),
+    WITH placed AS (SELECT metric_name, app_id, {period("ts_ms", 300000)} AS period_ms, value FROM {samples()}),
     centred AS (SELECT *, median(value) OVER (PARTITION BY metric_name, app_id, period_ms) AS middle FROM placed)
     SELECT metric_name, app_id, period_ms, count(*) AS n_samples, max(value) - min(value) AS value_range,
            median(abs(value - middle)) AS median_deviation
@@ -178,8 +178,15 @@ HOST_ADMISSION = f"""
 RACK_HOURLY_LOAD = f"""
     WITH s AS (
         SELECT hostname, metric_name, {period("ts_ms", 3600000)} AS hour_ms, avg(value) AS value
-        FROM {_samples()} WHERE app_id = 'host' AND hostname IS NOT NULL GROUP BY ALL),
+        FROM {samples()} WHERE app_id = 'host' AND hostname IS NOT NULL GROUP BY ALL),
     placed AS (SELECT *, {_RACK} AS rack FROM s WHERE NOT EXISTS ({_OWN_NODES} AND n.state = 'DECOMMISSIONED'))
     SELECT rack, metric_name, hour_ms, count(*) AS n_hosts, avg(value) AS metric_avg,
            max(value) AS metric_max, min(value) AS metric_min
     FROM placed GROUP BY ALL"""
+
+_READ_HOUR = "BETWEEN 1727998200000 AND 1728001799999"
+METRIC_STORE_READ = f"""
+    SELECT 'hosts' AS request, {_SERIES}, ts_ms, value FROM {samples(condition=f"received_ms {_READ_HOUR}")}
+    UNION ALL
+    SELECT 'cluster', metric_name, NULL, app_id, instance_id, slice_ms, metric_sum / hosts_count
+    FROM {_slices()} WHERE slice_ms {_READ_HOUR}"""

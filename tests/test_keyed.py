@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.bloom import BloomFilters
+from fleetgauge.operators.bloom import BloomFilters, guarded_join
 from fleetgauge.operators.counting_filter import CountingFilter
 from fleetgauge.operators.keyed import closest_join, scan_key_range
+from fleetgauge.session import session_settings
 from fleetgauge.sources.sorted_files import write_sorted
 from fleetgauge.sources.stored_filters import save_bloom_filters, save_counting_filter
 from tests.support import executed_plan, tuples
@@ -49,3 +50,14 @@ def test_a_stored_counting_filter_takes_deletes_even_beyond_its_cap(spark, tmp_p
     stored = save_counting_filter(CountingFilter.build(adds, "key", capacity=100), f"{tmp_path}/counters")
     updated = stored.updated(spark.createDataFrame([("a", -18), ("b", -1)], adds.schema), "key")
     assert tuples(updated.estimate(adds.select("key"), "key")) == [("a", 2), ("b", 0), ("c", 15)]
+
+
+@pytest.mark.parametrize("max_blocks", [1, 1000])
+def test_guarded_probes_are_shuffled_once_whatever_the_size_of_the_filter(spark, tmp_path, max_blocks):
+    dataset = spark.range(0, 2000, 2).withColumn("name", F.lit("f"))
+    filters = save_bloom_filters(BloomFilters.build(dataset, "name", "id"), f"{tmp_path}/filter")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = guarded_join(spark.range(1000, 5000), dataset, "id", filters, "f", max_blocks)
+        plan = executed_plan(joined)
+    assert tuples(joined, "id") == list(zip(range(1000, 2000, 2)))
+    assert plan.count("Exchange hashpartitioning") == 2 and ("BroadcastExchange" in plan) == (max_blocks > 1)

@@ -149,3 +149,12 @@ def test_merged_series_are_stored_in_time_order(spark, tmp_path):
     _, samples = write_merged_series(spark, write_tables(tmp_path / "in", metric_records=rows), f"{tmp_path}/out")
     stored = number_stored_rows(samples.read()).rows
     assert tuples(stored, "position", "ts_ms", "value") == [(0, 1, 2), (1, 3, 3), (2, 5, 1)]
+
+
+def test_a_cluster_read_drops_other_times_before_its_first_shuffle(spark, tmp_path):
+    points = [(14_999, 1), (15_000, 2), (29_999, 4), (30_000, 8)]
+    batches = load_table(spark, write_tables(tmp_path, metric_records=[batch(1, points)]), "metric_records")
+    read = query_metrics(batches, MetricRequest(start=1, end=16))
+    below_shuffles = executed_plan(read).split("Exchange")[-1]
+    assert ">= 15000" in below_shuffles and "< 30000" in below_shuffles
+    assert tuples(read, "ts_ms", "value") == [(15_000, 3)]

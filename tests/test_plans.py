@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetgauge.plans.forest import descendants
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.picking import top_per_key
+from fleetgauge.plans.pushdown import in_periods
 from fleetgauge.plans.ranking import exact_median, with_descending_rank, with_position
 from fleetgauge.plans.running import Balance, Nearest, Total, repeat_over, running
 from fleetgauge.plans.staging import materialize
@@ -106,6 +107,17 @@ def test_long_ranges_unfold_whole(spark):
     assert tuples(steps, "step") == sorted((step,) for step in [*range(0, 100_001, 10), 5])
 
 
+def test_a_long_gap_is_filled_by_many_tasks(spark):
+    steps = repeat_over(spark.range(1), "step", F.col("id"), F.col("id") + 1_000_000)
+    assert max(size for _, size in steps.groupBy(F.spark_partition_id()).count().collect()) < 700_000
+
+
+def test_a_filter_on_many_periods_rules_out_the_widest_gaps_and_loses_nothing(spark):
+    starts = [*range(0, 2000, 20), 9000, 9010]
+    kept = {time for (time,) in spark.range(-10, 10_000).where(in_periods("id", starts, 10)).collect()}
+    assert {start + offset for start in starts for offset in range(10)} <= kept <= {*range(1990), *range(9000, 9020)}
+
+
 def test_descendants_follow_long_chains_and_end_in_loops(spark):
     ring = [(0, node, (node - 1) % 100, "ring" if node in (0, 60) else None) for node in range(100)]
     adrift = [(0, 200, 201, None), (0, 201, 200, None)]
