@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import queries
 from fleetgauge.jobs import collector, compaction, entities, exports, history, logs, posts, rollups, series
+from fleetgauge.jobs.housekeeping import list_unused
+from fleetgauge.jobs.timeline import run_timeline
 from fleetgauge.session import build_session, scratch_scope
-from fleetgauge.sources.filesystem import Storage
-from fleetgauge.sources.table import Table
 from fleetgauge.streaming import batching, latency, liveness, metrics, records
 from fleetgauge.streaming.entities import stream_entities
 
@@ -35,17 +35,11 @@ def report(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> N
     reports()[name](spark, input_dir).write.parquet(output_dir)
 
 
-def unused_folders(spark: SparkSession, store_dir: str) -> None:
-    """Print the folders that no table in the store uses any more, such as those of expired days."""
-    for versions in Storage(spark, store_dir).glob(f"{store_dir}/*/versions"):
-        for folder in Table(spark, versions.removesuffix("/versions")).unused_folders():
-            print(folder)
-
-
 COMMANDS = (
     report,
-    unused_folders,
+    list_unused,
     posts.collect_posts,
+    posts.load_envelope_files,
     collector.run_collector,
     collector.ingest_metrics,
     collector.import_batches,
@@ -67,8 +61,10 @@ COMMANDS = (
     entities.write_entity_documents,
     entities.index_attributes,
     entities.expire_entities,
+    run_timeline,
     history.load_history,
     history.trim_history,
+    history.account_usage,
     logs.load_log_events,
     logs.load_audit_log,
     logs.load_application_summaries,
@@ -82,6 +78,7 @@ COMMANDS = (
     batching.stream_batches,
     records.stream_latest_values,
     latency.stream_call_statistics,
+    latency.expire_calls,
     liveness.stream_expiries,
     stream_entities,
 )

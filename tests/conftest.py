@@ -54,9 +54,10 @@ def data_dir(request):
 
 
 def pytest_addoption(parser):
+    has_odd = os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
     parser.addoption(
         "--tables",
-        default="sf0.01,awkward",
+        default="sf0.01,awkward,odd" if has_odd else "sf0.01,awkward",
         help="the tables to check the reports on: awkward, empty or folders under TEST_DATA_DIR, comma-separated",
     )
 
