@@ -56,7 +56,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     ids = tokenizer["model"]["vocab"]
     rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in tokenizer["model"]["merges"]]
     hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(code): byte for code, byte in enumerate(hidden, 256)}
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
+    byte_of |= {chr(code): byte for code, byte in enumerate(hidden, 256)}
 
     symbols, merges = dict(byte_of), {}
     for left, right in rules:

@@ -1,6 +1,7 @@
 """Small tables of documents. All their texts are made up for the tests."""
 
 import random
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -64,3 +65,7 @@ def assert_working_names_survive(result):
 
 def nulls_last(doc_id):
     return doc_id is None, doc_id or 0
+
+
+def fold_of(doc_id, folds):
+    return None if doc_id is None else zlib.crc32(b"%d" % doc_id) % folds

@@ -2,7 +2,6 @@
 
 import math
 import random
-import zlib
 from collections import Counter
 from itertools import pairwise
 
@@ -14,7 +13,14 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.class_lm import fit_class_model, score_documents
 from fleetgauge.llm.queries import class_model_scores
 from fleetgauge.llm.word_classes import exchange, log_likelihood
-from tests.llm.documents import assert_working_names_survive, documents, odd_rows, texts, with_clashing_columns
+from tests.llm.documents import (
+    assert_working_names_survive,
+    documents,
+    fold_of,
+    odd_rows,
+    texts,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, read_rows
 
 
@@ -28,7 +34,7 @@ def classes_of(model, words):
 
 def test_the_report_has_exact_counts_and_base_scores(spark, corpus_dir):
     docs = [
-        (doc_id, doc_id is not None and zlib.crc32(b"%d" % doc_id) % 5 == 1, tokens_of(text))
+        (doc_id, fold_of(doc_id, 5) == 1, tokens_of(text))
         for doc_id, text, *_ in map(dict.values, read_rows(corpus_dir, "documents"))
     ]
     counts = Counter(token for _, held_out, tokens in docs if not held_out for token in tokens)

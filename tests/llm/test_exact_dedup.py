@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.exact_dedup import drop_copies, frequent_digests, label_copies
 from fleetgauge.llm.queries import exact_copies
 from fleetgauge.llm.queries_sql import EXACT_COPIES
-from tests.llm.documents import assert_working_names_survive, document, documents, odd_rows, texts, with_clashing_columns
+from tests.llm.documents import (
+    assert_working_names_survive,
+    document,
+    documents,
+    odd_rows,
+    texts,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, executed_plan, tuples
 
 

@@ -61,8 +61,10 @@ def test_the_tables_find_every_fingerprint_within_the_radius_once(spark, many_pa
     assert_rows(tables.search(queries), expected)
 
     counted = tables.with_match_counts(queries)
-    found = [(query, [match for match in expected if match[0] == query]) for query in [*wanted, None]]
-    counts = [(query, sum(m[4] for m in matches), min((m[3] for m in matches), default=None)) for query, matches in found]
+    counts = []
+    for query in [*wanted, None]:
+        near = [doc_id for doc_id, value in rows if None not in (query, value) and distance(query, value) <= radius]
+        counts.append((query, len(near), min(near, default=None)))
     assert_rows(counted.select("fingerprint", "n_matches", "first_match_id"), counts)
     assert_working_names_survive(counted)
 

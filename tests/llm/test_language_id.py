@@ -1,7 +1,6 @@
 """Language identification by output codes."""
 
 import random
-import zlib
 from dataclasses import replace
 from itertools import combinations
 
@@ -16,6 +15,7 @@ from tests.llm.documents import (
     assert_working_names_survive,
     document,
     documents,
+    fold_of,
     odd_rows,
     prose,
     texts,
@@ -34,7 +34,7 @@ def test_the_report_has_a_defined_row_for_every_document(spark, corpus_dir):
     result = predicted_languages(spark, corpus_dir)
     found = result.select("doc_id", "held_out", F.col("lang_pred") == "und", F.col("score").between(0, 1))
     expected = [
-        (doc_id, doc_id is not None and zlib.crc32(b"%d" % doc_id) % 4 == 2, not any(map(str.isalpha, text or "")), True)
+        (doc_id, fold_of(doc_id, 4) == 2, not any(map(str.isalpha, text or "")), True)
         for doc_id, text, *_ in map(dict.values, read_rows(corpus_dir, "documents"))
     ]
     assert_rows(found, expected)

@@ -31,7 +31,8 @@ def test_the_report_repeats_each_document_by_its_inverted_hash(spark, shared_dir
     sizes = Counter()
     for _, source, size, _ in rows:
         sizes[source] += size
-    rates = {name: sizes.total() / sum(map(math.sqrt, sizes.values())) / math.sqrt(size) for name, size in sizes.items()}
+    all_weight = sum(map(math.sqrt, sizes.values()))
+    rates = {name: sizes.total() / all_weight / math.sqrt(size) for name, size in sizes.items()}
     counts = {doc_id: inverse_poisson(rates[source], hashed % 2**64 / 2**64) for doc_id, source, _, hashed in rows}
     expected = [(doc_id, copy) for doc_id, count in counts.items() for copy in range(count)]
     assert_rows(tempered_mixture(spark, shared_dir).select("doc_id", "copy"), expected)
@@ -67,7 +68,8 @@ def test_one_document_can_be_repeated_very_often(spark):
 
 def test_sources_without_weight_or_size_have_rate_zero(spark):
     docs = documents(spark, [document(1, "abcd", source="a"), document(2, None, source="b"), document(3, "ef")])
-    assert_rows(repetition_rates(docs, {"a": 1, "b": 1}), [("a", 4, 1.0, 1.5), ("b", 0, 0.0, 0.0), ("web", 2, 0.0, 0.0)])
+    rates = repetition_rates(docs, {"a": 1, "b": 1})
+    assert_rows(rates, [("a", 4, 1.0, 1.5), ("b", 0, 0.0, 0.0), ("web", 2, 0.0, 0.0)])
     assert tuples(repetition_rates(docs, {"a": 1, "b": 1}, size=F.lit(1)), "rate") == [(0.0,), (1.5,), (1.5,)]
     assert mix_sources(docs, {}).isEmpty() and mix_sources(documents(spark, []), tempered(2)).isEmpty()
     with pytest.raises(ValueError, match="not negative"):

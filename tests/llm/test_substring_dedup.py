@@ -29,7 +29,8 @@ def without_repeats(values, length):
         for at in range(len(data) - length + 1):
             if counts[data[at : at + length]] > 1:
                 removed[at : at + length] = b"x" * length
-        yield [run.span() for run in re.finditer(b"x+", removed)], bytes(b for b, gone in zip(data, removed) if not gone)
+        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
+        yield [run.span() for run in re.finditer(b"x+", removed)], kept
 
 
 def assert_same_as_counting(spark, values, length, **options):
