@@ -5,6 +5,8 @@ the columns that they were given. The rules in ``fleetgauge.llm`` for nulls, rep
 tables hold for every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from fleetgauge.llm.language_id import fit_language_model, keep_identified
 from fleetgauge.llm.mixing import mix_sources, tempered
 from fleetgauge.llm.queries import MIXING_TEMPERATURE
 from fleetgauge.llm.simhash_dedup import drop_near_copies
+from fleetgauge.session import build_session, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("input_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the tokens")
+    options, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, options.input_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
