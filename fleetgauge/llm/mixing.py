@@ -72,7 +72,7 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     rows = docs.select(*own.hidden, "source", F.xxhash64(F.lit(seed), "doc_id", "text").alias("hash"))
     uniform = F.shiftrightunsigned("hash", 64 - _UNIFORM_BITS) / float(1 << _UNIFORM_BITS)
     count = F.col("poisson.least") + F.size(F.filter("poisson.cumulative", lambda level: level <= uniform))
-    drawn = join_on(rows, tables, ["source"]).select("row", "hash", count.alias("count"))
+    drawn = join_on(rows, tables, ["source"]).select(*own.aliases.values(), "hash", count.alias("count"))
     firsts = F.when(F.col("count") > 0, F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_IN_TASK)))
     lots = drawn.withColumn("first", F.explode(firsts))
     if not tables.where(F.col("rate") > _COPIES_IN_TASK).isEmpty():
