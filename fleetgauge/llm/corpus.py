@@ -9,6 +9,9 @@ from fleetgauge.plans.staging import materialize
 from fleetgauge.session import session_settings
 
 WHITE_SPACE = r"\x20\x09-\x0D"
+# A batch on its way to Python is held several times over outside the heap, so small ones save much memory.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +30,7 @@ def on_all_cores(docs: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, then free the shuffle files that led to them."""
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(rows.sparkSession, SMALL_BATCHES | _FREE_SHUFFLES):
         return materialize(rows)
 
 
