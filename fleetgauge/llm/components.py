@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.corpus import stage
+from fleetgauge.llm.corpus import stage_narrow
 from fleetgauge.plans.joins import join_on
 
 
@@ -21,17 +21,19 @@ def spanning_stars(links: np.ndarray) -> np.ndarray:
     return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, max_nodes: int) -> DataFrame:
     """For links ``a``, ``b``: each ``node`` linked to another, and a ``root`` that only its component has.
 
     Each pass contracts the graph by renaming every node after the first in its neighbourhood. First means least,
     which folds a star at once. Every third pass uses a random order instead, which shrinks any graph, even a sorted
-    chain, by a constant factor (Bögeholz et al., 2020). So the number of passes is logarithmic.
+    chain, by a constant factor (Bögeholz et al., 2020). So the number of passes is logarithmic. ``max_nodes`` only
+    sizes the staged files.
     """
-    edges, renamings = _distinct_edges(links), []
-    while not edges.isEmpty():
-        renaming = _first_neighbours(edges, seed=len(renamings) if len(renamings) % 3 == 2 else None)
-        edges = _distinct_edges(_renamed(_renamed(edges, "a", renaming), "b", renaming))
+    edges, renamings = stage_narrow(_distinct_edges(links), max_nodes), []
+    while n_edges := edges.count():
+        seed = len(renamings) if len(renamings) % 3 == 2 else None
+        renaming = stage_narrow(_first_neighbours(edges, seed), 2 * n_edges)
+        edges = stage_narrow(_distinct_edges(_renamed(_renamed(edges, "a", renaming), "b", renaming)), n_edges)
         renamings.append(renaming)
     roots = renamings.pop() if renamings else edges.toDF("node", "root")
     for renaming in reversed(renamings):
@@ -41,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _distinct_edges(links: DataFrame) -> DataFrame:
     ordered = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return stage(ordered.distinct())
+    return ordered.distinct()
 
 
 def _first_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
@@ -50,7 +52,7 @@ def _first_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
         for end in "ab"
     )
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("first"))
-    return stage(ends.groupBy("node").agg(F.min_by("first.id", "first.order").alias("root")))
+    return ends.groupBy("node").agg(F.min_by("first.id", "first.order").alias("root"))
 
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:

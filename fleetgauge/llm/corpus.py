@@ -12,6 +12,7 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 # A batch on its way to Python is held several times over outside the heap, so small ones save much memory.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_NARROW_ROWS_PER_FILE = 100_000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,12 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stage_narrow(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Stage at most ``max_rows`` rows of a few numbers each, in no more files than they or the cores need."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return stage(rows.coalesce(max(cores, max_rows // _NARROW_ROWS_PER_FILE)))
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 

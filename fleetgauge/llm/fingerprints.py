@@ -70,10 +70,12 @@ class BlockTables:
         """
         groups = prints.dropna(subset="fingerprint").groupBy("fingerprint")
         distinct = stage(groups.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_docs")))
-        leading = leading or _leading_blocks(distinct.count(), radius)
+        n_prints = distinct.count()
+        leading = leading or _leading_blocks(n_prints, radius)
         masks = [sum(front) for front in combinations(block_masks(radius + leading), leading)]
         entry = F.struct("fingerprint", "doc_id", "n_docs")
-        return cls(radius, masks, Tiles.cut(_in_buckets(distinct, masks), ["table", "bucket"], entry, tile_size))
+        tiles = Tiles.cut(_in_buckets(distinct, masks), n_prints * len(masks), ["table", "bucket"], entry, tile_size)
+        return cls(radius, masks, tiles)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """One row per distinct ``fingerprint`` of the queries and indexed ``match`` within the radius.

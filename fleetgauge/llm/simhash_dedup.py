@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 from fleetgauge.llm.batches import per_value
 from fleetgauge.llm.bit_votes import block_masks, majority_bits, mask_array
 from fleetgauge.llm.components import connected_components, spanning_stars
-from fleetgauge.llm.corpus import Carried, document_key, stage, text_bytes
+from fleetgauge.llm.corpus import Carried, document_key, stage, stage_narrow, text_bytes
 from fleetgauge.llm.tiles import Tiles
 from fleetgauge.plans.joins import join_on
 
@@ -55,11 +55,12 @@ def shingle_fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
 
 def link_fingerprints(distinct: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE) -> DataFrame:
     """Links ``a``, ``b`` that connect the values of ``fingerprint`` just as all pairs within the radius would."""
-    masks = _cell_masks(distinct.count() / (tile_size * _TILES_PER_CELL), radius)
+    n_prints = distinct.count()
+    masks = _cell_masks(n_prints / (tile_size * _TILES_PER_CELL), radius)
     placed = distinct.select("fingerprint", F.posexplode(mask_array(masks)).alias("run", "mask")).withColumns(
         {"cell": F.col("fingerprint").bitwiseAND(F.col("mask")), "population": F.bit_count("fingerprint")}
     )
-    tiles = Tiles.cut(placed, ["run", "cell", "population"], F.col("fingerprint"), tile_size)
+    tiles = Tiles.cut(placed, n_prints * len(masks), ["run", "cell", "population"], F.col("fingerprint"), tile_size)
     visitors = tiles.rows.select(
         "run",
         "cell",
@@ -100,9 +101,10 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _leaders(prints: DataFrame, radius: int, tile_size: int) -> DataFrame:
     """Per distinct fingerprint, the ``key`` of its first document and that of the ``leader`` of its group."""
-    distinct = stage(prints.groupBy("fingerprint").agg(F.min("key").alias("key")))
-    roots = connected_components(link_fingerprints(distinct, radius, tile_size)).toDF("fingerprint", "root")
-    linked = stage(distinct.join(roots, "fingerprint"))
+    n_docs = prints.count()
+    distinct = stage_narrow(prints.groupBy("fingerprint").agg(F.min("key").alias("key")), n_docs)
+    roots = connected_components(link_fingerprints(distinct, radius, tile_size), n_docs).toDF("fingerprint", "root")
+    linked = stage_narrow(distinct.join(roots, "fingerprint"), n_docs)
     led = join_on(linked, linked.groupBy("root").agg(F.min("key").alias("leader")), ["root"])
     everyone = distinct.join(led.select("fingerprint", "leader"), "fingerprint", "left")
     return everyone.withColumn("leader", F.coalesce("leader", "key"))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.corpus import stage
+from fleetgauge.llm.corpus import stage_narrow
 from fleetgauge.plans.joins import join_on
 
 
@@ -19,12 +19,13 @@ class Tiles:
     crowded: DataFrame
 
     @classmethod
-    def cut(cls, rows: DataFrame, keys: Sequence[str], item: Column, size: int) -> "Tiles":
+    def cut(cls, rows: DataFrame, n_rows: int, keys: Sequence[str], item: Column, size: int) -> "Tiles":
         """Deal the items of each group, which must be distinct, by their hash into tiles of about ``size``."""
         slots = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("n_slots"))
-        crowded = stage(slots.where("n_slots > 1"))
+        crowded = stage_narrow(slots.where("n_slots > 1"), n_rows)
         dealt = _with_slot_count(rows, crowded, keys).withColumn("slot", F.pmod(F.xxhash64(item), F.col("n_slots")))
-        return cls(keys, stage(dealt.groupBy(*keys, "slot").agg(F.collect_list(item).alias("items"))), crowded)
+        tiles = dealt.groupBy(*keys, "slot").agg(F.collect_list(item).alias("items"))
+        return cls(keys, stage_narrow(tiles, n_rows), crowded)
 
     def meet(self, probes: DataFrame) -> DataFrame:
         """One row per probe and tile with the same keys, with the tile's ``slot`` and ``items`` added."""

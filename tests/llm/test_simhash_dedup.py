@@ -68,8 +68,9 @@ def test_a_dense_group_gives_one_link_per_member():
 
 
 def test_components_of_a_sorted_chain_a_star_and_a_loop(spark):
-    links = [(n, n + 1) for n in range(40)] + [(500, n) for n in range(100, 200)] + [(-1, -2), (-2, -3), (-3, -1), (7, 7)]
-    roots = tuples(connected_components(spark.createDataFrame(links, "a long, b long")))
+    links = [(n, n + 1) for n in range(40)] + [(500, n) for n in range(100, 200)]
+    links += [(-1, -2), (-2, -3), (-3, -1), (7, 7)]
+    roots = tuples(connected_components(spark.createDataFrame(links, "a long, b long"), max_nodes=200))
     assert {frozenset(node for node, own in roots if own == root) for _, root in roots} == groups_of(links)
 
 
