@@ -35,7 +35,7 @@ _SEED = 42
 _TILES_PER_CELL = 4
 # This many rows of a tile are compared at once, so that the intermediate matrix fits the processor's cache.
 _ROWS_AT_ONCE = 64
-_MAX_HELD_LINKS = 1 << 19
+_MAX_FRESH_LINKS = 1 << 19
 
 
 def shingle_fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -119,22 +119,19 @@ def _cell_masks(cells_wanted: float, radius: int) -> list[int]:
 
 
 def _compare_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The links of pairs of tiles, thinned to stars so that a dense group never gives all its pairs."""
+    """The links of pairs of tiles, thinned to stars so that a dense group never gives all its pairs.
 
-    def thinned(links: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch(list(spanning_stars(np.concatenate(links, axis=1))), names=["a", "b"])
-
-    held, n_held = [], 0
+    The stars do not depend on the order of the tiles, so a task that is run again gives the same links.
+    """
+    held, n_fresh = [np.empty((2, 0), np.int64)], 0
     for batch in batches:
         for visitors, hosts in zip(*batch.columns):
             for links in _links_between(visitors.values.to_numpy(), hosts.values.to_numpy(), radius):
                 held.append(links)
-                n_held += links.shape[1]
-                if n_held >= _MAX_HELD_LINKS:
-                    yield thinned(held)
-                    held, n_held = [], 0
-    if held:
-        yield thinned(held)
+                n_fresh += links.shape[1]
+                if n_fresh >= _MAX_FRESH_LINKS:
+                    held, n_fresh = [spanning_stars(np.hstack(held))], 0
+    yield pa.record_batch(list(spanning_stars(np.hstack(held))), names=["a", "b"])
 
 
 def _links_between(first: np.ndarray, second: np.ndarray, radius: int) -> Iterator[np.ndarray]:

@@ -3,11 +3,13 @@
 import random
 import re
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from fleetgauge.llm import simhash_dedup
 from fleetgauge.llm.components import connected_components, spanning_stars
 from fleetgauge.llm.queries import near_copies
 from fleetgauge.llm.simhash_dedup import drop_near_copies, label_near_copies, link_fingerprints
@@ -67,6 +69,13 @@ def test_a_dense_group_gives_one_link_per_member():
     assert stars.T.tolist() == [[node, -5] for node in range(-4, 45)]
 
 
+def test_the_links_do_not_depend_on_when_a_task_thins_them(spark):
+    prints = spark.createDataFrame(zip(clustered_fingerprints(seed=1)), "fingerprint long")
+    with mock.patch.object(simhash_dedup, "_MAX_FRESH_LINKS", 3):
+        thinned_often = tuples(link_fingerprints(prints))
+    assert tuples(link_fingerprints(prints)) == thinned_often
+
+
 def test_components_of_a_sorted_chain_a_star_and_a_loop(spark):
     links = [(n, n + 1) for n in range(40)] + [(500, n) for n in range(100, 200)]
     links += [(-1, -2), (-2, -3), (-3, -1), (7, 7)]
