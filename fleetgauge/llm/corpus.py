@@ -12,7 +12,7 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 # A batch on its way to Python is held several times over outside the heap, so small ones save much memory.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_NARROW_ROWS_PER_FILE = 100_000
+_INPUT_BYTES_PER_FILE = 4 << 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,16 +29,24 @@ def on_all_cores(docs: DataFrame) -> DataFrame:
     return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather the result of a small input, which would otherwise make one tiny file per shuffle partition.
+
+    Adaptive execution does this by itself, so it is only for sessions that have turned that off.
+    """
+    spark, switches = rows.sparkSession, ("enabled", "coalescePartitions.enabled")
+    if all(spark.conf.get(f"spark.sql.adaptive.{name}") == "true" for name in switches):
+        return rows
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
+    n_files = max(spark.sparkContext.defaultParallelism, n_bytes // _INPUT_BYTES_PER_FILE)
+    return rows.repartition(n_files) if n_files < int(spark.conf.get("spark.sql.shuffle.partitions")) else rows
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, then free the shuffle files that led to them."""
     with session_settings(rows.sparkSession, SMALL_BATCHES | _FREE_SHUFFLES):
-        return materialize(rows)
-
-
-def stage_narrow(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Stage at most ``max_rows`` rows of a few numbers each, in no more files than they or the cores need."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return stage(rows.coalesce(max(cores, max_rows // _NARROW_ROWS_PER_FILE)))
+        return materialize(in_few_files(rows))
 
 
 def whole_text() -> Column:

@@ -10,7 +10,7 @@ from fleetgauge.llm.bit_votes import as_hex
 from fleetgauge.llm.bpe import encode_texts
 from fleetgauge.llm.bpe_vocabulary import load_vocabulary
 from fleetgauge.llm.class_lm import fit_class_model, score_documents
-from fleetgauge.llm.corpus import in_fold, on_all_cores, read_documents, text_bytes
+from fleetgauge.llm.corpus import in_few_files, in_fold, on_all_cores, read_documents, text_bytes
 from fleetgauge.llm.exact_dedup import label_copies
 from fleetgauge.llm.language_id import fit_language_model, identify_languages
 from fleetgauge.llm.mixing import mix_sources, tempered
@@ -22,13 +22,13 @@ MIXING_TEMPERATURE = 2.0
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of those equal to it but for white space."""
-    return label_copies(read_documents(spark, data_dir))
+    return in_few_files(label_copies(read_documents(spark, data_dir)))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its SimHash of four-word shingles, and its group at four differing bits or fewer."""
     groups = label_near_copies(on_all_cores(read_documents(spark, data_dir)))
-    return groups.withColumn("fingerprint", as_hex("fingerprint"))
+    return in_few_files(groups.withColumn("fingerprint", as_hex("fingerprint")))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +45,14 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in strings of 200 bytes that occur again, and a digest of the rest."""
     n_bytes = F.length(text_bytes()).cast("long")
-    return remove_repeats(on_all_cores(read_documents(spark, data_dir)).select("doc_id", "text")).select(
+    report = remove_repeats(on_all_cores(read_documents(spark, data_dir)).select("doc_id", "text")).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    return in_few_files(report)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +72,7 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = on_all_cores(read_documents(spark, data_dir)).select("doc_id", in_fold(5, 1).alias("held_out"), "text")
     model = fit_class_model(docs.where("NOT held_out"))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return score_documents(docs, model).select(
+    report = score_documents(docs, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
+    return in_few_files(report)

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.corpus import WHITE_SPACE, stage, whole_text
+from fleetgauge.llm.corpus import WHITE_SPACE, in_few_files, stage, whole_text
 from fleetgauge.plans.joins import join_on
 from fleetgauge.sources.table import Table
 
@@ -75,7 +75,8 @@ class TokenRollup:
             return False
         changes = stage(_summed(deltas).where(_NOT_ZERO))
         touched = join_on(self._table.read(), changes.select(*KEYS), KEYS, "left_semi")
-        self._table.upsert(_summed(touched.unionByName(changes)), notes={f"next_batch:{writer}": batch + 1})
+        updated = in_few_files(_summed(touched.unionByName(changes)))
+        self._table.upsert(updated, notes={f"next_batch:{writer}": batch + 1})
         return True
 
 
