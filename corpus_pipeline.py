@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.bpe import encode_texts
 from fleetgauge.llm.bpe_vocabulary import load_vocabulary
-from fleetgauge.llm.corpus import Carried, on_all_cores, read_documents, stage, whole_text
+from fleetgauge.llm.corpus import Carried, in_few_files, on_all_cores, read_documents, stage, whole_text
 from fleetgauge.llm.exact_dedup import drop_copies
 from fleetgauge.llm.language_id import fit_language_model, keep_identified
 from fleetgauge.llm.mixing import mix_sources, tempered
@@ -31,19 +31,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for white space, keep the longest."""
-    return drop_copies(docs)
+    return in_few_files(drop_copies(docs))
 
 
 def drop_simhash_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose fingerprints of four-word shingles link at four bits or fewer."""
-    return drop_near_copies(docs)
+    return in_few_files(drop_near_copies(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin the large sources, repeat the small ones and shuffle. The copies of a document keep its id."""
     own = Carried(docs)
     mixed = mix_sources(docs.select(*own.hidden, "doc_id", "text", "source"), tempered(MIXING_TEMPERATURE))
-    return mixed.select(own.restored)
+    return in_few_files(mixed.select(own.restored))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
