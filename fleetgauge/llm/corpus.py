@@ -83,6 +83,8 @@ class Carried:
 
     def first_rows(self, rows: DataFrame, key: str, *order: str) -> DataFrame:
         """Of the documents with one key, the first in ``order``. Their hidden columns settle a tie."""
-        others = [F.col(alias).cast("string") for alias in self.aliases.values()]
+        # Sorting by the text itself would send a second copy of it through the shuffle.
+        others = [F.col(alias).cast("string") for name, alias in self.aliases.items() if name != "text"]
+        others.append(F.xxhash64(self.aliases["text"]))
         place = F.row_number().over(Window.partitionBy(key).orderBy(*order, *others))
         return rows.withColumn("place", place).where("place = 1").drop("place")

@@ -88,10 +88,11 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Exactly one document of each group of ``label_near_copies``, one with the least id, with all its columns."""
-    leaders = _leaders(_fingerprints(docs, shingle_words), radius, tile_size).where("key = leader").select("key")
+    leaders = _leaders(_fingerprints(docs, shingle_words), radius, tile_size).where("key = leader")
     own = Carried(docs)
-    unrepeated = own.first_rows(docs.select(*own.hidden, document_key().alias("key")), "key")
-    return unrepeated.join(leaders, "key", "left_semi").select(own.restored)
+    # As text the key has the very same type on both sides, so the join reuses the shuffle of the window.
+    unrepeated = own.first_rows(docs.select(*own.hidden, document_key().cast("string").alias("key")), "key")
+    return unrepeated.join(leaders.select(F.col("key").cast("string")), "key", "left_semi").select(own.restored)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
