@@ -19,16 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.batches import bounded_slices
-from fleetgauge.llm.corpus import Carried, stage, whole_text
+from fleetgauge.llm.corpus import SMALL_BATCHES, Carried, stage, whole_text
 from fleetgauge.llm.lexicon import END, Lexicon, TokenStream, predecessors
 from fleetgauge.llm.word_classes import cluster_units
 from fleetgauge.plans.joins import join_on
+from fleetgauge.session import session_settings
 
 _SCORES = ["n_tokens", "n_known", "base_score", "score", "perplexity"]
 # Longer words stay out of the lexicon, which bounds its size in bytes as well.
 _LEXICON_WORD_BYTES = 64
-# Counting in large slices leaves fewer partial counts for Spark to add up.
-_COUNTING_SLICE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -72,7 +71,8 @@ def fit_class_model(
     lexicon = _lexicon(vocabulary, max(lexicon_words, single_words), single_words, rare_groups)
     pairs = texts.mapInArrow(partial(_count_pairs, lexicon), "left int, right int, n long")
     pairs = stage(pairs.groupBy("left", "right").agg(F.sum("n").alias("n")))
-    classes, counts = cluster_units(pairs, lexicon.n_units, n_classes, sweeps)
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        classes, counts = cluster_units(pairs, lexicon.n_units, n_classes, sweeps)
 
     tokens, types = _unit_sizes(vocabulary, lexicon)
     outcomes = np.append(np.ones(lexicon.n_single), types[lexicon.n_single :] + 1)
@@ -112,7 +112,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[TokenStream]:
-    return map(TokenStream.of, bounded_slices((batch["text"] for batch in batches), _COUNTING_SLICE_BYTES))
+    return map(TokenStream.of, bounded_slices(batch["text"] for batch in batches))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +130,10 @@ def _count_pairs(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 def _lexicon(vocabulary: DataFrame, size: int, single_words: int, rare_groups: int) -> Lexicon:
     eligible = vocabulary.where(F.octet_length("word").between(1, _LEXICON_WORD_BYTES))
-    frequent = eligible.orderBy(F.desc("n"), "word").limit(size).toArrow()
+    # Without a least count every partition would offer ``size`` words. N tokens have under sqrt(2N) distinct counts.
+    histogram = eligible.groupBy("n").count().orderBy(F.desc("n")).limit(size).toArrow()
+    least = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) >= size].max(initial=0)
+    frequent = eligible.where(F.col("n") >= int(least)).orderBy(F.desc("n"), "word").limit(size).toArrow()
     n_ends = vocabulary.where(F.col("word") == END).agg(F.zeroifnull(F.sum("n"))).first()[0]
     words = pa.array([END, *frequent["word"].to_pylist()])
     return Lexicon(words, np.append(n_ends, frequent["n"].to_numpy()), min(single_words + 1, len(words)), rare_groups)
