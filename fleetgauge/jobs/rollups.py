@@ -157,11 +157,11 @@ def roll_up_cluster_hours(
     taken = hours.notes().get("slice_writes", {})
     current = {name: _digest(writes) for name, writes in slices.partitions().items()}
     over = {name: digest for name, digest in current.items() if until_ms is None or name < hour_at(until_ms)}
-    due = [name for name, digest in over.items() if taken.get(name) != digest]
+    due = [*(name for name, digest in over.items() if taken.get(name) != digest), *(taken.keys() - current.keys())]
     if not due:
         return store
     if skip_backlog:
-        newest_ms = slices.read([max(due)]).agg(F.max("slice_ms")).first()[0] or 0
+        newest_ms = slices.read(sorted(over)[-1:]).agg(F.max("slice_ms")).first()[0] or 0
         end_ms = min(newest_ms, int(time.time() * 1000)) if until_ms is None else until_ms
         due = [name for name in due if name >= hour_at(end_ms - HOURLY_BACKLOG_MS)]
     days = {name.partition("/")[0] for name in due}

@@ -7,7 +7,7 @@ from fleetgauge.jobs.history import load_history, trim_history
 from fleetgauge.operators.applications import ApplicationSearch, count_by_state_and_type, visible_applications
 from fleetgauge.operators.history import attempt_details, merge_lifecycle
 from fleetgauge.operators.nodes import screen_senders
-from fleetgauge.operators.processes import MIB, memory_breaches, tree_memory
+from fleetgauge.operators.processes import MIB, memory_breaches, process_activity, tree_memory
 from fleetgauge.operators.queues import dominant_shares, resource_timeline, user_overview
 from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.table import Table
@@ -163,3 +163,12 @@ def test_parent_queues_and_users_add_up_their_parts(spark):
     shares = tuples(dominant_shares(events, nodes, "queue"), "queue", "dominant_share", "share_rank")
     assert shares == [("root", 0.5, 1), ("root.a", 0.2, 3), ("root.a.x", 0.2, 3), ("root.b", 0.3, 2)]
     assert tuples(user_overview(events)) == [("ann", 0, 0, 0, 0, 0, 0, 4, 0, -4, 50, 0, -50)]
+
+
+def test_a_process_is_followed_across_blocks_of_snapshots(spark):
+    def sample(snapshot, pid):
+        return {"hostname": "h", "snapshot": snapshot, "pid": pid, "ts_ms": snapshot, "cpu_ms": snapshot // 2}
+
+    samples = [sample(4094, 1), sample(4094, 2), sample(4096, 1), sample(90_000, 1), sample(90_000, 2)]
+    activity = process_activity(frame(spark, "process_samples", samples)).where("cpu_pct > 0")
+    assert tuples(activity, "snapshot", "pid", "cpu_pct") == [(4096, 1, 50), (90_000, 1, 50)]

@@ -49,6 +49,17 @@ def test_rows_that_outlive_their_sources_stay_whole_and_stragglers_are_reported(
     assert tuples(store.cluster_hourly.read(), "hour_ms", "metric_avg") == [(0, 5.5), (HOUR_MS, 9)]
 
 
+def test_an_hour_goes_with_its_last_slice_and_a_backlog_can_be_given_up(spark, tmp_path):
+    store, out = f"{tmp_path}/store", f"{tmp_path}/hours"
+    for number, hours in enumerate(([0, 5], [1, 5])):
+        replacement = post(number, 10, {str(hour * HOUR_MS): 1 for hour in hours})
+        run_collector(spark, write_tables(tmp_path / str(number), collector_posts=[replacement]), store)
+        stored = roll_up_cluster_hours(spark, store, out).cluster_hourly.read()
+        assert tuples(stored, "hour_ms") == [(hour * HOUR_MS,) for hour in hours]
+    hurried = roll_up_cluster_hours(spark, store, f"{tmp_path}/hurried", skip_backlog=True)
+    assert tuples(hurried.cluster_hourly.read(), "hour_ms") == [(5 * HOUR_MS,)]
+
+
 def test_a_reloaded_log_replaces_all_its_lines_and_rejects(spark, tmp_path):
     def load(name, **contents):
         files = [{"path": f"/{path}", "log_type": "daemon", "content": content} for path, content in contents.items()]
