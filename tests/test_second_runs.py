@@ -3,23 +3,24 @@
 from fleetgauge.functions.times import DAY_MS, HOUR_MS
 from fleetgauge.jobs.collector import import_batches, run_collector
 from fleetgauge.jobs.logs import load_log_events
+from fleetgauge.jobs.metric_store import MetricStore
 from fleetgauge.jobs.rollups import backfill_slices, expire_metrics, roll_up_cluster_hours
 from fleetgauge.operators.records import Route
 from fleetgauge.queries import NOW_MS
 from fleetgauge.queries.metrics_sql import CLUSTER_HOURLY_ROLLUP, CLUSTER_ROLLUP_BACKFILL
+from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.table import Table
 from fleetgauge.streaming.latency import expire_calls, stream_call_statistics
 from fleetgauge.streaming.records import route_table, stream_routes
-from tests.support import assert_matches_sql, batch, deliver, read_rows, tuples, write_tables
+from tests.support import assert_matches_sql, batch, deliver, tuples, write_tables
 from tests.test_metrics import post
 from tests.test_streams import call, record
 
 
 def test_rolling_up_in_two_instalments_equals_one_run(spark, data_dir, tmp_path):
-    out, rows = f"{tmp_path}/out", read_rows(data_dir, "metric_records")
-    for late in (False, True):
-        part = [row for row in rows if (row["received_ms"] >= NOW_MS - HOUR_MS) == late]
-        import_batches(spark, write_tables(tmp_path / str(late), metric_records=part), out)
+    out, batches = f"{tmp_path}/out", load_table(spark, data_dir, "metric_records")
+    for instalment in ("<", ">="):
+        MetricStore(spark, out).raw.append(batches.where(f"received_ms {instalment} {NOW_MS - HOUR_MS}"))
         backfill_slices(spark, out, out)
         store = roll_up_cluster_hours(spark, out, out)
     assert_matches_sql(store.slices.read(), data_dir, CLUSTER_ROLLUP_BACKFILL)
