@@ -23,9 +23,11 @@ class ChangeLog(Table):
     newest_by: Sequence[str] = ()
     max_writes: int = 30
 
-    def upsert(self, rows: DataFrame, stale: DataFrame | None = None, notes: Mapping | None = None) -> Table:
-        if stale is not None:
-            raise ValueError("a change log cannot remove keys")
+    def upsert(
+        self, rows: DataFrame, stale: DataFrame | None = None, notes: Mapping | None = None, based_on: int | None = None
+    ) -> Table:
+        if stale is not None or based_on is not None:
+            raise ValueError("a change log cannot remove keys or hold on to a version")
         return self.append(rows, notes=notes)
 
     def _rows(self, partitions: Partitions, schema: StructType) -> DataFrame:

@@ -11,7 +11,7 @@ time.
 """
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -55,7 +55,11 @@ class Table:
     max_writes: int = 100
 
     def exists(self) -> bool:
-        return self._current()["number"] > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of changes that were published so far."""
+        return self._current()["number"]
 
     def notes(self) -> dict:
         """Progress marks that writers saved together with their rows."""
@@ -100,7 +104,12 @@ class Table:
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None, batch: Batch | None = None) -> "Table":
         """Make ``rows`` the whole table, as of the micro-batch ``batch`` if a stream keeps it."""
-        return self._publish(self._current(), self._write(self._dealt(rows)), rows.schema, _with_batch(notes, batch))
+        return self.draft(rows, _with_batch(notes, batch))()
+
+    def draft(self, rows: DataFrame, notes: Mapping | None = None) -> Callable[[], "Table"]:
+        """Write ``rows`` out of the readers' sight. Calling the result makes them the whole table."""
+        version, written = self._current(), self._write(self._dealt(rows))
+        return lambda: self._publish(version, written, rows.schema, notes)
 
     def clear(self) -> "Table":
         """Make the table empty."""
@@ -131,12 +140,17 @@ class Table:
         """Add only rows with new keys, so that the first arrival stays."""
         return self.append(self.unseen(rows))
 
-    def upsert(self, rows: DataFrame, stale: DataFrame | None = None, notes: Mapping | None = None) -> "Table":
+    def upsert(
+        self, rows: DataFrame, stale: DataFrame | None = None, notes: Mapping | None = None, based_on: int | None = None
+    ) -> "Table":
         """Add ``rows`` in place of the stored rows with the same keys, rewriting only the files that hold those.
 
-        Stored rows whose keys are in ``stale`` go as well, from the partitions that ``stale`` falls in.
+        Stored rows whose keys are in ``stale`` go as well, from the partitions that ``stale`` falls in. Rows that were
+        computed from the table name the ``version`` they are ``based_on``; a newer one raises ``FileExistsError``.
         """
         version, schema = self._current(), rows.schema
+        if based_on not in (None, version["number"]):
+            raise FileExistsError(f"{self.path} has changed since version {based_on}")
         stored, written = version["partitions"], self._write(self._dealt(rows))
         touched = stored.keys() & written.keys()
         if stale is not None and stored:

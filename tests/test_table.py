@@ -39,6 +39,19 @@ def test_an_upsert_of_new_keys_rewrites_nothing(table, rows):
     assert (table.read().count(), table.unused_data()) == (2, [])
 
 
+def test_an_upsert_based_on_an_older_version_is_refused(table, rows):
+    table.upsert(rows(("a", 1, 1)), based_on=0)
+    with pytest.raises(FileExistsError):
+        table.upsert(rows(("a", 1, 2)), based_on=0)
+    assert (tuples(table.read()), table.version()) == ([("a", 1, 1)], 1)
+
+
+def test_a_draft_is_unseen_until_it_is_published(table, rows):
+    publish = table.append(rows(("a", 1, 1))).draft(rows(("b", 1, 2)))
+    assert tuples(table.read()) == [("a", 1, 1)]
+    assert tuples(publish().read()) == [("b", 1, 2)]
+
+
 def test_stale_keys_go_even_if_nothing_replaces_them(table, rows):
     table.upsert(rows(("a", 1, 1), ("a", DAY_MS, 2))).upsert(rows(), stale=rows(("a", DAY_MS, 0)))
     assert tuples(table.read()) == [("a", 1, 1)]
