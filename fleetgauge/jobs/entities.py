@@ -95,14 +95,20 @@ class EntityStore:
         return EntityTables(entities, *parts)
 
     def rebuild(self, puts: DataFrame) -> None:
-        """Make the tables what the whole put log gives. The entities come last, so they mark a complete store."""
+        """Make the tables what the whole put log gives.
+
+        All are written side by side before any is published, so a failed write leaves the store as it was. The
+        entities are published last, and so mark a complete store.
+        """
         tables = apply_puts(puts)
-        side_by_side(
+        drafts = side_by_side(
             self.spark,
-            *self._part_writes(Table.replace, tables),
-            lambda: self.rejects.replace(rejected_puts(puts, tables.entities)),
+            *self._part_writes(Table.draft, tables),
+            lambda: self.rejects.draft(rejected_puts(puts, tables.entities)),
+            lambda: self.entities.draft(tables.entities),
         )
-        self.entities.replace(tables.entities)
+        for publish in drafts:
+            publish()
 
     def merge(self, puts: DataFrame, batch: Batch | None = None) -> None:
         """Apply further puts to the tables.
@@ -124,7 +130,7 @@ class EntityStore:
         )
         self.entities.append(tables.entities.where(F.col("created_seq") != ALREADY_STORED), batch)
 
-    def _part_writes(self, write: Callable[[Table, DataFrame], Table], tables: EntityTables) -> list[Callable]:
+    def _part_writes(self, write: Callable[[Table, DataFrame], object], tables: EntityTables) -> list[Callable]:
         relations = join_on(tables.relations, tables.entities.select(*ENTITY, "start_ms"), ENTITY).select(
             *RELATION_KEY, F.least("start_ms", "related_start_ms").alias("oldest_start_ms")
         )
