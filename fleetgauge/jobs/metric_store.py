@@ -46,7 +46,7 @@ class MetricStore:
         self.points = dated("metric_points", _POINTS, SERIES, hourly("ts_ms"), MinuteTable, order=["ts_ms"])
         self.host_hourly = dated("host_hourly", _HOST_HOURS, SERIES, hourly("hour_ms"), rebalance=True)
         # The batches behind each host hour are rows of their own: nothing bounds how many an hour has.
-        self.host_detail = dated("host_hourly_detail", _HOST_DETAIL, SERIES, hourly("hour_ms"))
+        self.host_detail = dated("host_hourly_detail", _HOST_DETAIL, SERIES, hourly("hour_ms"), rebalance=True)
         self.cluster_hourly = dated("cluster_hourly", _CLUSTER_HOURS, CLUSTER_SERIES, ByDate("hour_ms"), rebalance=True)
         self.rejects = Table(spark, f"{folder}/metric_rejects", _REJECTS, ["post_id"], layout=ByDate("received_ms"))
         # Samples that a rollup had to leave out, with the reason.

@@ -120,10 +120,10 @@ def save_host_hours(
     store: MetricStore, batches: DataFrame, stale: DataFrame | None = None, notes: dict | None = None
 ) -> None:
     """Upsert the per-batch detail, then the host hours from it. The batches cover whole hours, or all of ``stale``."""
-    hour = period_start("received_ms", HOUR_MS)
-    store.host_detail.upsert(summarize_batches(batches).withColumn("hour_ms", hour), stale)
+    before, hour = store.host_detail.partitions(), period_start("received_ms", HOUR_MS)
+    after = store.host_detail.upsert(summarize_batches(batches).withColumn("hour_ms", hour), stale).partitions()
     if stale is None:
-        detail = store.host_detail.read_near(batches.select(hour.alias("hour_ms")))
+        detail = store.host_detail.read(name for name, writes in after.items() if writes != before.get(name))
     else:
         detail = join_on(store.host_detail.read_near(stale), stale, store.host_hourly.keys, "left_semi")
     store.host_hourly.upsert(host_hourly(detail), stale, notes)
