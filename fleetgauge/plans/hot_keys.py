@@ -10,6 +10,8 @@ from fleetgauge.plans.staging import materialize
 
 # A group of this many rows is a small job for one task.
 MAX_ROWS_IN_TASK = 50_000
+# Up to this many oversized keys are sent to every task; more are staged and joined.
+MAX_BROADCAST_KEYS = 10_000
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -24,8 +26,12 @@ def by_group_size(
     """
     size = F.count("*") if weight is None else F.sum(weight)
     oversized = rows.groupBy(*keys).agg(size.alias("_size")).where(F.col("_size") > max_rows).select(*keys)
-    if oversized.isEmpty():
+    some = oversized.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if not len(some):
         return small(rows)
-    oversized = materialize(oversized)
+    if len(some) <= MAX_BROADCAST_KEYS:
+        oversized = F.broadcast(rows.sparkSession.createDataFrame(some, oversized.schema))
+    else:
+        oversized = materialize(oversized)
     ordinary, hot = (join_on(rows, oversized, keys, how) for how in ("left_anti", "left_semi"))
     return small(ordinary).unionByName(large(hot))

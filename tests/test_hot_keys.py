@@ -13,6 +13,7 @@ from fleetgauge.operators.process_trees import container_trees
 from fleetgauge.operators.records import ALL_TAGS, flatten_records
 from fleetgauge.operators.rollups import cluster_slices, custom_rollup, median_deviation
 from fleetgauge.operators.samples import unique_samples
+from fleetgauge.plans import hot_keys
 from fleetgauge.queries import hosts_sql, metrics_sql, statistics_sql
 from fleetgauge.sources.inputs import load_table
 from tests import brute_force
@@ -21,6 +22,18 @@ from tests.support import arrow_table, assert_matches_sql, assert_rows, read_row
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
+@pytest.mark.parametrize("max_broadcast_keys", [1, 2])
+def test_oversized_groups_are_found_however_many_they_are(spark, monkeypatch, max_broadcast_keys):
+    def marked(is_large):
+        return lambda rows: rows.withColumn("is_large", F.lit(is_large))
+
+    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    keys = [None, None, "a", "a", "a", "b"]
+    rows = spark.createDataFrame(zip(keys), "key string")
+    found = hot_keys.by_group_size(rows, ["key"], 1, marked(False), marked(True))
+    assert_rows(found, [(key, key != "b") for key in keys])
+
+
 def test_slices_of_hot_series(spark, awkward_dir):
     slices = cluster_slices(load_table(spark, awkward_dir, "metric_records"), max_batches_in_task=3)
     assert_matches_sql(slices, awkward_dir, metrics_sql.CLUSTER_ROLLUP_BACKFILL)
