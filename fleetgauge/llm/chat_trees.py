@@ -2,15 +2,17 @@
 
 Spark sorts the conversations by their sequence of turns. That is the depth-first order of the whole forest, so a
 task only walks its range with the current branch in hand. A prompt that opens a third of all conversations is
-spread over many ranges and trees, each of which holds it once.
+spread over many ranges and trees, each of which holds it once. A conversation that is too large for one row is cut
+into parts, which are formatted side by side.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import islice, takewhile
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,7 +20,10 @@ from pyspark.sql.types import StructType
 from fleetgauge.llm.bpe_transducer import PACKED, Decoder, Encoder
 from fleetgauge.llm.bpe_vocabulary import Vocabulary
 from fleetgauge.llm.chat_template import TURN_END, TURN_START, escape, parse_turns, role_line, unescape
-from fleetgauge.llm.corpus import whole_text
+from fleetgauge.llm.corpus import stage, whole_text
+from fleetgauge.plans.hot_keys import by_group_size
+from fleetgauge.plans.joins import join_on
+from fleetgauge.plans.running import Total, running
 
 TREES = """
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
@@ -27,9 +32,12 @@ TREES = """
 """
 CONVERSATIONS = """
     conv_id long, formatted string, turns array<struct<role: string, text: string>>, loss_texts array<string>,
-    n_tokens long
+    n_tokens long, position_offset long
 """
-_ROWS_AT_ONCE = 64
+MAX_BYTES = 1 << 20
+_FRAME_BYTES = len(f"{TURN_START}\n{TURN_END}\n")
+_BYTES_AT_ONCE = 1 << 20
+_ELEMENTS_AT_ONCE = 1 << 17
 
 Turn = tuple[str, str]
 # The token ids of a turn and its loss mask.
@@ -42,6 +50,7 @@ def build_prefix_trees(
     max_tokens: int = 16_384,
     max_members: int = 4096,
     trained_role: str = "assistant",
+    max_bytes: int = MAX_BYTES,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training sequences, one row per tree.
 
@@ -50,39 +59,27 @@ def build_prefix_trees(
     token attends to its node's ``ancestors``, which are half-open intervals of tokens, and to its own node up to
     itself. ``members`` names the last node of each conversation.
 
-    A tree is closed at ``max_tokens`` or ``max_members`` and the next repeats the shared turns; a longer
-    conversation is never cut. Like a document, one conversation must fit in memory. A null role or text is empty,
-    and rows without ``conv_id`` are one conversation. Rows go by turn, nulls first, then by role and text; a
-    repeated row is a repeated turn. Other columns are ignored.
-    """
-    vocabulary = vocabulary.with_specials(TURN_START, TURN_END)
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    with_path = conversations.withColumn("path", F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"])))
-    ordered = with_path.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
+    A tree is closed at ``max_tokens`` or ``max_members`` and the next repeats the shared turns; neither cuts a
+    conversation. Only one of over ``max_bytes`` is cut, between turns, into unbranched trees marked ``is_part``.
+    The earlier parts hold ``position_offset`` tokens, which all count as ancestors: add that number to the position
+    ids. It is 0 for every other tree. Like a document, one turn must fit in memory.
 
-    def grow(rows: Iterator[dict]) -> Iterator[dict]:
-        tokenize, tree = _TurnTokenizer(vocabulary, trained_role), _Tree()
-        for row in rows:
-            said = [(turn["role"], turn["text"]) for turn in row["turns"]]
-            shared = tree.shared_turns(said)
-            fresh = list(map(tokenize, said[shared:]))
-            too_long = fresh and tree.size + sum(len(ids) for ids, _ in fresh) > max_tokens
-            if tree.members and (not shared or too_long or len(tree.members) >= max_members):
-                yield tree.as_row()
-                tree, fresh = _Tree(), tree.branch_tokens(shared) + fresh
-            tree.add(row["conv_id"], said, fresh)
-        if tree.members:
-            yield tree.as_row()
-
-    return _map_rows(ordered, grow, TREES)
+    A null role or text is empty, and rows without ``conv_id`` are one conversation. Rows go by turn, nulls first,
+    then by role and text; a repeated row is a repeated turn. Other columns are ignored.
+    """
+    tokenizer = partial(_TurnTokenizer, vocabulary.with_specials(TURN_START, TURN_END), trained_role)
+    role = F.coalesce("role", F.lit("")).alias("role")
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", role, whole_text().alias("text"))
+    merged = partial(_merged_trees, tokenizer, max_tokens, max_members)
+    chained = partial(_chained_parts, tokenizer, max_bytes)
+    return by_group_size(rows, ["conv_id"], max_bytes, merged, chained, _turn_bytes())
 
 
 def read_back(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Rebuild each conversation from the tokens that its last token attends to, placed at their position ids.
 
     Gives ``conv_id``, the ``formatted`` text, its ``turns``, the unescaped ``loss_texts`` under the mask, and
-    ``n_tokens``.
+    ``n_tokens``. A conversation that was cut has one row per part, which ``position_offset`` puts in order.
     """
     vocabulary = vocabulary.with_specials(TURN_START, TURN_END)
 
@@ -103,9 +100,69 @@ def read_back(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                     "turns": parse_turns(formatted),
                     "loss_texts": [unescape(decode(ids[branch[start:end]])) for start, end in trained],
                     "n_tokens": len(branch),
+                    "position_offset": tree["position_offset"],
                 }
 
-    return _map_rows(trees.select(*StructType.fromDDL(TREES).names), unfold, CONVERSATIONS)
+    columns = [*StructType.fromDDL(TREES).names, "position_offset"]
+    return _map_rows(trees.select(columns), unfold, CONVERSATIONS, "formatted")
+
+
+def _turn_bytes() -> Column:
+    return F.octet_length("role").cast("long") + F.octet_length("text") + _FRAME_BYTES
+
+
+def _gathered(turns: DataFrame, *keys: str) -> DataFrame:
+    return turns.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+
+
+def _merged_trees(tokenizer: Callable, max_tokens: int, max_members: int, turns: DataFrame) -> DataFrame:
+    """The trees of conversations that each fit in a row."""
+    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
+    with_path = _gathered(turns, "conv_id").withColumn("path", path)
+    ordered = with_path.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
+
+    def grow(rows: Iterator[dict]) -> Iterator[dict]:
+        tokenize, tree = tokenizer(), _Tree()
+        for row in rows:
+            said = [(turn["role"], turn["text"]) for turn in row["turns"]]
+            shared = tree.shared_turns(said)
+            fresh = list(map(tokenize, said[shared:]))
+            too_long = fresh and tree.size + sum(len(ids) for ids, _ in fresh) > max_tokens
+            if tree.members and (not shared or too_long or len(tree.members) >= max_members):
+                yield tree.as_row()
+                tree, fresh = _Tree(), tree.branch_tokens(shared) + fresh
+            tree.add(row["conv_id"], said, fresh)
+        if tree.members:
+            yield tree.as_row()
+
+    trees = _map_rows(ordered, grow, TREES, "token_ids")
+    return trees.withColumns({"position_offset": F.lit(0).cast("long"), "is_part": F.lit(False)})
+
+
+def _chained_parts(tokenizer: Callable, max_bytes: int, turns: DataFrame) -> DataFrame:
+    """Unbranched trees of about ``max_bytes`` each. Running totals over ranges of turns place bytes, then tokens."""
+
+    def grow(rows: Iterator[dict]) -> Iterator[dict]:
+        tokenize = tokenizer()
+        for row in rows:
+            tree, said = _Tree(), [(turn["role"], turn["text"]) for turn in row["turns"]]
+            tree.add(row["conv_id"], said, list(map(tokenize, said)))
+            yield {**tree.as_row(), "conv_id": row["conv_id"], "part": row["part"]}
+
+    # The row numbers let a range end among equal rows. Staging fixes them, whatever tasks are run again.
+    numbered, key = stage(turns.withColumn("row_no", F.monotonically_increasing_id())), ["conv_id", "part"]
+    bytes_before = Total(_turn_bytes(), inclusive=False)
+    placed = running(numbered, ["conv_id"], ["turn", "role", "text", "row_no"], bytes_before=bytes_before)
+    cut = placed.withColumn("part", F.floor(F.zeroifnull("bytes_before") / max_bytes))
+    parts = _map_rows(_gathered(cut, *key), grow, f"{TREES}, conv_id long, part long", "token_ids")
+    parts = stage(parts.withColumn("n_tokens", F.size("token_ids")))
+    tokens_before = Total("n_tokens", inclusive=False)
+    offsets = running(parts.select(*key, "n_tokens"), ["conv_id"], ["part"], tokens_before=tokens_before)
+    return join_on(parts, offsets.drop("n_tokens"), key).select(
+        *StructType.fromDDL(TREES).names,
+        F.zeroifnull("tokens_before").alias("position_offset"),
+        F.lit(True).alias("is_part"),
+    )
 
 
 class _TurnTokenizer:
@@ -170,14 +227,28 @@ class _Tree:
         self.size += length
 
 
-def _map_rows(rows: DataFrame, function, fields: str) -> DataFrame:
-    """Stream each partition through a function of rows, with only a few of them as Python objects at a time."""
+def _map_rows(rows: DataFrame, function: Callable, fields: str, longest: str) -> DataFrame:
+    """Stream each partition through a function of rows, with only a few of them as Python objects at a time.
+
+    The larger the rows, the fewer. A result is measured by its ``longest`` field.
+    """
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
+    def inputs(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            step = max(1, len(batch) * _BYTES_AT_ONCE // max(1, batch.nbytes))
+            for start in range(0, len(batch), step):
+                yield from batch.slice(start, step).to_pylist()
+
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
-        results = function(row for part in parts for row in part.to_pylist())
-        while done := list(islice(results, _ROWS_AT_ONCE)):
+        done, size = [], 0
+        for result in function(inputs(batches)):
+            done.append(result)
+            size += len(result[longest])
+            if size >= _ELEMENTS_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(done, schema)
+                done, size = [], 0
+        if done:
             yield pa.RecordBatch.from_pylist(done, schema)
 
     return rows.mapInArrow(apply, fields)

@@ -94,5 +94,25 @@ def test_odd_rows_come_back_as_they_went_in(spark, vocabulary):
     assert all(row.formatted.count("<|") == 2 * len(row.turns) for row in found)
 
 
+def test_the_parts_of_a_giant_conversation_add_up_to_the_uncut_one(spark, many_partitions, vocabulary):
+    giant = [(7, turn, ["user", "assistant"][turn % 2], prose(turn, 8, "dd")) for turn in range(200)]
+    giant += [(7, 100, "assistant", prose("long", 2000)), (7, None, None, None), (7, 5, "user", TURN_END)]
+    turns = spark.createDataFrame([*giant, *[(None, 0, "assistant", "again")] * 300, (1, 0, "user", "hi")], TURNS)
+    uncut = {tree.members[0].conv_id: tree for tree in build_prefix_trees(turns, vocabulary).collect()}
+    cut = build_prefix_trees(with_clashing_columns(turns, "part"), vocabulary, max_bytes=2000)
+    trees, found = cut.orderBy("position_offset").collect(), read_back(cut, vocabulary).collect()
+
+    assert [tree for tree in trees if not tree.is_part] == [uncut[1]]
+    for conv_id in (7, None):
+        parts = [tree for tree in trees if tree.members[0].conv_id == conv_id]
+        assert len(parts) > 5 and max(len(part.nodes) for part in parts) < 60
+        assert [token for part in parts for token in part.token_ids] == uncut[conv_id].token_ids
+        assert [flag for part in parts for flag in part.loss_mask] == uncut[conv_id].loss_mask
+        assert [part.position_offset + at for part in parts for at in part.position_ids] == uncut[conv_id].position_ids
+    assert {(row.conv_id, row.position_offset, len(row.turns)) for row in found} == {
+        (tree.members[0].conv_id, tree.position_offset, len(tree.nodes)) for tree in trees
+    }
+
+
 def test_no_conversations_give_no_trees(spark, vocabulary):
     assert read_back(build_prefix_trees(turn_rows(spark, {}), vocabulary), vocabulary).isEmpty()
