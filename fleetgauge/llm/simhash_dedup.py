@@ -5,15 +5,16 @@ and bit count in numpy, unless their population counts differ by more than the r
 count by r at most.
 
 Population counts alone spare under half of all pairs. So that the work stays within reach of a cluster, the tiles
-are laid out in cells. Of ``radius + 1`` disjoint runs of bits, two linked fingerprints agree on at least one, and a
-cell holds the fingerprints with one value in one run. The runs get longer as the corpus grows; a small corpus is a
-single cell. The links are the same for every layout.
+are laid out in cells. Of ``radius + k`` blocks of bits, two linked fingerprints agree on at least k. Each choice of k
+blocks gives a mask, and a cell holds the fingerprints with one value under one mask. The masks get wider and k rises
+as the corpus grows, so a cell stays a few tiles large; a small corpus is a single cell. The links are the same for
+every layout.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fleetgauge.llm.batches import per_value
-from fleetgauge.llm.bit_votes import block_masks, majority_bits, mask_array
+from fleetgauge.llm.bit_votes import BITS, block_masks, majority_bits, mask_array
 from fleetgauge.llm.components import connected_components, spanning_stars
 from fleetgauge.llm.corpus import Carried, document_key, stage, text_bytes
 from fleetgauge.llm.tiles import Tiles
@@ -55,13 +56,13 @@ def shingle_fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
 
 def link_fingerprints(distinct: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE) -> DataFrame:
     """Links ``a``, ``b`` that connect the values of ``fingerprint`` just as all pairs within the radius would."""
-    masks = _cell_masks(distinct.count() / (tile_size * _TILES_PER_CELL), radius)
-    placed = distinct.select("fingerprint", F.posexplode(mask_array(masks)).alias("run", "mask")).withColumns(
+    masks = cell_masks(distinct.count() / (tile_size * _TILES_PER_CELL), radius)
+    placed = distinct.select("fingerprint", F.posexplode(mask_array(masks)).alias("layer", "mask")).withColumns(
         {"cell": F.col("fingerprint").bitwiseAND(F.col("mask")), "population": F.bit_count("fingerprint")}
     )
-    tiles = Tiles.cut(placed, ["run", "cell", "population"], F.col("fingerprint"), tile_size)
+    tiles = Tiles.cut(placed, ["layer", "cell", "population"], F.col("fingerprint"), tile_size)
     visitors = tiles.rows.select(
-        "run",
+        "layer",
         "cell",
         F.struct("population", "slot").alias("home"),
         F.col("items").alias("visitors"),
@@ -109,12 +110,25 @@ def _leaders(prints: DataFrame, radius: int, tile_size: int) -> DataFrame:
     return everyone.withColumn("leader", F.coalesce("leader", "key"))
 
 
-def _cell_masks(cells_wanted: float, radius: int) -> list[int]:
-    """One mask per run of bits. With no more cells than runs, one cell for everything is cheaper."""
-    if cells_wanted <= radius + 1:
+def cell_masks(cells_wanted: float, radius: int) -> list[int]:
+    """Masks such that two fingerprints within the radius agree under one, chosen for the least work.
+
+    Every mask takes a copy of each fingerprint, and a mask too narrow for the cells wanted makes them larger.
+    """
+
+    def work(agreeing: int) -> float:
+        n_cells = 2 ** (BITS * agreeing // (radius + agreeing))
+        return math.comb(radius + agreeing, agreeing) * max(1, cells_wanted / n_cells)
+
+    agreeing = min(range(1, BITS - radius + 1), key=work, default=0)
+    if not agreeing or cells_wanted <= work(agreeing):
         return [0]
-    run_bits = math.ceil(math.log2(cells_wanted))
-    return [block & ~(block << run_bits) for block in block_masks(radius + 1)]
+    width, choices = math.ceil(math.log2(cells_wanted)), combinations(block_masks(radius + agreeing), agreeing)
+    return sorted({_lowest_bits(sum(blocks), width) for blocks in choices})
+
+
+def _lowest_bits(mask: int, count: int) -> int:
+    return sum([1 << bit for bit in range(BITS) if mask >> bit & 1][:count])
 
 
 def _compare_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

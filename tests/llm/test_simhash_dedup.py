@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 from fleetgauge.llm import simhash_dedup
 from fleetgauge.llm.components import connected_components, spanning_stars
 from fleetgauge.llm.queries import near_copies
-from fleetgauge.llm.simhash_dedup import drop_near_copies, label_near_copies, link_fingerprints
+from fleetgauge.llm.simhash_dedup import cell_masks, drop_near_copies, label_near_copies, link_fingerprints
 from tests.llm.documents import assert_working_names_survive, documents, nulls_last, odd_rows, with_clashing_columns
 from tests.support import assert_rows, read_rows, tuples
 
@@ -64,6 +64,21 @@ def test_every_layout_of_tiles_finds_the_same_groups(spark, many_partitions, rad
     assert groups_of(tuples(links)) == groups_of(near_pairs(prints, radius))
 
 
+@pytest.mark.parametrize("cells_wanted", [0, 5, 6, 1e3, 1e5, 4e6, 1e8])
+def test_cells_stay_small_and_no_four_flipped_bits_escape_them(cells_wanted):
+    masks = cell_masks(cells_wanted, radius=4)
+    flips = np.fromiter(map(sum, combinations([1 << bit for bit in range(64)], 4)), np.uint64)
+    assert np.any([flips & np.uint64(mask) == 0 for mask in masks], axis=0).all()
+    assert len(masks) <= 35 and all(cells_wanted / 2 ** mask.bit_count() <= 5 for mask in masks)
+
+
+def test_the_layout_of_a_huge_corpus_finds_the_same_groups(spark):
+    prints = clustered_fingerprints(seed=3)
+    with mock.patch.object(simhash_dedup, "cell_masks", return_value=cell_masks(4e6, radius=4)):
+        links = link_fingerprints(spark.createDataFrame(zip(prints), "fingerprint long"))
+    assert groups_of(tuples(links)) == groups_of(near_pairs(prints, 4))
+
+
 def test_a_dense_group_gives_one_link_per_member():
     stars = spanning_stars(np.array(list(combinations(range(-5, 45), 2))).T)
     assert stars.T.tolist() == [[node, -5] for node in range(-4, 45)]
