@@ -66,9 +66,9 @@ class TokenRollup:
         """Add the deltas to the totals, unless the batch was committed before. Returns whether it was new.
 
         Skipping a number raises ``ValueError``, since the skipped batch would later pass for a replay. Writers take
-        turns: of two commits at the same moment one fails, and can be tried again.
+        turns: of two commits that overlap in time one raises ``FileExistsError``, and can be tried again.
         """
-        expected = self.next_batch(writer)
+        version, expected = self._table.version(), self.next_batch(writer)
         if not 0 <= batch <= expected:
             raise ValueError(f"{writer} sent batch {batch}, but {expected} is next")
         if batch < expected:
@@ -76,7 +76,7 @@ class TokenRollup:
         changes = stage(_summed(deltas).where(_NOT_ZERO))
         touched = join_on(self._table.read(), changes.select(*KEYS), KEYS, "left_semi")
         updated = in_few_files(_summed(touched.unionByName(changes)))
-        self._table.upsert(updated, notes={f"next_batch:{writer}": batch + 1})
+        self._table.upsert(updated, notes={f"next_batch:{writer}": batch + 1}, based_on=version)
         return True
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from fleetgauge.llm import token_rollups
 from fleetgauge.llm.bpe import token_count
 from fleetgauge.llm.token_rollups import TokenRollup, count_tokens, deletes, inserts, revisions, word_count
 from tests.llm.documents import documents, odd_rows, with_clashing_columns
@@ -63,6 +64,20 @@ def test_a_commit_that_dies_leaves_no_trace_and_can_be_repeated(rollup, counts):
     assert rollup.commit(deltas, "loader", 1) and tuples(rollup.totals(), "n_tokens") == [(20,)]
 
 
+def test_a_batch_counts_once_if_its_retry_overtakes_it(rollup, counts, monkeypatch):
+    def overtaken(changes):
+        monkeypatch.undo()
+        assert rollup.commit(deltas, "loader", 0)
+        return changes
+
+    deltas = inserts(counts(("web", "en", "v1", 10)))
+    monkeypatch.setattr(token_rollups, "stage", overtaken)
+    with pytest.raises(FileExistsError):
+        rollup.commit(deltas, "loader", 0)
+    assert not rollup.commit(deltas, "loader", 0)
+    assert tuples(rollup.totals()) == [("web", "en", "v1", 1, 10)]
+
+
 def test_an_empty_batch_only_moves_the_mark(spark, rollup):
     assert rollup.totals().isEmpty()
     assert rollup.commit(inserts(count_tokens(documents(spark, []), {"words": word_count()})), "loader", 0)
