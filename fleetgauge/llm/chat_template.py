@@ -10,7 +10,8 @@ from urllib.parse import quote, unquote
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 
-_TURN = re.compile(f"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
+_ESCAPED_TEXT = r"[^<]*(?:<(?!\|)[^<]*)*"
+_TURN = re.compile(f"{re.escape(TURN_START)}([^\n]*)\n({_ESCAPED_TEXT}){re.escape(TURN_END)}\n")
 
 
 def escape(text: str) -> str:

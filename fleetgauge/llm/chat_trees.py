@@ -7,7 +7,7 @@ into parts, which are formatted side by side.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import takewhile
 
 import numpy as np
@@ -38,6 +38,7 @@ MAX_BYTES = 1 << 20
 _FRAME_BYTES = len(f"{TURN_START}\n{TURN_END}\n")
 _BYTES_AT_ONCE = 1 << 20
 _ELEMENTS_AT_ONCE = 1 << 17
+_ROLES_REMEMBERED = 16
 
 Turn = tuple[str, str]
 # The token ids of a turn and its loss mask.
@@ -170,15 +171,20 @@ class _TurnTokenizer:
 
     def __init__(self, vocabulary: Vocabulary, trained_role: str):
         self._encoder, self._trained_role = Encoder(vocabulary, specials=False), trained_role
-        self._start, self._end = vocabulary.specials[TURN_START], vocabulary.specials[TURN_END]
+        start, end = vocabulary.specials[TURN_START], vocabulary.specials[TURN_END]
+        self._head = lru_cache(_ROLES_REMEMBERED)(lambda role: np.insert(self._encode(role_line(role)), 0, start))
+        self._tail = np.insert(self._encode("\n"), 0, end)
 
     def __call__(self, turn: Turn) -> Tokens:
         role, text = turn
-        head, body, tail = (
-            np.frombuffer(self._encoder.encode(part), PACKED) for part in (role_line(role), escape(text), "\n")
-        )
-        ids = np.concatenate([[self._start], head, body, [self._end], tail]).astype(np.int32)
-        return ids, np.repeat([False, role == self._trained_role, False], [1 + len(head), len(body), 1 + len(tail)])
+        head = self._head(role)
+        ids = np.concatenate([head, self._encode(escape(text)), self._tail])
+        mask = np.zeros(len(ids), bool)
+        mask[len(head) : -len(self._tail)] = role == self._trained_role
+        return ids, mask
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(self._encoder.encode(text), PACKED).astype(np.int32)
 
 
 class _Tree:
@@ -232,13 +238,14 @@ def _map_rows(rows: DataFrame, function: Callable, fields: str, longest: str) ->
 
     The larger the rows, the fewer. A result is measured by its ``longest`` field.
     """
-    schema = to_arrow_schema(StructType.fromDDL(fields))
+    names, schema = rows.columns, to_arrow_schema(StructType.fromDDL(fields))
 
     def inputs(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             step = max(1, len(batch) * _BYTES_AT_ONCE // max(1, batch.nbytes))
             for start in range(0, len(batch), step):
-                yield from batch.slice(start, step).to_pylist()
+                columns = map(_python_values, batch.slice(start, step).columns)
+                yield from (dict(zip(names, values)) for values in zip(*columns))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, size = [], 0
@@ -252,3 +259,10 @@ def _map_rows(rows: DataFrame, function: Callable, fields: str, longest: str) ->
             yield pa.RecordBatch.from_pylist(done, schema)
 
     return rows.mapInArrow(apply, fields)
+
+
+def _python_values(column: pa.Array) -> list:
+    """Lists of numbers or flags become numpy arrays, which spares a Python object per token."""
+    if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
+        return np.split(column.flatten().to_numpy(zero_copy_only=False), np.cumsum(column.value_lengths())[:-1])
+    return column.to_pylist()

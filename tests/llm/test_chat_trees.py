@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fleetgauge.llm.chat_template import TURN_END, TURN_START, escape, unescape
+from fleetgauge.llm.chat_template import TURN_END, TURN_START, escape, parse_turns, role_line, unescape
 from fleetgauge.llm.chat_trees import build_prefix_trees, read_back
 from tests.llm.documents import prose, with_clashing_columns
 
@@ -32,6 +32,12 @@ def test_escaping_is_reversible_and_leaves_no_control_string(text):
     assert unescape(escape(text)) == text and "<|" not in escape(text)
 
 
+@given(st.lists(st.tuples(st.text(alphabet="<|%a\n"), st.text(alphabet="<|\\>a\n"))))
+def test_formatted_turns_parse_back(turns):
+    formatted = "".join(f"{TURN_START}{role_line(role)}{escape(text)}{TURN_END}\n" for role, text in turns)
+    assert parse_turns(formatted) == turns
+
+
 def test_shared_turns_are_emitted_once_in_depth_first_order(spark, vocabulary):
     conversations = branching_conversations(60)
     trees = build_prefix_trees(turn_rows(spark, conversations), vocabulary).collect()
