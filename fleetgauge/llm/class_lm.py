@@ -5,7 +5,7 @@ its class. Emissions are smoothed by adding a constant to every count, with one
 words. Transitions are smoothed towards the classes' overall frequencies. So every text has a finite score.
 
 The vocabulary grows with the corpus and stays a table. Tasks hold only its most frequent words, and the other
-tokens get their exact counts from a join.
+tokens get their exact counts and their units from a join.
 """
 
 import math
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.batches import bounded_slices
 from fleetgauge.llm.corpus import SMALL_BATCHES, Carried, stage, whole_text
-from fleetgauge.llm.lexicon import END, Lexicon, TokenStream, predecessors
+from fleetgauge.llm.lexicon import END, Lexicon, TokenStream, ending_groups, pack, predecessors, unpack
 from fleetgauge.llm.word_classes import cluster_units
 from fleetgauge.plans.joins import join_on
 from fleetgauge.session import session_settings
@@ -28,13 +28,14 @@ from fleetgauge.session import session_settings
 _SCORES = ["n_tokens", "n_known", "base_score", "score", "perplexity"]
 # Longer words stay out of the lexicon, which bounds its size in bytes as well.
 _LEXICON_WORD_BYTES = 64
+_RARE = "rare array<struct<at: int, word: string>>"
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` has the count ``n`` of every ``word``: ``n_tokens`` in all, of ``n_types`` distinct words.
+    """``vocabulary`` has the count ``n`` and ``rank`` of every ``word``: ``n_tokens`` in all, of ``n_types`` words.
 
-    ``classes`` gives the class of each unit of the lexicon, ``transitions`` the probability of each class after
+    ``classes`` gives the class of each unit of the clustering, ``transitions`` the probability of each class after
     each other, and ``masses`` the smoothed number of tokens in each class.
     """
 
@@ -51,7 +52,7 @@ class ClassModel:
 def fit_class_model(
     docs: DataFrame,
     n_classes: int = 64,
-    single_words: int = 2048,
+    least_count: int = 2,
     rare_groups: int = 2048,
     sweeps: int = 5,
     smoothing: float = 0.5,
@@ -59,27 +60,34 @@ def fit_class_model(
 ) -> ClassModel:
     """Count every token and every pair of neighbours in ``docs``, and cluster the words by exchange.
 
-    The ``single_words`` most frequent words move between classes one by one, and all others in ``rare_groups``
-    groups. ``lexicon_words`` bounds what is sent to tasks; the scores do not depend on it. Without any document
-    the model still scores every text, with all its tokens unknown.
+    Every word seen ``least_count`` times or more is exchanged on its own neighbours, however many there are. The
+    others, by default those seen once, move in ``rare_groups`` groups by their ending, from which unseen words get
+    their classes. ``lexicon_words`` bounds the words sent to tasks; the scores do not depend on it. Without any
+    document the model still scores every text, with all its tokens unknown.
     """
     if n_classes < 2 or rare_groups < 1 or smoothing <= 0:
         raise ValueError("the model needs two classes, one group of rare words and some smoothing")
     texts = docs.select(whole_text().alias("text"))
     words = texts.mapInArrow(_count_words, "word string, n long")
-    vocabulary = stage(words.groupBy("word").agg(F.sum("n").alias("n")))
-    lexicon = _lexicon(vocabulary, max(lexicon_words, single_words), single_words, rare_groups)
-    pairs = texts.mapInArrow(partial(_count_pairs, lexicon), "left int, right int, n long")
-    pairs = stage(pairs.groupBy("left", "right").agg(F.sum("n").alias("n")))
+    vocabulary = _ranked(stage(words.groupBy("word").agg(F.sum("n").alias("n"))))
+    is_single = (F.col("n") >= least_count) & (F.col("word") != END)
+    totals = F.zeroifnull(F.sum("n")), F.count("*"), F.count_if(is_single) + 1
+    n_tokens, n_types, n_single = vocabulary.agg(*totals).first()
+    lexicon = _lexicon(vocabulary, lexicon_words, n_single, rare_groups)
+    singles = vocabulary.where(F.col("rank") < n_single).withColumnRenamed("rank", "unit")
+    groups = _group_sizes(vocabulary, n_single, rare_groups)
+    sizes = singles.select("unit", "n").union(groups.select("unit", "n"))
     with session_settings(docs.sparkSession, SMALL_BATCHES):
-        classes, counts = cluster_units(pairs, lexicon.n_units, n_classes, sweeps)
+        corpus = _with_units(texts, singles, lexicon)
+        classes, counts = cluster_units(corpus, _read_units, sizes, lexicon.n_units, n_classes, sweeps)
 
-    tokens, types = _unit_sizes(vocabulary, lexicon)
-    outcomes = np.append(np.ones(lexicon.n_single), types[lexicon.n_single :] + 1)
-    masses = np.bincount(classes, tokens + smoothing * outcomes, n_classes)
+    masses = counts.sum(axis=1)
+    np.add.at(masses, classes, smoothing)
+    for unit, n_words in groups.select("unit", "n_words").collect():
+        masses[classes[unit]] += smoothing * n_words
     smoothed = counts + n_classes * masses / masses.sum()
     transitions = smoothed / smoothed.sum(axis=1, keepdims=True)
-    return ClassModel(vocabulary, int(tokens.sum()), int(types.sum()), smoothing, lexicon, classes, transitions, masses)
+    return ClassModel(vocabulary, n_tokens, n_types, smoothing, lexicon, classes, transitions, masses)
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -90,18 +98,23 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     smoothed word frequencies alone, which shows how much the classes explain.
     """
     own = Carried(docs, ["text", *_SCORES])
-    in_task = _scores_in_task(model.lexicon, model.classes, model.transitions, model.masses, model.smoothing)
+    in_task = _scores_in_task(model.lexicon, model.classes, model.smoothing)
     # Staging fixes the row numbers, whatever tasks are run again.
     scored = stage(docs.select(*own.hidden, in_task.alias("sums"), F.monotonically_increasing_id().alias("row_no")))
 
-    rare = join_on(scored.select("row_no", F.explode("sums.rare").alias("word")), model.vocabulary, ["word"])
+    rare = join_on(scored.select("row_no", F.inline("sums.rare")), model.vocabulary, ["word"])
     gain = F.log10(F.col("n") / model.smoothing + 1)
-    found = rare.groupBy("row_no").agg(F.count("*").alias("n_found"), F.sum(gain).alias("gain"))
+    single = F.when(F.col("rank") < model.lexicon.n_single, F.struct("at", F.col("rank").alias("unit")))
+    found = rare.groupBy("row_no").agg(
+        F.count("*").alias("n_found"), F.sum(gain).alias("gain"), F.collect_list(single).alias("singles")
+    )
 
     log_counts, n_tokens = F.col("sums.log_counts") + F.zeroifnull("gain"), F.col("sums.n_tokens")
-    score = log_counts + F.col("sums.log_classes")
+    score = log_counts + F.col("log_classes")
     all_mass = model.n_tokens + model.smoothing * (model.n_types + 1)
-    return scored.join(found, "row_no", "left").select(
+    log_classes = _log_classes(model.classes, model.transitions, model.masses)
+    joined = scored.join(found, "row_no", "left").withColumn("log_classes", log_classes)
+    return joined.select(
         *own.restored,
         n_tokens.alias("n_tokens"),
         (F.col("sums.n_known") + F.zeroifnull("n_found")).alias("n_known"),
@@ -120,58 +133,104 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": stream.words, "n": np.bincount(stream.codes)})
 
 
-def _count_pairs(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for stream in _streams(batches):
-        units = lexicon.units(stream.words)[stream.codes]
-        cells, n = np.unique(predecessors(units) * lexicon.n_units + units, return_counts=True)
-        left, right = np.divmod(cells, lexicon.n_units)
-        yield pa.record_batch({"left": left.astype(np.int32), "right": right.astype(np.int32), "n": n})
+def _ranked(vocabulary: DataFrame) -> DataFrame:
+    """Add each word's ``rank`` from 0: the end first, then by falling count and by spelling."""
+    ordered = vocabulary.orderBy(F.col("word") != END, F.desc("n"), "word")
+    numbered = stage(ordered.withColumns({"range_no": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+    ranges = sorted(numbered.groupBy("range_no").agg(F.min("id"), F.count("*")).collect())
+    shifts, n_before = {}, 0
+    for range_no, first_id, n_words in ranges:
+        shifts[range_no], n_before = n_before - first_id, n_before + n_words
+    shift = F.lit(np.array([shifts.get(range_no, 0) for range_no in range(max(shifts, default=0) + 1)], np.int64))
+    return numbered.select("word", "n", (F.col("id") + shift[F.col("range_no")]).alias("rank"))
 
 
-def _lexicon(vocabulary: DataFrame, size: int, single_words: int, rare_groups: int) -> Lexicon:
+def _lexicon(vocabulary: DataFrame, size: int, n_single: int, rare_groups: int) -> Lexicon:
     eligible = vocabulary.where(F.octet_length("word").between(1, _LEXICON_WORD_BYTES))
-    # Without a least count every partition would offer ``size`` words. N tokens have under sqrt(2N) distinct counts.
-    histogram = eligible.groupBy("n").count().orderBy(F.desc("n")).limit(size).toArrow()
-    least = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) >= size].max(initial=0)
-    frequent = eligible.where(F.col("n") >= int(least)).orderBy(F.desc("n"), "word").limit(size).toArrow()
+    frequent = eligible.where(F.col("rank") <= size).toArrow()
     n_ends = vocabulary.where(F.col("word") == END).agg(F.zeroifnull(F.sum("n"))).first()[0]
     words = pa.array([END, *frequent["word"].to_pylist()])
-    return Lexicon(words, np.append(n_ends, frequent["n"].to_numpy()), min(single_words + 1, len(words)), rare_groups)
+    counts, ranks = np.append(n_ends, frequent["n"].to_numpy()), np.append(0, frequent["rank"].to_numpy())
+    return Lexicon(words, counts, ranks, n_single, rare_groups)
 
 
-def _unit_sizes(vocabulary: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """The number of tokens and of distinct words in each unit."""
+def _group_sizes(vocabulary: DataFrame, n_single: int, rare_groups: int) -> DataFrame:
+    """The ``n`` tokens and ``n_words`` distinct words of each ``unit`` that is a group of rare words."""
 
     @F.arrow_udf("long")
     def unit_of(words: pa.Array) -> pa.Array:
-        return pa.array(lexicon.units(words))
+        return pa.array(n_single + ending_groups(words, rare_groups))
 
-    sizes = np.zeros((2, lexicon.n_units), np.int64)
-    for unit, *size in vocabulary.groupBy(unit_of("word")).agg(F.sum("n"), F.count("*")).collect():
-        sizes[:, unit] = size
-    return sizes
+    by_unit = vocabulary.where(F.col("rank") >= n_single).groupBy(unit_of("word").alias("unit"))
+    return stage(by_unit.agg(F.sum("n").alias("n"), F.count("*").alias("n_words")))
 
 
-def _scores_in_task(
-    lexicon: Lexicon, classes: np.ndarray, transitions: np.ndarray, masses: np.ndarray, smoothing: float
-) -> Column:
-    """Sums over a text's tokens. The ``rare`` ones, which the lexicon lacks, count as unseen until the join."""
-    log_steps = np.log10(np.divide(transitions, masses, out=np.ones_like(transitions), where=masses > 0))
+def _rare_lists(offsets: np.ndarray, at: np.ndarray, words: pa.Array) -> pa.Array:
+    entries = pa.StructArray.from_arrays([pa.array(at, pa.int32()), words], ["at", "word"])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
+
+
+def _with_units(texts: DataFrame, singles: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """One row per run of texts, for ``_read_units``. A join finds the units of the words that the lexicon lacks."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stream in _streams(batches):
+            places = lexicon.places(stream.words)
+            units, at = lexicon.units(stream.words, places), np.flatnonzero(places < 0)
+            rare = _rare_lists(np.array([0, len(at)]), at, stream.words.take(at))
+            yield pa.record_batch({"codes": [pack(stream.codes)], "units": [pack(units)], "rare": rare})
+
+    runs = texts.mapInArrow(encode, f"codes binary, units binary, {_RARE}")
+    runs = stage(runs.withColumn("run_no", F.monotonically_increasing_id()))
+    rare = join_on(runs.select("run_no", F.inline("rare")), singles, ["word"])
+    found = rare.groupBy("run_no").agg(F.collect_list(F.struct("at", "unit")).alias("singles"))
+    return runs.join(stage(found).hint("merge"), "run_no", "left").select("codes", "units", "singles")
+
 
-    @F.arrow_udf("n_tokens long, n_known long, log_counts double, log_classes double, rare array<string>")
+def _read_units(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for codes, known, singles in zip(*batch.columns):
+            units = unpack(known.as_py())
+            if singles.is_valid:
+                at, found = (column.to_numpy() for column in singles.values.flatten())
+                units[at] = found
+            yield units[unpack(codes.as_py())]
+
+
+def _scores_in_task(lexicon: Lexicon, classes: np.ndarray, smoothing: float) -> Column:
+    """A text's sums and classes. The ``rare`` tokens, which the lexicon lacks, count as unseen until the join."""
+
+    @F.arrow_udf(f"n_tokens long, n_known long, log_counts double, classes binary, {_RARE}")
     def sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for stream in map(TokenStream.of, bounded_slices(batches)):
-            ranks = lexicon.ranks(stream.words)
-            counts, is_rare = np.where(ranks >= 0, lexicon.counts[ranks], 0), (ranks < 0)[stream.codes]
-            token_classes = classes[lexicon.units(stream.words)][stream.codes]
-            rare_offsets = np.append(0, np.cumsum(stream.sum_per_text(is_rare))).astype(np.int32)
+            places = lexicon.places(stream.words)
+            counts, is_rare = np.where(places >= 0, lexicon.counts[places], 0), (places < 0)[stream.codes]
+            token_classes = classes[lexicon.units(stream.words, places)][stream.codes]
+            starts, n_rare = np.cumsum(stream.lengths) - stream.lengths, stream.sum_per_text(is_rare)
+            at = np.flatnonzero(is_rare) - np.repeat(starts, n_rare)
             columns = {
                 "n_tokens": stream.lengths,
                 "n_known": stream.sum_per_text((counts > 0)[stream.codes]),
                 "log_counts": stream.sum_per_text(np.log10(counts + smoothing)[stream.codes]),
-                "log_classes": stream.sum_per_text(log_steps[predecessors(token_classes), token_classes]),
-                "rare": pa.ListArray.from_arrays(rare_offsets, stream.words.take(stream.codes[is_rare])),
+                "classes": [of_text.tobytes() for of_text in np.split(token_classes, starts[1:])],
+                "rare": _rare_lists(np.append(0, np.cumsum(n_rare)), at, stream.words.take(stream.codes[is_rare])),
             }
             yield pa.record_batch(columns).to_struct_array()
 
     return sums(whole_text())
+
+
+def _log_classes(classes: np.ndarray, transitions: np.ndarray, masses: np.ndarray) -> Column:
+    """What a text's classes add to its score, once the ``singles`` from the join have been given their own."""
+    log_steps = np.log10(np.divide(transitions, masses, out=np.ones_like(transitions), where=masses > 0))
+
+    @F.arrow_udf("double")
+    def log_classes(known: pa.Array, singles: pa.Array) -> pa.Array:
+        per_text = known.to_pylist()
+        starts = np.cumsum([0, *map(len, per_text)])[:-1] // classes.itemsize
+        token_classes = np.frombuffer(bytearray().join(per_text), classes.dtype)
+        at, units = (column.to_numpy() for column in singles.flatten().flatten())
+        token_classes[np.repeat(starts, singles.value_lengths().fill_null(0).to_numpy()) + at] = classes[units]
+        return pa.array(np.add.reduceat(log_steps[predecessors(token_classes), token_classes], starts))
+
+    return log_classes("sums.classes", "singles")

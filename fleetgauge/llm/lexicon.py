@@ -39,16 +39,28 @@ def predecessors(per_token: np.ndarray) -> np.ndarray:
     return np.roll(per_token, 1)
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 up: their width, then all first bytes, all second bytes and so on, which compress well."""
+    width = np.min_scalar_type(int(numbers.max(initial=0))).itemsize
+    return bytes([width]) + numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
+    return np.stack(list(planes), axis=1).view(f"<u{len(planes)}").ravel().astype(np.int64)
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The end and then the most frequent ``words``, with their ``counts``.
+    """The end and then the most frequent ``words``, with their ``counts`` and their ``ranks`` in the vocabulary.
 
-    The first ``n_single`` of them are units of their own in the clustering. Any other word, seen or not, belongs
-    to one of ``n_groups`` units by its ending, since it is too rare for its own neighbours to tell its class.
+    The first ``n_single`` words of the vocabulary, in the lexicon or not, are units of their own in the clustering.
+    A word that is unseen, or seen less often than the least count, belongs to one of ``n_groups`` units by its ending.
     """
 
     words: pa.Array
     counts: np.ndarray
+    ranks: np.ndarray
     n_single: int
     n_groups: int
 
@@ -56,12 +68,17 @@ class Lexicon:
     def n_units(self) -> int:
         return self.n_single + self.n_groups
 
-    def ranks(self, words: pa.Array, among: int | None = None) -> np.ndarray:
-        """Each word's place in the lexicon, or in its first ``among`` words; -1 if it has none."""
-        return pc.index_in(words, self.words[:among].cast(words.type)).fill_null(-1).to_numpy()
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Each word's place in the lexicon; -1 if it has none."""
+        return pc.index_in(words, self.words.cast(words.type)).fill_null(-1).to_numpy()
+
+    def units(self, words: pa.Array, places: np.ndarray) -> np.ndarray:
+        """Each word's unit. One without a place gets that of its ending, and may have its own in the vocabulary."""
+        ranks, groups = self.ranks[places], ending_groups(words, self.n_groups)
+        return np.where((places >= 0) & (ranks < self.n_single), ranks, self.n_single + groups)
+
 
-    def units(self, words: pa.Array) -> np.ndarray:
-        ranks = self.ranks(words, self.n_single)
-        endings = pc.utf8_slice_codeunits(words, -_SUFFIX_CHARS).dictionary_encode()
-        groups = [xxh64_intdigest(ending.encode()) % self.n_groups for ending in endings.dictionary.to_pylist()]
-        return np.where(ranks >= 0, ranks, self.n_single + np.array(groups, np.int64)[endings.indices.to_numpy()])
+def ending_groups(words: pa.Array, n_groups: int) -> np.ndarray:
+    endings = pc.utf8_slice_codeunits(words, -_SUFFIX_CHARS).dictionary_encode()
+    groups = [xxh64_intdigest(ending.encode()) % n_groups for ending in endings.dictionary.to_pylist()]
+    return np.array(groups, np.int64)[endings.indices.to_numpy()]

@@ -2,12 +2,15 @@
 
 What moves between classes is a *unit*, numbered from 0: a word, or a group of rare words. Unit 0 is the end of a
 text and has class 0 to itself. The exchange is distributed as by Uszkoreit and Brants (2008): each task tries the
-units of a shard one by one against its own copy of the class counts, and Spark then recounts under all their moves.
+units of a shard against its own copy of the class counts, and Spark then recounts under all their moves. The pairs
+of neighbours stay a table; tasks are sent only the current class of each unit, a byte for up to 256 classes.
 """
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +18,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.corpus import stage
+from fleetgauge.llm.lexicon import pack, predecessors, unpack
 
-_UNITS_PER_SHARD = 32
+_UNITS_PER_SHARD = 8192
+_TOKENS_PER_PART = 1 << 19
 # Only one shard in this many moves at a time, so that the counts which a task sees stay nearly true.
 _TURNS = 2
+# Units that together have this share of the tokens hardly change the counts, so they are tried in one step.
+_SHARE_PER_STEP = 1 / 4096
+_UNITS_PER_STEP = 512
+_PAIRS = "shard long, part long, forward boolean, gaps binary, n binary"
 
+Batches = Iterator[pa.RecordBatch]
 
-def class_pair_counts(pairs: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """How often each class follows each other, from rows of ``left`` unit, ``right`` unit and count ``n``."""
-    class_of = F.from_json(F.lit(json.dumps(classes.tolist())), "array<int>")
-    counts = np.zeros((n_classes, n_classes))
-    for left, right, n in pairs.groupBy(class_of[F.col("left")], class_of[F.col("right")]).sum("n").collect():
-        counts[left, right] = n
-    return counts
+
+@dataclass(frozen=True)
+class _Layout:
+    """Units are dealt to shards in turn. A shard's pairs are cut by neighbour into more parts the more it has."""
+
+    n_units: int
+    n_parts: np.ndarray
+
+    @classmethod
+    def of(cls, sizes: DataFrame, n_units: int) -> "_Layout":
+        n_parts = np.ones(_TURNS * -(-n_units // (_TURNS * _UNITS_PER_SHARD)), np.int64)
+        for shard, n_tokens in sizes.groupBy(F.col("unit") % len(n_parts)).sum("n").collect():
+            n_parts[shard] += n_tokens // _TOKENS_PER_PART
+        return cls(n_units, n_parts)
+
+    @property
+    def n_shards(self) -> int:
+        return len(self.n_parts)
+
+    def pairs(self, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each pair of a part: the place of its unit in the shard, the neighbour and the count."""
+        cells = np.cumsum(unpack(row["gaps"]))
+        places = cells // self.n_units
+        return places, cells - places * self.n_units, unpack(row["n"])
 
 
 def log_likelihood(counts: np.ndarray) -> float:
@@ -35,75 +62,170 @@ def log_likelihood(counts: np.ndarray) -> float:
     return float(_x_log_x(counts).sum() - 2 * _x_log_x(counts.sum(axis=1)).sum())
 
 
-def cluster_units(pairs: DataFrame, n_units: int, n_classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
+def cluster_units(
+    corpus: DataFrame,
+    read: Callable[[Batches], Iterator[np.ndarray]],
+    sizes: DataFrame,
+    n_units: int,
+    n_classes: int,
+    sweeps: int,
+) -> tuple[np.ndarray, np.ndarray]:
     """The best classes met while giving each unit ``sweeps`` chances to move, and their pair counts.
 
-    A shard holds the pairs of a fixed number of units, so its size is bounded by ``n_units``, not by the corpus.
+    ``read`` turns batches of ``corpus`` into the units of whole texts. ``sizes`` has the ``n`` tokens of each ``unit``.
     """
-    n_shards = -(-n_units // _UNITS_PER_SHARD)
-    homes = F.array_distinct(F.array(F.col("left") % n_shards, F.col("right") % n_shards))
-    by_shard = pairs.withColumn("shard", F.explode(homes)).repartition("shard").groupBy("shard")
-    shards = stage(by_shard.agg(F.collect_list(F.struct("left", "right", "n")).alias("pairs")))
+    layout, key = _Layout.of(sizes, n_units), ["part", "forward"]
+    pieces = corpus.mapInArrow(partial(_count_pairs, layout, read), _PAIRS)
+    pairs = stage(pieces.repartition(*key).sortWithinPartitions(*key).mapInArrow(_merge_pairs, _PAIRS))
 
-    classes = np.append(0, 1 + np.arange(n_units - 1) % (n_classes - 1))
-    counts = class_pair_counts(pairs, classes, n_classes)
+    classes = np.insert(np.resize(np.arange(1, n_classes, dtype=np.min_scalar_type(n_classes - 1)), n_units - 1), 0, 0)
+    counts = _class_pair_counts(pairs, layout, classes, n_classes)
     best, idle_turns = (classes, counts), 0
     for turn in range(sweeps * _TURNS):
-        movers = shards.where(F.col("shard") % _TURNS == turn % _TURNS)
-        moves = movers.mapInArrow(partial(_exchange_shards, classes, counts, n_shards), "unit long, to long").toArrow()
-        idle_turns = 0 if len(moves) else idle_turns + 1
+        movers = pairs.where(F.col("shard") % _TURNS == turn % _TURNS)
+        by_class = partial(_neighbour_classes, layout, classes, n_classes)
+        neighbours = movers.mapInArrow(by_class, _PAIRS).repartition("shard").sortWithinPartitions("shard")
+        moves = neighbours.mapInArrow(partial(_exchange_shards, layout, classes, counts), "shard long, classes binary")
+        moved = classes.copy()
+        # Staging frees the shuffle files of each turn.
+        for shard, chosen in stage(moves).collect():
+            moved[shard :: layout.n_shards] = unpack(chosen)
+        idle_turns = idle_turns + 1 if np.array_equal(moved, classes) else 0
         if idle_turns == _TURNS:
             break
-        classes = classes.copy()
-        classes[moves["unit"].to_numpy()] = moves["to"].to_numpy()
-        counts = class_pair_counts(pairs, classes, n_classes)
+        classes, counts = moved, _class_pair_counts(pairs, layout, moved, n_classes)
         best = max(best, (classes, counts), key=lambda candidate: log_likelihood(candidate[1]))
     return best
 
 
-def _exchange_shards(
-    start: np.ndarray, start_counts: np.ndarray, n_shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for shard, pairs in zip(batch["shard"].to_pylist(), batch["pairs"]):
-            left, right, n = (column.to_numpy() for column in pairs.values.flatten())
-            followers, leaders = np.zeros((2, _UNITS_PER_SHARD, len(start)))
-            for neighbours, own, other in ((followers, left, right), (leaders, right, left)):
-                here = own % n_shards == shard
-                neighbours[own[here] // n_shards, other[here]] = n[here]
-            classes, counts = start.copy(), start_counts.copy()
-            for unit, after, before in zip(range(shard, len(start), n_shards), followers, leaders):
-                if unit and after.any():
-                    exchange(unit, after, before, classes, counts)
-            moved = np.flatnonzero(classes != start)
-            yield pa.record_batch({"unit": moved, "to": classes[moved]})
-
-
-def exchange(unit: int, followers: np.ndarray, leaders: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> None:
-    """Take a unit out of its class and put it where the likelihood gains most, updating classes and counts.
-
-    ``followers`` and ``leaders`` say how often each unit comes right after and right before it.
+def exchange(
+    after: np.ndarray, before: np.ndarray, repeats: np.ndarray, homes: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """For each of some units, the class where the likelihood gains most if it alone moves. Updates ``counts``.
+
+    A unit is in its class of ``homes`` and follows itself ``repeats`` times. Its rows of ``after`` and ``before``
+    say how often the other units of each class come right after and right before it.
     """
-    home, repeats, size = classes[unit], followers[unit], followers.sum()
-    after, before = (np.bincount(classes, neighbours, len(counts)) for neighbours in (followers, leaders))
-    after[home] -= repeats
-    before[home] -= repeats
-    sizes = counts.sum(axis=1)
-    sizes[home] -= size
-
-    def enter(target: int, sign: int) -> None:
-        counts[target] += sign * after
-        counts[:, target] += sign * before
-        counts[target, target] += sign * repeats
-
-    enter(home, -1)
-    without, diagonal = _x_log_x(counts), counts.diagonal()
-    gains = _x_log_x(counts + after) - without + _x_log_x(counts.T + before) - without.T
-    np.fill_diagonal(gains, _x_log_x(diagonal + after + before + repeats) - without.diagonal())
-    gain = gains.sum(axis=1) - 2 * (_x_log_x(sizes + size) - _x_log_x(sizes))
-    best = 1 + np.argmax(gain[1:])
-    classes[unit] = best if gain[best] > gain[home] else home
-    enter(classes[unit], 1)
+    gains, rows = _gains(after, before, repeats, homes, counts), np.arange(len(homes))
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    moved = gains[rows, best] > gains[rows, homes]
+    member = np.eye(len(counts))
+    change = member[best[moved]] - member[homes[moved]]
+    counts += change.T @ after[moved] + before[moved].T @ change + np.diag(repeats[moved] @ change)
+    return np.where(moved, best, homes)
+
+
+def _gains(
+    after: np.ndarray, before: np.ndarray, repeats: np.ndarray, homes: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """What the likelihood gains when each unit, once taken out of its home, enters each class."""
+    size, sizes, rows = after.sum(axis=1) + repeats, counts.sum(axis=1), np.arange(len(homes))
+    distinct, which = np.unique(size, return_inverse=True)
+    gains, at_home = -2 * _growth(sizes, distinct[:, None])[which], -2 * _growth(sizes[homes] - size, size)
+    for side, opposite, table in ((after, before, counts), (before, after, counts.T)):
+        # Most counts are 1, and the others repeat, so their growth is worked out once for all units.
+        gains += (side == 1).astype(float) @ _growth(table.T, 1)
+        unit, other = np.nonzero(side > 1)
+        kinds, which = np.unique(side[unit, other].astype(np.int64) * len(counts) + other, return_inverse=True)
+        growths = _growth(table.T[kinds % len(counts)], (kinds // len(counts))[:, None])
+        firsts = np.flatnonzero(np.diff(unit, prepend=-1))
+        gains[unit[firsts]] += np.add.reduceat(growths[which], firsts)
+
+        # Two cells differ: the one shared with the home has lost the unit's pairs, and the diagonal follows below.
+        unit, other = np.nonzero(side > 0)
+        n, cell, back = side[unit, other], table[homes[unit], other], opposite[unit, homes[unit]]
+        gains[unit, other] += _growth(cell - n, back) - _growth(cell, back) - _growth(table[other, other], n)
+        at_home += np.bincount(unit, _growth(cell - n, n) * (other != homes[unit]), len(homes))
+    within = after + before + repeats[:, None]
+    unit, target = np.nonzero(within > 0)
+    gains[unit, target] += _growth(counts[target, target], within[unit, target])
+    gains[rows, homes] = at_home + _growth(counts[homes, homes] - within[rows, homes], within[rows, homes])
+    return gains
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _packed(cells: np.ndarray, n: np.ndarray) -> dict:
+    return {"gaps": pack(np.diff(cells, prepend=0)), "n": pack(n)}
+
+
+def _count_pairs(layout: _Layout, read: Callable, batches: Batches) -> Batches:
+    """Every pair of neighbours twice: ``forward`` in the shard of its first unit, and back in that of its second."""
+    first_parts, n_cells = np.cumsum(layout.n_parts) - layout.n_parts, _UNITS_PER_SHARD * layout.n_units
+    shard_of = np.repeat(np.arange(layout.n_shards), layout.n_parts)
+    for units in read(batches):
+        leaders = predecessors(units)
+        for forward, own, other in ((True, leaders, units), (False, units, leaders)):
+            places, shards = np.divmod(own, layout.n_shards)
+            parts = first_parts[shards] + other % layout.n_parts[shards]
+            shape = len(shard_of), _UNITS_PER_SHARD, layout.n_units
+            keys, n = np.unique(np.ravel_multi_index((parts, places, other), shape), return_counts=True)
+            parts, cells = np.divmod(keys, n_cells)
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"shard": shard_of[parts[a]], "part": parts[a], "forward": forward} | _packed(cells[a:b], n[a:b])
+                    for a, b in pairwise(np.flatnonzero(np.diff(parts, prepend=-1, append=-1)))
+                ]
+            )
+
+
+def _merge_pairs(batches: Batches) -> Batches:
+    for _, group in groupby(_rows(batches), itemgetter("part", "forward")):
+        pieces = list(group)
+        cells = np.concatenate([np.cumsum(unpack(piece["gaps"])) for piece in pieces])
+        cells, which = np.unique(cells, return_inverse=True)
+        n = np.bincount(which, np.concatenate([unpack(piece["n"]) for piece in pieces]))
+        yield pa.RecordBatch.from_pylist([pieces[0] | _packed(cells, n)])
+
+
+def _class_pair_counts(pairs: DataFrame, layout: _Layout, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """How often each class follows each other."""
+
+    def count(batches: Batches) -> Batches:
+        total = np.zeros(n_classes**2)
+        for row in _rows(batches):
+            places, others, n = layout.pairs(row)
+            own = classes[row["shard"] :: layout.n_shards].astype(np.int64) * n_classes
+            total += np.bincount(own[places] + classes[others], n, len(total))
+        yield pa.record_batch({"cell": np.flatnonzero(total), "n": total[total > 0]})
+
+    counts = np.zeros(n_classes**2)
+    for cell, n in pairs.where("forward").mapInArrow(count, "cell long, n double").groupBy("cell").sum("n").collect():
+        counts[cell] = n
+    return counts.reshape(n_classes, n_classes)
+
+
+def _neighbour_classes(layout: _Layout, classes: np.ndarray, n_classes: int, batches: Batches) -> Batches:
+    """Sum each part by unit and class of neighbour. A unit next to itself counts as a class after the last."""
+    for row in _rows(batches):
+        places, others, n = layout.pairs(row)
+        kinds = classes[others].astype(np.int64)
+        kinds[others == places * layout.n_shards + row["shard"]] = n_classes
+        totals = np.bincount(places * (n_classes + 1) + kinds, n)
+        cells = np.flatnonzero(totals > 0)
+        yield pa.RecordBatch.from_pylist([row | _packed(cells, totals[cells])])
+
+
+def _exchange_shards(layout: _Layout, start: np.ndarray, start_counts: np.ndarray, batches: Batches) -> Batches:
+    for shard, parts in groupby(_rows(batches), itemgetter("shard")):
+        classes, counts = start[shard :: layout.n_shards].copy(), start_counts.copy()
+        before, after = np.zeros((2, len(classes), len(counts) + 1))
+        for part in parts:
+            (after if part["forward"] else before).reshape(-1)[np.cumsum(unpack(part["gaps"]))] += unpack(part["n"])
+        sizes = after.sum(axis=1)
+        movers = np.flatnonzero((sizes > 0) & (classes > 0))
+        steps = (np.cumsum(sizes[movers]) - sizes[movers]) // (counts.sum() * _SHARE_PER_STEP)
+        steps += np.arange(len(movers)) // _UNITS_PER_STEP
+        for first, end in pairwise(np.flatnonzero(np.diff(steps, prepend=-1, append=-1))):
+            step = movers[first:end]
+            classes[step] = exchange(after[step, :-1], before[step, :-1], after[step, -1], classes[step], counts)
+        yield pa.record_batch({"shard": [shard], "classes": [pack(classes)]})
+
+
+def _growth(counts: np.ndarray, more: np.ndarray | int) -> np.ndarray:
+    return _x_log_x(counts + more) - _x_log_x(counts)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

@@ -10,7 +10,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.llm import word_classes
 from fleetgauge.llm.class_lm import fit_class_model, score_documents
+from fleetgauge.llm.lexicon import ending_groups
 from fleetgauge.llm.queries import class_model_scores
 from fleetgauge.llm.word_classes import exchange, log_likelihood
 from tests.llm.documents import (
@@ -29,7 +31,10 @@ def tokens_of(text):
 
 
 def classes_of(model, words):
-    return model.classes[model.lexicon.units(pa.array(words))].tolist()
+    n_single = model.lexicon.n_single
+    own = dict(model.vocabulary.where(F.col("rank") < n_single).select("word", "rank").collect())
+    groups = n_single + ending_groups(pa.array(words), model.lexicon.n_groups)
+    return model.classes[list(map(own.get, words, groups))].tolist()
 
 
 def test_the_report_has_exact_counts_and_base_scores(spark, corpus_dir):
@@ -58,7 +63,7 @@ def test_classes_explain_held_out_text_better_than_word_frequencies(spark, share
 @pytest.mark.parametrize("lexicon_words", [1, 100_000])
 def test_scores_follow_from_the_classes_and_plain_counts(spark, many_partitions, lexicon_words):
     rows, unseen = odd_rows(), "never seen ka"
-    options = {"n_classes": 5, "single_words": 30, "rare_groups": 7, "sweeps": 1, "lexicon_words": lexicon_words}
+    options = {"n_classes": 5, "rare_groups": 7, "sweeps": 1, "lexicon_words": lexicon_words}
     model = fit_class_model(documents(spark, rows), **options)
     stream = [token for row in rows for token in tokens_of(row["text"])]
     counts, words = Counter(stream), sorted({*stream, *tokens_of(unseen)})
@@ -95,7 +100,8 @@ def test_an_exchange_picks_the_class_that_a_full_recount_would():
     counts = recount(pairs, classes)
     for unit in range(1, 12):
         options = [log_likelihood(recount(pairs, np.where(np.arange(12) == unit, to, classes))) for to in (1, 2, 3)]
-        exchange(unit, pairs[unit], pairs[:, unit], classes, counts)
+        others, own = np.eye(4)[classes] * (np.arange(12) != unit)[:, None], [unit]
+        classes[own] = exchange(pairs[own] @ others, pairs.T[own] @ others, pairs[own, own], classes[own], counts)
         assert np.array_equal(counts, recount(pairs, classes)) and log_likelihood(counts) == pytest.approx(max(options))
 
 
@@ -107,6 +113,23 @@ def test_clustering_recovers_the_parts_of_a_simple_grammar(spark):
     assert sorted(tuple(set(classes_of(model, part))) for part in parts) == [(1,), (2,), (3,)]
 
 
+def test_thousands_of_words_with_one_ending_are_classed_by_their_own_neighbours(spark):
+    # Made-up words, each seen twice. Only their neighbours tell a noun from a verb.
+    phrases = [f"noun{n}ing is verb{n}ing" for n in range(3000)]
+    swapped = [f"verb{n}ing is noun{n}ing" for n in range(3000)]
+    model = fit_class_model(texts(spark, *phrases * 2), n_classes=5, lexicon_words=100)
+    scores = [row.score for row in score_documents(texts(spark, *phrases, *swapped), model).orderBy("doc_id").collect()]
+    assert min(scores[:3000]) > max(scores[3000:]) + 1
+
+
+def test_the_classes_do_not_depend_on_the_lexicon_or_on_how_pairs_are_cut(spark, many_partitions, monkeypatch):
+    docs = documents(spark, odd_rows())
+    whole = fit_class_model(docs, n_classes=5, sweeps=1)
+    monkeypatch.setattr(word_classes, "_TOKENS_PER_PART", 50)
+    cut = fit_class_model(docs.repartition(3), n_classes=5, sweeps=1, lexicon_words=1)
+    assert np.array_equal(whole.classes, cut.classes) and np.array_equal(whole.transitions, cut.transitions)
+
+
 def test_a_model_of_no_documents_knows_no_token(spark):
     (row,) = score_documents(texts(spark, "two words"), fit_class_model(documents(spark, []))).collect()
     assert (row.n_tokens, row.n_known) == (3, 0) and row.base_score == pytest.approx(0) and -math.inf < row.score < 0
