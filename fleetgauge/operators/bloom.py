@@ -145,11 +145,11 @@ def guarded_join(
 ) -> DataFrame:
     """An exact inner join that first drops the probes which the named filter of the dataset's keys rules out.
 
-    The filter is broadcast if its stored size allows, so most probes are never shuffled. Asking a larger one would
-    cost the very shuffle that it is meant to save; then the probes go straight to the join, and are shuffled once.
+    The filter is broadcast if its stored size allows, so most probes are never shuffled. A larger one is joined on
+    its block number, which shuffles all probes once and those that pass a second time.
     """
     own = filters.only(name)
     if own.shapes.where(F.col("n_blocks") > max_broadcast_blocks).isEmpty():
-        at_hand = replace(own, blocks=F.broadcast(own.blocks))
-        probes = at_hand.probe(probes, key, name).where("maybe_member").drop("maybe_member")
-    return join_on(probes.dropna(subset=key), dataset, [key])
+        own = replace(own, blocks=F.broadcast(own.blocks))
+    passed = own.probe(probes.dropna(subset=key), key, name).where("maybe_member").drop("maybe_member")
+    return join_on(passed, dataset, [key])

@@ -53,11 +53,22 @@ def test_a_stored_counting_filter_takes_deletes_even_beyond_its_cap(spark, tmp_p
 
 
 @pytest.mark.parametrize("max_blocks", [1, 1000])
-def test_guarded_probes_are_shuffled_once_whatever_the_size_of_the_filter(spark, tmp_path, max_blocks):
+def test_a_small_guard_is_broadcast_and_a_large_one_is_joined(spark, tmp_path, max_blocks):
     dataset = spark.range(0, 2000, 2).withColumn("name", F.lit("f"))
     filters = save_bloom_filters(BloomFilters.build(dataset, "name", "id"), f"{tmp_path}/filter")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = guarded_join(spark.range(1000, 5000), dataset, "id", filters, "f", max_blocks)
         plan = executed_plan(joined)
     assert tuples(joined, "id") == list(zip(range(1000, 2000, 2)))
-    assert plan.count("Exchange hashpartitioning") == 2 and ("BroadcastExchange" in plan) == (max_blocks > 1)
+    assert plan.count("Exchange hashpartitioning") == (2 if max_blocks > 1 else 4)
+    assert ("BroadcastExchange" in plan) == (max_blocks > 1)
+
+
+@pytest.mark.parametrize("max_blocks", [1, 1000])
+def test_the_guard_screens_the_probes_whatever_its_size(spark, tmp_path, max_blocks):
+    # The filter lacks half of the dataset's keys, so the result shows whether it was asked.
+    dataset, probes = spark.range(2000).withColumn("name", F.lit("f")), spark.range(2000)
+    filters = save_bloom_filters(BloomFilters.build(dataset.where("id < 1000"), "name", "id"), f"{tmp_path}/filter")
+    passed = tuples(filters.probe(probes, "id", "f").where("maybe_member"), "id")
+    assert 1000 <= len(passed) < 1050
+    assert tuples(guarded_join(probes, dataset, "id", filters, "f", max_blocks), "id") == passed
