@@ -3,12 +3,13 @@
 Spark sorts the conversations by their sequence of turns. That is the depth-first order of the whole forest, so a
 task only walks its range with the current branch in hand. A prompt that opens a third of all conversations is
 spread over many ranges and trees, each of which holds it once. A conversation that is too large for one row is cut
-into parts, which are formatted side by side.
+into parts, which are formatted side by side and merged with the parts that have the same turns before them.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import takewhile
+from itertools import groupby, takewhile
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ CONVERSATIONS = """
     n_tokens long, position_offset long
 """
 MAX_BYTES = 1 << 20
+_PLACED_TREES = f"{TREES}, position_offset long, is_part boolean"
 _FRAME_BYTES = len(f"{TURN_START}\n{TURN_END}\n")
 _BYTES_AT_ONCE = 1 << 20
 _ELEMENTS_AT_ONCE = 1 << 17
@@ -61,9 +63,11 @@ def build_prefix_trees(
     itself. ``members`` names the last node of each conversation.
 
     A tree is closed at ``max_tokens`` or ``max_members`` and the next repeats the shared turns; neither cuts a
-    conversation. Only one of over ``max_bytes`` is cut, between turns, into unbranched trees marked ``is_part``.
-    The earlier parts hold ``position_offset`` tokens, which all count as ancestors: add that number to the position
-    ids. It is 0 for every other tree. Like a document, one turn must fit in memory.
+    conversation. But shared turns that alone reach ``max_tokens`` are not repeated at a fork: the conversation goes
+    on in another tree. One of over ``max_bytes`` is cut between turns too, and merged with others of that size.
+    Trees that hold such parts are marked ``is_part``, and each names the conversation among its members. The earlier
+    parts hold ``position_offset`` of its tokens, which all count as ancestors: add that number to the position ids.
+    It is 0 for every other tree. Like a document, one turn must fit in memory.
 
     A null role or text is empty, and rows without ``conv_id`` are one conversation. Rows go by turn, nulls first,
     then by role and text; a repeated row is a repeated turn. Other columns are ignored.
@@ -71,8 +75,8 @@ def build_prefix_trees(
     tokenizer = partial(_TurnTokenizer, vocabulary.with_specials(TURN_START, TURN_END), trained_role)
     role = F.coalesce("role", F.lit("")).alias("role")
     rows = turns.select(F.col("conv_id").cast("long"), "turn", role, whole_text().alias("text"))
-    merged = partial(_merged_trees, tokenizer, max_tokens, max_members)
-    chained = partial(_chained_parts, tokenizer, max_bytes)
+    grow = partial(_grow, max_tokens, max_members)
+    merged, chained = partial(_merged_trees, tokenizer, grow), partial(_chained_parts, tokenizer, grow, max_bytes)
     return by_group_size(rows, ["conv_id"], max_bytes, merged, chained, _turn_bytes())
 
 
@@ -113,55 +117,81 @@ def _turn_bytes() -> Column:
 
 
 def _gathered(turns: DataFrame, *keys: str) -> DataFrame:
-    return turns.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    lists = turns.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    return lists.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])))
 
 
-def _merged_trees(tokenizer: Callable, max_tokens: int, max_members: int, turns: DataFrame) -> DataFrame:
-    """The trees of conversations that each fit in a row."""
-    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
-    with_path = _gathered(turns, "conv_id").withColumn("path", path)
-    ordered = with_path.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
-
-    def grow(rows: Iterator[dict]) -> Iterator[dict]:
-        tokenize, tree = tokenizer(), _Tree()
-        for row in rows:
-            said = [(turn["role"], turn["text"]) for turn in row["turns"]]
-            shared = tree.shared_turns(said)
-            fresh = list(map(tokenize, said[shared:]))
-            too_long = fresh and tree.size + sum(len(ids) for ids, _ in fresh) > max_tokens
-            if tree.members and (not shared or too_long or len(tree.members) >= max_members):
+def _depth_first(gathered: DataFrame, *within: str) -> DataFrame:
+    order = [*within, "path", "conv_id"]
+    return gathered.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
+
+
+def _grow(max_tokens: int, max_members: int, tokenize: Callable, rows: Iterator[dict]) -> Iterator[dict]:
+    """The trees of conversations in depth-first order. Each open tree goes on from a long branch of the one before."""
+    chain = [_Tree(0)]
+
+    def close(level: int) -> Iterator[dict]:
+        while len(chain) > level:
+            if (tree := chain.pop()).members:
                 yield tree.as_row()
-                tree, fresh = _Tree(), tree.branch_tokens(shared) + fresh
-            tree.add(row["conv_id"], said, fresh)
-        if tree.members:
+
+    for row in rows:
+        said, level = [(turn["role"], turn["text"]) for turn in row["turns"]], 0
+        while True:
+            tree = chain[level]
+            shared, is_full = tree.shared_turns(said), len(tree.members) >= max_members
+            n_shared = sum(len(ids) for ids, _ in tree.branch_tokens(shared))
+            if is_full or shared in (0, len(said)) or n_shared < max_tokens:
+                break
+            tree.add_part(row["conv_id"], shared)
+            said, level, offset = said[shared:], level + 1, tree.offset + n_shared
+            if level == len(chain) or chain[level].offset != offset:
+                yield from close(level)
+                chain.append(_Tree(offset))
+        yield from close(level + 1)
+        fresh = list(map(tokenize, said[shared:]))
+        too_long = fresh and tree.size + sum(len(ids) for ids, _ in fresh) > max_tokens
+        if tree.members and (not shared or too_long or is_full):
             yield tree.as_row()
+            chain[level], fresh = _Tree(tree.offset), tree.branch_tokens(shared) + fresh
+        chain[level].add(row["conv_id"], said, fresh)
+    yield from close(0)
 
-    trees = _map_rows(ordered, grow, TREES, "token_ids")
-    return trees.withColumns({"position_offset": F.lit(0).cast("long"), "is_part": F.lit(False)})
+
+def _merged_trees(tokenizer: Callable, grow: Callable, turns: DataFrame) -> DataFrame:
+    """The trees of conversations that each fit in a row."""
+    ordered = _depth_first(_gathered(turns, "conv_id"))
+    return _map_rows(ordered, lambda rows: grow(tokenizer(), rows), _PLACED_TREES, "token_ids")
 
 
-def _chained_parts(tokenizer: Callable, max_bytes: int, turns: DataFrame) -> DataFrame:
-    """Unbranched trees of about ``max_bytes`` each. Running totals over ranges of turns place bytes, then tokens."""
+def _chained_parts(tokenizer: Callable, grow: Callable, max_bytes: int, turns: DataFrame) -> DataFrame:
+    """The trees of parts of about ``max_bytes``. Running totals place bytes, hash what came before and place tokens."""
 
-    def grow(rows: Iterator[dict]) -> Iterator[dict]:
+    def grow_parts(rows: Iterator[dict]) -> Iterator[dict]:
         tokenize = tokenizer()
-        for row in rows:
-            tree, said = _Tree(), [(turn["role"], turn["text"]) for turn in row["turns"]]
-            tree.add(row["conv_id"], said, list(map(tokenize, said)))
-            yield {**tree.as_row(), "conv_id": row["conv_id"], "part": row["part"]}
+        for (part, _), alike in groupby(rows, itemgetter("part", "hash_before")):
+            yield from ({**tree, "part": part} for tree in grow(tokenize, alike))
+
+    def with_length(member: Column) -> Column:
+        last = F.col("position_ids")[F.col("nodes")[member["leaf"]]["end"] - 1]
+        return F.struct(member["conv_id"].alias("conv_id"), (F.col("position_offset") + last + 1).alias("n_tokens"))
 
     # The row numbers let a range end among equal rows. Staging fixes them, whatever tasks are run again.
     numbered, key = stage(turns.withColumn("row_no", F.monotonically_increasing_id())), ["conv_id", "part"]
     bytes_before = Total(_turn_bytes(), inclusive=False)
     placed = running(numbered, ["conv_id"], ["turn", "role", "text", "row_no"], bytes_before=bytes_before)
     cut = placed.withColumn("part", F.floor(F.zeroifnull("bytes_before") / max_bytes))
-    parts = _map_rows(_gathered(cut, *key), grow, f"{TREES}, conv_id long, part long", "token_ids")
-    parts = stage(parts.withColumn("n_tokens", F.size("token_ids")))
-    tokens_before = Total("n_tokens", inclusive=False)
-    offsets = running(parts.select(*key, "n_tokens"), ["conv_id"], ["part"], tokens_before=tokens_before)
-    return join_on(parts, offsets.drop("n_tokens"), key).select(
+    parts = stage(_gathered(cut, *key))
+    hashes = parts.select(*key, F.xxhash64("part", "path").cast("decimal(20, 0)").alias("own_hash"))
+    hashes = running(hashes, ["conv_id"], ["part"], hash_before=Total("own_hash", inclusive=False))
+    ordered = _depth_first(join_on(parts, hashes.drop("own_hash"), key), "part", "hash_before")
+    trees = _map_rows(ordered, grow_parts, f"{_PLACED_TREES}, part long", "token_ids")
+    trees = stage(trees.withColumn("lengths", F.transform("members", with_length)))
+    lengths = trees.select("part", F.inline("lengths")).groupBy(*key).agg(F.max("n_tokens").alias("n_tokens"))
+    offsets = running(lengths, ["conv_id"], ["part"], tokens_before=Total("n_tokens", inclusive=False))
+    return join_on(trees.withColumn("conv_id", F.col("members")[0]["conv_id"]), offsets, key).select(
         *StructType.fromDDL(TREES).names,
-        F.zeroifnull("tokens_before").alias("position_offset"),
+        (F.zeroifnull("tokens_before") + F.col("position_offset")).alias("position_offset"),
         F.lit(True).alias("is_part"),
     )
 
@@ -190,8 +220,8 @@ class _TurnTokenizer:
 class _Tree:
     """A tree that grows in depth-first order, so a conversation can only fork from the latest branch."""
 
-    def __init__(self):
-        self.size = 0
+    def __init__(self, offset: int):
+        self.size, self.offset, self._is_part = 0, offset, offset > 0
         self.members: list[dict] = []
         self._nodes: list[dict] = []
         self._tokens: list[Tokens] = []
@@ -213,10 +243,16 @@ class _Tree:
         self._latest = turns
         self.members.append({"conv_id": conv_id, "leaf": self._branch[-1]})
 
+    def add_part(self, conv_id: int | None, depth: int) -> None:
+        """Add the first ``depth`` turns of the latest branch as part of a conversation that goes on elsewhere."""
+        self._is_part = True
+        self.members.append({"conv_id": conv_id, "leaf": self._branch[depth - 1]})
+
     def as_row(self) -> dict:
         ids, mask = map(np.concatenate, zip(*self._tokens))
         sequences = {"token_ids": ids, "position_ids": np.concatenate(self._positions), "loss_mask": mask}
-        return {**sequences, "nodes": self._nodes, "members": self.members}
+        place = {"position_offset": self.offset, "is_part": self._is_part}
+        return {**sequences, **place, "nodes": self._nodes, "members": self.members}
 
     def _extend_branch(self, tokens: Tokens) -> None:
         parent, ancestors, position, length = None, [], 0, len(tokens[0])

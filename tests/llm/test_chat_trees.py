@@ -120,5 +120,27 @@ def test_the_parts_of_a_giant_conversation_add_up_to_the_uncut_one(spark, many_p
     }
 
 
+@pytest.mark.parametrize("limits", [{"max_tokens": 40}, {"max_bytes": 1000}, {"max_tokens": 5, "max_bytes": 1000}])
+def test_long_shared_turns_are_emitted_once(spark, vocabulary, limits):
+    opening = [(["user", "assistant"][turn % 2], prose(turn, 8, "dd")) for turn in range(30)]
+    conversations = {n: [*opening, ("user", f"ask {n % 2}"), ("assistant", f"answer {n % 4}")] for n in range(8)}
+    turns = turn_rows(spark, conversations | {8: opening, 9: [*opening[:20], ("user", "early fork")]})
+    (whole,) = build_prefix_trees(turns, vocabulary).collect()
+    trees = build_prefix_trees(turns, vocabulary, **limits).collect()
+
+    def attended(forest):
+        return sorted(
+            (conv_id, tree.position_offset + tree.position_ids[at], tree.token_ids[at], tree.loss_mask[at])
+            for tree in forest
+            for conv_id, leaf in tree.members
+            for span in [*tree.nodes[leaf].ancestors, tree.nodes[leaf]]
+            for at in range(span.start, span.end)
+        )
+
+    assert attended(trees) == attended([whole])
+    assert sum(len(tree.token_ids) for tree in trees) == len(whole.token_ids)
+    assert all(tree.is_part for tree in trees)
+
+
 def test_no_conversations_give_no_trees(spark, vocabulary):
     assert read_back(build_prefix_trees(turn_rows(spark, {}), vocabulary), vocabulary).isEmpty()
