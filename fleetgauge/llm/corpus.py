@@ -23,6 +23,18 @@ def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/conversations.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
 def on_all_cores(docs: DataFrame) -> DataFrame:
     """Deal out a stored table that has fewer splits than the cluster has cores. A larger one is left as it is."""
     cores = docs.sparkSession.sparkContext.defaultParallelism

@@ -1,23 +1,41 @@
-"""Ready-made reports on the ``documents`` table. Each is a function of ``(spark, data_dir)``.
+"""Ready-made reports on documents and their embeddings. Each is a function of ``(spark, data_dir)``.
 
 They give digests in place of texts and token lists, so that two runs or two corpora are cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.bit_votes import as_hex
 from fleetgauge.llm.bpe import encode_texts
 from fleetgauge.llm.bpe_vocabulary import load_vocabulary
 from fleetgauge.llm.class_lm import fit_class_model, score_documents
-from fleetgauge.llm.corpus import in_few_files, in_fold, on_all_cores, read_documents, text_bytes
+from fleetgauge.llm.corpus import (
+    in_few_files,
+    in_fold,
+    on_all_cores,
+    read_benchmark,
+    read_documents,
+    read_embeddings,
+    read_labels,
+    stage,
+    text_bytes,
+)
 from fleetgauge.llm.exact_dedup import label_copies
+from fleetgauge.llm.importance import fit_importance, rank_draw, score_importance
 from fleetgauge.llm.language_id import fit_language_model, identify_languages
 from fleetgauge.llm.mixing import mix_sources, tempered
+from fleetgauge.llm.quality import fit_quality_model, score_quality
 from fleetgauge.llm.simhash_dedup import label_near_copies
 from fleetgauge.llm.substring_dedup import remove_repeats
+from fleetgauge.llm.whitening import fit_whitening, identity_error, is_usable, whiten
 
 MIXING_TEMPERATURE = 2.0
+WHITENED_COMPONENTS = 16
+# Embeddings are reported on a grid of whole numbers, far from zero, where a careless covariance loses its digits.
+GRID_STEPS = 64
+GRID_ORIGIN = 1_000_000
+DRAWN_PERCENT = 10
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +94,57 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
     return in_few_files(report)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by rules that never saw the labels of the fifth marked ``held_out``."""
+    docs = on_all_cores(read_documents(spark, data_dir)).select("doc_id", in_fold(5, 0).alias("held_out"), "text")
+    model = fit_quality_model(docs, read_labels(spark, data_dir).where(~in_fold(5, 0)))
+    return score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding along the leading components, fitted on the ``n`` distinct points of a grid.
+
+    ``deviation`` is the exact squared distance from their mean, times ``n`` squared; null if a long cannot hold it.
+    An entry too large for the grid lies at its edge.
+    """
+    edge = 2**63 - 1 - GRID_ORIGIN
+    on_grid = F.transform("embedding", lambda c: F.least(F.floor(c.cast("double") * GRID_STEPS), F.lit(edge)))
+    usable = read_embeddings(spark, data_dir).where(is_usable("embedding"))
+    rows = usable.select("vec_id", F.transform(on_grid, lambda step: step + GRID_ORIGIN).alias("point"))
+    distinct = stage(rows.select("point").distinct())
+    model = fit_whitening(distinct, "point", WHITENED_COMPONENTS)
+    error = identity_error(stage(whiten(distinct, model, "point").select("whitened")))
+
+    fits = F.size("point") == len(model.moments.origin)
+    deviation = _scaled_deviation(distinct.where(fits), "point", model.moments.n)
+    whitened = whiten(rows.where(fits), model, "point").select("vec_id", deviation.alias("deviation"), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.moments.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def _scaled_deviation(fitted: DataFrame, point: str, n: int) -> Column:
+    """The sum of ``(n * x - S) ** 2`` over a point's entries, where ``S`` are the sums of the ``n`` fitted points."""
+    sums = fitted.select(F.posexplode(point)).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(38, 0)")))
+    # With S as n * whole + rest, nothing overflows unless the result does.
+    split = [divmod(int(total), n) for _, total in sorted(sums.collect())]
+    wholes, rests = (F.lit([pair[side] for pair in split]).cast("array<long>") for side in (0, 1))
+    gaps = F.transform(
+        point, lambda x, at: F.try_subtract(F.try_multiply(F.try_subtract(x, wholes[at]), F.lit(n)), rests[at])
+    )
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is in the tenth that is drawn by it."""
+    docs = on_all_cores(read_documents(spark, data_dir)).select("doc_id", "text")
+    scored = score_importance(docs, fit_importance(docs, read_benchmark(spark, data_dir))).drop("text")
+    return rank_draw(scored, DRAWN_PERCENT).select("doc_id", "n_features", "weight", "score", "rank")
