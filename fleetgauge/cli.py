@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge import queries
 from fleetgauge.jobs import collector, compaction, entities, exports, history, logs, posts, rollups, series
 from fleetgauge.jobs.housekeeping import list_unused
+from fleetgauge.jobs.log_service import print_logs, run_log_service
 from fleetgauge.jobs.timeline import run_timeline
 from fleetgauge.session import build_session, scratch_scope
-from fleetgauge.streaming import batching, latency, liveness, metrics, records
+from fleetgauge.streaming import batching, latency, liveness, metrics, records, telemetry
 from fleetgauge.streaming.entities import stream_entities
 
 
@@ -66,11 +67,17 @@ COMMANDS = (
     history.trim_history,
     history.account_usage,
     logs.load_log_events,
+    logs.load_log_tree,
     logs.load_audit_log,
     logs.load_application_summaries,
     logs.bundle_logs,
+    run_log_service,
+    print_logs,
     logs.sweep_logs,
     compaction.compact_files,
+    telemetry.run_telemetry,
+    telemetry.stream_senders,
+    telemetry.stream_collector,
     metrics.stream_points,
     metrics.stream_cluster_rollup,
     metrics.stream_cluster_hours,
@@ -78,6 +85,7 @@ COMMANDS = (
     batching.stream_batches,
     records.stream_latest_values,
     latency.stream_call_statistics,
+    latency.roll_up_call_statistics,
     latency.expire_calls,
     liveness.stream_expiries,
     stream_entities,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.plans.running import Total, running
 from fleetgauge.plans.staging import materialize
-from fleetgauge.sources.files import list_files, read_files
+from fleetgauge.sources.files import FileTree
 from fleetgauge.sources.table import Table
 
 
@@ -29,7 +29,7 @@ def compact_files(
     """
     if n_outputs < 1:
         raise ValueError(f"there must be at least one output, not {n_outputs}")
-    sources = materialize(read_files(list_files(spark, input_dir).where("n_bytes > 0"), input_dir))
+    sources = materialize(FileTree(spark, input_dir).read(F.col("n_bytes") > 0))
     merged_size = F.col("n_bytes") + 1
     described = sources.select("path", "n_bytes", F.md5("content").alias("content_md5"))
     index = running(described, [], ["path"], end=Total(merged_size))

@@ -1,142 +1,26 @@
-"""The entity store and the jobs that feed it."""
+"""The jobs that feed the entity store."""
 
-from collections.abc import Callable, Collection, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import DAY_MS
-from fleetgauge.operators.entities import (
-    ATTRIBUTE_KEY,
-    EVENT_KEY,
-    RELATION_KEY,
-    EntityTables,
-    apply_puts,
-    merge_attributes,
-    rejected_puts,
-)
+from fleetgauge.jobs.entity_store import N_BUCKETS, EntityStore
+from fleetgauge.operators.entities import apply_puts, merge_attributes
 from fleetgauge.operators.entity_access import authorize_puts, entity_owners
-from fleetgauge.operators.entity_origins import ALREADY_STORED
-from fleetgauge.operators.entity_reads import ALL_FIELDS, document_chunks, entity_parts, get_entity, whole_documents
-from fleetgauge.plans.joins import join_on
-from fleetgauge.plans.pushdown import among
+from fleetgauge.operators.entity_reads import document_chunks, whole_documents
 from fleetgauge.plans.ranking import with_position
 from fleetgauge.plans.staging import materialize
-from fleetgauge.schemas import ENTITY, ENTITY_PUTS
+from fleetgauge.schemas import ENTITY
 from fleetgauge.session import side_by_side
 from fleetgauge.sources.entity_json import parse_entity_posts
 from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.layouts import ByDate
-from fleetgauge.sources.stream_tables import ChangeLog
-from fleetgauge.sources.table import Batch, Table
+from fleetgauge.sources.table import Table
 
 LIFETIME_MS = 7 * DAY_MS
 
-_NAME = "entity_type string, entity_id string"
-
-
-class EntityStore:
-    """All entity tables under one folder.
-
-    They are laid out by the start date of the entity, which never changes, so a sweep drops whole days. A relation
-    is dated by the older of its two ends. Within a day the rows are sorted by id, so a lookup skips most of them.
-    Updates are only appended.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        def table(name: str, columns: str, keys: Sequence[str], time_col: str, kind=ChangeLog) -> Table:
-            schema = f"{_NAME}, {columns}"
-            return kind(spark, f"{folder}/{name}", schema, keys, ["entity_id", *keys], ByDate(time_col), rebalance=True)
-
-        self.spark = spark
-        origin = "created_seq bigint, is_stub boolean, start_ms bigint, inserted_ms bigint"
-        self.entities = table("entities", origin, ENTITY, "start_ms", Table)
-        self.events = table(
-            "entity_events",
-            "entity_start_ms bigint, ts_ms bigint, event_type string, info_json string",
-            EVENT_KEY,
-            "entity_start_ms",
-        )
-        self.attributes = table(
-            "entity_attributes",
-            "entity_start_ms bigint, kind string, name string, value_json string, set_member string",
-            ATTRIBUTE_KEY,
-            "entity_start_ms",
-        )
-        self.relations = table(
-            "entity_relations",
-            "related_type string, related_id string, oldest_start_ms bigint",
-            RELATION_KEY,
-            "oldest_start_ms",
-        )
-        self.rejects = Table(spark, f"{folder}/rejected_puts", f"{ENTITY_PUTS}, error_code int")
-
-    def read(self) -> EntityTables:
-        return EntityTables(self.entities.read(), self.events.read(), self.attributes.read(), self.relations.read())
-
-    def get(self, entity_type: str, entity_id: str, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
-        """One entity with the chosen fields nested in it, or no row if it does not exist."""
-        own = self.entities.read().where((F.col("entity_type") == entity_type) & (F.col("entity_id") == entity_id))
-        return get_entity(self._around(own), entity_type, entity_id, fields)
-
-    def look_up(self, wanted: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
-        """The chosen fields of the wanted entities, one row per entry. See :func:`entity_parts`."""
-        is_wanted = among(wanted, "entity_id")
-        found = join_on(self.entities.read().where(is_wanted), wanted, ENTITY, "left_semi")
-        return entity_parts(self._around(found).where(is_wanted), wanted, fields)
-
-    def _around(self, entities: DataFrame) -> EntityTables:
-        """The entities, and only those days of the other tables that can hold their parts."""
-        entities = materialize(entities)
-        days = self.entities.partitions_of(entities)
-        until_then = [day for day in self.relations.partitions() if day <= max(days, default="")]
-        parts = self.events.read(days), self.attributes.read(days), self.relations.read(until_then)
-        return EntityTables(entities, *parts)
-
-    def rebuild(self, puts: DataFrame) -> None:
-        """Make the tables what the whole put log gives.
-
-        All are written side by side before any is published, so a failed write leaves the store as it was. The
-        entities are published last, and so mark a complete store.
-        """
-        tables = apply_puts(puts)
-        drafts = side_by_side(
-            self.spark,
-            *self._part_writes(Table.draft, tables),
-            lambda: self.rejects.draft(rejected_puts(puts, tables.entities)),
-            lambda: self.entities.draft(tables.entities),
-        )
-        for publish in drafts:
-            publish()
-
-    def merge(self, puts: DataFrame, batch: Batch | None = None) -> None:
-        """Apply further puts to the tables.
-
-        New entities are stored last. A replay after a stop therefore judges the puts against the same entities
-        as the first try, and writes the same parts again.
-        """
-        if self.entities.has_batch(batch):
-            return
-        concerned = puts.select(*ENTITY).union(puts.select(F.inline("related"))).distinct()
-        stored = None
-        if self.entities.partitions():
-            stored = join_on(self.entities.read().where(among(concerned, "entity_id")), concerned, ENTITY, "left_semi")
-        tables = apply_puts(puts, stored)
-        side_by_side(
-            self.spark,
-            *self._part_writes(Table.append, tables),
-            lambda: self.rejects.append(rejected_puts(puts, tables.entities), batch),
-        )
-        self.entities.append(tables.entities.where(F.col("created_seq") != ALREADY_STORED), batch)
-
-    def _part_writes(self, write: Callable[[Table, DataFrame], object], tables: EntityTables) -> list[Callable]:
-        relations = join_on(tables.relations, tables.entities.select(*ENTITY, "start_ms"), ENTITY).select(
-            *RELATION_KEY, F.least("start_ms", "related_start_ms").alias("oldest_start_ms")
-        )
-        parts = [(self.events, tables.events), (self.attributes, tables.attributes), (self.relations, relations)]
-        return [partial(write, table, rows) for table, rows in parts]
-
 
 def put_log(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/entity_puts", keys=["post_id"], layout=ByDate("inserted_ms"))
@@ -175,19 +59,17 @@ def index_attributes(spark: SparkSession, input_dir: str, output_dir: str) -> Ta
     return index.replace(merge_attributes(puts, order).drop("set_member"))
 
 
-def build_entity_store(spark: SparkSession, input_dir: str, output_dir: str) -> EntityStore:
-    """Build the entity, event, attribute and relation tables from the put log (``entity_puts``)."""
-    store = EntityStore(spark, output_dir)
+def build_entity_store(spark: SparkSession, input_dir: str, output_dir: str, n_buckets: int = N_BUCKETS) -> EntityStore:
+    """Build the entity, event, attribute and relation tables and their index from the put log (``entity_puts``)."""
+    store = EntityStore(spark, output_dir, n_buckets)
     store.rebuild(load_table(spark, input_dir, "entity_puts"))
     return store
 
 
 def expire_entities(spark: SparkSession, store_dir: str, now_ms: int, lifetime_ms: int = LIFETIME_MS) -> EntityStore:
-    """Drop the entities that started ``lifetime_ms`` or more ago. Their parts go first, so a stop orphans none."""
-    store, cutoff_ms = EntityStore(spark, store_dir), now_ms - lifetime_ms + 1
-    parts = (store.events, store.attributes, store.relations)
-    side_by_side(spark, *[partial(table.expire, cutoff_ms) for table in parts])
-    store.entities.expire(cutoff_ms)
+    """Drop the entities that started ``lifetime_ms`` or more ago, with their parts and postings."""
+    store = EntityStore(spark, store_dir)
+    store.expire(now_ms - lifetime_ms + 1)
     return store
 
 

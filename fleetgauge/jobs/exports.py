@@ -9,8 +9,8 @@ from fleetgauge.functions.times import period_start
 from fleetgauge.operators.hosts import named_readings, usable_points
 from fleetgauge.operators.records import record_lines, typed_feed
 from fleetgauge.session import side_by_side
+from fleetgauge.sources.envelope_files import read_envelopes, write_envelopes
 from fleetgauge.sources.inputs import load_table
-from fleetgauge.sources.metric_json import pack_points, read_envelopes, write_envelopes
 from fleetgauge.sources.table import Table
 
 
@@ -34,8 +34,8 @@ def emit_host_envelopes(
 ) -> DataFrame:
     """Write host readings as one JSON envelope per host and line, set unusable ones aside, and read them back.
 
-    A series' samples are one element. For more than some days of readings, give ``interval_ms`` to get one envelope
-    per host and interval.
+    A series' samples are one element, which comes back in fragments of an hour. With ``interval_ms`` there is one
+    envelope per host and interval.
     """
     readings = named_readings(load_table(spark, input_dir, "host_samples"))
     points, by = usable_points(readings), []
@@ -44,7 +44,7 @@ def emit_host_envelopes(
     unusable = readings.where(F.col("reason").isNotNull()).drop("value")
     side_by_side(
         spark,
-        lambda: write_envelopes(pack_points(points, by), ["hostname", *by], f"{output_dir}/envelopes"),
+        lambda: write_envelopes(points, ["hostname", *by], f"{output_dir}/envelopes"),
         lambda: Table(spark, f"{output_dir}/unusable_readings").replace(unusable),
     )
     return read_envelopes(spark, f"{output_dir}/envelopes")

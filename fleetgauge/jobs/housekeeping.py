@@ -6,22 +6,20 @@ from pyspark.sql import SparkSession
 
 from fleetgauge.sources.filesystem import Storage
 from fleetgauge.sources.table import Table
-from fleetgauge.sources.versions import Versions
 
 # How deep under a store its tables may lie, as in ``routes/<name>``.
 _TABLE_DEPTHS = (0, 1, 2)
 
 
 def unused_paths(spark: SparkSession, store_dir: str) -> Iterator[str]:
-    """Expired and superseded data, the remains of stopped jobs and old versions, for every table of a store."""
+    """Expired and overwritten data and the remains of stopped jobs, for every table of a store, oldest first."""
     for depth in _TABLE_DEPTHS:
-        for pointer in Storage(spark, store_dir).glob(f"{store_dir}{'/*' * depth}/versions/pointer"):
-            path = pointer.removesuffix("/versions/pointer")
+        markers = Storage(spark, store_dir).glob(f"{store_dir}{'/*' * depth}/[0-9]*-*/_*.json")
+        for path in sorted({marker.rsplit("/", 2)[0] for marker in markers}):
             yield from Table(spark, path).unused_data()
-            yield from Versions(spark, path).outdated()
 
 
 def list_unused(spark: SparkSession, store_dir: str) -> None:
-    """Print the folders and files that the store no longer uses. Delete them while no job has the store open."""
+    """Print the folders that the store no longer uses. Delete them in this order, while no job has it open."""
     for path in unused_paths(spark, store_dir):
         print(path)

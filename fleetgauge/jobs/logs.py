@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.pieces import PIECE_BYTES, cut_pieces
 from fleetgauge.functions.times import DAY_MS, FIRST_DATED_MS, period_start
 from fleetgauge.operators.container_logs import link_to_history, select_container_logs, with_bundle, with_lineage
 from fleetgauge.operators.history import merge_lifecycle
@@ -17,14 +18,19 @@ from fleetgauge.operators.log_parsing import (
     audit_entries,
     log_events,
 )
+from fleetgauge.operators.log_segments import parse_pieces
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.staging import materialize
 from fleetgauge.session import side_by_side
+from fleetgauge.sources.files import FileTree
 from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.layouts import ByDate
 from fleetgauge.sources.table import Table
 
 RETENTION_MS = 7 * DAY_MS
+_EVENT_LOGS = [*TEXT_LOG_TYPES, JSON_LOG_TYPE]
+
+Parser = Callable[[DataFrame], DataFrame]
 
 
 class Loaded(NamedTuple):
@@ -34,17 +40,26 @@ class Loaded(NamedTuple):
     rejects: Table
 
 
-def _load_lines(
-    spark: SparkSession, input_dir: str, path: str, log_types: list[str], parse: Callable[[DataFrame], DataFrame]
+def _load_listed(
+    spark: SparkSession, input_dir: str, path: str, log_types: list[str], parse: Parser, piece_bytes: int
 ) -> Loaded:
-    """Parse the logs once. A file that was loaded before loses all its old lines and rejects, whatever their date.
+    """Parse the logs of the listing. One that is longer than ``piece_bytes`` is shared among tasks."""
+    files = load_table(spark, input_dir, "log_files", spread=True)
+    files = files.where(F.col("log_type").isin(log_types) & F.col("content").isNotNull())
+    is_long, columns = F.col("length") > piece_bytes, ["path", "node_id", "log_type", "content"]
+    parsed = parse(files.where(~is_long.eqNullSafe(True)).select(columns))
+    if not files.where(is_long).isEmpty():
+        pieces = cut_pieces(files.where(is_long).select(*columns, F.lit(0).alias("byte_offset")), piece_bytes)
+        parsed = parsed.unionByName(parse_pieces(pieces, parse))
+    return _store_lines(spark, path, files.select("path"), parsed)
+
+
+def _store_lines(spark: SparkSession, path: str, paths: DataFrame, parsed: DataFrame) -> Loaded:
+    """Store what was parsed. A file that was loaded before loses all its old lines and rejects, whatever their date.
 
     A small table notes the days on which each file has had lines, so only those days are searched for them.
     """
-    files = load_table(spark, input_dir, "log_files", spread=True)
-    files = files.where(F.col("log_type").isin(log_types) & F.col("content").isNotNull())
-    parsed = materialize(parse(files.select("path", "node_id", "log_type", "content")))
-    good, paths = F.col("reason").isNull(), files.select("path")
+    parsed, good = materialize(parsed), F.col("reason").isNull()
     lines = Table(spark, path, keys=["path"], layout=ByDate("ts_ms"))
     rejects = Table(spark, f"{path}_rejects", keys=["path"])
 
@@ -59,19 +74,41 @@ def _load_lines(
     return Loaded(lines, rejects)
 
 
-def load_log_events(spark: SparkSession, input_dir: str, output_dir: str) -> Loaded:
+def load_log_events(spark: SparkSession, input_dir: str, output_dir: str, piece_bytes: int = PIECE_BYTES) -> Loaded:
     """Load the events of daemon and container logs, with their stack lines."""
-    return _load_lines(spark, input_dir, f"{output_dir}/log_events", [*TEXT_LOG_TYPES, JSON_LOG_TYPE], log_events)
+    return _load_listed(spark, input_dir, f"{output_dir}/log_events", _EVENT_LOGS, log_events, piece_bytes)
 
 
-def load_audit_log(spark: SparkSession, input_dir: str, output_dir: str) -> Loaded:
+def load_log_tree(
+    spark: SparkSession, root: str, output_dir: str, glob: str, log_type: str = "daemon", piece_bytes: int = PIECE_BYTES
+) -> Loaded:
+    """Load the events of the log files of any length that a glob such as ``/*/daemon/*.log`` matches under a root."""
+    if log_type not in _EVENT_LOGS:
+        raise ValueError(f"log_type must be one of {_EVENT_LOGS}, not {log_type!r}")
+
+    def labelled(files: DataFrame, *columns: str) -> DataFrame:
+        labels = F.lit(None).cast("string").alias("node_id"), F.lit(log_type).alias("log_type")
+        return files.select("path", *labels, *columns)
+
+    (tree, matching), is_long = FileTree.around(spark, root, glob), F.col("n_bytes") > piece_bytes
+    parsed = log_events(labelled(tree.read(matching & ~is_long), "content"))
+    if tree.paths(matching & is_long):
+        pieces = labelled(tree.read_pieces(matching & is_long, piece_bytes), "byte_offset", "content")
+        parsed = parsed.unionByName(parse_pieces(pieces, log_events))
+    return _store_lines(spark, f"{output_dir}/log_events", tree.files.where(matching).select("path"), parsed)
+
+
+def load_audit_log(spark: SparkSession, input_dir: str, output_dir: str, piece_bytes: int = PIECE_BYTES) -> Loaded:
     """Load the audit logs."""
-    return _load_lines(spark, input_dir, f"{output_dir}/audit_log", ["audit"], audit_entries)
+    return _load_listed(spark, input_dir, f"{output_dir}/audit_log", ["audit"], audit_entries, piece_bytes)
 
 
-def load_application_summaries(spark: SparkSession, input_dir: str, output_dir: str) -> Loaded:
+def load_application_summaries(
+    spark: SparkSession, input_dir: str, output_dir: str, piece_bytes: int = PIECE_BYTES
+) -> Loaded:
     """Load the application summary logs."""
-    return _load_lines(spark, input_dir, f"{output_dir}/application_summaries", ["summary"], application_summaries)
+    path = f"{output_dir}/application_summaries"
+    return _load_listed(spark, input_dir, path, ["summary"], application_summaries, piece_bytes)
 
 
 def bundle_logs(spark: SparkSession, input_dir: str, output_dir: str, policy: str = "master_and_failed") -> Loaded:

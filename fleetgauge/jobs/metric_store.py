@@ -29,6 +29,7 @@ _CLUSTER_HOURS = f"""
     hour_ms bigint, {_CLUSTER_SERIES}, n_slices bigint, metric_avg double, {_EXTREMES},
     slices array<struct<slice_ms: bigint, value: double>>"""
 _POINTS = f"{_SERIES}, ts_ms bigint, value double, received_ms bigint"
+_SAMPLES = f"{_SERIES}, ts_ms bigint, value double, seq bigint, position int, point_no int"
 _REJECTS = "post_id bigint, received_ms bigint, position int, reason string, payload string"
 
 
@@ -44,6 +45,8 @@ class MetricStore:
         self.raw = dated("metric_records", METRIC_RECORDS, SERIES, hourly("received_ms"), order=_RAW_ORDER)
         self.slices = dated("cluster_slices", _SLICES, CLUSTER_SERIES, hourly("slice_ms"), order=_SLICE_ORDER)
         self.points = dated("metric_points", _POINTS, SERIES, hourly("ts_ms"), MinuteTable, order=["ts_ms"])
+        # What the live collector has received, repeats included, by the time at which it was sampled.
+        self.samples = dated("received_samples", _SAMPLES, SERIES, hourly("ts_ms"), MinuteTable, order=["ts_ms"])
         self.host_hourly = dated("host_hourly", _HOST_HOURS, SERIES, hourly("hour_ms"), rebalance=True)
         # The batches behind each host hour are rows of their own: nothing bounds how many an hour has.
         self.host_detail = dated("host_hourly_detail", _HOST_DETAIL, SERIES, hourly("hour_ms"), rebalance=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.plans.ranking import with_position
 from fleetgauge.plans.staging import materialize
-from fleetgauge.sources.files import data_files, list_files, read_files
+from fleetgauge.sources.files import FileTree, is_data_file
 from fleetgauge.sources.table import Table
 
 ENDPOINTS = ("metrics", "entities")
@@ -30,7 +30,7 @@ def collect_posts(
         raise ValueError(f"endpoint must be one of {ENDPOINTS}, not {endpoint!r}")
     text = F.make_valid_utf8(F.col("content").cast("string"))
     bodies = F.array_remove(F.split(text, r"\r?\n"), "") if one_per_line else F.array(text)
-    files = read_files(data_files(list_files(spark, input_dir)), input_dir)
+    files = FileTree(spark, input_dir).read(is_data_file())
     found = materialize(files.select("modified_ms", "path", F.posexplode(bodies).alias("line", "body")))
     numbered = with_position(found, ["modified_ms", "path", "line"]).rows.withColumn("endpoint", F.lit(endpoint))
     return Table(spark, f"{output_dir}/collector_posts").replace(_posts(numbered, first_post_id, received_ms, caller))
@@ -44,8 +44,12 @@ def load_envelope_files(spark: SparkSession, input_dir: str, output_dir: str) ->
     """
     posts = Table(spark, f"{output_dir}/collector_posts", keys=["path"])
     endpoint = F.regexp_extract("path", r"\A/([^/]*)/", 1)
-    fresh = posts.unseen(list_files(spark, input_dir).where(endpoint.isin(*ENDPOINTS)))
-    found = read_files(fresh, input_dir).select("modified_ms", "path", F.col("content").cast("string").alias("body"))
+    tree = FileTree(spark, input_dir)
+    fresh = posts.unseen(tree.files.where(endpoint.isin(*ENDPOINTS)))
+    # Files older than the oldest new one are not opened.
+    (since_ms,) = fresh.agg(F.min("modified_ms")).first()
+    recent = tree.read(endpoint.isin(*ENDPOINTS) & (F.col("modified_ms") >= F.lit(since_ms)))
+    found = posts.unseen(recent).select("modified_ms", "path", F.col("content").cast("string").alias("body"))
     numbered, first_id = with_position(materialize(found), ["modified_ms", "path"]), posts.notes().get("next_id", 1)
     arrived = _posts(numbered.rows.withColumn("endpoint", endpoint), first_id)
     return posts.append(arrived, notes={"next_id": first_id + numbered.n_rows})

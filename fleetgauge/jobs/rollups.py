@@ -1,6 +1,6 @@
 """The scheduled rollups and retention of the metric store.
 
-Each rollup handles the periods after its checkpoint. The checkpoint is saved in the same table version as the
+Each rollup handles the periods after its checkpoint. The checkpoint is saved in the same write as the
 rows, so it cannot get ahead of them. With ``until_ms`` a run stops at the last period that is over by then.
 Without it the run takes everything, and the newest period, which may still be filling, is redone next time.
 
@@ -8,8 +8,6 @@ Each tier outlives the one it is made from. A stored row whose source rows have
 would see only the stragglers.
 """
 
-import hashlib
-import json
 import time
 from collections.abc import Callable
 from functools import partial
@@ -149,15 +147,15 @@ def roll_up_cluster_hours(
 ) -> MetricStore:
     """Condense the slice table of the store in ``input_dir`` to one row per metric and hour.
 
-    Late samples can change the slices of any hour. So the checkpoint is not a time: it says which writes of each
-    hour were taken in, and an hour is due whenever those have changed.
+    Late samples can change the slices of any hour. So the checkpoint is not a time: it names the last write of each
+    hour that was taken in, and an hour is due whenever it has a later one.
     """
     store, slices = MetricStore(spark, output_dir), MetricStore(spark, input_dir).slices
     hours, hour_at = store.cluster_hourly, slices.layout.partition_at
     taken = hours.notes().get("slice_writes", {})
-    current = {name: _digest(writes) for name, writes in slices.partitions().items()}
-    over = {name: digest for name, digest in current.items() if until_ms is None or name < hour_at(until_ms)}
-    due = [*(name for name, digest in over.items() if taken.get(name) != digest), *(taken.keys() - current.keys())]
+    current = {name: writes[-1] for name, writes in slices.partitions().items()}
+    over = {name: write for name, write in current.items() if until_ms is None or name < hour_at(until_ms)}
+    due = [*(name for name, write in over.items() if taken.get(name) != write), *(taken.keys() - current.keys())]
     if not due:
         return store
     if skip_backlog:
@@ -166,16 +164,12 @@ def roll_up_cluster_hours(
         due = [name for name in due if name >= hour_at(end_ms - HOURLY_BACKLOG_MS)]
     days = {name.partition("/")[0] for name in due}
     stale = hours.read(days).where(ByDate("hour_ms", hourly=True).partition().isin(due)) if hours.partitions() else None
-    checkpoint = {name: digest for name, digest in (taken | over).items() if name in current}
+    checkpoint = {name: write for name, write in (taken | over).items() if name in current}
     rebuilt = not_final(cluster_hourly(slices.read(due)), hours, slices)
     hours.upsert(rebuilt, None if stale is None else not_final(stale, hours, slices), {"slice_writes": checkpoint})
     return store
 
 
-def _digest(writes: dict) -> str:
-    return hashlib.sha256(json.dumps(writes, sort_keys=True).encode()).hexdigest()[:16]
-
-
 def update_cluster_hours(store: MetricStore, changed_slices: DataFrame) -> None:
     """Recompute, from the slice table, the cluster hours that hold any of the changed slices and are not final."""
     hours, hour = store.cluster_hourly, period_start("slice_ms", HOUR_MS)
@@ -185,9 +179,10 @@ def update_cluster_hours(store: MetricStore, changed_slices: DataFrame) -> None:
 
 
 def expire_metrics(spark: SparkSession, store_dir: str, now_ms: int) -> MetricStore:
-    """Drop the rows of every tier that are strictly older than its lifetime."""
+    """Drop the rows of every tier that are strictly older than its lifetime, and gather scattered partitions."""
     store = MetricStore(spark, store_dir)
     companions = [("raw", store.points), ("slices", store.stragglers), ("host_hourly", store.host_detail)]
-    tables = [*store.tiers().items(), *companions]
+    tables = [*store.tiers().items(), *companions, ("raw", store.samples)]
     side_by_side(spark, *[partial(table.expire, now_ms - LIFETIMES_MS[tier]) for tier, table in tables])
+    side_by_side(spark, *[table.compact for _, table in tables])
     return store

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.jobs.entities import LIFETIME_MS, EntityStore, expire_entities, ingest_entities, put_log
+from fleetgauge.jobs.entities import LIFETIME_MS, expire_entities, ingest_entities, put_log
+from fleetgauge.jobs.entity_store import EntityStore
 from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.table import Batch, Table
 
@@ -19,12 +20,13 @@ def run_timeline(
     so a run that stops anywhere is completed by the next one.
     """
     store, log = EntityStore(spark, output_dir), put_log(spark, output_dir)
-    if not store.entities.exists():
+    if not store.is_built():
         store.rebuild(load_table(spark, input_dir, "entity_puts"))
     # A merge that was stopped is finished first, so that it covers the same puts as before.
     _merge_new_puts(store, log)
     ingest_entities(spark, input_dir, output_dir)
     _merge_new_puts(store, log)
+    store.compact()
     return store if now_ms is None else expire_entities(spark, output_dir, now_ms, lifetime_ms)
 
 

@@ -5,7 +5,7 @@ a block is one row. Building is a grouped bitwise or, probing is one equi-join,
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
@@ -25,8 +25,6 @@ _BLOCK_BITS = 64 * len(_WORDS)
 _BLOCKING_ALLOWANCE = 1.1
 _SHAPE = ["filter_name", "n_blocks", "n_hashes"]
 _FILTERS_PER_PASS = 4096
-# 64 MB of bits, enough for forty million keys.
-MAX_BROADCAST_BLOCKS = 1 << 20
 
 
 def slots_per_key(error_rate: float, n_hashes: int) -> float:
@@ -40,8 +38,19 @@ def _bit_numbers(key: str, n_hashes: int) -> list[Column]:
     return [F.pmod(F.xxhash64(F.xxhash64(key), F.lit(i)), F.lit(_BLOCK_BITS)).cast("int") for i in range(n_hashes)]
 
 
+def block_of(key: str, n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(key), n_blocks)
+
+
+def set_bits(key: str, n_hashes: int) -> Column:
+    """For a key beside the words of its block, how many of its bits are set. All are if it may be a member."""
+    words = F.array(*_WORDS)
+    bits = [F.bit_get(words[F.shiftright(bit, 6)], bit % 64) for bit in _bit_numbers(key, n_hashes)]
+    return F.coalesce(F.when(F.col(key).isNotNull(), reduce(add, bits, F.lit(0))), F.lit(0))
+
+
 def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
-    return rows.withColumn("block_no", F.pmod(F.xxhash64(key), "n_blocks"))
+    return rows.withColumn("block_no", block_of(key, F.col("n_blocks")))
 
 
 @dataclass(frozen=True)
@@ -109,7 +118,7 @@ class BloomFilters:
         shape = own.shapes.first()
         placed = _in_blocks(rows.withColumn("n_blocks", F.lit(shape["n_blocks"] if shape else 1)), key)
         found = join_on(placed, own.blocks.drop("filter_name"), ["block_no"], "left")
-        return found.select(*rows.columns, self._set_bits(key).alias(result))
+        return found.select(*rows.columns, set_bits(key, self.n_hashes).alias(result))
 
     def probe(self, rows: DataFrame, key: str, name: str, result: str = "maybe_member") -> DataFrame:
         """Add whether the named filter may hold each key. False is certain; true may be wrong."""
@@ -126,30 +135,5 @@ class BloomFilters:
         passes = [rows.withColumn("shapes", shapes).select(*rows.columns, F.inline("shapes")) for shapes in lists]
         placed = _in_blocks(reduce(DataFrame.union, passes), key)
         found = join_on(placed, self.blocks, ["filter_name", "block_no"], "left")
-        return found.select("filter_name", *rows.columns, (self._set_bits(key) == self.n_hashes).alias("maybe_member"))
-
-    def _set_bits(self, key: str) -> Column:
-        words = F.array(*_WORDS)
-        bits = [F.bit_get(words[F.shiftright(bit, 6)], bit % 64) for bit in _bit_numbers(key, self.n_hashes)]
-        total = reduce(add, bits, F.lit(0))
-        return F.coalesce(F.when(F.col(key).isNotNull(), total), F.lit(0))
-
-
-def guarded_join(
-    probes: DataFrame,
-    dataset: DataFrame,
-    key: str,
-    filters: BloomFilters,
-    name: str,
-    max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS,
-) -> DataFrame:
-    """An exact inner join that first drops the probes which the named filter of the dataset's keys rules out.
-
-    The filter is broadcast if its stored size allows, so most probes are never shuffled. A larger one is joined on
-    its block number, which shuffles all probes once and those that pass a second time.
-    """
-    own = filters.only(name)
-    if own.shapes.where(F.col("n_blocks") > max_broadcast_blocks).isEmpty():
-        own = replace(own, blocks=F.broadcast(own.blocks))
-    passed = own.probe(probes.dropna(subset=key), key, name).where("maybe_member").drop("maybe_member")
-    return join_on(passed, dataset, [key])
+        passes = set_bits(key, self.n_hashes) == self.n_hashes
+        return found.select("filter_name", *rows.columns, passes.alias("maybe_member"))

@@ -19,6 +19,7 @@ EVENT_KEY = (*ENTITY, "ts_ms", "event_type")
 ATTRIBUTE_KEY = (*ENTITY, "kind", "name", "set_member")
 # A relation is kept on the entity that was named, and points back to the one that named it.
 RELATION_KEY = (*ENTITY, "related_type", "related_id")
+_TIMES = ("entity_start_ms", "entity_inserted_ms")
 
 
 class EntityTables(NamedTuple):
@@ -35,16 +36,15 @@ class EntityTables(NamedTuple):
 
 
 def judge_puts(puts: DataFrame, entities: DataFrame) -> DataFrame:
-    """Add ``accepted``, true if the put's entity existed once it was applied, and ``entity_start_ms``."""
-    origins = entities.select(*ENTITY, "created_seq", F.col("start_ms").alias("entity_start_ms"))
+    """Add ``accepted``, true if the put's entity existed once it was applied, and that entity's times."""
+    origins = entities.select(*ENTITY, "created_seq", "start_ms", "inserted_ms").toDF(*ENTITY, "created_seq", *_TIMES)
     accepted = (F.col("created_seq") <= F.col("seq")).eqNullSafe(True)
     return join_on(puts, origins, ENTITY, "left").withColumn("accepted", accepted).drop("created_seq")
 
 
-def rejected_puts(puts: DataFrame, entities: DataFrame) -> DataFrame:
-    """The puts that had no effect, with their ``error_code``."""
-    refused = judge_puts(puts, entities).where(~F.col("accepted"))
-    return refused.select(*puts.columns, F.lit(NO_START_TIME).alias("error_code"))
+def rejected_puts(judged: DataFrame) -> DataFrame:
+    """The judged puts that had no effect, with their ``error_code``."""
+    return judged.where(~F.col("accepted")).drop("accepted", *_TIMES).withColumn("error_code", F.lit(NO_START_TIME))
 
 
 def merge_events(puts: DataFrame) -> DataFrame:
@@ -72,14 +72,19 @@ def merge_relations(puts: DataFrame) -> DataFrame:
     return pairs.toDF(*RELATION_KEY, "related_start_ms").distinct()
 
 
-def apply_puts(puts: DataFrame, stored: DataFrame | None = None) -> EntityTables:
-    """The entities that exist after the puts, and the parts that the accepted puts give them."""
-    entities = resolve_entities(puts, stored)
-    accepted = judge_puts(puts, entities).where("accepted")
-    attributes = merge_attributes(accepted, keep=["entity_start_ms"])
+def merge_parts(entities: DataFrame, judged: DataFrame) -> EntityTables:
+    """The entities with the parts that the accepted ones of the judged puts give them."""
+    accepted = judged.where("accepted")
+    attributes = merge_attributes(accepted, keep=_TIMES)
     return EntityTables(entities, merge_events(accepted), attributes, merge_relations(accepted))
 
 
+def apply_puts(puts: DataFrame) -> EntityTables:
+    """The entities that exist after the puts, and their parts."""
+    entities = resolve_entities(puts)
+    return merge_parts(entities, judge_puts(puts, entities))
+
+
 def put_outcomes(puts: DataFrame, entities: DataFrame, rejects: DataFrame) -> DataFrame:
     """Every entity that exists or had a rejected put, with its origin and its accepted and rejected puts."""
     marks = puts.select(*ENTITY, F.lit(False).alias("rejected")).union(rejects.select(*ENTITY, F.lit(True)))

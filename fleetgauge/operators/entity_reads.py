@@ -20,11 +20,17 @@ ALL_FIELDS = ("events", "related", "primary_filters", "other_info")
 LAST_EVENT = "last_event"
 
 
-def _in_window(time_col: str, start_ms: int | None, end_ms: int | None) -> Column:
+def in_window(time_col: str, start_ms: int | None, end_ms: int | None) -> Column:
     after = F.lit(True) if start_ms is None else F.col(time_col) > start_ms
     return after if end_ms is None else after & (F.col(time_col) <= end_ms)
 
 
+def from_cursor(start_ms: Column, entity_id: str) -> Column:
+    """True for the entity with this start and id, and for those that a listing shows after it."""
+    start = F.col("start_ms")
+    return (start < start_ms) | ((start == start_ms) & (F.col("entity_id") >= entity_id))
+
+
 def _check_fields(fields: Collection[str]) -> None:
     if unknown := set(fields) - {*ALL_FIELDS, LAST_EVENT}:
         raise ValueError(f"unknown fields: {sorted(unknown)}")
@@ -185,15 +191,18 @@ def _with_attributes(entities: DataFrame, attributes: DataFrame, search: EntityS
 
 
 def search_entities(tables: EntityTables, search: EntitySearch, fields: Collection[str] = ()) -> DataFrame:
-    """The page, with ``position`` from 1 and the chosen fields. An unknown ``from_id`` gives an empty page."""
+    """The page, with ``position`` from 1 and the chosen fields. An unknown ``from_id`` gives an empty page.
+
+    This scans the tables, so it is for those that are not stored. ``EntityStore.search`` uses the index.
+    """
     tables = tables.where(F.col("entity_type") == search.entity_type)
     start = F.col("start_ms")
-    found = tables.entities.where(_in_window("start_ms", search.window_start_ms, search.window_end_ms))
+    found = tables.entities.where(in_window("start_ms", search.window_start_ms, search.window_end_ms))
     if search.inserted_by_ms is not None:
         found = found.where(F.col("inserted_ms") <= search.inserted_by_ms)
     if search.from_id is not None:
         cursor_start = tables.entities.where(F.col("entity_id") == search.from_id).select("start_ms").scalar()
-        found = found.where((start < cursor_start) | ((start == cursor_start) & (F.col("entity_id") >= search.from_id)))
+        found = found.where(from_cursor(cursor_start, search.from_id))
     page = top(_with_attributes(found, tables.attributes, search), [start.desc(), "entity_id"], search.limit)
     if not fields:
         return page
@@ -215,7 +224,7 @@ def entity_timelines(
         tables = tables.where(F.col("entity_type") == entity_type)
     if entity_ids is not None:
         tables = tables.where(F.col("entity_id").isin(*entity_ids))
-    events = tables.events.where(_in_window("ts_ms", window_start_ms, window_end_ms))
+    events = tables.events.where(in_window("ts_ms", window_start_ms, window_end_ms))
     if event_types:
         events = events.where(F.col("event_type").isin(*event_types))
     newest = top_per_key(events, ENTITY, [F.desc("ts_ms"), "event_type"], limit)

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import MINUTE_MS
+from fleetgauge.operators.keyed import closest_join
 from fleetgauge.plans.hot_keys import MAX_ROWS_IN_TASK, by_group_size
+from fleetgauge.plans.joins import join_on
+from fleetgauge.plans.picking import first_per_key
 from fleetgauge.plans.running import Nearest, Total, running, running_unsplit
+from fleetgauge.plans.staging import materialize
 
 TIMEOUT_MS = 5 * MINUTE_MS
 EXPIRY_COLUMNS = ("member_id", "last_contact_ms", "deadline_ms", "n_pings")
@@ -78,3 +82,26 @@ def track_members(
 def expiries(lives: DataFrame) -> DataFrame:
     """The reports for the lives that expired."""
     return lives.where("expired").select(*EXPIRY_COLUMNS)
+
+
+def lost_containers(containers: DataFrame, applications: DataFrame, silences: DataFrame) -> DataFrame:
+    """The containers that were running when their ``node`` or their ``attempt`` expired, which is the ``cause``.
+
+    A container with a start above 0 runs until just before its finish, else its application's, else for ever. Only
+    the first expiry of a member from that start on can be the one, so each container looks up just that, however
+    often the member has expired. The earlier cause counts, and the node if both fall together.
+    """
+    owners = applications.select("application_id", "user_name", F.col("finish_ms").alias("application_end_ms"))
+    runs = join_on(containers.where(F.col("start_ms") > 0), owners, ["application_id"], "left")
+    described = ["node_id", "application_id", "attempt_id", "user_name", "memory_mb", "start_ms"]
+    members = F.explode(F.create_map(F.lit("node"), "node_id", F.lit("attempt"), "attempt_id"))
+    end = F.coalesce("finish_ms", "application_end_ms").alias("end_ms")
+    dependents = runs.select("container_id", *described, end, members.alias("cause", "member_id"))
+
+    deadlines = materialize(silences.select("member_id", F.col("deadline_ms").alias("start_ms")))
+    at_risk = join_on(dependents, deadlines.select("member_id").distinct(), ["member_id"], "left_semi")
+    found, deadline = closest_join(at_risk, deadlines, "start_ms", by=["member_id"]), F.col("deadline_ms")
+    timed = found.withColumns({"deadline_ms": F.col("after.start_ms"), "by_master": F.col("cause") == "attempt"})
+    lost = timed.where(deadline.isNotNull() & (F.col("end_ms").isNull() | (deadline < F.col("end_ms"))))
+    first = first_per_key(lost.drop("before", "after"), ["container_id"], ["deadline_ms", "by_master"])
+    return first.select("container_id", "cause", "deadline_ms", *described)

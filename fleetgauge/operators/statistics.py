@@ -63,12 +63,6 @@ def sample_stats(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     return samples.groupBy(*keys).agg(*_moments())
 
 
-def period_stats(samples: DataFrame, keys: Sequence[str], period_ms: int) -> DataFrame:
-    """Exact moments and approximate percentiles per key and period."""
-    grouped = _in_periods(samples, period_ms).groupBy(*keys, "period_ms")
-    return grouped.agg(*_moments(), *_sketched_percentiles()).drop("variance_value")
-
-
 def approximate_quantiles(samples: DataFrame, keys: Sequence[str], period_ms: int) -> DataFrame:
     """Percentiles per key and period from a mergeable sketch. Empty periods between others report zeros."""
     grouped = _in_periods(samples, period_ms).groupBy("period_ms", *keys)

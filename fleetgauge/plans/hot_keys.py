@@ -16,22 +16,30 @@ MAX_BROADCAST_KEYS = 10_000
 Plan = Callable[[DataFrame], DataFrame]
 
 
+def oversized_keys(
+    rows: DataFrame, keys: Sequence[str], max_rows: int, weight: Column | None = None
+) -> DataFrame | None:
+    """The keys with more than ``max_rows`` rows, or None if there is none.
+
+    The groups are counted at once, by a scan of the key columns alone. A row that unfolds into many can be given a
+    ``weight``.
+    """
+    size = F.count("*") if weight is None else F.sum(weight)
+    oversized = rows.groupBy(*keys).agg(size.alias("_size")).where(F.col("_size") > max_rows).select(*keys)
+    some = oversized.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(some) > MAX_BROADCAST_KEYS:
+        return materialize(oversized)
+    return F.broadcast(rows.sparkSession.createDataFrame(some, oversized.schema)) if len(some) else None
+
+
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], max_rows: int, small: Plan, large: Plan, weight: Column | None = None
 ) -> DataFrame:
     """Apply ``small`` to the groups of up to ``max_rows`` rows and ``large`` to the others, and unite the results.
 
-    Both must compute the same thing; only ``small`` may put a whole group in one task. The groups are counted at
-    once, by a scan of the key columns alone. A row that unfolds into many can be given a ``weight``.
+    Both must compute the same thing; only ``small`` may put a whole group in one task.
     """
-    size = F.count("*") if weight is None else F.sum(weight)
-    oversized = rows.groupBy(*keys).agg(size.alias("_size")).where(F.col("_size") > max_rows).select(*keys)
-    some = oversized.limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if not len(some):
+    if (oversized := oversized_keys(rows, keys, max_rows, weight)) is None:
         return small(rows)
-    if len(some) <= MAX_BROADCAST_KEYS:
-        oversized = F.broadcast(rows.sparkSession.createDataFrame(some, oversized.schema))
-    else:
-        oversized = materialize(oversized)
     ordinary, hot = (join_on(rows, oversized, keys, how) for how in ("left_anti", "left_semi"))
     return small(ordinary).unionByName(large(hot))

@@ -5,11 +5,14 @@ from functools import reduce
 from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The code that Spark generates to compare a row with so many literals is still small enough to compile well.
+MAX_LITERALS = 256
 _MAX_RANGES = 32
-_MAX_VALUES = 256
+# Parquet tests a longer list against its pages by the least and greatest value only.
+_EXACT_LIST = 10
 
 
 def in_periods(time_col: str, starts: Sequence[int], width: int) -> Column:
@@ -22,7 +25,18 @@ def in_periods(time_col: str, starts: Sequence[int], width: int) -> Column:
     return reduce(or_, [F.col(time_col).between(low, high) for low, high in zip(ends[::2], ends[1::2])])
 
 
-def among(rows: DataFrame, name: str) -> Column:
-    """True for the values that ``rows`` have in this column. Too many to skip anything by are not listed."""
-    values = [value for (value,) in rows.select(name).distinct().take(_MAX_VALUES + 1)]
-    return F.lit(True) if len(values) > _MAX_VALUES or None in values else F.col(name).isin(values)
+def any_of(name: str, literals: Sequence[str]) -> Column:
+    """True where the column equals one of the SQL literals, in a form that skips every page without any of them."""
+
+    def either(values: Sequence[str]) -> str:
+        if len(values) <= _EXACT_LIST:
+            return f"`{name}` IN ({', '.join(values)})" if values else "false"
+        return f"({either(values[: len(values) // 2])} OR {either(values[len(values) // 2 :])})"
+
+    listed = F.expr(either(sorted(set(literals) - {"NULL"})))
+    return listed | F.col(name).isNull() if "NULL" in literals else listed
+
+
+def text_literal(name: str) -> Column:
+    """A text column's value as a SQL literal that keeps its bytes, whatever they are."""
+    return F.coalesce(F.concat(F.lit("string(X'"), F.hex(name), F.lit("')")), F.lit("NULL"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.arrays import pair_text
-from fleetgauge.functions.times import HOUR_MS, MINUTE_MS
+from fleetgauge.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from fleetgauge.jobs.entities import (
     build_entity_store,
     expire_entities,
@@ -16,11 +16,12 @@ from fleetgauge.jobs.entities import (
     screen_puts,
     write_entity_documents,
 )
+from fleetgauge.jobs.entity_store import EntityStore
 from fleetgauge.jobs.timeline import run_timeline
-from fleetgauge.operators.entities import apply_puts, put_outcomes
+from fleetgauge.operators.entities import put_outcomes
 from fleetgauge.operators.entity_access import visible_entities
 from fleetgauge.operators.entity_origins import resolve_entities
-from fleetgauge.operators.entity_reads import LAST_EVENT, EntitySearch, entity_timelines, entity_types, search_entities
+from fleetgauge.operators.entity_reads import LAST_EVENT, EntitySearch, entity_timelines, entity_types
 from fleetgauge.queries import ADMINS, NOW_MS, SEARCH_FROM_MS
 from fleetgauge.schemas import ENTITY
 from fleetgauge.session import scratch_dir
@@ -133,7 +134,7 @@ def entity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest jobs of the ETL user that succeeded at priority 1."""
+    """The newest jobs of the ETL user that succeeded at priority 1, found through the store's index."""
     search = EntitySearch(
         "JOB",
         window_start_ms=SEARCH_FROM_MS,
@@ -142,20 +143,18 @@ def entity_search(spark: SparkSession, data_dir: str) -> DataFrame:
         primary=("user", "svc_etl"),
         secondary={"status": "SUCCEEDED", "priority": 1},
     )
-    page = search_entities(apply_puts(load_table(spark, data_dir, "entity_puts")), search)
+    page = build_entity_store(spark, data_dir, scratch_dir(spark, "entities")).search(search)
     return page.select("position", "entity_id", "start_ms", "inserted_ms")
 
 
 def entity_page_from_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ETL user's jobs with their last event, from the job that was newest in the store two hours ago."""
-    tables = apply_puts(load_table(spark, data_dir, "entity_puts"))
-    by_then = tables.entities.where((F.col("entity_type") == "JOB") & (F.col("inserted_ms") <= NOW_MS - 2 * HOUR_MS))
-    cursor = by_then.orderBy(F.desc("created_seq"), F.desc("entity_id")).first()
-    if cursor is None:
-        tables = tables.where(F.lit(False))
+    store = build_entity_store(spark, data_dir, scratch_dir(spark, "entities"))
+    by_then = (F.col("entity_type") == "JOB") & (F.col("inserted_ms") <= NOW_MS - 2 * HOUR_MS)
+    cursor = store.entities.read().where(by_then).orderBy(F.desc("created_seq"), F.desc("entity_id")).first()
     search = EntitySearch("JOB", primary=("user", "svc_etl"), from_id=cursor and cursor["entity_id"])
-    last_event = F.get("events", 0)
-    return search_entities(tables, search, [LAST_EVENT]).select(
+    page, last_event = store.search(search, [LAST_EVENT]), F.get("events", 0)
+    return page.where(F.lit(cursor is not None)).select(
         "position",
         "entity_id",
         "start_ms",
@@ -165,15 +164,29 @@ def entity_page_from_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_event_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest hundred progress and finish events of every entity."""
+    """The newest hundred progress and finish events of every entity in the store."""
     return entity_timelines(
-        apply_puts(load_table(spark, data_dir, "entity_puts")),
+        build_entity_store(spark, data_dir, scratch_dir(spark, "entities")).read(),
         window_start_ms=SEARCH_FROM_MS,
         window_end_ms=NOW_MS - HOUR_MS,
         event_types=["PROGRESS", "FINISHED"],
     )
 
 
+def entity_store_browse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest hundred entities of every primary filter value with their timelines, from the index and the events.
+
+    The store is built from the puts up to a day ago, and the later ones are merged into it.
+    """
+    store, puts = EntityStore(spark, scratch_dir(spark, "entities")), load_table(spark, data_dir, "entity_puts")
+    (first_later,) = puts.where(F.col("inserted_ms") > NOW_MS - DAY_MS).agg(F.min("seq")).first()
+    is_later = F.lit(False) if first_later is None else F.col("seq") >= first_later
+    store.rebuild(puts.where(~is_later))
+    store.merge(puts.where(is_later))
+    found = ["entity_type", F.col("name").alias("filter_name"), "value_json", "entity_no", "entity_id", "start_ms"]
+    return store.browse().select(*found, "event_no", "ts_ms", "event_type", "info_json")
+
+
 def entity_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity types in use, with their number of entities and stubs and their range of start times."""
     return entity_types(resolve_entities(load_table(spark, data_dir, "entity_puts")))

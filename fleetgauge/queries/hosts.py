@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.arrays import sum_of
+from fleetgauge.functions.times import MINUTE_MS
 from fleetgauge.jobs.exports import emit_host_envelopes
 from fleetgauge.operators.history import merge_lifecycle
 from fleetgauge.operators.hosts import cpu_utilization, network_rates, utilization
-from fleetgauge.operators.liveness import expiries, track_members
+from fleetgauge.operators.liveness import expiries, lost_containers, track_members
 from fleetgauge.operators.process_trees import container_trees
 from fleetgauge.operators.processes import (
     heaviest_processes,
@@ -28,12 +29,11 @@ from fleetgauge.streaming.replay import replay
 
 def host_monitor_emit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series in the envelopes that the host monitor writes, as the collector parses it."""
-    return parse_envelopes(emit_host_envelopes(spark, data_dir, scratch_dir(spark, "monitor"))).select(
-        *SERIES,
-        "start_ms",
-        F.array_size("points").cast("bigint").alias("n_samples"),
-        sum_of("points.value", "double").alias("value_sum"),
-        F.array_max("points")["value"].alias("last_value"),
+    fragments = parse_envelopes(emit_host_envelopes(spark, data_dir, scratch_dir(spark, "monitor")))
+    return fragments.groupBy(*SERIES, "start_ms").agg(
+        F.sum(F.array_size("points")).alias("n_samples"),
+        F.sum(sum_of("points.value", "double")).alias("value_sum"),
+        F.max(F.array_max("points"))["value"].alias("last_value"),
     )
 
 
@@ -106,3 +106,10 @@ def heartbeat_expiry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in replay(load_table(spark, data_dir, "heartbeats"), ["ts_ms", "seq"]):
         expiries = stream_expiries(spark, delivery.inbox, folder)
     return expiries.read()
+
+
+def lost_container_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The containers that ran when their node or their attempt's master had been silent for ten minutes."""
+    silences = expiries(track_members(load_table(spark, data_dir, "heartbeats"), timeout_ms=10 * MINUTE_MS))
+    history = load_table(spark, data_dir, "history_events")
+    return lost_containers(merge_lifecycle(history, "container"), merge_lifecycle(history, "application"), silences)

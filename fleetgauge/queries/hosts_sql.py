@@ -1,6 +1,7 @@
 """The reports on hosts and processes in DuckDB SQL."""
 
 from fleetgauge.queries.history_sql import records
+from fleetgauge.queries.metrics_sql import HOST_POINTS
 
 _MODES = ("user", "system", "idle", "nice", "wio")
 
@@ -15,19 +16,10 @@ def _list_total(items: str, field: str) -> str:
 
 _READINGS = "(FROM host_samples QUALIFY row_number() OVER (PARTITION BY hostname, ts_ms ORDER BY seq DESC) = 1)"
 
-HOST_MONITOR_EMIT = """
-    WITH wide AS (
-        SELECT seq, ts_ms, hostname, lower(split_part(app_instance, '_', 1)) AS app_id,
-               nullif(split_part(app_instance, '_', 2), '') AS instance_id, COLUMNS('^(cpu|mem)_')::DOUBLE,
-               if(regexp_full_match(load_one, '[-+0-9.eE]+'), try_cast(load_one AS DOUBLE), NULL) AS load_one
-        FROM host_samples),
-    points AS (
-        SELECT metric_name, hostname, app_id, instance_id, ts_ms, arg_max(reading, seq) AS value
-        FROM (UNPIVOT wide ON COLUMNS('^(cpu|mem|load)_') INTO NAME metric_name VALUE reading)
-        WHERE isfinite(reading) GROUP BY ALL)
+HOST_MONITOR_EMIT = f"""
     SELECT metric_name, hostname, app_id, instance_id, min(ts_ms) AS start_ms, count(*) AS n_samples,
            sum(value) AS value_sum, arg_max(value, ts_ms) AS last_value
-    FROM points GROUP BY ALL"""
+    FROM {HOST_POINTS} GROUP BY ALL"""
 
 HOST_UTILIZATION = f"""
     SELECT hostname, ts_ms,
@@ -168,3 +160,26 @@ JVM_SUMMARY = f"""
            coalesce({_list_total("collectors", "collections")}, 0) AS gc_count,
            coalesce({_list_total("collectors", "time_ms")}, 0) AS gc_time_ms
     FROM process_samples WHERE thread_states IS NOT NULL OR collectors IS NOT NULL"""
+
+LOST_CONTAINER_REPORT = f"""
+    WITH beats AS (
+        SELECT *, count(*) FILTER (op <> 'ping') OVER w AS life,
+               coalesce(lead(ts_ms) OVER w, (SELECT max(ts_ms) FROM heartbeats)) AS next_ms
+        FROM (SELECT DISTINCT * FROM heartbeats WHERE op IN ('register', 'ping', 'unregister'))
+        WINDOW w AS (PARTITION BY member_id ORDER BY ts_ms, seq)),
+    expiries AS (
+        SELECT member_id, min(ts_ms + 600000) FILTER (next_ms > ts_ms + 600000) AS deadline_ms
+        FROM beats GROUP BY member_id, life HAVING bool_or(op = 'register')),
+    runs AS (
+        SELECT s.record_id AS container_id, s.node_id, s.application_id, s.attempt_id, a.user_name, s.memory_mb,
+               s.start_ms, coalesce(f.finish_ms, z.finish_ms) AS end_ms,
+               unnest(['node', 'attempt']) AS cause, unnest([s.node_id, s.attempt_id]) AS member_id
+        FROM {records("container", "start")} s
+        LEFT JOIN {records("container", "finish")} f ON f.record_id = s.record_id
+        LEFT JOIN {records("application", "start")} a ON a.record_id = s.application_id
+        LEFT JOIN {records("application", "finish")} z ON z.record_id = s.application_id
+        WHERE s.start_ms > 0)
+    SELECT container_id, cause, deadline_ms, node_id, application_id, attempt_id, user_name, memory_mb, start_ms
+    FROM runs JOIN expiries USING (member_id)
+    WHERE deadline_ms >= start_ms AND (end_ms IS NULL OR deadline_ms < end_ms)
+    QUALIFY row_number() OVER (PARTITION BY container_id ORDER BY deadline_ms, cause DESC) = 1"""

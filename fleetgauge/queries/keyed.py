@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.arrays import last_per_field
 from fleetgauge.functions.numbers import is_finite
-from fleetgauge.operators.bloom import BloomFilters, guarded_join
+from fleetgauge.operators.bloom import BloomFilters
 from fleetgauge.operators.counting_filter import CountingFilter
 from fleetgauge.operators.history import merge_lifecycle
 from fleetgauge.operators.keyed import (
@@ -24,6 +24,7 @@ from fleetgauge.plans.picking import last_per_key
 from fleetgauge.plans.ranking import with_position
 from fleetgauge.plans.staging import materialize
 from fleetgauge.session import scratch_dir, side_by_side
+from fleetgauge.sources.guarded_datasets import GuardedDataset
 from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.sequence_files import read_sequence, write_sequence
 from fleetgauge.sources.sorted_files import number_stored_rows, write_sorted
@@ -163,12 +164,12 @@ def bloom_filter_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bloom_guarded_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Container records joined to their error logs, behind a stored filter of the containers that have one."""
+    """Container records joined to their error logs, stored in the same buckets as the filter of their keys."""
     logs = load_table(spark, data_dir, "log_files").where(F.col("log_type") == "stderr")
-    filters = save_bloom_filters(BloomFilters.build(logs, "log_type", "container_id"), scratch_dir(spark, "filters"))
+    folder = scratch_dir(spark, "guarded")
+    stored = GuardedDataset.write(logs.select("container_id", "path", "length"), "container_id", folder)
     probes = _container_records(spark, data_dir).select("seq", "container_id", "phase", "exit_status")
-    joined = guarded_join(probes, logs.select("container_id", "path", "length"), "container_id", filters, "stderr")
-    return joined.select("seq", "path", "container_id", "phase", "exit_status", "length")
+    return stored.join(probes).select("seq", "path", "container_id", "phase", "exit_status", "length")
 
 
 def _combined_output_filters(

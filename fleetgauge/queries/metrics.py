@@ -20,7 +20,7 @@ from fleetgauge.jobs.rollups import (
 from fleetgauge.jobs.series import admit_senders, export_series_documents, write_merged_series, write_points_by_timing
 from fleetgauge.operators.metric_reads import MetricRequest, query_metrics, single_metric
 from fleetgauge.operators.nodes import rack_hourly
-from fleetgauge.operators.rollups import custom_rollup, host_hourly, median_deviation
+from fleetgauge.operators.rollups import custom_rollup, host_hourly, median_deviation, slice_average
 from fleetgauge.operators.samples import describe_series, is_sample, summarize_batches, timing_counts, unique_samples
 from fleetgauge.queries import NOW_MS
 from fleetgauge.schemas import CLUSTER_SERIES, SERIES
@@ -28,9 +28,11 @@ from fleetgauge.session import scratch_dir, side_by_side
 from fleetgauge.sources.inputs import load_table
 from fleetgauge.streaming.metrics import stream_cluster_hours, stream_cluster_rollup, stream_host_hours, stream_points
 from fleetgauge.streaming.replay import replay
+from fleetgauge.streaming.telemetry import run_telemetry
 
 # The scheduled jobs run twice: up to this time, and then from their checkpoint to the end.
 _EARLIER_RUN_MS = NOW_MS - 2 * HOUR_MS
+_SENT_TABLES = ("host_samples", "source_records")
 
 
 def _cluster_hours(store: MetricStore) -> DataFrame:
@@ -242,3 +244,12 @@ def host_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in replay(load_table(spark, data_dir, "metric_records"), ["received_ms", "seq"]):
         store = stream_host_hours(spark, delivery.inbox, folder)
     return store.host_hourly.read()
+
+
+def telemetry_end_to_end_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster averages after all readings and records went to the collector as JSON files, with a restart halfway."""
+    folder = scratch_dir(spark, "telemetry")
+    readings, records = (replay(load_table(spark, data_dir, name), ["seq"]) for name in _SENT_TABLES)
+    for from_hosts, from_daemons in zip(readings, records):
+        store = run_telemetry(spark, from_hosts.inbox, from_daemons.inbox, folder, flush=from_hosts.is_last)
+    return store.slices.read().select(*CLUSTER_SERIES, "slice_ms", "hosts_count", slice_average().alias("value"))

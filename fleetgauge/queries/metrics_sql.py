@@ -190,3 +190,31 @@ METRIC_STORE_READ = f"""
     UNION ALL
     SELECT 'cluster', metric_name, NULL, app_id, instance_id, slice_ms, metric_sum / hosts_count
     FROM {_slices()} WHERE slice_ms {_READ_HOUR}"""
+
+# The last usable reading of each series and time among the host samples.
+HOST_POINTS = """(
+    WITH wide AS (
+        SELECT seq, ts_ms, hostname, lower(split_part(app_instance, '_', 1)) AS app_id,
+               nullif(split_part(app_instance, '_', 2), '') AS instance_id, COLUMNS('^(cpu|mem)_')::DOUBLE,
+               if(regexp_full_match(load_one, '[-+0-9.eE]+'), try_cast(load_one AS DOUBLE), NULL) AS load_one
+        FROM host_samples)
+    SELECT metric_name, hostname, app_id, instance_id, ts_ms, arg_max(reading, seq) AS value
+    FROM (UNPIVOT wide ON COLUMNS('^(cpu|mem|load)_') INTO NAME metric_name VALUE reading)
+    WHERE isfinite(reading) GROUP BY ALL)"""
+
+TELEMETRY_END_TO_END_STREAM = f"""
+    WITH recorded AS (
+        SELECT array_to_string([context, record_name] || list_transform(
+                   list_filter(tags, lambda t: t.name NOT IN ('Context', 'Hostname') AND t.value IS NOT NULL),
+                   lambda t: t.name || '=' || t.value) || [m.name], '.') AS metric_name,
+               hostname, lower(app_id) AS app_id, NULL::VARCHAR AS instance_id, ts_ms, m.value, seq, pos
+        FROM (SELECT *, unnest(metrics) AS m, generate_subscripts(metrics, 1) AS pos FROM source_records)
+        WHERE isfinite(m.value)),
+    sent AS (
+        FROM {HOST_POINTS}
+        UNION ALL SELECT {_SERIES}, ts_ms, last(value ORDER BY seq, pos) FROM recorded GROUP BY ALL)
+    SELECT {_CLUSTER}, slice_ms, count(*) AS hosts_count, avg(v) AS value
+    FROM (SELECT {_SERIES}, {period("ts_ms", 15000)} AS slice_ms,
+                 list_reduce(list(value ORDER BY ts_ms), lambda a, x: (a + x) / 2) AS v
+          FROM sent GROUP BY {_SERIES}, slice_ms)
+    GROUP BY ALL"""

@@ -1,140 +1,165 @@
-"""Folder trees of ordinary files. Paths in the results are relative to the root and begin with a slash.
+"""Folder trees of ordinary files, on any file system that Spark reads. Paths are relative to the root, from a slash.
 
-The executors list and open the files through Arrow's file system clients. Spark's own file sources would keep the
-listing on one machine, skip empty files and some names, fail on colons and drop byte order marks.
+Spark's file sources do the reading. They pass over empty files and hidden names, and cannot open a name with a colon
+on every file system. So their listing is compared with the folder's, and a file with such a name is copied to the
+scratch folder under a plain one when it is needed.
 """
 
-import hashlib
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial, reduce
+import re
+from codecs import BOM_UTF8
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from fleetgauge.functions.numbers import whole_div
+from fleetgauge.functions.patterns import glob_to_regex, matches
+from fleetgauge.functions.pieces import PIECE_BYTES, cut_pieces, joined_pieces
+from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.staging import materialize
+from fleetgauge.session import scratch_dir
 from fleetgauge.sources.filesystem import Storage
 
-CHUNK_BYTES = 4 << 20
-BYTES_PER_TASK = 128 << 20
+_BYTES_PER_TASK = 128 << 20
 # Opening a file costs about as much as reading this many bytes.
 _OPENING_BYTES = 1 << 16
-_ROWS_PER_BATCH = 10_000
-# A task lists this many folders and hands the others on. The first, which works alone, stops early.
-_FOLDERS_AT_FIRST = 64
-_FOLDERS_PER_TASK = 10_000
-_LISTING = "path string, n_bytes bigint, modified_ms bigint, is_folder boolean"
+_REQUESTS_AT_ONCE = 16
+_LISTING = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "modified_ms": pa.int64()})
+# The suffixes by which Spark's text source decompresses a file.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
-class Tree:
-    """A task's view of the files under a root."""
+class FileTree:
+    """The files under a root, or under one folder ``below`` it, as they were listed once. A missing folder is empty.
 
-    def __init__(self, address: str, root: str):
-        self._client, base = FileSystem.from_uri(f"{address}/".replace("s3a://", "s3://"))
-        self._root = base.rstrip("/") + root.rstrip("/")
-
-    def entries(self, folder: str) -> list[FileInfo]:
-        return self._client.get_file_info(FileSelector(self._root + folder or "/", allow_not_found=True))
-
-    def open(self, path: str) -> pa.NativeFile:
-        return self._client.open_input_file(self._root + path)
-
-    def chunks(self, path: str) -> Iterator[bytes]:
-        with self.open(path) as file:
-            yield from iter(partial(file.read, min(CHUNK_BYTES, file.size())), b"")
-
-
-def visit(
-    rows: DataFrame, root: str, function: Callable[[Tree, Iterator[dict]], Iterable[dict]], schema: str
-) -> DataFrame:
-    """Let each task turn its rows into others, with the files under the root at hand."""
-    storage, arrow_schema = Storage(rows.sparkSession, root), to_arrow_schema(StructType.fromDDL(schema))
-    place = storage.address(), storage.absolute(root)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for result in function(Tree(*place), (row for batch in batches for row in batch.to_pylist())):
-            held.append(result)
-            size += len(result.get("content", b""))
-            if size >= CHUNK_BYTES or len(held) >= _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(held, arrow_schema)
-                held, size = [], 0
-        yield pa.RecordBatch.from_pylist(held, arrow_schema)
-
-    return rows.mapInArrow(apply, schema)
-
-
-def list_files(spark: SparkSession, root: str, below: str = "", max_depth: int | None = None) -> DataFrame:
-    """Every file under the root, whatever its name or size: ``path``, ``n_bytes`` and ``modified_ms``.
-
-    ``below`` narrows the walk to one folder and ``max_depth`` to paths of so many steps. A missing folder is empty.
+    ``files`` has the ``path``, ``n_bytes`` and ``modified_ms`` of each, whatever its name or size. The readers take
+    a condition on these columns, and do not open the files that fail it.
     """
-    cores, passes = spark.sparkContext.defaultParallelism, []
-    folders = spark.range(1, numPartitions=1).select(F.lit(below).alias("path"))
-    while True:
-        walk = partial(_walk, _FOLDERS_PER_TASK if passes else _FOLDERS_AT_FIRST, max_depth)
-        passes.append(materialize(visit(folders, root, walk, _LISTING)))
-        waiting = passes[-1].where("is_folder").select("path")
-        if waiting.isEmpty():
-            return reduce(DataFrame.union, passes).where("NOT is_folder").drop("is_folder")
-        folders = waiting.repartition(cores, "path")
-
-
-def data_files(files: DataFrame) -> DataFrame:
-    """The files that are not empty and have no step in their path that begins with ``.`` or ``_``."""
-    return files.where((F.col("n_bytes") > 0) & ~F.col("path").rlike("/[._]"))
-
-
-def dealt_for_reading(files: DataFrame) -> DataFrame:
-    """Spread rows with ``n_bytes`` over enough tasks to keep all cores busy and each task short."""
-    total = files.agg(F.sum(F.col("n_bytes") + _OPENING_BYTES)).first()[0] or 0
-    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, total // BYTES_PER_TASK)
-    return files.repartition(n_tasks, *files.columns)
-
-
-def read_files(files: DataFrame, root: str) -> DataFrame:
-    """Add the ``content`` of each listed file, which must fit one value. ``n_bytes`` becomes what was read."""
-
-    def read(tree: Tree, rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            content = b"".join(tree.chunks(row["path"]))
-            yield row | {"content": content, "n_bytes": len(content)}
-
-    schema = "path string, n_bytes bigint, modified_ms bigint, content binary"
-    return visit(dealt_for_reading(files), root, read, schema)
-
-
-def take_inventory(spark: SparkSession, root: str, digests: bool = True) -> DataFrame:
-    """List the data files under the root with size, MD5 and time. Without ``digests`` no file is opened."""
-
-    def digest(tree: Tree, rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            md5 = hashlib.md5(usedforsecurity=False)
-            for chunk in tree.chunks(row["path"]):
-                md5.update(chunk)
-            yield row | {"content_md5": md5.hexdigest()}
-
-    files = data_files(list_files(spark, root))
-    schema = "path string, n_bytes bigint, content_md5 string, modified_ms bigint"
-    return visit(dealt_for_reading(files), root, digest, schema) if digests else files
-
-
-def _walk(budget: int, max_depth: int | None, tree: Tree, folders: Iterator[dict]) -> Iterator[dict]:
-    """The files that a walk of ``budget`` folders finds, and then the folders that it did not get to."""
-    waiting = deque(folder["path"] for folder in folders)
-    for _ in range(max(budget, len(waiting))):
-        if not waiting:
-            return
-        folder = waiting.popleft()
-        for entry in tree.entries(folder):
-            path = f"{folder}/{entry.base_name}"
-            if entry.is_file:
-                modified_ms = entry.mtime_ns // 1_000_000
-                yield {"path": path, "n_bytes": entry.size, "modified_ms": modified_ms, "is_folder": False}
-            elif entry.type == FileType.Directory and (max_depth is None or path.count("/") < max_depth):
-                waiting.append(path)
-    yield from ({"path": path, "is_folder": True} for path in waiting)
+
+    def __init__(self, spark: SparkSession, root: str, below: str = ""):
+        self.spark, self._storage = spark, Storage(spark, root)
+        self._root = self._storage.qualified(root).rstrip("/")
+        self._root_length = len(self._storage.absolute(root).rstrip("/"))
+        self._folders = [self._root + below] if self._storage.exists(self._root + below) else []
+        self._renamed_dir, self._renamed = scratch_dir(spark, "renamed"), {}
+
+        self._binary = self._load(self._folders, "binaryFile")
+        seen = self._binary.select(*_LISTING.names).coalesce(spark.sparkContext.defaultParallelism).toArrow()
+        known = {self._root + path for path in seen["path"].to_pylist()}
+        others = [file for folder in self._folders for file in self._storage.other_files(folder, known)]
+        unseen = [dict(zip(_LISTING.names, (url.removeprefix(self._root), *status))) for url, *status in others]
+        self._odd = {file["path"]: number for number, file in enumerate(unseen) if file["n_bytes"]}
+        listing = pa.concat_tables([seen.cast(_LISTING), pa.Table.from_pylist(unseen, _LISTING)])
+        self._n_tasks = (sum(listing["n_bytes"].to_pylist()) + len(listing) * _OPENING_BYTES) // _BYTES_PER_TASK
+        self.files = spark.createDataFrame(listing.combine_chunks())
+
+    @classmethod
+    def around(cls, spark: SparkSession, root: str, glob: str) -> tuple["FileTree", Column]:
+        """The folder that holds all matches of a glob, and the condition for them. ``*`` stays within a step."""
+        fixed_folder = re.match(r"[^*?[{\\]*", glob)[0].rpartition("/")[0]
+        return cls(spark, root, fixed_folder), matches("path", glob_to_regex(glob, within="[^/]"), "regex")
+
+    def paths(self, chosen: Column) -> list[str]:
+        return self.files.where(chosen).select("path").toArrow()["path"].to_pylist()
+
+    def read(self, chosen: Column) -> DataFrame:
+        """The chosen files with their ``content``, which must fit one value. ``n_bytes`` becomes what was read."""
+        filled = self._scan(chosen, "binaryFile").select(*_LISTING.names, "content")
+        empty = self.files.where(chosen & (F.col("n_bytes") == 0)).withColumn("content", F.lit(b""))
+        return filled.withColumn("n_bytes", F.length("content").cast("bigint")).union(empty.coalesce(1))
+
+    def read_text(self, chosen: Column, **options: object) -> DataFrame:
+        """The ``value`` rows that Spark's text source gives for the chosen files, with the start of their ``split``."""
+        return self._scan(chosen, "text", **options)
+
+    def read_pieces(self, chosen: Column, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        """The unaltered bytes of the chosen files as pieces of at most ``piece_bytes``. An empty file is one piece.
+
+        A longer file is shared among tasks, of which none holds more than a piece and a line. Only a compressed file
+        has to fit one value, since Spark cannot split it without unpacking it.
+        """
+        is_long = (F.col("n_bytes") > max(piece_bytes, len(BOM_UTF8))) & ~F.col("path").rlike(_COMPRESSED)
+        pieces = self.read(chosen & ~is_long).withColumn("byte_offset", F.lit(0).cast("bigint"))
+        if self.paths(chosen & is_long):
+            pieces = pieces.unionByName(self._runs_of_lines(chosen & is_long, piece_bytes))
+        return cut_pieces(pieces, piece_bytes)
+
+    def has_byte_order_mark(self, chosen: Column) -> Column:
+        """True for those of the chosen files whose text begins with one, which Spark drops when it reads by line."""
+
+        def is_marked(url: str) -> bool:
+            return Storage(self.spark, url).read_head(url, len(BOM_UTF8), decompress=True) == BOM_UTF8
+
+        paths = self.paths(chosen)
+        marked = [path for path, found in zip(paths, _each(is_marked, self._readable(paths))) if found]
+        return F.col("path").isin(marked)
+
+    def _runs_of_lines(self, chosen: Column, piece_bytes: int) -> DataFrame:
+        """Lines are joined to runs within their split. The sizes of the splits then say where each run lies."""
+        split = ["path", "split"]
+        lines = self.read_text(chosen, lineSep="\n").withColumn("line", F.monotonically_increasing_id())
+        in_order = Window.partitionBy(*split).orderBy("line")
+        lost_mark = self.has_byte_order_mark(chosen) & (F.col("split") == 0) & (F.row_number().over(in_order) == 1)
+        content = F.concat(F.when(lost_mark, BOM_UTF8.decode()).otherwise(""), "value", F.lit("\n")).cast("binary")
+        size = F.length("content")
+        within = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
+        placed = lines.withColumn("content", content).withColumn("byte_offset", within)
+        grouped = placed.groupBy(*_LISTING.names, "split", whole_div("byte_offset", piece_bytes).alias("run"))
+        runs = materialize(grouped.agg(F.min("byte_offset").alias("within"), F.sum(size).alias("size"), joined_pieces()))
+
+        # A file has one split per hundred megabytes or so, which keeps this window small.
+        before = F.sum("size").over(Window.partitionBy("path").orderBy("split")) - F.col("size")
+        starts = runs.groupBy(*split).agg(F.sum("size").alias("size")).select(*split, before.alias("start"))
+        offset = F.col("start") + F.col("within")
+        # A last line that had no line feed was given one above, and a file may have grown since it was listed.
+        listed = F.col("content").substr(F.lit(1), F.least("size", F.col("n_bytes") - offset).cast("int"))
+        pieces = join_on(runs, starts, split).where(offset < F.col("n_bytes"))
+        return pieces.select(*_LISTING.names, offset.alias("byte_offset"), listed.alias("content"))
+
+    def _load(self, urls: Sequence[str], source: str, **options: object) -> DataFrame:
+        literal = [re.sub(r"[*?[\]{}\\]", r"\\\g<0>", url) for url in urls]
+        rows = self.spark.read.load(literal, source, recursiveFileLookup=True, **options)
+        url = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        return rows.where(~F.substring_index(url, "/", -1).contains(":")).select(
+            F.substr(F.regexp_replace(url, r"\A[^/]*:(//[^/]*)?", ""), F.lit(self._root_length + 1)).alias("path"),
+            F.col("_metadata.file_size").alias("n_bytes"),
+            F.unix_millis("_metadata.file_modification_time").alias("modified_ms"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_name").alias("name"),
+            rows.columns[-1],
+        )
+
+    def _scan(self, chosen: Column, source: str, **options: object) -> DataFrame:
+        rows = self._binary if source == "binaryFile" else self._load(self._folders, source, **options)
+        # Spark would give every few dozen small files a task of their own.
+        rows = rows.where(chosen).coalesce(max(self._n_tasks, self.spark.sparkContext.defaultParallelism))
+        if odd := [path for path in (self.paths(chosen) if self._odd else ()) if path in self._odd]:
+            urls = self._readable(odd)
+            names = self.spark.createDataFrame(pa.table({"path": odd, "name": [url.split("/")[-1] for url in urls]}))
+            copies = self._load(urls, source, **options).drop(*_LISTING.names)
+            rows = rows.unionByName(copies.join(names.join(self.files, "path"), "name"))
+        return rows.drop("name")
+
+    def _readable(self, paths: Sequence[str]) -> list[str]:
+        """URLs under which Spark opens these files."""
+
+        def readable(path: str) -> str:
+            if path in self._odd and path not in self._renamed:
+                suffix = re.search(r"(\.[0-9A-Za-z]+)?\Z", path)[0]
+                self._storage.copy(self._root + path, copy := f"{self._renamed_dir}/{self._odd[path]}{suffix}")
+                self._renamed[path] = copy
+            return self._renamed.get(path, self._root + path)
+
+        return _each(readable, paths)
+
+
+def is_data_file() -> Column:
+    """True for a file that is not empty and has no step in its path that begins with ``.`` or ``_``."""
+    return (F.col("n_bytes") > 0) & ~F.col("path").rlike("/[._]")
+
+
+def _each(request: Callable, items: Sequence) -> list:
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return list(pool.map(request, items))

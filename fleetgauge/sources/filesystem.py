@@ -1,28 +1,37 @@
 """Small file operations, made through Spark's own file system client so any of its URL schemes work."""
 
 import uuid
+from collections.abc import Collection, Iterator
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+# No path contains this, so a whole list can cross to the JVM or back in one call.
+_SEPARATOR = "\0\0"
+
 
 class Storage:
-    """The file system that holds ``root``. Meant for folder names and small notes, never for data."""
+    """The file system that holds ``root``. Meant for folder names and small notes, not for data."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._client = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark, self._settings = spark, spark._jsc.hadoopConfiguration()
+        self._path = self._java("hadoop.fs.Path")
+        self._client = self._path(root).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._client.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path as a whole URL, in the form that listings give."""
+        return self._client.makeQualified(self._path(path)).toString()
+
     def absolute(self, path: str) -> str:
         """The path from the top of its file system, without scheme or host."""
         return self._client.makeQualified(self._path(path)).toUri().getPath()
 
-    def address(self) -> str:
-        """The scheme and host of the file system, as a URL without a path."""
-        uri = self._client.getUri()
-        return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}"
+    def resolved(self, path: str) -> str:
+        """The URL that an existing path stands for, behind any mount table."""
+        return self._client.resolvePath(self._path(path)).toString()
 
     def size(self, folder: str) -> int:
         return self._client.getContentSummary(self._path(folder)).getLength()
@@ -32,37 +41,67 @@ class Storage:
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths in name order."""
-        found = self._client.globStatus(self._path(pattern)) or []
-        return [status.getPath().toString() for status in found]
+        return self._paths_of(self._client.globStatus(self._path(pattern)))
 
     def last_match(self, pattern: str) -> str | None:
         """The matching path with the greatest name."""
         found = self._client.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().toString() if found else None
 
+    def other_files(self, folder: str, known: Collection[str]) -> Iterator[tuple[str, int, int]]:
+        """The URL, size and time of each file under a qualified folder that is not among the ``known`` URLs."""
+        known_folders, waiting = set(), [folder]
+        for url in known:
+            while (url := url.rpartition("/")[0]) and url not in known_folders:
+                known_folders.add(url)
+        while waiting:
+            names = self._java("commons.lang3.StringUtils").splitByWholeSeparator(_SEPARATOR.join(waiting), _SEPARATOR)
+            entries, waiting = self._client.listStatus(self._java("hadoop.util.StringUtils").stringToPath(names)), []
+            for number, url in enumerate(self._paths_of(entries)):
+                if url in known:
+                    continue
+                if url in known_folders or (entry := entries[number]).isDirectory():
+                    waiting.append(url)
+                elif not self._is_checksum(url):
+                    yield url, entry.getLen(), entry.getModificationTime()
+
     def read_text(self, path: str) -> str:
         return self.read_head(path, 2**31 - 1).decode()
 
-    def read_head(self, path: str, n_bytes: int) -> bytes:
-        stream = self._client.open(self._path(path))
+    def read_head(self, path: str, n_bytes: int, decompress: bool = False) -> bytes:
+        """The first bytes of a file, or of what it decompresses to by its suffix."""
+        if decompress:
+            stream = self._java("spark.io.HadoopCodecStreams").createInputStream(self._settings, self._path(path))
+        else:
+            stream = self._client.open(self._path(path))
         try:
             return bytes(stream.readNBytes(n_bytes))
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._client.create(self._path(path))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
         """Create ``path`` whole or not at all. Fails if it exists."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
-        self.write_text(draft, text)
+        self.write_bytes(draft, text.encode())
         self.move(draft, path)
 
+    def copy(self, source: str, target: str) -> None:
+        """Stream a file to a new one on any file system."""
+        origin, copy = self._path(self.resolved(source)), self._path(target)
+        client = origin.getFileSystem(self._settings)
+        # A client that keeps checksums in side files cannot open a name with a colon.
+        if self._keeps_checksums(client):
+            client = client.getRawFileSystem()
+        copy_client = copy.getFileSystem(self._settings)
+        self._java("hadoop.fs.FileUtil").copy(client, origin, copy_client, copy, False, self._settings)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source``, refusing to replace anything."""
         if self.exists(target):
@@ -79,3 +118,22 @@ class Storage:
     def remove_tree(self, path: str) -> None:
         """Remove a scratch folder that this run made."""
         self._client.delete(self._path(path), True)
+
+    def _java(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.{name}")
+
+    def _paths_of(self, entries) -> list[str]:
+        if not entries:
+            return []
+        paths = self._java("hadoop.fs.FileUtil").stat2Paths(entries)
+        return self._java("commons.lang3.StringUtils").join(paths, _SEPARATOR).split(_SEPARATOR)
+
+    def _keeps_checksums(self, client) -> bool:
+        return is_instance_of(self._spark.sparkContext._gateway, client, "org.apache.hadoop.fs.ChecksumFileSystem")
+
+    def _is_checksum(self, url: str) -> bool:
+        """Whether this is the side file in which the local file system keeps another file's checksums."""
+        name = url.rpartition("/")[2]
+        if not (name.startswith(".") and name.endswith(".crc")):
+            return False
+        return self._keeps_checksums(self._path(self.resolved(url)).getFileSystem(self._settings))

@@ -1,6 +1,6 @@
 """How the rows of a stored table are laid out in folders."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -52,3 +52,14 @@ class ByValue(Layout):
 
     def columns(self) -> dict[str, Column]:
         return {name: F.expr(expression).cast("string") for name, expression in self.levels.items()}
+
+
+@dataclass(frozen=True)
+class ByHash(Layout):
+    """One folder per hash bucket of the key, so the key alone tells where a row is."""
+
+    key: Sequence[str]
+    n_buckets: int
+
+    def columns(self) -> dict[str, Column]:
+        return {"bucket": F.pmod(F.xxhash64(*self.key), F.lit(self.n_buckets)).cast("string")}

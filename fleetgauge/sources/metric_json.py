@@ -6,7 +6,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.arrays import last_per_field, length_of, let, sum_of
@@ -25,7 +25,7 @@ _ENVELOPE = """metrics: array<struct<
 _ELEMENTS = """array<struct<
     metricname: string, hostname: string, appid: string, instanceid: string,
     timestamp: bigint, starttime: bigint, metrics: array<struct<key: string, value: string>>>>"""
-_OPENING, _CLOSING = '{"metrics":[', "]}"
+OPENING, CLOSING = '{"metrics":[', "]}"
 
 # The column headings of an exported series document.
 DOCUMENT_COLUMNS = ["HOSTNAME", "APP_ID", "INSTANCE_ID", "TIME", "METRIC_VALUE"]
@@ -123,41 +123,19 @@ def pack_points(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _element_json() -> Column:
-    element = F.struct(
-        *[F.col(name).alias(field) for name, field in _LABEL_FIELDS.items()],
-        F.col("start_ms").alias("starttime"),
-        F.map_from_entries("points").alias("metrics"),
-    )
-    return F.to_json(element, {"ignoreNullFields": "true"})
+def element_labels() -> list[Column]:
+    """The series and start of the batch in this row, under the envelope's names."""
+    return [F.col(name).alias(field) for name, field in (_LABEL_FIELDS | {"start_ms": "starttime"}).items()]
 
 
-def _enclosed(elements: Column) -> Column:
-    return F.concat(F.lit(_OPENING), elements, F.lit(_CLOSING))
+def envelope_element() -> Column:
+    """The batch in this row as an envelope lists it."""
+    return F.struct(*element_labels(), F.map_from_entries("points").alias("metrics"))
 
 
 def envelope_body() -> Column:
     """The envelope that holds just the batch in this row. Null fields are left out."""
-    return _enclosed(_element_json())
-
-
-def write_envelopes(batches: DataFrame, by: Sequence[str], folder: str) -> None:
-    """Write one envelope, on a line of its own, for all the batches that share the ``by`` columns.
-
-    An envelope is never one value in memory. Its elements are written one after another, with a tab between them,
-    which JSON takes for white space and which no element contains.
-    """
-    in_order = Window.partitionBy(*by).orderBy(*SERIES)
-    before = F.when(F.row_number().over(in_order) == 1, f"\n{_OPENING}").otherwise(",")
-    after = F.lead(F.lit(""), default=_CLOSING).over(in_order)
-    fragments = batches.select(F.concat(before, _element_json(), after))
-    fragments.write.option("maxRecordsPerFile", 0).text(folder, lineSep="\t")
-
-
-def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """What :func:`write_envelopes` wrote, with each element as the ``body`` of an envelope of its own."""
-    element = F.regexp_replace("value", r'\A(?:,|\n\{"metrics":\[)|\]\}\z', "")
-    return spark.read.text(folder, lineSep="\t").select(_enclosed(element).alias("body"))
+    return F.concat(F.lit(OPENING), F.to_json(envelope_element(), {"ignoreNullFields": "true"}), F.lit(CLOSING))
 
 
 def series_documents(batches: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Tables for streams, in which a micro-batch costs what it brings and not what is stored."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,37 +10,36 @@ from pyspark.sql.types import LongType, StructField, StructType
 from fleetgauge.functions.times import MINUTE_MS, period_start
 from fleetgauge.plans.picking import last_per_key
 from fleetgauge.plans.pushdown import in_periods
-from fleetgauge.sources.table import Partitions, Table
+from fleetgauge.sources.table import Partitions, Table, write_number
 
 
 @dataclass(frozen=True)
 class ChangeLog(Table):
-    """A table whose changes are only appended. Reading it, or merging its small writes, keeps one row per key.
+    """A table whose changes are only appended. Reading it keeps one row per key.
 
-    That is the greatest by ``newest_by``, and then the one written last.
+    That is the greatest by ``newest_by``, and then the one written last. One write must not repeat a key.
     """
 
     newest_by: Sequence[str] = ()
-    max_writes: int = 30
 
-    def upsert(
-        self, rows: DataFrame, stale: DataFrame | None = None, notes: Mapping | None = None, based_on: int | None = None
-    ) -> Table:
-        if stale is not None or based_on is not None:
-            raise ValueError("a change log cannot remove keys or hold on to a version")
+    def upsert(self, rows: DataFrame, stale: DataFrame | None = None, notes: Mapping | None = None) -> Table:
+        if stale is not None:
+            raise ValueError("a change log cannot remove keys")
         return self.append(rows, notes=notes)
 
+    def changes(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows as they were written, outdated ones included. This never shuffles."""
+        return super()._rows(*self._chosen(partitions))
+
     def _rows(self, partitions: Partitions, schema: StructType) -> DataFrame:
         changes = super()._rows(partitions, StructType([*schema, StructField("_revision", LongType())]))
         if all(len(writes) == 1 for writes in partitions.values()):
             return changes
         return last_per_key(changes, self.keys, [*self.newest_by, "_revision"])
 
-    def _write(self, rows: DataFrame) -> Partitions:
-        """One write must not repeat a key. Rows that are only being merged keep their revision."""
-        if "_revision" not in rows.columns:
-            rows = rows.withColumn("_revision", F.lit(self._current()["number"] + 1).cast("bigint"))
-        return super()._write(rows)
+    def _write(self, rows: DataFrame, write: str | None = None) -> str:
+        write = write or self._next_write()
+        return super()._write(rows.withColumn("_revision", F.lit(write_number(write)).cast("bigint")), write)
 
 
 @dataclass(frozen=True)

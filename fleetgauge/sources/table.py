@@ -1,31 +1,37 @@
-"""Parquet tables that can be updated safely.
+"""Tables of plain Parquet, with one folder for each write.
 
-Overwriting Parquet in place loses data when a job dies between the delete and the write. So every write here
-goes to a new folder, and a small version file then names the folders that make up the table::
+Overwriting Parquet in place loses data when a job dies between the delete and the write. So every write gets a new
+folder, which counts only once its marker is there::
 
-    <table>/data/<write id>/day=2024-10-04/part-*.parquet
-    <table>/versions/0000000007.json
+    <table>/0000000007-<id>/day=2024-10-04/part-*.parquet
+    <table>/0000000007-<id>/_overwrite.json
 
-A stopped job leaves the previous version in force, and nothing is ever deleted. A table has one writer at a
-time.
+The marker's name says which earlier rows the write stands in place of: none (``append``), those of its partitions
+(``overwrite``), those of its partition and all before it (``trim``), or all (``replace`` and ``clear``). It holds the
+schema and the writers' progress notes. Nothing is ever deleted, and a table has one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.plans.joins import join_on
 from fleetgauge.sources.filesystem import Storage
 from fleetgauge.sources.layouts import Layout
-from fleetgauge.sources.versions import Versions
 
-# For each partition, the ids of the writes that hold its rows, each with those of its files that were superseded.
-Partitions = dict[str, dict[str, list[str]]]
+# For each partition, the writes that hold its rows, oldest first.
+Partitions = dict[str, list[str]]
+
+MAX_WRITES = 30
+_ROWS_PER_PAGE = "parquet.page.row.count.limit"
+# Ends the name of a partition's folder in a write that leaves the partition without rows.
+_EMPTIED = ".emptied"
 
 
 class Batch(NamedTuple):
@@ -40,63 +46,58 @@ class Table:
     """A stored table.
 
     ``keys`` identify the rows that an upsert replaces, and must determine the partition. ``order`` sorts each
-    write, so that filters on those columns skip most of it. ``rebalance`` gathers each partition into few files,
-    for rows that arrive scattered over many. ``schema`` lets a table that was never written be read as empty. When
-    a partition has more than ``max_writes`` writes, the small ones are merged.
+    write, so that filters on those columns skip most of it. ``lookup`` is a column by which single rows are fetched;
+    it gets Parquet Bloom filters, and the pages are kept small. ``rebalance`` gathers each partition into few files,
+    for rows that arrive scattered over many. ``schema`` lets a table that was never written be read as empty.
     """
 
     spark: SparkSession
     path: str
     schema: str | None = None
     keys: Sequence[str] = ()
-    order: Sequence[str] = ()
+    order: Sequence[Column | str] = ()
     layout: Layout = Layout()
     rebalance: bool = False
-    max_writes: int = 100
+    lookup: str | None = None
 
     def exists(self) -> bool:
-        return self.version() > 0
-
-    def version(self) -> int:
-        """The number of changes that were published so far."""
-        return self._current()["number"]
+        return bool(self._finished())
 
     def notes(self) -> dict:
         """Progress marks that writers saved together with their rows."""
-        return self._current()["notes"]
+        return self._last_marker(self._finished()).get("notes", {})
 
     def partitions(self) -> Partitions:
-        return self._current()["partitions"]
+        return self._current()[0]
 
     def expired_before_ms(self) -> int | None:
         """The time before which an expiry has dropped rows, if any has."""
         return self.notes().get("expired_before_ms")
 
+    def rows_per_page(self) -> int:
+        """The least that a fetch by ``lookup`` reads for one key."""
+        return int(self.spark.conf.get(_ROWS_PER_PAGE, "256"))
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or the named ones. Later writes do not change the result."""
-        version = self._current()
-        stored = version["partitions"]
-        names = stored if partitions is None else sorted(stored.keys() & set(partitions))
-        if not version["number"] and self.schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(version["schema"]) if version["number"] else StructType.fromDDL(self.schema)
-        return self._rows({name: stored[name] for name in names}, schema).select(*schema.names)
+        stored, schema = self._chosen(partitions)
+        return self._rows(stored, schema).select(*schema.names)
 
     def read_span(self, start_ms: int | None, end_ms: int | None) -> DataFrame:
-        """Rows of a dated table with ``start_ms <= time < end_ms``. Other dates are not even listed."""
-        names, wanted, time = list(self.partitions()), F.lit(True), F.col(self.layout.time_col)
-        if start_ms is not None:
-            names = [name for name in names if name >= self.layout.partition_at(start_ms)]
-            wanted &= time >= start_ms
-        if end_ms is not None:
-            names = [name for name in names if name <= self.layout.partition_at(end_ms - 1)]
-            wanted &= time < end_ms
-        return self.read(names).where(wanted)
+        """Rows of a dated table with ``start_ms <= time < end_ms``. The files of other dates are not even listed."""
+        rows, time = self.read(self.partitions_in(start_ms, end_ms)), F.col(self.layout.time_col)
+        rows = rows if start_ms is None else rows.where(time >= start_ms)
+        return rows if end_ms is None else rows.where(time < end_ms)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall in."""
         return self.read(self.partitions_of(rows) if self.partitions() else [])
 
+    def partitions_in(self, start_ms: int | None, end_ms: int | None) -> list[str]:
+        """The partitions of a dated table that can hold a time from ``start_ms`` to before ``end_ms``, in order."""
+        names = [name for name in self.partitions() if start_ms is None or name >= self.layout.partition_at(start_ms)]
+        return [name for name in names if end_ms is None or name <= self.layout.partition_at(end_ms - 1)]
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         if not self.layout.columns():
             return {""}
@@ -104,16 +105,11 @@ class Table:
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None, batch: Batch | None = None) -> "Table":
         """Make ``rows`` the whole table, as of the micro-batch ``batch`` if a stream keeps it."""
-        return self.draft(rows, _with_batch(notes, batch))()
-
-    def draft(self, rows: DataFrame, notes: Mapping | None = None) -> Callable[[], "Table"]:
-        """Write ``rows`` out of the readers' sight. Calling the result makes them the whole table."""
-        version, written = self._current(), self._write(self._dealt(rows))
-        return lambda: self._publish(version, written, rows.schema, notes)
+        return self._publish(self._write(self._dealt(rows)), "replace", rows.schema, _with_batch(notes, batch))
 
     def clear(self) -> "Table":
         """Make the table empty."""
-        return self._publish(self._current(), {}, self.read([]).schema, None)
+        return self._publish(self._next_write(), "clear", self._chosen([])[1], None)
 
     def last_batch(self, stream: str) -> int:
         """The number of the stream's last micro-batch that was written, or -1."""
@@ -126,9 +122,7 @@ class Table:
         """Add ``rows``, sorting each file by itself. A micro-batch that is replayed is added only once."""
         if self.has_batch(batch):
             return self
-        version, written = self._current(), self._write(self._gathered(rows))
-        partitions = self._tidied(_merged(version["partitions"], written), rows.schema)
-        return self._publish(version, partitions, rows.schema, _with_batch(notes, batch))
+        return self._publish(self._write(self._gathered(rows)), "append", rows.schema, _with_batch(notes, batch))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not stored yet."""
@@ -140,131 +134,102 @@ class Table:
         """Add only rows with new keys, so that the first arrival stays."""
         return self.append(self.unseen(rows))
 
-    def upsert(
-        self, rows: DataFrame, stale: DataFrame | None = None, notes: Mapping | None = None, based_on: int | None = None
-    ) -> "Table":
-        """Add ``rows`` in place of the stored rows with the same keys, rewriting only the files that hold those.
+    def upsert(self, rows: DataFrame, stale: DataFrame | None = None, notes: Mapping | None = None) -> "Table":
+        """Add ``rows`` in place of the stored rows with the same keys, by overwriting the partitions they fall in.
 
-        Stored rows whose keys are in ``stale`` go as well, from the partitions that ``stale`` falls in. Rows that were
-        computed from the table name the ``version`` they are ``based_on``; a newer one raises ``FileExistsError``.
+        Stored rows whose keys are in ``stale`` go as well. If no stored row has to go, nothing is rewritten.
         """
-        version, schema = self._current(), rows.schema
-        if based_on not in (None, version["number"]):
-            raise FileExistsError(f"{self.path} has changed since version {based_on}")
-        stored, written = version["partitions"], self._write(self._dealt(rows))
-        touched = stored.keys() & written.keys()
-        if stale is not None and stored:
-            touched |= stored.keys() & self.partitions_of(stale)
-        if touched:
-            leaving = self._scan(self._paths(written), schema).select(*self.keys)
+        stored, schema, write = self.partitions(), rows.schema, self._write(self._dealt(rows))
+        written = self._written(write)
+        names = written.keys() | (self.partitions_of(stale) if stale is not None and stored else ())
+        if touched := {name: stored[name] for name in names & stored.keys()}:
+            leaving = self._rows(written, schema).select(*self.keys)
             leaving = (leaving if stale is None else leaving.union(stale.select(*self.keys))).distinct()
-            if hit := self._files_holding(leaving, {name: stored[name] for name in touched}):
-                outdated = self._scan([f"{self._folder(name, write)}/{file}" for name, write, file in hit], schema)
-                staying = self._write(join_on(outdated, leaving, self.keys, "left_anti"))
-                stored = _merged(self._superseding(hit, stored), staying)
-        return self._publish(version, self._tidied(_merged(stored, written), schema), schema, notes)
+            before = self._rows(touched, schema)
+            if not join_on(before, leaving, self.keys, "left_semi").isEmpty():
+                self._write(self._gathered(join_on(before, leaving, self.keys, "left_anti")), write)
+                self._mark_emptied(write, touched)
+                return self._publish(write, "overwrite", schema, notes)
+        return self._publish(write, "append", schema, notes)
 
     def expire(self, cutoff_ms: int) -> "Table":
         """Drop the rows of a dated table older than the cutoff. At most one partition is rewritten."""
-        version = self._current()
         border = self.layout.partition_at(cutoff_ms)
-        kept = {name: writes for name, writes in version["partitions"].items() if name >= border}
         rows, expired = self.read([border]), F.col(self.layout.time_col) < cutoff_ms
-        if border in kept and not rows.where(expired).isEmpty():
-            del kept[border]
-            kept.update(self._write(rows.where(~expired)))
-        if kept == version["partitions"]:
+        if min(self.partitions(), default=border) >= border and rows.where(expired).isEmpty():
+            return self
+        write, horizon_ms = self._write(rows.where(~expired)), self.notes().get("expired_before_ms", cutoff_ms)
+        self._mark_emptied(write, [border])
+        return self._publish(write, "trim", rows.schema, {"expired_before_ms": max(horizon_ms, cutoff_ms)})
+
+    def compact(self, max_writes: int = MAX_WRITES) -> "Table":
+        """Overwrite the partitions that lie in more than ``max_writes`` folders with their own rows."""
+        if not (scattered := [name for name, writes in self.partitions().items() if len(writes) > max_writes]):
             return self
-        horizon_ms = max(cutoff_ms, version["notes"].get("expired_before_ms", cutoff_ms))
-        return self._publish(version, kept, rows.schema, {"expired_before_ms": horizon_ms})
+        rows = self.read(scattered)
+        return self._publish(self._write(self._dealt(rows)), "overwrite", rows.schema, None)
 
     def unused_data(self) -> list[str]:
-        """Folders and files that the current version does not use. They may be deleted while no job has it open."""
-        storage, partitions, unused = self._storage(), self.partitions(), []
-        for folder in storage.glob(f"{self.path}/data/*"):
-            used = {name: writes[write] for name, writes in partitions.items() if (write := _tail(folder, 1)) in writes}
-            if not used:
-                unused.append(folder)
-            elif depth := min(used).count("="):
-                unused += [leaf for leaf in storage.glob(folder + "/*=*" * depth) if _tail(leaf, depth) not in used]
-            unused += ["/".join(filter(None, [folder, name, file])) for name, files in used.items() for file in files]
-        return unused
+        """The folders without current rows. They may be deleted, in this order, while no job has the table open."""
+        (partitions, marker), newest = self._current(), max(self._finished(), default="")
+        in_use = {newest, *(write for writes in partitions.values() for write in writes)}
+        unused = [(write, "") for write, _ in self._folders(0) if write not in in_use]
+        for write, name in self._folders(marker.get("depth", 0)):
+            if write in in_use and name and not name.endswith(_EMPTIED) and write not in partitions.get(name, ()):
+                unused.append((write, name))
+        return [self._folder(write, name) for write, name in sorted(unused)]
 
     def _storage(self) -> Storage:
         return Storage(self.spark, self.path)
 
-    def _current(self) -> dict:
-        return Versions(self.spark, self.path).newest()
-
-    def _publish(self, base: dict, partitions: Partitions, schema: StructType, notes: Mapping | None) -> "Table":
-        version = {
-            "number": base["number"] + 1,
-            "partitions": {name: writes for name, writes in partitions.items() if writes},
-            "notes": {**base["notes"], **(notes or {})},
-            "schema": schema.jsonValue(),
-        }
-        Versions(self.spark, self.path).publish(version)
-        return self
+    def _folder(self, write: str, partition: str = "") -> str:
+        return f"{self.path}/{write}/{partition}".rstrip("/")
+
+    def _folders(self, depth: int, write: str = "[0-9]*-*") -> list[tuple[str, str]]:
+        """The write and partition of each folder that lies ``depth`` levels inside a matching write, in order."""
+        steps = [path.split("/")[-1 - depth :] for path in self._storage().glob(self._folder(write) + "/*=*" * depth)]
+        return sorted((write, "/".join(levels)) for write, *levels in steps)
+
+    def _finished(self) -> dict[str, str]:
+        """The writes that have their marker, oldest first, each with its mode."""
+        markers = sorted(path.split("/")[-2:] for path in self._storage().glob(f"{self.path}/[0-9]*-*/_*.json"))
+        return {write: marker[1:].removesuffix(".json") for write, marker in markers}
+
+    def _last_marker(self, finished: dict[str, str]) -> dict:
+        if not finished:
+            return {}
+        write = max(finished)
+        return json.loads(self._storage().read_text(f"{self._folder(write)}/_{finished[write]}.json"))
+
+    def _current(self) -> tuple[Partitions, dict]:
+        finished, partitions = self._finished(), {}
+        marker = self._last_marker(finished)
+        first = max((write for write, mode in finished.items() if mode in ("replace", "clear")), default="")
+        for write, folder in self._folders(marker["depth"]) if finished else ():
+            mode, name = finished.get(write), folder.removesuffix(_EMPTIED)
+            if write < first or mode in (None, "clear"):
+                continue
+            if mode == "trim":
+                partitions = {later: writes for later, writes in partitions.items() if later > name}
+            elif mode == "overwrite":
+                partitions.pop(name, None)
+            if name == folder:
+                partitions.setdefault(name, []).append(write)
+        return dict(sorted(partitions.items())), marker
+
+    def _chosen(self, names: Iterable[str] | None) -> tuple[Partitions, StructType]:
+        stored, marker = self._current()
+        if not marker and self.schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        chosen = stored if names is None else {name: stored[name] for name in sorted(stored.keys() & set(names))}
+        return chosen, StructType.fromJson(marker["schema"]) if marker else StructType.fromDDL(self.schema)
 
-    def _folder(self, partition: str, write: str) -> str:
-        return f"{self.path}/data/{write}/{partition}".rstrip("/")
-
-    def _paths(self, partitions: Partitions) -> list[str]:
-        """Whole folders, but single files for a folder of which some were superseded."""
-        paths = []
-        for name, writes in partitions.items():
-            for write, superseded in writes.items():
-                folder = self._folder(name, write)
-                found = self._storage().glob(f"{folder}/part-*") if superseded else [folder]
-                paths += [path for path in found if _tail(path, 1) not in superseded]
-        return paths
-
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        if not paths:
+    def _rows(self, partitions: Partitions, schema: StructType) -> DataFrame:
+        if not (paths := [self._folder(write, name) for name, writes in partitions.items() for write in writes]):
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls).limit(0)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _rows(self, partitions: Partitions, schema: StructType) -> DataFrame:
-        return self._scan(self._paths(partitions), schema)
-
-    def _files_holding(self, keys: DataFrame, partitions: Partitions) -> list[tuple[str, str, str]]:
-        """The partition, write and name of each file that holds any of the keys. Only the key columns are read."""
-        depth = 2 + len(self.layout.columns())
-        stored = self._scan(self._paths(partitions), keys.schema).withColumn("_file", F.col("_metadata.file_path"))
-        hits = join_on(stored, keys, self.keys, "left_semi").select("_file").distinct().collect()
-        steps = [path.split("/")[-depth:] for (path,) in hits]
-        return [("/".join(levels), write, file) for write, *levels, file in steps]
-
-    def _superseding(self, files: list[tuple[str, str, str]], partitions: Partitions) -> Partitions:
-        left = _merged(partitions, {})
-        for name, write, file in files:
-            left[name][write] = [*left[name][write], file]
-        for name, write in {(name, write) for name, write, _ in files}:
-            if not self._paths({name: {write: left[name][write]}}):
-                del left[name][write]
-        return left
-
-    def _tidied(self, partitions: Partitions, schema: StructType) -> Partitions:
-        """Merge the small writes of the partitions that have too many."""
-        cluttered = [name for name, writes in partitions.items() if len(writes) > self.max_writes]
-        if not cluttered:
-            return partitions
-        small = {name: self._small_writes(name, partitions[name]) for name in cluttered}
-        large = {
-            name: {write: superseded for write, superseded in writes.items() if write not in small.get(name, ())}
-            for name, writes in partitions.items()
-        }
-        return _merged(large, self._write(self._dealt(self._rows(small, schema))))
-
-    def _small_writes(self, partition: str, writes: dict[str, list[str]]) -> dict[str, list[str]]:
-        """A write that is larger than all smaller ones together is left alone, so a row is seldom rewritten."""
-        sizes = {write: self._storage().size(self._folder(partition, write)) for write in writes}
-        small = sorted(sizes, key=sizes.get)
-        while len(small) > 2 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
-            small.pop()
-        return {write: writes[write] for write in small}
-
     def _gathered(self, rows: DataFrame) -> DataFrame:
         return self._placed(rows).hint("rebalance", *self.layout.columns()) if self.rebalance else rows
 
@@ -278,25 +243,37 @@ class Table:
         levels = [value.alias(name) for name, value in self.layout.columns().items() if name not in rows.columns]
         return rows.select("*", *levels)
 
-    def _write(self, rows: DataFrame) -> Partitions:
-        """Write to a new folder, without a shuffle."""
-        write = uuid.uuid4().hex
-        folder, levels, rows = self._folder("", write), list(self.layout.columns()), self._placed(rows)
-        if self.order:
-            rows = rows.sortWithinPartitions(*levels, *self.order)
-        rows.write.partitionBy(*levels).parquet(folder)
-        if not levels:
-            return {"": {write: []}}
-        return {_tail(leaf, len(levels)): {write: []} for leaf in self._storage().glob(folder + "/*=*" * len(levels))}
-
-
-def _with_batch(notes: Mapping | None, batch: Batch | None) -> Mapping | None:
-    return notes if batch is None else {**(notes or {}), f"batch:{batch.stream}": batch.number}
+    def _next_write(self) -> str:
+        return f"{write_number(max(self._finished(), default='0')) + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _write(self, rows: DataFrame, write: str | None = None) -> str:
+        """Add files to an unfinished write, by default a new one, without a shuffle."""
+        write, levels, rows = write or self._next_write(), list(self.layout.columns()), self._placed(rows)
+        writer = (rows.sortWithinPartitions(*levels, *self.order) if self.order else rows).write
+        if self.lookup:
+            filters = {f"enabled#{self.lookup}": True, "adaptive.enabled": True, f"candidates.number#{self.lookup}": 9}
+            writer = writer.options(**{f"parquet.bloom.filter.{name}": value for name, value in filters.items()})
+            writer = writer.option(_ROWS_PER_PAGE, self.rows_per_page())
+        writer.partitionBy(*levels).parquet(self._folder(write), mode="append")
+        return write
+
+    def _written(self, write: str) -> Partitions:
+        return {name: [write] for _, name in self._folders(len(self.layout.columns()), write)}
+
+    def _mark_emptied(self, write: str, partitions: Iterable[str]) -> None:
+        for name in set(partitions) - self._written(write).keys():
+            self._storage().make_folder(self._folder(write, name + _EMPTIED))
+
+    def _publish(self, write: str, mode: str, schema: StructType, notes: Mapping | None) -> "Table":
+        notes = {**self.notes(), **(notes or {})}
+        marker = {"schema": schema.jsonValue(), "depth": len(self.layout.columns()), "notes": notes}
+        self._storage().publish_text(f"{self._folder(write)}/_{mode}.json", json.dumps(marker))
+        return self
 
 
-def _tail(path: str, depth: int) -> str:
-    return "/".join(path.split("/")[-depth:])
+def write_number(write: str) -> int:
+    return int(write.partition("-")[0])
 
 
-def _merged(first: Partitions, second: Partitions) -> Partitions:
-    return {name: first.get(name, {}) | second.get(name, {}) for name in first | second}
+def _with_batch(notes: Mapping | None, batch: Batch | None) -> Mapping | None:
+    return notes if batch is None else {**(notes or {}), f"batch:{batch.stream}": batch.number}

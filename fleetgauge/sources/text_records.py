@@ -1,52 +1,42 @@
-"""Text files as records. Tasks read them in chunks that end at a delimiter, and Spark splits the chunks."""
+"""Text files as records, read by Spark's text source."""
 
-import re
-from collections.abc import Iterator
-from functools import partial
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.patterns import glob_to_regex, matches
-from fleetgauge.sources.files import BYTES_PER_TASK, CHUNK_BYTES, Tree, dealt_for_reading, list_files, visit
-from fleetgauge.sources.filesystem import Storage
+from fleetgauge.functions.arrays import let
+from fleetgauge.functions.pieces import PIECE_BYTES
+from fleetgauge.sources.files import FileTree
 
 _LINE_END = "\r\n|\r|\n"
-# The codec for each suffix. That of gzip also reads the zlib streams of .deflate files.
-_CODECS = {"gz": "gzip", "deflate": "gzip", "bz2": "bz2", "zst": "zstd"}
-# Files with these suffixes have a block format that only Spark reads.
-_SPARK_SUFFIXES = ("lz4", "snappy")
 
 
 def read_records(
-    spark: SparkSession, root: str, glob: str, delimiter: str | None = None, split_bytes: int = BYTES_PER_TASK
+    spark: SparkSession, root: str, glob: str, delimiter: str | None = None, whole_file_bytes: int = PIECE_BYTES
 ) -> DataFrame:
     """The ``record`` rows of the files whose ``path`` below the root the glob matches; ``*`` stays within a step.
 
     Files are decompressed by suffix and split at the delimiter, or at any line end without one. Bytes that are
-    not UTF-8 become U+FFFD. A large plain file is shared among tasks, unless the delimiter has several bytes.
+    not UTF-8 become U+FFFD, and a byte order mark is part of the first record.
+
+    A file over ``whole_file_bytes`` is read record by record, and shared among tasks if its compression allows. That
+    reader drops a byte order mark, and cannot tell where a delimiter such as ``aa`` begins within a run of itself. So
+    in those two cases a long file is read whole too, and must fit one value.
     """
     if delimiter == "":
         raise ValueError("a delimiter cannot be empty")
-    fixed_folder = re.match(r"[^*?[{\\]*", glob)[0].rpartition("/")[0]
-    files = list_files(spark, root, fixed_folder, max_depth=glob.count("/"))
-    files = files.where(matches("path", glob_to_regex(glob, within="[^/]"), "regex") & (F.col("n_bytes") > 0))
-    suffix, size = F.substring_index("path", ".", -1), F.col("n_bytes")
-
-    can_split = ~suffix.isin(*_CODECS) & F.lit(delimiter is None or len(delimiter.encode()) == 1)
-    step = F.when(can_split, split_bytes).otherwise(size)
-    starts = F.explode(F.sequence(F.lit(0), size - 1, step))
-    splits = files.where(~suffix.isin(*_SPARK_SUFFIXES)).withColumn("start", starts)
-    splits = dealt_for_reading(splits.select("path", "start", F.least(step, size - F.col("start")).alias("n_bytes")))
-    chunks = visit(splits, root, partial(_read_splits, delimiter and delimiter.encode()), "path string, content binary")
+    tree, matching = FileTree.around(spark, root, glob)
+    overlaps_itself = any(delimiter.endswith(delimiter[:n]) for n in range(1, len(delimiter or "")))
+    by_record = (F.col("n_bytes") > whole_file_bytes) & F.lit(not overlaps_itself)
+    by_record &= ~tree.has_byte_order_mark(matching & by_record)
 
     border = _LINE_END if delimiter is None else "".join(f"\\x{{{ord(character):x}}}" for character in delimiter)
-    records = F.split(F.make_valid_utf8(F.col("content").cast("string")), border)
-    found = chunks.select("path", F.explode(records).alias("record"))
-    if files.where(suffix.isin(*_SPARK_SUFFIXES)).isEmpty():
-        return found
-    return found.union(_read_with_spark(spark, root, glob, delimiter))
+    text = F.make_valid_utf8("value")
+    cut = let(F.split(text, border), lambda parts: F.slice(parts, 1, F.size(parts) - _is_empty_at_end(parts)))
+    records = tree.read_text(matching & ~by_record, wholetext=True).select("path", F.explode(cut).alias("record"))
+    if not tree.paths(matching & by_record):
+        return records
+    options = {} if delimiter is None else {"lineSep": delimiter}
+    return records.union(tree.read_text(matching & by_record, **options).select("path", text))
 
 
 def profile_records(records: DataFrame) -> DataFrame:
@@ -60,48 +50,5 @@ def profile_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _read_splits(delimiter: bytes | None, tree: Tree, splits: Iterator[dict]) -> Iterator[dict]:
-    for split in splits:
-        with tree.open(split["path"]) as file:
-            if codec := _CODECS.get(split["path"].rpartition(".")[2]):
-                stream = pa.CompressedInputStream(file, codec)
-            else:
-                start, end = (_record_start(file, split["start"] + n, delimiter) for n in (0, split["n_bytes"]))
-                stream = file.get_stream(start, end - start)
-            yield from ({"path": split["path"], "content": run} for run in _runs_of_records(stream, delimiter))
-
-
-def _record_start(file: pa.NativeFile, position: int, delimiter: bytes | None) -> int:
-    """The first place from ``position`` on at which a record begins, or the end of the file."""
-    if position == 0 or position >= file.size():
-        return min(position, file.size())
-    border = re.compile(re.escape(delimiter) if delimiter else _LINE_END.encode())
-    for start in range(position - 1, file.size(), CHUNK_BYTES):
-        # One byte more shows whether a carriage return at the end has its line feed.
-        if (found := border.search(file.read_at(CHUNK_BYTES + 1, start))) and found.start() < CHUNK_BYTES:
-            return start + found.end()
-    return file.size()
-
-
-def _runs_of_records(stream: pa.NativeFile, delimiter: bytes | None) -> Iterator[bytes]:
-    """Runs of whole records, each without the delimiter after its last."""
-    rest = b""
-    while more := stream.read(max(CHUNK_BYTES, len(rest))):
-        data = rest + more
-        if delimiter:
-            rest = data.split(delimiter)[-1]
-        else:
-            rest = data[max(data.rfind(b"\n"), data.rfind(b"\r", 0, -1)) + 1 :]
-        if whole := data[: len(data) - len(rest)]:
-            yield whole.removesuffix(delimiter) if delimiter else whole.removesuffix(b"\n").removesuffix(b"\r")
-    if rest:
-        yield rest if delimiter else rest.removesuffix(b"\r")
-
-
-def _read_with_spark(spark: SparkSession, root: str, glob: str, delimiter: str | None) -> DataFrame:
-    suffixes = ",".join(_SPARK_SUFFIXES)
-    lines = spark.read.text(root + glob, lineSep=delimiter, pathGlobFilter=f"*.{{{suffixes}}}")
-    url = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    absolute = F.regexp_replace(url, r"\A[^/]*:(//[^/]*)?", "")
-    path = F.substr(absolute, F.lit(len(Storage(spark, root).absolute(root).rstrip("/")) + 1))
-    return lines.select(path.alias("path"), F.make_valid_utf8("value").alias("record"))
+def _is_empty_at_end(parts: Column) -> Column:
+    return (F.element_at(parts, -1) == "").cast("int")

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.batching import SENDER, SENDER_SCHEMA, SPAN_MS, continue_batches
 from fleetgauge.operators.records import ALL_TAGS, flatten_records
-from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.picking import last_per_key
-from fleetgauge.plans.pushdown import among
 from fleetgauge.plans.staging import materialize
+from fleetgauge.sources.key_access import fetch
 from fleetgauge.sources.layouts import ByDate
 from fleetgauge.sources.metric_json import envelope_body
 from fleetgauge.sources.stream_tables import ChangeLog
@@ -47,18 +46,17 @@ def stream_batches(
     the buffers that are still open; a later run completes them.
     """
     outbox = Outbox(spark, output_dir)
-    last_batches = ChangeLog(spark, f"{output_dir}/last_batches", _BATCHES, SENDER, order=["hostname"])
+    last_batches = ChangeLog(spark, f"{output_dir}/last_batches", _BATCHES, SENDER, ["hostname"], lookup="hostname")
 
     def save(records: DataFrame, batch: Batch) -> None:
         if last_batches.has_batch(batch):
             return
         points, earlier = flatten_records(records, ALL_TAGS), last_batches.read()
         if last_batches.partitions():
-            arrived = points.select(*SENDER).distinct()
-            earlier = materialize(join_on(earlier.where(among(records, "hostname")), arrived, SENDER, "left_semi"))
+            earlier = materialize(fetch(last_batches, points, SENDER))
         batches = materialize(continue_batches(points, earlier, span_ms))
         outbox.closed.append(_with_envelope(batches.where("closed")), batch)
-        last_batches.append(last_per_key(batches, SENDER, ["batch_no"]), batch)
+        last_batches.append(last_per_key(batches, SENDER, ["batch_no"]), batch).compact()
 
     if outbox.flushed.partitions():
         outbox.flushed.clear()

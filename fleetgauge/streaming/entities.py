@@ -1,14 +1,22 @@
 """The entity store, fed by a stream. Puts must reach the inbox in ``seq`` order."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.jobs.entities import EntityStore
+from fleetgauge.jobs.entity_store import N_BUCKETS, EntityStore
+from fleetgauge.sources.table import Batch
 from fleetgauge.streaming.runner import follow_inbox, run_stream
 
 
-def stream_entities(spark: SparkSession, inbox: str, output_dir: str, every_seconds: int | None = None) -> EntityStore:
-    """Merge arriving puts into the entity tables, and append those that are rejected to their own table."""
-    store = EntityStore(spark, output_dir)
-    puts = follow_inbox(spark, inbox, "entity_puts")
-    run_stream(puts, f"{output_dir}/checkpoints/entities", store.merge, every_seconds=every_seconds)
+def stream_entities(
+    spark: SparkSession, inbox: str, output_dir: str, every_seconds: int | None = None, n_buckets: int = N_BUCKETS
+) -> EntityStore:
+    """Merge arriving puts into the entity tables and their index, and append the rejected ones to their own table."""
+    store = EntityStore(spark, output_dir, n_buckets)
+
+    def save(puts: DataFrame, batch: Batch) -> None:
+        store.merge(puts, batch)
+        store.compact()
+
+    arriving = follow_inbox(spark, inbox, "entity_puts")
+    run_stream(arriving, f"{output_dir}/checkpoints/entities", save, every_seconds=every_seconds)
     return store

@@ -3,26 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import DAY_MS, MINUTE_MS, period_start
-from fleetgauge.operators.statistics import call_samples, period_stats
+from fleetgauge.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, period_start
+from fleetgauge.operators.statistics import call_samples
+from fleetgauge.operators.summaries import SUMMARY, merge_summaries, summarize, with_figures
 from fleetgauge.plans.joins import join_on
+from fleetgauge.plans.pushdown import in_periods
+from fleetgauge.plans.staging import materialize
 from fleetgauge.sources.layouts import ByDate
 from fleetgauge.sources.stream_tables import ChangeLog, MinuteTable
 from fleetgauge.sources.table import Batch, Table
 from fleetgauge.streaming.runner import follow_inbox, run_stream
 
-_METHOD = ["record_name", "metric"]
-_STATISTICS = """
-    record_name string, metric string, period_ms bigint, n_samples bigint, mean_value double, stddev_value double,
-    min_value bigint, max_value bigint, p50 bigint, p75 bigint, p90 bigint, p95 bigint, p99 bigint"""
+_KEYS = ["record_name", "metric", "period_ms"]
+_STATISTICS = f"""
+    record_name string, metric string, period_ms bigint, {SUMMARY}, stddev_value double,
+    p50 bigint, p75 bigint, p90 bigint, p95 bigint, p99 bigint"""
 
 
 def _calls(spark: SparkSession, folder: str) -> Table:
     return MinuteTable(spark, f"{folder}/calls", keys=["seq"], order=["ts_ms"], layout=ByDate("ts_ms", hourly=True))
 
 
+def _statistics(spark: SparkSession, folder: str) -> Table:
+    by_hour = ByDate("period_ms", hourly=True)
+    return ChangeLog(spark, f"{folder}/call_statistics", _STATISTICS, _KEYS, ["period_ms"], by_hour)
+
+
 def expire_calls(spark: SparkSession, store_dir: str, now_ms: int, lifetime_ms: int = DAY_MS) -> None:
-    """Forget the single calls of whole minutes older than the lifetime. Their statistics stay, and become final."""
+    """Forget which calls were counted in minutes older than the lifetime. Their statistics stay, and become final."""
     calls = _calls(spark, store_dir)
     if calls.exists():
         calls.expire((now_ms - lifetime_ms) // MINUTE_MS * MINUTE_MS)
@@ -31,23 +39,38 @@ def expire_calls(spark: SparkSession, store_dir: str, now_ms: int, lifetime_ms:
 def stream_call_statistics(spark: SparkSession, inbox: str, output_dir: str, every_seconds: int | None = None) -> Table:
     """Keep moments and percentiles per method and minute current, however late or often a call is reported.
 
-    Stream state would have to remember every call forever to do that. The calls go to a table sorted by time
-    instead, and each micro-batch reads and recomputes only the minutes that it touches. Calls of minutes that
+    Each minute is stored as a mergeable summary, into which new calls are merged without reading the earlier ones.
+    Of those only ``seq`` and the time are kept, in a table sorted by time, to recognise repeats. Calls of minutes that
     :func:`expire_calls` has made final go to the table ``late_calls``.
     """
-    keys, minute = [*_METHOD, "period_ms"], period_start("ts_ms", MINUTE_MS)
-    calls, late_calls = _calls(spark, output_dir), Table(spark, f"{output_dir}/late_calls", layout=ByDate("ts_ms"))
-    statistics = ChangeLog(spark, f"{output_dir}/call_statistics", _STATISTICS, keys, layout=ByDate("period_ms"))
+    calls, statistics = _calls(spark, output_dir), _statistics(spark, output_dir)
+    late_calls = Table(spark, f"{output_dir}/late_calls", layout=ByDate("ts_ms"))
 
     def save(updates: DataFrame, batch: Batch) -> None:
         if (horizon_ms := calls.expired_before_ms()) is not None:
             late_calls.append(updates.where(F.col("ts_ms") < horizon_ms), batch)
             updates = updates.where(F.col("ts_ms") >= horizon_ms)
-        arrived = call_samples(updates).withColumn("period_ms", minute)
-        stored = calls.append_unseen(arrived).read_near(updates)
-        touched = updates.withColumn("period_ms", minute).select(*keys).distinct()
-        statistics.upsert(period_stats(join_on(stored, touched, keys, "left_semi"), _METHOD, MINUTE_MS))
+        arrived = call_samples(updates).withColumn("period_ms", period_start("ts_ms", MINUTE_MS))
+        fresh = materialize(calls.unseen(arrived))
+        summaries = summarize(fresh, _KEYS)
+        if statistics.partitions():
+            minutes = [start for (start,) in fresh.select("period_ms").distinct().collect()]
+            near = statistics.read(map(statistics.layout.partition_at, minutes)).select(*summaries.columns)
+            near, touched = near.where(in_periods("period_ms", minutes, MINUTE_MS)), fresh.select(_KEYS).distinct()
+            summaries = merge_summaries(summaries.union(join_on(near, touched, _KEYS, "left_semi")), _KEYS)
+        # The calls are noted last, so a replay finds the same ones new, and the batch's mark keeps it from adding them.
+        statistics.append(with_figures(summaries), batch).compact()
+        calls.append(fresh.select("seq", "ts_ms"), batch)
 
     timed = follow_inbox(spark, inbox, "metric_updates").where(F.col("op") == "sample").drop("tags")
     run_stream(timed, f"{output_dir}/checkpoints/call_statistics", save, every_seconds=every_seconds)
     return statistics
+
+
+def roll_up_call_statistics(spark: SparkSession, store_dir: str, output_dir: str, period_ms: int = HOUR_MS) -> Table:
+    """Merge the stored minutes into longer periods. This needs none of the single calls."""
+    if period_ms < MINUTE_MS or period_ms % MINUTE_MS:
+        raise ValueError(f"a period must be whole minutes, not {period_ms} ms")
+    minutes = _statistics(spark, store_dir).read().withColumn("period_ms", period_start("period_ms", period_ms))
+    periods = Table(spark, f"{output_dir}/call_statistics_{period_ms}", layout=ByDate("period_ms"))
+    return periods.replace(with_figures(merge_summaries(minutes, _KEYS)))

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.liveness import TIMEOUT_MS, expiries, track_members
+from fleetgauge.plans.joins import join_on
+from fleetgauge.plans.picking import last_per_key
 from fleetgauge.plans.staging import materialize
+from fleetgauge.sources.key_access import fetch
 from fleetgauge.sources.layouts import ByDate
 from fleetgauge.sources.table import Batch, Table
 from fleetgauge.streaming.runner import follow_inbox, run_stream
 
 _EXPIRIES = "member_id string, last_contact_ms bigint, deadline_ms bigint, n_pings bigint"
+_MEMBER = ["member_id"]
 
 
 def stream_expiries(
@@ -17,18 +21,43 @@ def stream_expiries(
 ) -> Table:
     """Append a row for every registered member that stays silent for longer than the timeout.
 
-    The clock is the newest heartbeat of any member, so a silent member is reported without sending again. Live
-    members are kept in a table, not in stream state, which would send a flooding member through one task.
+    The clock is the newest heartbeat of any member, so a silent member is reported without sending again. Each contact
+    sets an event-time timer: a row in a table that is laid out by deadline and sorted by member. A micro-batch reads
+    and writes only the members that it hears from or whose timers come due. Stream state would do the same, but send
+    all messages of a flooding member through one task.
     """
     reports = Table(spark, f"{output_dir}/expiries", _EXPIRIES, layout=ByDate("deadline_ms"))
-    live = Table(spark, f"{output_dir}/live_members", f"{_EXPIRIES}, last_seq bigint")
+    by_deadline = ByDate("deadline_ms", hourly=True)
+    timers = Table(spark, f"{output_dir}/timers", order=_MEMBER, layout=by_deadline, lookup="member_id")
 
     def save(heartbeats: DataFrame, batch: Batch) -> None:
-        if not live.has_batch(batch):
-            lives = materialize(track_members(heartbeats, live.read(), timeout_ms))
-            reports.append(expiries(lives), batch)
-            live.replace(lives.where(~F.col("expired")).drop("expired"), batch=batch)
+        if timers.has_batch(batch):
+            return
+        (clock_ms,) = heartbeats.agg(F.max("ts_ms")).first()
+        live = _heard_or_due(timers, heartbeats, clock_ms) if timers.exists() else None
+        lives = materialize(track_members(heartbeats, live, timeout_ms))
+        reports.append(expiries(lives), batch)
+        going_on = lives.where(~F.col("expired")).drop("expired")
+        timers.append(_changed_timers(going_on, live, clock_ms), batch, {"clock_ms": clock_ms})
 
     heartbeats = follow_inbox(spark, inbox, "heartbeats")
     run_stream(heartbeats, f"{output_dir}/checkpoints/expiries", save, every_seconds=every_seconds)
     return reports
+
+
+def _heard_or_due(timers: Table, heartbeats: DataFrame, clock_ms: int) -> DataFrame:
+    """The running timers of those members. A member's last timer counts, and those before the old clock have fired."""
+    since_ms = timers.notes()["clock_ms"]
+    concerned = heartbeats.select(_MEMBER).union(timers.read_span(since_ms, clock_ms).select(_MEMBER))
+    own = fetch(timers, concerned, _MEMBER, timers.partitions_in(since_ms, None))
+    last = last_per_key(own.where(F.col("deadline_ms") >= since_ms), _MEMBER, ["deadline_ms", "last_seq", "cancelled"])
+    return materialize(last.where(~F.col("cancelled")).drop("cancelled"))
+
+
+def _changed_timers(going_on: DataFrame, before: DataFrame | None, clock_ms: int) -> DataFrame:
+    """A timer for each life with a new contact, and a cancelled one for each that ended ahead of its deadline."""
+    if before is None:
+        return going_on.withColumn("cancelled", F.lit(False))
+    renewed = join_on(going_on, before, [*_MEMBER, "last_contact_ms", "last_seq"], "left_anti")
+    ended = join_on(before.where(F.col("deadline_ms") >= clock_ms), going_on, _MEMBER, "left_anti")
+    return renewed.withColumn("cancelled", F.lit(False)).unionByName(ended.withColumn("cancelled", F.lit(True)))

@@ -16,8 +16,10 @@ from fleetgauge.schemas import SERIES
 from fleetgauge.session import side_by_side
 from fleetgauge.sources.metric_json import accepted_batches, parse_metric_posts, rejected_parts
 from fleetgauge.sources.table import Batch
+from fleetgauge.streaming.envelopes import stream_envelope_files
 from fleetgauge.streaming.runner import follow_inbox, read_open_state, run_stream
 
+POINT_SOURCES = ("posts", "files", "lines")
 # How long a slice waits for slow senders.
 CATCH_UP_MS = 2 * MINUTE_MS
 # Spark's watermark starts at 1970 and drops whatever is older, so event times are dated exactly 2,000 years ahead.
@@ -28,13 +30,18 @@ def _event_time(time_col: str) -> Column:
     return F.timestamp_millis(F.col(time_col) + _EVENT_TIME_SHIFT_MS)
 
 
-def stream_points(spark: SparkSession, inbox: str, output_dir: str, every_seconds: int | None = None) -> MetricStore:
-    """Append the samples of posted envelopes to the point table. The first arrival of a sample stays.
+def stream_points(
+    spark: SparkSession, inbox: str, output_dir: str, every_seconds: int | None = None, source: str = "posts"
+) -> MetricStore:
+    """Append the samples of arriving envelopes to the point table. The first arrival of a sample stays.
 
-    Resent samples are recognised against the stored minutes they fall in, not against stream state, so the state
-    does not grow and no sample is too late.
+    The inbox holds Parquet files of ``posts``, or JSON as senders write it, with an envelope in each of its ``files``
+    or ``lines``. Resent samples are recognised against the stored minutes they fall in, not against stream state, so
+    the state does not grow and no sample is too late.
     """
-    store = MetricStore(spark, output_dir)
+    if source not in POINT_SOURCES:
+        raise ValueError(f"source must be one of {POINT_SOURCES}, not {source!r}")
+    store, checkpoint = MetricStore(spark, output_dir), f"{output_dir}/checkpoints/points"
 
     def save(parsed: DataFrame, _: Batch) -> None:
         points = explode_points(accepted_batches(parsed))
@@ -45,8 +52,11 @@ def stream_points(spark: SparkSession, inbox: str, output_dir: str, every_second
             lambda: store.points.append_unseen(first.select(*SERIES, "ts_ms", "value", "received_ms")),
         )
 
-    parsed_posts = parse_metric_posts(follow_inbox(spark, inbox, "collector_posts"))
-    run_stream(parsed_posts, f"{output_dir}/checkpoints/points", save, every_seconds=every_seconds)
+    if source == "posts":
+        parsed_posts = parse_metric_posts(follow_inbox(spark, inbox, "collector_posts"))
+        run_stream(parsed_posts, checkpoint, save, every_seconds=every_seconds)
+    else:
+        stream_envelope_files(spark, inbox, output_dir, checkpoint, save, source == "lines", every_seconds)
     return store
 
 

@@ -53,10 +53,14 @@ def stream_routes(
 def stream_latest_values(spark: SparkSession, inbox: str, output_dir: str, every_seconds: int | None = None) -> Table:
     """Keep a table of the newest value of every metric. Late and replayed records never replace a newer value.
 
-    A micro-batch appends its own newest values and reads nothing.
+    A micro-batch appends its own newest values and reads nothing, but for a compaction now and then.
     """
     newest_by = ["ts_ms", "seq", "position"]
     live = ChangeLog(spark, f"{output_dir}/latest_values", _LATEST_VALUES, LATEST_VALUE_KEY, newest_by=newest_by)
     records, checkpoint = follow_inbox(spark, inbox, "source_records"), f"{output_dir}/checkpoints/latest_values"
-    run_stream(records, checkpoint, live.append, prepare=latest_values, every_seconds=every_seconds)
+
+    def save(newest: DataFrame, batch: Batch) -> None:
+        live.append(newest, batch).compact()
+
+    run_stream(records, checkpoint, save, prepare=latest_values, every_seconds=every_seconds)
     return live

@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetgauge.plans.staging import materialize
 from fleetgauge.schemas import INPUT_TABLES
@@ -15,10 +16,15 @@ from fleetgauge.sources.table import Batch
 BYTES_PER_CORE = 16 * 1024**2
 
 
-def follow_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """Stream the Parquet files that appear in ``inbox``, oldest first, with the schema of an input table."""
+def inbox_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """Reads arriving files oldest first, in micro-batches of bounded size."""
     max_bytes = BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(INPUT_TABLES[table]).option("maxBytesPerTrigger", max_bytes).parquet(inbox)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
+
+
+def follow_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """Stream the Parquet files that appear in ``inbox``, with the schema of an input table."""
+    return inbox_reader(spark, INPUT_TABLES[table]).parquet(inbox)
 
 
 def run_stream(

@@ -347,6 +347,17 @@ def entity_event_timelines(read):
         yield from [(*key, place, *event) for place, event in enumerate(events, 1)] or [(*key, 0, None, None, None)]
 
 
+def entity_store_browse(read):
+    holders = defaultdict(list)
+    for (kind, name), entity in _entities(read).items():
+        for pair in entity.primary:
+            holders[kind, *pair].append((name, entity))
+    for search, found in holders.items():
+        for number, (name, entity) in enumerate(sorted(found, key=lambda own: (-own[1].start, own[0]))[:100], 1):
+            events = [(place, *event) for place, event in enumerate(_newest_first(entity)[:100], 1)]
+            yield from ((*search, number, name, entity.start, *event) for event in events or [(0, None, None, None)])
+
+
 def entity_type_summary(read):
     by_type = defaultdict(list)
     for (kind, _), entity in _entities(read).items():

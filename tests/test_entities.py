@@ -2,6 +2,7 @@
 
 import json
 import random
+from functools import partial
 
 import pytest
 from hypothesis import given
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from fleetgauge.functions.exact_json import canonical_json
 from fleetgauge.jobs.entities import build_entity_store, expire_entities, ingest_entities
+from fleetgauge.jobs.entity_store import EntityStore
 from fleetgauge.jobs.timeline import run_timeline
 from fleetgauge.operators.entities import apply_puts
 from fleetgauge.operators.entity_origins import resolve_entities
@@ -121,8 +123,28 @@ def test_the_timeline_service_survives_a_stop_in_every_stage(spark, tmp_path):
     ],
 )
 def test_search(store, filters, expected):
-    page = search_entities(store.read(), EntitySearch("job", **filters))
-    assert "".join(name for _, name in tuples(page, "position", "entity_id")) == expected
+    search = EntitySearch("job", **filters)
+    for page in (store.search(search), search_entities(store.read(), search)):
+        assert "".join(name for _, name in tuples(page, "position", "entity_id")) == expected
+
+
+def test_later_puts_and_expiry_keep_the_index_current_across_stops(spark, tmp_path):
+    def holders(**secondary):
+        return "".join(name for (name,) in tuples(store.search(EntitySearch("job", secondary=secondary)), "entity_id"))
+
+    store = build_entity_store(spark, write_tables(tmp_path / "in", entity_puts=PUTS), f"{tmp_path}/out", n_buckets=3)
+    later = [put(8, "job/a", other_info=[("status", '"DONE"')]), put(9, "job/c", start_ms=500, other_info=RUNNING)]
+    for table in ("entity_attributes", "entities"):
+        with dying_before_commit(table):
+            store.merge(frame(spark, "entity_puts", later))
+    store = EntityStore(spark, f"{tmp_path}/out")
+    store.merge(frame(spark, "entity_puts", later))
+    assert (holders(status="RUNNING"), holders(status="DONE", user="ann")) == ("bc", "a")
+    store.merge(frame(spark, "entity_puts", [put(10, "job/a", other_info=RUNNING)]))
+    store.compact(max_writes=1)
+    assert (holders(status="RUNNING"), holders(status="DONE")) == ("abc", "")
+    store.expire(124)
+    assert (holders(status="RUNNING"), holders()) == ("c", "c")
 
 
 @pytest.mark.parametrize(
@@ -135,8 +157,8 @@ def test_search(store, filters, expected):
     ],
 )
 def test_timelines(store, filters, expected):
-    timeline = entity_timelines(store.read(), "job", ["a", "unknown"], **filters)
-    assert tuples(timeline, "position", "event_type") == [expected]
+    for answer in (store.timelines, partial(entity_timelines, store.read())):
+        assert tuples(answer("job", ["a", "unknown"], **filters), "position", "event_type") == [expected]
 
 
 def test_a_stopped_sweep_leaves_no_orphans_and_can_be_repeated(spark, tmp_path):

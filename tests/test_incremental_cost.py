@@ -1,5 +1,6 @@
 """A small micro-batch or lookup reads and writes little, however much is stored."""
 
+import hashlib
 import json
 from contextlib import contextmanager
 from types import SimpleNamespace
@@ -8,9 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.jobs.entities import EntityStore
+from fleetgauge.functions.times import DAY_MS
+from fleetgauge.jobs.entity_store import EntityStore
 from fleetgauge.jobs.metric_store import MetricStore
+from fleetgauge.operators.entity_reads import EntitySearch
 from fleetgauge.session import session_settings
+from fleetgauge.sources.key_access import locate, read_at
 from fleetgauge.streaming.batching import stream_batches
 from fleetgauge.streaming.entities import stream_entities
 from fleetgauge.streaming.latency import stream_call_statistics
@@ -90,4 +94,72 @@ def test_one_put_and_one_lookup_among_many_entities(spark, tmp_path):
     with measured(spark, tmp_path / "out") as cost:
         stream_entities(spark, inbox, f"{tmp_path}/out")
         assert tuples(store.get("job", "00777"), "other_info.value_json") == [(["2"],)]
-    assert cost.written == 1 and 0 < cost.read < STORED / 10
+    # The attribute, its posting, and the withdrawal of the old value's.
+    assert cost.written == 3 and 0 < cost.read < STORED / 10
+
+
+N_JOBS, N_DAYS = 100_000, 20
+
+
+def job_id(number):
+    return hashlib.md5(str(number).encode()).hexdigest()
+
+
+@pytest.fixture(scope="module")
+def job_folder(spark, tmp_path_factory):
+    """A store of many jobs whose ids tell nothing of their day. Five belong to a rare user."""
+    folder = tmp_path_factory.mktemp("jobs")
+    jobs = spark.range(N_JOBS).selectExpr(
+        "id AS seq",
+        "id AS inserted_ms",
+        "'job' AS entity_type",
+        "md5(string(id)) AS entity_id",
+        f"id * {N_DAYS * DAY_MS // N_JOBS} AS start_ms",
+        "array(named_struct('ts_ms', id, 'event_type', 'E', 'info_json', '{}')) AS events",
+        "array(named_struct('name', 'user', 'value_json', if(id % 20000 = 7, '1', '2'))) AS primary_filters",
+        "array(named_struct('name', 'status', 'value_json', '1')) AS other_info",
+    )
+    with session_settings(spark, {"parquet.page.row.count.limit": "8"}):
+        EntityStore(spark, str(folder)).rebuild(frame(spark, "entity_puts", []).unionByName(jobs, True))
+    return folder
+
+
+@pytest.mark.parametrize("secondary", [{}, {"status": 1}])
+def test_a_search_for_a_rare_value_reads_few_postings(spark, job_folder, secondary):
+    with measured(spark, job_folder) as cost:
+        page = EntityStore(spark, str(job_folder)).search(EntitySearch("job", primary=("user", 1), secondary=secondary))
+        assert tuples(page, "position", "entity_id") == list(enumerate(map(job_id, range(80_007, 0, -20_000)), 1))
+    assert 0 < cost.read < N_JOBS / (20 if secondary else 200)
+
+
+def test_a_search_for_a_common_value_stops_at_the_days_that_fill_its_page(spark, job_folder):
+    search = EntitySearch("job", primary=("user", 2), from_id=job_id(50_001), limit=3)
+    page = EntityStore(spark, str(job_folder)).search(search)
+    assert tuples(page, "position", "entity_id") == list(enumerate(map(job_id, (50_001, 50_000, 49_999)), 1))
+    assert {path.split("/")[-2] for path in page.inputFiles()} == {"day=1970-01-10", "day=1970-01-11"}
+
+
+def test_a_thousand_ids_read_a_small_share_of_the_rows_and_files(spark, job_folder):
+    store, ids = EntityStore(spark, str(job_folder)), [job_id(number) for number in range(95_000, 100_000, 5)]
+    puts = frame(spark, "entity_puts", [put(N_JOBS, f"job/{name}", events=[(-1, "late", None)]) for name in ids])
+    with session_settings(spark, {"parquet.page.row.count.limit": "8"}):
+        with measured(spark, job_folder) as merging:
+            store.merge(puts)
+        with measured(spark, job_folder) as asking:
+            timelines = store.timelines("job", ids)
+            assert timelines.where("position = 2 AND event_type = 'late'").count() == 1000
+    # Both figures include the reads of the thousand rows themselves, each time that they were staged.
+    assert merging.written == 1000 and 0 < merging.read < N_JOBS / 4 and 0 < asking.read < N_JOBS / 4
+    opened = [path for path in timelines.inputFiles() if "entity_events" in path]
+    assert 0 < len(opened) <= len(store.events.read().inputFiles()) / 5
+
+
+def test_bloom_filters_rule_out_new_ids_and_one_id_opens_one_bucket(spark, job_folder):
+    entities = EntityStore(spark, str(job_folder)).entities
+    new = spark.range(-1000, 0).selectExpr("'job' AS entity_type", "md5(string(id)) AS entity_id")
+    with session_settings(spark, {"parquet.page.row.count.limit": "8"}):
+        found = read_at(entities, locate(entities, new.limit(20)))
+    with measured(spark, job_folder) as cost:
+        assert found.count() == 0
+    assert cost.read < 20
+    assert len({path.split("/")[-2] for path in read_at(entities, locate(entities, new.limit(1))).inputFiles()}) == 1

@@ -31,6 +31,7 @@ REPORTS = [
     entities.entity_search,
     entities.entity_page_from_cursor,
     entities.entity_event_timelines,
+    entities.entity_store_browse,
     entities.entity_type_summary,
     entities.entity_retention,
     logs.log_event_load,

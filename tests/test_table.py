@@ -1,14 +1,15 @@
 """Stored tables: upserts, expiry and what a stopped write leaves behind."""
 
 from pathlib import Path
-from unittest import mock
 
 import pytest
 
 from fleetgauge.functions.times import DAY_MS, HOUR_MS
 from fleetgauge.jobs.housekeeping import unused_paths
+from fleetgauge.sources import key_access
 from fleetgauge.sources.filesystem import Storage
-from fleetgauge.sources.layouts import ByDate
+from fleetgauge.sources.key_access import fetch
+from fleetgauge.sources.layouts import ByDate, ByHash
 from fleetgauge.sources.stream_tables import ChangeLog
 from fleetgauge.sources.table import Batch, Table
 from tests.support import dying_before_commit, tuples
@@ -39,17 +40,15 @@ def test_an_upsert_of_new_keys_rewrites_nothing(table, rows):
     assert (table.read().count(), table.unused_data()) == (2, [])
 
 
-def test_an_upsert_based_on_an_older_version_is_refused(table, rows):
-    table.upsert(rows(("a", 1, 1)), based_on=0)
-    with pytest.raises(FileExistsError):
-        table.upsert(rows(("a", 1, 2)), based_on=0)
-    assert (tuples(table.read()), table.version()) == ([("a", 1, 1)], 1)
+def test_each_write_is_a_folder_that_any_parquet_reader_opens(spark, table, rows):
+    (write,) = table.append(rows(("a", 1, 1))).partitions()["day=1970-01-01"]
+    assert tuples(spark.read.parquet(f"{table.path}/{write}"), "name", "ts_ms", "value") == [("a", 1, 1)]
 
 
-def test_a_draft_is_unseen_until_it_is_published(table, rows):
-    publish = table.append(rows(("a", 1, 1))).draft(rows(("b", 1, 2)))
-    assert tuples(table.read()) == [("a", 1, 1)]
-    assert tuples(publish().read()) == [("b", 1, 2)]
+def test_of_two_appends_that_overlap_in_time_neither_is_lost(table, rows):
+    slow = table._write(rows(("a", 1, 1)))
+    table.append(rows(("b", 1, 2)))._publish(slow, "append", rows().schema, None)
+    assert tuples(table.read(), "name") == [("a",), ("b",)]
 
 
 def test_stale_keys_go_even_if_nothing_replaces_them(table, rows):
@@ -77,12 +76,13 @@ def test_appends_skip_replayed_batches_and_seen_keys(table, rows):
     assert tuples(table.read()) == [("a", 1, 1), ("b", 1, 2)]
 
 
-def test_piled_up_appends_are_merged(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path), layout=ByDate("ts_ms"), max_writes=2)
+def test_compaction_gathers_only_the_scattered_partitions(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), layout=ByDate("ts_ms"))
     for value in range(3):
-        table.append(rows(("a", 0, value), ("a", value * DAY_MS, -1)))
-    assert [len(writes) for writes in table.partitions().values()] == [1, 1, 1]
-    assert table.read().count() == 6
+        before = table.append(rows(("a", 0, value), ("a", value * DAY_MS, -1))).partitions()
+    after = table.compact(max_writes=2).partitions()
+    assert [len(writes) for writes in after.values()] == [1, 1, 1] and table.read().count() == 6
+    assert [after[name] == before[name] for name in after] == [False, True, True]
 
 
 def test_expiry_rewrites_only_the_day_of_the_cutoff(table, rows):
@@ -110,49 +110,42 @@ def test_a_missing_table_is_empty_only_if_it_has_a_schema(spark, table):
         Table(spark, table.path).read()
 
 
-def test_an_upsert_of_one_key_rewrites_one_file(table, rows, many_partitions):
-    table.replace(rows(*[(f"{number:03d}", 1, 0) for number in range(400)]))
-    for name in ("007", "300"):
-        before = set(table.read().inputFiles())
-        after = set(table.upsert(rows((name, 1, 1))).read().inputFiles())
-        assert len(before) >= 8 and len(before - after) == 1
-    assert table.read().count() == 400 and tuples(table.read().where("value = 1"), "name") == [("007",), ("300",)]
-    assert [Path(path).suffix for path in table.unused_data()] == [".parquet"] * 2
-
-
-def test_opening_a_table_lists_its_history_only_if_the_pointer_is_broken(table, rows):
-    table.replace(rows(("a", 1, 1))).clear().append(rows(("b", 1, 1)))
-    pointer = f"{table.path}/versions/pointer"
-    with mock.patch.object(Storage, "last_match", side_effect=AssertionError):
-        assert tuples(table.read(), "name") == [("b",)]
-        Storage(table.spark, pointer).write_text(pointer, "[1]")
-        assert tuples(table.read(), "name") == [("b",)]
-    Path(pointer).write_text("[")
-    assert tuples(table.read(), "name") == [("b",)]
-
-
-def test_merging_small_writes_leaves_a_large_one_alone(spark, tmp_path):
-    table = Table(spark, str(tmp_path), max_writes=3).append(spark.range(100_000))
-    (large,) = table.partitions()[""]
-    for _ in range(3):
-        table.append(spark.range(1))
-    assert large in table.partitions()[""] and len(table.partitions()[""]) == 2 and table.read().count() == 100_003
+def test_rows_written_after_an_expiry_are_seen_whatever_their_date(table, rows):
+    table.append(rows(("old", 1, 1), ("new", 3 * DAY_MS, 2))).expire(2 * DAY_MS).append(rows(("late", 2, 3)))
+    assert tuples(table.read(), "name") == [("late",), ("new",)]
+    assert tuples(table.clear().append(rows(("next", 1, 1))).read(), "name") == [("next",)]
 
 
-def test_a_change_log_keeps_the_last_row_through_merges_and_expiry(spark, tmp_path, rows):
-    log = ChangeLog(spark, str(tmp_path), SCHEMA, ["name"], layout=ByDate("ts_ms"), max_writes=2)
+def test_a_change_log_keeps_the_last_row_through_compaction_and_expiry(spark, tmp_path, rows):
+    log = ChangeLog(spark, str(tmp_path), SCHEMA, ["name"], layout=ByDate("ts_ms"))
     for value in (5, 9, 7, 3):
-        log.upsert(rows(("a", 1, value), ("b", 9, value), (None, DAY_MS, value)))
+        log.upsert(rows(("a", 1, value), ("b", 9, value), (None, DAY_MS, value))).compact(max_writes=2)
         assert tuples(log.read(), "value") == [(value,)] * 3
     log.expire(5).upsert(rows(("b", 9, 0)))
     assert tuples(log.read()) == [(None, DAY_MS, 3), ("b", 9, 0)]
 
 
-def test_all_that_a_store_lists_as_unused_can_be_deleted(spark, tmp_path, rows):
-    table = Table(spark, f"{tmp_path}/routes/all", layout=ByDate("ts_ms"))
-    table.append(rows(("a", 1, 1), ("b", DAY_MS, 2))).expire(DAY_MS)
+def test_what_a_store_lists_as_unused_can_be_deleted_one_by_one(spark, tmp_path, rows):
+    table = Table(spark, f"{tmp_path}/routes/all", keys=["name", "ts_ms"], layout=ByDate("ts_ms"))
+    table.append(rows(("a", 1, 1), ("b", DAY_MS, 2), ("c", 5 * DAY_MS, 3))).expire(DAY_MS)
+    table.upsert(rows(("b", DAY_MS, 4)))
+    with dying_before_commit("all"):
+        table.append(rows(("lost", 1, 1)))
     unused = list(unused_paths(spark, str(tmp_path)))
-    assert [Path(path).name for path in unused] == ["day=1970-01-01", "0000000001.json"]
+    assert [Path(path).name[:10] for path in unused] == ["day=1970-0", "day=1970-0", "0000000002", "0000000004"]
     for path in unused:
         Storage(spark, path).remove_tree(path)
-    assert tuples(table.append(rows(("c", DAY_MS, 3))).read(), "name") == [("b",), ("c",)]
+        assert tuples(table.read(), "name", "value") == [("b", 4), ("c", 3)]
+
+
+def test_keys_are_fetched_whatever_their_bytes_and_number(spark, tmp_path, rows, monkeypatch):
+    names = [None, "", "it's", "a\\b`", "é\n", "NULL"]
+    table = Table(spark, str(tmp_path), SCHEMA, order=["name"], layout=ByHash(["name", "ts_ms"], 3), lookup="name")
+    assert fetch(table, rows(("a", 1, 1)), ["name"]).isEmpty()
+    table.replace(rows(*[(name, ts_ms, 0) for name in [*names, "other"] for ts_ms in range(3)]))
+    wanted = rows(*[(name, ts_ms, 0) for name in [*names, "absent"] for ts_ms in range(2)])
+    monkeypatch.setattr(key_access, "_LEAST_ROW_BYTES", 0)
+    for per_scan, listed in ((256, 100), (2, 100), (2, 3)):
+        monkeypatch.setattr(key_access, "MAX_LITERALS", per_scan)
+        monkeypatch.setattr(key_access, "MAX_LISTED_KEYS", listed)
+        assert tuples(fetch(table, wanted, ["name", "ts_ms"])) == tuples(wanted.where("NOT name <=> 'absent'"))
