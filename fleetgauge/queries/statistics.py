@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS
 from fleetgauge.operators.counters import replay_changes, snapshot_values
 from fleetgauge.operators.statistics import (
+    PERCENTILES,
     approximate_quantiles,
     call_rates,
     call_samples,
@@ -67,4 +68,5 @@ def latency_statistics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "latency")
     for delivery in replay(load_table(spark, data_dir, "metric_updates"), ["seq"]):
         statistics = stream_call_statistics(spark, delivery.inbox, folder)
-    return statistics.read()
+    moments = ["n_samples", "mean_value", "stddev_value", "min_value", "max_value"]
+    return statistics.read().select(*_METHOD, "period_ms", *moments, *[f"p{percent}" for percent in PERCENTILES])

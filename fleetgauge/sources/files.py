@@ -71,7 +71,7 @@ class FileTree:
         return filled.withColumn("n_bytes", F.length("content").cast("bigint")).union(empty.coalesce(1))
 
     def read_text(self, chosen: Column, **options: object) -> DataFrame:
-        """The ``value`` rows that Spark's text source gives for the chosen files, with the start of their ``split``."""
+        """The ``value`` rows of Spark's text source for the chosen files, in order by ``split`` and ``line``."""
         return self._scan(chosen, "text", **options)
 
     def read_pieces(self, chosen: Column, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -99,7 +99,7 @@ class FileTree:
     def _runs_of_lines(self, chosen: Column, piece_bytes: int) -> DataFrame:
         """Lines are joined to runs within their split. The sizes of the splits then say where each run lies."""
         split = ["path", "split"]
-        lines = self.read_text(chosen, lineSep="\n").withColumn("line", F.monotonically_increasing_id())
+        lines = self.read_text(chosen, lineSep="\n")
         in_order = Window.partitionBy(*split).orderBy("line")
         lost_mark = self.has_byte_order_mark(chosen) & (F.col("split") == 0) & (F.row_number().over(in_order) == 1)
         content = F.concat(F.when(lost_mark, BOM_UTF8.decode()).otherwise(""), "value", F.lit("\n")).cast("binary")
@@ -135,10 +135,11 @@ class FileTree:
         rows = self._binary if source == "binaryFile" else self._load(self._folders, source, **options)
         # Spark would give every few dozen small files a task of their own.
         rows = rows.where(chosen).coalesce(max(self._n_tasks, self.spark.sparkContext.defaultParallelism))
+        rows = rows.withColumn("line", line := F.monotonically_increasing_id())
         if odd := [path for path in (self.paths(chosen) if self._odd else ()) if path in self._odd]:
             urls = self._readable(odd)
             names = self.spark.createDataFrame(pa.table({"path": odd, "name": [url.split("/")[-1] for url in urls]}))
-            copies = self._load(urls, source, **options).drop(*_LISTING.names)
+            copies = self._load(urls, source, **options).drop(*_LISTING.names).withColumn("line", line)
             rows = rows.unionByName(copies.join(names.join(self.files, "path"), "name"))
         return rows.drop("name")
 

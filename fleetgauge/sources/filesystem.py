@@ -126,7 +126,7 @@ class Storage:
         if not entries:
             return []
         paths = self._java("hadoop.fs.FileUtil").stat2Paths(entries)
-        return self._java("commons.lang3.StringUtils").join(paths, _SEPARATOR).split(_SEPARATOR)
+        return getattr(self._spark._jvm, "scala.Predef").genericWrapArray(paths).mkString(_SEPARATOR).split(_SEPARATOR)
 
     def _keeps_checksums(self, client) -> bool:
         return is_instance_of(self._spark.sparkContext._gateway, client, "org.apache.hadoop.fs.ChecksumFileSystem")

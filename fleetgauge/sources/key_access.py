@@ -17,8 +17,9 @@ from fleetgauge.plans.pushdown import MAX_LITERALS, any_of, text_literal
 from fleetgauge.sources.filesystem import Storage
 from fleetgauge.sources.table import Table
 
+_MAX_SCANS = 64
 # More keys than this are not listed. They are matched against whole partitions, which gives the same rows.
-MAX_LISTED_KEYS = 64 * MAX_LITERALS
+MAX_LISTED_KEYS = _MAX_SCANS * MAX_LITERALS
 _LEAST_ROW_BYTES = 8
 
 
@@ -39,19 +40,16 @@ def locate(table: Table, wanted: DataFrame) -> Places:
 def read_at(table: Table, places: Places, partitions: Collection[str] | None = None) -> DataFrame:
     """The rows with these keys, and maybe others. With ``partitions``, each key is looked for in all of those."""
     keys = places.keys
-    if not keys or (len(keys) > MAX_LITERALS and _would_read_it_all(table, len(keys))):
+    is_small = keys is not None and len(keys) > 1 and _would_read_it_all(table, len(keys))
+    if not keys or (is_small and len(keys) > MAX_LITERALS):
         return table.read(places.partitions if partitions is None or keys == [] else partitions)
 
     def scan(own: list[tuple[str, str]]) -> DataFrame:
         names, literals = zip(*own)
         return table.read(names if partitions is None else partitions).where(any_of(table.lookup, literals))
 
-    # A value goes to one scan with all its partitions, so no row is read twice.
-    scan_of = {literal: at // MAX_LITERALS for at, literal in enumerate(dict.fromkeys(key[1] for key in keys))}
-    shares: dict[int, list] = {}
-    for key in keys:
-        shares.setdefault(scan_of[key[1]], []).append(key)
-    return reduce(DataFrame.union, map(scan, shares.values()))
+    n_scans = 1 if is_small or partitions is not None else _MAX_SCANS
+    return reduce(DataFrame.union, map(scan, _shares(keys, len(keys) / n_scans)))
 
 
 def fetch(table: Table, wanted: DataFrame, on: Sequence[str], partitions: Collection[str] | None = None) -> DataFrame:
@@ -63,6 +61,21 @@ def fetch(table: Table, wanted: DataFrame, on: Sequence[str], partitions: Collec
     return join_on(read_at(table, places, partitions), wanted.select(*on).distinct(), on, "left_semi")
 
 
+def _shares(keys: list[tuple[str, str]], least: float) -> list[list[tuple[str, str]]]:
+    """The keys of each scan. A new one begins when it is full, or with a new partition once it has ``least`` keys.
+
+    A value goes to one scan with all its partitions, so no row is read twice.
+    """
+    shares, share_of = [[]], {}
+    for partition, literal in keys:
+        if literal not in share_of:
+            if len(last := shares[-1]) >= MAX_LITERALS or (len(last) >= least and last[-1][0] != partition):
+                shares.append([])
+            share_of[literal] = shares[-1]
+        share_of[literal].append((partition, literal))
+    return shares
+
+
 def _few(keys: DataFrame) -> list[tuple[str, str]] | None:
     listed = keys.distinct().limit(MAX_LISTED_KEYS + 1).collect()
     return sorted(map(tuple, listed)) if len(listed) <= MAX_LISTED_KEYS else None

@@ -251,9 +251,7 @@ class Table:
         write, levels, rows = write or self._next_write(), list(self.layout.columns()), self._placed(rows)
         writer = (rows.sortWithinPartitions(*levels, *self.order) if self.order else rows).write
         if self.lookup:
-            filters = {f"enabled#{self.lookup}": True, "adaptive.enabled": True, f"candidates.number#{self.lookup}": 9}
-            writer = writer.options(**{f"parquet.bloom.filter.{name}": value for name, value in filters.items()})
-            writer = writer.option(_ROWS_PER_PAGE, self.rows_per_page())
+            writer = writer.options(**_bloom_filter_on(self.lookup)).option(_ROWS_PER_PAGE, self.rows_per_page())
         writer.partitionBy(*levels).parquet(self._folder(write), mode="append")
         return write
 
@@ -275,5 +273,16 @@ def write_number(write: str) -> int:
     return int(write.partition("-")[0])
 
 
+def _bloom_filter_on(column: str) -> dict:
+    """Parquet picks the smallest of nine filters that is wrong once in 10,000 times. The largest fits a row group."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.fpp#{column}": 0.0001,
+        f"parquet.bloom.filter.candidates.number#{column}": 9,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.block.row.count.limit": 300_000,
+    }
+
+
 def _with_batch(notes: Mapping | None, batch: Batch | None) -> Mapping | None:
     return notes if batch is None else {**(notes or {}), f"batch:{batch.stream}": batch.number}

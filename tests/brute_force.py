@@ -384,6 +384,21 @@ def _log_lines(read, *log_types):
                     yield file, number, line.decode(errors="replace")
 
 
+def log_dumps(files):
+    """The text of each owner's and application's logs."""
+    order, dumps, opened = ("node_id", "container_id", "log_type", "path"), defaultdict(bytearray), set()
+    logs = [file for file in files if not file["is_dir"] and None not in map(file.get, (*order, "content"))]
+    for log in _in_order(logs, *order):
+        dump = log["owner"], ["", "", *log["path"].split("/")][-3]
+        if (container := (*dump, log["node_id"], log["container_id"])) not in opened:
+            opened.add(container)
+            heading = f"\n\nContainer: {log['container_id']} on {log['node_id'].replace(':', '_')}"
+            dumps[dump] += f"{heading}\n{'=' * (len(heading.encode('utf-16-le')) // 2)}\n".encode()
+        dumps[dump] += f"LogType: {log['log_type']}\nLogLength: {len(log['content'])}\nLog Contents:\n".encode()
+        dumps[dump] += log["content"] + b"\n"
+    return {dump: bytes(text) for dump, text in dumps.items()}
+
+
 def _headed(line):
     """Time, level, logger and message, or None."""
     match = re.fullmatch(r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d),(\d{3}) ([A-Z]+) ([^ ]+): (.*)", line, re.DOTALL)

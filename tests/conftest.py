@@ -1,6 +1,7 @@
 """One session for all tests, and the folders of tables that the reports are checked on."""
 
 import os
+import uuid
 
 import pytest
 
@@ -33,6 +34,15 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """A URL for ``tmp_path`` that only Spark's file system client can open."""
+    name = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./mounted", tmp_path.as_uri())
+    with session_settings(spark, {f"fs.viewfs.mounttable.{name}.link./mounted": tmp_path.as_uri()}):
+        yield f"viewfs://{name}/mounted"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build(seed=1))

@@ -7,15 +7,16 @@ import os
 import random
 import re
 import zlib
-from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge.jobs.compaction import compact_files
 from fleetgauge.jobs.posts import load_envelope_files
-from fleetgauge.sources import text_records
-from fleetgauge.sources.files import take_inventory
+from fleetgauge.session import session_settings
+from fleetgauge.sources.files import FileTree
 from fleetgauge.sources.inputs import load_table
+from fleetgauge.sources.inventory import take_inventory
 from fleetgauge.sources.sequence_files import read_sequence, write_sequence
 from fleetgauge.sources.text_records import read_records
 from tests.support import dying_before_commit, executed_plan, tuples
@@ -35,6 +36,7 @@ def test_an_inventory_lists_data_files_at_any_depth(spark, tmp_path):
     root = lay_out(tmp_path / "_root", files)
     listed = [("/a b/k=v/c%20+é", 1, hashlib.md5(b"x").hexdigest()), ("/top", 2, hashlib.md5(b"yy").hexdigest())]
     assert tuples(take_inventory(spark, root), "path", "n_bytes", "content_md5") == listed
+    assert tuples(take_inventory(spark, root, whole_file_bytes=1), "path", "n_bytes", "content_md5") == listed
     assert "content" not in executed_plan(take_inventory(spark, root, digests=False))
 
 
@@ -52,10 +54,12 @@ def test_no_name_hides_a_file_and_a_byte_order_mark_counts(spark, tmp_path):
     paths = sorted((f"/{name}",) for name in ODD_NAMES)
     assert tuples(compact_files(spark, root, f"{tmp_path}/out", 2).read(), "path") == paths
     assert tuples(take_inventory(spark, root), "path") == paths[2:]
-    assert tuples(read_records(spark, root, "/{*,*/*}")) == [(path, "\ufeffabc") for (path,) in paths]
+    for whole_file_bytes in (100, 1):
+        records = read_records(spark, root, "/{*,*/*}", whole_file_bytes=whole_file_bytes)
+        assert tuples(records) == [(path, "\ufeffabc") for (path,) in paths]
 
 
-def test_a_wide_tree_is_listed_in_several_passes(spark, tmp_path):
+def test_a_wide_tree_is_listed_whole(spark, tmp_path):
     root = lay_out(tmp_path, {f"{number}/deep/er/file": b"x" for number in range(150)})
     assert take_inventory(spark, root, digests=False).count() == 150
 
@@ -66,14 +70,45 @@ def test_no_border_of_a_split_or_chunk_changes_the_records(spark, tmp_path, deli
     packers = {"plain": bytes, "gz": gzip.compress, "bz2": bz2.compress, "deflate": zlib.compress}
     root = lay_out(tmp_path, {f"f.{suffix}": pack(text.encode()) for suffix, pack in packers.items()})
     records = text.split(delimiter) if delimiter else re.split("\r\n|\r|\n", text)[:-1]
-    with mock.patch.object(text_records, "CHUNK_BYTES", 5):
-        found = tuples(read_records(spark, root, "/*", delimiter, split_bytes=13))
-    assert found == sorted((f"/f.{suffix}", record) for suffix in packers for record in records)
-
-
-def test_text_that_spark_compressed_in_blocks_is_read_too(spark, tmp_path):
-    spark.range(2).selectExpr("string(id)").write.text(f"{tmp_path}/text", compression="lz4")
-    assert tuples(read_records(spark, str(tmp_path), "/text/part-*"), "record") == [("0",), ("1",)]
+    for whole_file_bytes in (1, 10_000):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "13"}):
+            found = tuples(read_records(spark, root, "/*", delimiter, whole_file_bytes))
+        assert found == sorted((f"/f.{suffix}", record) for suffix in packers for record in records)
+
+
+@pytest.mark.parametrize("codec", ["lz4", "snappy"])
+def test_text_compressed_in_blocks_is_read_under_any_name(spark, tmp_path, codec):
+    spark.range(2, numPartitions=1).selectExpr("string(id)").write.text(f"{tmp_path}/text", compression=codec)
+    names, (written,) = [f"{stem}.log.{codec}" for stem in (".z", "_y", "x")], tmp_path.glob("text/part-*")
+    root = lay_out(tmp_path / "in", dict.fromkeys(names, written.read_bytes()))
+    assert tuples(read_records(spark, root, "/*")) == [(f"/{name}", record) for name in names for record in "01"]
+
+
+def test_pieces_hold_the_unaltered_bytes_of_files_that_span_many_splits(spark, tmp_path):
+    noise = bytes(random.Random(2).choices(b"\n\n\r\xff\xef\x00ab", k=900))
+    contents = [noise, noise + b"\n", b"\xef\xbb\xbf" + noise, b"x" * 300, b"\n" * 200, b"short", b""]
+    files = {f"f{n}": content for n, content in enumerate(contents)} | {"_f": noise, "f.gz": gzip.compress(noise)}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "101"}):
+        pieces = FileTree(spark, lay_out(tmp_path, files)).read_pieces(F.lit(True), piece_bytes=32)
+        found = tuples(pieces, "path", "byte_offset", "content")
+    rebuilt = dict.fromkeys([path[1:] for path, *_ in found], b"")
+    for path, offset, content in found:
+        assert offset == len(rebuilt[path[1:]]) and len(content) <= 32
+        rebuilt[path[1:]] += content
+    assert rebuilt == files
+
+
+def test_file_jobs_run_on_a_file_system_that_only_spark_reaches(spark, tmp_path, mounted):
+    files = {"metrics/a": b"1\n2", "metrics/_b": b"3", "metrics/c:d": b"4", "metrics/e": b""}
+    lay_out(tmp_path / "in", files)
+    root, filled = f"{mounted}/in", [("/metrics/_b",), ("/metrics/a",), ("/metrics/c:d",)]
+    assert tuples(take_inventory(spark, root), "path") == filled[1:]
+    assert tuples(compact_files(spark, root, f"{mounted}/merged", 2).read(), "path") == filled
+    posts = load_envelope_files(spark, root, f"{mounted}/out").read()
+    assert tuples(posts, "body") == [("",), ("1\n2",), ("3",), ("4",)]
+    records = read_records(spark, root, "/metrics/*", whole_file_bytes=2)
+    assert tuples(records, "record") == [("1",), ("2",), ("3",), ("4",)]
+    assert "FileScan text" in executed_plan(records) and "Arrow" not in executed_plan(records)
 
 
 def test_every_envelope_file_becomes_one_post_once(spark, tmp_path):

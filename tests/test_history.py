@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.jobs.history import load_history, trim_history
 from fleetgauge.operators.applications import ApplicationSearch, count_by_state_and_type, visible_applications
 from fleetgauge.operators.history import attempt_details, merge_lifecycle
+from fleetgauge.operators.liveness import lost_containers
 from fleetgauge.operators.nodes import screen_senders
 from fleetgauge.operators.processes import MIB, memory_breaches, process_activity, tree_memory
 from fleetgauge.operators.queues import dominant_shares, resource_timeline, user_overview
@@ -172,3 +173,21 @@ def test_a_process_is_followed_across_blocks_of_snapshots(spark):
     samples = [sample(4094, 1), sample(4094, 2), sample(4096, 1), sample(90_000, 1), sample(90_000, 2)]
     activity = process_activity(frame(spark, "process_samples", samples)).where("cpu_pct > 0")
     assert tuples(activity, "snapshot", "pid", "cpu_pct") == [(4096, 1, 50), (90_000, 1, 50)]
+
+
+def test_a_container_is_lost_to_the_first_silence_while_it_runs(spark):
+    silences = spark.createDataFrame([("n", 10), ("n", 50), ("t", 50), ("u", 20)], "member_id string, deadline_ms long")
+    owners = spark.createDataFrame([("done", "ann", 50)], "application_id string, user_name string, finish_ms long")
+    runs = [
+        ("at_its_start", "n", None, None, 10, 11),
+        ("at_its_end", "n", None, None, 5, 10),
+        ("never_started", "n", "t", None, 0, None),
+        ("tie", "n", "t", None, 11, None),
+        ("master_first", "n", "u", "done", 11, 60),
+        ("ended_with_its_application", "n", "t", "done", 11, None),
+    ]
+    names = "container_id string, node_id string, attempt_id string, application_id string"
+    containers = spark.createDataFrame(runs, f"{names}, start_ms long, finish_ms long").selectExpr("*", "1 memory_mb")
+    lost = lost_containers(containers, owners, silences)
+    expected = [("at_its_start", "node", 10, None), ("master_first", "attempt", 20, "ann"), ("tie", "node", 50, None)]
+    assert tuples(lost, "container_id", "cause", "deadline_ms", "user_name") == expected

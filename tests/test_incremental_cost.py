@@ -18,6 +18,7 @@ from fleetgauge.sources.key_access import locate, read_at
 from fleetgauge.streaming.batching import stream_batches
 from fleetgauge.streaming.entities import stream_entities
 from fleetgauge.streaming.latency import stream_call_statistics
+from fleetgauge.streaming.liveness import stream_expiries
 from fleetgauge.streaming.metrics import stream_points
 from fleetgauge.streaming.records import stream_latest_values
 from tests.support import deliver, frame, tuples
@@ -73,6 +74,18 @@ def test_one_call_in_a_full_hour(spark, tmp_path):
     assert cost.written == 2 and 0 < cost.read < STORED / 10
 
 
+def test_one_heartbeat_touches_only_the_heard_and_the_due_among_many_members(spark, tmp_path):
+    def beat(seq, ts_ms, number, op):
+        return {"seq": seq, "ts_ms": ts_ms, "member_id": f"m{number:05d}", "op": op}
+
+    fleet = [beat(n, 0 if n == 0 else 1000, n, "register") for n in range(STORED)]
+    stream_expiries(spark, deliver(tmp_path / "inbox", "heartbeats", fleet), f"{tmp_path}/out")
+    inbox = deliver(tmp_path / "inbox", "heartbeats", [beat(STORED, 300_001, 777, "ping")])
+    with measured(spark, tmp_path / "out") as cost:
+        assert tuples(stream_expiries(spark, inbox, f"{tmp_path}/out").read(), "member_id") == [("m00000",)]
+    assert cost.written == 2 and 0 < cost.read < STORED / 10
+
+
 def test_one_point_in_a_full_hour(spark, tmp_path):
     points = MetricStore(spark, f"{tmp_path}/out").points
     hour = spark.range(STORED, numPartitions=1).select((F.col("id") * 7919 % 3_600_000).alias("ts_ms"))

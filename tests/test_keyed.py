@@ -1,12 +1,15 @@
 """Key ranges, nearest keys and membership filters."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.bloom import BloomFilters, guarded_join
+from fleetgauge.operators.bloom import BloomFilters
 from fleetgauge.operators.counting_filter import CountingFilter
 from fleetgauge.operators.keyed import closest_join, scan_key_range
 from fleetgauge.session import session_settings
+from fleetgauge.sources.guarded_datasets import GuardedDataset
 from fleetgauge.sources.sorted_files import write_sorted
 from fleetgauge.sources.stored_filters import save_bloom_filters, save_counting_filter
 from tests.support import executed_plan, tuples
@@ -52,23 +55,37 @@ def test_a_stored_counting_filter_takes_deletes_even_beyond_its_cap(spark, tmp_p
     assert tuples(updated.estimate(adds.select("key"), "key")) == [("a", 2), ("b", 0), ("c", 15)]
 
 
+@pytest.fixture(scope="module")
+def even_numbers(spark, tmp_path_factory):
+    folder = f"{tmp_path_factory.mktemp('guarded')}/it's new"
+    GuardedDataset.write(spark.range(0, 2000, 2).withColumn("half", F.col("id") / 2), "id", folder)
+    return GuardedDataset.open(spark, folder)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("max_blocks", [1, 1000])
-def test_a_small_guard_is_broadcast_and_a_large_one_is_joined(spark, tmp_path, max_blocks):
-    dataset = spark.range(0, 2000, 2).withColumn("name", F.lit("f"))
-    filters = save_bloom_filters(BloomFilters.build(dataset, "name", "id"), f"{tmp_path}/filter")
+def test_the_probes_are_shuffled_once_and_the_dataset_and_its_filter_never(spark, even_numbers, max_blocks, how):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = guarded_join(spark.range(1000, 5000), dataset, "id", filters, "f", max_blocks)
+        joined = even_numbers.join(spark.range(1000, 5000), how, max_blocks)
         plan = executed_plan(joined)
-    assert tuples(joined, "id") == list(zip(range(1000, 2000, 2)))
-    assert plan.count("Exchange hashpartitioning") == (2 if max_blocks > 1 else 4)
+    found = [(n, n / 2 if n < 2000 and n % 2 == 0 else None) for n in range(1000, 5000)]
+    assert tuples(joined) == [row for row in found if how == "left" or row[1]]
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Bucketed: true") >= 1 + (max_blocks == 1)
     assert ("BroadcastExchange" in plan) == (max_blocks > 1)
 
 
 @pytest.mark.parametrize("max_blocks", [1, 1000])
-def test_the_guard_screens_the_probes_whatever_its_size(spark, tmp_path, max_blocks):
-    # The filter lacks half of the dataset's keys, so the result shows whether it was asked.
-    dataset, probes = spark.range(2000).withColumn("name", F.lit("f")), spark.range(2000)
-    filters = save_bloom_filters(BloomFilters.build(dataset.where("id < 1000"), "name", "id"), f"{tmp_path}/filter")
-    passed = tuples(filters.probe(probes, "id", "f").where("maybe_member"), "id")
-    assert 1000 <= len(passed) < 1050
-    assert tuples(guarded_join(probes, dataset, "id", filters, "f", max_blocks), "id") == passed
+def test_the_guard_screens_the_probes_whatever_its_size(spark, even_numbers, max_blocks):
+    # Without one word of each block, the filter lacks about half of the keys. So the result shows that it was asked.
+    damaged = replace(even_numbers, blocks=even_numbers.blocks.withColumn("word_0", F.lit(0).cast("bigint")))
+    assert 400 < damaged.join(spark.range(2000), max_broadcast_blocks=max_blocks).count() < 600
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_and_null_keys_on_either_side_of_a_guarded_join_change_no_row(spark, tmp_path, how):
+    rows = spark.range(300).selectExpr("CASE WHEN id < 100 THEN 7 WHEN id < 290 THEN id END AS key", "id AS row")
+    probes = spark.range(600).selectExpr("int(CASE WHEN id < 200 THEN 150 WHEN id < 590 THEN id - 200 END) key", "id")
+    stored = GuardedDataset.write(rows, "key", f"{tmp_path}/stored", max_rows_in_task=50)
+    assert stored.crowded.count() == 100
+    expected = tuples(probes.join(rows, "key", how), "id", "row")
+    assert tuples(stored.join(probes, how, max_rows_in_task=50), "id", "row") == expected

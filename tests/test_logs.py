@@ -1,12 +1,25 @@
 """The jobs that load, bundle and sweep logs."""
 
+import random
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetgauge.jobs.logs import bundle_logs, load_log_events, sweep_logs
+from fleetgauge.functions.pieces import cut_pieces
+from fleetgauge.jobs.log_service import print_logs, run_log_service
+from fleetgauge.jobs.logs import bundle_logs, load_log_events, load_log_tree, sweep_logs
 from fleetgauge.operators.container_logs import fetch_logs, select_bundles
+from fleetgauge.operators.log_dumps import dump_logs
+from fleetgauge.operators.log_parsing import audit_entries, log_events
+from fleetgauge.operators.log_segments import parse_pieces
 from fleetgauge.queries import NOW_MS
+from fleetgauge.session import session_settings
 from fleetgauge.sources.inputs import load_table
-from tests.support import dying_before_commit, read_rows, tuples, write_tables
+from tests import brute_force
+from tests.support import dying_before_commit, executed_plan, read_rows, tuples, write_tables
+from tests.test_files import lay_out
 
 
 def log(container, content=b"0123456789", node="w:1"):
@@ -44,3 +57,66 @@ def test_a_sweep_drops_whole_folders_from_the_listing_once(spark, awkward_dir, t
     left = [(file["path"],) for file in read_rows(awkward_dir, "log_files") if not f"{file['path']}/".startswith(gone)]
     assert expired and tuples(load_table(spark, f"{tmp_path}/once", "log_files"), "path") == sorted(left)
     assert sweep_logs(spark, f"{tmp_path}/once", f"{tmp_path}/twice", NOW_MS).read().where("expired").isEmpty()
+
+
+def tangled_log(seed, n_lines):
+    """A made-up log of events, stack lines, JSON, blank lines and broken bytes, with all kinds of line ends."""
+    chance, head = random.Random(seed), b"2024-01-01 00:00:00,000 INFO a.B: "
+    lines = [head + "é😀".encode(), head + b"USER=u\tOPERATION=o\tTARGET=t\tRESULT=SUCCESS", b'{"time":1,"level":"X"}']
+    lines += [b"\tat here", b"\tat there " * 12, b"", b"", b"\xf0\x9f", b"\xff x"]
+    ended = [line + chance.choice([b"\n", b"\r\n", b"\r"]) for line in chance.choices(lines, k=n_lines)]
+    return b"cut\n\nshort\r" + b"".join(ended) + chance.choice([b"", b"no end", head])
+
+
+@pytest.mark.parametrize("parse", [log_events, audit_entries])
+def test_pieces_of_any_size_give_the_events_and_rejects_of_the_whole_log(spark, many_partitions, parse):
+    kinds, sizes = ["daemon", "syslog", "daemon", "daemon_json"], [1, 2, 3, 7, 64, 1000, 100_000]
+    rows = [(f"/{size}/{n}", size, kind, tangled_log(n, 60)) for size in sizes for n, kind in enumerate(kinds)]
+    files = spark.createDataFrame(rows, "path string, size int, log_type string, content binary").coalesce(1)
+    uncut = files.withColumn("byte_offset", F.lit(0))
+    pieces = reduce(DataFrame.union, [cut_pieces(uncut.where(f"size = {size}"), size) for size in sizes])
+    whole = parse(files)
+    columns = ["path", "line_no", *whole.drop("path", "line_no").columns]
+    assert tuples(parse_pieces(pieces, parse), *columns) == tuples(whole, *columns)
+
+
+def test_a_long_log_is_parsed_by_several_tasks_from_a_table_or_a_file(spark, tmp_path, mounted, many_partitions):
+    def with_task(segments):
+        return log_events(segments).withColumn("task", F.spark_partition_id())
+
+    files = {"n/long.log": tangled_log(1, 3000), "n/short.log": tangled_log(2, 9)}
+    listing = [dict(path=f"/{path}", log_type="daemon", length=len(text), content=text) for path, text in files.items()]
+    data = write_tables(tmp_path / "in", log_files=listing)
+    lay_out(tmp_path / "tree", files)
+    expected = [tuples(table.read()) for table in load_log_events(spark, data, f"{tmp_path}/whole")]
+    assert [tuples(table.read()) for table in load_log_events(spark, data, f"{tmp_path}/cut", 5000)] == expected
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        loaded = load_log_tree(spark, f"{mounted}/tree", f"{mounted}/out", "/*/*.log", piece_bytes=5000)
+    assert [tuples(table.read()) for table in loaded] == expected
+
+    pieces = cut_pieces(load_table(spark, data, "log_files").withColumn("byte_offset", F.lit(0)), 5000)
+    assert parse_pieces(pieces.where("length > 5000"), with_task).select("task").distinct().count() > 2
+
+
+def test_the_log_service_dumps_files_of_any_length_and_survives_stops(spark, tmp_path, mounted, capfdbinary):
+    logs = [log("c_2", tangled_log(3, 400)), log("c_😀", b""), log("c_1", node="w:10"), log("c_1"), log("c_9", None)]
+    logs += [log("c_1") | {"path": "/w:1/app/c_1/_err", "log_type": "_err"}, log("c_1") | {"path": "/w/other/c_1/out"}]
+    logs = [{"is_dir": False, **file} for file in logs]
+    lay_out(tmp_path / "tree", {file["path"][1:]: file["content"] for file in logs if file["content"] is not None})
+    data = write_tables(tmp_path / "in", log_files=[file | {"content": None} for file in logs])
+    with dying_before_commit("log_dumps"):
+        run_log_service(spark, data, f"{mounted}/tree", f"{mounted}/out")
+    archive = run_log_service(spark, data, f"{mounted}/tree", f"{mounted}/out", piece_bytes=1000)
+
+    expected = brute_force.log_dumps(logs)
+    assert {(row.owner, row.application): row.content for row in archive.dumps.read().collect()} == expected
+    assert tuples(archive.unreadable.read(), "container_id") == [("c_9",)]
+    assert archive.bundles.read().agg(F.max(F.length("content"))).first() == (1000,)
+    pieces = tuples(dump_logs(archive.bundles.read().where("application = 'app'"), 77), "byte_offset", "content")
+    assert pieces == [(at, expected["ann", "app"][at : at + 77]) for at in range(0, len(expected["ann", "app"]), 77)]
+
+    assert "EqualTo(application,other)" in executed_plan(archive.dump("other"))
+    capfdbinary.readouterr()
+    print_logs(spark, f"{mounted}/out", "app", "c_😀")
+    heading = "\n\nContainer: c_😀 on w_1\n" + "=" * 24
+    assert capfdbinary.readouterr().out.decode() == f"{heading}\nLogType: out\nLogLength: 0\nLog Contents:\n\n"

@@ -7,6 +7,9 @@ from fleetgauge.jobs.exports import emit_host_envelopes
 from fleetgauge.jobs.logs import load_application_summaries, load_audit_log, trace_log_lineage
 from fleetgauge.jobs.series import admit_senders
 from fleetgauge.operators.log_parsing import SUMMARY_KEYS
+from fleetgauge.operators.samples import explode_points
+from fleetgauge.sources.envelope_files import read_envelopes, write_envelopes
+from fleetgauge.sources.metric_json import parse_envelopes
 from fleetgauge.sources.table import Table
 from tests.support import batch, tuples, write_tables
 from tests.test_entities import put
@@ -44,6 +47,29 @@ def test_each_host_gets_one_envelope_and_unusable_readings_a_reason(spark, tmp_p
     assert unusable.where("metric_name = 'load_one' AND reason IS NOT NULL").count() == 3
 
 
+def test_a_hot_host_is_encoded_and_written_by_many_tasks_as_one_json_value(spark, tmp_path, many_partitions):
+    points = spark.range(3000).selectExpr(
+        """concat('m{"', id % 2, '}') AS metric_name""",
+        "if(id < 1000, 'hot', concat('h', id div 50)) AS hostname",
+        "'a' AS app_id",
+        "string(NULL) AS instance_id",
+        "id * 10 - 50 AS ts_ms",
+        "id / 8 AS value",
+    )
+    write_envelopes(points, ["hostname"], f"{tmp_path}/out", span_ms=200, file_bytes=2000)
+    files = [file.read_text() for file in sorted(tmp_path.glob("out/part-*"))]
+    assert sum('"hot"' in text or not text.startswith("\n") for text in files) > 1
+    assert max(len(fragment) for text in files for fragment in text.split("\t")) < 300
+
+    envelopes = [json.loads(line)["metrics"] for line in "".join(files).split("\n")[1:]]
+    assert [len({element["hostname"] for element in elements}) for elements in envelopes] == [1] * 41
+    elements = [element for elements in envelopes for element in elements]
+    assert len(elements) == 82 and all(each["starttime"] == min(map(int, each["metrics"])) for each in elements)
+    sent = [(e["metricname"], e["hostname"], "a", None, int(t), v) for e in elements for t, v in e["metrics"].items()]
+    read_back = explode_points(parse_envelopes(read_envelopes(spark, f"{tmp_path}/out")))
+    assert sorted(sent) == tuples(points) == tuples(read_back, *points.columns)
+
+
 def test_audit_and_summary_rejects_say_why(spark, tmp_path):
     head = "2024-01-01 00:00:00,000 INFO a.B: "
     summary = ",".join(f"{key}=x" for key in SUMMARY_KEYS.values())

@@ -1,20 +1,30 @@
 """Streams hold back, forget and recover as they should."""
 
 import json
+import random
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 from queue import Queue
+from statistics import fmean, stdev
+
+import pytest
 
 from fleetgauge.functions.times import HOUR_MS
 from fleetgauge.operators.records import Route
 from fleetgauge.sources.metric_json import parse_envelopes
+from fleetgauge.sources.table import Table
 from fleetgauge.streaming.batching import stream_batches
 from fleetgauge.streaming.entities import stream_entities
-from fleetgauge.streaming.latency import stream_call_statistics
+from fleetgauge.streaming.envelopes import received_files
+from fleetgauge.streaming.latency import expire_calls, roll_up_call_statistics, stream_call_statistics
 from fleetgauge.streaming.liveness import stream_expiries
 from fleetgauge.streaming.metrics import stream_cluster_hours, stream_host_hours, stream_points
 from fleetgauge.streaming.records import route_table, stream_latest_values, stream_routes
 from fleetgauge.streaming.runner import read_open_state
-from tests.support import batch, deliver, dying_before_commit, tuples
+from fleetgauge.streaming.telemetry import run_telemetry
+from tests import brute_force
+from tests.support import assert_within_rank_errors, batch, deliver, dying_before_commit, tuples
+from tests.test_files import lay_out
 
 
 def record(seq, ts_ms, value, context="jvm"):
@@ -81,11 +91,65 @@ def test_a_silent_member_is_reported_by_the_clock_of_the_others(spark, tmp_path)
 
     assert hear((1, 0, "a", "register"), (2, 7, "a", "ping")) == []
     assert hear((2, 7, "a", "ping"), (3, 7, "a", "ping"), (4, 300_007, "b", "ping")) == []
-    with dying_before_commit("live_members"):
+    with dying_before_commit("timers"):
         hear((5, 300_008, "b", "ping"))
     assert hear((6, 300_009, "a", "ping")) == [("a", 7, 300_007, 2)]
 
 
+def test_timers_give_the_same_expiries_however_a_flood_is_cut(spark, tmp_path):
+    chance, ops = random.Random(3), ["ping"] * 4 + ["register"] * 2 + ["unregister"]
+    beats = [(chance.randrange(40) * 50_000, f"m{chance.randrange(40)}", chance.choice(ops)) for _ in range(400)]
+    beats += [(0, "flood", "register"), *[(n * 3 + 1, "flood", "ping") for n in range(51_000)]]
+    rows = [dict(zip(("seq", "ts_ms", "member_id", "op"), (seq, *beat))) for seq, beat in enumerate(sorted(beats))]
+    for first, end in pairwise([0, 51_050, 51_090, 51_130, 51_300, len(rows)]):
+        reports = stream_expiries(spark, deliver(tmp_path / "inbox", "heartbeats", rows[first:end]), f"{tmp_path}/out")
+    assert tuples(reports.read()) == sorted(brute_force.heartbeat_expiry_stream(lambda _: rows))
+
+
+def envelope(samples, name="m", **labels):
+    return json.dumps({"metrics": [{"metricname": name, **labels, "metrics": samples}]})
+
+
+def test_envelope_files_that_arrive_across_a_restart_give_each_point_once(spark, tmp_path, mounted):
+    def arrive(**bodies):
+        lay_out(tmp_path / "inbox", {name: body.encode() for name, body in bodies.items()})
+
+    # The cut body is made up for the test.
+    arrive(a=envelope({"1": 1, "2": "n/a"}).replace(" ", "\n"), b='{"metrics": [', _unfinished=envelope({"9": 9}))
+    with dying_before_commit("received_files"):
+        stream_points(spark, f"{mounted}/inbox", f"{tmp_path}/out", source="files")
+    arrive(c=envelope({"1": 5, "3": 3}))
+    store = stream_points(spark, f"{mounted}/inbox", f"{tmp_path}/out", source="files")
+    assert tuples(store.points.read(), "ts_ms", "value") == [(1, 1), (3, 3)]
+    assert tuples(store.rejects.read(), "post_id", "reason") == [(1, "bad_sample_value"), (2, "bad_body")]
+    files = tuples(received_files(spark, f"{tmp_path}/out").read(), "first_post_id", "path")
+    assert files == [(number, f"{mounted}/inbox/{name}") for number, name in enumerate("abc", 1)]
+
+
+def test_the_live_path_holds_back_the_open_minute_and_survives_a_stop_at_each_end(spark, tmp_path, mounted):
+    def send(*records, flush=False):
+        deliver(tmp_path / "records", "source_records", records)
+        return run_telemetry(spark, f"{mounted}/hosts", f"{mounted}/records", f"{mounted}/out", flush)
+
+    deliver(tmp_path / "hosts", "host_samples", [])
+    with dying_before_commit("held_samples"):
+        send(record(1, 0, 10), record(2, 1, 20), record(3, 2, float("nan")), record(4, 60_000, 7))
+    with dying_before_commit("cluster_slices"):
+        send()
+    # The cut line is made up for the test.
+    lines = [envelope({"5": 5}, "jvm.r.m", hostname="other", appid="A"), "", "{"]
+    lay_out(tmp_path / "out/senders/envelopes", {"stranger.json": "\n".join(lines).encode()})
+    store = send()
+    assert tuples(store.slices.read(), "slice_ms", "metric_sum", "hosts_count") == [(0, 20, 2)]
+
+    send(record(5, 0, 40), record(6, 60_001, 9), flush=True)
+    assert tuples(store.slices.read(), "slice_ms", "metric_sum", "hosts_count") == [(0, 35, 2), (60_000, 8, 1)]
+    assert tuples(store.raw.read(), "points.value") == [([10, 20],), ([40],), ([5],), ([7, 9],)]
+    assert tuples(store.rejects.read(), "reason") == [("bad_body",)]
+    unusable = Table(spark, f"{mounted}/out/senders/unusable_readings").read()
+    assert tuples(unusable, "seq", "reason") == [(3, "not_finite")]
+
+
 def test_open_buffers_survive_a_restart_and_envelopes_parse(spark, tmp_path):
     out = f"{tmp_path}/out"
     inbox = deliver(tmp_path / "inbox", "source_records", [record(1, 1000, 1), record(2, 59_999, 2)])
@@ -137,13 +201,30 @@ def test_a_late_record_does_not_replace_a_newer_value(spark, tmp_path):
 
 def test_late_and_repeated_calls_count_once(spark, tmp_path):
     inbox = deliver(tmp_path / "inbox", "metric_updates", [call(1, 0), call(2, 90 * HOUR_MS)])
-    with dying_before_commit("call_statistics"):
-        stream_call_statistics(spark, inbox, f"{tmp_path}/out")
+    for table in ("call_statistics", "calls"):
+        with dying_before_commit(table):
+            stream_call_statistics(spark, inbox, f"{tmp_path}/out")
     deliver(tmp_path / "inbox", "metric_updates", [call(1, 0), call(3, 1)])
     statistics = stream_call_statistics(spark, inbox, f"{tmp_path}/out").read()
     assert tuples(statistics, "period_ms", "n_samples", "mean_value") == [(0, 2, 2), (90 * HOUR_MS, 1, 2)]
 
 
+def test_merged_summaries_keep_exact_moments_and_their_rank_errors(spark, tmp_path):
+    chance, out = random.Random(5), f"{tmp_path}/out"
+    calls = [call(n, n % 2 * 60_000) | {"value": 10**12 + int(chance.lognormvariate(9, 2))} for n in range(150_000)]
+    for first in range(0, len(calls), 50_000):
+        inbox = deliver(tmp_path / "inbox", "metric_updates", calls[first : first + 60_000])
+        minutes = stream_call_statistics(spark, inbox, out).read().orderBy("period_ms").collect()
+    expire_calls(spark, out, now_ms=100 * HOUR_MS)
+    (hour,) = roll_up_call_statistics(spark, out, out).read().collect()
+    for row, own in zip([*minutes, hour], [calls[::2], calls[1::2], calls], strict=True):
+        values = sorted(each["value"] for each in own)
+        assert (row.n_samples, row.min_value, row.max_value) == (len(values), values[0], values[-1])
+        assert (row.mean_value, row.stddev_value) == pytest.approx((fmean(values), stdev(values)), rel=1e-7)
+        assert_within_rank_errors(row, values)
+        assert len(row.sketch) < 8 * 50_000
+
+
 def test_a_rejected_put_stays_rejected_when_its_batch_is_replayed(spark, tmp_path):
     entity = {"inserted_ms": 0, "entity_type": "JOB", "entity_id": "j"}
     puts = [entity | {"seq": 1, "other_info": [("lost", "1")]}, entity | {"seq": 2, "events": [(5, "E", None)]}]
