@@ -7,12 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from fleetgauge.llm.corpus import Carried
 
 SLICE_BYTES = 4 << 20
+_BYTES_AT_ONCE = 1 << 20
+_ELEMENTS_AT_ONCE = 1 << 17
 
 
 def bounded_slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -49,3 +51,38 @@ def with_fields(rows: DataFrame, source: Column, prepare: Callable[[], Callable]
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of the given ranges, one range after the other."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def map_rows(rows: DataFrame, function: Callable, fields: str, longest: str) -> DataFrame:
+    """Stream each partition through a function of rows, with only a few of them as Python objects at a time.
+
+    The larger the rows, the fewer. A result is measured by its ``longest`` field.
+    """
+    names, schema = rows.columns, to_arrow_schema(StructType.fromDDL(fields))
+
+    def inputs(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            step = max(1, len(batch) * _BYTES_AT_ONCE // max(1, batch.nbytes))
+            for start in range(0, len(batch), step):
+                columns = map(_python_values, batch.slice(start, step).columns)
+                yield from (dict(zip(names, values)) for values in zip(*columns))
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done, size = [], 0
+        for result in function(inputs(batches)):
+            done.append(result)
+            size += len(result[longest])
+            if size >= _ELEMENTS_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(done, schema)
+                done, size = [], 0
+        if done:
+            yield pa.RecordBatch.from_pylist(done, schema)
+
+    return rows.mapInArrow(apply, fields)
+
+
+def _python_values(column: pa.Array) -> list:
+    """Lists of numbers or flags become numpy arrays, which spares a Python object per token."""
+    if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
+        return np.split(column.flatten().to_numpy(zero_copy_only=False), np.cumsum(column.value_lengths())[:-1])
+    return column.to_pylist()

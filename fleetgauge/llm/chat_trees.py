@@ -1,304 +1,176 @@
 """Chat formatting as prefix trees: conversations that begin with the same turns share those turns' tokens.
 
-Spark sorts the conversations by their sequence of turns. That is the depth-first order of the whole forest, so a
-task only walks its range with the current branch in hand. A prompt that opens a third of all conversations is
-spread over many ranges and trees, each of which holds it once. A conversation that is too large for one row is cut
-into parts, which are formatted side by side and merged with the parts that have the same turns before them.
+Turns are tokenized where they lie. Spark then plans the forest on their digests (see ``chat_nodes``), and only the
+tokens of distinct nodes travel to the task that lays out their tree.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import groupby, takewhile
+from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from fleetgauge.llm.batches import map_rows, with_fields
 from fleetgauge.llm.bpe_transducer import PACKED, Decoder, Encoder
 from fleetgauge.llm.bpe_vocabulary import Vocabulary
+from fleetgauge.llm.chat_nodes import TREE, TURN_ORDER, plan_forest
 from fleetgauge.llm.chat_template import TURN_END, TURN_START, escape, parse_turns, role_line, unescape
 from fleetgauge.llm.corpus import stage, whole_text
-from fleetgauge.plans.hot_keys import by_group_size
+from fleetgauge.plans.hot_keys import MAX_ROWS_IN_TASK, oversized_keys
 from fleetgauge.plans.joins import join_on
-from fleetgauge.plans.running import Total, running
 
 TREES = """
-    token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
-    nodes array<struct<parent: int, start: int, end: int, ancestors: array<struct<start: int, end: int>>>>,
-    members array<struct<conv_id: long, leaf: int>>
+    root_id binary, tree_no long, token_ids array<int>, position_ids array<long>, loss_mask array<boolean>,
+    nodes array<struct<
+        node_id: binary, parent_id: binary, parent: int, start: int, end: int,
+        ancestors: array<struct<start: int, end: int>>, n_conversations: long, n_ending: long>>
 """
-CONVERSATIONS = """
-    conv_id long, formatted string, turns array<struct<role: string, text: string>>, loss_texts array<string>,
-    n_tokens long, position_offset long
+BRANCHES = """
+    leaf_id binary, formatted string, turns array<struct<role: string, text: string>>, loss_texts array<string>,
+    n_tokens long, position_offset long, goes_on boolean
 """
-MAX_BYTES = 1 << 20
-_PLACED_TREES = f"{TREES}, position_offset long, is_part boolean"
-_FRAME_BYTES = len(f"{TURN_START}\n{TURN_END}\n")
-_BYTES_AT_ONCE = 1 << 20
-_ELEMENTS_AT_ONCE = 1 << 17
-_ROLES_REMEMBERED = 16
+MAX_TOKENS = 16_384
 
-Turn = tuple[str, str]
-# The token ids of a turn and its loss mask.
-Tokens = tuple[np.ndarray, np.ndarray]
+
+class Forest(NamedTuple):
+    """The ``trees``, and one row of ``members`` for each conversation and tree that holds some of it.
+
+    A member names the conversation's last node there, ``leaf_id``, and whether that ``is_last`` of all its turns.
+    """
+
+    trees: DataFrame
+    members: DataFrame
 
 
 def build_prefix_trees(
     turns: DataFrame,
     vocabulary: Vocabulary,
-    max_tokens: int = 16_384,
-    max_members: int = 4096,
+    max_tokens: int = MAX_TOKENS,
     trained_role: str = "assistant",
-    max_bytes: int = MAX_BYTES,
-) -> DataFrame:
+    max_turns_in_task: int = MAX_ROWS_IN_TASK,
+) -> Forest:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training sequences, one row per tree.
 
-    ``token_ids`` holds every turn of the tree once, depth first. ``position_ids`` count along each branch, as if
-    its conversation stood alone, and ``loss_mask`` marks the texts of the trained role. ``nodes`` are the turns: a
-    token attends to its node's ``ancestors``, which are half-open intervals of tokens, and to its own node up to
-    itself. ``members`` names the last node of each conversation.
+    Every distinct beginning of a conversation is one of the ``nodes``, exactly once in the whole forest. ``token_ids``
+    holds a tree's nodes depth first. ``position_ids`` count along each branch, as if its conversation stood alone, and
+    ``loss_mask`` marks the texts of the trained role. A token attends to its node's ``ancestors``, which are half-open
+    intervals of tokens, and to its own node up to itself. ``n_conversations`` can weigh the loss of a shared node.
 
-    A tree is closed at ``max_tokens`` or ``max_members`` and the next repeats the shared turns; neither cuts a
-    conversation. But shared turns that alone reach ``max_tokens`` are not repeated at a fork: the conversation goes
-    on in another tree. One of over ``max_bytes`` is cut between turns too, and merged with others of that size.
-    Trees that hold such parts are marked ``is_part``, and each names the conversation among its members. The earlier
-    parts hold ``position_offset`` of its tokens, which all count as ancestors: add that number to the position ids.
-    It is 0 for every other tree. Like a document, one turn must fit in memory.
+    ``max_tokens`` only decides where rows end: a tree takes no further node once it has so many tokens, and a branch
+    moves on to another tree at each multiple of that depth. A node whose parent is in such an earlier tree has no
+    ``parent`` index. It attends to the branch that ends at its ``parent_id`` too, and its positions go on from there.
+    The result does not depend on the partitioning. Like a document, one turn must fit in memory.
 
     A null role or text is empty, and rows without ``conv_id`` are one conversation. Rows go by turn, nulls first,
     then by role and text; a repeated row is a repeated turn. Other columns are ignored.
     """
-    tokenizer = partial(_TurnTokenizer, vocabulary.with_specials(TURN_START, TURN_END), trained_role)
-    role = F.coalesce("role", F.lit("")).alias("role")
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", role, whole_text().alias("text"))
-    grow = partial(_grow, max_tokens, max_members)
-    merged, chained = partial(_merged_trees, tokenizer, grow), partial(_chained_parts, tokenizer, grow, max_bytes)
-    return by_group_size(rows, ["conv_id"], max_bytes, merged, chained, _turn_bytes())
+    if max_tokens < 1:
+        raise ValueError(f"a tree needs room for at least one token, not {max_tokens}")
+    vocabulary = vocabulary.with_specials(TURN_START, TURN_END)
+    id_type = np.min_scalar_type(max(vocabulary.spellings)).newbyteorder("<")
+    tokenizer, said = partial(_TurnTokenizer, vocabulary, trained_role, id_type), F.array("role", "text")
+    tokenized = with_fields(_ordered(turns), said, tokenizer, "ids binary, n_tokens int, loss_start int, loss_end int")
+    # Staging fixes the row numbers, whatever tasks are run again.
+    labels = {"row_no": F.monotonically_increasing_id(), "digest": F.unhex(F.sha2("ids", 256)).substr(1, 16)}
+    tokens = stage(tokenized.drop("text").withColumns(labels))
 
+    outline = tokens.select("conv_id", *TURN_ORDER, "digest", "n_tokens")
+    nodes, members = plan_forest(outline, max_tokens, max_turns_in_task)
+    filled = tokens.select("row_no", "ids", "loss_start", "loss_end").join(nodes, "row_no")
 
-def read_back(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Rebuild each conversation from the tokens that its last token attends to, placed at their position ids.
+    def lay_out(rows: Iterator[dict]) -> Iterator[dict]:
+        for place, own in groupby(rows, itemgetter(*TREE)):
+            yield dict(zip(TREE, place)) | _tree_of(own, id_type)
 
-    Gives ``conv_id``, the ``formatted`` text, its ``turns``, the unescaped ``loss_texts`` under the mask, and
-    ``n_tokens``. A conversation that was cut has one row per part, which ``position_offset`` puts in order.
+    in_order = filled.repartition(*TREE).sortWithinPartitions(*TREE, "start")
+    return Forest(map_rows(in_order, lay_out, TREES, "token_ids"), members)
+
+
+def read_branches(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each node at which a conversation leaves its tree, decode the tokens there that its last token attends to.
+
+    Gives the node as ``leaf_id``, the ``formatted`` text, its ``turns``, the unescaped ``loss_texts`` under the mask,
+    ``n_tokens``, the ``position_offset`` of the first, and whether any conversation ``goes_on`` in another tree.
     """
     vocabulary = vocabulary.with_specials(TURN_START, TURN_END)
 
     def unfold(rows: Iterator[dict]) -> Iterator[dict]:
         decode = Decoder(vocabulary).decode
-        for tree in rows:
-            ids, positions, mask = (np.array(tree[name]) for name in ("token_ids", "position_ids", "loss_mask"))
-            for member in tree["members"]:
-                leaf = tree["nodes"][member["leaf"]]
+        for ids, positions, mask, nodes in map(dict.values, rows):
+            n_leaving = [node["n_conversations"] for node in nodes]
+            for child in (node for node in nodes if node["parent"] is not None):
+                n_leaving[child["parent"]] -= child["n_conversations"]
+            for leaf, leaving in filter(itemgetter(1), zip(nodes, n_leaving)):
                 seen = np.concatenate([np.arange(span["start"], span["end"]) for span in [*leaf["ancestors"], leaf]])
-                branch = np.zeros_like(seen)
-                branch[positions[seen]] = seen
+                offset, branch = positions[seen[0]], np.zeros_like(seen)
+                branch[positions[seen] - offset] = seen
                 trained = np.flatnonzero(np.diff(mask[branch], prepend=False, append=False)).reshape(-1, 2)
                 formatted = decode(ids[branch])
                 yield {
-                    "conv_id": member["conv_id"],
+                    "leaf_id": leaf["node_id"],
                     "formatted": formatted,
                     "turns": parse_turns(formatted),
                     "loss_texts": [unescape(decode(ids[branch[start:end]])) for start, end in trained],
                     "n_tokens": len(branch),
-                    "position_offset": tree["position_offset"],
+                    "position_offset": offset,
+                    "goes_on": leaving > leaf["n_ending"],
                 }
 
-    columns = [*StructType.fromDDL(TREES).names, "position_offset"]
-    return _map_rows(trees.select(columns), unfold, CONVERSATIONS, "formatted")
-
-
-def _turn_bytes() -> Column:
-    return F.octet_length("role").cast("long") + F.octet_length("text") + _FRAME_BYTES
+    return map_rows(trees.select("token_ids", "position_ids", "loss_mask", "nodes"), unfold, BRANCHES, "formatted")
 
 
-def _gathered(turns: DataFrame, *keys: str) -> DataFrame:
-    lists = turns.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    return lists.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])))
+def read_back(forest: Forest, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`read_branches` for each member. ``position_offset`` puts the parts of a ``conv_id`` in order."""
+    return join_on(forest.members, read_branches(forest.trees, vocabulary).drop("goes_on"), ["leaf_id"])
 
 
-def _depth_first(gathered: DataFrame, *within: str) -> DataFrame:
-    order = [*within, "path", "conv_id"]
-    return gathered.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
-
-
-def _grow(max_tokens: int, max_members: int, tokenize: Callable, rows: Iterator[dict]) -> Iterator[dict]:
-    """The trees of conversations in depth-first order. Each open tree goes on from a long branch of the one before."""
-    chain = [_Tree(0)]
-
-    def close(level: int) -> Iterator[dict]:
-        while len(chain) > level:
-            if (tree := chain.pop()).members:
-                yield tree.as_row()
-
-    for row in rows:
-        said, level = [(turn["role"], turn["text"]) for turn in row["turns"]], 0
-        while True:
-            tree = chain[level]
-            shared, is_full = tree.shared_turns(said), len(tree.members) >= max_members
-            n_shared = sum(len(ids) for ids, _ in tree.branch_tokens(shared))
-            if is_full or shared in (0, len(said)) or n_shared < max_tokens:
-                break
-            tree.add_part(row["conv_id"], shared)
-            said, level, offset = said[shared:], level + 1, tree.offset + n_shared
-            if level == len(chain) or chain[level].offset != offset:
-                yield from close(level)
-                chain.append(_Tree(offset))
-        yield from close(level + 1)
-        fresh = list(map(tokenize, said[shared:]))
-        too_long = fresh and tree.size + sum(len(ids) for ids, _ in fresh) > max_tokens
-        if tree.members and (not shared or too_long or is_full):
-            yield tree.as_row()
-            chain[level], fresh = _Tree(tree.offset), tree.branch_tokens(shared) + fresh
-        chain[level].add(row["conv_id"], said, fresh)
-    yield from close(0)
-
-
-def _merged_trees(tokenizer: Callable, grow: Callable, turns: DataFrame) -> DataFrame:
-    """The trees of conversations that each fit in a row."""
-    ordered = _depth_first(_gathered(turns, "conv_id"))
-    return _map_rows(ordered, lambda rows: grow(tokenizer(), rows), _PLACED_TREES, "token_ids")
-
-
-def _chained_parts(tokenizer: Callable, grow: Callable, max_bytes: int, turns: DataFrame) -> DataFrame:
-    """The trees of parts of about ``max_bytes``. Running totals place bytes, hash what came before and place tokens."""
-
-    def grow_parts(rows: Iterator[dict]) -> Iterator[dict]:
-        tokenize = tokenizer()
-        for (part, _), alike in groupby(rows, itemgetter("part", "hash_before")):
-            yield from ({**tree, "part": part} for tree in grow(tokenize, alike))
-
-    def with_length(member: Column) -> Column:
-        last = F.col("position_ids")[F.col("nodes")[member["leaf"]]["end"] - 1]
-        return F.struct(member["conv_id"].alias("conv_id"), (F.col("position_offset") + last + 1).alias("n_tokens"))
-
-    # The row numbers let a range end among equal rows. Staging fixes them, whatever tasks are run again.
-    numbered, key = stage(turns.withColumn("row_no", F.monotonically_increasing_id())), ["conv_id", "part"]
-    bytes_before = Total(_turn_bytes(), inclusive=False)
-    placed = running(numbered, ["conv_id"], ["turn", "role", "text", "row_no"], bytes_before=bytes_before)
-    cut = placed.withColumn("part", F.floor(F.zeroifnull("bytes_before") / max_bytes))
-    parts = stage(_gathered(cut, *key))
-    hashes = parts.select(*key, F.xxhash64("part", "path").cast("decimal(20, 0)").alias("own_hash"))
-    hashes = running(hashes, ["conv_id"], ["part"], hash_before=Total("own_hash", inclusive=False))
-    ordered = _depth_first(join_on(parts, hashes.drop("own_hash"), key), "part", "hash_before")
-    trees = _map_rows(ordered, grow_parts, f"{_PLACED_TREES}, part long", "token_ids")
-    trees = stage(trees.withColumn("lengths", F.transform("members", with_length)))
-    lengths = trees.select("part", F.inline("lengths")).groupBy(*key).agg(F.max("n_tokens").alias("n_tokens"))
-    offsets = running(lengths, ["conv_id"], ["part"], tokens_before=Total("n_tokens", inclusive=False))
-    return join_on(trees.withColumn("conv_id", F.col("members")[0]["conv_id"]), offsets, key).select(
-        *StructType.fromDDL(TREES).names,
-        (F.zeroifnull("tokens_before") + F.col("position_offset")).alias("position_offset"),
-        F.lit(True).alias("is_part"),
-    )
+def _ordered(turns: DataFrame) -> DataFrame:
+    """The rows with a ``tie_break``. Only those that share a turn and role need their text in it."""
+    role, place = F.coalesce("role", F.lit("")).alias("role"), ["conv_id", "turn", "role"]
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", role, whole_text().alias("text"))
+    if (tied := oversized_keys(rows, place, 1)) is None:
+        return rows.withColumn("tie_break", F.lit(""))
+    marked = join_on(rows, tied.withColumn("is_tied", F.lit(True)), place, "left")
+    return marked.withColumn("tie_break", F.when(F.col("is_tied"), F.col("text"))).drop("is_tied")
 
 
 class _TurnTokenizer:
-    """Encodes a turn's text apart from its frame, so that the loss mask covers the text exactly."""
+    """Encodes a turn's text apart from its frame, so that the loss covers the text exactly."""
 
-    def __init__(self, vocabulary: Vocabulary, trained_role: str):
-        self._encoder, self._trained_role = Encoder(vocabulary, specials=False), trained_role
+    def __init__(self, vocabulary: Vocabulary, trained_role: str, id_type: np.dtype):
+        self._encoder, self._trained_role, self._id_type = Encoder(vocabulary, specials=False), trained_role, id_type
         start, end = vocabulary.specials[TURN_START], vocabulary.specials[TURN_END]
-        self._head = lru_cache(_ROLES_REMEMBERED)(lambda role: np.insert(self._encode(role_line(role)), 0, start))
+        self._head = lru_cache(16)(lambda role: np.insert(self._encode(role_line(role)), 0, start))
         self._tail = np.insert(self._encode("\n"), 0, end)
 
-    def __call__(self, turn: Turn) -> Tokens:
+    def __call__(self, turn: list[str]) -> tuple[bytes, int, int, int]:
         role, text = turn
-        head = self._head(role)
-        ids = np.concatenate([head, self._encode(escape(text)), self._tail])
-        mask = np.zeros(len(ids), bool)
-        mask[len(head) : -len(self._tail)] = role == self._trained_role
-        return ids, mask
+        head, body = self._head(role), self._encode(escape(text))
+        ids = np.concatenate([head, body, self._tail]).astype(self._id_type)
+        return ids.tobytes(), len(ids), len(head), len(head) + len(body) * (role == self._trained_role)
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(self._encoder.encode(text), PACKED).astype(np.int32)
-
-
-class _Tree:
-    """A tree that grows in depth-first order, so a conversation can only fork from the latest branch."""
-
-    def __init__(self, offset: int):
-        self.size, self.offset, self._is_part = 0, offset, offset > 0
-        self.members: list[dict] = []
-        self._nodes: list[dict] = []
-        self._tokens: list[Tokens] = []
-        self._positions: list[np.ndarray] = []
-        self._latest: list[Turn] = []
-        self._branch: list[int] = []
-
-    def shared_turns(self, turns: list[Turn]) -> int:
-        return sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(turns, self._latest)))
-
-    def branch_tokens(self, depth: int) -> list[Tokens]:
-        return [self._tokens[node] for node in self._branch[:depth]]
-
-    def add(self, conv_id: int | None, turns: list[Turn], fresh: list[Tokens]) -> None:
-        """Add a conversation whose last turns, with the tokens ``fresh``, are not on the latest branch."""
-        del self._branch[len(turns) - len(fresh) :]
-        for tokens in fresh:
-            self._extend_branch(tokens)
-        self._latest = turns
-        self.members.append({"conv_id": conv_id, "leaf": self._branch[-1]})
-
-    def add_part(self, conv_id: int | None, depth: int) -> None:
-        """Add the first ``depth`` turns of the latest branch as part of a conversation that goes on elsewhere."""
-        self._is_part = True
-        self.members.append({"conv_id": conv_id, "leaf": self._branch[depth - 1]})
-
-    def as_row(self) -> dict:
-        ids, mask = map(np.concatenate, zip(*self._tokens))
-        sequences = {"token_ids": ids, "position_ids": np.concatenate(self._positions), "loss_mask": mask}
-        place = {"position_offset": self.offset, "is_part": self._is_part}
-        return {**sequences, **place, "nodes": self._nodes, "members": self.members}
-
-    def _extend_branch(self, tokens: Tokens) -> None:
-        parent, ancestors, position, length = None, [], 0, len(tokens[0])
-        if self._branch:
-            parent = self._branch[-1]
-            above, position = self._nodes[parent], self._positions[parent][-1] + 1
-            ancestors = list(above["ancestors"])
-            start = ancestors.pop()[0] if ancestors and ancestors[-1][1] == above["start"] else above["start"]
-            ancestors.append((start, above["end"]))
-        self._branch.append(len(self._nodes))
-        self._nodes.append({"parent": parent, "start": self.size, "end": self.size + length, "ancestors": ancestors})
-        self._tokens.append(tokens)
-        self._positions.append(np.arange(position, position + length, dtype=np.int32))
-        self.size += length
-
+        return np.frombuffer(self._encoder.encode(text), PACKED)
 
-def _map_rows(rows: DataFrame, function: Callable, fields: str, longest: str) -> DataFrame:
-    """Stream each partition through a function of rows, with only a few of them as Python objects at a time.
 
-    The larger the rows, the fewer. A result is measured by its ``longest`` field.
-    """
-    names, schema = rows.columns, to_arrow_schema(StructType.fromDDL(fields))
-
-    def inputs(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            step = max(1, len(batch) * _BYTES_AT_ONCE // max(1, batch.nbytes))
-            for start in range(0, len(batch), step):
-                columns = map(_python_values, batch.slice(start, step).columns)
-                yield from (dict(zip(names, values)) for values in zip(*columns))
-
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done, size = [], 0
-        for result in function(inputs(batches)):
-            done.append(result)
-            size += len(result[longest])
-            if size >= _ELEMENTS_AT_ONCE:
-                yield pa.RecordBatch.from_pylist(done, schema)
-                done, size = [], 0
-        if done:
-            yield pa.RecordBatch.from_pylist(done, schema)
-
-    return rows.mapInArrow(apply, fields)
-
-
-def _python_values(column: pa.Array) -> list:
-    """Lists of numbers or flags become numpy arrays, which spares a Python object per token."""
-    if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type):
-        return np.split(column.flatten().to_numpy(zero_copy_only=False), np.cumsum(column.value_lengths())[:-1])
-    return column.to_pylist()
+def _tree_of(rows: Iterable[dict], id_type: np.dtype) -> dict:
+    """The sequences and nodes of a tree, from its nodes in depth-first order."""
+    nodes, numbers, sequences = [], {}, []
+    for row in rows:
+        parent, ancestors, start = numbers.get(row["parent_id"]), [], nodes[-1]["end"] if nodes else 0
+        if parent is not None:
+            above = nodes[parent]
+            ancestors = list(above["ancestors"])
+            first = ancestors.pop()[0] if ancestors and ancestors[-1][1] == above["start"] else above["start"]
+            ancestors.append((first, above["end"]))
+        numbers[row["node_id"]] = len(nodes)
+        nodes.append(row | {"parent": parent, "start": start, "end": start + row["n_tokens"], "ancestors": ancestors})
+        mask = np.zeros(row["n_tokens"], bool)
+        mask[row["loss_start"] : row["loss_end"]] = True
+        sequences.append((np.frombuffer(row["ids"], id_type), row["position"] + np.arange(len(mask)), mask))
+    ids, positions, mask = map(np.concatenate, zip(*sequences))
+    return {"token_ids": ids.astype(np.int32), "position_ids": positions, "loss_mask": mask, "nodes": nodes}

@@ -1,14 +1,18 @@
 """Chat formatting as prefix trees. All conversations here are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from fleetgauge.llm.chat_digests import digest_conversations
 from fleetgauge.llm.chat_template import TURN_END, TURN_START, escape, parse_turns, role_line, unescape
 from fleetgauge.llm.chat_trees import build_prefix_trees, read_back
+from fleetgauge.session import session_settings
 from tests.llm.documents import prose, with_clashing_columns
+from tests.support import assert_rows
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -38,42 +42,89 @@ def test_formatted_turns_parse_back(turns):
     assert parse_turns(formatted) == turns
 
 
+def plain_tokens(tokenizer, role, text):
+    """The token ids of a turn, each with whether it is trained."""
+    head, body, tail = (tokenizer.encode(part).ids for part in (f"{role}\n", text, "\n"))
+    framed = [([50_257, *head], False), (body, role == "assistant"), ([50_258, *tail], False)]
+    return [(token, trained) for tokens, trained in framed for token in tokens]
+
+
+def prefixes_of(conversations):
+    return {tuple(turns[:depth]) for turns in conversations.values() for depth in range(1, len(turns) + 1)}
+
+
+def assert_depth_first(tree):
+    branch = []
+    for number, node in enumerate(tree.nodes):
+        branch = [] if node.parent is None else branch[: branch.index(node.parent) + 1]
+        above = [token for index in branch for token in range(tree.nodes[index].start, tree.nodes[index].end)]
+        assert [token for span in node.ancestors for token in range(*span)] == above
+        assert all(first.end < second.start for first, second in zip(node.ancestors, node.ancestors[1:]))
+        branch.append(number)
+
+
 def test_shared_turns_are_emitted_once_in_depth_first_order(spark, vocabulary):
     conversations = branching_conversations(60)
-    trees = build_prefix_trees(turn_rows(spark, conversations), vocabulary).collect()
-    prefixes = {tuple(turns[:depth]) for turns in conversations.values() for depth in range(1, len(turns) + 1)}
-    assert len(trees) == 2 and sum(len(tree.nodes) for tree in trees) == len(prefixes)
+    trees = build_prefix_trees(turn_rows(spark, conversations), vocabulary).trees.collect()
+    assert len(trees) == 2 and sum(len(tree.nodes) for tree in trees) == len(prefixes_of(conversations))
+    assert sum(tree.nodes[0].n_conversations for tree in trees) == 60
     for tree in trees:
-        branch = []
-        for number, node in enumerate(tree.nodes):
-            branch = branch[: branch.index(node.parent) + 1] if number else []
-            above = [token for index in branch for token in range(tree.nodes[index].start, tree.nodes[index].end)]
-            assert [token for span in node.ancestors for token in range(*span)] == above
-            assert all(first.end < second.start for first, second in zip(node.ancestors, node.ancestors[1:]))
-            branch.append(number)
-
-
-@pytest.mark.parametrize("limits", [{}, {"max_tokens": 40}, {"max_members": 3}])
-def test_each_branch_is_its_conversation_as_if_alone(spark, many_partitions, vocabulary, library_tokenizer, limits):
-    def ids(text):
-        return library_tokenizer.encode(text).ids
-
-    conversations, seen = branching_conversations(80), []
-    for tree in build_prefix_trees(turn_rows(spark, conversations), vocabulary, **limits).collect():
-        assert len(tree.members) <= limits.get("max_members", 80)
-        assert len(tree.token_ids) <= max(limits.get("max_tokens", 16_384), 1 + max(tree.position_ids))
-        for conv_id, leaf in tree.members:
-            node = tree.nodes[leaf]
-            visible = [token for span in [*node.ancestors, node] for token in range(span.start, span.end)]
-            expected = []
-            for role, text in conversations[conv_id]:
-                expected += [(token, False) for token in [50_257, *ids(f"{role}\n")]]
-                expected += [(token, role == "assistant") for token in ids(text)]
-                expected += [(token, False) for token in [50_258, *ids("\n")]]
-            assert [(tree.token_ids[at], tree.loss_mask[at]) for at in visible] == expected
-            assert [tree.position_ids[at] for at in visible] == list(range(len(expected)))
-            seen.append(conv_id)
-    assert sorted(seen) == list(conversations)
+        assert_depth_first(tree)
+
+
+def mixed_conversations():
+    """Short ones that fork early, a long prompt with many answers, and a long opening with forks at its end."""
+    opening = [(["user", "assistant"][turn % 2], prose(turn, 8, "dd")) for turn in range(60)]
+    prompt = ("system", prose("prompt", 90))
+    prompted = {100 + n: [prompt, ("assistant", prose(n, 5 if n else 400))] for n in range(20)}
+    forked = {200 + n: [*opening, ("user", f"ask {n % 2}"), ("assistant", f"answer {n % 4}")] for n in range(8)}
+    return branching_conversations(80) | prompted | forked | {300: opening, 301: [*opening[:20], ("user", "early")]}
+
+
+@pytest.mark.parametrize(
+    ("max_tokens", "n_partitions", "max_turns_in_task"), [(1, 3, 1000), (40, 8, 30), (300, 1, 1000), (10**6, 5, 2)]
+)
+def test_the_forest_is_a_plain_trie_at_every_limit_and_partitioning(
+    spark, many_partitions, vocabulary, library_tokenizer, max_tokens, n_partitions, max_turns_in_task
+):
+    conversations = mixed_conversations()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+        turns = turn_rows(spark, conversations).coalesce(2)
+        forest = build_prefix_trees(turns, vocabulary, max_tokens, max_turns_in_task=max_turns_in_task)
+        trees, members = forest.trees.collect(), forest.members.collect()
+    trie = [token for prefix in prefixes_of(conversations) for token, _ in plain_tokens(library_tokenizer, *prefix[-1])]
+    assert sorted(token for tree in trees for token in tree.token_ids) == sorted(trie)
+    for tree in trees:
+        assert_depth_first(tree)
+        assert tree.nodes[-1].start < max_tokens
+
+    places = {node.node_id: (tree, node) for tree in trees for node in tree.nodes}
+
+    def attended(node_id):
+        """What the node's last token sees, by its intervals and then by the reference to an earlier tree."""
+        if node_id is None:
+            return []
+        tree, node = places[node_id]
+        visible = [at for span in [*node.ancestors, node] for at in range(span.start, span.end)]
+        top = next(other for other in tree.nodes if other.start == visible[0])
+        own = [(tree.position_ids[at], (tree.token_ids[at], tree.loss_mask[at])) for at in visible]
+        return attended(top.parent_id) + own
+
+    assert {member.conv_id: attended(member.leaf_id) for member in members if member.is_last} == {
+        conv_id: list(enumerate(token for turn in said for token in plain_tokens(library_tokenizer, *turn)))
+        for conv_id, said in conversations.items()
+    }
+
+
+def test_digests_are_those_of_the_source_also_across_trees(spark, vocabulary):
+    conversations, expected = mixed_conversations(), []
+    for conv_id, said in conversations.items():
+        whole = "".join(f"{role}\n{text}\n" for role, text in said)
+        trained = "".join(text for role, text in said if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (whole, trained)]
+        expected.append((conv_id, len(said), digests[0], len(trained), digests[1], len(whole) + 22 * len(said)))
+    forest = build_prefix_trees(turn_rows(spark, conversations).coalesce(2), vocabulary, max_tokens=100)
+    assert_rows(digest_conversations(forest, vocabulary).drop("n_tokens"), expected)
 
 
 def test_odd_rows_come_back_as_they_went_in(spark, vocabulary):
@@ -83,64 +134,23 @@ def test_odd_rows_come_back_as_they_went_in(spark, vocabulary):
         (1, 1, "assistant", forged),
         (2, 5, "assistant", None),
         (2, None, None, "\n"),
+        (3, 0, "user", "c"),
         (3, 0, "user", "b"),
         (3, 0, "assistant", "a"),
         (3, 0, "assistant", "a"),
         (None, 0, f"assistant\n{TURN_END}%41", ""),
         (None, 1, "assistant", long_text),
     ]
-    turns = with_clashing_columns(spark.createDataFrame(rows, TURNS), "turns", "path")
+    turns = with_clashing_columns(spark.createDataFrame(rows, TURNS), "turns", "ids", "position", "digest")
     found = read_back(build_prefix_trees(turns, vocabulary), vocabulary).collect()
     assert {row.conv_id: (list(map(tuple, row.turns)), row.loss_texts) for row in found} == {
         1: ([("user", forged), ("assistant", forged)], [forged]),
         2: ([("", "\n"), ("assistant", "")], []),
-        3: ([("assistant", "a"), ("assistant", "a"), ("user", "b")], ["a", "a"]),
+        3: ([("assistant", "a"), ("assistant", "a"), ("user", "b"), ("user", "c")], ["a", "a"]),
         None: ([(f"assistant\n{TURN_END}%41", ""), ("assistant", long_text)], [long_text]),
     }
     assert all(row.formatted.count("<|") == 2 * len(row.turns) for row in found)
 
 
-def test_the_parts_of_a_giant_conversation_add_up_to_the_uncut_one(spark, many_partitions, vocabulary):
-    giant = [(7, turn, ["user", "assistant"][turn % 2], prose(turn, 8, "dd")) for turn in range(200)]
-    giant += [(7, 100, "assistant", prose("long", 2000)), (7, None, None, None), (7, 5, "user", TURN_END)]
-    turns = spark.createDataFrame([*giant, *[(None, 0, "assistant", "again")] * 300, (1, 0, "user", "hi")], TURNS)
-    uncut = {tree.members[0].conv_id: tree for tree in build_prefix_trees(turns, vocabulary).collect()}
-    cut = build_prefix_trees(with_clashing_columns(turns, "part"), vocabulary, max_bytes=2000)
-    trees, found = cut.orderBy("position_offset").collect(), read_back(cut, vocabulary).collect()
-
-    assert [tree for tree in trees if not tree.is_part] == [uncut[1]]
-    for conv_id in (7, None):
-        parts = [tree for tree in trees if tree.members[0].conv_id == conv_id]
-        assert len(parts) > 5 and max(len(part.nodes) for part in parts) < 60
-        assert [token for part in parts for token in part.token_ids] == uncut[conv_id].token_ids
-        assert [flag for part in parts for flag in part.loss_mask] == uncut[conv_id].loss_mask
-        assert [part.position_offset + at for part in parts for at in part.position_ids] == uncut[conv_id].position_ids
-    assert {(row.conv_id, row.position_offset, len(row.turns)) for row in found} == {
-        (tree.members[0].conv_id, tree.position_offset, len(tree.nodes)) for tree in trees
-    }
-
-
-@pytest.mark.parametrize("limits", [{"max_tokens": 40}, {"max_bytes": 1000}, {"max_tokens": 5, "max_bytes": 1000}])
-def test_long_shared_turns_are_emitted_once(spark, vocabulary, limits):
-    opening = [(["user", "assistant"][turn % 2], prose(turn, 8, "dd")) for turn in range(30)]
-    conversations = {n: [*opening, ("user", f"ask {n % 2}"), ("assistant", f"answer {n % 4}")] for n in range(8)}
-    turns = turn_rows(spark, conversations | {8: opening, 9: [*opening[:20], ("user", "early fork")]})
-    (whole,) = build_prefix_trees(turns, vocabulary).collect()
-    trees = build_prefix_trees(turns, vocabulary, **limits).collect()
-
-    def attended(forest):
-        return sorted(
-            (conv_id, tree.position_offset + tree.position_ids[at], tree.token_ids[at], tree.loss_mask[at])
-            for tree in forest
-            for conv_id, leaf in tree.members
-            for span in [*tree.nodes[leaf].ancestors, tree.nodes[leaf]]
-            for at in range(span.start, span.end)
-        )
-
-    assert attended(trees) == attended([whole])
-    assert sum(len(tree.token_ids) for tree in trees) == len(whole.token_ids)
-    assert all(tree.is_part for tree in trees)
-
-
 def test_no_conversations_give_no_trees(spark, vocabulary):
     assert read_back(build_prefix_trees(turn_rows(spark, {}), vocabulary), vocabulary).isEmpty()
