@@ -5,18 +5,18 @@ keys and signed ``n_docs`` and ``n_tokens``. Totals are sums of deltas, so a cha
 brings, and no text is counted a second time. Null is a key like any other, and a null count is zero.
 """
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.corpus import WHITE_SPACE, in_few_files, stage, whole_text
-from fleetgauge.plans.joins import join_on
-from fleetgauge.sources.table import Table
+from fleetgauge.sources.filesystem import Storage
 
 KEYS = ("source", "lang", "tokenizer")
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
-_NOT_ZERO = "n_docs != 0 OR n_tokens != 0"
+_MARKER = "_committed"
 
 
 def word_count() -> Column:
@@ -49,40 +49,55 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 class TokenRollup:
-    """Stored totals. Each commit publishes them together with its batch number, or not at all."""
+    """Stored totals. Each writer keeps its own share of them, so writers never wait for or overwrite each other.
+
+    A commit writes the share as of its batch to a new folder, which counts once its marker is there. If two tries at
+    one batch both get that far, their folders are alike and one is read.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, _TOTALS, keys=KEYS)
+        self._spark, self._path, self._storage = spark, path, Storage(spark, path)
 
     def totals(self) -> DataFrame:
         """The keys with their ``n_docs`` and ``n_tokens``. Deleting what was never inserted leaves them negative."""
-        return self._table.read().where(_NOT_ZERO)
+        return _summed(self._read(self._shares("*").values()))
 
     def next_batch(self, writer: str) -> int:
         """Where a writer resumes. Each numbers its batches from 0."""
-        return self._table.notes().get(f"next_batch:{writer}", 0)
+        return max((int(folder.split("/")[-2]) + 1 for folder in self._shares(_folder_of(writer)).values()), default=0)
 
     def commit(self, deltas: DataFrame, writer: str, batch: int) -> bool:
         """Add the deltas to the totals, unless the batch was committed before. Returns whether it was new.
 
-        Skipping a number raises ``ValueError``, since the skipped batch would later pass for a replay. Writers take
-        turns: of two commits that overlap in time one raises ``FileExistsError``, and can be tried again.
+        Skipping a number raises ``ValueError``, since the skipped batch would later pass for a replay.
         """
-        version, expected = self._table.version(), self.next_batch(writer)
-        if not 0 <= batch <= expected:
+        if not 0 <= batch <= (expected := self.next_batch(writer)):
             raise ValueError(f"{writer} sent batch {batch}, but {expected} is next")
         if batch < expected:
             return False
-        changes = stage(_summed(deltas).where(_NOT_ZERO))
-        touched = join_on(self._table.read(), changes.select(*KEYS), KEYS, "left_semi")
-        updated = in_few_files(_summed(touched.unionByName(changes)))
-        self._table.upsert(updated, notes={f"next_batch:{writer}": batch + 1}, based_on=version)
+        before = self._read(self._shares(_folder_of(writer), f"{batch - 1:012d}").values())
+        folder = f"{self._path}/{_folder_of(writer)}/{batch:012d}/{uuid.uuid4().hex}"
+        in_few_files(_summed(before.unionByName(stage(_summed(deltas))))).write.parquet(folder)
+        self._storage.publish_text(f"{folder}/{_MARKER}", "")
         return True
 
+    def _shares(self, writers: str, batches: str = "*") -> dict[str, str]:
+        """For each writer that matches, the folder of its last committed batch that does."""
+        markers = sorted(self._storage.glob(f"{self._path}/{writers}/{batches}/*/{_MARKER}"))
+        return {marker.split("/")[-4]: marker.removesuffix(f"/{_MARKER}") for marker in markers}
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(_TOTALS).parquet(*folders)
+
+
+def _folder_of(writer: str) -> str:
+    return f"writer-{writer.encode().hex()}"
+
 
 def _signed(counts: DataFrame, sign: int) -> DataFrame:
     return counts.select(*KEYS, F.lit(sign).cast("long").alias("n_docs"), (F.col("n_tokens") * sign).alias("n_tokens"))
 
 
 def _summed(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy(*KEYS).agg(*[F.sum(F.zeroifnull(name)).alias(name) for name in ("n_docs", "n_tokens")])
+    sums = [F.sum(F.zeroifnull(name)).alias(name) for name in ("n_docs", "n_tokens")]
+    return deltas.groupBy(*KEYS).agg(*sums).where("n_docs != 0 OR n_tokens != 0")

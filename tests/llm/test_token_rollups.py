@@ -1,14 +1,16 @@
 """Token totals kept from signed changes."""
 
 from collections import Counter
+from unittest import mock
 
 import pytest
 
 from fleetgauge.llm import token_rollups
 from fleetgauge.llm.bpe import token_count
 from fleetgauge.llm.token_rollups import TokenRollup, count_tokens, deletes, inserts, revisions, word_count
+from fleetgauge.sources.filesystem import Storage
 from tests.llm.documents import documents, odd_rows, with_clashing_columns
-from tests.support import assert_rows, dying_before_commit, tuples
+from tests.support import Stop, assert_rows, tuples
 
 
 @pytest.fixture
@@ -58,24 +60,23 @@ def test_a_batch_counts_once_per_writer_and_none_may_be_skipped(rollup, counts):
 def test_a_commit_that_dies_leaves_no_trace_and_can_be_repeated(rollup, counts):
     deltas = inserts(counts(("web", "en", "v1", 10)))
     rollup.commit(deltas, "loader", 0)
-    with dying_before_commit("totals"):
+    with mock.patch.object(Storage, "publish_text", side_effect=Stop), pytest.raises(Stop):
         rollup.commit(deltas, "loader", 1)
     assert tuples(rollup.totals(), "n_tokens") == [(10,)] and rollup.next_batch("loader") == 1
     assert rollup.commit(deltas, "loader", 1) and tuples(rollup.totals(), "n_tokens") == [(20,)]
 
 
-def test_a_batch_counts_once_if_its_retry_overtakes_it(rollup, counts, monkeypatch):
+def test_commits_that_overlap_in_time_each_count_once(rollup, counts, monkeypatch):
     def overtaken(changes):
         monkeypatch.undo()
-        assert rollup.commit(deltas, "loader", 0)
+        assert all(rollup.commit(deltas, *batch) for batch in [("loader", 0), ("loader", 1), ("other/*", 0)])
         return changes
 
     deltas = inserts(counts(("web", "en", "v1", 10)))
     monkeypatch.setattr(token_rollups, "stage", overtaken)
-    with pytest.raises(FileExistsError):
-        rollup.commit(deltas, "loader", 0)
+    rollup.commit(deltas, "loader", 0)
     assert not rollup.commit(deltas, "loader", 0)
-    assert tuples(rollup.totals()) == [("web", "en", "v1", 1, 10)]
+    assert tuples(rollup.totals()) == [("web", "en", "v1", 3, 30)]
 
 
 def test_an_empty_batch_only_moves_the_mark(spark, rollup):
