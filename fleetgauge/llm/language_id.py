@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,10 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _SMOOTHING = 1e-6
 _MAX_MARGIN = 2.0
 _MAX_EXHAUSTIVE_LANGUAGES = 6
+# Pairs of codewords to compare in choosing a code. Among very many languages, one random code is as good as another.
+_MAX_COMPARISONS = 10**7
+# A task keeps a megabyte of counters for each.
+_LANGUAGES_IN_HAND = 128
 
 
 @dataclass(frozen=True)
@@ -61,37 +65,33 @@ class LanguageModel:
 
 
 def make_codewords(n_languages: int) -> np.ndarray:
-    """Every way to split a few languages in two; for many, the best separated of a hundred codes of random halves."""
+    """Every way to split a few languages in two; for many, the best separated of some codes of random halves."""
     if n_languages <= _MAX_EXHAUSTIVE_LANGUAGES:
         splits = [split for split in product((1, -1), repeat=n_languages) if -1 in split and split[0] == 1]
         return np.array(splits, np.int64).reshape(len(splits), n_languages).T
     halves = np.resize([1, -1], (n_languages, 1)).repeat(math.ceil(8 * math.log2(n_languages)), axis=1)
     random = np.random.default_rng(0)
-    codes = (random.permuted(halves, axis=0) for _ in range(100))
-    return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(n_languages, 1)].max())
+    codes = (random.permuted(halves, axis=0) for _ in range(min(100, _MAX_COMPARISONS // n_languages**2)))
+    return min(codes, key=_closest_pair, default=random.permuted(halves, axis=0))
 
 
-def fit_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
+def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of every row that has a language and a letter.
 
-    One pass counts the grams and a second measures the classifiers. Only the model, whose size the corpus does not
-    affect, is gathered. More than ``max_languages`` languages raise ``ValueError``.
+    One pass counts the grams and a second measures the classifiers. Only the model is gathered. There may be any number
+    of languages: the classifiers grow with its logarithm, and the corpus does not affect their size.
     """
-    languages = sorted(row.lang for row in docs.select("lang").dropna().distinct().take(max_languages + 1))
-    if len(languages) > max_languages:
-        raise ValueError(f"the documents name more than {max_languages} languages")
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", _lettered_text().alias("text")).dropna()
     counts = labelled.mapInArrow(_count_grams, "lang string, bucket long, n long")
     counts = stage(counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
     totals = dict(counts.groupBy("lang").sum("n").collect())
-    languages = [language for language in languages if language in totals]
+    languages = sorted(totals)
     codewords = make_codewords(len(languages))
     if len(languages) < 2:
         return LanguageModel(languages, codewords, np.zeros((1 << _BUCKET_BITS, 0)), np.ones(0), codewords)
 
-    number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
-    weights = _bit_classifiers(counts.withColumn("lang", number), [totals[name] for name in languages], codewords)
-    means, positive = _margin_statistics(labelled.withColumn("lang", number), weights, len(languages))
+    weights = _bit_classifiers(counts, {language: totals[language] for language in languages}, codewords)
+    means, positive = _margin_statistics(labelled, weights, languages)
     accuracy = np.where(codewords > 0, positive, 1 - positive) + _SMOOTHING
     scales = np.abs(means).mean(axis=0) + _SMOOTHING
     return LanguageModel(languages, codewords, weights, scales, accuracy / accuracy.sum(axis=1, keepdims=True))
@@ -113,7 +113,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents that are neither undetermined nor ambiguous, unchanged but that a null ``lang`` is filled in."""
+    """The documents that are neither undetermined nor ambiguous, unchanged but that a null ``lang`` is filled in.
+
+    A model that knows no language has no grounds to doubt one, so with it every text that has a letter stays.
+    """
+    if not model.languages:
+        return docs.where(_lettered_text().isNotNull())
     own = Carried(docs)
     identified = identify_languages(docs.select(*own.hidden, "text"), model, min_score).where("NOT ambiguous")
     return identified.withColumn(own.aliases["lang"], F.coalesce(own.aliases["lang"], "lang_pred")).select(own.restored)
@@ -133,23 +138,38 @@ def _gram_buckets(text: bytes) -> Iterator[np.ndarray]:
         yield (grams.ravel() * _MULTIPLIER >> 32 - _BUCKET_BITS).astype(np.intp)
 
 
+def _closest_pair(code: np.ndarray) -> float:
+    """By how many bits the two most similar codewords agree more than they differ."""
+    agreement = code.astype(np.float32) @ code.astype(np.float32).T
+    np.fill_diagonal(agreement, -np.inf)
+    return agreement.max()
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts per language and bucket. With too many languages in hand, the one seen longest ago is sent on."""
+
+    def sent_on(language: str) -> pa.RecordBatch:
+        by_bucket = counts.pop(language)
+        used = np.flatnonzero(by_bucket)
+        return pa.record_batch({"lang": pa.repeat(language, len(used)), "bucket": used, "n": by_bucket[used]})
+
     counts = defaultdict(lambda: np.zeros(1 << _BUCKET_BITS, np.int64))
     for batch in batches:
         for language, text in zip(batch["lang"].to_pylist(), batch["text"]):
             for buckets in _gram_buckets(text.as_py()):
                 np.add.at(counts[language], buckets, 1)
-    for language, by_bucket in counts.items():
-        used = np.flatnonzero(by_bucket)
-        yield pa.record_batch({"lang": pa.repeat(language, len(used)), "bucket": used, "n": by_bucket[used]})
+            counts[language] = counts.pop(language)
+            if len(counts) > _LANGUAGES_IN_HAND:
+                yield sent_on(next(iter(counts)))
+    yield from map(sent_on, list(counts))
 
 
-def _bit_classifiers(counts: DataFrame, totals: list[int], codewords: np.ndarray) -> np.ndarray:
+def _bit_classifiers(counts: DataFrame, totals: dict[str, int], codewords: np.ndarray) -> np.ndarray:
     """Per bucket and bit, the log ratio of its frequencies on the two sides. A side's languages count equally."""
     sides = np.hstack([codewords > 0, codewords < 0])
-    factors = sides / sides.sum(axis=0) / np.array(totals)[:, None]
-    languages = pa.table({"lang": np.arange(len(totals), dtype=np.int32), "factors": list(factors)})
-    weighed = counts.join(F.broadcast(counts.sparkSession.createDataFrame(languages)), "lang")
+    factors = sides / sides.sum(axis=0) / np.array(list(totals.values()))[:, None]
+    languages = pa.table({"lang": list(totals), "factors": list(factors)})
+    weighed = counts.join(counts.sparkSession.createDataFrame(languages), "lang")
     n_bits = codewords.shape[1]
     frequency = [F.sum(F.col("n") * F.col("factors")[side]) + _SMOOTHING for side in range(2 * n_bits)]
     ratios = [F.log(frequency[bit] / frequency[n_bits + bit]).cast("float") for bit in range(n_bits)]
@@ -168,12 +188,12 @@ def _margins(weights: np.ndarray, text: bytes) -> np.ndarray:
     return total / n_grams
 
 
-def _margin_statistics(labelled: DataFrame, weights: np.ndarray, n_languages: int) -> np.ndarray:
+def _margin_statistics(labelled: DataFrame, weights: np.ndarray, languages: list[str]) -> np.ndarray:
     """Per language and bit, the mean margin and the share of texts with a positive one."""
     margins = per_value(lambda: partial(_margins, weights), "array<double>")(F.col("text"))
     votes = labelled.select("lang", F.posexplode_outer(margins).alias("bit", "margin"))
     summary = votes.groupBy("lang", "bit").agg(F.avg("margin"), F.avg((F.col("margin") > 0).cast("int")))
-    statistics = np.zeros((2, n_languages, weights.shape[1]))
+    statistics, numbers = np.zeros((2, len(languages), weights.shape[1])), dict(zip(languages, count()))
     for language, bit, *values in summary.collect():
-        statistics[:, language, bit] = values
+        statistics[:, numbers[language], bit] = values
     return statistics

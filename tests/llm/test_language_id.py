@@ -1,10 +1,17 @@
 """Language identification by output codes."""
 
+import math
 import random
+import re
+from collections import Counter
 from dataclasses import replace
+from functools import cache
 from itertools import combinations
+from statistics import fmean
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +21,7 @@ from tests.llm.documents import (
     SYLLABLES,
     assert_working_names_survive,
     document,
+    document_table,
     documents,
     fold_of,
     odd_rows,
@@ -79,8 +87,57 @@ def test_many_languages_share_a_short_code(spark):
     rows = [document(n, text(n % 12, n), f"l{n % 12}") for n in range(120)]
     model = fit_language_model(documents(spark, rows[:96]))
     assert identify_languages(documents(spark, rows[96:]), model).where("lang != lang_pred").isEmpty()
-    with pytest.raises(ValueError, match="more than 5"):
-        fit_language_model(documents(spark, rows), max_languages=5)
+
+
+def test_a_thousand_languages_are_learned(spark):
+    rows = [document(n, "".join(random.Random(n).choices(ascii_lowercase, k=40)), f"l{n}") for n in range(1000)]
+    model = fit_language_model(documents(spark, rows))
+    assert len(model.languages) == 1000
+    assert identify_languages(documents(spark, rows[::10]), model).where("lang != lang_pred").isEmpty()
+
+
+def test_predictions_and_scores_equal_a_plain_computation(spark, model):
+    def grams(text):
+        data = (" " + " ".join(re.sub(r"[\x00-\x40\x5b-\x60\x7b-\x7f]", " ", text).split()) + "   ").encode().lower()
+        numbers = [int.from_bytes(data[at : at + n], "little") for at in range(len(data) - 3) for n in (2, 3, 4)]
+        return [number * 0x9E3779B1 % 2**32 >> 15 for number in numbers]
+
+    names, bits = sorted(SYLLABLES), range(7)
+    code = dict(zip(names, make_codewords(4).tolist()))
+    taught = {lang: [prose(n, lang=lang) for n in range(place, 40, 4)] for place, lang in enumerate(SYLLABLES)}
+    counts = {lang: Counter(bucket for text in own for bucket in grams(text)) for lang, own in taught.items()}
+
+    @cache
+    def weight(bucket, bit):
+        shares = [[counts[n][bucket] / counts[n].total() for n in names if code[n][bit] == side] for side in (1, -1)]
+        return math.log((fmean(shares[0]) + 1e-6) / (fmean(shares[1]) + 1e-6))
+
+    @cache
+    def margin(text, bit):
+        return fmean(weight(bucket, bit) for bucket in grams(text))
+
+    scales = [fmean(abs(fmean(margin(text, bit) for text in taught[n])) for n in names) + 1e-6 for bit in bits]
+
+    def loss(text, lang):
+        trust = [fmean((margin(own, bit) > 0) == (code[lang][bit] > 0) for own in taught[lang]) + 1e-6 for bit in bits]
+        outputs = [max(-2, min(2, margin(text, bit) / scales[bit])) for bit in bits]
+        return fmean([math.exp(-code[lang][bit] * outputs[bit]) for bit in bits], trust)
+
+    unseen = [prose("new", 9, "bb"), "Ka-MA, 12 ra!", prose(1, 4, "cc") + " " + prose(2, 3, "dd")]
+    found = tuples(identify_languages(texts(spark, *unseen), model), "doc_id", "lang_pred", "score")
+    for text, (_, language, score) in zip(unseen, found, strict=True):
+        (least, best), (second, _), *_ = sorted((loss(text, lang), lang) for lang in names)
+        assert (language, score) == (best, pytest.approx(1 - least / second, abs=1e-4))
+
+
+def test_the_labels_of_held_out_documents_change_nothing(spark, tmp_path):
+    rows = [document(number, prose(number, 9, lang), lang) for number, lang in enumerate([*SYLLABLES] * 10)]
+    relabelled = [row | {"lang": "zz", "source": "zz"} if fold_of(row["doc_id"], 4) == 2 else row for row in rows]
+    for name, table in (("true", rows), ("false", relabelled)):
+        (tmp_path / name).mkdir()
+        pq.write_table(document_table(table), tmp_path / name / "documents.parquet")
+    assert rows != relabelled
+    assert_rows(predicted_languages(spark, f"{tmp_path}/false"), tuples(predicted_languages(spark, f"{tmp_path}/true")))
 
 
 def test_an_unknown_script_is_ambiguous_and_a_text_without_letters_undetermined(spark, model):
