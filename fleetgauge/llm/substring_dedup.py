@@ -5,7 +5,7 @@ task, but equal windows have equal anchors, so they can be indexed anchor by anc
 
 1. Each text is cut into runs of windows with one anchor. A run whose anchor occurs nowhere else has no match, and
    only the bytes of the other runs, the *fragments*, are moved.
-2. Equal fragments are merged, with a count, before the shuffle, so a passage with a million copies is indexed once.
+2. Equal fragments are merged, with a count, before the shuffle, so a passage with a million copies is indexed twice.
    Where an anchor still has too many fragments, they are cut again by longer grams, at last by whole windows.
 3. Blocks of whole anchors get a suffix array and a Burrows-Wheeler transform. Interval expansion up to
    ``min_length`` tells which windows have an equal. What a document loses is its fragments less their unique windows.
@@ -122,10 +122,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _unique_in_block(block: pa.Table, min_length: int) -> pa.Table:
+    # Two copies of a fragment show the transform all that any number of them would.
+    block = block.take(np.repeat(np.arange(len(block)), np.minimum(block["copies"].to_numpy(), 2)))
     lengths = pc.binary_length(block["data"]).to_numpy()
     firsts = np.cumsum(lengths + 1) - lengths - 1
-    single = block["copies"].to_numpy() == 1
-    windows = ranges(firsts[single], lengths[single] - min_length + 1)
+    windows = ranges(firsts, lengths - min_length + 1)
     unique = windows[~repeated_positions(block["data"].to_pylist(), min_length)[windows]]
     starts, ends = unique[np.diff(unique, prepend=-2) != 1], unique[np.diff(unique, append=-1) != 1] + 1
     owner = np.searchsorted(firsts, starts, side="right") - 1
