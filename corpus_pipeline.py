@@ -12,21 +12,24 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.bpe import encode_texts
 from fleetgauge.llm.bpe_vocabulary import load_vocabulary
-from fleetgauge.llm.corpus import Carried, in_few_files, on_all_cores, read_documents, stage, whole_text
+from fleetgauge.llm.corpus import Carried, document_key, in_few_files, on_all_cores, read_documents, stage, whole_text
 from fleetgauge.llm.exact_dedup import drop_copies
-from fleetgauge.llm.language_id import fit_language_model, keep_identified
+from fleetgauge.llm.language_id import LanguageModel, fit_language_model, keep_identified
 from fleetgauge.llm.mixing import mix_sources, tempered
 from fleetgauge.llm.queries import MIXING_TEMPERATURE
 from fleetgauge.llm.simhash_dedup import drop_near_copies
 from fleetgauge.session import build_session, scratch_scope
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts without letters or without a clear language.
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop texts without letters or without a clear language, and fill in a null ``lang``.
 
-    A null ``lang`` is filled in. If no document is labelled, no language is clear and nothing stays.
+    Without a ``model``, the languages are learned from the labelled documents. If none is labelled, only the texts
+    without letters go.
     """
-    return keep_identified(docs, fit_language_model(docs))
+    return keep_identified(docs, model or fit_language_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,21 +64,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table in ``sf_dir``. Each result is written as Parquet and read again."""
+def run(
+    spark: SparkSession, sf_dir: str, language_model: LanguageModel | None = None, dropped_dir: str | None = None
+) -> DataFrame:
+    """Apply the stages to the ``documents`` table in ``sf_dir``. Each result is written as Parquet and read again.
+
+    With ``dropped_dir``, the documents of which a stage leaves no copy go there, in a folder ``reason=<stage>``.
+    """
     docs = on_all_cores(read_documents(spark, sf_dir))
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+    for name, apply_stage in STAGES:
+        options = {"model": language_model} if apply_stage is identify_language else {}
+        before, docs = docs, stage(apply_stage(spark, docs, sf_dir, **options))
+        if dropped_dir and apply_stage is not tokenize:
+            _left_out(before, docs).write.parquet(f"{dropped_dir}/reason={name}")
     return docs
 
 
+def _left_out(before: DataFrame, after: DataFrame) -> DataFrame:
+    own, key = Carried(before), document_key().alias("key")
+    return before.select(*own.hidden, key).join(after.select(key).distinct(), "key", "left_anti").select(own.restored)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
     parser.add_argument("input_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="a new folder for the tokens")
+    parser.add_argument("--labelled-dir", help="learn the languages from the documents in this folder instead")
+    parser.add_argument("--dropped-dir", help="a new folder for the documents that each stage drops")
     options, spark = parser.parse_args(), build_session()
     with scratch_scope(spark):
-        run(spark, options.input_dir).write.parquet(options.output_dir)
+        model = fit_language_model(read_documents(spark, options.labelled_dir)) if options.labelled_dir else None
+        run(spark, options.input_dir, model, options.dropped_dir).write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":
