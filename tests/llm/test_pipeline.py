@@ -1,11 +1,24 @@
 """The stages from raw documents to tokens."""
 
-import pytest
+from collections import Counter
+
+import pyarrow.parquet as pq
 
 from corpus_pipeline import STAGES, run
 from fleetgauge.llm.corpus import stage
-from tests.llm.documents import assert_working_names_survive, documents, odd_rows, with_clashing_columns
-from tests.support import read_rows, tuples
+from fleetgauge.llm.language_id import fit_language_model
+from tests.llm.documents import (
+    SYLLABLES,
+    assert_working_names_survive,
+    document,
+    document_table,
+    documents,
+    nulls_last,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
+from tests.support import assert_rows, read_rows, tuples
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
@@ -25,9 +38,50 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert tuples(tokenized, "doc_id", "round_trips") == [(doc_id, True) for doc_id in mixed]
 
 
-@pytest.mark.parametrize("apply_stage", [function for _, function in STAGES[1:]], ids=[name for name, _ in STAGES[1:]])
-def test_the_later_stages_take_unfiltered_odd_rows_too(spark, apply_stage):
-    assert apply_stage(spark, documents(spark, odd_rows()), "").collect()
+def applied(spark, name, rows):
+    return dict(STAGES)[name](spark, documents(spark, rows), "")
+
+
+def test_exact_dedup_keeps_the_longest_of_each_odd_text(spark):
+    def bare(text):
+        return b"".join((text or "").encode().split())
+
+    best_last = sorted(odd_rows(), key=lambda row: (-len(row["text"] or ""), nulls_last(row["doc_id"])), reverse=True)
+    expected = {bare(row["text"]): row["doc_id"] for row in best_last}
+    kept = applied(spark, "exact_dedup", odd_rows()).collect()
+    assert len(kept) == len(expected) and {bare(row.text): row.doc_id for row in kept} == expected
+
+
+def test_near_dedup_keeps_one_of_each_group_of_odd_rows(spark):
+    kept = Counter(row.doc_id for row in applied(spark, "simhash_near_dedup", odd_rows()).collect())
+    assert [kept[doc_id] for doc_id in (*range(100, 104), *range(110, 116))] == [1, 0, 0, 0, 1, 0, 0, 0, 0, 0]
+    assert [kept[doc_id] for doc_id in (None, 200, 201, 202)] == [1, 1, 2, 1] and set(range(40)) <= kept.keys()
+
+
+def test_mixing_odd_rows_only_repeats_or_thins_them_and_is_repeatable(spark):
+    mixed = tuples(applied(spark, "mix_sources", odd_rows()))
+    assert set(mixed) < {tuple(row.values()) for row in odd_rows()} and len(set(mixed)) < len(mixed)
+    assert mixed == tuples(applied(spark, "mix_sources", odd_rows()[::-1]))
+
+
+def test_odd_rows_and_a_text_of_megabytes_are_tokenized_whole(spark, library_tokenizer):
+    rows = [*odd_rows(), document(300, prose("huge", 1000) * 1000)]
+    assert len(rows[-1]["text"]) > 5 << 20
+    expected = [(row["doc_id"], len(library_tokenizer.encode(row["text"] or "")), True) for row in rows]
+    assert_rows(applied(spark, "bpe_encode_decode", rows).select("doc_id", "n_tokens", "round_trips"), expected)
+
+
+def test_an_unlabelled_corpus_keeps_its_texts_or_takes_a_given_model(spark, tmp_path):
+    labelled = [document(number, prose(number, lang=lang), lang) for number, lang in enumerate([*SYLLABLES] * 5)]
+    crawl = [row | {"lang": None} for row in [*labelled, document(20, "12 + 34"), labelled[0] | {"doc_id": 21}]]
+    assert tuples(applied(spark, "language_id", crawl), "doc_id") == [(n,) for n in (*range(20), 21)]
+
+    pq.write_table(document_table(crawl), tmp_path / "documents.parquet")
+    tokens = run(spark, str(tmp_path), fit_language_model(documents(spark, labelled)), f"{tmp_path}/dropped")
+    kept, dropped = dict(tuples(tokens, "doc_id", "lang")), spark.read.parquet(f"{tmp_path}/dropped")
+    assert kept and all(labelled[doc_id]["lang"] == lang for doc_id, lang in kept.items())
+    thinned = dict.fromkeys(set(range(20)) - kept.keys(), "mix_sources")
+    assert dict(tuples(dropped, "doc_id", "reason")) == {**thinned, 20: "language_id", 21: "exact_dedup"}
 
 
 def test_a_run_gives_the_tokens_of_input_documents(spark, corpus_dir, library_tokenizer):
