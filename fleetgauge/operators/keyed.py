@@ -15,7 +15,10 @@ from fleetgauge.sources.sorted_files import Numbered, write_sorted
 
 
 def sort_merge(inputs: Sequence[DataFrame], order: Sequence[str], folder: str) -> DataFrame:
-    """Merge datasets into files in total order, keeping duplicates, and return the scan of those files."""
+    """Merge datasets into files in total order, keeping duplicates, and return the scan of those files.
+
+    All rows are shuffled once. To add rows to a dataset that is sorted already, see ``SortedDataset.merge``.
+    """
     return write_sorted(reduce(DataFrame.unionByName, inputs), order, folder)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.arrays import last_per_field
 from fleetgauge.functions.numbers import is_finite
+from fleetgauge.functions.times import DAY_MS
 from fleetgauge.operators.bloom import BloomFilters
 from fleetgauge.operators.counting_filter import CountingFilter
 from fleetgauge.operators.history import merge_lifecycle
@@ -23,10 +24,12 @@ from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.picking import last_per_key
 from fleetgauge.plans.ranking import with_position
 from fleetgauge.plans.staging import materialize
+from fleetgauge.queries import NOW_MS
 from fleetgauge.session import scratch_dir, side_by_side
 from fleetgauge.sources.guarded_datasets import GuardedDataset
 from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.sequence_files import read_sequence, write_sequence
+from fleetgauge.sources.sorted_datasets import SortedDataset
 from fleetgauge.sources.sorted_files import number_stored_rows, write_sorted
 from fleetgauge.sources.stored_filters import save_bloom_filters, save_counting_filter
 from fleetgauge.sources.table import Table
@@ -94,6 +97,15 @@ def sorted_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_stored_rows(sort_merge(inputs, order, scratch_dir(spark, "merged"))).rows.select("position", *order)
 
 
+def sorted_listing_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log listing in path order, after the last day's entries were merged into the sorted older ones."""
+    listing = load_table(spark, data_dir, "log_files").select("path", "length", "modified_ms")
+    folder, is_recent = scratch_dir(spark, "listing"), F.col("modified_ms") > NOW_MS - DAY_MS
+    older = SortedDataset.write(listing.where(~is_recent), ["path"], f"{folder}/older")
+    merged = older.merge(listing.where(is_recent), f"{folder}/merged")
+    return number_stored_rows(merged.scan()).rows.select("position", *listing.columns)
+
+
 def key_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three ranges of paths, read from a copy of the log listing that is stored in path order."""
     stored = write_sorted(load_table(spark, data_dir, "log_files"), ["path"], scratch_dir(spark, "by-path"))

@@ -15,6 +15,9 @@ SORTED_MERGE = """
     FROM (SELECT application_id, 'history' AS source, seq FROM history_events
           UNION ALL SELECT application_id, 'queue', seq FROM queue_events WHERE application_id IS NOT NULL)"""
 
+SORTED_LISTING_UPDATE = """
+    SELECT row_number() OVER (ORDER BY path) - 1 AS position, path, length, modified_ms FROM log_files"""
+
 KEY_RANGE_SCAN = """
     WITH files AS (SELECT path, is_dir, length, modified_ms FROM log_files)
     SELECT 'head' AS range_name, * FROM files WHERE path < '/archive/svc_etl'

@@ -5,7 +5,7 @@ it takes to plan the write or the scan. The entry is external: dropping it leave
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +13,23 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.sources.filesystem import Storage
 
+# Spark's own limit.
+MAX_BUCKETS = 100_000
 
-def write_bucketed(rows: DataFrame, column: str, n_buckets: int, folder: str) -> None:
-    """Write one sorted file per bucket to a new folder."""
-    writer = rows.repartition(n_buckets, column).write.bucketBy(n_buckets, column).sortBy(column)
+
+def write_bucketed(rows: DataFrame, column: str, n_buckets: int, folder: str, order: Sequence[str]) -> None:
+    """Write sorted files to a new folder: one per bucket, if no bucket's rows are spread over several partitions."""
+    writer = rows.write.bucketBy(n_buckets, column).sortBy(*order).option("maxRecordsPerFile", 0)
     with _passing_name(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=Storage(rows.sparkSession, folder).qualified(folder))
 
 
-def read_bucketed(spark: SparkSession, schema: StructType, column: str, n_buckets: int, folder: str) -> DataFrame:
+def read_bucketed(
+    spark: SparkSession, schema: StructType, column: str, n_buckets: int, folder: str, order: Sequence[str]
+) -> DataFrame:
     location = Storage(spark, folder).qualified(folder).replace("\\", "\\\\").replace("'", "\\'")
     with _passing_name(spark) as name:
-        buckets = f"CLUSTERED BY (`{column}`) SORTED BY (`{column}`) INTO {n_buckets} BUCKETS"
+        buckets = f"CLUSTERED BY (`{column}`) SORTED BY (`{'`, `'.join(order)}`) INTO {n_buckets} BUCKETS"
         spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {buckets} LOCATION '{location}'")
         return spark.table(name)
 

@@ -15,13 +15,13 @@ from fleetgauge.operators.bloom import ERROR_RATE, N_HASHES, BloomFilters, block
 from fleetgauge.plans.hot_keys import MAX_ROWS_IN_TASK, oversized_keys
 from fleetgauge.plans.joins import join_on
 from fleetgauge.session import side_by_side
-from fleetgauge.sources.bucketed import read_bucketed, write_bucketed
+from fleetgauge.sources.bucketed import MAX_BUCKETS, read_bucketed, write_bucketed
 from fleetgauge.sources.filesystem import Storage
 
 # 64 MB of bits, enough for forty million keys.
 MAX_BROADCAST_BLOCKS = 1 << 20
 _ROWS_PER_BUCKET = 2_000_000
-_MAX_BUCKETS = 100_000
+_BLOCK = "block_no"
 # Hot probe keys are looked for in a sample that holds so many rows of a key that is just too large.
 _SAMPLED_OF_A_HOT_KEY = 50
 
@@ -55,16 +55,16 @@ class GuardedDataset:
             rows.count,
         )
         n_blocks = filters.shapes.first()["n_blocks"] if n_rows else 1
-        n_buckets = min(max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_BUCKET), _MAX_BUCKETS)
+        n_buckets = min(max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_BUCKET), MAX_BUCKETS)
         if oversized is not None:
             join_on(rows, oversized, [key], "left_semi").write.parquet(f"{folder}/crowded")
             rows = join_on(rows, oversized, [key], "left_anti")
-        blocks, rows = filters.blocks.drop("filter_name"), rows.withColumn("block_no", block_of(key, F.lit(n_blocks)))
-        side_by_side(
-            spark,
-            lambda: write_bucketed(blocks, "block_no", n_buckets, f"{folder}/blocks"),
-            lambda: write_bucketed(rows, "block_no", n_buckets, f"{folder}/rows"),
-        )
+        blocks, rows = filters.blocks.drop("filter_name"), rows.withColumn(_BLOCK, block_of(key, F.lit(n_blocks)))
+
+        def save(part: DataFrame, name: str) -> None:
+            write_bucketed(part.repartition(n_buckets, _BLOCK), _BLOCK, n_buckets, f"{folder}/{name}", [_BLOCK])
+
+        side_by_side(spark, lambda: save(blocks, "blocks"), lambda: save(rows, "rows"))
         shape = {"key": key, "n_blocks": n_blocks, "n_hashes": N_HASHES, "n_buckets": n_buckets}
         schemas = {"blocks": blocks.schema.jsonValue(), "rows": rows.schema.jsonValue()}
         Storage(spark, folder).publish_text(f"{folder}/shape.json", json.dumps(shape | schemas))
@@ -75,12 +75,13 @@ class GuardedDataset:
         """A dataset whose write has finished."""
         storage = Storage(spark, folder)
         shape = json.loads(storage.read_text(f"{folder}/shape.json"))
-        blocks, rows = (
-            read_bucketed(spark, StructType.fromJson(shape[part]), "block_no", shape["n_buckets"], f"{folder}/{part}")
-            for part in ("blocks", "rows")
-        )
+
+        def scan(name: str) -> DataFrame:
+            schema = StructType.fromJson(shape[name])
+            return read_bucketed(spark, schema, _BLOCK, shape["n_buckets"], f"{folder}/{name}", [_BLOCK])
+
         crowded = spark.read.parquet(f"{folder}/crowded") if storage.exists(f"{folder}/crowded") else None
-        return cls(shape["key"], shape["n_blocks"], shape["n_hashes"], blocks, rows, crowded)
+        return cls(shape["key"], shape["n_blocks"], shape["n_hashes"], scan("blocks"), scan("rows"), crowded)
 
     def join(
         self,
@@ -100,7 +101,7 @@ class GuardedDataset:
         probes = probes.withColumn(self.key, F.col(self.key).cast(self.rows.schema[self.key].dataType))
         keyed, keyless = probes.dropna(subset=keys), probes.where(F.col(self.key).isNull())
         hot = oversized_keys(keyed.select(*keys).sample(fraction, seed=0), keys, int(max_rows_in_task * fraction))
-        apart = None if hot is None else join_on(self.rows.drop("block_no"), hot, keys, "left_semi")
+        apart = None if hot is None else join_on(self.rows.drop(_BLOCK), hot, keys, "left_semi")
         if self.crowded is not None:
             apart = self.crowded if apart is None else apart.unionByName(self.crowded)
             hot = (self.crowded.select(*keys) if hot is None else hot.union(self.crowded.select(*keys))).distinct()
@@ -113,11 +114,11 @@ class GuardedDataset:
 
     def _in_buckets(self, probes: DataFrame, blocks: DataFrame, how: str) -> DataFrame:
         key, stored_key = F.col(self.key), F.col("_stored_key")
-        placed = probes.withColumn("block_no", block_of(self.key, F.lit(self.n_blocks))).join(blocks, "block_no", how)
+        placed = probes.withColumn(_BLOCK, block_of(self.key, F.lit(self.n_blocks))).join(blocks, _BLOCK, how)
         passes = set_bits(self.key, self.n_hashes) == self.n_hashes
-        screened = placed.select(*probes.columns, "block_no", passes.alias("_passes"))
-        rows = self.rows.withColumnsRenamed({self.key: "_stored_key", "block_no": "_stored_block"})
+        screened = placed.select(*probes.columns, _BLOCK, passes.alias("_passes"))
+        rows = self.rows.withColumnsRenamed({self.key: "_stored_key", _BLOCK: "_stored_block"})
         # Given an equality, Spark would shuffle both sides by block and key. A block has only some forty keys.
-        matches = (F.col("block_no") == F.col("_stored_block")) & (key >= stored_key) & (key <= stored_key)
+        matches = (F.col(_BLOCK) == F.col("_stored_block")) & (key >= stored_key) & (key <= stored_key)
         found = screened.join(rows, F.col("_passes") & matches, how)
-        return found.drop("block_no", "_passes", "_stored_key", "_stored_block")
+        return found.drop(_BLOCK, "_passes", "_stored_key", "_stored_block")

@@ -15,6 +15,7 @@ from fleetgauge.jobs.metric_store import MetricStore
 from fleetgauge.operators.entity_reads import EntitySearch
 from fleetgauge.session import session_settings
 from fleetgauge.sources.key_access import locate, read_at
+from fleetgauge.sources.sorted_datasets import SortedDataset
 from fleetgauge.streaming.batching import stream_batches
 from fleetgauge.streaming.entities import stream_entities
 from fleetgauge.streaming.latency import stream_call_statistics
@@ -23,6 +24,7 @@ from fleetgauge.streaming.metrics import stream_points
 from fleetgauge.streaming.records import stream_latest_values
 from tests.support import deliver, frame, tuples
 from tests.test_entities import put
+from tests.test_keyed import rows_in_name_order
 from tests.test_streams import call, record
 
 STORED = 20_000
@@ -35,15 +37,15 @@ def small_pages(spark):
         yield
 
 
-def rows_scanned(spark, after_stage=-1):
-    """The number of the last stage, and the rows that scans gave in the stages after the given one."""
+def rows_scanned(spark, after_stage=-1, measure="inputRecords"):
+    """The number of the last stage, and the rows that scans gave, or another measure, in those after the given one."""
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     no_quantiles = spark._sc._gateway.new_array(spark._jvm.double, 0)
     stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
     newest_first, total = stages.iterator(), 0
     while after_stage >= 0 and newest_first.hasNext() and (stage := newest_first.next()).stageId() > after_stage:
-        total += stage.inputRecords()
+        total += getattr(stage, measure)()
     return stages.head().stageId(), total
 
 
@@ -51,7 +53,7 @@ def rows_scanned(spark, after_stage=-1):
 def measured(spark, folder):
     cost, files, (stage, _) = SimpleNamespace(), set(folder.rglob("*.parquet")), rows_scanned(spark)
     yield cost
-    cost.read = rows_scanned(spark, stage)[1]
+    cost.read, cost.shuffled = rows_scanned(spark, stage)[1], rows_scanned(spark, stage, "shuffleWriteRecords")[1]
     cost.written = sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("*.parquet")) - files)
 
 
@@ -111,6 +113,18 @@ def test_one_put_and_one_lookup_among_many_entities(spark, tmp_path):
     assert cost.written == 3 and 0 < cost.read < STORED / 10
 
 
+def test_a_merge_shuffles_only_the_smaller_dataset(spark, tmp_path):
+    def numbers(count):
+        return spark.range(count).selectExpr("nullif(string(id * 7919 % 5000), '0') AS name", "id % 2 AS part")
+
+    large = SortedDataset.write(numbers(STORED), ["name", "part"], f"{tmp_path}/large")
+    small = SortedDataset.write(numbers(1000), ["name", "part"], f"{tmp_path}/small")
+    with measured(spark, tmp_path) as cost:
+        SortedDataset.open(spark, large.folder).merge(small.scan(), f"{tmp_path}/merged")
+    assert 1000 <= cost.shuffled < 1500
+    assert rows_in_name_order(tmp_path / "merged") == tuples(numbers(STORED).union(numbers(1000)))
+
+
 N_JOBS, N_DAYS = 100_000, 20
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from fleetgauge.operators.counting_filter import CountingFilter
 from fleetgauge.operators.keyed import closest_join, scan_key_range
 from fleetgauge.session import session_settings
 from fleetgauge.sources.guarded_datasets import GuardedDataset
+from fleetgauge.sources.sorted_datasets import SortedDataset
 from fleetgauge.sources.sorted_files import write_sorted
 from fleetgauge.sources.stored_filters import save_bloom_filters, save_counting_filter
 from tests.support import executed_plan, tuples
@@ -20,6 +22,23 @@ def test_a_key_range_is_pushed_to_sorted_files(spark, tmp_path):
     assert "LessThan(id,2)" in executed_plan(scan) and tuples(scan) == [(0,), (1,)]
 
 
+def rows_in_name_order(folder):
+    return [tuple(row.values()) for file in sorted(folder.glob("rows/part-*")) for row in _own_rows(file)]
+
+
+def _own_rows(file):
+    return pq.read_table(file).drop_columns("_range").to_pylist()
+
+
+def test_a_merge_that_would_swell_a_file_chooses_new_ranges(spark, tmp_path):
+    dataset = SortedDataset.write(spark.range(0), ["id"], f"{tmp_path}/0")
+    for step, more in enumerate([spark.range(0, 400, 2), spark.range(-5, 405, 10), spark.range(1000, 2000)], 1):
+        dataset = dataset.merge(more, f"{tmp_path}/{step}", rows_per_file=50)
+    expected = sorted(zip([*range(0, 400, 2), *range(-5, 405, 10), *range(1000, 2000)]))
+    assert rows_in_name_order(tmp_path / "3") == expected
+    assert max(len(_own_rows(file)) for file in tmp_path.glob("3/rows/part-*")) <= 100
+
+
 def test_the_closest_keys_on_both_sides(spark):
     entries = spark.range(10, 100, 10).select(F.col("id").cast("string").alias("key"))
     probes = spark.range(1).select(F.explode(F.lit(["55", "20", "00", "99", None])).alias("key"))
