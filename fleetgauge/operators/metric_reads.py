@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.keyed import scan_key_range
-from fleetgauge.operators.rollups import SLICE_MS, cluster_average, cluster_rollup, slice_series
-from fleetgauge.operators.samples import drop_resent, explode_points, merge_series, series_heads
+from fleetgauge.operators.rollups import SLICE_MS, cluster_average, cluster_slices
+from fleetgauge.operators.samples import merge_series, series_heads
 from fleetgauge.plans.picking import check_limit
+from fleetgauge.plans.staging import with_costly_column
 from fleetgauge.schemas import SERIES
 
 # One day of 15-second slices.
@@ -86,6 +87,16 @@ def read_cluster_metrics(slices: DataFrame, request: MetricRequest) -> DataFrame
     return cluster_average(limit_metrics(select_metrics(slices, request, "slice_ms"), request.limit, "slice_ms"))
 
 
+def _within_whole_slices(batches: DataFrame, start_ms: int | None, end_ms: int | None) -> DataFrame:
+    """The batches cut down to the points of the slices that begin in this span. Those left without any go."""
+
+    def is_wanted(point: Column) -> Column:
+        from_start = F.lit(True) if start_ms is None else point["ts_ms"] >= start_ms + -start_ms % SLICE_MS
+        return from_start if end_ms is None else from_start & (point["ts_ms"] < end_ms + -end_ms % SLICE_MS)
+
+    return with_costly_column(batches, "points", F.filter("points", is_wanted)).where(F.array_size("points") > 0)
+
+
 def query_metrics(
     batches: DataFrame, request: MetricRequest, slices: DataFrame | None = None, grouped: bool = True
 ) -> DataFrame:
@@ -96,9 +107,7 @@ def query_metrics(
     if request.hostname is not None:
         return read_host_metrics(batches, request, grouped)
     if slices is None:
-        whole_slices = [None if bound is None else bound + -bound % SLICE_MS for bound in request.span_ms]
-        points = scan_key_range(explode_points(_select_series(batches, request)), "ts_ms", *whole_slices)
-        slices = cluster_rollup(slice_series(drop_resent(points)))
+        slices = cluster_slices(_within_whole_slices(_select_series(batches, request), *request.span_ms))
     return read_cluster_metrics(slices, request)
 
 
