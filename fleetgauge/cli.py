@@ -106,10 +106,10 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fleetgauge", description="Cluster telemetry jobs on Spark.")
+def build_parser(functions: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="fleetgauge", description="Jobs on Spark, from folder to folder.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for function in COMMANDS:
+    for function in functions:
         about = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(function.__name__.replace("_", "-"), help=about.split("\n")[0], description=about)
         command.set_defaults(function=function)
@@ -118,8 +118,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, commands: Sequence[Callable] = COMMANDS) -> None:
+    options = vars(build_parser(commands).parse_args(arguments))
     function = options.pop("function")
     spark = SparkSession.getActiveSession() or build_session()
     with scratch_scope(spark):
