@@ -42,7 +42,7 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, the chance of label 1, and ``predicted``, which is 1 from ``threshold`` on and 0 below.
 
-    ``objections`` lists the rules that counted against the document. Only the text is looked at. All statistics
+    ``objections`` lists the tests that counted against the document. Only the text is looked at. All statistics
     of an empty text are 0, and it is scored by them like any other.
     """
     own, measured = Carried(docs, _RESULTS), F.col("statistics")

@@ -67,9 +67,15 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-reduce(add, terms, F.lit(self.intercept))))
 
     def objections(self, features: Column) -> Column:
-        """The rules that fire and speak against label 1, as texts, the heaviest first."""
-        against = [rule for rule, weight in zip(self.rules, self.weights) if weight < 0]
-        texts = [F.when(fires(rule, features), " and ".join(map(str, rule))) for rule in against]
+        """What speaks against label 1, as texts, the heaviest first.
+
+        That is each rule with a negative weight that fires, and the opposite of each condition that keeps a rule with
+        a positive weight from firing.
+        """
+        against = []
+        for rule, weight in zip(self.rules, self.weights):
+            against += [rule] if weight < 0 else [(part._replace(above=not part.above),) for part in rule]
+        texts = [F.when(fires(rule, features), " and ".join(map(str, rule))) for rule in dict.fromkeys(against)]
         return F.array_compact(F.array(*texts).cast("array<string>"))
 
     def to_json(self) -> str:

@@ -4,6 +4,7 @@ import math
 import os
 import re
 import unicodedata
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +93,9 @@ def test_compiled_rules_score_odd_rows_as_plain_python_does(spark):
     assert len(scored) == len(rows)
     for row in scored:
         assert row.score == pytest.approx(plain_score(BY_HAND, row.text)) and row.predicted == (row.score >= 0.3)
-    assert {tuple(row.objections) for row in scored} == {(), ("n_words <= 2",), ("n_words > 20 and upper_share > 0.5",)}
+        shouts, is_short, repeats = (fires(rule, plain_statistics(row.text)) for rule in BY_HAND.rules)
+        reasons = ["n_words > 20 and upper_share > 0.5", "n_words <= 2", "repeated_word_share <= 0.25"]
+        assert row.objections == list(compress(reasons, [shouts, is_short, not repeats]))
 
 
 def test_scoring_is_one_scan_without_python(spark, shared_dir):
