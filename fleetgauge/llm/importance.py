@@ -5,8 +5,9 @@ an array of fixed size, which scores a document without a join. Gumbel noise tur
 without replacement. Logarithms are kept in whole thousandths, so no result depends on the order of a sum.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 from string import ascii_lowercase, ascii_uppercase
 
@@ -58,6 +59,14 @@ class ImportanceModel:
     features: Features
     gains: Sequence[int]
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "ImportanceModel":
+        fields = json.loads(text)
+        return cls(Features(**fields["features"]), tuple(fields["gains"]))
+
 
 def fit_importance(docs: DataFrame, target: DataFrame, features: Features = Features()) -> ImportanceModel:
     """Count the features of every ``text`` in both tables, adding one to each bucket. Either table may be empty.

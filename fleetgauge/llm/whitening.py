@@ -5,8 +5,9 @@ dimensions, however many vectors there are. A vector is *usable* if it is not nu
 finite. A model takes those of one length, the most common one, and ignores the others.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -100,6 +101,17 @@ class Whitening:
 
         return apply(F.when(self.moments.takes(vector), column(vector)))
 
+    def to_json(self) -> str:
+        """Every number is written with enough digits to come back exactly."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Whitening":
+        moments, variances, components = json.loads(text).values()
+        n, origin, offset, covariance = moments.values()
+        moments = Moments(n, np.array(origin), np.array(offset), np.reshape(covariance, (len(origin), len(origin))))
+        return cls(moments, np.array(variances), np.reshape(components, (len(origin), len(variances))))
+
 
 def fit_whitening(rows: DataFrame, vector: str = "embedding", n_components: int | None = None) -> Whitening:
     """Fit on all usable vectors. Pass distinct ones if copies should not weigh more.
