@@ -47,7 +47,7 @@ from fleetgauge.sources.layouts import ByDate, ByHash
 from fleetgauge.sources.stream_tables import ChangeLog
 from fleetgauge.sources.table import MAX_WRITES, Batch, Table
 
-N_BUCKETS = 16
+N_BUCKETS = 2
 # A search reads this many of the newest days first, and so many times as many whenever its page is not full.
 _DAYS_AT_FIRST = 2
 _WIDENING = 8
@@ -62,30 +62,32 @@ _RELATIONS = f"{_NAME}, related_type string, related_id string, oldest_start_ms
 class EntityStore:
     """All entity tables under one folder.
 
-    ``entities`` lies in hash buckets of type and id, so a key alone finds an entity and its start, which never
-    changes. The other tables are laid out by the day of that start, so a request opens few days and a sweep drops
-    whole ones. A relation is dated by the older of its two ends. Updates are only appended.
+    They are laid out by the start date of the entity, which never changes, so a sweep drops whole days. A relation is
+    dated by the older of its two ends. Updates are only appended.
 
-    A store keeps the ``n_buckets`` that it was first written with. Ten million entities make a good bucket.
+    The days of ``entities`` are split into hash buckets of type and id. A key is looked for in its bucket of each day,
+    where Bloom filters rule out all files but one. Its start then tells the day of its parts. A store keeps the
+    ``n_buckets`` that it was first written with; some millions of entities a day make a good bucket.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int = N_BUCKETS):
-        def by_id(kind: type[Table], name: str, schema: str, keys: Sequence[str], layout: ByDate | ByHash) -> Table:
+        def by_id(kind: type[Table], name: str, schema: str, keys: Sequence[str], layout: ByDate) -> Table:
             return kind(spark, f"{folder}/{name}", schema, keys, ["entity_id", *keys], layout, True, "entity_id")
 
         self.spark = spark
         self._shape = {"n_buckets": Table(spark, f"{folder}/entities").notes().get("n_buckets", n_buckets)}
-        self.entities = by_id(Table, "entities", _ENTITIES, ENTITY, ByHash(ENTITY, **self._shape))
+        in_buckets = ByDate("start_ms", buckets=ByHash(ENTITY, **self._shape))
+        self.entities = by_id(Table, "entities", _ENTITIES, ENTITY, in_buckets)
         self.events = by_id(ChangeLog, "entity_events", _EVENTS, EVENT_KEY, ByDate("entity_start_ms"))
         self.attributes = by_id(ChangeLog, "entity_attributes", _ATTRIBUTES, ATTRIBUTE_KEY, ByDate("entity_start_ms"))
         self.relations = by_id(ChangeLog, "entity_relations", _RELATIONS, RELATION_KEY, ByDate("oldest_start_ms"))
         in_lists, by_start = ["term", *newest_first()], ByDate("start_ms")
         self.index = ChangeLog(spark, f"{folder}/entity_index", POSTINGS, POSTING_KEY, in_lists, by_start, True, "term")
         self.rejects = Table(spark, f"{folder}/rejected_puts", f"{ENTITY_PUTS}, error_code int")
-        self._dated = (self.index, self.events, self.attributes, self.relations)
+        self._parts = (self.index, self.events, self.attributes, self.relations)
 
     def is_built(self) -> bool:
-        return all(table.exists() for table in (self.entities, self.rejects, *self._dated))
+        return all(table.exists() for table in (self.entities, self.rejects, *self._parts))
 
     def read(self) -> EntityTables:
         return EntityTables(self.entities.read(), self.events.read(), self.attributes.read(), self.relations.read())
@@ -172,14 +174,12 @@ class EntityStore:
 
     def expire(self, cutoff_ms: int) -> None:
         """Drop the entities that started before the cutoff. Their postings and parts go first, so none is orphaned."""
-        side_by_side(self.spark, *[partial(table.expire, cutoff_ms) for table in self._dated])
-        entities, expired = self.entities.read(), F.col("start_ms") < cutoff_ms
-        if not entities.where(expired).isEmpty():
-            self.entities.replace(entities.where(~expired))
+        side_by_side(self.spark, *[partial(table.expire, cutoff_ms) for table in self._parts])
+        self.entities.expire(cutoff_ms)
 
     def compact(self, max_writes: int = MAX_WRITES) -> None:
-        """Gather the days and buckets that many merges have scattered."""
-        tables = (self.entities, self.rejects, *self._dated)
+        """Gather the days that many merges have scattered. Earlier days, which no longer change, are left alone."""
+        tables = (self.entities, self.rejects, *self._parts)
         side_by_side(self.spark, *[partial(table.compact, max_writes) for table in tables])
 
     def _applied(self, puts: DataFrame, stored: DataFrame | None = None) -> tuple[EntityTables, DataFrame]:
@@ -200,7 +200,7 @@ class EntityStore:
         """The entities, and those pages of the other tables that can hold their parts."""
         entities = materialize(entities)
         places = locate(self.events, entities.withColumn("entity_start_ms", F.col("start_ms")))
-        until_then = [day for day in self.relations.partitions() if day <= max(places.partitions, default="")]
+        until_then = [day for day in self.relations.partitions() if day <= max(places.folders, default="")]
         events, attributes = read_at(self.events, places), read_at(self.attributes, places)
         return EntityTables(entities, events, attributes, read_at(self.relations, places, until_then))
 

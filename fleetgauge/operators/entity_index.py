@@ -72,7 +72,7 @@ def intersect(postings: DataFrame, search: EntitySearch, cursor_start_ms: int |
 
 
 def first_pages(postings: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """The newest entities of every primary filter value, by ``position``. Each task cuts its lists before the shuffle."""
+    """The newest entities of every primary filter value, by ``position``. Lists are cut before the shuffle."""
     listed = postings.where((F.col("kind") == "primary") & F.col("holds"))
     return top_per_key(listed.select(*POSTING_LIST, "entity_id", "start_ms"), POSTING_LIST, newest_first(), limit)
 

@@ -106,8 +106,8 @@ class FileTree:
         size = F.length("content")
         within = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
         placed = lines.withColumn("content", content).withColumn("byte_offset", within)
-        grouped = placed.groupBy(*_LISTING.names, "split", whole_div("byte_offset", piece_bytes).alias("run"))
-        runs = materialize(grouped.agg(F.min("byte_offset").alias("within"), F.sum(size).alias("size"), joined_pieces()))
+        by_run = placed.groupBy(*_LISTING.names, "split", whole_div("byte_offset", piece_bytes).alias("run"))
+        runs = materialize(by_run.agg(F.min("byte_offset").alias("within"), F.sum(size).alias("size"), joined_pieces()))
 
         # A file has one split per hundred megabytes or so, which keeps this window small.
         before = F.sum("size").over(Window.partitionBy("path").orderBy("split")) - F.col("size")

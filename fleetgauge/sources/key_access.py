@@ -1,6 +1,6 @@
 """Reading rows by key, at a cost that follows the number of keys and not the size of the table.
 
-The table is sorted by its ``lookup`` column, which holds text. The keys are dealt out to scans by their partition, and
+The table is sorted by its ``lookup`` column, which holds text. The keys are dealt out to scans by their folder, and
 each scan is given only its own. Parquet then skips the files and row groups whose bounds or Bloom filter rule those
 out, and within the others all pages but those that hold a key.
 """
@@ -24,30 +24,36 @@ _LEAST_ROW_BYTES = 8
 
 
 class Places(NamedTuple):
-    """The partitions that hold some keys and, unless there are too many, each key as a partition and a literal."""
+    """The innermost ``folders`` that hold some keys and, unless there are too many, each key as folder and literal."""
 
-    partitions: Collection[str]
+    folders: Collection[str]
     keys: list[tuple[str, str]] | None
 
 
 def locate(table: Table, wanted: DataFrame) -> Places:
-    """Where the wanted rows lie. They need the table's ``lookup`` column and those that its layout goes by."""
-    keys = wanted.select(table.layout.partition(), text_literal(table.lookup))
-    listed = _few(keys)
-    return Places(table.partitions_of(wanted) if listed is None else {name for name, _ in listed}, listed)
+    """Where the wanted rows lie. They need the table's ``lookup`` column and those that its layout finds keys by."""
+    folder = table.layout.of_key().partition()
+    if (keys := _few(wanted.select(folder, text_literal(table.lookup)))) is None:
+        return Places({name for (name,) in wanted.select(folder).distinct().collect()}, None)
+    return Places({name for name, _ in keys}, keys)
 
 
 def read_at(table: Table, places: Places, partitions: Collection[str] | None = None) -> DataFrame:
     """The rows with these keys, and maybe others. With ``partitions``, each key is looked for in all of those."""
-    keys = places.keys
-    is_small = keys is not None and len(keys) > 1 and _would_read_it_all(table, len(keys))
-    if not keys or (is_small and len(keys) > MAX_LITERALS):
-        return table.read(places.partitions if partitions is None or keys == [] else partitions)
+    keys, stored = places.keys, table.partitions()
+
+    def read(folders: Collection[str]) -> DataFrame:
+        endings = tuple({f"/{name}" for name in folders})
+        own = [name for name in stored if f"/{name}".endswith(endings)]
+        return table.read(partitions if partitions is not None and folders else own)
 
-    def scan(own: list[tuple[str, str]]) -> DataFrame:
-        names, literals = zip(*own)
-        return table.read(names if partitions is None else partitions).where(any_of(table.lookup, literals))
+    def scan(share: list[tuple[str, str]]) -> DataFrame:
+        folders, literals = zip(*share)
+        return read(folders).where(any_of(table.lookup, literals))
 
+    is_small = keys is not None and len(keys) > 1 and _would_read_it_all(table, len(keys))
+    if not keys or (is_small and len(keys) > MAX_LITERALS):
+        return read(places.folders)
     n_scans = 1 if is_small or partitions is not None else _MAX_SCANS
     return reduce(DataFrame.union, map(scan, _shares(keys, len(keys) / n_scans)))
 
@@ -62,17 +68,17 @@ def fetch(table: Table, wanted: DataFrame, on: Sequence[str], partitions: Collec
 
 
 def _shares(keys: list[tuple[str, str]], least: float) -> list[list[tuple[str, str]]]:
-    """The keys of each scan. A new one begins when it is full, or with a new partition once it has ``least`` keys.
+    """The keys of each scan. A new one begins when it is full, or with a new folder once it has ``least`` keys.
 
-    A value goes to one scan with all its partitions, so no row is read twice.
+    A value goes to one scan with all its folders, so no row is read twice.
     """
     shares, share_of = [[]], {}
-    for partition, literal in keys:
+    for folder, literal in keys:
         if literal not in share_of:
-            if len(last := shares[-1]) >= MAX_LITERALS or (len(last) >= least and last[-1][0] != partition):
+            if len(last := shares[-1]) >= MAX_LITERALS or (len(last) >= least and last[-1][0] != folder):
                 shares.append([])
             share_of[literal] = shares[-1]
-        share_of[literal].append((partition, literal))
+        share_of[literal].append((folder, literal))
     return shares
 
 

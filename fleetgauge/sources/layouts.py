@@ -21,23 +21,46 @@ class Layout:
         """The name of a row's partition, such as ``day=2024-10-04/hour=01``."""
         return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value) for name, value in self.columns().items()])
 
+    def of_key(self) -> "Layout":
+        """The innermost levels, by which rows are fetched."""
+        return self
+
+
+@dataclass(frozen=True)
+class ByHash(Layout):
+    """One folder per hash bucket of the key, so the key alone tells where a row is."""
+
+    key: Sequence[str]
+    n_buckets: int
+
+    def columns(self) -> dict[str, Column]:
+        return {"bucket": F.pmod(F.xxhash64(*self.key), F.lit(self.n_buckets)).cast("string")}
+
 
 @dataclass(frozen=True)
 class ByDate(Layout):
-    """One folder per UTC day of a time column. ``hourly`` splits days, which keeps frequent upserts small."""
+    """One folder per UTC day of a time column.
+
+    ``hourly`` splits days, which keeps frequent upserts small. ``buckets`` splits them by key, for rows that are
+    fetched without knowing their time.
+    """
 
     time_col: str
     hourly: bool = False
+    buckets: ByHash | None = None
 
     def columns(self) -> dict[str, Column]:
         time = F.least(F.greatest(F.col(self.time_col), F.lit(FIRST_DATED_MS)), F.lit(LAST_DATED_MS))
         columns = {"day": utc_date(time)}
         if self.hourly:
             columns["hour"] = F.lpad(F.floor(F.pmod(time, F.lit(DAY_MS)) / HOUR_MS).cast("string"), 2, "0")
-        return columns
+        return columns | (self.buckets.columns() if self.buckets else {})
+
+    def of_key(self) -> Layout:
+        return self.buckets or self
 
     def partition_at(self, time_ms: int) -> str:
-        """The name of the partition for this time. Names sort in time order."""
+        """The name of the partition for this time, without its bucket. Names sort in time order."""
         clamped = min(max(time_ms, FIRST_DATED_MS), LAST_DATED_MS)
         moment = datetime(1970, 1, 1) + timedelta(milliseconds=clamped)
         day = f"day={moment.date().isoformat()}"
@@ -52,14 +75,3 @@ class ByValue(Layout):
 
     def columns(self) -> dict[str, Column]:
         return {name: F.expr(expression).cast("string") for name, expression in self.levels.items()}
-
-
-@dataclass(frozen=True)
-class ByHash(Layout):
-    """One folder per hash bucket of the key, so the key alone tells where a row is."""
-
-    key: Sequence[str]
-    n_buckets: int
-
-    def columns(self) -> dict[str, Column]:
-        return {"bucket": F.pmod(F.xxhash64(*self.key), F.lit(self.n_buckets)).cast("string")}

@@ -7,7 +7,7 @@ folder, which counts only once its marker is there::
     <table>/0000000007-<id>/_overwrite.json
 
 The marker's name says which earlier rows the write stands in place of: none (``append``), those of its partitions
-(``overwrite``), those of its partition and all before it (``trim``), or all (``replace`` and ``clear``). It holds the
+(``overwrite``), those of all partitions up to its last (``trim``), or all (``replace`` and ``clear``). It holds the
 schema and the writers' progress notes. Nothing is ever deleted, and a table has one writer at a time.
 """
 
@@ -95,8 +95,9 @@ class Table:
 
     def partitions_in(self, start_ms: int | None, end_ms: int | None) -> list[str]:
         """The partitions of a dated table that can hold a time from ``start_ms`` to before ``end_ms``, in order."""
-        names = [name for name in self.partitions() if start_ms is None or name >= self.layout.partition_at(start_ms)]
-        return [name for name in names if end_ms is None or name <= self.layout.partition_at(end_ms - 1)]
+        first = "" if start_ms is None else self.layout.partition_at(start_ms)
+        last = "" if end_ms is None else self.layout.partition_at(end_ms - 1)
+        return [name for name in self.partitions() if first <= name and name[: len(last)] <= last]
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         if not self.layout.columns():
@@ -153,13 +154,13 @@ class Table:
         return self._publish(write, "append", schema, notes)
 
     def expire(self, cutoff_ms: int) -> "Table":
-        """Drop the rows of a dated table older than the cutoff. At most one partition is rewritten."""
-        border = self.layout.partition_at(cutoff_ms)
-        rows, expired = self.read([border]), F.col(self.layout.time_col) < cutoff_ms
+        """Drop the rows of a dated table older than the cutoff. Only the day or hour of the cutoff is rewritten."""
+        border, on_border = self.layout.partition_at(cutoff_ms), self.partitions_in(cutoff_ms, cutoff_ms + 1)
+        rows, expired = self.read(on_border), F.col(self.layout.time_col) < cutoff_ms
         if min(self.partitions(), default=border) >= border and rows.where(expired).isEmpty():
             return self
         write, horizon_ms = self._write(rows.where(~expired)), self.notes().get("expired_before_ms", cutoff_ms)
-        self._mark_emptied(write, [border])
+        self._mark_emptied(write, self.partitions_in(None, cutoff_ms + 1)[-1:])
         return self._publish(write, "trim", rows.schema, {"expired_before_ms": max(horizon_ms, cutoff_ms)})
 
     def compact(self, max_writes: int = MAX_WRITES) -> "Table":
@@ -210,7 +211,7 @@ class Table:
             if write < first or mode in (None, "clear"):
                 continue
             if mode == "trim":
-                partitions = {later: writes for later, writes in partitions.items() if later > name}
+                partitions = {other: writes for other, writes in partitions.items() if other > name or write in writes}
             elif mode == "overwrite":
                 partitions.pop(name, None)
             if name == folder:

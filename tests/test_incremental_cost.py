@@ -147,7 +147,7 @@ def job_folder(spark, tmp_path_factory):
         "array(named_struct('name', 'status', 'value_json', '1')) AS other_info",
     )
     with session_settings(spark, {"parquet.page.row.count.limit": "8"}):
-        EntityStore(spark, str(folder)).rebuild(frame(spark, "entity_puts", []).unionByName(jobs, True))
+        EntityStore(spark, str(folder), n_buckets=4).rebuild(frame(spark, "entity_puts", []).unionByName(jobs, True))
     return folder
 
 
@@ -185,8 +185,9 @@ def test_bloom_filters_rule_out_new_ids_and_one_id_opens_one_bucket(spark, job_f
     entities = EntityStore(spark, str(job_folder)).entities
     new = spark.range(-1000, 0).selectExpr("'job' AS entity_type", "md5(string(id)) AS entity_id")
     with session_settings(spark, {"parquet.page.row.count.limit": "8"}):
-        found = read_at(entities, locate(entities, new.limit(20)))
+        found = read_at(entities, locate(entities, new))
     with measured(spark, job_folder) as cost:
         assert found.count() == 0
-    assert cost.read < 20
+    # Every file has a page for each of these ids, so without the filters most rows would be read.
+    assert cost.read < N_JOBS / 10
     assert len({path.split("/")[-2] for path in read_at(entities, locate(entities, new.limit(1))).inputFiles()}) == 1
