@@ -1,5 +1,8 @@
 """The collector: load posted envelopes into the metric store and bring its rollups up to date."""
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from fleetgauge.session import side_by_side
 from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.metric_json import accepted_batches, parse_metric_posts, rejected_parts
 
+Result = TypeVar("Result")
+
 
 def import_batches(spark: SparkSession, input_dir: str, output_dir: str) -> MetricStore:
     """Copy already parsed batches (``metric_records``) into the raw table. A repeated key keeps its last batch."""
@@ -27,17 +32,17 @@ def import_batches(spark: SparkSession, input_dir: str, output_dir: str) -> Metr
     return store
 
 
-def _posted_batches(store: MetricStore, input_dir: str) -> DataFrame:
-    """Parse the posts once, quarantine what is refused, and keep the last batch per series and receive time."""
+def _load_posts(store: MetricStore, input_dir: str, save: Callable[[DataFrame], Result]) -> Result:
+    """Parse the posts once, quarantine what is refused, and ``save`` the last batch per series and receive time."""
     parsed = materialize(parse_metric_posts(load_table(store.spark, input_dir, "collector_posts", spread=True)))
-    store.rejects.upsert(rejected_parts(parsed))
-    return last_per_key(accepted_batches(parsed), store.raw.keys, ["seq", "position"]).drop("position")
+    batches = last_per_key(accepted_batches(parsed), store.raw.keys, ["seq", "position"]).drop("position")
+    return side_by_side(store.spark, lambda: save(batches), lambda: store.rejects.upsert(rejected_parts(parsed)))[0]
 
 
 def ingest_metrics(spark: SparkSession, input_dir: str, output_dir: str) -> MetricStore:
     """Upsert the batches of posted envelopes (``collector_posts``) into the raw table."""
     store = MetricStore(spark, output_dir)
-    store.raw.upsert(_posted_batches(store, input_dir))
+    _load_posts(store, input_dir, store.raw.upsert)
     return store
 
 
@@ -50,7 +55,7 @@ def run_collector(spark: SparkSession, input_dir: str, output_dir: str) -> Metri
     store = MetricStore(spark, output_dir)
     store.create_missing()
     is_first_load = not (store.raw.partitions() or store.slices.partitions())
-    batches = materialize(_posted_batches(store, input_dir))
+    batches = _load_posts(store, input_dir, materialize)
     replaced = join_on(store.raw.read_near(batches), batches.select(*store.raw.keys), store.raw.keys, "left_semi")
     changed = store.changed.append(batches.unionByName(replaced)).read()
     store.raw.upsert(batches)

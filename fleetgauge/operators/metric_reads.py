@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.keyed import scan_key_range
 from fleetgauge.operators.rollups import SLICE_MS, cluster_average, cluster_slices
-from fleetgauge.operators.samples import merge_series, series_heads
+from fleetgauge.operators.samples import explode_points, merge_series, series_heads
 from fleetgauge.plans.picking import check_limit
-from fleetgauge.plans.staging import with_costly_column
 from fleetgauge.schemas import SERIES
 
 # One day of 15-second slices.
@@ -87,14 +86,14 @@ def read_cluster_metrics(slices: DataFrame, request: MetricRequest) -> DataFrame
     return cluster_average(limit_metrics(select_metrics(slices, request, "slice_ms"), request.limit, "slice_ms"))
 
 
-def _within_whole_slices(batches: DataFrame, start_ms: int | None, end_ms: int | None) -> DataFrame:
-    """The batches cut down to the points of the slices that begin in this span. Those left without any go."""
-
-    def is_wanted(point: Column) -> Column:
-        from_start = F.lit(True) if start_ms is None else point["ts_ms"] >= start_ms + -start_ms % SLICE_MS
-        return from_start if end_ms is None else from_start & (point["ts_ms"] < end_ms + -end_ms % SLICE_MS)
-
-    return with_costly_column(batches, "points", F.filter("points", is_wanted)).where(F.array_size("points") > 0)
+def _slices_in(batches: DataFrame, span_ms: tuple[int | None, int | None]) -> DataFrame:
+    """Roll up the slices that begin in the span. A batch that lies wholly outside them is not shuffled."""
+    start_ms, end_ms = (None if bound is None else bound + -bound % SLICE_MS for bound in span_ms)
+    if start_ms is not None:
+        batches = batches.where(F.array_max("points.ts_ms") >= start_ms)
+    if end_ms is not None:
+        batches = batches.where(F.array_min("points.ts_ms") < end_ms)
+    return cluster_slices(batches, lambda own: scan_key_range(explode_points(own), "ts_ms", start_ms, end_ms))
 
 
 def query_metrics(
@@ -102,12 +101,12 @@ def query_metrics(
 ) -> DataFrame:
     """The main read: a request without a host is answered from the rollup, any other from raw rows.
 
-    Without stored ``slices``, the requested ones are rolled up on the spot. Only their samples are shuffled.
+    Without stored ``slices``, the requested ones are rolled up on the spot.
     """
     if request.hostname is not None:
         return read_host_metrics(batches, request, grouped)
     if slices is None:
-        slices = cluster_slices(_within_whole_slices(_select_series(batches, request), *request.span_ms))
+        slices = _slices_in(_select_series(batches, request), request.span_ms)
     return read_cluster_metrics(slices, request)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.times import HOUR_MS
 from fleetgauge.operators.liveness import TIMEOUT_MS, expiries, track_members
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.picking import last_per_key
@@ -39,6 +40,8 @@ def stream_expiries(
         reports.append(expiries(lives), batch)
         going_on = lives.where(~F.col("expired")).drop("expired")
         timers.append(_changed_timers(going_on, live, clock_ms), batch, {"clock_ms": clock_ms})
+        if timers.partitions_in(None, hour_ms := clock_ms // HOUR_MS * HOUR_MS):
+            timers.expire(hour_ms)
 
     heartbeats = follow_inbox(spark, inbox, "heartbeats")
     run_stream(heartbeats, f"{output_dir}/checkpoints/expiries", save, every_seconds=every_seconds)
