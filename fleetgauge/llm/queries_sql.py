@@ -42,7 +42,8 @@ WITH texts AS MATERIALIZED (
         (('0x' || left(sha256(concat('2024:', doc_id)), 8))::BIGINT + 0.5::DOUBLE) / 4294967296)))::BIGINT AS score
     FROM texts LEFT JOIN weights USING (row_no) WHERE NOT is_target
 )
-SELECT *, CASE WHEN n_features >= 20 AND row_number() OVER best <= 10 * count(*) FILTER (n_features >= 20) OVER () // 100
+SELECT *, CASE WHEN n_features >= 20
+                        AND row_number() OVER best <= 10 * count(*) FILTER (n_features >= 20) OVER () // 100
                THEN row_number() OVER best END AS rank
 FROM scored
 WINDOW best AS (PARTITION BY n_features >= 20 ORDER BY score DESC, doc_id NULLS LAST)
