@@ -29,7 +29,7 @@ def stream_envelope_files(
     one_per_line: bool = False,
     every_seconds: int | None = None,
 ) -> None:
-    """Give ``save`` the parsed posts of the files that appear under ``inbox``: one per file, or per non-empty line.
+    """Give ``save`` the parsed posts of the files that appear under ``inbox``: one per non-empty file or line.
 
     A post is received when its file was last changed. Its id follows those of earlier micro-batches, by that time,
     the path and the line, and is the same if the micro-batch is replayed. A sender writes under a name that begins

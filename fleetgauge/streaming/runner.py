@@ -14,12 +14,14 @@ from fleetgauge.sources.table import Batch
 
 # Input per micro-batch and core. It bounds the work of one step, also while a backlog is being caught up.
 BYTES_PER_CORE = 16 * 1024**2
+# By default Spark passes over, without a word, a file that was last changed a week before the newest one.
+_ANY_AGE = "36500d"
 
 
 def inbox_reader(spark: SparkSession, schema: str) -> DataStreamReader:
     """Reads arriving files oldest first, in micro-batches of bounded size."""
     max_bytes = BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=max_bytes, maxFileAge=_ANY_AGE)
 
 
 def follow_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.bloom import BloomFilters
@@ -39,6 +40,13 @@ def test_a_merge_that_would_swell_a_file_chooses_new_ranges(spark, tmp_path):
     assert max(len(_own_rows(file)) for file in tmp_path.glob("3/rows/part-*")) <= 100
 
 
+def test_a_folder_in_use_is_never_overwritten(spark, tmp_path):
+    dataset = SortedDataset.write(spark.range(3), ["id"], str(tmp_path))
+    with pytest.raises(AnalysisException):
+        SortedDataset.write(spark.range(9), ["id"], str(tmp_path))
+    assert dataset.scan().count() == 3
+
+
 def test_the_closest_keys_on_both_sides(spark):
     entries = spark.range(10, 100, 10).select(F.col("id").cast("string").alias("key"))
     probes = spark.range(1).select(F.explode(F.lit(["55", "20", "00", "99", None])).alias("key"))

@@ -1,6 +1,7 @@
 """Streams hold back, forget and recover as they should."""
 
 import json
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
@@ -119,6 +120,7 @@ def test_envelope_files_that_arrive_across_a_restart_give_each_point_once(spark,
     with dying_before_commit("received_files"):
         stream_points(spark, f"{mounted}/inbox", f"{tmp_path}/out", source="files")
     arrive(c=envelope({"1": 5, "3": 3}))
+    os.utime(tmp_path / "inbox/c", (0, 1))
     store = stream_points(spark, f"{mounted}/inbox", f"{tmp_path}/out", source="files")
     assert tuples(store.points.read(), "ts_ms", "value") == [(1, 1), (3, 3)]
     assert tuples(store.rejects.read(), "post_id", "reason") == [(1, "bad_sample_value"), (2, "bad_body")]
