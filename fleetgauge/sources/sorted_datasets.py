@@ -37,7 +37,9 @@ class SortedDataset:
     ) -> "SortedDataset":
         """Sort rows into a new folder."""
         spark = rows.sparkSession
-        n_files = min(max(spark.sparkContext.defaultParallelism, -(-rows.count() // rows_per_file)), MAX_BUCKETS)
+        chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+        needed = -(-rows.count() // rows_per_file)
+        n_files = min(max(spark.sparkContext.defaultParallelism, chosen, needed), MAX_BUCKETS)
         # The partition a row came from breaks ties, so a flood of equal keys is still cut into several files.
         ranged = rows.withColumn(_LABEL, F.spark_partition_id()).repartitionByRange(n_files, *order, _LABEL)
         labelled = ranged.withColumn(_LABEL, _labels(spark, n_files)[F.spark_partition_id()])
