@@ -4,8 +4,8 @@ The probability of a token is that of its class after the previous token's class
 its class. Emissions are smoothed by adding a constant to every count, with one unseen word for each group of rare
 words. Transitions are smoothed towards the classes' overall frequencies. So every text has a finite score.
 
-The vocabulary grows with the corpus and stays a table. Tasks hold only its most frequent words, and the other
-tokens get their exact counts and their units from a join.
+The vocabulary grows with the corpus and stays a table. Tasks hold only its most frequent words and a bounded
+number of classes. The other tokens get their exact counts, their units and their classes from a join.
 """
 
 import math
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.batches import bounded_slices
 from fleetgauge.llm.corpus import SMALL_BATCHES, Carried, stage, whole_text
 from fleetgauge.llm.lexicon import END, Lexicon, TokenStream, ending_groups, pack, predecessors, unpack
-from fleetgauge.llm.word_classes import cluster_units
+from fleetgauge.llm.word_classes import Layout, cluster_units
 from fleetgauge.plans.joins import join_on
 from fleetgauge.session import session_settings
 
@@ -35,8 +35,9 @@ _RARE = "rare array<struct<at: int, word: string>>"
 class ClassModel:
     """``vocabulary`` has the count ``n`` and ``rank`` of every ``word``: ``n_tokens`` in all, of ``n_types`` words.
 
-    ``classes`` gives the class of each unit of the clustering, ``transitions`` the probability of each class after
-    each other, and ``masses`` the smoothed number of tokens in each class.
+    ``classes`` gives the class of each unit in the head of the clustering; a word beyond it has a ``word_class`` in the
+    vocabulary. ``transitions`` is the probability of each class after each other, and ``masses`` the smoothed number
+    of tokens in each class.
     """
 
     vocabulary: DataFrame
@@ -57,34 +58,46 @@ def fit_class_model(
     sweeps: int = 5,
     smoothing: float = 0.5,
     lexicon_words: int = 200_000,
+    head_words: int = 4_000_000,
 ) -> ClassModel:
     """Count every token and every pair of neighbours in ``docs``, and cluster the words by exchange.
 
     Every word seen ``least_count`` times or more is exchanged on its own neighbours, however many there are. The
     others, by default those seen once, move in ``rare_groups`` groups by their ending, from which unseen words get
-    their classes. ``lexicon_words`` bounds the words sent to tasks; the scores do not depend on it. Without any
-    document the model still scores every text, with all its tokens unknown.
+    their classes. ``lexicon_words`` bounds the words sent to tasks; the scores do not depend on it. ``head_words``
+    bounds the classes sent to tasks, at a byte each. Further words are exchanged alike, with their classes in a table.
+    Without any document the model still scores every text, with all its tokens unknown.
     """
-    if n_classes < 2 or rare_groups < 1 or smoothing <= 0:
-        raise ValueError("the model needs two classes, one group of rare words and some smoothing")
+    if n_classes < 2 or rare_groups < 1 or smoothing <= 0 or head_words < 0:
+        raise ValueError("the model needs two classes, one group of rare words, some smoothing and no negative bound")
     texts = docs.select(whole_text().alias("text"))
     words = texts.mapInArrow(_count_words, "word string, n long")
     vocabulary = _ranked(stage(words.groupBy("word").agg(F.sum("n").alias("n"))))
     is_single = (F.col("n") >= least_count) & (F.col("word") != END)
     totals = F.zeroifnull(F.sum("n")), F.count("*"), F.count_if(is_single) + 1
     n_tokens, n_types, n_single = vocabulary.agg(*totals).first()
-    lexicon = _lexicon(vocabulary, lexicon_words, n_single, rare_groups)
-    singles = vocabulary.where(F.col("rank") < n_single).withColumnRenamed("rank", "unit")
-    groups = _group_sizes(vocabulary, n_single, rare_groups)
-    sizes = singles.select("unit", "n").union(groups.select("unit", "n"))
+    n_held, rank = min(n_single, head_words + 1), F.col("rank")
+    lexicon = _lexicon(vocabulary, min(lexicon_words, head_words), n_held, rare_groups)
+    # The groups of rare words are frequent units, so they are numbered before the tail.
+    unit = F.when(rank < n_held, rank).otherwise(rank + rare_groups)
+    singles = vocabulary.where(rank < n_single).select("word", "n", unit.alias("unit"))
+    groups = _group_sizes(vocabulary.where(rank >= n_single), n_held, rare_groups)
+    layout = Layout.of(singles.select("unit", "n").union(groups.drop("n_words")), lexicon.n_units, n_single - n_held)
     with session_settings(docs.sparkSession, SMALL_BATCHES):
         corpus = _with_units(texts, singles, lexicon)
-        classes, counts = cluster_units(corpus, _read_units, sizes, lexicon.n_units, n_classes, sweeps)
+        classes, tail, counts = cluster_units(corpus, _read_units, layout, n_classes, sweeps)
 
     masses = counts.sum(axis=1)
     np.add.at(masses, classes, smoothing)
     for unit, n_words in groups.select("unit", "n_words").collect():
         masses[classes[unit]] += smoothing * n_words
+    if tail:
+        for word_class, n_words in tail.classes.groupBy("word_class").count().collect():
+            masses[word_class] += smoothing * n_words
+        by_rank = tail.classes.select((F.col("unit") - rare_groups).alias("rank"), "word_class")
+        vocabulary = stage(vocabulary.join(by_rank, "rank", "left").select(*vocabulary.columns, "word_class"))
+    else:
+        vocabulary = vocabulary.withColumn("word_class", F.lit(None).cast("long"))
     smoothed = counts + n_classes * masses / masses.sum()
     transitions = smoothed / smoothed.sum(axis=1, keepdims=True)
     return ClassModel(vocabulary, n_tokens, n_types, smoothing, lexicon, classes, transitions, masses)
@@ -104,7 +117,9 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     rare = join_on(scored.select("row_no", F.inline("sums.rare")), model.vocabulary, ["word"])
     gain = F.log10(F.col("n") / model.smoothing + 1)
-    single = F.when(F.col("rank") < model.lexicon.n_single, F.struct("at", F.col("rank").alias("unit")))
+    in_head = F.col("rank") < model.lexicon.n_single
+    slot = F.when(in_head, F.col("rank")).otherwise(len(model.classes) + F.col("word_class"))
+    single = F.when(slot.isNotNull(), F.struct("at", slot.alias("slot")))
     found = rare.groupBy("row_no").agg(
         F.count("*").alias("n_found"), F.sum(gain).alias("gain"), F.collect_list(single).alias("singles")
     )
@@ -154,14 +169,14 @@ def _lexicon(vocabulary: DataFrame, size: int, n_single: int, rare_groups: int)
     return Lexicon(words, counts, ranks, n_single, rare_groups)
 
 
-def _group_sizes(vocabulary: DataFrame, n_single: int, rare_groups: int) -> DataFrame:
+def _group_sizes(rare_words: DataFrame, first_unit: int, rare_groups: int) -> DataFrame:
     """The ``n`` tokens and ``n_words`` distinct words of each ``unit`` that is a group of rare words."""
 
     @F.arrow_udf("long")
     def unit_of(words: pa.Array) -> pa.Array:
-        return pa.array(n_single + ending_groups(words, rare_groups))
+        return pa.array(first_unit + ending_groups(words, rare_groups))
 
-    by_unit = vocabulary.where(F.col("rank") >= n_single).groupBy(unit_of("word").alias("unit"))
+    by_unit = rare_words.groupBy(unit_of("word").alias("unit"))
     return stage(by_unit.agg(F.sum("n").alias("n"), F.count("*").alias("n_words")))
 
 
@@ -184,17 +199,18 @@ def _with_units(texts: DataFrame, singles: DataFrame, lexicon: Lexicon) -> DataF
     runs = stage(runs.withColumn("run_no", F.monotonically_increasing_id()))
     rare = join_on(runs.select("run_no", F.inline("rare")), singles, ["word"])
     found = rare.groupBy("run_no").agg(F.collect_list(F.struct("at", "unit")).alias("singles"))
-    return runs.join(stage(found).hint("merge"), "run_no", "left").select("codes", "units", "singles")
+    joined = runs.join(stage(found).hint("merge"), "run_no", "left")
+    return joined.select(F.xxhash64("run_no").alias("name"), "codes", "units", "singles")
 
 
-def _read_units(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _read_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
-        for codes, known, singles in zip(*batch.columns):
+        for name, codes, known, singles in zip(*batch.columns):
             units = unpack(known.as_py())
             if singles.is_valid:
                 at, found = (column.to_numpy() for column in singles.values.flatten())
                 units[at] = found
-            yield units[unpack(codes.as_py())]
+            yield name.as_py(), units[unpack(codes.as_py())]
 
 
 def _scores_in_task(lexicon: Lexicon, classes: np.ndarray, smoothing: float) -> Column:
@@ -221,7 +237,11 @@ def _scores_in_task(lexicon: Lexicon, classes: np.ndarray, smoothing: float) ->
 
 
 def _log_classes(classes: np.ndarray, transitions: np.ndarray, masses: np.ndarray) -> Column:
-    """What a text's classes add to its score, once the ``singles`` from the join have been given their own."""
+    """What a text's classes add to its score, once the ``singles`` from the join have been given their own.
+
+    A single's ``slot`` is its unit if that is in the head. The slots after those stand for the classes themselves.
+    """
+    classes = np.append(classes, np.arange(len(masses)).astype(classes.dtype))
     log_steps = np.log10(np.divide(transitions, masses, out=np.ones_like(transitions), where=masses > 0))
 
     @F.arrow_udf("double")
@@ -229,8 +249,8 @@ def _log_classes(classes: np.ndarray, transitions: np.ndarray, masses: np.ndarra
         per_text = known.to_pylist()
         starts = np.cumsum([0, *map(len, per_text)])[:-1] // classes.itemsize
         token_classes = np.frombuffer(bytearray().join(per_text), classes.dtype)
-        at, units = (column.to_numpy() for column in singles.flatten().flatten())
-        token_classes[np.repeat(starts, singles.value_lengths().fill_null(0).to_numpy()) + at] = classes[units]
+        at, slots = (column.to_numpy() for column in singles.flatten().flatten())
+        token_classes[np.repeat(starts, singles.value_lengths().fill_null(0).to_numpy()) + at] = classes[slots]
         return pa.array(np.add.reduceat(log_steps[predecessors(token_classes), token_classes], starts))
 
     return log_classes("sums.classes", "singles")

@@ -2,8 +2,10 @@
 
 What moves between classes is a *unit*, numbered from 0: a word, or a group of rare words. Unit 0 is the end of a
 text and has class 0 to itself. The exchange is distributed as by Uszkoreit and Brants (2008): each task tries the
-units of a shard against its own copy of the class counts, and Spark then recounts under all their moves. The pairs
-of neighbours stay a table; tasks are sent only the current class of each unit, a byte for up to 256 classes.
+units of a shard against its own copy of the class counts, and Spark then recounts under all their moves.
+
+The pairs of neighbours stay a table. Tasks are sent the classes of a bounded *head* of frequent units, whose pairs
+with each other are kept packed. All further units are the *tail*: plain rows, joined with a table of their classes.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,14 +13,17 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.numbers import whole_div
 from fleetgauge.llm.corpus import stage
 from fleetgauge.llm.lexicon import pack, predecessors, unpack
+from fleetgauge.llm.tail_units import TAIL_CLASSES, TAIL_PAIRS, Tail
 
 _UNITS_PER_SHARD = 8192
 _TOKENS_PER_PART = 1 << 19
@@ -28,33 +33,60 @@ _TURNS = 2
 _SHARE_PER_STEP = 1 / 4096
 _UNITS_PER_STEP = 512
 _PAIRS = "shard long, part long, forward boolean, gaps binary, n binary"
+_MOVES = "shard long, classes binary, changed boolean"
 
 Batches = Iterator[pa.RecordBatch]
 
 
+class Clustering(NamedTuple):
+    """The classes of the ``head``, those of the ``tail`` if there is one, and how often each follows each other."""
+
+    head: np.ndarray
+    tail: Tail | None
+    counts: np.ndarray
+
+
 @dataclass(frozen=True)
-class _Layout:
-    """Units are dealt to shards in turn. A shard's pairs are cut by neighbour into more parts the more it has."""
+class Layout:
+    """The head's units are dealt to its shards in turn, and those of the tail to further shards.
 
-    n_units: int
+    A shard of the head has the more parts the more tokens it has. A run of texts adds to just one of them.
+    """
+
+    n_head: int
+    n_tail: int
     n_parts: np.ndarray
 
     @classmethod
-    def of(cls, sizes: DataFrame, n_units: int) -> "_Layout":
-        n_parts = np.ones(_TURNS * -(-n_units // (_TURNS * _UNITS_PER_SHARD)), np.int64)
-        for shard, n_tokens in sizes.groupBy(F.col("unit") % len(n_parts)).sum("n").collect():
+    def of(cls, sizes: DataFrame, n_head: int, n_tail: int) -> "Layout":
+        n_parts, unit = np.ones(_shards_for(n_head), np.int64), F.col("unit")
+        for shard, n_tokens in sizes.where(unit < n_head).groupBy(unit % len(n_parts)).sum("n").collect():
             n_parts[shard] += n_tokens // _TOKENS_PER_PART
-        return cls(n_units, n_parts)
+        return cls(n_head, n_tail, n_parts)
 
     @property
     def n_shards(self) -> int:
+        """The number of shards of the head."""
         return len(self.n_parts)
 
+    def units(self, shard: int) -> np.ndarray:
+        if shard < self.n_shards:
+            return np.arange(shard, self.n_head, self.n_shards)
+        return self.n_head + np.arange(shard - self.n_shards, self.n_tail, _shards_for(self.n_tail))
+
+    def seats(self) -> dict[str, Column]:
+        """The ``shard`` of a ``unit`` and its ``place`` there."""
+        in_tail = F.col("unit") >= self.n_head
+        number = F.col("unit") - F.when(in_tail, self.n_head).otherwise(0)
+        n_shards = F.when(in_tail, _shards_for(self.n_tail)).otherwise(self.n_shards)
+        first_shard = F.when(in_tail, self.n_shards).otherwise(0)
+        return {"shard": first_shard + number % n_shards, "place": whole_div(number, n_shards)}
+
     def pairs(self, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each pair of a part: the place of its unit in the shard, the neighbour and the count."""
         cells = np.cumsum(unpack(row["gaps"]))
-        places = cells // self.n_units
-        return places, cells - places * self.n_units, unpack(row["n"])
+        places = cells // self.n_head
+        return places, cells - places * self.n_head, unpack(row["n"])
 
 
 def log_likelihood(counts: np.ndarray) -> float:
@@ -64,40 +96,67 @@ def log_likelihood(counts: np.ndarray) -> float:
 
 def cluster_units(
     corpus: DataFrame,
-    read: Callable[[Batches], Iterator[np.ndarray]],
-    sizes: DataFrame,
-    n_units: int,
+    read: Callable[[Batches], Iterator[tuple[int, np.ndarray]]],
+    layout: Layout,
     n_classes: int,
     sweeps: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best classes met while giving each unit ``sweeps`` chances to move, and their pair counts.
+) -> Clustering:
+    """The best classes met while giving each unit ``sweeps`` chances to move.
 
-    ``read`` turns batches of ``corpus`` into the units of whole texts. ``sizes`` has the ``n`` tokens of each ``unit``.
+    ``read`` turns batches of ``corpus`` into runs of whole texts: a hash that names the run, and its units.
     """
-    layout, key = _Layout.of(sizes, n_units), ["part", "forward"]
-    pieces = corpus.mapInArrow(partial(_count_pairs, layout, read), _PAIRS)
+    key = ["part", "forward"]
+    pieces = corpus.mapInArrow(lambda batches: head_pairs(layout, read(batches)), _PAIRS)
     pairs = stage(pieces.repartition(*key).sortWithinPartitions(*key).mapInArrow(_merge_pairs, _PAIRS))
 
-    classes = np.insert(np.resize(np.arange(1, n_classes, dtype=np.min_scalar_type(n_classes - 1)), n_units - 1), 0, 0)
-    counts = _class_pair_counts(pairs, layout, classes, n_classes)
-    best, idle_turns = (classes, counts), 0
+    def counted(head: np.ndarray, tail: Tail | None) -> Clustering:
+        return Clustering(head, tail, _class_pair_counts(pairs, layout, head, tail, n_classes))
+
+    dealt = np.resize(np.arange(1, n_classes, dtype=np.min_scalar_type(n_classes - 1)), layout.n_head - 1)
+    head, tail = np.insert(dealt, 0, 0), None
+    if layout.n_tail:
+        found = corpus.mapInArrow(lambda batches: _tail_pairs(layout, read(batches)), TAIL_PAIRS)
+        units = corpus.sparkSession.range(layout.n_head, layout.n_head + layout.n_tail).toDF("unit")
+        classes = units.withColumn("word_class", (F.col("unit") - 1) % (n_classes - 1) + 1)
+        tail = Tail.of(stage(found.groupBy("first", "second").agg(F.sum("n").alias("n"))), classes, head)
+
+    current = best = counted(head, tail)
+    idle_turns = 0
     for turn in range(sweeps * _TURNS):
-        movers = pairs.where(F.col("shard") % _TURNS == turn % _TURNS)
-        by_class = partial(_neighbour_classes, layout, classes, n_classes)
-        neighbours = movers.mapInArrow(by_class, _PAIRS).repartition("shard").sortWithinPartitions("shard")
-        moves = neighbours.mapInArrow(partial(_exchange_shards, layout, classes, counts), "shard long, classes binary")
-        moved = classes.copy()
-        # Staging frees the shuffle files of each turn.
-        for shard, chosen in stage(moves).collect():
-            moved[shard :: layout.n_shards] = unpack(chosen)
-        idle_turns = idle_turns + 1 if np.array_equal(moved, classes) else 0
+        moved = _take_turn(pairs, layout, current, F.col("shard") % _TURNS == turn % _TURNS)
+        idle_turns = 0 if moved else idle_turns + 1
         if idle_turns == _TURNS:
             break
-        classes, counts = moved, _class_pair_counts(pairs, layout, moved, n_classes)
-        best = max(best, (classes, counts), key=lambda candidate: log_likelihood(candidate[1]))
+        if moved:
+            current = counted(*moved)
+            best = max(best, current, key=lambda candidate: log_likelihood(candidate.counts))
     return best
 
 
+def _take_turn(
+    pairs: DataFrame, layout: Layout, start: Clustering, is_mover: Column
+) -> tuple[np.ndarray, Tail | None] | None:
+    """The head and the tail after the shards of ``is_mover`` have tried their units; None if no unit moved."""
+    head, tail, counts = start
+    neighbours = pairs.where(is_mover).mapInArrow(partial(_neighbour_classes, layout, head, len(counts)), _PAIRS)
+    if tail:
+        neighbours = neighbours.union(_from_tail(layout, tail, len(counts), is_mover))
+    by_shard = neighbours.repartition("shard").sortWithinPartitions("shard")
+    # Staging frees the shuffle files of each turn.
+    moves = stage(by_shard.mapInArrow(partial(_exchange_shards, layout, head, counts), _MOVES))
+
+    moved, in_head = head.copy(), F.col("shard") < layout.n_shards
+    for shard, chosen, _ in moves.where(in_head).collect():
+        moved[layout.units(shard)] = unpack(chosen)
+    if np.array_equal(moved, head) and moves.where("changed").isEmpty():
+        return None
+    if tail:
+        resting = tail.classes.withColumns(layout.seats()).where(~is_mover).select(tail.classes.columns)
+        tried = moves.where(~in_head).mapInArrow(partial(_unit_rows, layout), TAIL_CLASSES)
+        tail = Tail.of(tail.pairs, resting.union(tried), moved)
+    return moved, tail
+
+
 def exchange(
     after: np.ndarray, before: np.ndarray, repeats: np.ndarray, homes: np.ndarray, counts: np.ndarray
 ) -> np.ndarray:
@@ -151,26 +210,40 @@ def _packed(cells: np.ndarray, n: np.ndarray) -> dict:
     return {"gaps": pack(np.diff(cells, prepend=0)), "n": pack(n)}
 
 
-def _count_pairs(layout: _Layout, read: Callable, batches: Batches) -> Batches:
-    """Every pair of neighbours twice: ``forward`` in the shard of its first unit, and back in that of its second."""
-    first_parts, n_cells = np.cumsum(layout.n_parts) - layout.n_parts, _UNITS_PER_SHARD * layout.n_units
-    shard_of = np.repeat(np.arange(layout.n_shards), layout.n_parts)
-    for units in read(batches):
-        leaders = predecessors(units)
-        for forward, own, other in ((True, leaders, units), (False, units, leaders)):
+def _shards_for(n_units: int) -> int:
+    return _TURNS * -(-n_units // (_TURNS * _UNITS_PER_SHARD))
+
+
+def head_pairs(layout: Layout, runs: Iterator[tuple[int, np.ndarray]]) -> Batches:
+    """Every pair within the head twice: ``forward`` in the shard of its first unit, and back in that of its second.
+
+    A run gives at most one row per shard and direction, however large the corpus is.
+    """
+    first_parts, n_cells = np.cumsum(layout.n_parts) - layout.n_parts, _UNITS_PER_SHARD * layout.n_head
+    for name, units in runs:
+        parts, leaders = first_parts + name % layout.n_parts, predecessors(units)
+        if layout.n_tail:
+            in_head = np.maximum(leaders, units) < layout.n_head
+            leaders, units = leaders[in_head], units[in_head]
+        for forward, own, other in ((True, leaders, units), (False, units, leaders)) if len(units) else ():
             places, shards = np.divmod(own, layout.n_shards)
-            parts = first_parts[shards] + other % layout.n_parts[shards]
-            shape = len(shard_of), _UNITS_PER_SHARD, layout.n_units
-            keys, n = np.unique(np.ravel_multi_index((parts, places, other), shape), return_counts=True)
-            parts, cells = np.divmod(keys, n_cells)
+            keys, n = np.unique(shards * n_cells + places * layout.n_head + other, return_counts=True)
+            shards, cells = np.divmod(keys, n_cells)
             yield pa.RecordBatch.from_pylist(
                 [
-                    {"shard": shard_of[parts[a]], "part": parts[a], "forward": forward} | _packed(cells[a:b], n[a:b])
-                    for a, b in pairwise(np.flatnonzero(np.diff(parts, prepend=-1, append=-1)))
+                    {"shard": shards[a], "part": parts[shards[a]], "forward": forward} | _packed(cells[a:b], n[a:b])
+                    for a, b in pairwise(np.flatnonzero(np.diff(shards, prepend=-1, append=-1)))
                 ]
             )
 
 
+def _tail_pairs(layout: Layout, runs: Iterator[tuple[int, np.ndarray]]) -> Batches:
+    for _, units in runs:
+        leaders = predecessors(units)
+        at = np.flatnonzero(np.maximum(leaders, units) >= layout.n_head)
+        yield pa.record_batch({"first": leaders[at], "second": units[at], "n": np.ones_like(at)})
+
+
 def _merge_pairs(batches: Batches) -> Batches:
     for _, group in groupby(_rows(batches), itemgetter("part", "forward")):
         pieces = list(group)
@@ -180,7 +253,9 @@ def _merge_pairs(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist([pieces[0] | _packed(cells, n)])
 
 
-def _class_pair_counts(pairs: DataFrame, layout: _Layout, classes: np.ndarray, n_classes: int) -> np.ndarray:
+def _class_pair_counts(
+    pairs: DataFrame, layout: Layout, classes: np.ndarray, tail: Tail | None, n_classes: int
+) -> np.ndarray:
     """How often each class follows each other."""
 
     def count(batches: Batches) -> Batches:
@@ -191,13 +266,15 @@ def _class_pair_counts(pairs: DataFrame, layout: _Layout, classes: np.ndarray, n
             total += np.bincount(own[places] + classes[others], n, len(total))
         yield pa.record_batch({"cell": np.flatnonzero(total), "n": total[total > 0]})
 
-    counts = np.zeros(n_classes**2)
-    for cell, n in pairs.where("forward").mapInArrow(count, "cell long, n double").groupBy("cell").sum("n").collect():
+    counts, cells = np.zeros(n_classes**2), pairs.where("forward").mapInArrow(count, "cell long, n double")
+    if tail:
+        cells = cells.union(tail.class_pairs(n_classes))
+    for cell, n in cells.groupBy("cell").sum("n").collect():
         counts[cell] = n
     return counts.reshape(n_classes, n_classes)
 
 
-def _neighbour_classes(layout: _Layout, classes: np.ndarray, n_classes: int, batches: Batches) -> Batches:
+def _neighbour_classes(layout: Layout, classes: np.ndarray, n_classes: int, batches: Batches) -> Batches:
     """Sum each part by unit and class of neighbour. A unit next to itself counts as a class after the last."""
     for row in _rows(batches):
         places, others, n = layout.pairs(row)
@@ -208,12 +285,38 @@ def _neighbour_classes(layout: _Layout, classes: np.ndarray, n_classes: int, bat
         yield pa.RecordBatch.from_pylist([row | _packed(cells, totals[cells])])
 
 
-def _exchange_shards(layout: _Layout, start: np.ndarray, start_counts: np.ndarray, batches: Batches) -> Batches:
+def _from_tail(layout: Layout, tail: Tail, n_classes: int, is_mover: Column) -> DataFrame:
+    """The tail's share of :func:`_neighbour_classes`. A row without direction holds the classes of a shard's units."""
+
+    def packed(batches: Batches) -> Batches:
+        for batch in batches:
+            for shard, forward, entries in zip(*batch.columns):
+                cells, n = (column.to_numpy() for column in entries.values.flatten())
+                row = {name: [value] for name, value in _packed(cells, n).items()}
+                yield pa.record_batch({"shard": [shard], "part": [0], "forward": pa.array([forward], pa.bool_())} | row)
+
+    seen = tail.neighbours(n_classes).withColumns(layout.seats()).where(is_mover)
+    cell = F.col("place") * (n_classes + 1) + F.col("kind")
+    sums = seen.groupBy("shard", "forward", cell.alias("cell")).agg(F.sum("n").alias("n"))
+    homes = tail.classes.withColumns(layout.seats()).where(is_mover).select("shard", F.lit(None), "place", "word_class")
+    lists = sums.union(homes).groupBy("shard", "forward").agg(F.sort_array(F.collect_list(F.struct("cell", "n"))))
+    return lists.toDF("shard", "forward", "entries").mapInArrow(packed, _PAIRS)
+
+
+def _unit_rows(layout: Layout, moves: Batches) -> Batches:
+    for row in _rows(moves):
+        yield pa.record_batch({"unit": layout.units(row["shard"]), "word_class": unpack(row["classes"])})
+
+
+def _exchange_shards(layout: Layout, head: np.ndarray, start_counts: np.ndarray, batches: Batches) -> Batches:
     for shard, parts in groupby(_rows(batches), itemgetter("shard")):
-        classes, counts = start[shard :: layout.n_shards].copy(), start_counts.copy()
-        before, after = np.zeros((2, len(classes), len(counts) + 1))
+        units, counts = layout.units(shard), start_counts.copy()
+        homes = head[units] if shard < layout.n_shards else np.zeros(len(units), np.int64)
+        before, after = np.zeros((2, len(units), len(counts) + 1))
+        tables = {True: after, False: before, None: homes}
         for part in parts:
-            (after if part["forward"] else before).reshape(-1)[np.cumsum(unpack(part["gaps"]))] += unpack(part["n"])
+            tables[part["forward"]].reshape(-1)[np.cumsum(unpack(part["gaps"]))] += unpack(part["n"])
+        classes = homes.copy()
         sizes = after.sum(axis=1)
         movers = np.flatnonzero((sizes > 0) & (classes > 0))
         steps = (np.cumsum(sizes[movers]) - sizes[movers]) // (counts.sum() * _SHARE_PER_STEP)
@@ -221,7 +324,7 @@ def _exchange_shards(layout: _Layout, start: np.ndarray, start_counts: np.ndarra
         for first, end in pairwise(np.flatnonzero(np.diff(steps, prepend=-1, append=-1))):
             step = movers[first:end]
             classes[step] = exchange(after[step, :-1], before[step, :-1], after[step, -1], classes[step], counts)
-        yield pa.record_batch({"shard": [shard], "classes": [pack(classes)]})
+        yield pa.record_batch({"shard": [shard], "classes": [pack(classes)], "changed": [(classes != homes).any()]})
 
 
 def _growth(counts: np.ndarray, more: np.ndarray | int) -> np.ndarray:

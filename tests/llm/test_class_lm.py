@@ -14,7 +14,7 @@ from fleetgauge.llm import word_classes
 from fleetgauge.llm.class_lm import fit_class_model, score_documents
 from fleetgauge.llm.lexicon import ending_groups
 from fleetgauge.llm.queries import class_model_scores
-from fleetgauge.llm.word_classes import exchange, log_likelihood
+from fleetgauge.llm.word_classes import Layout, exchange, head_pairs, log_likelihood
 from tests.llm.documents import (
     assert_working_names_survive,
     documents,
@@ -34,7 +34,8 @@ def classes_of(model, words):
     n_single = model.lexicon.n_single
     own = dict(model.vocabulary.where(F.col("rank") < n_single).select("word", "rank").collect())
     groups = n_single + ending_groups(pa.array(words), model.lexicon.n_groups)
-    return model.classes[list(map(own.get, words, groups))].tolist()
+    in_tail = dict(model.vocabulary.select("word", "word_class").dropna().collect())
+    return list(map(in_tail.get, words, model.classes[list(map(own.get, words, groups))].tolist()))
 
 
 def test_the_report_has_exact_counts_and_base_scores(spark, corpus_dir):
@@ -60,10 +61,10 @@ def test_classes_explain_held_out_text_better_than_word_frequencies(spark, share
     assert (score - base) / n_tokens > 0.2
 
 
-@pytest.mark.parametrize("lexicon_words", [1, 100_000])
-def test_scores_follow_from_the_classes_and_plain_counts(spark, many_partitions, lexicon_words):
+@pytest.mark.parametrize("bounds", [{"lexicon_words": 1}, {"lexicon_words": 100_000}, {"head_words": 6}], ids=str)
+def test_scores_follow_from_the_classes_and_plain_counts(spark, many_partitions, bounds):
     rows, unseen = odd_rows(), "never seen ka"
-    options = {"n_classes": 5, "rare_groups": 7, "sweeps": 1, "lexicon_words": lexicon_words}
+    options = {"n_classes": 5, "rare_groups": 7, "sweeps": 1, **bounds}
     model = fit_class_model(documents(spark, rows), **options)
     stream = [token for row in rows for token in tokens_of(row["text"])]
     counts, words = Counter(stream), sorted({*stream, *tokens_of(unseen)})
@@ -105,14 +106,39 @@ def test_an_exchange_picks_the_class_that_a_full_recount_would():
         assert np.array_equal(counts, recount(pairs, classes)) and log_likelihood(counts) == pytest.approx(max(options))
 
 
-def test_clustering_recovers_the_parts_of_a_simple_grammar(spark):
+def simple_grammar():
     chance = random.Random(0)
     parts = [[f"{part}{number}" for number in range(15)] for part in ("article", "noun", "verb")]
-    sentences = [" ".join(chance.choice(part) for part in parts * 4) for _ in range(200)]
+    return parts, [" ".join(chance.choice(part) for part in parts * 4) for _ in range(200)]
+
+
+def test_clustering_recovers_the_parts_of_a_simple_grammar(spark):
+    parts, sentences = simple_grammar()
     model = fit_class_model(texts(spark, *sentences), n_classes=4, rare_groups=1)
     assert sorted(tuple(set(classes_of(model, part))) for part in parts) == [(1,), (2,), (3,)]
 
 
+def test_words_beyond_the_head_find_their_classes_and_tasks_are_sent_none_of_them(spark):
+    parts, sentences = simple_grammar()
+    rarer = [[f"rare{part[0]}x{number}" for number in range(40)] for part in parts]
+    sentences += [f"{a} noun1 verb1 article1 {n} verb2 {a} {n} {v} article2 noun2 {v}" for a, n, v in zip(*rarer)]
+    model = fit_class_model(texts(spark, *sentences), n_classes=4, rare_groups=1, sweeps=3, head_words=45)
+    assert len(model.classes) == 47 and len(model.lexicon.words) == 46
+    found = [tuple(set(classes_of(model, frequent + rare))) for frequent, rare in zip(parts, rarer)]
+    assert sorted(found) == [(1,), (2,), (3,)]
+
+
+def test_a_run_of_texts_gives_the_same_rows_in_a_corpus_of_any_size():
+    units = np.random.default_rng(0).zipf(1.1, 50_000) % 4_000_000
+
+    def rows_with(parts_per_shard, n_tail):
+        layout = Layout(4_000_000, n_tail, np.full(490, parts_per_shard))
+        return [row for batch in head_pairs(layout, [(-(2**63), units)]) for row in batch.to_pylist()]
+
+    small, large = rows_with(1, 0), rows_with(10**6, 10**10)
+    assert len(small) <= 2 * 490 and [row | {"part": row["part"] // 10**6} for row in large] == small
+
+
 def test_thousands_of_words_with_one_ending_are_classed_by_their_own_neighbours(spark):
     # Made-up words, each seen twice. Only their neighbours tell a noun from a verb.
     phrases = [f"noun{n}ing is verb{n}ing" for n in range(3000)]
