@@ -1,17 +1,14 @@
 """SequenceFile datasets of typed keys and values. Spark reaches this format only through RDDs.
 
-Pairs of primitive types stay in the JVM. Python's own calls would pickle every pair, and fail to write a column that
-holds both small and large integers. Lists and maps of primitives pass through Arrow as raw bytes.
+All pairs stay in the JVM. Python's own calls would pickle every pair, and fail to write a column that holds both
+small and large integers. Lists and maps of primitives are turned into bytes and back by column expressions.
 """
 
 from collections.abc import Callable
-from io import BytesIO
 
-import pyarrow as pa
 from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructType
 
 from fleetgauge.plans.staging import with_costly_column
@@ -51,7 +48,7 @@ def write_sequence(pairs: DataFrame, folder: str, compression: str = "deflate")
         key_class, value_class = _classes(spark, kinds)
         _java(spark, output_format).setSequenceFileOutputKeyClass(settings, key_class)
         _java(spark, output_format).setSequenceFileOutputValueClass(settings, value_class)
-        pairs, kinds = _recoded(pairs, encode, kinds, _RAW), _RAW
+        pairs, kinds = _recoded(pairs, encode, kinds), _RAW
     converted = _converted(spark, getattr(pairs._jdf, "as")(_pair_encoder(spark, kinds)).rdd(), "JavaToWritable")
     writable_pairs = _java(spark, "org.apache.spark.api.java.JavaPairRDD").fromJavaRDD(converted.toJavaRDD())
     writable_pairs.saveAsHadoopFile(folder, *_classes(spark, kinds), _class(spark, output_format), settings)
@@ -70,7 +67,7 @@ def read_sequence(spark: SparkSession, folder: str, schema: str) -> DataFrame:
         _converted(spark, writables, "WritableToJava", None), _pair_encoder(spark, stored)
     )
     pairs = DataFrame(dataset.toDF(), spark).toDF(*declared.names)
-    return _recoded(pairs, lambda raw, kind: decode(BytesIO(raw), kind), kinds, kinds) if is_raw else pairs
+    return _recoded(pairs, decode, kinds) if is_raw else pairs
 
 
 def _checked_kinds(schema: StructType) -> list[DataType]:
@@ -97,15 +94,8 @@ def _has_collection(kinds: list[DataType]) -> bool:
     return any(kind.typeName() not in _PRIMITIVES for kind in kinds)
 
 
-def _recoded(pairs: DataFrame, recode: Callable, kinds: list[DataType], results: list[DataType]) -> DataFrame:
-    def recoded(name: str, kind: DataType, result: DataType):
-        @F.arrow_udf(result)
-        def apply(values: pa.Array) -> pa.Array:
-            return pa.array([recode(value, kind) for value in values.to_pylist()], to_arrow_type(result))
-
-        return apply(name).alias(name)
-
-    return pairs.select(*map(recoded, pairs.columns, kinds, results))
+def _recoded(pairs: DataFrame, recode: Callable, kinds: list[DataType]) -> DataFrame:
+    return pairs.select([recode(F.col(name), kind).alias(name) for name, kind in zip(pairs.columns, kinds)])
 
 
 def _java(spark: SparkSession, name: str) -> JavaClass:

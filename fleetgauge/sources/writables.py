@@ -1,14 +1,17 @@
-"""The bytes of the SequenceFile format's standard types.
+"""Column expressions between lists or maps and their bytes in a SequenceFile.
 
 Spark converts the primitive types by itself. But it cannot read a list, whose bytes do not name the type of its
-elements, and it reads the entries of a map without their declared types. Those datasets are coded here.
+elements, and it reads the entries of a map without their declared types. Places in the bytes count from 1.
 """
 
-import struct
-from io import BytesIO
+from collections.abc import Callable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType
 
+from fleetgauge.functions.arrays import let
+
 PACKAGE = "org.apache.hadoop.io"
 # The format's standard class for each Spark type.
 CLASSES = {
@@ -24,77 +27,180 @@ CLASSES = {
     "array": "ArrayWritable",
     "map": "MapWritable",
 }
-_FIXED = {"boolean": ">?", "byte": ">b", "short": ">h", "integer": ">i", "long": ">q", "float": ">f", "double": ">d"}
+_WIDTHS = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "long": 8, "float": 4, "double": 8}
+# The Java class of each floating type, and its methods to and from the bits. Spark has no function for those.
+_FLOATING = {
+    "float": ("java.lang.Float", "floatToRawIntBits", "intBitsToFloat"),
+    "double": ("java.lang.Double", "doubleToRawLongBits", "longBitsToDouble"),
+}
 # The numbers by which a map names the types of its entries. It declares any other type in its header.
 _KNOWN_TAGS = {"boolean": -126, "binary": -125, "float": -124, "integer": -123, "long": -122, "string": -116}
 _NULL_TAG = -119
+# A text's length is one byte up to 127. Beyond it, a first byte lies as far below this one as bytes follow.
+_LONG_TEXT = 0x90
+_ITEMS_PER_STRIDE = 256
 
+Step = Callable[[Column], Column]
 
-def encode(value: object, kind: DataType) -> bytes:
-    """A map is a list of pairs, and only its values may be null."""
-    name = kind.typeName()
-    if value is None:
-        raise ValueError("a SequenceFile cannot hold nulls outside maps")
+
+def encode(value: Column, kind: DataType) -> Column:
+    """The bytes of a primitive, or of a list or map of primitives. Only the values of a map may be null."""
+    return F.unhex(_as_hex(value, kind))
+
+
+def decode(raw: Column, kind: DataType) -> Column:
+    """The value that :func:`encode` or another writer stored. Bytes of another type are an error."""
     if isinstance(kind, ArrayType):
-        return _pack("integer", len(value)) + b"".join(encode(item, kind.elementType) for item in value)
+        return let(raw, lambda bound: _list_in(bound, kind.elementType))
     if isinstance(kind, MapType):
-        return _encode_map(value, (kind.keyType, kind.valueType))
-    if name == "string":
-        return _text_length(len(value.encode())) + value.encode()
-    return _pack("integer", len(value)) + value if name == "binary" else _pack(name, value)
+        return let(raw, lambda bound: _map_in(bound, kind))
+    return _item_at(raw, F.lit(1), kind)
+
+
+def _digits(number: Column, width: Column | int) -> Column:
+    return F.right(F.lpad(F.hex(number.cast("long")), 16, "0"), F.lit(width * 2).cast("int"))
 
 
-def decode(stream: BytesIO, kind: DataType) -> object:
+def _as_hex(value: Column, kind: DataType) -> Column:
     name = kind.typeName()
-    if isinstance(kind, ArrayType):
-        return [decode(stream, kind.elementType) for _ in range(_unpack("integer", stream))]
     if isinstance(kind, MapType):
-        return _decode_map(stream, (kind.keyType, kind.valueType))
-    if name == "string":
-        first = _unpack("byte", stream)
-        return stream.read(first if first >= 0 else int.from_bytes(stream.read(-112 - first))).decode(errors="replace")
-    return stream.read(_unpack("integer", stream)) if name == "binary" else _unpack(name, stream)
+        return _map_as_hex(value, kind)
+    if isinstance(kind, ArrayType):
+        refusal = F.raise_error("a SequenceFile cannot hold nulls outside maps")
+        items = F.transform(value, lambda item: _as_hex(F.coalesce(item, refusal), kind.elementType))
+        return F.concat(_digits(F.size(value), 4), F.array_join(items, ""))
+    if name in _FLOATING:
+        java_class, to_bits, _ = map(F.lit, _FLOATING[name])
+        value = F.java_method(java_class, to_bits, value)
+    if name in _WIDTHS:
+        return _digits(value, _WIDTHS[name])
+    size = F.octet_length(value)
+    if name == "binary":
+        return F.concat(_digits(size, 4), F.hex(value))
+    width = F.ceil(F.length(F.hex(size)) / 2)
+    long_form = F.concat(_digits(_LONG_TEXT - width, 1), _digits(size, width))
+    return F.concat(F.when(size < 128, _digits(size, 1)).otherwise(long_form), F.hex(value))
+
+
+def _class_name(name: str) -> bytes:
+    """The class of a type as a map's header spells it, after its length."""
+    spelling = f"{PACKAGE}.{CLASSES[name]}".encode()
+    return len(spelling).to_bytes(2) + spelling
+
+
+def _tag(number: int) -> bytes:
+    return number.to_bytes(1, signed=True)
+
+
+def _map_as_hex(entries: Column, kind: MapType) -> Column:
+    unknown = sorted({kind.keyType.typeName(), kind.valueType.typeName()} - _KNOWN_TAGS.keys())
+    tags = _KNOWN_TAGS | {name: number for number, name in enumerate(unknown, 1)}
+    header = bytes([len(unknown)]) + b"".join(_tag(tags[name]) + _class_name(name) for name in unknown)
+
+    def tagged(item: Column, of: DataType) -> Column:
+        present = F.concat(F.lit(_tag(tags[of.typeName()]).hex()), _as_hex(item, of))
+        return F.when(item.isNull(), _tag(_NULL_TAG).hex()).otherwise(present)
+
+    def pair(entry: Column) -> Column:
+        return F.concat(tagged(entry["key"], kind.keyType), tagged(entry["value"], kind.valueType))
+
+    pairs = F.transform(F.map_entries(entries), pair)
+    return F.concat(F.lit(header.hex()), _digits(F.size(entries), 4), F.array_join(pairs, ""))
+
+
+def _count_at(raw: Column, at: Column | int, width: Column | int) -> Column:
+    return F.conv(F.hex(F.substring(raw, at, width)), 16, 10).cast("int")
+
+
+def _span_at(raw: Column, at: Column, kind: DataType, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of the start and the size of the content of the primitive at a place."""
+    name = kind.typeName()
+    if name != "string":
+        return use(at, F.lit(_WIDTHS[name])) if name in _WIDTHS else use(at + 4, _count_at(raw, at, 4))
+
+    def after(first: Column) -> Column:
+        width = _LONG_TEXT - first
+        return F.when(first < 128, use(at + 1, first)).otherwise(use(at + 1 + width, _count_at(raw, at + 1, width)))
+
+    return let(_count_at(raw, at, 1), after)
+
+
+def _end_of(raw: Column, at: Column, kind: DataType) -> Column:
+    return _span_at(raw, at, kind, lambda start, size: start + size)
+
+
+def _item_at(raw: Column, at: Column, kind: DataType) -> Column:
+    name, content = kind.typeName(), _span_at(raw, at, kind, lambda start, size: F.substring(raw, start, size))
+    if name not in _WIDTHS:
+        return content if name == "binary" else F.make_valid_utf8(content.cast("string"))
+    signed = F.shiftright(F.conv(F.rpad(F.hex(content), 16, "0"), 16, -10).cast("long"), 64 - 8 * _WIDTHS[name])
+    if name in _FLOATING:
+        java_class, _, from_bits = map(F.lit, _FLOATING[name])
+        return F.java_method(java_class, from_bits, signed.cast("int") if name == "float" else signed).cast(kind)
+    return signed.cast(kind)
+
+
+def _walk(first: Column, n_steps: Column, step: Step) -> Column:
+    """A place, and those that each of so many steps leads to."""
+
+    def onward(places: Column, _: Column) -> Column:
+        return F.concat(places, F.array(step(F.element_at(places, -1))))
+
+    return F.aggregate(F.array_repeat(F.lit(0), n_steps.cast("int")), F.array(first), onward)
+
+
+def _items(raw: Column, count_at: Column, step: Step, read: Step) -> Column:
+    """``read`` of each of the items that follow their count and fill the rest of the bytes.
+
+    Appending to a list copies it, so the places are found in strides, which keeps a long list from taking square time.
+    """
+
+    def stride(at: Column) -> Column:
+        return F.aggregate(F.array_repeat(F.lit(0), _ITEMS_PER_STRIDE), at, lambda place, _: step(place))
+
+    def places_of(n_items: Column) -> Column:
+        def within(at: Column, number: Column) -> Column:
+            return _walk(at, F.least(n_items - number * _ITEMS_PER_STRIDE, F.lit(_ITEMS_PER_STRIDE - 1)), step)
+
+        return F.flatten(F.transform(_walk(count_at + 4, n_items / _ITEMS_PER_STRIDE, stride), within))
 
+    def read_all(places: Column) -> Column:
+        items = F.transform(F.slice(places, 1, F.size(places) - 1), lambda at: read(at))
+        refusal = F.raise_error("a list or map does not hold the declared type")
+        return F.when(F.element_at(places, -1) == F.length(raw) + 1, items).otherwise(refusal)
 
-def _pack(name: str, value: object) -> bytes:
-    return struct.pack(_FIXED[name], value)
+    return let(let(_count_at(raw, count_at, 4), places_of), read_all)
 
 
-def _unpack(name: str, stream: BytesIO):
-    return struct.unpack(_FIXED[name], stream.read(struct.calcsize(_FIXED[name])))[0]
+def _list_in(raw: Column, kind: DataType) -> Column:
+    return _items(raw, F.lit(1), lambda at: _end_of(raw, at, kind), lambda at: _item_at(raw, at, kind))
 
 
-def _text_length(length: int) -> bytes:
-    """One byte up to 127. Beyond it, a byte that says how many follow."""
-    size = (length.bit_length() + 7) // 8
-    return bytes([length]) if length < 128 else _pack("byte", -112 - size) + length.to_bytes(size)
+def _map_in(raw: Column, kind: MapType) -> Column:
+    def is_null(at: Column) -> Column:
+        return F.substring(raw, at, 1) == F.lit(_tag(_NULL_TAG))
 
+    def end_of(at: Column, of: DataType) -> Column:
+        return F.when(is_null(at), at + 1).otherwise(_end_of(raw, at + 1, of))
 
-def _encode_map(entries: list[tuple], kinds: tuple[DataType, DataType]) -> bytes:
-    unknown = sorted({kind.typeName() for kind in kinds} - _KNOWN_TAGS.keys())
-    tags, parts = dict(_KNOWN_TAGS), [_pack("byte", len(unknown))]
-    for tags_declared, name in enumerate(unknown, 1):
-        tags[name], spelling = tags_declared, f"{PACKAGE}.{CLASSES[name]}".encode()
-        parts += _pack("byte", tags[name]), _pack("short", len(spelling)), spelling
-    parts.append(_pack("integer", len(entries)))
-    marks = [_pack("byte", tags[kind.typeName()]) for kind in kinds]
-    for entry in entries:
-        for item, kind, mark in zip(entry, kinds, marks):
-            parts.append(_pack("byte", _NULL_TAG) if item is None else mark + encode(item, kind))
-    return b"".join(parts)
+    def after_entry(at: Column) -> Column:
+        return let(end_of(at, kind.keyType), lambda value_at: end_of(value_at, kind.valueType))
 
+    def entries(header: Column) -> Column:
+        def item(at: Column, of: DataType) -> Column:
+            name, tag = of.typeName(), F.substring(raw, at, 1)
+            if name in _KNOWN_TAGS:
+                is_declared = tag == F.lit(_tag(_KNOWN_TAGS[name]))
+            else:
+                line, size = F.concat(tag, F.lit(_class_name(name))), 1 + len(_class_name(name))
+                is_declared = F.exists(header, lambda line_at: F.substring(raw, line_at, size) == line)
+            refusal = F.raise_error("a list or map does not hold the declared type")
+            return F.when(is_declared, _item_at(raw, at + 1, of)).when(~is_null(at), refusal)
 
-def _decode_map(stream: BytesIO, kinds: tuple[DataType, DataType]) -> list[tuple]:
-    classes = {tag: CLASSES[name] for name, tag in _KNOWN_TAGS.items()}
-    for _ in range(_unpack("byte", stream)):
-        tag = _unpack("byte", stream)
-        classes[tag] = stream.read(_unpack("short", stream)).decode().removeprefix(f"{PACKAGE}.")
+        def entry(at: Column) -> Column:
+            value = let(end_of(at, kind.keyType), lambda value_at: item(value_at, kind.valueType))
+            return F.struct(item(at, kind.keyType).alias("key"), value.alias("value"))
 
-    def tagged(kind: DataType) -> object:
-        if (tag := _unpack("byte", stream)) == _NULL_TAG:
-            return None
-        if classes.get(tag) != CLASSES[kind.typeName()]:
-            raise ValueError(f"a map holds {classes.get(tag, tag)} in place of {kind.simpleString()}")
-        return decode(stream, kind)
+        return F.map_from_entries(_items(raw, F.element_at(header, -1), after_entry, entry))
 
-    return [tuple(map(tagged, kinds)) for _ in range(_unpack("integer", stream))]
+    return let(_walk(F.lit(2), _count_at(raw, 1, 1), lambda at: at + 3 + _count_at(raw, at + 1, 2)), entries)
