@@ -27,12 +27,15 @@ from fleetgauge.llm.tail_units import TAIL_CLASSES, TAIL_PAIRS, Tail
 
 _UNITS_PER_SHARD = 8192
 _TOKENS_PER_PART = 1 << 19
+# A shard with more parts is summed in a tree of this width, so that no task reads more as the corpus grows.
+_PARTS_AT_ONCE = 16
 # Only one shard in this many moves at a time, so that the counts which a task sees stay nearly true.
 _TURNS = 2
 # Units that together have this share of the tokens hardly change the counts, so they are tried in one step.
 _SHARE_PER_STEP = 1 / 4096
 _UNITS_PER_STEP = 512
 _PAIRS = "shard long, part long, forward boolean, gaps binary, n binary"
+_PART = ("shard", "part", "forward")
 _MOVES = "shard long, classes binary, changed boolean"
 
 Batches = Iterator[pa.RecordBatch]
@@ -105,9 +108,7 @@ def cluster_units(
 
     ``read`` turns batches of ``corpus`` into runs of whole texts: a hash that names the run, and its units.
     """
-    key = ["part", "forward"]
-    pieces = corpus.mapInArrow(lambda batches: head_pairs(layout, read(batches)), _PAIRS)
-    pairs = stage(pieces.repartition(*key).sortWithinPartitions(*key).mapInArrow(_merge_pairs, _PAIRS))
+    pairs = stage(_summed(corpus.mapInArrow(lambda batches: head_pairs(layout, read(batches)), _PAIRS)))
 
     def counted(head: np.ndarray, tail: Tail | None) -> Clustering:
         return Clustering(head, tail, _class_pair_counts(pairs, layout, head, tail, n_classes))
@@ -139,6 +140,10 @@ def _take_turn(
     """The head and the tail after the shards of ``is_mover`` have tried their units; None if no unit moved."""
     head, tail, counts = start
     neighbours = pairs.where(is_mover).mapInArrow(partial(_neighbour_classes, layout, head, len(counts)), _PAIRS)
+    n_parts = layout.n_parts.max()
+    while n_parts > _PARTS_AT_ONCE:
+        neighbours = _summed(neighbours.withColumn("part", whole_div("part", _PARTS_AT_ONCE)))
+        n_parts = -(-n_parts // _PARTS_AT_ONCE)
     if tail:
         neighbours = neighbours.union(_from_tail(layout, tail, len(counts), is_mover))
     by_shard = neighbours.repartition("shard").sortWithinPartitions("shard")
@@ -219,9 +224,9 @@ def head_pairs(layout: Layout, runs: Iterator[tuple[int, np.ndarray]]) -> Batche
 
     A run gives at most one row per shard and direction, however large the corpus is.
     """
-    first_parts, n_cells = np.cumsum(layout.n_parts) - layout.n_parts, _UNITS_PER_SHARD * layout.n_head
+    n_cells = _UNITS_PER_SHARD * layout.n_head
     for name, units in runs:
-        parts, leaders = first_parts + name % layout.n_parts, predecessors(units)
+        parts, leaders = name % layout.n_parts, predecessors(units)
         if layout.n_tail:
             in_head = np.maximum(leaders, units) < layout.n_head
             leaders, units = leaders[in_head], units[in_head]
@@ -244,8 +249,12 @@ def _tail_pairs(layout: Layout, runs: Iterator[tuple[int, np.ndarray]]) -> Batch
         yield pa.record_batch({"first": leaders[at], "second": units[at], "n": np.ones_like(at)})
 
 
+def _summed(pieces: DataFrame) -> DataFrame:
+    return pieces.repartition(*_PART).sortWithinPartitions(*_PART).mapInArrow(_merge_pairs, _PAIRS)
+
+
 def _merge_pairs(batches: Batches) -> Batches:
-    for _, group in groupby(_rows(batches), itemgetter("part", "forward")):
+    for _, group in groupby(_rows(batches), itemgetter(*_PART)):
         pieces = list(group)
         cells = np.concatenate([np.cumsum(unpack(piece["gaps"])) for piece in pieces])
         cells, which = np.unique(cells, return_inverse=True)

@@ -136,7 +136,7 @@ def test_a_run_of_texts_gives_the_same_rows_in_a_corpus_of_any_size():
         return [row for batch in head_pairs(layout, [(-(2**63), units)]) for row in batch.to_pylist()]
 
     small, large = rows_with(1, 0), rows_with(10**6, 10**10)
-    assert len(small) <= 2 * 490 and [row | {"part": row["part"] // 10**6} for row in large] == small
+    assert len(small) <= 2 * 490 and [row | {"part": 0} for row in large] == small
 
 
 def test_thousands_of_words_with_one_ending_are_classed_by_their_own_neighbours(spark):
