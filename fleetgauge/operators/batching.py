@@ -60,18 +60,18 @@ def _number_samples(span_ms: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[
         yield labelled.append_column("batch_no", pa.array(numbers)).append_column("closed", pa.array(closings))
 
 
-def _report_on_piece(span_ms: int, key: tuple, piece: pd.DataFrame) -> pd.DataFrame:
-    """The outcomes of a piece: how many batches it closes, and the oldest time that it leaves in the buffer.
+def piece_outcomes(times: list[int], span_ms: int) -> tuple[list[int], list[int], list[int], list[int]]:
+    """A piece's peaks, and for each outcome the batches that it closes and the oldest time and first place left open.
 
-    A handed-on buffer can be closed only by one of the piece's ``peaks``, the samples later than all before them.
-    There is one outcome for each peak before the piece closes a batch by itself, and a last one for an empty buffer.
+    A handed-on buffer can be closed only by one of the *peaks*, the times later than all before them. There is one
+    outcome for each peak before the piece closes a batch by itself, and a last one for an empty buffer.
     """
-    times = piece.sort_values("position")["ts_ms"].tolist()
     # Going backward, ``onward[i]`` is the outcome of starting at sample i with an empty buffer.
-    onward, peaks, first_close = [(0, _EMPTY)] * (len(times) + 1), [], len(times)
+    onward, peaks, first_close = [(0, _EMPTY, len(times))] * (len(times) + 1), [], len(times)
 
-    def closing_at(place: int) -> tuple[int, int]:
-        return onward[place + 1][0] + 1, onward[place + 1][1]
+    def closing_at(place: int) -> tuple[int, int, int]:
+        n_closed, *left_open = onward[place + 1]
+        return n_closed + 1, *left_open
 
     for place in reversed(range(len(times))):
         while peaks and times[peaks[-1]] <= times[place]:
@@ -79,13 +79,16 @@ def _report_on_piece(span_ms: int, key: tuple, piece: pd.DataFrame) -> pd.DataFr
         peaks.append(place)
         if n_far_enough := bisect_right(peaks, -times[place] - span_ms, key=lambda peak: -times[peak]):
             first_close = min(first_close, peaks[n_far_enough - 1])
-        stays_open = (0, min(times[place], onward[place + 1][1]))
+        stays_open = (0, min(times[place], onward[place + 1][1]), place)
         onward[place] = closing_at(first_close) if first_close < len(times) else stays_open
 
     early = [peak for peak in reversed(peaks) if peak < first_close]
-    n_closed, oldest_left = map(list, zip(*map(closing_at, early), onward[0]))
-    report = (*key, [times[peak] for peak in early], n_closed, oldest_left)
-    return pd.DataFrame([report], columns=[*_PIECE, "peaks", "n_closed", "oldest_left"])
+    return [times[peak] for peak in early], *map(list, zip(*map(closing_at, early), onward[0]))
+
+
+def _report_on_piece(span_ms: int, key: tuple, piece: pd.DataFrame) -> pd.DataFrame:
+    *report, _ = piece_outcomes(piece.sort_values("position")["ts_ms"].tolist(), span_ms)
+    return pd.DataFrame([(*key, *report)], columns=[*_PIECE, "peaks", "n_closed", "oldest_left"])
 
 
 def _chain_reports(span_ms: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,13 +152,3 @@ def batch_points(points: DataFrame, span_ms: int = SPAN_MS, max_rows_in_task: in
         )
         .drop("_hash")
     )
-
-
-def continue_batches(points: DataFrame, last_batches: DataFrame, span_ms: int = SPAN_MS) -> DataFrame:
-    """:func:`batch_points` for points that follow earlier ones, given the last batch of each series so far."""
-    # Put back newest first, the samples of an open buffer cannot close it by themselves.
-    reopened = last_batches.where(~F.col("closed")).select(*SENDER, F.posexplode(F.reverse("points")))
-    reopened = reopened.select(*SENDER, F.lit(-(2**63)).alias("seq"), F.col("pos").alias("position"), "col.*")
-    finished = last_batches.select(*SENDER, (F.col("batch_no") - (~F.col("closed")).cast("int")).alias("n_finished"))
-    batches = join_on(batch_points(points.unionByName(reopened), span_ms), finished, SENDER, "left")
-    return batches.withColumn("batch_no", F.col("batch_no") + F.coalesce("n_finished", F.lit(0))).drop("n_finished")

@@ -42,20 +42,12 @@ def _in_context(messages: DataFrame, run: Callable[..., DataFrame]) -> DataFrame
 
 
 def track_members(
-    heartbeats: DataFrame,
-    live: DataFrame | None = None,
-    timeout_ms: int = TIMEOUT_MS,
-    max_rows_in_task: int = MAX_ROWS_IN_TASK,
+    heartbeats: DataFrame, timeout_ms: int = TIMEOUT_MS, max_rows_in_task: int = MAX_ROWS_IN_TASK
 ) -> DataFrame:
-    """One row for each life that ``expired``, and for each that still goes on.
-
-    ``live`` are the rows of the latter kind from an earlier call, which these heartbeats follow.
-    """
+    """One row for each life that ``expired``, and for each that still goes on."""
     op = F.col("op")
     messages = heartbeats.where(op.isin("register", "ping", "unregister"))
     messages = messages.select("member_id", "ts_ms", "seq", "op", (op == "ping").cast("bigint").alias("pings"))
-    if live is not None:
-        messages = messages.union(live.select("member_id", "last_contact_ms", "last_seq", F.lit("register"), "n_pings"))
 
     def in_one_task(ordinary: DataFrame) -> DataFrame:
         return _in_context(ordinary.repartition("member_id"), running_unsplit)

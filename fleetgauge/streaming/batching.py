@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.batching import SENDER, SENDER_SCHEMA, SPAN_MS, continue_batches
+from fleetgauge.operators.batching import SENDER_SCHEMA, SPAN_MS
 from fleetgauge.operators.records import ALL_TAGS, flatten_records
-from fleetgauge.plans.picking import last_per_key
-from fleetgauge.plans.staging import materialize
-from fleetgauge.sources.key_access import fetch
 from fleetgauge.sources.layouts import ByDate
 from fleetgauge.sources.metric_json import envelope_body
-from fleetgauge.sources.stream_tables import ChangeLog
 from fleetgauge.sources.table import Batch, Table
-from fleetgauge.streaming.runner import follow_inbox, run_stream
+from fleetgauge.streaming.buffers import SHORT_PIECE, buffer_points, closed_batches, open_batches
+from fleetgauge.streaming.runner import follow_inbox, read_open_state, run_stream
 
 _BATCHES = f"""
     {SENDER_SCHEMA}, batch_no bigint, start_ms bigint, points array<struct<ts_ms: bigint, value: double>>,
@@ -38,30 +35,23 @@ def stream_batches(
     span_ms: int = SPAN_MS,
     flush: bool = False,
     every_seconds: int | None = None,
+    short_piece: int = SHORT_PIECE,
 ) -> Outbox:
     """Name each metric of the arriving records and buffer it. A sample ``span_ms`` past the oldest closes a batch.
 
-    The last batch of each series is kept in a table, not in stream state, which would send all samples of a hot
-    series through one task. A micro-batch reads and writes only the series that it brings. ``flush`` also emits
-    the buffers that are still open; a later run completes them.
+    The buffers are stream state, and a micro-batch changes only those of the series that it brings. Runs of over
+    ``short_piece`` samples of one series are batched by many tasks, with the same result. ``flush`` also emits the
+    buffers that are still open; a later run completes them.
     """
-    outbox = Outbox(spark, output_dir)
-    last_batches = ChangeLog(spark, f"{output_dir}/last_batches", _BATCHES, SENDER, ["hostname"], lookup="hostname")
+    outbox, checkpoint = Outbox(spark, output_dir), f"{output_dir}/checkpoints/buffers"
 
-    def save(records: DataFrame, batch: Batch) -> None:
-        if last_batches.has_batch(batch):
-            return
-        points, earlier = flatten_records(records, ALL_TAGS), last_batches.read()
-        if last_batches.partitions():
-            earlier = materialize(fetch(last_batches, points, SENDER))
-        batches = materialize(continue_batches(points, earlier, span_ms))
-        outbox.closed.append(_with_envelope(batches.where("closed")), batch)
-        last_batches.append(last_per_key(batches, SENDER, ["batch_no"]), batch).compact()
+    def save(steps: DataFrame, batch: Batch) -> None:
+        outbox.closed.append(_with_envelope(closed_batches(steps, span_ms)), batch)
 
     if outbox.flushed.partitions():
         outbox.flushed.clear()
-    records = follow_inbox(spark, inbox, "source_records")
-    run_stream(records, f"{output_dir}/checkpoints/batches", save, every_seconds=every_seconds)
-    if flush:
-        outbox.flushed.replace(_with_envelope(last_batches.read().where(~F.col("closed"))))
+    points = flatten_records(follow_inbox(spark, inbox, "source_records"), ALL_TAGS)
+    run_stream(buffer_points(points, span_ms, short_piece), checkpoint, save, every_seconds=every_seconds)
+    if flush and (state := read_open_state(spark, checkpoint)) is not None:
+        outbox.flushed.replace(_with_envelope(open_batches(state)))
     return outbox

@@ -1,20 +1,47 @@
-"""The liveness monitor. Heartbeats must reach the inbox in time order."""
+"""The liveness monitor: each live member is a row of stream state with an event-time timer.
 
+A *stretch* is a run of one member's messages with no silence between them that is longer than the timeout. Nobody
+expires within one, so all that matters of it are its two ends, its last ``register`` or ``unregister``, and the pings
+after that. However many messages a member sends, only their stretches reach its state.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetgauge.functions.times import HOUR_MS
-from fleetgauge.operators.liveness import TIMEOUT_MS, expiries, track_members
-from fleetgauge.plans.joins import join_on
-from fleetgauge.plans.picking import last_per_key
-from fleetgauge.plans.staging import materialize
-from fleetgauge.sources.key_access import fetch
+from fleetgauge.operators.liveness import EXPIRY_COLUMNS, TIMEOUT_MS
 from fleetgauge.sources.layouts import ByDate
-from fleetgauge.sources.table import Batch, Table
+from fleetgauge.sources.table import Table
+from fleetgauge.streaming.keyed_state import plain_rows, reduce_ranges, wake_after, with_clock
 from fleetgauge.streaming.runner import follow_inbox, run_stream
 
+_OPS = ["ping", "register", "unregister"]
+_PING, _REGISTER, _UNREGISTER = 1, 2, 3
+_STRETCHES = "member_id string, first_ms long, first_seq long, last_ms long, last_seq long, op byte, n_pings long"
+_LIVES = "last_contact_ms bigint, last_seq bigint, n_pings bigint"
 _EXPIRIES = "member_id string, last_contact_ms bigint, deadline_ms bigint, n_pings bigint"
-_MEMBER = ["member_id"]
+
+
+class _Stretch(NamedTuple):
+    first_ms: int
+    first_seq: int
+    last_ms: int
+    last_seq: int
+    op: int
+    n_pings: int
+
+
+class _Life(NamedTuple):
+    last_contact_ms: int
+    last_seq: int
+    n_pings: int
 
 
 def stream_expiries(
@@ -22,45 +49,89 @@ def stream_expiries(
 ) -> Table:
     """Append a row for every registered member that stays silent for longer than the timeout.
 
-    The clock is the newest heartbeat of any member, so a silent member is reported without sending again. Each contact
-    sets an event-time timer: a row in a table that is laid out by deadline and sorted by member. A micro-batch reads
-    and writes only the members that it hears from or whose timers come due. Stream state would do the same, but send
-    all messages of a flooding member through one task.
+    See :func:`watch_members`. Files must reach the inbox in time order; within a micro-batch any order will do.
     """
     reports = Table(spark, f"{output_dir}/expiries", _EXPIRIES, layout=ByDate("deadline_ms"))
-    by_deadline = ByDate("deadline_ms", hourly=True)
-    timers = Table(spark, f"{output_dir}/timers", order=_MEMBER, layout=by_deadline, lookup="member_id")
-
-    def save(heartbeats: DataFrame, batch: Batch) -> None:
-        if timers.has_batch(batch):
-            return
-        (clock_ms,) = heartbeats.agg(F.max("ts_ms")).first()
-        live = _heard_or_due(timers, heartbeats, clock_ms) if timers.exists() else None
-        lives = materialize(track_members(heartbeats, live, timeout_ms))
-        reports.append(expiries(lives), batch)
-        going_on = lives.where(~F.col("expired")).drop("expired")
-        timers.append(_changed_timers(going_on, live, clock_ms), batch, {"clock_ms": clock_ms})
-        if timers.partitions_in(None, hour_ms := clock_ms // HOUR_MS * HOUR_MS):
-            timers.expire(hour_ms)
-
-    heartbeats = follow_inbox(spark, inbox, "heartbeats")
-    run_stream(heartbeats, f"{output_dir}/checkpoints/expiries", save, every_seconds=every_seconds)
+    expiries = watch_members(follow_inbox(spark, inbox, "heartbeats"), timeout_ms)
+    run_stream(expiries, f"{output_dir}/checkpoints/members", reports.append, every_seconds=every_seconds)
     return reports
 
 
-def _heard_or_due(timers: Table, heartbeats: DataFrame, clock_ms: int) -> DataFrame:
-    """The running timers of those members. A member's last timer counts, and those before the old clock have fired."""
-    since_ms = timers.notes()["clock_ms"]
-    concerned = heartbeats.select(_MEMBER).union(timers.read_span(since_ms, clock_ms).select(_MEMBER))
-    own = fetch(timers, concerned, _MEMBER, timers.partitions_in(since_ms, None))
-    last = last_per_key(own.where(F.col("deadline_ms") >= since_ms), _MEMBER, ["deadline_ms", "last_seq", "cancelled"])
-    return materialize(last.where(~F.col("cancelled")).drop("cancelled"))
+def watch_members(heartbeats: DataFrame, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
+    """The stream of expiries for a stream of heartbeats.
+
+    The clock is the newest heartbeat of any member, so a silent member is reported without sending again. A
+    micro-batch changes only the members that it hears from or whose timers come due, and a member that expires or
+    leaves is forgotten. A stretch that comes too late, ending before its member's last contact, is ignored.
+    """
+    members = with_clock(stretches(heartbeats, timeout_ms), "last_ms").groupBy("member_id")
+    watch = partial(_watch_member, timeout_ms)
+    return members.applyInPandasWithState(watch, _EXPIRIES, _LIVES, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def stretches(heartbeats: DataFrame, timeout_ms: int = TIMEOUT_MS) -> DataFrame:
+    """Each member's messages as stretches, which also end where a range does.
+
+    A message with an unknown op or without a member counts as a ping from nobody, so it only moves the clock.
+    """
+    op = F.array_position(F.lit(_OPS), F.col("op"))
+    is_known = (op > 0) & F.col("member_id").isNotNull()
+    messages = heartbeats.select(
+        F.when(is_known, F.col("member_id")).alias("member_id"),
+        "ts_ms",
+        "seq",
+        F.when(is_known, op).otherwise(_PING).cast("byte").alias("op"),
+    )
+    return reduce_ranges(messages, ["member_id"], ["ts_ms", "seq"], partial(_condense, timeout_ms), _STRETCHES)
+
+
+def _condense(timeout_ms: int, messages: pa.Table, is_first: np.ndarray) -> Iterator[dict]:
+    times, seqs, ops = (messages[name].to_numpy() for name in ("ts_ms", "seq", "op"))
+    is_copy = ~is_first & (times == np.roll(times, 1)) & (seqs == np.roll(seqs, 1))
+    firsts = np.flatnonzero(is_first | (times > np.roll(times, 1) + timeout_ms))
+    lasts = np.r_[firsts[1:], len(times)] - 1
+    # The last message of each stretch that is no ping, or else its first.
+    deciding = np.maximum(np.maximum.accumulate(np.arange(len(ops)) * (ops != _PING))[lasts], firsts)
+    pings_before = np.r_[0, np.cumsum((ops == _PING) & ~is_copy)]
+    yield {
+        "member_id": messages["member_id"].take(firsts),
+        "first_ms": times[firsts],
+        "first_seq": seqs[firsts],
+        "last_ms": times[lasts],
+        "last_seq": seqs[lasts],
+        "op": ops[deciding],
+        "n_pings": pings_before[lasts + 1] - pings_before[deciding],
+    }
+
+
+def _watch_member(
+    timeout_ms: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    life, expired = _Life(*state.get) if state.exists else None, []
+    if state.hasTimedOut:
+        life, expired = None, [life]
+    else:
+        for stretch in map(_Stretch._make, sorted(plain_rows(chunks, _Stretch._fields))):
+            if life and stretch.first_ms > life.last_contact_ms + timeout_ms:
+                expired.append(life)
+                life = None
+            life = _life_after(stretch, life)
+    if life:
+        state.update(tuple(life))
+        wake_after(state, life.last_contact_ms + timeout_ms)
+    elif state.exists:
+        state.remove()
+    if expired:
+        reports = [(*key, contact_ms, contact_ms + timeout_ms, n_pings) for contact_ms, _, n_pings in expired]
+        yield pd.DataFrame(reports, columns=EXPIRY_COLUMNS)
 
 
-def _changed_timers(going_on: DataFrame, before: DataFrame | None, clock_ms: int) -> DataFrame:
-    """A timer for each life with a new contact, and a cancelled one for each that ended ahead of its deadline."""
-    if before is None:
-        return going_on.withColumn("cancelled", F.lit(False))
-    renewed = join_on(going_on, before, [*_MEMBER, "last_contact_ms", "last_seq"], "left_anti")
-    ended = join_on(before.where(F.col("deadline_ms") >= clock_ms), going_on, _MEMBER, "left_anti")
-    return renewed.withColumn("cancelled", F.lit(False)).unionByName(ended.withColumn("cancelled", F.lit(True)))
+def _life_after(stretch: _Stretch, life: _Life | None) -> _Life | None:
+    if life and (stretch.last_ms, stretch.last_seq) <= (life.last_contact_ms, life.last_seq):
+        return life
+    if stretch.op == _REGISTER:
+        return _Life(stretch.last_ms, stretch.last_seq, stretch.n_pings)
+    if stretch.op == _UNREGISTER or not life:
+        return None
+    begins_with_copy = (stretch.first_ms, stretch.first_seq) == (life.last_contact_ms, life.last_seq)
+    return _Life(stretch.last_ms, stretch.last_seq, life.n_pings + stretch.n_pings - begins_with_copy)

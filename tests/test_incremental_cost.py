@@ -57,16 +57,33 @@ def measured(spark, folder):
     cost.written = sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("*.parquet")) - files)
 
 
-@pytest.mark.parametrize("stream", [stream_latest_values, stream_batches])
-def test_one_record_among_many_series(spark, tmp_path, stream):
+def state_changes(spark, checkpoint, first_batch):
+    """The writes to a stream's state from that micro-batch on."""
+    changes = spark.read.format("statestore").options(readChangeFeed=True, changeStartBatchId=first_batch)
+    return changes.load(str(checkpoint))
+
+
+def cost_of_one_record(spark, tmp_path, stream):
     fleet = [record(n, 0, 1) | {"hostname": f"h{n:05d}"} for n in range(STORED)]
     stream(spark, deliver(tmp_path / "inbox", "source_records", fleet), f"{tmp_path}/out")
     inbox = deliver(tmp_path / "inbox", "source_records", [record(STORED, 1, 2) | {"hostname": "h00777"}])
     with measured(spark, tmp_path / "out") as cost:
         stream(spark, inbox, f"{tmp_path}/out")
+    return cost
+
+
+def test_one_record_among_many_latest_values(spark, tmp_path):
+    cost = cost_of_one_record(spark, tmp_path, stream_latest_values)
     assert cost.written == 1 and 0 < cost.read < STORED / 10
 
 
+def test_one_record_among_many_buffers(spark, tmp_path):
+    cost = cost_of_one_record(spark, tmp_path, stream_batches)
+    assert cost.written == 0 and 0 < cost.read < STORED / 10
+    changes = state_changes(spark, tmp_path / "out/checkpoints/buffers", 1)
+    assert tuples(changes, "key.hostname", "value.groupState.times") == [("h00777", [0, 1])]
+
+
 def test_one_call_in_a_full_hour(spark, tmp_path):
     hour = [call(n, n * 7919 % 3_600_000) for n in range(STORED)]
     stream_call_statistics(spark, deliver(tmp_path / "inbox", "metric_updates", hour), f"{tmp_path}/out")
@@ -85,7 +102,9 @@ def test_one_heartbeat_touches_only_the_heard_and_the_due_among_many_members(spa
     inbox = deliver(tmp_path / "inbox", "heartbeats", [beat(STORED, 300_001, 777, "ping")])
     with measured(spark, tmp_path / "out") as cost:
         assert tuples(stream_expiries(spark, inbox, f"{tmp_path}/out").read(), "member_id") == [("m00000",)]
-    assert cost.written == 2 and 0 < cost.read < STORED / 10
+    assert cost.written == 1 and 0 < cost.read < STORED / 10
+    changes = state_changes(spark, tmp_path / "out/checkpoints/members", 1)
+    assert tuples(changes, "key.member_id", "change_type") == [("m00000", "delete"), ("m00777", "update")]
 
 
 def test_one_point_in_a_full_hour(spark, tmp_path):
