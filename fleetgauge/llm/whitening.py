@@ -45,6 +45,16 @@ class Moments:
     def takes(self, vector: Column | str) -> Column:
         return is_usable(vector) & (F.size(vector) == len(self.origin))
 
+    def merged(self, other: "Moments") -> "Moments":
+        """The moments of both sets of vectors together. Only centred numbers are multiplied, so no digits are lost."""
+        if not (self.n and other.n):
+            return self if self.n else other
+        if len(self.origin) != len(other.origin):
+            raise ValueError(f"vectors of length {len(self.origin)} and {len(other.origin)} have no common moments")
+        share, gap = other.n / (self.n + other.n), (other.origin - self.origin) + (other.offset - self.offset)
+        covariance = (1 - share) * (self.covariance + share * np.outer(gap, gap)) + share * other.covariance
+        return Moments(self.n + other.n, self.origin, self.offset + share * gap, covariance)
+
 
 def measure_moments(rows: DataFrame, vector: str = "embedding") -> Moments:
     """Two scans: one for the mean, and one that centres the vectors and multiplies them. Repeats count each time."""
@@ -83,6 +93,12 @@ class Whitening:
     variances: np.ndarray
     components: np.ndarray
 
+    @classmethod
+    def of(cls, moments: Moments, n_components: int | None = None) -> "Whitening":
+        variances, components = refined_eigenvectors(moments.covariance)
+        kept = np.flatnonzero(variances > RANK_TOLERANCE * variances.max(initial=0))[:n_components]
+        return cls(moments, variances[kept], components[:, kept])
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the variance in all dimensions."""
@@ -119,12 +135,21 @@ def fit_whitening(rows: DataFrame, vector: str = "embedding", n_components: int
     Directions without variance cannot be scaled and are left out, so there may be fewer components than asked for,
     and none for an empty table or one whose vectors are all equal.
     """
-    if n_components is not None and n_components < 1:
-        raise ValueError(f"there must be at least one component, not {n_components}")
-    moments = measure_moments(rows, vector)
-    variances, components = refined_eigenvectors(moments.covariance)
-    kept = np.flatnonzero(variances > RANK_TOLERANCE * variances.max(initial=0))[:n_components]
-    return Whitening(moments, variances[kept], components[:, kept])
+    _check_components(n_components)
+    return Whitening.of(measure_moments(rows, vector), n_components)
+
+
+def update_whitening(
+    model: Whitening, rows: DataFrame, vector: str = "embedding", n_components: int | None = None
+) -> Whitening:
+    """The model of the earlier vectors and these together, from scans of these alone.
+
+    Vectors of another length than the model's are ignored, and one that it has seen counts again. The components
+    turn, so what was whitened before must be whitened anew to compare with what comes after.
+    """
+    _check_components(n_components)
+    fitting = rows.where(F.size(vector) == len(model.moments.origin)) if model.moments.n else rows
+    return Whitening.of(model.moments.merged(measure_moments(fitting, vector)), n_components)
 
 
 def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding") -> DataFrame:
@@ -138,6 +163,11 @@ def identity_error(rows: DataFrame, vector: str = "whitened") -> float:
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 
+def _check_components(n_components: int | None) -> None:
+    if n_components is not None and n_components < 1:
+        raise ValueError(f"there must be at least one component, not {n_components}")
+
+
 def _as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """The lists that are not null, one per row."""
     return lists.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(lists) - lists.null_count, width)

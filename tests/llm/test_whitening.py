@@ -9,7 +9,7 @@ import pytest
 
 from fleetgauge.llm.eigen_refinement import refined_eigenvectors, rough_eigenvectors
 from fleetgauge.llm.queries import whitened_embeddings
-from fleetgauge.llm.whitening import fit_whitening, identity_error, measure_moments, whiten
+from fleetgauge.llm.whitening import fit_whitening, identity_error, measure_moments, update_whitening, whiten
 from tests.llm.documents import assert_working_names_survive, with_clashing_columns
 from tests.support import assert_rows, read_rows
 
@@ -115,3 +115,17 @@ def test_every_row_stays_and_other_lengths_give_null(spark):
     assert sorted(row.vec_id for row in result.collect() if row.whitened is None) == [0, 1, 202]
     assert identity_error(result) < 1e-6
     assert_working_names_survive(result)
+
+
+def test_a_model_updated_in_parts_is_that_of_all_vectors(spark):
+    def table(vectors):
+        return spark.createDataFrame(embedding_table(numbered(vectors), pa.int64()))
+
+    near = np.random.default_rng(1).integers(-9, 9, size=(900, 5)) * [1, 2, 3, 4, 5] + np.arange(900)[:, None] // 100
+    far, model = (near + 10**14).tolist(), fit_whitening(table([]))
+    for part in (far[:1], [None], [*far[1:300], *[[1, 2]] * 400], far[300:]):
+        model = update_whitening(model, table(part), n_components=3)
+    values, vectors = np.linalg.eigh(np.cov(near.T, bias=True))
+    assert model.moments.n == 900 and model.variances == pytest.approx(values[:-4:-1], rel=1e-12)
+    assert model.moments.origin - 10**14 + model.moments.offset == pytest.approx(near.mean(0), abs=1e-12)
+    assert np.abs(vectors[:, :-4:-1].T @ model.components) == pytest.approx(np.eye(3), abs=1e-12)
