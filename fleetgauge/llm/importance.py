@@ -69,7 +69,23 @@ class ImportanceModel:
 
 
 def fit_importance(docs: DataFrame, target: DataFrame, features: Features = Features()) -> ImportanceModel:
-    """Count the features of every ``text`` in both tables, adding one to each bucket. Either table may be empty.
+    """Count the features of every ``text`` in both tables, adding one to each bucket. Either table may be empty."""
+    gain = F.floor(_UNITS * F.col("log_ratio")).alias("gain")
+    gains = _compared_buckets(docs, target, features).select("bucket", gain).toArrow()
+    return ImportanceModel(features, tuple(gains.sort_by("bucket")["gain"].to_pylist()))
+
+
+def divergence(docs: DataFrame, target: DataFrame, features: Features = Features()) -> float:
+    """How unlike the target the documents are: the Kullback-Leibler divergence of their buckets, in nats.
+
+    They are counted as for :func:`fit_importance`, so equal texts give 0. A draw that works lowers it. The added
+    ones hide that in a table with far fewer features than buckets.
+    """
+    return _compared_buckets(docs, target, features).agg(F.sum(F.col("target_share") * F.col("log_ratio"))).first()[0]
+
+
+def _compared_buckets(docs: DataFrame, target: DataFrame, features: Features) -> DataFrame:
+    """Each bucket's ``target_share``, and the ``log_ratio`` of that to its share of the corpus.
 
     Each task adds up its own counts, so at most one row per bucket leaves it, however frequent a word is.
     """
@@ -86,8 +102,8 @@ def fit_importance(docs: DataFrame, target: DataFrame, features: Features = Feat
     smoothed = stage(counts.groupBy("bucket").agg(*sums))
     corpus_size, target_size = map(float, smoothed.agg(*sums).first())
     ratio = F.col("in_target") * corpus_size / (F.col("in_corpus") * target_size)
-    gains = smoothed.select("bucket", F.floor(_UNITS * F.ln(ratio)).alias("gain")).toArrow()
-    return ImportanceModel(features, tuple(gains.sort_by("bucket")["gain"].to_pylist()))
+    share = F.col("in_target") / target_size
+    return smoothed.select("bucket", share.alias("target_share"), F.ln(ratio).alias("log_ratio"))
 
 
 def score_importance(docs: DataFrame, model: ImportanceModel, seed: int = SEED) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.cutoffs import bracket_rank, row_at_rank
-from fleetgauge.llm.importance import Features, fit_importance, rank_draw, resample, score_importance
+from fleetgauge.llm.importance import Features, divergence, fit_importance, rank_draw, resample, score_importance
 from fleetgauge.llm.queries import benchmark_like_draw
 from fleetgauge.llm.queries_sql import BENCHMARK_LIKE_DRAW
 from tests.llm.documents import (
@@ -119,3 +119,14 @@ def test_resampling_favours_the_target_and_shuffles_no_text(spark, tmp_path):
     assert tuples(drawn, "doc_id") == tuples(ranked.dropna(subset="rank"), "doc_id")
     assert drawn.count() == 50 and drawn.where("lang = 'bb'").count() > 35
     assert_working_names_survive(ranked)
+
+
+def test_divergence_matches_plain_counts(spark):
+    def shares(words):
+        counts = Counter(zlib.crc32(word.encode()) % 7 for word in words)
+        return [(counts[bucket] + 1) / (len(words) + 7) for bucket in range(7)]
+
+    target, features = texts(spark, "a B b", None, "c c c"), Features(n_buckets=7)
+    for docs, words in ((texts(spark, "a a", "", "d, e!"), "aade"), (documents(spark, []), ""), (target, "abbccc")):
+        expected = sum(wanted * math.log(wanted / found) for wanted, found in zip(shares("abbccc"), shares(words)))
+        assert divergence(docs, target, features) == pytest.approx(expected)
