@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.corpus import read_documents, read_labels, whole_text
 from fleetgauge.llm.quality import fit_quality_model, keep_good, score_quality
+from fleetgauge.llm.quality_audit import rule_report, threshold_report
 from fleetgauge.llm.queries import quality_scores
 from fleetgauge.llm.rule_ensemble import Condition, RuleEnsemble, fires, fit_rule_ensemble, lasso_path
 from fleetgauge.llm.text_statistics import STATISTICS, text_statistics
@@ -27,7 +28,7 @@ from tests.llm.documents import (
     prose,
     with_clashing_columns,
 )
-from tests.support import executed_plan, read_rows, tuples
+from tests.support import assert_rows, executed_plan, read_rows, tuples
 
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
 BY_HAND = RuleEnsemble(
@@ -171,3 +172,28 @@ def test_an_empty_table_and_clashing_columns(spark, tmp_path):
     assert_working_names_survive(score_quality(docs, model))
     kept = keep_good(docs, model)
     assert kept.columns == docs.columns and tuples(kept, "doc_id", "Score") == [(n, "mine") for n in range(40)]
+
+
+def test_the_rule_report_counts_every_document(spark):
+    rows, expected = odd_rows(), []
+    measured = [plain_statistics(row["text"]) for row in rows]
+    for rule, weight in zip(BY_HAND.rules, BY_HAND.weights):
+        fired = np.array([fires(rule, statistics) for statistics in measured])
+        expected.append((" and ".join(map(str, rule)), weight, fired.sum(), fired.mean(), (weight * fired).std()))
+    assert_rows(rule_report(with_clashing_columns(documents(spark, rows), "statistics", "lines"), BY_HAND), expected)
+    assert tuples(rule_report(documents(spark, []), BY_HAND), "n_documents", "importance") == [(0, None)] * 3
+    assert rule_report(documents(spark, rows), RuleEnsemble(0.0)).isEmpty()
+
+
+def test_the_threshold_report_matches_plain_counts_on_odd_labels(spark):
+    rows = odd_rows()
+    labels = [(row["doc_id"], quality) for n, row in enumerate(rows) for quality in (n % 2, n % 3, None)]
+    usable = {(doc_id, quality) for doc_id, quality in labels if doc_id is not None and quality in (0, 1)}
+    scores = [(row["doc_id"], plain_score(BY_HAND, row["text"])) for row in rows]
+    judged = [(score, quality) for doc_id, score in scores for labelled, quality in usable if labelled == doc_id]
+    thresholds, n_good, expected = (0.0, 0.3, 0.85, 1.0), sum(quality for _, quality in judged), []
+    for threshold in thresholds:
+        kept = [quality for score, quality in judged if score >= threshold]
+        expected.append((threshold, len(kept), sum(kept) / len(kept) if kept else None, sum(kept) / n_good))
+    docs = with_clashing_columns(documents(spark, rows), "score", "quality")
+    assert_rows(threshold_report(docs, spark.createDataFrame(label_table(labels)), BY_HAND, thresholds), expected)
