@@ -1,19 +1,21 @@
 """Jobs from folder to folder that filter, whiten or resample, and keep the model that they used.
 
 Each writes its model as ``model.json`` beside its result. Given an earlier output as ``model_dir``, it fits nothing and
-treats the new rows as it treated the old ones.
+treats the new rows as it treated the old ones. The audits report on such an output.
 """
 
+import json
 from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 from fleetgauge.llm.corpus import Carried, read_benchmark, read_documents, read_embeddings, read_labels, stage
-from fleetgauge.llm.importance import MIN_WORDS, SEED, Features, ImportanceModel, fit_importance, resample
+from fleetgauge.llm.importance import MIN_WORDS, SEED, Features, ImportanceModel, divergence, fit_importance, resample
 from fleetgauge.llm.quality import MAX_EXAMPLES, THRESHOLD, fit_quality_model, score_quality
+from fleetgauge.llm.quality_audit import rule_report, threshold_report
 from fleetgauge.llm.rule_ensemble import RuleEnsemble
-from fleetgauge.llm.whitening import Whitening, fit_whitening, whiten
+from fleetgauge.llm.whitening import Whitening, fit_whitening, update_whitening, whiten
 from fleetgauge.sources.filesystem import Storage
 
 Model = TypeVar("Model", RuleEnsemble, Whitening, ImportanceModel)
@@ -45,6 +47,13 @@ def filter_by_quality(
     return model
 
 
+def audit_quality_rules(spark: SparkSession, input_dir: str, model_dir: str, output_dir: str) -> None:
+    """Write how often each stored rule fires on the documents, and how well each threshold agrees with ``labels``."""
+    docs, model = read_documents(spark, input_dir), _stored(spark, RuleEnsemble, model_dir)
+    rule_report(docs, model).write.parquet(f"{output_dir}/rules.parquet")
+    threshold_report(docs, read_labels(spark, input_dir), model).write.parquet(f"{output_dir}/thresholds.parquet")
+
+
 def whiten_embeddings(
     spark: SparkSession, input_dir: str, output_dir: str, model_dir: str | None = None, n_components: int | None = None
 ) -> Whitening:
@@ -59,6 +68,18 @@ def whiten_embeddings(
     return model
 
 
+def extend_whitening(
+    spark: SparkSession, input_dir: str, model_dir: str, output_dir: str, n_components: int | None = None
+) -> Whitening:
+    """Add the distinct new embeddings to a stored model, without reading the earlier ones again."""
+
+    def fit() -> Whitening:
+        distinct = stage(read_embeddings(spark, input_dir).select("embedding").distinct())
+        return update_whitening(_stored(spark, Whitening, model_dir), distinct, n_components=n_components)
+
+    return _fitted_or_stored(spark, Whitening, fit, None, output_dir)
+
+
 def resample_to_target(
     spark: SparkSession,
     input_dir: str,
@@ -80,12 +101,25 @@ def resample_to_target(
     return model
 
 
-JOBS = (filter_by_quality, whiten_embeddings, resample_to_target)
+def audit_draw(spark: SparkSession, input_dir: str, drawn_dir: str, output_dir: str) -> dict[str, float]:
+    """Write how unlike ``benchmark`` the whole corpus is, and how unlike it the part is that was drawn."""
+    target, features = read_benchmark(spark, input_dir), _stored(spark, ImportanceModel, drawn_dir).features
+    folders = {"corpus": input_dir, "drawn": drawn_dir}
+    figures = {name: divergence(read_documents(spark, folder), target, features) for name, folder in folders.items()}
+    Storage(spark, output_dir).publish_text(f"{output_dir}/divergence.json", json.dumps(figures))
+    return figures
+
+
+JOBS = (filter_by_quality, audit_quality_rules, whiten_embeddings, extend_whitening, resample_to_target, audit_draw)
+
+
+def _stored(spark: SparkSession, kind: type[Model], model_dir: str) -> Model:
+    return kind.from_json(Storage(spark, model_dir).read_text(f"{model_dir}/model.json"))
 
 
 def _fitted_or_stored(
     spark: SparkSession, kind: type[Model], fit: Callable[[], Model], model_dir: str | None, output_dir: str
 ) -> Model:
-    model = kind.from_json(Storage(spark, model_dir).read_text(f"{model_dir}/model.json")) if model_dir else fit()
+    model = _stored(spark, kind, model_dir) if model_dir else fit()
     Storage(spark, output_dir).publish_text(f"{output_dir}/model.json", model.to_json())
     return model

@@ -1,11 +1,21 @@
 """The corpus jobs keep their models, and a stored model treats later rows as it treated the first."""
 
+import json
+
 import numpy as np
 import pyarrow.parquet as pq
 
 from fleetgauge.cli import main
-from fleetgauge.llm.jobs import JOBS, filter_by_quality, resample_to_target, whiten_embeddings
+from fleetgauge.llm.jobs import (
+    JOBS,
+    audit_draw,
+    extend_whitening,
+    filter_by_quality,
+    resample_to_target,
+    whiten_embeddings,
+)
 from fleetgauge.llm.queries import benchmark_like_draw
+from tests.llm.documents import document, document_table, prose
 from tests.support import read_rows, tuples
 
 
@@ -30,6 +40,12 @@ def test_the_quality_filter_accounts_for_every_document_and_says_why(spark, shar
     assert filter_by_quality(spark, later, f"{tmp_path}/some", model_dir=f"{tmp_path}/all") == model
     assert ids_in(tmp_path / "some") == sorted(set(kept) & set(ids_in(later)))
 
+    main(["audit-quality-rules", shared_dir, f"{tmp_path}/all", f"{tmp_path}/audit"], JOBS)
+    assert [row["weight"] for row in read_rows(tmp_path / "audit", "rules")] == list(model.weights)
+    n_kept = {row["threshold"]: row["n_kept"] for row in read_rows(tmp_path / "audit", "thresholds")}
+    labelled = {row["doc_id"] for row in read_rows(shared_dir, "labels") if row["quality"] is not None}
+    assert n_kept[0.3] == len(labelled & set(kept))
+
 
 def test_later_embeddings_are_whitened_into_the_same_space(spark, shared_dir, tmp_path):
     whiten_embeddings(spark, shared_dir, f"{tmp_path}/all", n_components=5)
@@ -39,6 +55,12 @@ def test_later_embeddings_are_whitened_into_the_same_space(spark, shared_dir, tm
     gaps = [np.subtract(row["whitened"], first[row["vec_id"]]) for row in read_rows(tmp_path / "some", "embeddings")]
     assert np.shape(gaps) == (100, 5) and np.abs(gaps).max() < 1e-12
 
+    extended = extend_whitening(spark, later, f"{tmp_path}/all", f"{tmp_path}/extended")
+    distinct = [{tuple(row["embedding"]) for row in read_rows(folder, "embeddings")} for folder in (shared_dir, later)]
+    covariance = np.cov(np.transpose([*distinct[0], *distinct[1]]), bias=True)
+    assert np.abs(extended.moments.covariance - covariance).max() < 1e-12
+    assert (tmp_path / "extended/model.json").read_text() == extended.to_json()
+
 
 def test_the_resampled_corpus_is_the_reported_draw(spark, shared_dir, tmp_path):
     model = resample_to_target(spark, shared_dir, f"{tmp_path}/tenth", 10)
@@ -46,3 +68,14 @@ def test_the_resampled_corpus_is_the_reported_draw(spark, shared_dir, tmp_path):
     assert list(zip(ids_in(tmp_path / "tenth"))) == drawn
     assert resample_to_target(spark, shared_dir, f"{tmp_path}/fifth", 20, model_dir=f"{tmp_path}/tenth") == model
     assert set(ids_in(tmp_path / "tenth")) < set(ids_in(tmp_path / "fifth"))
+
+
+def test_the_audit_shows_that_a_draw_is_nearer_to_its_target(spark, tmp_path):
+    rows = [document(n, prose(f"corpus {n}", 200, lang)) for n, lang in enumerate(["aa", "bb", "cc", "dd"] * 100)]
+    target = [document(n, prose(n, 200, "bb")) for n in range(100)]
+    pq.write_table(document_table(rows), tmp_path / "documents.parquet")
+    pq.write_table(document_table(target), tmp_path / "benchmark.parquet")
+    resample_to_target(spark, str(tmp_path), f"{tmp_path}/drawn", 25)
+    figures = audit_draw(spark, str(tmp_path), f"{tmp_path}/drawn", f"{tmp_path}/audit")
+    assert 0 < figures["drawn"] < figures["corpus"] / 2
+    assert json.loads((tmp_path / "audit/divergence.json").read_text()) == figures
