@@ -43,7 +43,7 @@ def stream_batches(
     ``short_piece`` samples of one series are batched by many tasks, with the same result. ``flush`` also emits the
     buffers that are still open; a later run completes them.
     """
-    outbox, checkpoint = Outbox(spark, output_dir), f"{output_dir}/checkpoints/buffers"
+    outbox, checkpoint = Outbox(spark, output_dir), f"{output_dir}/checkpoints/batches"
 
     def save(steps: DataFrame, batch: Batch) -> None:
         outbox.closed.append(_with_envelope(closed_batches(steps, span_ms)), batch)

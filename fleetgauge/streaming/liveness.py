@@ -53,7 +53,7 @@ def stream_expiries(
     """
     reports = Table(spark, f"{output_dir}/expiries", _EXPIRIES, layout=ByDate("deadline_ms"))
     expiries = watch_members(follow_inbox(spark, inbox, "heartbeats"), timeout_ms)
-    run_stream(expiries, f"{output_dir}/checkpoints/members", reports.append, every_seconds=every_seconds)
+    run_stream(expiries, f"{output_dir}/checkpoints/expiries", reports.append, every_seconds=every_seconds)
     return reports
 
 

@@ -80,7 +80,7 @@ def test_one_record_among_many_latest_values(spark, tmp_path):
 def test_one_record_among_many_buffers(spark, tmp_path):
     cost = cost_of_one_record(spark, tmp_path, stream_batches)
     assert cost.written == 0 and 0 < cost.read < STORED / 10
-    changes = state_changes(spark, tmp_path / "out/checkpoints/buffers", 1)
+    changes = state_changes(spark, tmp_path / "out/checkpoints/batches", 1)
     assert tuples(changes, "key.hostname", "value.groupState.times") == [("h00777", [0, 1])]
 
 
@@ -103,7 +103,7 @@ def test_one_heartbeat_touches_only_the_heard_and_the_due_among_many_members(spa
     with measured(spark, tmp_path / "out") as cost:
         assert tuples(stream_expiries(spark, inbox, f"{tmp_path}/out").read(), "member_id") == [("m00000",)]
     assert cost.written == 1 and 0 < cost.read < STORED / 10
-    changes = state_changes(spark, tmp_path / "out/checkpoints/members", 1)
+    changes = state_changes(spark, tmp_path / "out/checkpoints/expiries", 1)
     assert tuples(changes, "key.member_id", "change_type") == [("m00000", "delete"), ("m00777", "update")]
 
 

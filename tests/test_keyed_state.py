@@ -90,5 +90,5 @@ def test_timers_run_before_the_epoch_by_any_op_and_leave_only_the_living(spark,
     deliver(tmp_path / "inbox", "heartbeats", rows[::-2])
     reports = stream_expiries(spark, deliver(tmp_path / "inbox", "heartbeats", rows[::2]), f"{tmp_path}/out")
     assert tuples(reports.read()) == [("silent", -899_000, -599_000, 1)]
-    living = read_open_state(spark, f"{tmp_path}/out/checkpoints/members")
+    living = read_open_state(spark, f"{tmp_path}/out/checkpoints/expiries")
     assert tuples(living, "key.member_id") == [("just in time",)]
