@@ -112,6 +112,9 @@ class Storage:
     def make_folder(self, path: str) -> None:
         self._client.mkdirs(self._path(path))
 
+    def modified(self, path: str) -> int:
+        return self._client.getFileStatus(self._path(path)).getModificationTime()
+
     def set_modified(self, path: str, time_ms: int) -> None:
         self._client.setTimes(self._path(path), time_ms, -1)
 

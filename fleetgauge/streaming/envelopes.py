@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.plans.ranking import with_position
+from fleetgauge.plans.running import Total, running
 from fleetgauge.plans.staging import materialize
 from fleetgauge.sources.layouts import ByDate
 from fleetgauge.sources.metric_json import parse_envelopes
@@ -50,12 +50,22 @@ def stream_envelope_files(
     def load(arrived: DataFrame, batch: Batch) -> None:
         if received.has_batch(batch):
             return
-        numbered = with_position(arrived, ["received_ms", "path", "split", "line"])
         first_id = received.notes().get("next_post_id", 1)
-        posts = numbered.rows.withColumn("post_id", F.col("position") + first_id)
-        save(materialize(parse_envelopes(posts.select("post_id", "received_ms", "body"))), batch)
-        ids = F.min("post_id").alias("first_post_id"), F.max("post_id").alias("last_post_id")
-        notes = {"next_post_id": first_id + numbered.n_rows}
-        received.append(posts.groupBy("path", "received_ms").agg(*ids), batch, notes)
+        splits = _numbered_splits(arrived, first_id)
+        posts = arrived.join(splits.drop("received_ms"), ["path", "split"])
+        post_id = (F.col("first_post_id") + (F.col("line") - F.col("first_line"))).alias("post_id")
+        save(materialize(parse_envelopes(posts.select(post_id, "received_ms", "body"))), batch)
+        ids = F.min("first_post_id").alias("first_post_id"), F.max("last_post_id").alias("last_post_id")
+        notes = {"next_post_id": first_id + arrived.count()}
+        received.append(splits.groupBy("path", "received_ms").agg(*ids), batch, notes)
 
     run_stream(bodies, checkpoint, load, prepare=with_line, every_seconds=every_seconds)
+
+
+def _numbered_splits(arrived: DataFrame, first_id: int) -> DataFrame:
+    """The range of post ids of each split of a file. Its lines are consecutive, so the bodies need no sort."""
+    order, size = ["received_ms", "path", "split"], F.col("n_posts")
+    splits = arrived.groupBy(*order).agg(F.min("line").alias("first_line"), F.count("*").alias("n_posts"))
+    after = F.col("up_to") + first_id
+    ids = (after - size).alias("first_post_id"), (after - 1).alias("last_post_id")
+    return materialize(running(splits, [], order, up_to=Total(size)).select(*order, "first_line", *ids))

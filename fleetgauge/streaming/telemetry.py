@@ -14,13 +14,13 @@ from fleetgauge.operators.hosts import named_readings
 from fleetgauge.operators.records import ALL_TAGS, flatten_records
 from fleetgauge.operators.rollups import SLICE_MS, cluster_rollup, slice_series
 from fleetgauge.operators.samples import explode_points
-from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.picking import last_per_key
 from fleetgauge.plans.staging import materialize
-from fleetgauge.schemas import SERIES
+from fleetgauge.schemas import CLUSTER_SERIES, SERIES
 from fleetgauge.session import side_by_side
 from fleetgauge.sources.filesystem import Storage
 from fleetgauge.sources.metric_json import accepted_batches, envelope_element, pack_points, rejected_parts
+from fleetgauge.sources.sorted_files import file_order
 from fleetgauge.sources.table import Batch, Table
 from fleetgauge.streaming.envelopes import stream_envelope_files
 from fleetgauge.streaming.runner import follow_inbox, run_stream
@@ -29,6 +29,11 @@ _SAMPLE = (*SERIES, "ts_ms")
 _HELD = """
     metric_name string, hostname string, app_id string, instance_id string, ts_ms bigint, value double, seq bigint,
     position int"""
+_SENT = ("seq", "position")
+_DELIVERY_ORDER = ("minute", *CLUSTER_SERIES, "hostname")
+# A micro-batch takes whole files, so they have to stay small.
+_ENVELOPES_PER_FILE = 50_000
+_MAX_BROADCAST_SLICES = 1_000_000
 
 
 def stream_senders(
@@ -54,15 +59,13 @@ def stream_senders(
             return
         earlier, is_usable = held.read(), F.col("reason").isNull()
         usable = earlier.union(readings.where(is_usable).select(*earlier.columns))
-        # No two files of a delivery then hold the same sample, so the order in which they are read does not matter.
-        samples, (newest_minute,), _ = side_by_side(
+        (newest_minute,), _ = side_by_side(
             spark,
-            lambda: materialize(last_per_key(usable, _SAMPLE, ["seq", "position"])),
             readings.agg(F.max(minute)).first,
             lambda: unusable.append(readings.where(~is_usable).drop("value"), batch),
         )
-        _deliver(samples.where(minute != newest_minute), outbox, f"{batch.stream}-{batch.number:010d}")
-        held.replace(samples.where(minute == newest_minute), batch=batch)
+        _deliver(usable.where(minute != newest_minute), outbox, f"{batch.stream}-{batch.number:010d}")
+        held.replace(last_per_key(usable.where(minute == newest_minute), _SAMPLE, _SENT), batch=batch)
 
     from_hosts = named_readings(follow_inbox(spark, host_inbox, "host_samples")).withColumn("position", F.lit(0))
     from_daemons = _record_readings(follow_inbox(spark, record_inbox, "source_records"))
@@ -114,19 +117,35 @@ def _record_readings(records: DataFrame) -> DataFrame:
 
 
 def _deliver(samples: DataFrame, outbox: str, name: str) -> None:
-    """Make a folder of envelope files appear in the outbox at once, unless an earlier try has done so."""
+    """Make a folder of envelope files appear in the outbox at once, unless an earlier try has done so.
+
+    No two of its files hold the same sample. They are dated in order of their minutes, so a collector that needs
+    several micro-batches for them does not come back to every slice in each one.
+    """
     storage, draft = Storage(samples.sparkSession, outbox), f"{outbox}/_{uuid.uuid4().hex}"
-    if not storage.exists(f"{outbox}/{name}"):
-        batches = pack_points(samples.withColumn("minute", period_start("ts_ms", MINUTE_MS)), ["minute"])
-        batches.select(F.array(envelope_element()).alias("metrics")).write.json(draft, ignoreNullFields=True)
-        storage.move(draft, f"{outbox}/{name}")
+    if storage.exists(f"{outbox}/{name}"):
+        return
+    # Both groupings stay within these ranges, so this is the only shuffle.
+    placed = samples.withColumn("minute", period_start("ts_ms", MINUTE_MS)).repartitionByRange(*_DELIVERY_ORDER)
+    batches = pack_points(last_per_key(placed, [*_SAMPLE, "minute"], _SENT), ["minute"])
+    envelopes = batches.sortWithinPartitions(*_DELIVERY_ORDER).select(F.array(envelope_element()).alias("metrics"))
+    envelopes.write.option("maxRecordsPerFile", _ENVELOPES_PER_FILE).json(draft, ignoreNullFields=True)
+    files = sorted(storage.glob(f"{draft}/part-*"), key=file_order)
+    for file, time_ms in zip(files, sorted(map(storage.modified, files))):
+        storage.set_modified(file, time_ms)
+    storage.move(draft, f"{outbox}/{name}")
 
 
 def _update_slices(store: MetricStore, batches: DataFrame, batch: Batch) -> None:
-    keys, in_slice, arrival = store.slices.keys, period_start("ts_ms", SLICE_MS), ["seq", "position", "point_no"]
+    arrival = [*_SENT, "point_no"]
     points = explode_points(batches).select(*_SAMPLE, "value", *arrival)
-    around = store.samples.append(points, batch).read_near(points).withColumn("slice_ms", in_slice)
+    around = store.samples.append(points, batch).read_near(points)
     set_stragglers_aside(store, store.samples, batches)
-    stale = not_final(points.withColumn("slice_ms", in_slice).select(*keys).distinct(), store.slices, store.samples)
-    samples = last_per_key(join_on(around, stale, keys, "left_semi"), _SAMPLE, arrival)
-    store.slices.upsert(cluster_rollup(slice_series(samples)))
+    # A slice that merely shares the hash of a touched one is recomputed from all its samples too, to the same row.
+    in_slice = F.xxhash64(*CLUSTER_SERIES, period_start("ts_ms", SLICE_MS))
+    touched = materialize(points.select(in_slice.alias("touched")).distinct())
+    if touched.count() <= _MAX_BROADCAST_SLICES:
+        touched = F.broadcast(touched)
+    samples = around.join(touched, in_slice == F.col("touched"), "left_semi")
+    slices = cluster_rollup(slice_series(samples, arrival=arrival))
+    store.slices.upsert(not_final(slices, store.slices, store.samples))
