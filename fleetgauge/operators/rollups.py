@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.arrays import sum_of
 from fleetgauge.functions.times import HOUR_MS, SECOND_MS, period_start
+from fleetgauge.operators.packed_slices import slice_batches
 from fleetgauge.operators.samples import ARRIVAL, drop_resent, explode_points
 from fleetgauge.plans.hot_keys import MAX_ROWS_IN_TASK, Plan, by_group_size
 from fleetgauge.plans.joins import join_on
@@ -79,8 +80,28 @@ def cluster_slices(
     def spread_out(hot: DataFrame) -> DataFrame:
         return slice_series(drop_resent(to_points(hot)))
 
-    weight = F.greatest(F.array_size("points.ts_ms") / _POINTS_PER_BATCH, F.lit(1))
-    return cluster_rollup(by_group_size(batches, SERIES, max_batches_in_task, packed, spread_out, weight))
+    return cluster_rollup(by_group_size(batches, SERIES, max_batches_in_task, packed, spread_out, _batch_weight()))
+
+
+def timely_cluster_slices(
+    batches: DataFrame, max_delay_ms: int, first_ms: int, last_ms: int, max_batches_in_task: int = MAX_BATCHES_IN_TASK
+) -> DataFrame:
+    """:func:`cluster_slices` of the samples from ``first_ms`` to ``last_ms`` that came 0 to ``max_delay_ms`` late."""
+    received = F.col("received_ms")
+    bounds = F.greatest(received - max_delay_ms, F.lit(first_ms)), F.least(received, F.lit(last_ms))
+
+    def packed(ordinary: DataFrame) -> DataFrame:
+        return slice_batches(ordinary, *bounds, SLICE_MS)
+
+    def spread_out(hot: DataFrame) -> DataFrame:
+        return slice_series(drop_resent(explode_points(hot).where(F.col("ts_ms").between(*bounds))))
+
+    batches = batches.where(received.between(first_ms, min(last_ms + max_delay_ms, 2**63 - 1)))
+    return cluster_rollup(by_group_size(batches, SERIES, max_batches_in_task, packed, spread_out, _batch_weight()))
+
+
+def _batch_weight() -> Column:
+    return F.greatest(F.array_size("points.ts_ms") / _POINTS_PER_BATCH, F.lit(1))
 
 
 def slice_average() -> Column:

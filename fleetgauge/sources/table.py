@@ -163,6 +163,12 @@ class Table:
         self._mark_emptied(write, self.partitions_in(None, cutoff_ms + 1)[-1:])
         return self._publish(write, "trim", rows.schema, {"expired_before_ms": max(horizon_ms, cutoff_ms)})
 
+    def drop(self, partitions: Iterable[str], notes: Mapping | None = None) -> "Table":
+        """Drop whole partitions, without rewriting any row."""
+        write = self._next_write()
+        self._mark_emptied(write, partitions)
+        return self._publish(write, "overwrite", self._chosen([])[1], notes)
+
     def compact(self, max_writes: int = MAX_WRITES) -> "Table":
         """Overwrite the partitions that lie in more than ``max_writes`` folders with their own rows."""
         if not (scattered := [name for name, writes in self.partitions().items() if len(writes) > max_writes]):

@@ -5,25 +5,29 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import DAY_MS, MINUTE_MS
+from fleetgauge.functions.times import DAY_MS, MINUTE_MS, period_start
 from fleetgauge.jobs.metric_store import MetricStore
 from fleetgauge.jobs.rollups import update_cluster_hours
-from fleetgauge.operators.rollups import SLICE_MS, cluster_rollup, host_hour_aggregates, slice_series
-from fleetgauge.operators.samples import drop_resent, explode_points, summarize_batches
+from fleetgauge.operators.rollups import SLICE_MS, host_hour_aggregates, timely_cluster_slices
+from fleetgauge.operators.samples import explode_points, summarize_batches
 from fleetgauge.plans.picking import first_per_key
 from fleetgauge.plans.staging import materialize
 from fleetgauge.schemas import SERIES
 from fleetgauge.session import side_by_side
+from fleetgauge.sources.layouts import ByValue
 from fleetgauge.sources.metric_json import accepted_batches, parse_metric_posts, rejected_parts
-from fleetgauge.sources.table import Batch
+from fleetgauge.sources.table import Batch, Table
 from fleetgauge.streaming.envelopes import stream_envelope_files
-from fleetgauge.streaming.runner import follow_inbox, read_open_state, run_stream
+from fleetgauge.streaming.runner import follow_inbox, run_stream, run_unstaged_stream
 
 POINT_SOURCES = ("posts", "files", "lines")
 # How long a slice waits for slow senders.
 CATCH_UP_MS = 2 * MINUTE_MS
 # Spark's watermark starts at 1970 and drops whatever is older, so event times are dated exactly 2,000 years ahead.
 _EVENT_TIME_SHIFT_MS = 730_485 * DAY_MS
+_EARLIEST_MS, _LATEST_MS = -(2**63), 2**63 - 1
+# The note that says where the slices begin that are not finished yet.
+_OPEN_FROM = "open_from_ms"
 
 
 def _event_time(time_col: str) -> Column:
@@ -63,36 +67,60 @@ def stream_points(
 def _stream_slices(
     spark: SparkSession,
     inbox: str,
-    checkpoint: str,
+    output_dir: str,
+    name: str,
     save: Callable[[DataFrame], object],
     flush: bool,
     every_seconds: int | None,
 ) -> None:
-    """Hold samples until the watermark passes their slice, then pass the finished cross-host slices to ``save``.
+    """Hold batches until the watermark passes their slices, then pass the finished cross-host slices to ``save``.
 
-    All series of a slice leave the state in the same micro-batch, so rolling them up needs no further state.
+    The watermark moves only after a micro-batch, so all that one brings has to wait. That is too much for the
+    executors' heap: the stream's state has just one row per open slice, and the samples wait in a table, still packed.
     """
-    points = explode_points(follow_inbox(spark, inbox, "metric_records"))
-    timely = points.where((F.col("received_ms") - F.col("ts_ms")).between(0, CATCH_UP_MS))
-    timed = timely.withColumn("taken", _event_time("ts_ms"))
-    watermarked = timed.withWatermark("taken", f"{CATCH_UP_MS} milliseconds")
-    held = drop_resent(watermarked, F.window("taken", f"{SLICE_MS} milliseconds"))
-
-    def roll_up(samples: DataFrame) -> DataFrame:
-        return cluster_rollup(slice_series(samples))
-
-    run_stream(held, checkpoint, lambda slices, _: save(slices), prepare=roll_up, every_seconds=every_seconds)
-    state = read_open_state(spark, checkpoint) if flush else None
-    if state is not None:
-        save(materialize(roll_up(_held_samples(state))))
-
-
-def _held_samples(state: DataFrame) -> DataFrame:
-    """Spark names the fields of an aggregate's buffer as it likes, but only one of these can hold the value."""
-    doubles = [name for name, kind in state.select("value.*").dtypes if kind == "double"]
-    if len(doubles) != 1:
-        raise RuntimeError(f"cannot flush: this Spark keeps the open samples as {state.schema.simpleString()}")
-    return state.select(*[f"key.{name}" for name in ("ts_ms", *SERIES)], F.col("value")[doubles[0]].alias("value"))
+    held = Table(spark, f"{output_dir}/held_for_{name}", layout=ByValue({"arrival": "micro_batch"}))
+
+    def roll_up(last_ms: int) -> None:
+        slices = materialize(timely_cluster_slices(held.read(), CATCH_UP_MS, held.notes()[_OPEN_FROM], last_ms))
+        if not slices.isEmpty():
+            save(slices)
+
+    def take(rows: DataFrame, batch: Batch) -> None:
+        _hold(held, rows.withColumn("micro_batch", F.lit(batch.number).cast("bigint")), batch)
+        arrivals = held.read().groupBy(held.layout.partition()).agg(F.max("received_ms"), F.max("end_ms")).collect()
+        open_ms = max((end_ms for *_, end_ms in arrivals if end_ms is not None), default=_EARLIEST_MS)
+        if open_ms > held.notes()[_OPEN_FROM]:
+            roll_up(open_ms - 1)
+        open_ms = max(open_ms, held.notes()[_OPEN_FROM])
+        done = [partition for partition, newest_ms, _ in arrivals if newest_ms is None or newest_ms < open_ms]
+        held.drop(done, {_OPEN_FROM: open_ms})
+
+    batches = follow_inbox(spark, inbox, "metric_records")
+    received, times = F.col("received_ms"), F.col("points.ts_ms")
+    may_be_timely = (F.array_min(times) <= received) & (F.array_max(times) >= received - CATCH_UP_MS)
+    arriving = batches.where(may_be_timely).drop("start_ms").unionByName(_slice_ends(batches), allowMissingColumns=True)
+    run_unstaged_stream(arriving, f"{output_dir}/checkpoints/{name}", take, every_seconds=every_seconds)
+    if flush and held.exists():
+        roll_up(_LATEST_MS)
+
+
+def _slice_ends(batches: DataFrame) -> DataFrame:
+    """The ``end_ms`` of each slice with timely samples, once the watermark has passed it."""
+    timely = explode_points(batches).where((F.col("received_ms") - F.col("ts_ms")).between(0, CATCH_UP_MS))
+    watermarked = timely.withColumn("taken", _event_time("ts_ms")).withWatermark("taken", f"{CATCH_UP_MS} milliseconds")
+    placed = watermarked.withColumn("ts_ms", period_start("ts_ms", SLICE_MS))
+    slices = placed.groupBy("ts_ms", F.window("taken", f"{SLICE_MS} milliseconds")).count()
+    return slices.select((F.col("ts_ms") + SLICE_MS).alias("end_ms"))
+
+
+def _hold(held: Table, rows: DataFrame, batch: Batch) -> None:
+    if held.has_batch(batch):
+        # The stream's state moves on only if a replayed micro-batch is computed again.
+        rows.write.format("noop").mode("append").save()
+    elif held.last_batch(batch.stream) < 0:
+        held.replace(rows, {_OPEN_FROM: _EARLIEST_MS}, batch)
+    else:
+        held.append(rows, batch)
 
 
 def stream_cluster_rollup(
@@ -100,10 +128,10 @@ def stream_cluster_rollup(
 ) -> MetricStore:
     """Write each cross-host slice two minutes after its end, from the samples that arrived by then.
 
-    ``flush`` also writes the slices that are still open. They stay in the state, so a later run completes them.
+    ``flush`` also writes the slices that are still open. Their samples stay held, so a later run completes them.
     """
     store = MetricStore(spark, output_dir)
-    _stream_slices(spark, inbox, f"{output_dir}/checkpoints/slices", store.slices.upsert, flush, every_seconds)
+    _stream_slices(spark, inbox, output_dir, "slices", store.slices.upsert, flush, every_seconds)
     return store
 
 
@@ -117,7 +145,7 @@ def stream_cluster_hours(
         store.slices.upsert(slices)
         update_cluster_hours(store, slices)
 
-    _stream_slices(spark, inbox, f"{output_dir}/checkpoints/cluster_hours", save, flush, every_seconds)
+    _stream_slices(spark, inbox, output_dir, "cluster_hours", save, flush, every_seconds)
     return store
 
 

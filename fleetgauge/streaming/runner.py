@@ -44,13 +44,29 @@ def run_stream(
     """
     spark = stream.sparkSession
 
+    def save_staged(rows: DataFrame, batch: Batch) -> None:
+        # Staging computes the batch once. Read back outside the stream, it gets adaptive plans like any table.
+        staged = materialize(prepare(rows) if prepare else rows, reader=spark)
+        if not staged.isEmpty():
+            save(staged, batch)
+
+    run_unstaged_stream(stream, checkpoint, save_staged, output_mode, every_seconds)
+
+
+def run_unstaged_stream(
+    stream: DataFrame,
+    checkpoint: str,
+    save: Callable[[DataFrame, Batch], object],
+    output_mode: str = "append",
+    every_seconds: int | None = None,
+) -> None:
+    """:func:`run_stream` for a ``save`` that stores each micro-batch itself. It must compute every one of them."""
+    spark = stream.sparkSession
+
     def save_once(rows: DataFrame, number: int) -> None:
         stream_id = json.loads(Storage(spark, checkpoint).read_text(f"{checkpoint}/metadata"))["id"]
-        # Staging computes the batch once. Read back outside the stream, it gets adaptive plans like any table.
         with scratch_scope(spark):
-            staged = materialize(prepare(rows) if prepare else rows, reader=spark)
-            if not staged.isEmpty():
-                save(staged, Batch(stream_id, number))
+            save(rows, Batch(stream_id, number))
 
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
