@@ -1,14 +1,17 @@
 """Folder trees of ordinary files, on any file system that Spark reads. Paths are relative to the root, from a slash.
 
-Spark's file sources do the reading. They pass over empty files and hidden names, and cannot open a name with a colon
-on every file system. So their listing is compared with the folder's, and a file with such a name is copied to the
-scratch folder under a plain one when it is needed.
+A tree on a mounted file system is listed by tasks, which also read its whole files. Spark's file sources do all other
+reading, and keep their listing on the driver. They pass over empty files and hidden names, and cannot open a name with
+a colon on every file system. So a file with such a name is copied to the scratch folder under a plain one when they
+need it.
 """
 
 import re
+import uuid
 from codecs import BOM_UTF8
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,14 +22,19 @@ from fleetgauge.functions.patterns import glob_to_regex, matches
 from fleetgauge.functions.pieces import PIECE_BYTES, cut_pieces, joined_pieces
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.staging import materialize
-from fleetgauge.session import scratch_dir
+from fleetgauge.session import scratch_dir, session_settings
 from fleetgauge.sources.filesystem import Storage
+from fleetgauge.sources.mounted_files import LISTING, list_mounted, read_mounted
 
 _BYTES_PER_TASK = 128 << 20
 # Opening a file costs about as much as reading this many bytes.
 _OPENING_BYTES = 1 << 16
 _REQUESTS_AT_ONCE = 16
-_LISTING = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "modified_ms": pa.int64()})
+_LISTING_TASKS_PER_CORE = 4
+# Up to this many files are given to a scan by name, so that it does not list the whole tree again.
+_MAX_NAMED_FILES = 1000
+# The paths that Spark's file sources pass over or cannot open.
+_ODD_PATH = r"/\.|/_[^/=]*(?![^/])|\._COPYING_(?![^/])|:(?![^/]*/)"
 # The suffixes by which Spark's text source decompresses a file.
 _COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
@@ -41,19 +49,11 @@ class FileTree:
     def __init__(self, spark: SparkSession, root: str, below: str = ""):
         self.spark, self._storage = spark, Storage(spark, root)
         self._root = self._storage.qualified(root).rstrip("/")
-        self._root_length = len(self._storage.absolute(root).rstrip("/"))
+        self._root_path, self._below = self._storage.absolute(root).rstrip("/"), below.rstrip("/")
         self._folders = [self._root + below] if self._storage.exists(self._root + below) else []
         self._renamed_dir, self._renamed = scratch_dir(spark, "renamed"), {}
-
-        self._binary = self._load(self._folders, "binaryFile")
-        seen = self._binary.select(*_LISTING.names).coalesce(spark.sparkContext.defaultParallelism).toArrow()
-        known = {self._root + path for path in seen["path"].to_pylist()}
-        others = [file for folder in self._folders for file in self._storage.other_files(folder, known)]
-        unseen = [dict(zip(_LISTING.names, (url.removeprefix(self._root), *status))) for url, *status in others]
-        self._odd = {file["path"]: number for number, file in enumerate(unseen) if file["n_bytes"]}
-        listing = pa.concat_tables([seen.cast(_LISTING), pa.Table.from_pylist(unseen, _LISTING)])
-        self._n_tasks = (sum(listing["n_bytes"].to_pylist()) + len(listing) * _OPENING_BYTES) // _BYTES_PER_TASK
-        self.files = spark.createDataFrame(listing.combine_chunks())
+        self._is_mounted = self._root.startswith("file:")
+        self.files = list_mounted(spark, self._root_path, self._below) if self._is_mounted else self._list_remote()
 
     @classmethod
     def around(cls, spark: SparkSession, root: str, glob: str) -> tuple["FileTree", Column]:
@@ -66,9 +66,13 @@ class FileTree:
 
     def read(self, chosen: Column) -> DataFrame:
         """The chosen files with their ``content``, which must fit one value. ``n_bytes`` becomes what was read."""
-        filled = self._scan(chosen, "binaryFile").select(*_LISTING.names, "content")
+        if self._is_mounted:
+            dealt = self.files.where(chosen & (F.col("n_bytes") > 0)).repartition(self._n_tasks, "path")
+            filled = read_mounted(dealt.sortWithinPartitions("path"), self._root_path)
+        else:
+            filled = self._scan(chosen, "binaryFile").select(*LISTING.names, "content")
         empty = self.files.where(chosen & (F.col("n_bytes") == 0)).withColumn("content", F.lit(b""))
-        return filled.withColumn("n_bytes", F.length("content").cast("bigint")).union(empty.coalesce(1))
+        return filled.withColumn("n_bytes", F.length("content").cast("bigint")).union(empty)
 
     def read_text(self, chosen: Column, **options: object) -> DataFrame:
         """The ``value`` rows of Spark's text source for the chosen files, in order by ``split`` and ``line``."""
@@ -106,7 +110,7 @@ class FileTree:
         size = F.length("content")
         within = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
         placed = lines.withColumn("content", content).withColumn("byte_offset", within)
-        by_run = placed.groupBy(*_LISTING.names, "split", whole_div("byte_offset", piece_bytes).alias("run"))
+        by_run = placed.groupBy(*LISTING.names, "split", whole_div("byte_offset", piece_bytes).alias("run"))
         runs = materialize(by_run.agg(F.min("byte_offset").alias("within"), F.sum(size).alias("size"), joined_pieces()))
 
         # A file has one split per hundred megabytes or so, which keeps this window small.
@@ -116,14 +120,35 @@ class FileTree:
         # A last line that had no line feed was given one above, and a file may have grown since it was listed.
         listed = F.col("content").substr(F.lit(1), F.least("size", F.col("n_bytes") - offset).cast("int"))
         pieces = join_on(runs, starts, split).where(offset < F.col("n_bytes"))
-        return pieces.select(*_LISTING.names, offset.alias("byte_offset"), listed.alias("content"))
+        return pieces.select(*LISTING.names, offset.alias("byte_offset"), listed.alias("content"))
+
+    @cached_property
+    def _binary(self) -> DataFrame:
+        return self._load(self._folders, "binaryFile")
+
+    @cached_property
+    def _n_tasks(self) -> int:
+        (work,) = self.files.agg(F.sum(F.col("n_bytes") + _OPENING_BYTES)).first()
+        return max((work or 0) // _BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+
+    def _list_remote(self) -> DataFrame:
+        """The listing of Spark's file source, and the files of the folder that it has passed over."""
+        seen = self._binary.select(*LISTING.names).coalesce(self.spark.sparkContext.defaultParallelism).toArrow()
+        known = {self._root + path for path in seen["path"].to_pylist()}
+        others = [file for folder in self._folders for file in self._storage.other_files(folder, known)]
+        unseen = [dict(zip(LISTING.names, (url.removeprefix(self._root), *status))) for url, *status in others]
+        listing = pa.concat_tables([seen.cast(LISTING), pa.Table.from_pylist(unseen, LISTING)])
+        return self.spark.createDataFrame(listing.combine_chunks())
 
     def _load(self, urls: Sequence[str], source: str, **options: object) -> DataFrame:
         literal = [re.sub(r"[*?[\]{}\\]", r"\\\g<0>", url) for url in urls]
-        rows = self.spark.read.load(literal, source, recursiveFileLookup=True, **options)
+        # Spark would list every folder of a wide tree in a task of its own.
+        n_tasks = str(_LISTING_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks}):
+            rows = self.spark.read.load(literal, source, recursiveFileLookup=True, **options)
         url = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         return rows.where(~F.substring_index(url, "/", -1).contains(":")).select(
-            F.substr(F.regexp_replace(url, r"\A[^/]*:(//[^/]*)?", ""), F.lit(self._root_length + 1)).alias("path"),
+            F.substr(F.regexp_replace(url, r"\A[^/]*:(//[^/]*)?", ""), F.lit(len(self._root_path) + 1)).alias("path"),
             F.col("_metadata.file_size").alias("n_bytes"),
             F.unix_millis("_metadata.file_modification_time").alias("modified_ms"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -132,24 +157,33 @@ class FileTree:
         )
 
     def _scan(self, chosen: Column, source: str, **options: object) -> DataFrame:
-        rows = self._binary if source == "binaryFile" else self._load(self._folders, source, **options)
+        chosen &= F.col("n_bytes") > 0
+        is_odd = F.substr("path", F.lit(len(self._below) + 1)).rlike(_ODD_PATH)
+        rows = self._binary if source == "binaryFile" else self._load(self._urls(chosen & ~is_odd), source, **options)
         # Spark would give every few dozen small files a task of their own.
-        rows = rows.where(chosen).coalesce(max(self._n_tasks, self.spark.sparkContext.defaultParallelism))
+        rows = rows.where(chosen & ~is_odd).coalesce(self._n_tasks)
         rows = rows.withColumn("line", line := F.monotonically_increasing_id())
-        if odd := [path for path in (self.paths(chosen) if self._odd else ()) if path in self._odd]:
+        if odd := self.paths(chosen & is_odd):
             urls = self._readable(odd)
             names = self.spark.createDataFrame(pa.table({"path": odd, "name": [url.split("/")[-1] for url in urls]}))
-            copies = self._load(urls, source, **options).drop(*_LISTING.names).withColumn("line", line)
+            copies = self._load(urls, source, **options).drop(*LISTING.names).withColumn("line", line)
             rows = rows.unionByName(copies.join(names.join(self.files, "path"), "name"))
         return rows.drop("name")
 
+    def _urls(self, chosen: Column) -> list[str]:
+        """What a scan must list to find the chosen files. Spark cannot take a colon in a name that it has to escape."""
+        paths = [path for (path,) in self.files.where(chosen).select("path").take(_MAX_NAMED_FILES + 1)]
+        if len(paths) > _MAX_NAMED_FILES or any(":" in self._root_path + path for path in paths):
+            return self._folders
+        return [self._root + path for path in paths]
+
     def _readable(self, paths: Sequence[str]) -> list[str]:
         """URLs under which Spark opens these files."""
 
         def readable(path: str) -> str:
-            if path in self._odd and path not in self._renamed:
+            if re.search(_ODD_PATH, path[len(self._below) :]) and path not in self._renamed:
                 suffix = re.search(r"(\.[0-9A-Za-z]+)?\Z", path)[0]
-                self._storage.copy(self._root + path, copy := f"{self._renamed_dir}/{self._odd[path]}{suffix}")
+                self._storage.copy(self._root + path, copy := f"{self._renamed_dir}/{uuid.uuid4().hex}{suffix}")
                 self._renamed[path] = copy
             return self._renamed.get(path, self._root + path)
 
