@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from fleetgauge.operators import rollups
 from fleetgauge.operators.samples import drop_resent, explode_points
 from fleetgauge.session import session_settings
-from fleetgauge.streaming.metrics import stream_cluster_hours
+from fleetgauge.sources.table import Table
+from fleetgauge.streaming.metrics import stream_cluster_hours, stream_cluster_rollup
 from fleetgauge.streaming.runner import read_open_state
-from tests.support import assert_rows, batch, deliver, frame, tuples
+from tests.support import assert_rows, batch, deliver, dying_before_commit, frame, tuples
 
 
 def test_the_state_of_the_hourly_stream_does_not_grow_with_the_samples(spark, tmp_path):
@@ -40,3 +41,17 @@ def test_packed_batches_give_the_same_slices_as_single_samples(spark, max_batche
     assert len(expected) == 8
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_rows(rollups.timely_cluster_slices(batches, 40_000, -45_000, 14_999, max_batches_in_task), expected)
+
+
+def test_the_rollup_stream_forgets_finished_slices_and_survives_a_stop_before_that(spark, tmp_path):
+    def run(*rows, flush=False):
+        return stream_cluster_rollup(spark, deliver(tmp_path / "inbox", "metric_records", rows), out, flush)
+
+    out = f"{tmp_path}/out"
+    run(batch(10, [(0, 10), (1, 20), (2, 99)]))
+    with dying_before_commit("held_for_slices", after=3):
+        run(batch(20, [(2, 30)]), batch(300_001, [(300_000, 1), (300_001, 3)]))
+    store = run(flush=True)
+    assert tuples(store.slices.read(), "slice_ms", "metric_sum", "hosts_count") == [(0, 22.5, 1), (300_000, 2, 1)]
+    assert tuples(Table(spark, f"{out}/held_for_slices").read(), "received_ms") == [(20,), (300_001,)]
+    assert tuples(read_open_state(spark, f"{out}/checkpoints/slices"), "key.ts_ms") == [(300_000,)]
