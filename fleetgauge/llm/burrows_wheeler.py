@@ -11,6 +11,8 @@ import numpy as np
 from fleetgauge.llm.batches import ranges
 
 _TERMINATOR = 0
+# Suffixes that are sorted by this many symbols are nearly in order, which a merge sort profits from.
+_NEARLY_SORTED = 12
 
 
 def join_strings(strings: Sequence[bytes]) -> np.ndarray:
@@ -24,20 +26,34 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Sort the suffixes by ever longer prefixes, packing as many ranks of the last pass as fit into each key."""
     size, is_end = len(symbols), symbols == _TERMINATOR
     rank = np.where(is_end, np.cumsum(is_end), symbols.astype(np.int64) + is_end.sum())
-    known = 1
+    known, order = 1, np.arange(size)
     while True:
         bits, key = int(rank.max()).bit_length(), rank.copy()
         for part in range(1, 63 // bits):
             later = rank[part * known :]
             key <<= bits
             key[: len(later)] |= later
-        known *= 63 // bits
-        order = np.argsort(key)
-        rank[order] = np.cumsum(np.diff(key[order], prepend=-1) != 0)
+        key = key[order]
+        moves = np.argsort(key, kind="stable" if known >= _NEARLY_SORTED else None)
+        known, order = known * (63 // bits), order[moves]
+        rank[order] = np.cumsum(np.diff(key[moves], prepend=-1) != 0)
         if rank[order[-1]] == size:
             return order
 
 
+def suffix_array_of_copies(strings: Sequence[bytes], copies: np.ndarray) -> np.ndarray:
+    """The suffix array of the block in which each string stands ``copies`` times in a row.
+
+    Terminators sort by position, so the copies of a suffix are neighbours, and only one of them has to be sorted.
+    """
+    sizes = np.array([len(string) + 1 for string in strings])
+    suffixes = suffix_array(join_strings(strings))
+    owner = np.repeat(np.arange(len(sizes)), sizes)[suffixes]
+    added, times = sizes * (copies - 1), copies[owner]
+    in_first_copy = suffixes + (np.cumsum(added) - added)[owner]
+    return np.repeat(in_first_copy, times) + np.repeat(sizes[owner], times) * ranges(np.zeros_like(times), times)
+
+
 def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     """Entry i is the length of the common prefix of rows i - 1 and i, or ``limit`` if it is no shorter.
 
@@ -55,17 +71,24 @@ def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     above, below = np.empty(size, np.int32), np.empty(size, np.int32)
     above[by_symbol], below[by_symbol] = np.roll(by_symbol, 1), np.roll(by_symbol, -1)
     above[by_symbol[symbol_starts]], below[by_symbol[symbol_starts - 1]] = -1, size
+    run_ends = np.append(np.flatnonzero(transform[1:] != transform[:-1]) + 1, size).astype(np.int32)
+    run_end = np.repeat(run_ends, np.diff(run_ends, prepend=0))
 
     low = np.union1d(np.arange(np.count_nonzero(transform == _TERMINATOR)), symbol_starts)
     high = np.append(low[1:], size)
     common = np.full(size + 1, limit, np.int32)
     common[0] = common[high] = 0
     for length in range(1, limit):
+        # An interval within a run of one symbol moves as a whole, so only the others are searched row by row.
+        whole, moved = high <= run_end[low], last_to_first[low]
+        moved_low, moved_high = moved[whole], (moved + (high - low))[whole]
+        low, high = low[~whole], high[~whole]
         widths = high - low
         rows = ranges(low, widths)
         firsts, lasts = rows[above[rows] < np.repeat(low, widths)], rows[below[rows] >= np.repeat(high, widths)]
         # The new intervals are disjoint, so sorting pairs their two ends.
-        low, high = np.sort(last_to_first[firsts]), np.sort(last_to_first[lasts]) + 1
+        low = np.concatenate([moved_low, np.sort(last_to_first[firsts])], dtype=np.intp)
+        high = np.concatenate([moved_high, np.sort(last_to_first[lasts]) + 1], dtype=np.intp)
         new = common[high] == limit
         low, high = low[new], high[new]
         if not len(low):
@@ -74,10 +97,14 @@ def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     return common
 
 
-def repeated_positions(strings: Sequence[bytes], length: int) -> np.ndarray:
-    """For each position of the joined strings, whether the ``length`` bytes from there also start elsewhere."""
-    symbols = join_strings(strings)
-    suffixes = suffix_array(symbols)
+def repeated_positions(strings: Sequence[bytes], length: int, copies: np.ndarray | None = None) -> np.ndarray:
+    """For each position of the joined strings, whether the ``length`` bytes from there also start elsewhere.
+
+    With ``copies``, each string is joined that many times in a row.
+    """
+    copies = np.ones(len(strings), np.int64) if copies is None else copies
+    symbols = join_strings([string for string, times in zip(strings, copies) for _ in range(times)])
+    suffixes = suffix_array_of_copies(strings, copies)
     long_enough = bounded_common_prefixes(symbols[suffixes - 1], length) == length
     repeated = np.empty(len(symbols), bool)
     repeated[suffixes] = long_enough[:-1] | long_enough[1:]

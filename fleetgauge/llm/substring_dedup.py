@@ -123,11 +123,13 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _unique_in_block(block: pa.Table, min_length: int) -> pa.Table:
     # Two copies of a fragment show the transform all that any number of them would.
-    block = block.take(np.repeat(np.arange(len(block)), np.minimum(block["copies"].to_numpy(), 2)))
+    copies = np.minimum(block["copies"].to_numpy(), 2)
+    repeated = repeated_positions(block["data"].to_pylist(), min_length, copies)
+    block = block.take(np.repeat(np.arange(len(block)), copies))
     lengths = pc.binary_length(block["data"]).to_numpy()
     firsts = np.cumsum(lengths + 1) - lengths - 1
     windows = ranges(firsts, lengths - min_length + 1)
-    unique = windows[~repeated_positions(block["data"].to_pylist(), min_length)[windows]]
+    unique = windows[~repeated[windows]]
     starts, ends = unique[np.diff(unique, prepend=-2) != 1], unique[np.diff(unique, append=-1) != 1] + 1
     owner = np.searchsorted(firsts, starts, side="right") - 1
     shift = block["offset"].to_numpy()[owner] - firsts[owner]

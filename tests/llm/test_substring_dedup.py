@@ -5,13 +5,15 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from unittest import mock
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetgauge.llm.anchors import anchor_runs
-from fleetgauge.llm.burrows_wheeler import bounded_common_prefixes, join_strings, suffix_array
+from fleetgauge.llm.burrows_wheeler import bounded_common_prefixes, join_strings, suffix_array, suffix_array_of_copies
 from fleetgauge.llm.queries import repeated_passages
 from fleetgauge.llm.substring_dedup import remove_repeats
 from tests.llm.documents import assert_working_names_survive, prose, texts, with_clashing_columns
@@ -59,6 +61,16 @@ def test_interval_expansion_gives_the_common_prefixes_up_to_the_limit(strings, l
     assert bounded_common_prefixes(symbols[suffixes - 1], limit).tolist() == [0, *expected, 0]
 
 
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(counted=st.lists(st.tuples(FEW_BYTES, st.integers(1, 3)), min_size=1, max_size=5))
+def test_copies_are_sorted_once_and_give_the_whole_suffix_array(counted):
+    strings, copies = zip(*counted)
+    expected = suffix_array(join_strings([string for string, times in counted for _ in range(times)]))
+    with mock.patch("fleetgauge.llm.burrows_wheeler.suffix_array", wraps=suffix_array) as sort:
+        assert suffix_array_of_copies(strings, np.array(copies)).tolist() == expected.tolist()
+    assert [len(call.args[0]) for call in sort.call_args_list] == [len(join_strings(strings))]
+
+
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(text=FEW_BYTES, window=st.integers(1, 12), gram=st.integers(1, 12))
 def test_equal_windows_share_an_anchor_that_is_sighted_twice(text, window, gram):
