@@ -1,90 +1,251 @@
-"""The slices of each series, taken from its batches without making a row of every sample."""
+"""Cross-host slices, taken without making a row of every sample or of every host's slice.
 
-from collections.abc import Iterator
+A *pack* is one row with samples that many batches brought for one metric, one group of hosts and one period. All the
+repeats of a sample, and all the samples of a series' slice, lie in packs with the same key. A hot series is spread over
+its periods, and a metric that every host sends over the host groups too.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from fleetgauge.schemas import CLUSTER_SERIES, SERIES
+
+# Stored packs depend on these two numbers.
+_HOST_GROUPS, _SLICES_PER_PERIOD = 16, 20
+_SAMPLES_PER_PACK = 1024
+_PACKS_AT_ONCE, _BYTES_AT_ONCE = 2000, 16 << 20
+
+_KEY = (*CLUSTER_SERIES, "host_group", "period_ms")
+# A pack's lists of numbers are plain bytes, which Spark stores and shuffles without looking at each element.
+_PER_BATCH = {"arrivals": "<i8", "seqs": "<i8", "sizes": "<i2"}
+_PER_SAMPLE = {"offsets": "<i4", "point_nos": "<i4", "values": "<f8"}
+_LABELS = dict.fromkeys(CLUSTER_SERIES, pa.string())
+_PACK = pa.schema(
+    _LABELS
+    | dict.fromkeys(("host_group", "period_ms", "oldest_ms", "newest_ms", "received_ms"), pa.int64())
+    | {"hosts": pa.list_(pa.string())}
+    | dict.fromkeys(_PER_BATCH | _PER_SAMPLE, pa.binary())
+)
+_SHARE = pa.schema(
+    _LABELS
+    | dict.fromkeys(("slice_ms", "hosts_count"), pa.int64())
+    | dict.fromkeys(("metric_sum", "metric_max", "metric_min", "plain_sum"), pa.float64())
+)
 
-from fleetgauge.schemas import SERIES
 
-_FIGURES = {"slice_ms": "bigint", "value": "double", "mean_value": "double"}
+class _Samples(NamedTuple):
+    """Samples as parallel arrays. ``batch`` is a row number in the table of batches that goes with them."""
 
+    batch: np.ndarray
+    ts_ms: np.ndarray
+    point_no: np.ndarray
+    value: np.ndarray
 
-def slice_batches(batches: DataFrame, first_ms: Column, last_ms: Column, slice_ms: int) -> DataFrame:
-    """The rows of ``slice_series`` for each batch's samples from ``first_ms`` to ``last_ms``, both included.
+    def take(self, at: np.ndarray) -> "_Samples":
+        return _Samples(*(field[at] for field in self))
 
-    Of a repeated time, the last to arrive counts. A task holds one series at a time, so set hot ones aside first.
+
+def pack_samples(batches: DataFrame, first_ms: Column, last_ms: Column, slice_ms: int, max_batches: int) -> DataFrame:
+    """Packs of each batch's samples from ``first_ms`` to ``last_ms``, both included. Needs no shuffle.
+
+    A task packs up to ``max_batches`` at a time. A pack's ``received_ms`` is that of its newest batch.
     """
 
-    def slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_series(parts):
-            yield from _slices(rows, slice_ms).to_batches()
+    def packs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _chunks(parts, max_batches):
+            rows = rows.take(np.argsort(_numbered(rows, _KEY[:-1]), kind="stable"))
+            yield from _pack(rows, _listed_samples(rows), slice_ms).to_batches()
+
+    return batches.select(
+        *SERIES,
+        F.pmod(F.xxhash64("hostname"), F.lit(_HOST_GROUPS)).alias("host_group"),
+        "received_ms",
+        F.coalesce("seq", F.lit(-(2**63))).alias("seq"),
+        F.col("points.ts_ms").alias("times"),
+        F.col("points.value").alias("values"),
+        first_ms.alias("first_ms"),
+        last_ms.alias("last_ms"),
+    ).mapInArrow(packs, from_arrow_schema(_PACK))
 
-    points = F.col("points.ts_ms").alias("times"), F.col("points.value").alias("values")
-    in_order = batches.select(*SERIES, "received_ms", "seq", *points).repartition(*SERIES)
-    in_order = in_order.sortWithinPartitions(F.xxhash64(*SERIES), *SERIES, "received_ms", "seq")
-    bounded = in_order.withColumns({"first_ms": first_ms, "last_ms": last_ms}).drop("seq")
-    columns = dict.fromkeys(SERIES, "string") | _FIGURES
-    return bounded.mapInArrow(slices, ", ".join(map(" ".join, columns.items())))
 
+def slice_packs(packs: DataFrame, first_ms: int, last_ms: int, slice_ms: int) -> DataFrame:
+    """Each host group's share of the cross-host slices of the samples from ``first_ms`` to ``last_ms``.
 
-def _opens_series(rows: pa.Table) -> np.ndarray:
-    opens = np.arange(len(rows)) == 0
-    for name in SERIES:
-        codes = rows[name].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
-        opens[1:] |= codes[1:] != codes[:-1]
+    Of a repeated time, the last to arrive counts. A task holds the distinct samples of one key at a time.
+    """
+
+    def shares(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_keys(parts, slice_ms):
+            batches, samples = _unpack(rows)
+            wanted = samples.take(np.flatnonzero((samples.ts_ms >= first_ms) & (samples.ts_ms <= last_ms)))
+            with np.errstate(over="ignore", invalid="ignore"):
+                found = _shares(batches, _last_to_arrive(batches, wanted, slice_ms), slice_ms)
+            yield from found.to_batches()
+
+    packs = packs.where((F.col("newest_ms") >= first_ms) & (F.col("oldest_ms") <= last_ms)).select(*_PACK.names)
+    in_order = packs.repartition(*_KEY).sortWithinPartitions(F.xxhash64(*_KEY), *_KEY)
+    return in_order.mapInArrow(shares, from_arrow_schema(_SHARE))
+
+
+def _chunks(parts: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.Table]:
+    waiting, n_rows, n_bytes = [], 0, 0
+    for part in _cut(parts, max_rows):
+        if n_rows + len(part) > max_rows or n_bytes >= _BYTES_AT_ONCE:
+            yield pa.Table.from_batches(waiting).combine_chunks()
+            waiting, n_rows, n_bytes = [], 0, 0
+        waiting.append(part)
+        n_rows, n_bytes = n_rows + len(part), n_bytes + part.nbytes
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def _cut(parts: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    return (part.slice(start, max_rows) for part in parts for start in range(0, len(part), max_rows))
+
+
+def _whole_keys(parts: Iterator[pa.RecordBatch], slice_ms: int) -> Iterator[pa.Table]:
+    """Regroup packs, sorted by key, so that no key is cut. A large key loses its repeats whenever it has doubled."""
+    rest, max_bytes = _PACK.empty_table(), _BYTES_AT_ONCE
+    for part in _cut(parts, _PACKS_AT_ONCE):
+        rest = pa.concat_tables([rest, pa.table(part.columns, schema=_PACK)])
+        if cut := _run_starts(_numbered(rest, _KEY))[-1]:
+            yield rest.slice(0, cut)
+            rest, max_bytes = rest.slice(cut), _BYTES_AT_ONCE
+        if rest.nbytes > max_bytes:
+            batches, samples = _unpack(rest)
+            rest = _pack(batches, _last_to_arrive(batches, samples, slice_ms), slice_ms)
+            max_bytes = max(max_bytes, 2 * rest.nbytes)
+    if len(rest):
+        yield rest
+
+
+def _numbered(rows: pa.Table, names: Sequence[str]) -> np.ndarray:
+    """A small number for each row, shared by those that are equal in these columns. Nulls are equal."""
+    numbers = np.zeros(len(rows), np.int64)
+    for name in names:
+        own = rows[name].combine_chunks().dictionary_encode(null_encoding="encode")
+        both = pa.array(numbers * len(own.dictionary) + own.indices.to_numpy())
+        numbers = both.dictionary_encode().indices.to_numpy().astype(np.int64)
+    return numbers
+
+
+def _opens_run(*keys: np.ndarray) -> np.ndarray:
+    opens = np.zeros(len(keys[0]), bool)
+    opens[:1] = True
+    for key in keys:
+        opens[1:] |= key[1:] != key[:-1]
     return opens
 
 
-def _whole_series(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches, sorted by series, so that no series is cut."""
-    rest = []
-    for part in filter(len, parts):
-        rows = pa.Table.from_batches([*rest, part])
-        if cut := np.flatnonzero(_opens_series(rows))[-1]:
-            yield rows.slice(0, cut)
-        rest = rows.slice(cut).to_batches()
-    if rest:
-        yield pa.Table.from_batches(rest)
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(_opens_run(*keys))
 
 
-def _unique_samples(rows: pa.Table, series: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, time and value of each sample that counts, in order of series and time."""
-    lengths = pc.list_value_length(rows["times"]).fill_null(0).to_numpy()
-    row = np.repeat(np.arange(len(rows)), lengths)
-    listed = pc.list_flatten(rows["times"])
-    times, values = listed.fill_null(0).to_numpy(), pc.list_flatten(rows["values"]).fill_null(np.nan).to_numpy()
-    wanted = (times >= rows["first_ms"].to_numpy()[row]) & (times <= rows["last_ms"].to_numpy()[row])
-    at = np.flatnonzero(wanted & listed.is_valid().to_numpy() & np.isfinite(values))
-    own = row[at]
-    point_no = at - (np.cumsum(lengths) - lengths)[own]
-    # The sort is stable, so ``seq`` breaks the remaining ties.
-    at = at[np.lexsort((point_no, rows["received_ms"].to_numpy()[own], times[at], series[own]))]
-    at = at[np.roll(_opens_run(series[row[at]], times[at]), -1)]
-    return row[at], times[at], values[at]
+def _owners(lists: pa.ChunkedArray) -> np.ndarray:
+    """The row of each element."""
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
-def _opens_run(series: np.ndarray, times: np.ndarray) -> np.ndarray:
-    opens = np.ones(len(series), bool)
-    opens[1:] = (series[1:] != series[:-1]) | (times[1:] != times[:-1])
-    return opens
+def _place_in_run(*keys: np.ndarray) -> np.ndarray:
+    starts, size = _run_starts(*keys), len(keys[0])
+    return np.arange(size) - np.repeat(starts, np.diff(starts, append=size))
 
 
-def _slices(rows: pa.Table, slice_ms: int) -> pa.Table:
-    series = np.cumsum(_opens_series(rows))
-    row, times, values = _unique_samples(rows, series)
-    starts_ms = times - times % slice_ms
-    firsts = np.flatnonzero(_opens_run(series[row], starts_ms))
-    sizes = np.diff(firsts, append=len(times))
-    value, total, unfinished = values[firsts], np.zeros(len(firsts)), np.arange(len(firsts))
-    with np.errstate(over="ignore"):
-        for step in range(sizes.max(initial=0)):
-            unfinished = unfinished[sizes[unfinished] > step]
-            sample = values[firsts[unfinished] + step]
-            value[unfinished] = (value[unfinished] + sample) / 2
-            total[unfinished] += sample
-    labels = rows.select(list(SERIES)).take(row[firsts]).columns
-    return pa.table([*labels, starts_ms[firsts], value, total / sizes], [*SERIES, *_FIGURES])
+def _listed_samples(rows: pa.Table) -> _Samples:
+    batch, listed = _owners(rows["times"]), pc.list_flatten(rows["times"])
+    times, values = listed.fill_null(0).to_numpy(), pc.list_flatten(rows["values"]).fill_null(np.nan).to_numpy()
+    wanted = (times >= rows["first_ms"].to_numpy()[batch]) & (times <= rows["last_ms"].to_numpy()[batch])
+    at = np.flatnonzero(wanted & listed.is_valid().to_numpy() & np.isfinite(values))
+    return _Samples(batch, times, _place_in_run(batch), values).take(at)
+
+
+def _pack(batches: pa.Table, samples: _Samples, slice_ms: int) -> pa.Table:
+    """Only neighbours share a pack, so the samples should come grouped by metric and host group."""
+    if not (n_samples := len(samples.batch)):
+        return _PACK.empty_table()
+    period_ms = slice_ms * _SLICES_PER_PERIOD
+    samples = samples.take(np.argsort(samples.ts_ms // period_ms, kind="stable"))
+    periods = samples.ts_ms // period_ms * period_ms
+    opens_pack = _place_in_run(periods, _numbered(batches, _KEY[:-1])[samples.batch]) % _SAMPLES_PER_PACK == 0
+    starts, runs = np.flatnonzero(opens_pack), np.flatnonzero(opens_pack | _opens_run(samples.batch))
+    first_runs, owner = np.flatnonzero(opens_pack[runs]), samples.batch[runs]
+    arrivals, seqs = (batches[name].to_numpy()[owner] for name in ("received_ms", "seq"))
+    per_batch = zip((arrivals, seqs, np.diff(runs, append=n_samples)), _PER_BATCH.values())
+    per_sample = zip((samples.ts_ms - periods, samples.point_no, samples.value), _PER_SAMPLE.values())
+    columns = [
+        *batches.select(list(_KEY[:-1])).take(samples.batch[starts]).columns,
+        periods[starts],
+        np.minimum.reduceat(samples.ts_ms, starts),
+        np.maximum.reduceat(samples.ts_ms, starts),
+        np.maximum.reduceat(arrivals, first_runs),
+        pa.ListArray.from_arrays(np.append(first_runs, len(runs)), batches["hostname"].take(owner).combine_chunks()),
+        *(_as_bytes(numbers.astype(kind, copy=False), first_runs) for numbers, kind in per_batch),
+        *(_as_bytes(numbers.astype(kind, copy=False), starts) for numbers, kind in per_sample),
+    ]
+    return pa.table(columns, schema=_PACK)
+
+
+def _as_bytes(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
+    borders = np.append(starts, len(numbers)) * numbers.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(borders), pa.py_buffer(numbers)])
+
+
+def _unpack(packs: pa.Table) -> tuple[pa.Table, _Samples]:
+    """The batches and samples of packs. Each batch gets a number for its ``key`` and one for its ``series`` there."""
+    lists = {
+        name: np.frombuffer(b"".join(packs[name].to_numpy()), kind) for name, kind in (_PER_BATCH | _PER_SAMPLE).items()
+    }
+    pack = _owners(packs["hosts"])
+    own = {"hostname": pc.list_flatten(packs["hosts"]), "received_ms": lists["arrivals"], "seq": lists["seqs"]}
+    batches = pa.table({name: packs[name].take(pack) for name in _KEY} | own | {"key": _numbered(packs, _KEY)[pack]})
+    batches = batches.append_column("series", [_numbered(batches, ["key", "hostname"])])
+    batch = np.repeat(np.arange(len(pack)), lists["sizes"])
+    times = batches["period_ms"].to_numpy()[batch] + lists["offsets"]
+    return batches, _Samples(batch, times, lists["point_nos"], lists["values"])
+
+
+def _last_to_arrive(batches: pa.Table, samples: _Samples, slice_ms: int) -> _Samples:
+    """One sample per series and time, in that order."""
+    period_ms = slice_ms * _SLICES_PER_PERIOD
+    place = batches["series"].to_numpy()[samples.batch] * period_ms + samples.ts_ms % period_ms
+    at = np.argsort(place, kind="stable")
+    is_first = _opens_run(place[at])
+    is_last = np.roll(is_first, -1)
+    repeated = np.flatnonzero(~(is_first & is_last))
+    rivals = at[repeated]
+    received, seqs = (batches[name].to_numpy()[samples.batch[rivals]] for name in ("received_ms", "seq"))
+    at[repeated] = rivals[np.lexsort((seqs, samples.point_no[rivals], received, place[rivals]))]
+    return samples.take(at[is_last])
+
+
+def _shares(batches: pa.Table, samples: _Samples, slice_ms: int) -> pa.Table:
+    slice_no = samples.ts_ms // slice_ms
+    firsts = _run_starts(batches["series"].to_numpy()[samples.batch], slice_no)
+    sizes = np.diff(firsts, append=len(slice_no))
+    value, total, unfinished = samples.value[firsts], np.zeros(len(firsts)), np.arange(len(firsts))
+    for step in range(sizes.max(initial=0)):
+        unfinished = unfinished[sizes[unfinished] > step]
+        sample = samples.value[firsts[unfinished] + step]
+        value[unfinished] = (value[unfinished] + sample) / 2
+        total[unfinished] += sample
+
+    key = batches["key"].to_numpy()[samples.batch[firsts]]
+    share = key * _SLICES_PER_PERIOD + slice_no[firsts] % _SLICES_PER_PERIOD
+    order = np.argsort(share, kind="stable")
+    starts, value, mean = _run_starts(share[order]), value[order], (total / sizes)[order]
+    at = firsts[order[starts]]
+    columns = [
+        *batches.select(list(CLUSTER_SERIES)).take(samples.batch[at]).columns,
+        slice_no[at] * slice_ms,
+        np.diff(starts, append=len(order)),
+        *(merge.reduceat(value, starts) for merge in (np.add, np.maximum, np.minimum)),
+        np.add.reduceat(mean, starts),
+    ]
+    return pa.table(columns, schema=_SHARE)

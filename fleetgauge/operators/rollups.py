@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.arrays import sum_of
 from fleetgauge.functions.times import HOUR_MS, SECOND_MS, period_start
-from fleetgauge.operators.packed_slices import slice_batches
+from fleetgauge.operators.packed_slices import pack_samples, slice_packs
 from fleetgauge.operators.samples import ARRIVAL, drop_resent, explode_points
 from fleetgauge.plans.hot_keys import MAX_ROWS_IN_TASK, Plan, by_group_size
 from fleetgauge.plans.joins import join_on
@@ -21,6 +21,8 @@ SLICE_MS = 15 * SECOND_MS
 MAX_BATCHES_IN_TASK = 20_000
 # A batch with more points than this counts as several.
 _POINTS_PER_BATCH = 60
+# The more batches a task packs together, the fuller its packs are.
+_BATCHES_PACKED_AT_ONCE = 100_000
 
 # An aggregate that needs several passes: from samples and group columns to those columns and one result.
 MultiPassAggregate = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -84,20 +86,32 @@ def cluster_slices(
 
 
 def timely_cluster_slices(
-    batches: DataFrame, max_delay_ms: int, first_ms: int, last_ms: int, max_batches_in_task: int = MAX_BATCHES_IN_TASK
+    batches: DataFrame,
+    max_delay_ms: int,
+    first_ms: int,
+    last_ms: int,
+    max_batches_in_task: int = _BATCHES_PACKED_AT_ONCE,
 ) -> DataFrame:
-    """:func:`cluster_slices` of the samples from ``first_ms`` to ``last_ms`` that came 0 to ``max_delay_ms`` late."""
-    received = F.col("received_ms")
-    bounds = F.greatest(received - max_delay_ms, F.lit(first_ms)), F.least(received, F.lit(last_ms))
+    """:func:`cluster_slices` of the samples from ``first_ms`` to ``last_ms`` that came 0 to ``max_delay_ms`` late.
 
-    def packed(ordinary: DataFrame) -> DataFrame:
-        return slice_batches(ordinary, *bounds, SLICE_MS)
+    A stream takes the two steps apart, and lets the packs wait between them.
+    """
+    batches = batches.where(F.col("received_ms").between(first_ms, min(last_ms + max_delay_ms, 2**63 - 1)))
+    return packed_cluster_slices(pack_timely(batches, max_delay_ms, max_batches_in_task), first_ms, last_ms)
 
-    def spread_out(hot: DataFrame) -> DataFrame:
-        return slice_series(drop_resent(explode_points(hot).where(F.col("ts_ms").between(*bounds))))
 
-    batches = batches.where(received.between(first_ms, min(last_ms + max_delay_ms, 2**63 - 1)))
-    return cluster_rollup(by_group_size(batches, SERIES, max_batches_in_task, packed, spread_out, _batch_weight()))
+def pack_timely(batches: DataFrame, max_delay_ms: int, max_batches_in_task: int = _BATCHES_PACKED_AT_ONCE) -> DataFrame:
+    """The samples that came 0 to ``max_delay_ms`` late, with those of many batches in each row."""
+    received = F.col("received_ms")
+    dated = batches.where(received.isNotNull())
+    return pack_samples(dated, received - max_delay_ms, received, SLICE_MS, max_batches_in_task)
+
+
+def packed_cluster_slices(packs: DataFrame, first_ms: int, last_ms: int) -> DataFrame:
+    """The cross-host rollup of the samples from ``first_ms`` to ``last_ms`` among the rows of :func:`pack_timely`."""
+    merges = {"metric_sum": F.sum, "hosts_count": F.sum, "metric_max": F.max, "metric_min": F.min, "plain_sum": F.sum}
+    shares = slice_packs(packs, first_ms, last_ms, SLICE_MS)
+    return shares.groupBy(*CLUSTER_SERIES, "slice_ms").agg(*[merge(name).alias(name) for name, merge in merges.items()])
 
 
 def _batch_weight() -> Column:

@@ -1,6 +1,7 @@
 """Streams that keep the metric store current. Batches must reach the inbox in order of receive time."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.times import DAY_MS, MINUTE_MS, period_start
 from fleetgauge.jobs.metric_store import MetricStore
 from fleetgauge.jobs.rollups import update_cluster_hours
-from fleetgauge.operators.rollups import SLICE_MS, host_hour_aggregates, timely_cluster_slices
+from fleetgauge.operators.rollups import SLICE_MS, host_hour_aggregates, pack_timely, packed_cluster_slices
 from fleetgauge.operators.samples import explode_points, summarize_batches
 from fleetgauge.plans.picking import first_per_key
 from fleetgauge.plans.staging import materialize
@@ -28,6 +29,8 @@ _EVENT_TIME_SHIFT_MS = 730_485 * DAY_MS
 _EARLIEST_MS, _LATEST_MS = -(2**63), 2**63 - 1
 # The note that says where the slices begin that are not finished yet.
 _OPEN_FROM = "open_from_ms"
+# The slice streams have one row of state per open slice, however many series there are.
+_SLICE_STATE_PARTITIONS = 2
 
 
 def _event_time(time_col: str) -> Column:
@@ -69,39 +72,42 @@ def _stream_slices(
     inbox: str,
     output_dir: str,
     name: str,
-    save: Callable[[DataFrame], object],
+    save: Callable[[DataFrame, int], object],
     flush: bool,
     every_seconds: int | None,
 ) -> None:
-    """Hold batches until the watermark passes their slices, then pass the finished cross-host slices to ``save``.
+    """Hold samples until the watermark passes their slices, then pass the finished cross-host slices to ``save``.
+
+    ``save`` also gets the time before which it has had all slices.
 
     The watermark moves only after a micro-batch, so all that one brings has to wait. That is too much for the
-    executors' heap: the stream's state has just one row per open slice, and the samples wait in a table, still packed.
+    executors' heap: the stream's state has just one row per open slice, and the samples wait in a table, in packs.
     """
     held = Table(spark, f"{output_dir}/held_for_{name}", layout=ByValue({"arrival": "micro_batch"}))
+    _pack_held_batches(held)
 
-    def roll_up(last_ms: int) -> None:
-        slices = materialize(timely_cluster_slices(held.read(), CATCH_UP_MS, held.notes()[_OPEN_FROM], last_ms))
-        if not slices.isEmpty():
-            save(slices)
+    def roll_up(packs: DataFrame, last_ms: int) -> None:
+        first_ms = held.notes()[_OPEN_FROM]
+        save(packed_cluster_slices(packs, first_ms, last_ms), first_ms)
 
     def take(rows: DataFrame, batch: Batch) -> None:
         _hold(held, rows.withColumn("micro_batch", F.lit(batch.number).cast("bigint")), batch)
-        arrivals = held.read().groupBy(held.layout.partition()).agg(F.max("received_ms"), F.max("end_ms")).collect()
+        spans = F.min("oldest_ms"), F.max("received_ms"), F.max("end_ms")
+        arrivals = held.read().groupBy(held.layout.partition()).agg(*spans).collect()
         open_ms = max((end_ms for *_, end_ms in arrivals if end_ms is not None), default=_EARLIEST_MS)
         if open_ms > held.notes()[_OPEN_FROM]:
-            roll_up(open_ms - 1)
+            due = [partition for partition, oldest_ms, *_ in arrivals if oldest_ms is not None and oldest_ms < open_ms]
+            roll_up(held.read(due), open_ms - 1)
         open_ms = max(open_ms, held.notes()[_OPEN_FROM])
-        done = [partition for partition, newest_ms, _ in arrivals if newest_ms is None or newest_ms < open_ms]
+        done = [partition for partition, _, newest_ms, _ in arrivals if newest_ms is None or newest_ms < open_ms]
         held.drop(done, {_OPEN_FROM: open_ms})
 
     batches = follow_inbox(spark, inbox, "metric_records")
-    received, times = F.col("received_ms"), F.col("points.ts_ms")
-    may_be_timely = (F.array_min(times) <= received) & (F.array_max(times) >= received - CATCH_UP_MS)
-    arriving = batches.where(may_be_timely).drop("start_ms").unionByName(_slice_ends(batches), allowMissingColumns=True)
-    run_unstaged_stream(arriving, f"{output_dir}/checkpoints/{name}", take, every_seconds=every_seconds)
+    arriving = pack_timely(batches, CATCH_UP_MS).unionByName(_slice_ends(batches), allowMissingColumns=True)
+    checkpoint = f"{output_dir}/checkpoints/{name}"
+    run_unstaged_stream(arriving, checkpoint, take, "append", every_seconds, _SLICE_STATE_PARTITIONS)
     if flush and held.exists():
-        roll_up(_LATEST_MS)
+        roll_up(held.read(), _LATEST_MS)
 
 
 def _slice_ends(batches: DataFrame) -> DataFrame:
@@ -123,6 +129,21 @@ def _hold(held: Table, rows: DataFrame, batch: Batch) -> None:
         held.append(rows, batch)
 
 
+def _pack_held_batches(held: Table) -> None:
+    """Carry on from an earlier version's output, in which the batches waited as they came."""
+    if held.exists() and "points" in (rows := held.read()).columns:
+        packs = pack_timely(rows, CATCH_UP_MS).unionByName(rows.select("end_ms").dropna(), allowMissingColumns=True)
+        held.replace(packs.withColumn("micro_batch", F.lit(-1).cast("bigint")))
+
+
+def _store_slices(store: MetricStore, slices: DataFrame, first_ms: int) -> None:
+    """Search for rows to replace only if any are stored from ``first_ms`` on, as after a flush or a stop."""
+    if store.slices.read_span(first_ms, None).isEmpty():
+        store.slices.append(slices)
+    else:
+        store.slices.upsert(materialize(slices))
+
+
 def stream_cluster_rollup(
     spark: SparkSession, inbox: str, output_dir: str, flush: bool = False, every_seconds: int | None = None
 ) -> MetricStore:
@@ -131,7 +152,7 @@ def stream_cluster_rollup(
     ``flush`` also writes the slices that are still open. Their samples stay held, so a later run completes them.
     """
     store = MetricStore(spark, output_dir)
-    _stream_slices(spark, inbox, output_dir, "slices", store.slices.upsert, flush, every_seconds)
+    _stream_slices(spark, inbox, output_dir, "slices", partial(_store_slices, store), flush, every_seconds)
     return store
 
 
@@ -141,9 +162,10 @@ def stream_cluster_hours(
     """Do the work of :func:`stream_cluster_rollup`, and update the hours of the slices as they are written."""
     store = MetricStore(spark, output_dir)
 
-    def save(slices: DataFrame) -> None:
-        store.slices.upsert(slices)
-        update_cluster_hours(store, slices)
+    def save(slices: DataFrame, first_ms: int) -> None:
+        if not (slices := materialize(slices)).isEmpty():
+            _store_slices(store, slices, first_ms)
+            update_cluster_hours(store, slices)
 
     _stream_slices(spark, inbox, output_dir, "cluster_hours", save, flush, every_seconds)
     return store

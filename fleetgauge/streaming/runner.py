@@ -59,8 +59,13 @@ def run_unstaged_stream(
     save: Callable[[DataFrame, Batch], object],
     output_mode: str = "append",
     every_seconds: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
-    """:func:`run_stream` for a ``save`` that stores each micro-batch itself. It must compute every one of them."""
+    """:func:`run_stream` for a ``save`` that stores each micro-batch itself. It must compute every one of them.
+
+    Each partition of the state costs a task and a file in every micro-batch, so a stream whose state stays small
+    should ask for few ``state_partitions``. A checkpoint keeps the number that it began with.
+    """
     spark = stream.sparkSession
 
     def save_once(rows: DataFrame, number: int) -> None:
@@ -72,8 +77,8 @@ def run_unstaged_stream(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
     # State partitions are never coalesced, so unless the session chooses a number there is one per core.
     setting = "spark.sql.shuffle.partitions"
-    partitions = spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {setting: partitions}):
+    partitions = state_partitions or spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism
+    with session_settings(spark, {setting: str(partitions)}):
         query = writer.foreachBatch(save_once).start()
     try:
         query.awaitTermination()

@@ -1,13 +1,15 @@
 """The slice streams keep their samples packed, and off the executors' heap."""
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.operators import rollups
+from fleetgauge.operators import packed_slices, rollups
 from fleetgauge.operators.samples import drop_resent, explode_points
 from fleetgauge.session import session_settings
+from fleetgauge.sources.layouts import ByValue
 from fleetgauge.sources.table import Table
 from fleetgauge.streaming.metrics import stream_cluster_hours, stream_cluster_rollup
 from fleetgauge.streaming.runner import read_open_state
@@ -55,3 +57,33 @@ def test_the_rollup_stream_forgets_finished_slices_and_survives_a_stop_before_th
     assert tuples(store.slices.read(), "slice_ms", "metric_sum", "hosts_count") == [(0, 22.5, 1), (300_000, 2, 1)]
     assert tuples(Table(spark, f"{out}/held_for_slices").read(), "received_ms") == [(20,), (300_001,)]
     assert tuples(read_open_state(spark, f"{out}/checkpoints/slices"), "key.ts_ms") == [(300_000,)]
+
+
+def test_a_micro_batch_of_many_hosts_waits_in_few_rows_and_little_state(spark, tmp_path):
+    rows = [batch(20_000, [(0, n), (15_000, 1)], hostname=f"h{n}") for n in range(2000)]
+    inbox, out = deliver(tmp_path / "inbox", "metric_records", rows), f"{tmp_path}/out"
+    with mock.patch.object(Table, "upsert", side_effect=AssertionError("searched the stored slices")):
+        slices = stream_cluster_rollup(spark, inbox, out, flush=True).slices.read()
+    figures = tuples(slices, "slice_ms", "hosts_count", "metric_sum", "metric_min", "metric_max")
+    assert figures == [(0, 2000, sum(range(2000)), 0, 1999), (15_000, 2000, 2000, 1, 1)]
+    assert Table(spark, f"{out}/held_for_slices").read().count() == 16
+    assert len(list((tmp_path / "out/checkpoints/slices/state/0").glob("[0-9]*"))) == 2
+
+
+def test_a_series_that_is_resent_again_and_again_loses_its_repeats_on_the_way(spark):
+    times = range(299_000, 302_000)
+    resent = [batch(302_000 + n // 2, [(ms, n) for ms in times]) | {"seq": n} for n in range(20)]
+    batches = frame(spark, "metric_records", random.Random(5).sample(resent, 20))
+    with mock.patch.multiple(packed_slices, _PACKS_AT_ONCE=3, _BYTES_AT_ONCE=1000):
+        slices = rollups.timely_cluster_slices(batches, 40_000, 0, 400_000)
+        assert tuples(slices, "slice_ms", "plain_sum", "hosts_count") == [(285_000, 19, 1), (300_000, 19, 1)]
+
+
+def test_batches_that_were_held_unpacked_are_not_lost(spark, tmp_path):
+    first, out = [batch(10, [(0, 10), (1, 20)])], f"{tmp_path}/out"
+    stream_cluster_rollup(spark, deliver(tmp_path / "inbox", "metric_records", first), out)
+    columns = {"end_ms": F.lit(None).cast("bigint"), "micro_batch": F.lit(0).cast("bigint")}
+    held = Table(spark, f"{out}/held_for_slices", layout=ByValue({"arrival": "micro_batch"}))
+    held.replace(frame(spark, "metric_records", first).drop("start_ms").withColumns(columns))
+    inbox = deliver(tmp_path / "inbox", "metric_records", [batch(20, [(2, 30)]), batch(300_001, [(300_000, 1)])])
+    assert tuples(stream_cluster_rollup(spark, inbox, out).slices.read(), "slice_ms", "metric_sum") == [(0, 22.5)]
