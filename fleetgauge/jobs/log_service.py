@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.pieces import PIECE_BYTES
 from fleetgauge.operators.container_logs import application_of
 from fleetgauge.operators.log_dumps import DUMP, LOG_ORDER, dump_logs
-from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.staging import materialize
 from fleetgauge.session import side_by_side
 from fleetgauge.sources.files import FileTree
 from fleetgauge.sources.inputs import load_table
 from fleetgauge.sources.table import Table
 
-# Up to this many file names go into the scan, so that it does not open the files with other names.
-_MAX_NAMES = 1000
-
 
 class LogArchive:
     """Gathered logs under one folder.
@@ -34,16 +30,16 @@ class LogArchive:
     def gather(self, listing: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> None:
         """Bundle the container logs of a listing, with their bytes from under ``root``. Those not there are listed."""
         logs = listing.where(~F.col("is_dir")).dropna(subset=LOG_ORDER).withColumn("application", application_of())
-        logs, name = logs.select(*DUMP, *LOG_ORDER), F.substring_index("path", "/", -1)
-        names = [found for (found,) in logs.select(name).distinct().take(_MAX_NAMES + 1)]
-        tree = FileTree(listing.sparkSession, root)
-        pieces = tree.read_pieces(name.isin(names) if len(names) <= _MAX_NAMES else F.lit(True), piece_bytes)
-        side_by_side(
-            listing.sparkSession,
-            # Staged, the files are opened once, although the sort looks at its input twice.
-            lambda: self.bundles.replace(materialize(join_on(pieces.drop("modified_ms"), logs, ["path"]))),
-            lambda: self.unreadable.replace(logs.join(tree.files, "path", "left_anti")),
-        )
+        tree, is_there = FileTree(listing.sparkSession, root), F.col("n_bytes").isNotNull()
+        logs = materialize(logs.select(*DUMP, *LOG_ORDER).join(tree.files.drop("modified_ms"), "path", "left"))
+
+        def bundle() -> None:
+            node, *on_node = LOG_ORDER
+            pieces = tree.read_in_ranges(logs.where(is_there), [*DUMP, node], on_node, piece_bytes)
+            self.bundles.replace_as_dealt(pieces)
+
+        missing = logs.where(~is_there).drop("n_bytes")
+        side_by_side(listing.sparkSession, bundle, lambda: self.unreadable.replace(missing))
 
     def dump(self, application: str | None = None, container: str | None = None, owner: str | None = None) -> DataFrame:
         """:func:`dump_logs` of the matching bundles. The scan skips the files and pages of all others."""
@@ -63,7 +59,7 @@ def run_log_service(
     """
     archive = LogArchive(spark, output_dir)
     archive.gather(load_table(spark, input_dir, "log_files"), root, piece_bytes)
-    archive.dumps.replace(archive.dump())
+    archive.dumps.replace_as_dealt(archive.dump())
     return archive
 
 

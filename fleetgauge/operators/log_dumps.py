@@ -1,45 +1,103 @@
 """An application's logs as one text, its *dump*, however long that is.
 
-The sizes of the logs alone say where each begins in the dump. So no byte has to wait for those before it: every piece
-of a log is moved straight to its place.
+An ordinary dump is put together by one task, after one shuffle. In a longer one, the sizes of the logs alone say where
+each begins. So no byte has to wait for those before it: every piece of a log is moved straight to its place.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, islice
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetgauge.functions.pieces import cut_pieces, joined_pieces
+from fleetgauge.plans.hot_keys import by_group_size
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.running import Total, running
 
 DUMP = ("application", "owner")
 LOG_ORDER = ("node_id", "container_id", "log_type", "path")
 DUMP_PIECE_BYTES = 1 << 16
+# A dump of about this size is a small job for one task.
+MAX_BYTES_IN_TASK = 32 << 20
+# About what a log's heading and header add to its dump.
+_CAPTION_BYTES = 256
+_PIECE_ORDER = (*LOG_ORDER, "byte_offset")
+_PIECE = pa.schema(dict.fromkeys(DUMP, pa.string()) | {"byte_offset": pa.int64(), "content": pa.binary()})
+_PIECES_PER_BATCH = 64
 
 
-def dump_logs(bundles: DataFrame, piece_bytes: int = DUMP_PIECE_BYTES) -> DataFrame:
+def dump_logs(
+    bundles: DataFrame, piece_bytes: int = DUMP_PIECE_BYTES, max_bytes_in_task: int = MAX_BYTES_IN_TASK
+) -> DataFrame:
     """One dump per owner and application, as pieces of ``piece_bytes``; only the last may be shorter.
 
     ``bundles`` are pieces of logs with the ``n_bytes`` of the whole log. Each container on a node opens with an
     underlined heading. Each of its logs follows with its type and length, its bytes and a line feed.
+
+    The result lies in ranges of dump and offset, with the dumps of over ``max_bytes_in_task`` in ranges of their own.
     """
+    if piece_bytes < 1:
+        raise ValueError(f"a piece must have at least one byte, not {piece_bytes}")
+    ordinary, long = (partial(plan, piece_bytes=piece_bytes) for plan in (_dump_in_turn, _dump_by_sizes))
+    weight = F.when(F.col("byte_offset") == 0, F.col("n_bytes") + _CAPTION_BYTES)
+    return by_group_size(bundles, DUMP, max_bytes_in_task, ordinary, long, weight)
+
+
+def _dump_in_turn(bundles: DataFrame, piece_bytes: int) -> DataFrame:
+    """One task sorts a whole dump, joins its text and cuts that into pieces."""
+    in_order, container = Window.partitionBy(*DUMP).orderBy(*_PIECE_ORDER), F.struct("node_id", "container_id")
+    caption = _caption(~F.lag(container).over(in_order).eqNullSafe(container))
+    framed = bundles.repartitionByRange(*DUMP).withColumn("content", F.concat(_before(caption), "content", _after()))
+    texts = framed.sortWithinPartitions(*DUMP, *_PIECE_ORDER).select(*DUMP, "content")
+    return texts.mapInArrow(partial(_cut_dumps, piece_bytes), from_arrow_schema(_PIECE))
+
+
+def _cut_dumps(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces() -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*(column.to_numpy(False) for column in batch.columns)))
+        for dump, parts in groupby(rows, lambda row: row[:-1]):
+            text = b"".join(part[-1] for part in parts)
+            yield from ((*dump, at, text[at : at + piece_bytes]) for at in range(0, len(text), piece_bytes))
+
+    rest = pieces()
+    while some := list(islice(rest, _PIECES_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=_PIECE)
+
+
+def _dump_by_sizes(bundles: DataFrame, piece_bytes: int) -> DataFrame:
     logs = bundles.where(F.col("byte_offset") == 0).select(*DUMP, *LOG_ORDER, "n_bytes")
     container, log = [*DUMP, "node_id", "container_id"], F.struct("log_type", "path")
     logs = join_on(logs, logs.groupBy(*container).agg(F.min(log).alias("first_log")), container)
-    caption = F.concat(F.when(log == F.col("first_log"), _heading()).otherwise(""), _log_header()).cast("binary")
+    caption = _caption(log == F.col("first_log"))
     size = F.length("caption") + F.col("n_bytes") + 1
     placed = running(logs.withColumn("caption", caption).drop("first_log"), DUMP, LOG_ORDER, end=Total(size))
 
-    offset, nothing = F.col("byte_offset"), F.lit(b"")
-    before = F.when(offset == 0, F.col("caption")).otherwise(nothing)
-    after = F.when(offset + F.length("content") == F.col("n_bytes"), F.lit(b"\n")).otherwise(nothing)
+    offset, before = F.col("byte_offset"), _before(F.col("caption"))
     in_dump = F.col("end") - 1 - F.col("n_bytes") + offset - F.length(before)
     moved = join_on(bundles.select("path", "byte_offset", "content"), placed, ["path"]).select(
-        *DUMP, in_dump.alias("byte_offset"), F.concat(before, "content", after).alias("content")
+        *DUMP, in_dump.alias("byte_offset"), F.concat(before, "content", _after()).alias("content")
     )
-    pieces = cut_pieces(moved, piece_bytes).groupBy(*DUMP, (offset - offset % piece_bytes).alias("start"))
+    parts = cut_pieces(moved, piece_bytes).withColumn("start", offset - offset % piece_bytes)
+    pieces = parts.repartitionByRange(*DUMP, "start").groupBy(*DUMP, "start")
     return pieces.agg(joined_pieces()).withColumnRenamed("start", "byte_offset")
 
 
+def _before(caption: Column) -> Column:
+    return F.when(F.col("byte_offset") == 0, caption).otherwise(F.lit(b""))
+
+
+def _after() -> Column:
+    return F.when(F.col("byte_offset") + F.length("content") == F.col("n_bytes"), F.lit(b"\n")).otherwise(F.lit(b""))
+
+
+def _caption(opens_container: Column) -> Column:
+    return F.concat(F.when(opens_container, _heading()).otherwise(""), _log_header()).cast("binary")
+
+
 def _heading() -> Column:
     """The underline has one sign per UTF-16 unit of the heading, its two leading line feeds included."""
     heading = F.format_string("\n\nContainer: %s on %s", "container_id", F.translate("node_id", ":", "_"))

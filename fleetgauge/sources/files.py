@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import whole_div
 from fleetgauge.functions.patterns import glob_to_regex, matches
 from fleetgauge.functions.pieces import PIECE_BYTES, cut_pieces, joined_pieces
+from fleetgauge.plans.hot_keys import by_group_size
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.staging import materialize
 from fleetgauge.session import scratch_dir, session_settings
@@ -27,12 +28,14 @@ from fleetgauge.sources.filesystem import Storage
 from fleetgauge.sources.mounted_files import LISTING, list_mounted, read_mounted
 
 _BYTES_PER_TASK = 128 << 20
-# Opening a file costs about as much as reading this many bytes.
-_OPENING_BYTES = 1 << 16
+# Opening a file costs about as much as reading this many bytes; fewer if a task opens it on a mounted file system.
+_OPENING_BYTES, _MOUNTED_OPENING_BYTES = 1 << 16, 1 << 13
 _REQUESTS_AT_ONCE = 16
 _LISTING_TASKS_PER_CORE = 4
 # Up to this many files are given to a scan by name, so that it does not list the whole tree again.
 _MAX_NAMED_FILES = 1000
+# Up to this many file names go into a scan's filter, so that it does not open the files with other names.
+_MAX_NAMES = 1000
 # The paths that Spark's file sources pass over or cannot open.
 _ODD_PATH = r"/\.|/_[^/=]*(?![^/])|\._COPYING_(?![^/])|:(?![^/]*/)"
 # The suffixes by which Spark's text source decompresses a file.
@@ -90,6 +93,40 @@ class FileTree:
             pieces = pieces.unionByName(self._runs_of_lines(chosen & is_long, piece_bytes))
         return cut_pieces(pieces, piece_bytes)
 
+    def read_in_ranges(
+        self, wanted: DataFrame, group: Sequence[str], order: Sequence[str], piece_bytes: int = PIECE_BYTES
+    ) -> DataFrame:
+        """:meth:`read_pieces` of the ``wanted`` files, with their columns, in ranges of ``group`` and then ``order``.
+
+        ``wanted`` has the listed ``path`` and ``n_bytes`` of each, and is read several times. In a mounted tree, a
+        file is read by the task of its range, so its bytes are not shuffled. The groups with a file of several pieces
+        are the exception, and get ranges of their own.
+        """
+        ranges, size, cores = [*group, *order], F.col("n_bytes"), self.spark.sparkContext.defaultParallelism
+        is_scanned = size > piece_bytes if self._is_mounted else F.lit(True)
+
+        def in_place(files: DataFrame) -> DataFrame:
+            (work,) = files.agg(F.sum(size + _MOUNTED_OPENING_BYTES)).first()
+            dealt = files.repartitionByRange(cores * ((work or 0) // (cores * _BYTES_PER_TASK) + 1), *ranges)
+            read = read_mounted(dealt, self._root_path).withColumn("n_bytes", F.length("content").cast("bigint"))
+            return cut_pieces(read.withColumn("byte_offset", F.lit(0)), piece_bytes)
+
+        def shuffled(files: DataFrame) -> DataFrame:
+            scanned, name = files.where(is_scanned).drop("n_bytes"), F.substring_index("path", "/", -1)
+            names = [found for (found,) in scanned.select(name).distinct().take(_MAX_NAMES + 1)]
+            chosen = is_scanned & name.isin(names) if len(names) <= _MAX_NAMES else is_scanned
+            pieces = join_on(self.read_pieces(chosen, piece_bytes), scanned, ["path"])
+            pieces = pieces.select(*files.columns, "byte_offset", "content")
+            pieces = pieces.union(in_place(files.where(~is_scanned))) if self._is_mounted else pieces
+            # Staged, the files are opened once, although the sort looks at its input twice.
+            return materialize(pieces).repartitionByRange(*ranges, "byte_offset")
+
+        if not self._is_mounted:
+            return shuffled(wanted)
+        if wanted.where(is_scanned).isEmpty():
+            return in_place(wanted)
+        return by_group_size(wanted, group, 0, in_place, shuffled, weight=is_scanned.cast("int"))
+
     def has_byte_order_mark(self, chosen: Column) -> Column:
         """True for those of the chosen files whose text begins with one, which Spark drops when it reads by line."""
 

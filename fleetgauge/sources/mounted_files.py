@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetgauge.plans.staging import materialize
 
@@ -40,8 +41,8 @@ def list_mounted(spark: SparkSession, root: str, below: str = "") -> DataFrame:
 
 
 def read_mounted(files: DataFrame, root: str) -> DataFrame:
-    """Add the ``content`` of each listed file."""
-    return files.mapInArrow(partial(_read, root), from_arrow_schema(LISTING).add("content", "binary"))
+    """Add to each row the ``content`` of the file at its ``path``. One that was listed as empty is not opened."""
+    return files.mapInArrow(partial(_read, root), StructType([*files.schema]).add("content", "binary"))
 
 
 def _walk(root: str, n_folders: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,11 +95,15 @@ def _file(root: str, path: str) -> list[tuple]:
 def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents, n_bytes = [], 0
-        for end, path in enumerate(batch["path"].to_pylist(), 1):
-            with open(root + path, "rb", buffering=0) as file:
-                contents.append(file.readall())
+        for end, (path, size) in enumerate(zip(batch["path"].to_pylist(), batch["n_bytes"].to_numpy()), 1):
+            contents.append(_content(root + path) if size else b"")
             n_bytes += len(contents[-1])
             if n_bytes >= _BYTES_PER_BATCH or end == len(batch):
                 listed = batch.slice(end - len(contents), len(contents)).columns
-                yield pa.record_batch([*listed, pa.array(contents, pa.binary())], [*LISTING.names, "content"])
+                yield pa.record_batch([*listed, pa.array(contents, pa.binary())], [*batch.schema.names, "content"])
                 contents, n_bytes = [], 0
+
+
+def _content(path: str) -> bytes:
+    with open(path, "rb", buffering=0) as file:
+        return file.readall()

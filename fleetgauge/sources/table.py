@@ -108,6 +108,10 @@ class Table:
         """Make ``rows`` the whole table, as of the micro-batch ``batch`` if a stream keeps it."""
         return self._publish(self._write(self._dealt(rows)), "replace", rows.schema, _with_batch(notes, batch))
 
+    def replace_as_dealt(self, rows: DataFrame) -> "Table":
+        """:meth:`replace` without its shuffle, for rows that already lie in ranges of the table's order."""
+        return self._publish(self._write(rows), "replace", rows.schema, None)
+
     def clear(self) -> "Table":
         """Make the table empty."""
         return self._publish(self._next_write(), "clear", self._chosen([])[1], None)

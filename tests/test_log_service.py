@@ -1,11 +1,18 @@
-"""The log service lists its tree once, by tasks."""
+"""The log service lists its tree once, by tasks, and moves the logs' bytes as little as it can."""
 
+import random
 from unittest import mock
 
+import pytest
+
 from fleetgauge.jobs.log_service import run_log_service
+from fleetgauge.operators.log_dumps import dump_logs
 from fleetgauge.sources.files import FileTree
+from tests import brute_force
 from tests.support import tuples, write_tables
 from tests.test_files import lay_out
+from tests.test_incremental_cost import rows_scanned
+from tests.test_logs import log
 
 
 def test_only_long_logs_are_given_to_a_file_source_and_by_name(spark, tmp_path):
@@ -20,3 +27,35 @@ def test_only_long_logs_are_given_to_a_file_source_and_by_name(spark, tmp_path):
     short = b"LogType: stderr\nLogLength: 1\nLog Contents:\ne\n"
     long = b"LogType: stdout\nLogLength: 60\nLog Contents:\n" + files["app/c/stdout"] + b"\n"
     assert tuples(dumps, "content") == [(heading + short + long,)]
+
+
+def serve(spark, folder, logs, **options):
+    """The archive of these logs, and the dumps that it should hold."""
+    logs = [{"is_dir": False, **file} for file in logs]
+    root = lay_out(folder / "in", {file["path"][1:]: file["content"] for file in logs if file["content"] is not None})
+    tables = write_tables(folder / "tables", log_files=[file | {"content": None} for file in logs])
+    return run_log_service(spark, tables, root, f"{folder}/out", **options), brute_force.log_dumps(logs)
+
+
+def test_the_bytes_of_ordinary_logs_are_shuffled_once(spark, tmp_path):
+    # Random bytes, made up for the test so that the shuffle cannot compress them.
+    logs = [log(f"c_{n}", random.Random(n).randbytes(50_000), f"w:{n % 7}") for n in range(40)]
+    spark.range(1).collect()
+    stage, _ = rows_scanned(spark)
+    archive, expected = serve(spark, tmp_path, logs)
+    assert rows_scanned(spark, stage, "shuffleWriteBytes")[1] < 1.2 * 40 * 50_000
+    pieces = tuples(archive.dumps.read(), "byte_offset", "content")
+    assert b"".join(content for _, content in pieces) == expected["ann", "app"]
+
+
+@pytest.mark.parametrize("max_bytes_in_task", [0, 1000, 100_000])
+def test_long_and_ordinary_dumps_read_the_same(spark, tmp_path, many_partitions, max_bytes_in_task):
+    logs = [log("c_1", b"a long line\n" * 9), log("c_2"), log("c_😀", b"", "w:2"), log("c_3", None, "w:2")]
+    logs += [log("c_1") | {"path": "/w/app/c_1/err", "log_type": "err"}, log("c_4") | {"owner": None}]
+    archive, expected = serve(spark, tmp_path, logs, piece_bytes=16)
+    pieces = dump_logs(archive.bundles.read(), 50, max_bytes_in_task).collect()
+    assert len(pieces) == sum(-(-len(text) // 50) for text in expected.values())
+    assert {(row.owner, row.application, row.byte_offset): row.content for row in pieces} == {
+        (*dump, at): text[at : at + 50] for dump, text in expected.items() for at in range(0, len(text), 50)
+    }
+    assert tuples(archive.unreadable.read(), "container_id") == [("c_3",)]
