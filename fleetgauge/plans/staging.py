@@ -1,6 +1,6 @@
 """Compute something once when it is needed several times."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.session import scratch_dir
@@ -18,6 +18,15 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measured(
+    rows: DataFrame, *aggregates: Column, reader: SparkSession | None = None
+) -> tuple[DataFrame, list]:
+    """:func:`materialize`, and the values of ``aggregates`` over all rows. The write finds them, without a scan."""
+    observation, named = Observation(), {f"_{place}": value for place, value in enumerate(aggregates)}
+    staged = materialize(rows.observe(observation, *[value.alias(name) for name, value in named.items()]), reader)
+    return staged, [observation.get[name] for name in named]
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters may test without the optimizer copying its expression into each one."""
     return rows.withColumn(name, F.explode_outer(F.array(value)))

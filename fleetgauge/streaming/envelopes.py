@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.plans.running import Total, running
-from fleetgauge.plans.staging import materialize
+from fleetgauge.plans.staging import materialize, materialize_measured
 from fleetgauge.sources.layouts import ByDate
 from fleetgauge.sources.metric_json import parse_envelopes
 from fleetgauge.sources.table import Batch, Table
@@ -34,6 +34,8 @@ def stream_envelope_files(
     A post is received when its file was last changed. Its id follows those of earlier micro-batches, by that time,
     the path and the line, and is the same if the micro-batch is replayed. A sender writes under a name that begins
     with ``_`` or ``.`` and renames the finished file, since the stream takes each file once, as it finds it.
+
+    ``has_rejects`` marks the rows of which anything was refused. A scan for those skips the pages without any.
     """
     received = received_files(spark, store_dir)
     files = inbox_reader(spark, "value string").text(inbox, wholetext=not one_per_line, recursiveFileLookup=True)
@@ -51,13 +53,14 @@ def stream_envelope_files(
         if received.has_batch(batch):
             return
         first_id = received.notes().get("next_post_id", 1)
-        splits = _numbered_splits(arrived, first_id)
+        splits, (last_id,) = materialize_measured(_numbered_splits(arrived, first_id), F.max("last_post_id"))
         posts = arrived.join(splits.drop("received_ms"), ["path", "split"])
         post_id = (F.col("first_post_id") + (F.col("line") - F.col("first_line"))).alias("post_id")
-        save(materialize(parse_envelopes(posts.select(post_id, "received_ms", "body"))), batch)
+        parsed = parse_envelopes(posts.select(post_id, "received_ms", "body"))
+        has_rejects = F.col("reason").isNotNull() | (F.array_size("dropped") > 0)
+        save(materialize(parsed.withColumn("has_rejects", has_rejects)), batch)
         ids = F.min("first_post_id").alias("first_post_id"), F.max("last_post_id").alias("last_post_id")
-        notes = {"next_post_id": first_id + arrived.count()}
-        received.append(splits.groupBy("path", "received_ms").agg(*ids), batch, notes)
+        received.append(splits.groupBy("path", "received_ms").agg(*ids), batch, {"next_post_id": last_id + 1})
 
     run_stream(bodies, checkpoint, load, prepare=with_line, every_seconds=every_seconds)
 
@@ -68,4 +71,4 @@ def _numbered_splits(arrived: DataFrame, first_id: int) -> DataFrame:
     splits = arrived.groupBy(*order).agg(F.min("line").alias("first_line"), F.count("*").alias("n_posts"))
     after = F.col("up_to") + first_id
     ids = (after - size).alias("first_post_id"), (after - 1).alias("last_post_id")
-    return materialize(running(splits, [], order, up_to=Total(size)).select(*order, "first_line", *ids))
+    return running(splits, [], order, up_to=Total(size)).select(*order, "first_line", *ids)

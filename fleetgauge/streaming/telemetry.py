@@ -15,7 +15,8 @@ from fleetgauge.operators.records import ALL_TAGS, flatten_records
 from fleetgauge.operators.rollups import SLICE_MS, cluster_rollup, slice_series
 from fleetgauge.operators.samples import explode_points
 from fleetgauge.plans.picking import last_per_key
-from fleetgauge.plans.staging import materialize
+from fleetgauge.plans.pushdown import in_periods
+from fleetgauge.plans.staging import materialize_measured
 from fleetgauge.schemas import CLUSTER_SERIES, SERIES
 from fleetgauge.session import side_by_side
 from fleetgauge.sources.filesystem import Storage
@@ -23,7 +24,7 @@ from fleetgauge.sources.metric_json import accepted_batches, envelope_element, p
 from fleetgauge.sources.sorted_files import file_order
 from fleetgauge.sources.table import Batch, Table
 from fleetgauge.streaming.envelopes import stream_envelope_files
-from fleetgauge.streaming.runner import follow_inbox, run_stream
+from fleetgauge.streaming.runner import follow_inbox, run_unstaged_stream
 
 _SAMPLE = (*SERIES, "ts_ms")
 _HELD = """
@@ -54,23 +55,22 @@ def stream_senders(
     held, unusable = Table(spark, f"{output_dir}/held_samples", _HELD), Table(spark, f"{output_dir}/unusable_readings")
     Storage(spark, outbox).make_folder(outbox)
 
-    def save(readings: DataFrame, batch: Batch) -> None:
-        if held.has_batch(batch):
+    def save(arrived: DataFrame, batch: Batch) -> None:
+        readings, (n_readings, newest_minute) = materialize_measured(arrived, F.count("*"), F.max(minute), reader=spark)
+        if not n_readings or held.has_batch(batch):
             return
         earlier, is_usable = held.read(), F.col("reason").isNull()
         usable = earlier.union(readings.where(is_usable).select(*earlier.columns))
-        (newest_minute,), _ = side_by_side(
-            spark,
-            readings.agg(F.max(minute)).first,
-            lambda: unusable.append(readings.where(~is_usable).drop("value"), batch),
-        )
+        unusable.append(readings.where(~is_usable).drop("value"), batch)
         _deliver(usable.where(minute != newest_minute), outbox, f"{batch.stream}-{batch.number:010d}")
-        held.replace(last_per_key(usable.where(minute == newest_minute), _SAMPLE, _SENT), batch=batch)
+        # Given as a range of times, this lets the scan skip the pages of the other minutes.
+        is_filling = in_periods("ts_ms", [] if newest_minute is None else [newest_minute], MINUTE_MS)
+        held.replace(last_per_key(usable.where(is_filling), _SAMPLE, _SENT), batch=batch)
 
     from_hosts = named_readings(follow_inbox(spark, host_inbox, "host_samples")).withColumn("position", F.lit(0))
     from_daemons = _record_readings(follow_inbox(spark, record_inbox, "source_records"))
     arriving = from_hosts.unionByName(from_daemons, allowMissingColumns=True)
-    run_stream(arriving, f"{output_dir}/checkpoints/senders", save, every_seconds=every_seconds)
+    run_unstaged_stream(arriving, f"{output_dir}/checkpoints/senders", save, every_seconds=every_seconds)
     if flush and (writes := held.partitions()):
         _deliver(held.read(), outbox, f"flush-{writes[''][0]}")
         held.clear()
@@ -93,7 +93,7 @@ def stream_collector(
             spark,
             partial(_update_slices, store, batches, batch),
             partial(store.raw.append, batches.drop("position"), batch),
-            partial(store.rejects.append, rejected_parts(parsed), batch),
+            partial(store.rejects.append, rejected_parts(parsed.where("has_rejects")), batch),
         )
 
     checkpoint = f"{output_dir}/checkpoints/collector"
@@ -139,13 +139,22 @@ def _deliver(samples: DataFrame, outbox: str, name: str) -> None:
 def _update_slices(store: MetricStore, batches: DataFrame, batch: Batch) -> None:
     arrival = [*_SENT, "point_no"]
     points = explode_points(batches).select(*_SAMPLE, "value", *arrival)
-    around = store.samples.append(points, batch).read_near(points)
+    # A replayed micro-batch finds its own samples among the stored ones. Like all repeats, they count once.
+    samples = points.unionByName(_in_same_slices(store.samples, points)) if store.samples.partitions() else points
+    store.samples.append(points, batch)
     set_stragglers_aside(store, store.samples, batches)
-    # A slice that merely shares the hash of a touched one is recomputed from all its samples too, to the same row.
-    in_slice = F.xxhash64(*CLUSTER_SERIES, period_start("ts_ms", SLICE_MS))
-    touched = materialize(points.select(in_slice.alias("touched")).distinct())
-    if touched.count() <= _MAX_BROADCAST_SLICES:
-        touched = F.broadcast(touched)
-    samples = around.join(touched, in_slice == F.col("touched"), "left_semi")
     slices = cluster_rollup(slice_series(samples, arrival=arrival))
     store.slices.upsert(not_final(slices, store.slices, store.samples))
+
+
+def _in_same_slices(stored: Table, points: DataFrame) -> DataFrame:
+    """The samples stored so far in the cross-host slices that ``points`` fall in."""
+    slice_ms = period_start("ts_ms", SLICE_MS)
+    # A slice that merely shares the hash of a touched one is recomputed from all its samples too, to the same row.
+    in_slice = F.xxhash64(*CLUSTER_SERIES, slice_ms)
+    slices = points.select(in_slice.alias("touched"), slice_ms.alias("ts_ms")).distinct()
+    touched, (n_touched,) = materialize_measured(slices, F.count("*"))
+    around, hashes = stored.read_near(touched), touched.select("touched")
+    if n_touched <= _MAX_BROADCAST_SLICES:
+        hashes = F.broadcast(hashes)
+    return around.join(hashes, in_slice == F.col("touched"), "left_semi")

@@ -4,9 +4,10 @@ import json
 
 from fleetgauge.session import session_settings
 from fleetgauge.streaming.envelopes import received_files
-from fleetgauge.streaming.telemetry import stream_collector, stream_senders
-from tests.support import deliver, tuples
+from fleetgauge.streaming.telemetry import run_telemetry, stream_collector, stream_senders
+from tests.support import deliver, dying_before_commit, tuples
 from tests.test_files import lay_out
+from tests.test_incremental_cost import measured
 from tests.test_streams import envelope, record
 
 
@@ -27,3 +28,48 @@ def test_posts_are_numbered_by_line_across_the_splits_of_a_file(spark, tmp_path)
     assert tuples(store.raw.read(), "seq", "points.value") == [(n, [n]) for n in range(1, 31)]
     assert tuples(store.slices.read(), "slice_ms", "metric_sum", "hosts_count") == [(0, 30, 1)]
     assert tuples(received_files(spark, f"{tmp_path}/out").read(), "first_post_id", "last_post_id") == [(1, 30)]
+
+
+def test_a_backlog_is_scanned_only_for_the_outputs_that_need_it(spark, tmp_path):
+    records = [record(n, n // 50 * 15_000, n) | {"hostname": f"h{n % 50}"} for n in range(8000)]
+    inboxes = deliver(tmp_path / "hosts", "host_samples", []), deliver(tmp_path / "records", "source_records", records)
+    n_records = spark.read.parquet(inboxes[1]).count()
+    with session_settings(spark, {"parquet.page.row.count.limit": "100"}):
+        with measured(spark, tmp_path) as sending:
+            outbox = stream_senders(spark, *inboxes, f"{tmp_path}/senders", flush=True)
+        with measured(spark, tmp_path) as collecting:
+            store = stream_collector(spark, outbox, f"{tmp_path}/out")
+    n_envelopes = store.raw.read().count()
+    assert tuples(store.slices.read(), "hosts_count") == [(50,)] * 160
+    assert sending.read < 3.5 * n_records
+    assert collecting.read < 7.5 * n_envelopes
+
+
+def test_late_and_repeated_samples_join_their_stored_slices_once(spark, tmp_path):
+    def arrive(name, *lines):
+        return lay_out(tmp_path / "inbox", {name: "\n".join(lines).encode()})
+
+    out = f"{tmp_path}/out"
+    inbox = arrive("a", envelope({"1": 10, "2": 20, "15000": 1}), envelope({"1": 4}, hostname="h"))
+    stream_collector(spark, inbox, out)
+    # The cut line and the unusable value are made up for the test.
+    inbox = arrive("b", envelope({"2": 30, "3": "n/a"}), "{", envelope({"4": 1}, name=""), envelope({"60000": 7}))
+    with dying_before_commit("cluster_slices"):
+        stream_collector(spark, inbox, out)
+    store = stream_collector(spark, inbox, out)
+    slices = tuples(store.slices.read(), "slice_ms", "metric_sum", "hosts_count")
+    assert slices == [(0, 24, 2), (15_000, 1, 1), (60_000, 7, 1)]
+    rejects = tuples(store.rejects.read(), "post_id", "reason")
+    assert rejects == [(3, "bad_sample_value"), (4, "bad_body"), (5, "no_metric_name")]
+
+
+def test_records_without_metrics_or_times_send_nothing(spark, tmp_path):
+    def send(*records, flush=False):
+        inbox = deliver(tmp_path / "records", "source_records", records)
+        return run_telemetry(spark, hosts, inbox, f"{tmp_path}/out", flush)
+
+    hosts = deliver(tmp_path / "hosts", "host_samples", [])
+    send(record(1, None, 1))
+    send(record(2, -1, 2) | {"hostname": None})
+    assert send(record(3, 120_000, 3) | {"metrics": []}).slices.read().isEmpty()
+    assert tuples(send(flush=True).slices.read(), "slice_ms", "metric_sum") == [(-15_000, 2)]
