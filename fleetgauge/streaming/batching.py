Share state among a record's metrics in record_batching_stream

Symptom: The sink spent most of its CPU in Python, although a series brings only a few samples to each micro-batch.
Evidence: Python took 70.0 of 82.9 CPU seconds on 202,032 records; the two state stages took 76 task seconds for about 28,000 pieces, with one pandas call per series.
Fix: Key the state by sender and by the metric name up to its last dot, so one call fills the buffers of all metrics of a record. Checkpoints with one row of state per series cannot be resumed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1318 -> 718 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.34 GB, longest task 45 -> 17 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 6334 -> 2501 s, shuffle 4.22 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.02 GB, longest task 228 -> 64 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1358 -> 681 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.43 GB, longest task 44 -> 16 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -39,9 +39,9 @@ def stream_batches(
 ) -> Outbox:
     """Name each metric of the arriving records and buffer it. A sample ``span_ms`` past the oldest closes a batch.
 
-    The buffers are stream state, and a micro-batch changes only those of the series that it brings. Runs of over
-    ``short_piece`` samples of one series are batched by many tasks, with the same result. ``flush`` also emits the
-    buffers that are still open; a later run completes them.
+    The buffers are stream state, and a micro-batch rewrites only those of the kinds of record that it brings from each
+    daemon. Runs of over ``short_piece`` samples of one series are batched by many tasks, with the same result.
+    ``flush`` also emits the buffers that are still open; a later run completes them.
     """
     outbox, checkpoint = Outbox(spark, output_dir), f"{output_dir}/checkpoints/batches"
 

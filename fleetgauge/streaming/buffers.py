@@ -5,6 +5,9 @@ long one, only an *outline* goes there: what it would close for any buffer hande
 could leave open. The state leaps over the piece by that, and says which buffer the piece really starts with. The
 piece itself passes by on a *lane* of its own, and meets that buffer afterwards, in any task.
 
+A call of the state function costs far more than the samples of one series do. So a *family*, the series of a sender
+whose names differ only after the last dot, shares a row of state. As metrics of one record, they come together.
+
 Values travel as text, because pandas cannot tell a null from NaN.
 """
 
@@ -31,6 +34,10 @@ SHORT_PIECE = 1024
 _MAX_PIECE = 1 << 19
 _STATE_LANE = -1
 _BUFFER = "batch_no long, times array<long>, texts array<string>"
+# The open samples of a family, series by series.
+_FAMILY = """
+    series array<struct<metric_name string, batch_no long, first int, n_open int>>,
+    times array<long>, texts array<string>"""
 _BUFFER_COLUMNS = (*SENDER, "batch_no", "times", "texts")
 _PIECES = f"""
     {SENDER_SCHEMA}, lane long, piece long, times array<long>, texts array<string>,
@@ -93,8 +100,11 @@ def cut_pieces(points: DataFrame, span_ms: int, short_piece: int = SHORT_PIECE)
 
 def buffer_points(points: DataFrame, span_ms: int, short_piece: int = SHORT_PIECE) -> DataFrame:
     """Pass a stream of points through the buffers. Give each micro-batch of the result to :func:`closed_batches`."""
-    lanes = cut_pieces(points, span_ms, short_piece).groupBy(*SENDER, "lane")
-    return lanes.applyInPandasWithState(partial(_step, span_ms), _STEPS, _BUFFER, "append", GroupStateTimeout.NoTimeout)
+    name = F.col("metric_name")
+    family = F.left(name, F.length(name) - F.length(F.substring_index(name, ".", -1)))
+    pieces = cut_pieces(points, span_ms, short_piece).withColumn("family", family)
+    lanes, step = pieces.groupBy("family", "hostname", "app_id", "lane"), partial(_step, span_ms)
+    return lanes.applyInPandasWithState(step, _STEPS, _FAMILY, "append", GroupStateTimeout.NoTimeout)
 
 
 def closed_batches(steps: DataFrame, span_ms: int) -> DataFrame:
@@ -110,7 +120,9 @@ def closed_batches(steps: DataFrame, span_ms: int) -> DataFrame:
 
 def open_batches(state: DataFrame) -> DataFrame:
     """The batches that are still open in the ``key`` and ``value`` rows of the stream's state."""
-    return _as_batches(state.select("key.*", "value.groupState.*").where(F.size("times") > 0), closed=False)
+    series = state.select("key.*", "value.groupState.*").select("*", F.inline("series")).where(F.col("n_open") > 0)
+    own = {name: F.slice(name, F.col("first") + 1, "n_open") for name in ("times", "texts")}
+    return _as_batches(series.withColumns(own), closed=False)
 
 
 def _as_batches(buffers: DataFrame, closed: bool) -> DataFrame:
@@ -132,24 +144,40 @@ def _cut(span_ms: int, short_piece: int, samples: pa.Table, is_first: np.ndarray
 
 
 def _step(span_ms: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    *sender, lane = key
-    pieces, steps = sorted(plain_rows(chunks, ["piece", *Outline._fields]), key=itemgetter(0)), []
+    _, *daemon, lane = key
+    pieces, steps = sorted(plain_rows(chunks, ["piece", "metric_name", *Outline._fields]), key=itemgetter(0)), []
     if lane != _STATE_LANE:
-        steps = [("passed", piece, *sender, 0, times, texts) for piece, times, texts, *_ in pieces]
+        steps = [("passed", piece, name, *daemon, 0, times, texts) for piece, name, times, texts, *_ in pieces]
     else:
-        buffer = Buffer(span_ms, *(state.get if state.exists else ()))
-        for piece, times, texts, peaks, *outcomes in pieces:
+        buffers = _by_name(*state.get) if state.exists else {}
+        for piece, name, times, texts, peaks, *outcomes in pieces:
+            buffer = Buffer(span_ms, *buffers.get(name, ()))
             if peaks is None:
-                steps += [("closed", piece, *sender, *batch) for batch in buffer.fill(times, texts)]
-                continue
-            start = buffer.contents()
-            if buffer.leap(Outline(times, texts, peaks, *outcomes)):
-                steps.append(("start", piece, *sender, *start))
-        state.update(buffer.contents())
+                steps += [("closed", piece, name, *daemon, *batch) for batch in buffer.fill(times, texts)]
+            else:
+                start = buffer.contents()
+                if buffer.leap(Outline(times, texts, peaks, *outcomes)):
+                    steps.append(("start", piece, name, *daemon, *start))
+            buffers[name] = buffer.contents()
+        state.update(_as_family(buffers))
     if steps:
         yield pd.DataFrame(steps, columns=["kind", "piece", *_BUFFER_COLUMNS])
 
 
+def _by_name(series: list[tuple], times: list[int], texts: list[str | None]) -> dict[str, tuple]:
+    """The :meth:`Buffer.contents` of each series in a row of state."""
+    return {name: (batch_no, times[at : at + n], texts[at : at + n]) for name, batch_no, at, n in series}
+
+
+def _as_family(buffers: dict[str, tuple]) -> tuple[list, list, list]:
+    series, all_times, all_texts = [], [], []
+    for name, (batch_no, times, texts) in buffers.items():
+        series.append((name, batch_no, len(all_times), len(times)))
+        all_times += times
+        all_texts += texts
+    return series, all_times, all_texts
+
+
 def _fill(span_ms: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     long_pieces = plain_rows(chunks, [*_BUFFER_COLUMNS, "new_times", "new_texts"])
     for *sender, batch_no, times, texts, new_times, new_texts in long_pieces:

@@ -55,6 +55,24 @@ def test_buffers_keep_odd_values_and_names_exactly(spark, tmp_path):
     assert repr(tuples(outbox.flushed.read(), "hostname", "points.value")) == repr([(None, values[1:])])
 
 
+def test_the_metrics_of_a_record_share_a_row_of_state_but_not_their_batches(spark, tmp_path):
+    def snapshot(seq, ts_ms, *names, **labels):
+        metrics = [(name, "gauge", "int", seq) for name in names]
+        return record(seq, ts_ms, 0) | {"hostname": None, "metrics": metrics} | labels
+
+    out = f"{tmp_path}/out"
+    first = [snapshot(1, 0, "a", "b", "c", "x.y"), snapshot(2, 59_000, "a"), snapshot(3, 59_001)]
+    stream_batches(spark, deliver(tmp_path / "inbox", "source_records", first), out)
+    later = [snapshot(4, 60_000, "a", "b"), *[snapshot(5, 60_000, "y", record_name="r.x")] * 2]
+    outbox = stream_batches(spark, deliver(tmp_path / "inbox", "source_records", later), out, flush=True)
+    closed, left_open = (
+        tuples(table.read(), "metric_name", "batch_no", "points.value") for table in (outbox.closed, outbox.flushed)
+    )
+    assert closed == [("jvm.r.a", 1, [1, 2]), ("jvm.r.b", 1, [1, 4]), ("jvm.r.x.y", 1, [1, 5])]
+    assert left_open == [("jvm.r.a", 2, [4]), ("jvm.r.c", 1, [1]), ("jvm.r.x.y", 2, [5])]
+    assert read_open_state(spark, f"{out}/checkpoints/batches").count() == 2
+
+
 def test_a_hot_series_sends_its_state_only_outlines(spark):
     names = ["'m' AS metric_name", "if(id % 3 = 0, 'hot', string(id % 1000)) AS hostname", "'a' AS app_id"]
     points = spark.range(300_000).selectExpr(*names, "id AS seq", "1 AS position", "id * 500 AS ts_ms", "1d AS value")
