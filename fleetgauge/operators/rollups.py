Hold fewer samples in each task of custom_period_rollup

Symptom: Tasks held every sample in hash tables to drop resent ones, and the median tasks sorted more rows as the input grew, so large inputs spill.
Evidence: On 43 MB of input the two aggregates that drop repeats held 168 and 134 MB in a task and shuffled 251 MB, to remove 28,019 of 6,620,261 rows.
Fix: Sort each series while packed in its batches and group only samples that can have a repeat; take both medians over one sort, in a number of tasks that follows the rows. Hot series and groups keep their spread-out plans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1036 -> 952 s, shuffle 4.45 -> 2.68 GB, spill 2.33 -> 0.00 GB, read 2.94 -> 2.18 GB, longest task 31 -> 8 s, peak JVM execution memory of a task 805 -> 294 MB; at 6 GB of input CPU 5026 -> 4058 s, shuffle 32.01 -> 19.93 GB, spill 14.52 -> 0.00 GB, read 15.26 -> 11.56 GB, longest task 55 -> 14 s, peak JVM execution memory of a task 1225 -> 268 MB; with hot keys, at 1 GB of input CPU 1002 -> 1004 s, shuffle 4.63 -> 2.89 GB, spill 2.54 -> 0.00 GB, read 2.94 -> 2.75 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 805 -> 369 MB.

@@ -9,11 +9,11 @@ from fleetgauge.functions.arrays import sum_of
 from fleetgauge.functions.times import HOUR_MS, SECOND_MS, period_start
 from fleetgauge.operators.packed_slices import pack_samples, slice_packs
 from fleetgauge.operators.samples import ARRIVAL, drop_resent, explode_points
-from fleetgauge.plans.hot_keys import MAX_ROWS_IN_TASK, Plan, by_group_size
+from fleetgauge.plans.hot_keys import MAX_ROWS_IN_TASK, Plan, by_group_size, oversized_keys
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.ranking import exact_median
 from fleetgauge.plans.running import Total, running
-from fleetgauge.plans.staging import materialize
+from fleetgauge.plans.staging import materialize, materialize_measured
 from fleetgauge.schemas import CLUSTER_SERIES, SERIES
 
 SLICE_MS = 15 * SECOND_MS
@@ -23,6 +23,8 @@ MAX_BATCHES_IN_TASK = 20_000
 _POINTS_PER_BATCH = 60
 # The more batches a task packs together, the fuller its packs are.
 _BATCHES_PACKED_AT_ONCE = 100_000
+# What a task that takes medians sorts at once: a few groups of the largest size.
+_ROWS_SORTED_AT_ONCE = 4 * MAX_ROWS_IN_TASK
 
 # An aggregate that needs several passes: from samples and group columns to those columns and one result.
 MultiPassAggregate = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -189,15 +191,26 @@ def custom_rollup(
 
 
 def median_deviation(samples: DataFrame, group: Sequence[str], max_rows_in_task: int = MAX_ROWS_IN_TASK) -> DataFrame:
-    """The exact median of the distances between each value and its group's exact median."""
+    """The exact median of the distances between each value and its group's exact median.
+
+    The number of tasks follows the number of rows. Their shuffled bytes are no guide, since they take over ten times
+    as much room while they are sorted.
+    """
     distance = F.abs(F.col("value") - F.col("median")).alias("distance")
+    sizes, (n_rows,) = materialize_measured(samples.groupBy(*group).agg(F.count("*").alias("_rows")), F.sum("_rows"))
+    n_tasks = max((n_rows or 0) // _ROWS_SORTED_AT_ONCE, samples.sparkSession.sparkContext.defaultParallelism)
 
     def in_memory(ordinary: DataFrame) -> DataFrame:
-        centred = ordinary.withColumn("median", F.median("value").over(Window.partitionBy(*group)))
-        return centred.select(*group, distance).groupBy(*group).agg(F.median("distance").alias("median"))
+        # A window holds one group at a time. A grouped median would hold many, and sort the others once more.
+        whole_group, dealt = Window.partitionBy(*group), ordinary.repartition(n_tasks, *group)
+        centred = dealt.withColumn("median", F.median("value").over(whole_group)).select(*group, distance)
+        return centred.select(*group, F.median("distance").over(whole_group).alias("median")).distinct()
 
     def by_ranking(hot: DataFrame) -> DataFrame:
         centred = join_on(hot, exact_median(hot, group, "value"), group)
         return exact_median(centred.select(*group, distance), group, "distance")
 
-    return by_group_size(samples, group, max_rows_in_task, in_memory, by_ranking)
+    if (oversized := oversized_keys(sizes, group, max_rows_in_task, F.col("_rows"))) is None:
+        return in_memory(samples)
+    ordinary, hot = (join_on(samples, oversized, group, how) for how in ("left_anti", "left_semi"))
+    return in_memory(ordinary).unionByName(by_ranking(hot))

@@ -4,12 +4,13 @@ A batch holds about a minute of one series. Its *points* are what the sender lis
 a time and a finite value. Senders repeat samples after failures, sometimes with another value.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.arrays import last_per_field, sum_of
+from fleetgauge.functions.arrays import last_per_field, length_of, sum_of
 from fleetgauge.functions.numbers import is_finite
 from fleetgauge.functions.times import MINUTE_MS, period_start
+from fleetgauge.plans.hot_keys import by_group_size
 from fleetgauge.plans.joins import join_on
 from fleetgauge.plans.staging import with_costly_column
 from fleetgauge.schemas import SERIES
@@ -18,6 +19,8 @@ from fleetgauge.schemas import SERIES
 CYCLE_MS = 2 * MINUTE_MS
 # The order in which the repeats of a sample arrive. ``seq`` matters only if a series repeats a receive time.
 ARRIVAL = ("received_ms", "point_no", "seq")
+# A week of a series that is sampled every three seconds.
+_MAX_POINTS_IN_TASK = 200_000
 
 
 def is_sample(point: Column) -> Column:
@@ -38,9 +41,44 @@ def drop_resent(points: DataFrame, *also_by: Column) -> DataFrame:
     return points.groupBy("ts_ms", *SERIES, *also_by).agg(F.max_by("value", arrival).alias("value"))
 
 
-def unique_samples(batches: DataFrame) -> DataFrame:
-    """The samples of all batches, each time of a series once."""
-    return drop_resent(explode_points(batches))
+def unique_samples(batches: DataFrame, max_points_in_task: int = _MAX_POINTS_IN_TASK) -> DataFrame:
+    """The samples of all batches, each time of a series once.
+
+    An ordinary series is shuffled and sorted while still packed in its batches, and only the samples that could have
+    a repeat are grouped. A hot series is spread out sample by sample instead.
+    """
+
+    def packed(ordinary: DataFrame) -> DataFrame:
+        points, may_repeat = _with_possible_repeats(ordinary), F.col("may_repeat")
+        single = points.where(~may_repeat).select("ts_ms", *SERIES, "value")
+        return single.unionByName(drop_resent(points.where(may_repeat)))
+
+    def spread_out(hot: DataFrame) -> DataFrame:
+        return drop_resent(explode_points(hot))
+
+    weight = F.greatest(length_of("points.ts_ms"), F.lit(1))
+    return by_group_size(batches, SERIES, max_points_in_task, packed, spread_out, weight)
+
+
+def _with_possible_repeats(batches: DataFrame) -> DataFrame:
+    """:func:`explode_points` with ``may_repeat``: false only where no other point of the series can have that time.
+
+    A time can come again only within its own batch, or where the spans of two batches overlap. Batches with equal
+    spans overlap wholly, so their order does not matter.
+    """
+    times, time = F.col("points.ts_ms"), F.col("ts_ms")
+    spans = {"_hash": F.xxhash64(*SERIES), "_first": F.array_min(times), "_last": F.array_max(times)}
+    in_order = Window.partitionBy("_hash", *SERIES).orderBy("_first", "_last")
+    neighbours = {
+        "_earlier_end": F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+        "_later_start": F.lead("_first").over(in_order),
+    }
+    # What a batch without a place in the order of arrival gives is left to ``drop_resent`` too.
+    unplaced = F.col("received_ms").isNull() | F.col("seq").isNull()
+    irregular = unplaced | (F.array_size(F.array_distinct(times)) < F.array_size(times))
+    points = explode_points(batches.withColumns(spans).withColumns(neighbours).withColumn("_irregular", irregular))
+    overlaps = (time <= F.col("_earlier_end")) | (time >= F.col("_later_start"))
+    return points.withColumn("may_repeat", F.col("_irregular") | F.coalesce(overlaps, F.lit(False)))
 
 
 def with_batch_samples(batches: DataFrame) -> DataFrame:
